@@ -1,0 +1,100 @@
+"""Learn from hand-classed samples which density class a colour shows, also on faded scans.
+
+Fading draws a class out along a line toward the colour of the paper, which a nearest mean cannot follow
+but a Gaussian with its own covariance can (quadratic discriminant analysis). Training needs only whole-number
+sums per class, so it takes one aggregation and gives the same model however the samples are partitioned.
+"""
+
+import json
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stopreach.functions.colour import CHANNELS, has_colour
+from stopreach.sources import files
+from stopreach.sources.scratch import new_folder
+from stopreach.sources.tables import MAX_LEGEND_COLOURS, read_table
+
+# Samples whose id is divisible by this are held out to measure the model.
+HOLD_OUT_EVERY = 5
+
+# Each class's covariance is blended with the common one, as if it had this many more samples.
+_BORROWED_SAMPLES = 5
+
+
+class ColourClass(NamedTuple):
+    """One class's Gaussian: its mean colour, its inverse covariance row by row, and its constant term."""
+
+    density: int
+    mean: list[float]
+    precision: list[float]
+    offset: float
+
+
+ColourModel = list[ColourClass]
+
+
+def train(samples: DataFrame) -> ColourModel:
+    """Fit twice: the second time without the samples that the first fit contradicts, which are mostly mislabelled."""
+    first = _fit(samples)
+    return _fit(samples.where(predicted_density(first) == F.col("true_density"))) or first
+
+
+def predicted_density(model: ColourModel) -> Column:
+    """The most likely class of the row's colour, ties to the higher; null if the model knows no class."""
+    likelihoods = []
+    for density, mean, precision, offset in model:
+        gaps = [f"({channel} - {centre!r}D)" for channel, centre in zip(CHANNELS, mean)]
+        terms = [f"{weight!r}D * {a} * {b}" for weight, (a, b) in zip(precision, product(gaps, gaps))]
+        likelihoods.append(f"named_struct('fit', {offset!r}D - ({' + '.join(terms)}), 'density', {density})")
+    return F.expr(f"array_max(array({', '.join(likelihoods)})).density" if model else "int(NULL)")
+
+
+def save(spark: SparkSession, model: ColourModel, path: str) -> None:
+    files.write_note(spark, path, json.dumps([colour_class._asdict() for colour_class in model]))
+
+
+def load(spark: SparkSession, path: str) -> ColourModel:
+    return [ColourClass(**fields) for fields in json.loads(files.read_note(spark, path))]
+
+
+def pixel_class_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Classes for the held-out and the unlabelled samples.
+
+    Writes ``colour_model.json``, which ``load`` reads, and its ``accuracy.json`` to ``output``.
+    """
+    output = output or new_folder(spark, "colour-model")
+    samples = read_table(spark, data_dir, "pixel_labels").where(has_colour())
+    held_out = F.expr(f"label_id % {HOLD_OUT_EVERY} = 0 OR true_density IS NULL")
+    model = train(samples.where(~held_out))
+    save(spark, model, f"{output}/colour_model.json")
+    classed = samples.where(held_out).withColumn("predicted_density", predicted_density(model))
+    report = classed.selectExpr("count(true_density) AS n_labelled", "avg(int(predicted_density = true_density)) AS accuracy")
+    files.write_note(spark, f"{output}/accuracy.json", json.dumps(report.first().asDict()))
+    return classed.select("label_id", "predicted_density")
+
+
+def _fit(samples: DataFrame) -> ColourModel:
+    moments = samples.groupBy("true_density").agg(
+        F.count("*").alias("n"),
+        F.array(*[F.sum(channel) for channel in CHANNELS]).alias("sums"),
+        F.array(*[F.expr(f"sum(bigint({a}) * {b})") for a, b in product(CHANNELS, CHANNELS)]).alias("products"),
+    )
+    classes = sorted(moments.take(MAX_LEGEND_COLOURS + 1))
+    if len(classes) > MAX_LEGEND_COLOURS:
+        raise ValueError(f"The samples have more than {MAX_LEGEND_COLOURS} classes.")
+    means = [np.array(row.sums) / row.n for row in classes]
+    scatters = [np.reshape(row.products, (3, 3)) - row.n * np.outer(mean, mean) for row, mean in zip(classes, means)]
+    common = sum(scatters) / max(sum(row.n for row in classes), 1)
+
+    model = []
+    for row, mean, scatter in zip(classes, means, scatters):
+        # The added unit variance stands for the channels being whole numbers, and keeps the matrix invertible.
+        covariance = (scatter + _BORROWED_SAMPLES * common) / (row.n + _BORROWED_SAMPLES) + np.eye(3)
+        offset = 2 * np.log(row.n) - np.linalg.slogdet(covariance).logabsdet
+        precision = np.linalg.inv(covariance).ravel().tolist()
+        model.append(ColourClass(row.true_density, mean.tolist(), precision, float(offset)))
+    return model

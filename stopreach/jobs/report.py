@@ -1,0 +1,36 @@
+"""Run any analysis, table job or stream on a folder of input tables, such as ``plans.coverage.coverage_by_band``."""
+
+import inspect
+import pkgutil
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
+from stopreach.session import open_session
+from stopreach.sources.sinks import write_table
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(prog="stopreach report", description=__doc__)
+    parser.add_argument("name", help="the function's module and name within this package")
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="folder for the results")
+    parser.add_argument("--every", help="keep a stream running, with a batch at this interval, such as '1 minute'")
+    arguments = parser.parse_args(argv)
+    try:
+        analysis = pkgutil.resolve_name(f"stopreach.{arguments.name}")
+        parameters = list(inspect.signature(analysis).parameters)
+    except (AttributeError, TypeError, ValueError):
+        parameters = []
+    if parameters[:2] != ["spark", "data_dir"]:
+        parser.error(f"{arguments.name} is not an analysis; the README lists them")
+    if arguments.every and "every" not in parameters:
+        parser.error(f"{arguments.name} is not a stream")
+
+    settings = {name: value for name, value in vars(arguments).items() if name in parameters}
+    result = analysis(open_session(arguments.name), arguments.data, **settings)
+    if "output" not in settings:
+        write_table(result, f"{arguments.output}/{analysis.__name__}")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,0 +1,94 @@
+"""Predict which points lack a stop within walking distance in areas that publish no stop list."""
+
+import json
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stopreach.functions import grid
+from stopreach.functions.geo import inside_box
+from stopreach.operators.balance import join_lookup
+from stopreach.operators.points import BOX, PLACE, with_coverage
+from stopreach.plans import inputs
+from stopreach.sources import files
+from stopreach.sources.scratch import new_folder, row_count, stage
+
+# Areas with stops whose id is divisible by this are held out to measure the model.
+HOLD_OUT_EVERY = 3
+
+# The features, as SQL. None of them looks at a stop.
+FEATURES = {
+    "log_population": "ln(population)",
+    "relative_population": "ln(population) - area_log_population",
+    "log_points_nearby": "ln(cell_points)",
+    "relative_people_nearby": "ln(cell_people) - area_log_population",
+    "log_point_density": "ln(area_points / ((east - west) * (north - south) * cos(radians((north + south) / 2))))",
+    "off_centre": (
+        "least(1, hypot((longitude - west) / (east - west) - 0.5, (latitude - south) / (north - south) - 0.5))"
+    ),
+    "outside_box": "int(NOT inside)",
+}
+_NEARBY_DEG = 0.015
+
+
+def with_features(points: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add the ``FEATURES`` and the columns of ``areas`` to staged points. Those of unknown areas are dropped."""
+    placed = points.withColumns(grid.neighbourhood_cell(_NEARBY_DEG))
+    cells = placed.groupBy(*grid.CELL).agg(F.count("*").alias("cell_points"), F.sum("population").alias("cell_people"))
+    totals = points.groupBy("area_id").agg(
+        F.count("*").alias("area_points"), F.expr("avg(ln(population)) AS area_log_population")
+    )
+    described = join_lookup(placed, cells, grid.CELL, at_most=row_count(points))
+    described = join_lookup(described, areas.join(totals, "area_id"), ["area_id"], at_most=row_count(points))
+    return described.withColumn("inside", inside_box()).withColumns({name: F.expr(sql) for name, sql in FEATURES.items()})
+
+
+def train(examples: DataFrame) -> PipelineModel:
+    """A logistic regression of ``uncovered`` on the ``FEATURES``."""
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    regression = LogisticRegression(labelCol="uncovered", probabilityCol="chances", regParam=0.001, tol=1e-4)
+    return Pipeline(stages=[assembler, regression]).fit(examples)
+
+
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the ``probability`` of being uncovered to rows that have the ``FEATURES``."""
+    return model.transform(rows).select(*rows.columns, vector_to_array("chances")[1].alias("probability"))
+
+
+def quality(predictions: DataFrame) -> dict:
+    """How well ``probability`` foretells ``uncovered``. The area under the ROC curve needs both outcomes."""
+    summary = predictions.selectExpr(
+        "count(*) AS n_points", "avg(uncovered) AS uncovered_share", "avg(pow(probability - uncovered, 2)) AS brier_score"
+    ).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="uncovered")
+    both_outcomes = summary.n_points and 0 < summary.uncovered_share < 1
+    return {**summary.asDict(), "area_under_roc": evaluator.evaluate(predictions) if both_outcomes else None}
+
+
+def underserved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The chance of being uncovered for the points of held-out areas and of areas without stops.
+
+    Writes ``underserved_model`` and its ``quality.json`` on the held-out areas to ``output``. With no
+    area to learn from, there is no model and every chance is one half.
+    """
+    output = output or new_folder(spark, "underserved-model")
+    stops = stage(inputs.stops(spark, data_dir).select(*PLACE))
+    roles = stops.selectExpr("area_id", f"IF(area_id % {HOLD_OUT_EVERY} = 0, 'test', 'train') AS role").distinct()
+    areas = inputs.areas(spark, data_dir).select("area_id", *BOX).join(roles, "area_id", "left")
+    described = with_features(stage(with_coverage(inputs.points(spark, data_dir), stops)), areas)
+    examples = stage(described.selectExpr("point_id", "area_id", "role", "double(NOT covered) AS uncovered", *FEATURES))
+
+    training, unseen = examples.where("role = 'train'"), examples.where("role IS DISTINCT FROM 'train'")
+    if not training.isEmpty():
+        model = train(training)
+        model.write().overwrite().save(f"{output}/underserved_model")
+        predictions = predict(model, unseen)
+    else:
+        predictions = unseen.withColumn("probability", F.lit(0.5))
+    files.write_note(spark, f"{output}/quality.json", json.dumps(quality(predictions.where("role = 'test'"))))
+    return predictions.select("point_id", "area_id", "probability")

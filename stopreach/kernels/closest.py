@@ -1,0 +1,84 @@
+"""Pick each origin's closest stops from the shortlist that Spark has placed before it."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from stopreach.kernels import sphere
+
+# Added to every bound on a chord, so that floating-point error never loses a stop. Under a millimetre.
+SLACK = 1e-10
+# Origins are compared in runs of this many. They arrive sorted by place, so a run is compact.
+_RUN = 64
+
+
+def rank_closest(
+    batches: Iterator[pa.RecordBatch], block_keys: Sequence[str], kept: Sequence[str], k: int, label: str | None
+) -> Iterator[pa.RecordBatch]:
+    """The ``kept`` columns of each origin with ``nearest_id``, ``distance_m`` and ``nearest_rank``.
+
+    Rows come sorted by block, and a block's stops, which have a ``nearest_id``, before its origins.
+    With ``label``, an origin takes only stops that differ from it in that column.
+    """
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        keys = np.stack([rows[key].to_numpy() for key in block_keys])
+        block = np.concatenate([[0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(axis=0))])
+        is_stop = rows["nearest_id"].is_valid().to_numpy(zero_copy_only=False)
+        held = [rows.filter(is_stop & (block == block[-1]))]
+
+        lon, lat = rows["longitude"].to_numpy(), rows["latitude"].to_numpy()
+        labels = rows[label].dictionary_encode().indices.to_numpy() if label else None
+        vectors = sphere.to_vectors(lon, lat)
+        found = [_contenders(vectors, labels, origins, stops, k) for origins, stops in _runs(block, is_stop)]
+        if not found:
+            continue
+        origin, stop = np.concatenate(found, axis=1)
+        stop_id = rows["nearest_id"].take(stop).to_numpy()
+        distance = sphere.haversine_m(lon[origin], lat[origin], lon[stop], lat[stop])
+        order = np.lexsort((stop_id, distance, origin))
+        rank = np.arange(len(origin)) - np.searchsorted(origin, origin) + 1
+        best = order[rank <= k]
+        picks = [stop_id[best], distance[best], rank[rank <= k].astype(np.int32)]
+        columns = rows.select(kept).take(origin[best]).columns
+        yield pa.record_batch([*columns, *picks], [*kept, "nearest_id", "distance_m", "nearest_rank"])
+
+
+def _runs(block: np.ndarray, is_stop: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """The rows of each run of origins, with the rows of its block's stops."""
+    ends = np.cumsum(np.bincount(block)).tolist()
+    n_stops = np.bincount(block[is_stop], minlength=len(ends)).tolist()
+    for start, count, end in zip([0, *ends], n_stops, ends):
+        if count:
+            for first in range(start + count, end, _RUN):
+                yield slice(first, min(first + _RUN, end)), slice(start, start + count)
+
+
+def _contenders(vectors: np.ndarray, labels: np.ndarray | None, origins: slice, stops: slice, k: int) -> np.ndarray:
+    """Row numbers of each origin and of its ``k`` closest stops, near ties included."""
+    run = vectors[:, origins]
+    centre = run.mean(axis=1, keepdims=True)
+    from_centre = _chords(centre, vectors[:, stops])[0]
+    if labels is None:
+        reach = _kth_least(from_centre, k)
+    else:
+        reach = from_centre.min(where=labels[stops] != labels[stops][from_centre.argmin()], initial=np.inf)
+    near = stops.start + np.flatnonzero(from_centre <= reach + 2 * _chords(centre, run).max() + SLACK)
+
+    chords = _chords(run, vectors[:, near])
+    if labels is not None:
+        chords[labels[origins, None] == labels[near]] = np.nan
+    origin, stop = np.nonzero(chords <= _kth_least(chords, k)[:, None] + SLACK)
+    return np.stack([origins.start + origin, near[stop]])
+
+
+def _chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    gaps = a[:, :, None] - b[:, None, :]
+    return np.sqrt(np.einsum("kij,kij->ij", gaps, gaps))
+
+
+def _kth_least(values: np.ndarray, k: int) -> np.ndarray:
+    place = min(k, values.shape[-1]) - 1
+    return np.partition(values, place, axis=-1)[..., place]

@@ -1,0 +1,26 @@
+"""Write named files from tasks, which Spark's own writers cannot do."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def put_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    """Store each row's ``content`` under its ``name``, and pass the names on.
+
+    A file takes its name only once it is complete, so a task that is lost or run twice does no harm.
+    """
+    file_system, folder = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+    for batch in batches:
+        for name, content in zip(batch["name"], batch["content"]):
+            path = posixpath.join(folder, name.as_py())
+            unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
+            file_system.create_dir(posixpath.dirname(path))
+            with file_system.open_output_stream(unfinished) as stream:
+                stream.write(content.as_py())
+            file_system.move(unfinished, path)
+        yield batch.select(["name"])

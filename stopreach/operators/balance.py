@@ -1,0 +1,96 @@
+"""Joins and partitioning that stay even when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stopreach.session import shuffle_partitions
+from stopreach.sources import files
+from stopreach.sources.scratch import row_count, stage
+
+# The most rows that are ever broadcast. Lookups are narrow, so this is some tens of megabytes.
+BROADCAST_ROWS = 400_000
+# A key is not worth splitting until it causes this many row comparisons.
+MIN_SPLIT_LOAD = 200_000
+# A split key is cut into pieces of at most this share of a shuffle partition's fair load.
+_PIECE_SHARE = 0.25
+# By default Spark does not cut files into smaller parts than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
+SALT = "_salt"
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Share rows from files too small to be split between all cores; leave larger inputs alone."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    small = 0 < len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, *by) if small else rows
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, at_most: int | None = None
+) -> DataFrame:
+    """Inner, left, semi or anti join of ``rows``, in which some keys may be hot, with ``lookup``.
+
+    Either side may be read twice, so stage one that is costly to compute. ``at_most`` is a known
+    bound on the lookup's rows, which can save counting them.
+    """
+    small = at_most is not None and at_most <= BROADCAST_ROWS
+    rows, lookup, keys = align(rows, lookup, keys, at_most if small else row_count(lookup))
+    return rows.join(lookup, keys, how).drop(SALT)
+
+
+def align(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare a join, given a bound on the lookup's rows. Gives both sides and the keys to join them on.
+
+    The lookup is broadcast if it is small enough; otherwise both are shuffled, with hot keys salted.
+    """
+    if lookup_rows <= BROADCAST_ROWS:
+        return rows, F.broadcast(lookup), list(keys)
+    rows, lookup = KeyLoads(rows, lookup, keys).salt(rows, lookup)
+    return rows, lookup.hint("merge"), [*keys, SALT]
+
+
+class KeyLoads:
+    """How much work each key of a join will cause.
+
+    ``table`` holds the keys that ``rows`` has, with their ``key_rows``, ``key_matches`` in the lookup
+    and ``load``, which by default is their number of row comparisons.
+    """
+
+    def __init__(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], load: Column | None = None):
+        sides = rows.select(*keys, F.lit(False).alias("in_lookup")).union(lookup.select(*keys, F.lit(True)))
+        counts = sides.groupBy(*keys).agg(
+            F.expr("count_if(NOT in_lookup) AS key_rows"), F.expr("count_if(in_lookup) AS key_matches")
+        )
+        load = F.expr("double(key_rows) * (1 + key_matches)") if load is None else load
+        self.keys = list(keys)
+        self.table = stage(counts.where("key_rows > 0").withColumn("load", load))
+        measured = self.table.selectExpr("sum(load)", "max(load)", "max(key_matches)").first()
+        total, self._peak, self.most_matches = (value or 0 for value in measured)
+        self._piece = max(MIN_SPLIT_LOAD, _PIECE_SHARE * total / shuffle_partitions(rows.sparkSession))
+
+    def salt(self, rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Give both sides a ``SALT`` column, to be joined on together with the keys.
+
+        The rows of a hot key are dealt to as many salts as its load calls for, and its lookup rows are
+        repeated for each. All other keys get salt 0. A row's salt is hashed from its content, so a task
+        that is run again deals its rows the same way.
+        """
+        if self._peak <= self._piece:
+            return rows.withColumn(SALT, F.lit(0)), lookup.withColumn(SALT, F.lit(0))
+        # Each hot key holds more than one piece of the total, so there are fewer of them than pieces:
+        # a few per shuffle partition, however large the data.
+        pieces = F.ceil(F.col("load") / self._piece).cast("int")
+        hot = F.broadcast(self.table.select(*self.keys, pieces.alias("n_salts")).where("n_salts > 1"))
+        n_salts = F.coalesce("n_salts", F.lit(1))
+        dealt = F.pmod(F.xxhash64(*rows.columns), n_salts).cast("int")
+        repeated = F.explode(F.sequence(F.lit(0), n_salts - 1))
+        return (
+            rows.join(hot, self.keys, "left").select(*rows.columns, dealt.alias(SALT)),
+            lookup.join(hot, self.keys, "left").select(*lookup.columns, repeated.alias(SALT)),
+        )

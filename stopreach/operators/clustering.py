@@ -1,0 +1,210 @@
+"""One clustering or centre per area, for all areas in the same few passes.
+
+Spark first reduces an area to a summary of bounded size, however many rows it has. A task solves the
+problem on that summary, and Spark then checks or refines the answer against all rows.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stopreach.functions import geo
+from stopreach.functions.arithmetic import weighted_mean
+from stopreach.functions.colour import CHANNELS, Legend, nearest_density
+from stopreach.kernels import sphere
+from stopreach.kernels.centres import group_means, k_means, spherical_median
+from stopreach.operators.balance import join_lookup
+from stopreach.sources.scratch import row_count, stage
+
+# A hub has settled once it lies this close to the mean position of its points.
+HUB_TOLERANCE_M = 20.0
+# A median has settled once its cost is within this share, or this many metres, of the least possible.
+MEDIAN_TOLERANCE = 0.0007
+MEDIAN_TOLERANCE_M = 0.7
+MAX_PASSES = 200
+
+_LON_LAT = ("longitude", "latitude")
+# Summaries: positions on a grid of this many cells a side, or in sectors and rings around a centre;
+# colours in cubes of this many values a side.
+_SUMMARY_CELLS = 256
+_SECTORS, _RING_RATIO, _FIRST_RING_M = 128, 1.25, 0.25
+_COLOUR_CUBE = 8
+
+
+def place_hubs(points: DataFrame) -> DataFrame:
+    """Up to four hubs per area by weighted k-means, each with the ``population`` that is nearest to it.
+
+    The search starts from the four quarters around the area's mean position and never ends worse.
+    """
+    n_hubs = 4
+    frames = points.groupBy("area_id").agg(
+        *[weighted_mean(axis).alias(f"mean_{axis}") for axis in _LON_LAT],
+        *[F.expr(f"greatest(max({axis}) - min({axis}), 1e-9) / {_SUMMARY_CELLS} AS {axis}_cell") for axis in _LON_LAT],
+    )
+    cell = [F.expr(f"floor(({axis} - mean_{axis}) / {axis}_cell)") for axis in _LON_LAT]
+    quarter = F.expr("2 * int(longitude >= mean_longitude) + int(latitude >= mean_latitude)")
+    summary = _summarise(join_lookup(points, stage(frames), ["area_id"]), _LON_LAT, "population", quarter, cell)
+
+    def even_scale(positions: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.array([math.cos(math.radians(np.average(positions[:, 1], weights=weights))), 1.0])
+
+    def squared_metres(hub: str) -> Column:
+        return F.pow(geo.haversine_m(*_LON_LAT, f"{hub}[0]", f"{hub}[1]"), 2)
+
+    def move_to_means(trials: DataFrame) -> DataFrame:
+        shift = geo.haversine_sql("c.centre[0]", "c.centre[1]", "c.mean[0]", "c.mean[1]")
+        return _best_trial(points, trials, _LON_LAT, "population", n_hubs, squared_metres).selectExpr(
+            "*",
+            "0 AS trial",
+            "sort_array(clusters.mean) AS centres",
+            f"forall(clusters, c -> {shift} <= {HUB_TOLERANCE_M}) AS settled",
+        )
+
+    trials = stage(_propose(summary, _LON_LAT, "population", n_hubs, 0.0, even_scale))
+    return _each_cluster(_until_settled(trials, move_to_means), "hub_no", _LON_LAT, "population")
+
+
+def learn_colours(readings: DataFrame, legend: Legend) -> DataFrame:
+    """Each sheet's own colours by k-means, at most as many as the legend has, with their ``n_readings``.
+
+    The search starts from the mean colour of each legend class and never ends worse. Where fading has
+    merged classes, a further colour is added as long as it removes a fifth of the error.
+    """
+    colours = stage(readings.groupBy("area_id", *CHANNELS).agg(F.count("*").alias("n_readings")))
+    cube = [F.expr(f"{channel} div {_COLOUR_CUBE}") for channel in CHANNELS]
+    summary = _summarise(colours, CHANNELS, "n_readings", nearest_density(legend), cube)
+
+    def squared_gap(colour: str) -> Column:
+        return F.expr(" + ".join(f"pow({channel} - {colour}[{n}], 2)" for n, channel in enumerate(CHANNELS)))
+
+    trials = stage(_propose(summary, CHANNELS, "n_readings", len(legend), 0.2))
+    best = _best_trial(colours, trials, CHANNELS, "n_readings", len(legend), squared_gap)
+    return _each_cluster(best, "colour_no", CHANNELS, "n_readings")
+
+
+def median_centres(points: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per area, the position with the least weighted ``mean_distance_m`` to its points, and their ``population``.
+
+    ``starts`` gives each area a first ``centre_longitude`` and ``centre_latitude``. A pass measures the
+    centre's true cost and sums the points into sectors and rings around it. Merging points into their
+    mean never raises a cost, so the best cost on that summary is a floor under the best true cost. An
+    area is done when its centre is close enough to the floor; otherwise the summary's best is tried next.
+    """
+    centre = ("centre_longitude", "centre_latitude")
+
+    def solve(summary: pa.Table) -> pa.Table:
+        weights = summary["population"].to_numpy()
+        sums = np.stack([summary[name].to_numpy() for name in geo.vector_columns("sum")])
+        longitude, latitude = (summary[name][0].as_py() for name in centre)
+        cost = summary["person_metres"].to_numpy().sum() / weights.sum()
+        best, angle = spherical_median(sums / np.linalg.norm(sums, axis=0), weights, sphere.to_vectors(longitude, latitude))
+        floor = angle * geo.EARTH_RADIUS_M
+        row = {
+            "area_id": summary["area_id"][0].as_py(),
+            "population": weights.sum(),
+            "longitude": longitude,
+            "latitude": latitude,
+            "mean_distance_m": cost,
+            **dict(zip(centre, sphere.to_degrees(best))),
+            "settled": bool(cost - floor <= max(MEDIAN_TOLERANCE * floor, MEDIAN_TOLERANCE_M)),
+        }
+        return pa.Table.from_pylist([row])
+
+    def try_centres(centres: DataFrame) -> DataFrame:
+        ring = f"floor(log({_RING_RATIO}D, greatest(metres, {_FIRST_RING_M}D)))"
+        bearing = "atan2(latitude - centre_latitude, (longitude - centre_longitude) * cos(radians(centre_latitude)))"
+        summary = (
+            join_lookup(points, centres.select("area_id", *centre), ["area_id"], at_most=row_count(centres))
+            .withColumns({"metres": geo.haversine_m(*_LON_LAT, *centre), **geo.unit_vector("at")})
+            .groupBy("area_id", *centre, F.expr(f"{ring} AS ring"), F.expr(f"floor({bearing} / {math.tau / _SECTORS}D) AS sector"))
+            .agg(
+                F.expr("sum(population) AS population"),
+                F.expr("sum(population * metres) AS person_metres"),
+                *[F.expr(f"sum(population * at_{axis}) AS sum_{axis}") for axis in geo.AXES],
+            )
+        )
+        return summary.groupBy("area_id").applyInArrow(
+            solve,
+            "area_id bigint, population bigint, longitude double, latitude double, mean_distance_m double,"
+            " centre_longitude double, centre_latitude double, settled boolean",
+        )
+
+    return _until_settled(starts, try_centres).drop(*centre, "settled")
+
+
+def _until_settled(areas: DataFrame, improve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``improve`` to the areas that are not ``settled`` until all are, and give their final rows."""
+    done = None
+    for _ in range(MAX_PASSES):
+        result = stage(improve(areas))
+        settled, areas = result.where("settled"), result.where("NOT settled")
+        done = settled if done is None else done.unionByName(settled)
+        if not row_count(areas):
+            return done
+    raise RuntimeError(f"{row_count(areas)} areas have not settled after {MAX_PASSES} passes.")
+
+
+def _summarise(rows: DataFrame, axes: Sequence[str], weight: str, start: Column, cell: Sequence[Column]) -> DataFrame:
+    """Mean and weight of the rows per area, ``start`` group and cell."""
+    cells = {f"cell_{n}": part for n, part in enumerate(cell)}
+    groups = rows.withColumns({"start": start, **cells}).groupBy("area_id", "start", *cells)
+    return groups.agg(*[weighted_mean(axis, weight).alias(axis) for axis in axes], F.sum(weight).alias(weight))
+
+
+def _propose(
+    summary: DataFrame,
+    axes: Sequence[str],
+    weight: str,
+    k: int,
+    min_gain: float,
+    scale_of: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> DataFrame:
+    """Two trials of sorted ``centres`` per area: the means of its start groups, and k-means from those."""
+    order = [(name, "ascending") for name in summary.columns if name == "start" or name.startswith("cell_")]
+
+    def solve(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by(order)
+        positions, weights = np.stack([cells[axis].to_numpy() for axis in axes], axis=1), cells[weight].to_numpy()
+        scale = scale_of(positions, weights) if scale_of else 1.0
+        start = group_means(positions, weights, np.unique(cells["start"].to_numpy(), return_inverse=True)[1])
+        refined = k_means(positions * scale, weights, start * scale, k, min_gain) / scale
+        centres = [sorted(trial.tolist()) for trial in (start, refined)]
+        return pa.table({"area_id": pa.repeat(cells["area_id"][0], 2), "trial": [0, 1], "centres": centres})
+
+    return summary.groupBy("area_id").applyInArrow(solve, "area_id bigint, trial bigint, centres array<array<double>>")
+
+
+def _best_trial(
+    rows: DataFrame, trials: DataFrame, axes: Sequence[str], weight: str, k: int, error_to: Callable[[str], Column]
+) -> DataFrame:
+    """Give all rows to their nearest centre, ties to the first, and keep each area's best ``clusters``.
+
+    Each cluster has its ``centre`` and the ``mean`` and ``weight`` of its rows. Empty ones are left out.
+    """
+    lookup = trials.select("area_id", "trial", "centres")
+    clusters = (
+        join_lookup(rows, lookup, ["area_id"], at_most=row_count(trials))
+        .withColumn("errors", F.array(*[error_to(f"get(centres, {n})") for n in range(k)]))
+        .withColumn("error", F.array_min("errors"))
+        .withColumn("centre", F.expr("element_at(centres, int(array_position(errors, error)))"))
+        .groupBy("area_id", "trial", "centre")
+        .agg(
+            F.array(*[weighted_mean(axis, weight) for axis in axes]).alias("mean"),
+            F.sum(weight).alias("weight"),
+            F.expr(f"sum(error * {weight}) AS error"),
+        )
+    )
+    per_trial = clusters.groupBy("area_id", "trial").agg(
+        F.expr("sum(error) AS error"), F.expr("sort_array(collect_list(struct(centre, mean, weight))) AS clusters")
+    )
+    return per_trial.groupBy("area_id").agg(F.expr("min_by(clusters, struct(error, trial)) AS clusters"))
+
+
+def _each_cluster(areas: DataFrame, number: str, axes: Sequence[str], weight: str) -> DataFrame:
+    centre = [f"cluster.centre[{n}] AS {axis}" for n, axis in enumerate(axes)]
+    opened = areas.select("area_id", F.posexplode("clusters").alias(number, "cluster"))
+    return opened.selectExpr("area_id", number, *centre, f"cluster.weight AS {weight}")

@@ -1,0 +1,99 @@
+"""A Parquet table that takes merges, by rewriting only the partitions that a change touches."""
+
+import json
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stopreach.session import shuffle_partitions
+from stopreach.sources import files
+
+_BUCKET = "bucket"
+
+
+class StoredTable:
+    """Rows under ``<path>/rows``, partitioned by a hash of the ``bucket_by`` columns. One writer at a time.
+
+    A merge first writes its result to ``<path>/pending`` and notes that, and only then overwrites
+    partitions. If it is stopped halfway, the next use of the table finishes it from there. Changes
+    are read more than once, so stage any that are costly to compute.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str]):
+        self._spark, self._path, self._schema, self._bucket_by = spark, path, schema, list(bucket_by)
+        self._n_buckets = int(files.read_note(spark, f"{path}/buckets") or 0)
+        self._finish_merge()
+
+    @property
+    def exists(self) -> bool:
+        return self._n_buckets > 0
+
+    def read(self) -> DataFrame:
+        if not self.exists:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._scan("rows").drop(_BUCKET)
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The part of the table that holds, among others, all that matches ``rows`` in ``bucket_by``."""
+        return self._read_buckets(self._buckets_of(rows)) if self.exists else self.read()
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table. It gets as many buckets as the session has shuffle partitions."""
+        files.write_note(self._spark, f"{self._path}/buckets", "")
+        n_buckets = shuffle_partitions(self._spark)
+        self._write_partitions(self._bucketed(rows, n_buckets), "static")
+        files.write_note(self._spark, f"{self._path}/buckets", str(n_buckets))
+        self._n_buckets = n_buckets
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Insert the changes, which are unique in ``keys``, in place of stored rows with the same keys."""
+        self.replace(changes.select(*keys), changes)
+
+    def replace(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Take out the stored rows that match a row of ``groups`` in all its columns, and put in ``rows``."""
+        self.merge(groups, lambda stored: stored.join(groups, groups.columns, "anti").unionByName(rows))
+
+    def merge(self, touched: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets that the rows of ``touched`` fall in by what ``merged`` makes of their rows."""
+        if not self.exists:
+            self.overwrite(merged(self.read()))
+            return
+        buckets = self._buckets_of(touched)
+        if not buckets:
+            return
+        result = self._bucketed(merged(self._read_buckets(buckets)), self._n_buckets)
+        result.write.mode("overwrite").parquet(f"{self._path}/pending")
+        emptied = sorted(set(buckets) - set(self._buckets_of(self._scan("pending"))))
+        files.write_note(self._spark, f"{self._path}/merging", json.dumps({"emptied": emptied}))
+        self._finish_merge()
+
+    def _finish_merge(self) -> None:
+        note = files.read_note(self._spark, f"{self._path}/merging")
+        if not note.endswith("}"):
+            return
+        pending = self._scan("pending")
+        self._write_partitions(pending, "dynamic")
+        for bucket in json.loads(note)["emptied"]:
+            pending.drop(_BUCKET).limit(0).write.mode("overwrite").parquet(f"{self._path}/rows/{_BUCKET}={bucket}")
+        files.write_note(self._spark, f"{self._path}/merging", "")
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(n_buckets)).cast("int").alias(_BUCKET)
+
+    def _bucketed(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        """Rebalancing gathers each bucket in few files, yet splits a hot bucket over many tasks."""
+        return rows.select("*", self._bucket(n_buckets)).hint("rebalance", _BUCKET)
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return rows.select(self._bucket(self._n_buckets)).agg(F.collect_set(_BUCKET)).first()[0]
+
+    def _read_buckets(self, buckets: list[int]) -> DataFrame:
+        return self._scan("rows").where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
+
+    def _scan(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(f"{self._schema}, {_BUCKET} int").parquet(f"{self._path}/{folder}")
+
+    def _write_partitions(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(_BUCKET).parquet(f"{self._path}/rows")
