@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stopreach.session import shuffle_partitions
 from stopreach.sources.scratch import row_count, stage
 
 # The largest group that is left to a plain window.
@@ -37,7 +38,8 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ord
     sliced = has_group_over(rows, keys, MAX_WINDOW_ROWS)
     if sliced:
         # Range borders come from a sample, so they are fixed by staging before anything relies on them.
-        rows = stage(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        rows = stage(ranges.withColumn(_SLICE, F.spark_partition_id()))
     return OrderedRows(rows, tuple(keys), tuple(order), sliced)
 
 
