@@ -42,30 +42,31 @@ def has_colour() -> Column:
     return F.expr(" AND ".join(f"{channel} IS NOT NULL" for channel in CHANNELS))
 
 
-def _squared_gap_sql(colour: LegendColour) -> str:
-    gaps = [f"({channel} - {getattr(colour, channel)}L)" for channel in CHANNELS]
-    return "(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + ")"
+def _best_fit_sql(colours: Legend) -> str:
+    """SQL for the nearest colour's place in the lowest byte, under its squared distance less the row's own square.
 
-
-def _least_sql(terms: list[str]) -> str:
-    return f"least({', '.join(terms)})" if len(terms) > 1 else f"({terms[0]})"
+    What is left of a squared distance without that square is linear in the channels. So one ``least``
+    finds the colour, no row is joined or repeated, and the generated code stays small enough for the
+    JVM to compile. Doubles hold these whole numbers exactly and need no overflow checks.
+    """
+    fits = []
+    for place, (_, *channels) in enumerate(colours):
+        pulls = " - ".join(f"{512 * value}D * {name}" for name, value in zip(CHANNELS, channels))
+        fits.append(f"{256 * sum(value * value for value in channels) + place}D - {pulls}")
+    return f"bigint(least({', '.join(fits)}))" if len(fits) > 1 else f"bigint({fits[0]})"
 
 
 def nearest_density(legend: Legend) -> Column:
-    """Density of the legend colour nearest to the row's colour; ties go to the higher density.
-
-    Each squared distance carries its colour's place in its lowest digit, so one ``least`` over
-    plain integers finds the colour and no row is joined or repeated.
-    """
+    """Density of the legend colour nearest to the row's colour; ties go to the higher density."""
     colours = sorted(legend, reverse=True)
-    ranked = [f"{_squared_gap_sql(colour)} * {len(colours)} + {place}" for place, colour in enumerate(colours)]
     densities = ", ".join(str(colour.density) for colour in colours)
-    return F.expr(f"array({densities})[CAST({_least_sql(ranked)} % {len(colours)} AS INT)]")
+    return F.expr(f"get(array({densities}), int({_best_fit_sql(colours)} & 255))")
 
 
 def legend_error(legend: Legend) -> Column:
     """Euclidean distance from the row's colour to the nearest legend colour."""
-    return F.sqrt(F.expr(_least_sql([_squared_gap_sql(colour) for colour in legend])))
+    own_square = " + ".join(f"double({channel}) * {channel}" for channel in CHANNELS)
+    return F.expr(f"sqrt(shiftright({_best_fit_sql(sorted(legend, reverse=True))}, 8) + {own_square})")
 
 
 def packed_colour() -> Column:

@@ -63,9 +63,9 @@ def run(
     spark = areas.sparkSession
 
     def make_points() -> None:
-        scanlines = points.decode_and_report(map_files, output)
-        used = sinks.write_table(images.newest_editions(images.readable_files(scanlines)), f"{output}/maps_used")
-        points.publish_points(join_lookup(scanlines, used, ["image_id"], "semi"), legend, areas, output)
+        tiles = points.decode_and_report(map_files, output)
+        used = sinks.write_table(images.newest_editions(images.readable_files(tiles)), f"{output}/maps_used")
+        points.publish_points(join_lookup(tiles, used, ["image_id"], "semi"), legend, areas, output)
 
     def make_scores() -> None:
         stored = usable_points(sinks.read_json_lines(spark, f"{output}/points", schemas.MAP_POINTS))

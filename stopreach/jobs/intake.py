@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopreach.functions.colour import CHANNELS
 from stopreach.functions.geo import inside_box, on_globe
 from stopreach.jobs.points import decode_and_report
 from stopreach.operators import feed, images
@@ -56,14 +57,14 @@ def stop_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = No
 def image_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The status and size of every map file. Unreadable files go to ``<output>/quarantined_images``, bytes and all."""
     delivered = inputs.images(spark, data_dir)
-    scanlines = images.decode_images(delivered)
-    quarantined = delivered.join(images.unreadable_files(scanlines).select("image_id", "status"), "image_id")
+    tiles = images.decode_images(delivered)
+    quarantined = delivered.join(images.unreadable_files(tiles).select("image_id", "status"), "image_id")
     sinks.write_table(quarantined, f"{output or new_folder(spark, 'intake')}/quarantined_images")
 
-    pixels = images.classified_pixels(scanlines, read_legend(spark, data_dir))
+    pixels = images.classified_pixels(tiles, read_legend(spark, data_dir))
     verdicts = pixels.groupBy("image_id").agg(F.expr("IF(max(density) > 0, 'ok', 'blank') AS verdict"))
     return (
-        images.image_files(scanlines)
+        images.image_files(tiles)
         .join(verdicts, "image_id", "left")
         .selectExpr(*images.IMAGE, "coalesce(verdict, status) AS status", "n_bytes", "width", "height")
     )
@@ -71,5 +72,5 @@ def image_validation(spark: SparkSession, data_dir: str, output: str | None = No
 
 def image_pixels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All readable map files as one long table of pixels. The others are listed in ``<output>/unreadable``."""
-    scanlines = decode_and_report(inputs.images(spark, data_dir), output or new_folder(spark, "intake"))
-    return images.pixels(scanlines).drop("area_id")
+    tiles = decode_and_report(inputs.images(spark, data_dir), output or new_folder(spark, "intake"))
+    return images.pixels(tiles).select("image_id", "pixel_row", "pixel_col", *CHANNELS)

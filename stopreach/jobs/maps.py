@@ -13,7 +13,7 @@ from stopreach.jobs.scores import publish_scores, read_scores
 from stopreach.operators import surfaces
 from stopreach.operators.pictures import draw_layers
 from stopreach.operators.points import with_area
-from stopreach.operators.scoring import pooled_scores
+from stopreach.operators.scoring import POOLED_POINT, pooled_scores
 from stopreach.plans import inputs
 from stopreach.plans.point_statistics import equal_width_counts
 from stopreach.plans.surfaces import occupied_cells
@@ -92,14 +92,14 @@ def score_map_snapshot(spark: SparkSession, data_dir: str, output: str | None =
 
 def surface_pyramid(spark: SparkSession, data_dir: str, output: str | None = None, levels: int = 6) -> DataFrame:
     """Write zoomable maps in which no point hides another to ``<output>/pyramid``, one folder per level."""
-    scored = stage(inputs.scored_points(spark, data_dir).select("point_id", "area_id", "longitude", "latitude", "population", "score"))
+    scored = inputs.scored_points(spark, data_dir).select(*POOLED_POINT, "score")
     cells = surfaces.pyramid(scored, inputs.areas(spark, data_dir), levels)
     return sinks.write_table(cells, f"{output or new_folder(spark, 'maps')}/pyramid", "zoom_out")
 
 
 def population_histogram_figures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each area's histogram of people per point, on a linear and on a logarithmic scale."""
-    histograms = equal_width_counts(inputs.points(spark, data_dir, spread_out=False))
+    histograms = equal_width_counts(inputs.points(spark, data_dir))
     named = with_area(histograms, inputs.areas(spark, data_dir), "area_name", how="left")
     svg = figures.histogram_figure(
         F.lit("Points by their population"), _area_label(), "People per point", "Points", F.col("scale") == "log"

@@ -18,15 +18,15 @@ from stopreach.sources.tables import read_legend
 
 
 def decode_and_report(files: DataFrame, output: str) -> DataFrame:
-    """The scanlines of map files. Those that cannot be read are listed in ``<output>/unreadable``."""
-    scanlines = images.decode_images(files)
-    sinks.write_table(images.unreadable_files(scanlines), f"{output}/unreadable")
-    return scanlines
+    """The tiles of map files. Those that cannot be read are listed in ``<output>/unreadable``."""
+    tiles = images.decode_images(files)
+    sinks.write_table(images.unreadable_files(tiles), f"{output}/unreadable")
+    return tiles
 
 
-def publish_points(scanlines: DataFrame, legend: Legend, areas: DataFrame, output: str) -> DataFrame:
+def publish_points(tiles: DataFrame, legend: Legend, areas: DataFrame, output: str) -> DataFrame:
     """Write the points of the decoded maps as JSON lines to ``<output>/points``, and give the stored rows."""
-    sinks.write_json_lines(images.map_points(scanlines, legend, areas), f"{output}/points")
+    sinks.write_json_lines(images.map_points(tiles, legend, areas), f"{output}/points")
     return sinks.read_json_lines(areas.sparkSession, f"{output}/points", schemas.MAP_POINTS)
 
 
@@ -69,15 +69,15 @@ def run(
 def population_points_nested(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the points of every map in the image table as one JSON document per map."""
     output = output or new_folder(spark, "point-documents")
-    scanlines = decode_and_report(inputs.images(spark, data_dir), output)
-    points = images.map_points(scanlines, read_legend(spark, data_dir), inputs.areas(spark, data_dir))
+    tiles = decode_and_report(inputs.images(spark, data_dir), output)
+    points = images.map_points(tiles, read_legend(spark, data_dir), inputs.areas(spark, data_dir))
     return publish_documents(points, output)
 
 
 def sheet_population_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the points of the scanned sheets, which arrive as pixel rows, to ``<output>/sheet_points``."""
     pixels = stage(inputs.inhabited_pixels(spark, data_dir))
-    points = raster.to_points(pixels, ["area_id"], inputs.areas(spark, data_dir))
+    points = raster.to_points(raster.in_tiles(pixels), ["area_id"], inputs.areas(spark, data_dir))
     return sinks.write_table(points, f"{output or new_folder(spark, 'points')}/sheet_points")
 
 

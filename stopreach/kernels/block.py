@@ -1,0 +1,142 @@
+"""Compare the origins of a block with the shortlist of stops that Spark has placed before them."""
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from stopreach.kernels import sphere
+
+# Added to every bound on a chord, so that floating-point error never loses a stop. Under a millimetre.
+SLACK = 1e-10
+# Groups of origins are halved until they make no more pairs than this with the stops that matter to them.
+_PAIRS_AT_ONCE = 12_000
+
+# Only stops have these columns: their id, how many stops they stand for, and the values to be summed.
+STOP_ID, COPIES, WEIGHT = "_stop_id", "_copies", "_weight_{}"
+
+
+@dataclass(frozen=True)
+class Question:
+    """What each origin is to learn about the stops around it.
+
+    The stops' ``weights`` are summed within each of ``radii_m``, limits excluded. The ``k`` nearest
+    stops are listed however far they are; with ``label``, only those that differ in that column.
+    """
+
+    radii_m: tuple[float, ...] = ()
+    weights: tuple[str, ...] = ("n_stops",)
+    k: int = 0
+    label: str | None = None
+
+    @property
+    def totals(self) -> dict[str, str]:
+        """The name of each sum, such as ``n_stops_under_100``, and the column that it is taken of."""
+        return {f"{weight}_under_{radius}": weight for radius in self.radii_m for weight in self.weights}
+
+
+def answer(
+    batches: Iterator[pa.RecordBatch], block_keys: Sequence[str], kept: Sequence[str], question: Question
+) -> Iterator[pa.RecordBatch]:
+    """The ``kept`` columns of each origin, with its totals and its ``nearest`` stops.
+
+    Rows come sorted by block, and a block's stops by id and before its origins. Only the stops of the
+    last block are held from one batch to the next.
+    """
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        keys = np.stack([rows[key].to_numpy() for key in block_keys])
+        starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+        is_stop = rows[STOP_ID].is_valid().to_numpy(zero_copy_only=False)
+        middles = starts + np.add.reduceat(is_stop.astype(np.int64), starts)
+        held = [rows.slice(starts[-1], middles[-1] - starts[-1])]
+
+        edges = zip(starts.tolist(), middles.tolist(), [*starts[1:].tolist(), len(rows)])
+        blocks = [(np.arange(mid, end), np.arange(start, mid)) for start, mid, end in edges if start < mid < end]
+        vectors = sphere.to_vectors(rows["longitude"].to_numpy(), rows["latitude"].to_numpy())
+        result = rows.select(kept)
+        if question.radii_m:
+            for name, total in zip(question.totals, _totals(rows, vectors, blocks, question)):
+                result = result.append_column(name, total)
+        if question.k:
+            result = result.append_column("nearest", _nearest(rows, vectors, blocks, question))
+        yield result.filter(~is_stop)
+
+
+def _totals(rows: pa.RecordBatch, vectors: np.ndarray, blocks: list, question: Question) -> list[pa.Array]:
+    columns = [rows[WEIGHT.format(name)] for name in question.weights]
+    weights = np.stack([column.fill_null(0).to_numpy() for column in columns], axis=1).astype(float)
+    limits = sphere.chord_of(np.array(question.radii_m))[:, None]
+    totals = np.zeros((len(limits), len(rows), len(columns)))
+
+    def undecided(origins: np.ndarray, stops: np.ndarray, from_centre: np.ndarray, radius: float) -> np.ndarray:
+        """A stop that is well clear of every limit counts alike for the whole group."""
+        clear = (np.abs(from_centre - limits) > radius + SLACK).all(axis=0)
+        totals[:, origins] += ((clear & (from_centre < limits)) @ weights[stops])[:, None]
+        return stops[~clear]
+
+    for origins, stops in _small_groups(vectors, blocks, undecided):
+        squared = sphere.squared_chords(vectors[:, origins], vectors[:, stops])
+        totals[:, origins] += (squared < limits[:, None] ** 2).astype(float) @ weights[stops]
+    return [pa.array(sums[:, n]).cast(column.type) for sums in totals for n, column in enumerate(columns)]
+
+
+def _nearest(rows: pa.RecordBatch, vectors: np.ndarray, blocks: list, question: Question) -> pa.Array:
+    k, lon, lat = question.k, rows["longitude"].to_numpy(), rows["latitude"].to_numpy()
+    labels = rows[question.label].dictionary_encode().indices.to_numpy() if question.label else None
+    copies = np.minimum(rows[COPIES].fill_null(0).to_numpy(), k)
+    picks, haversines = np.zeros((len(rows), k), np.int64), np.full((len(rows), k), np.inf)
+
+    def contenders(origins: np.ndarray, stops: np.ndarray, from_centre: np.ndarray, radius: float) -> np.ndarray:
+        """If enough stops lie within some reach of the centre, no origin needs one beyond reach plus diameter."""
+        if labels is None:
+            reach = np.partition(from_centre, min(k, len(stops)) - 1)[:k].max()
+        elif np.ptp(labels[origins]) == 0:
+            usable = labels[stops] != labels[origins[0]]
+            stops, from_centre = stops[usable], from_centre[usable]
+            reach = from_centre.min(initial=np.inf)
+        else:
+            reach = from_centre.min(where=labels[stops] != labels[stops[from_centre.argmin()]], initial=np.inf)
+        return stops[from_centre <= reach + 2 * radius + SLACK]
+
+    repeated = [(origins, np.repeat(stops, copies[stops])) for origins, stops in blocks]
+    for origins, stops in _small_groups(vectors, repeated, contenders):
+        gaps = sphere.haversines(lon[origins, None], lat[origins, None], lon[stops], lat[stops])
+        if labels is not None:
+            gaps[labels[origins, None] == labels[stops]] = np.inf
+        line = np.arange(len(origins))
+        for rank in range(min(k, len(stops))):
+            best = gaps.argmin(axis=1)
+            picks[origins, rank], haversines[origins, rank] = stops[best], gaps[line, best]
+            gaps[line, best] = np.inf
+
+    found = np.isfinite(haversines)
+    fields = [pa.array(sphere.metres_of(haversines[found])), rows[STOP_ID].take(picks[found])]
+    offsets = pa.array(np.r_[0, found.sum(axis=1).cumsum()], pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["distance_m", "record_id"]))
+
+
+def _small_groups(vectors: np.ndarray, blocks: list, narrow: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of origins and stops, few enough to compare pair by pair.
+
+    ``narrow`` picks the stops that still matter to a group, given their chords from its centre and its
+    radius. A group that stays too large is halved along its longest side, which lets more stops go.
+    """
+    pending = list(blocks)
+    while pending:
+        origins, stops = pending.pop()
+        if len(origins) * len(stops) > _PAIRS_AT_ONCE:
+            group = vectors[:, origins]
+            low, high = group.min(axis=1, keepdims=True), group.max(axis=1, keepdims=True)
+            centre = (low + high) / 2
+            radius = np.sqrt(sphere.squared_chords(centre, group).max())
+            stops = narrow(origins, stops, np.sqrt(sphere.squared_chords(centre, vectors[:, stops])[0]), radius)
+            if len(origins) * len(stops) > _PAIRS_AT_ONCE and len(origins) > 1:
+                half = len(origins) // 2
+                origins = origins[np.argpartition(group[(high - low).argmax()], half)]
+                pending += [(origins[:half], stops), (origins[half:], stops)]
+                continue
+        if len(stops):
+            yield origins, stops

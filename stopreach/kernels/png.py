@@ -7,8 +7,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
-# Images are decoded this many pixels at a time.
-STRIP_PIXELS = 1 << 20
 
 _RGB, _INDEXED, _RGBA = 2, 3, 6
 _BYTES_PER_PIXEL = {_RGB: 3, _INDEXED: 1, _RGBA: 4}
@@ -20,8 +18,8 @@ class CorruptImage(ValueError):
     """The bytes are not a complete PNG of a kind that can be read."""
 
 
-def decode(data: bytes) -> Iterator[np.ndarray]:
-    """The image's strips from top to bottom, as arrays of 0xRRGGBB. Alpha is dropped without blending.
+def decode(data: bytes, strip_rows: int) -> Iterator[np.ndarray]:
+    """The image from the top in strips of ``strip_rows``, as arrays of 0xRRGGBB. Alpha is dropped without blending.
 
     May raise ``CorruptImage`` after yielding some strips.
     """
@@ -32,8 +30,7 @@ def decode(data: bytes) -> Iterator[np.ndarray]:
     if not (0 < width < 2**31 and 0 < height < 2**31) or depth != 8 or kind not in _BYTES_PER_PIXEL or any(methods):
         raise CorruptImage("not an 8-bit, non-interlaced colour image")
 
-    step, strip_rows = _BYTES_PER_PIXEL[kind], max(1, STRIP_PIXELS // width)
-    above = None
+    step, above = _BYTES_PER_PIXEL[kind], None
     for filtered in _inflate(chunks.get(b"IDAT", b""), height, 1 + width * step, strip_rows):
         rows = filtered[:, 1:].copy()
         for row_filter, row in zip(filtered[:, 0].tolist(), rows):

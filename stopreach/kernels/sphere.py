@@ -17,7 +17,24 @@ def to_degrees(vector: np.ndarray) -> tuple[float, float]:
     return float(np.degrees(np.arctan2(y, x))), float(np.degrees(np.arctan2(z, np.hypot(x, y))))
 
 
-def haversine_m(lon1: np.ndarray, lat1: np.ndarray, lon2: np.ndarray, lat2: np.ndarray) -> np.ndarray:
-    across = np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
-    haversine = np.sin(np.radians(lat2 - lat1) / 2) ** 2 + across
+def squared_chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The squared straight-line distance from each vector of ``a`` to each vector of ``b``."""
+    gaps = a[:, :, None] - b[:, None, :]
+    return np.einsum("kij,kij->ij", gaps, gaps)
+
+
+def chord_of(metres: np.ndarray) -> np.ndarray:
+    """The chord between positions ``metres`` apart; infinite beyond the far side of the globe."""
+    angle = metres / EARTH_RADIUS_M
+    return np.where(angle > np.pi, np.inf, 2 * np.sin(np.minimum(angle, np.pi) / 2))
+
+
+def haversines(lon1: np.ndarray, lat1: np.ndarray, lon2: np.ndarray, lat2: np.ndarray) -> np.ndarray:
+    """The haversine of the angle between positions, which rises with their distance."""
+    half = np.pi / 360
+    across = np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * np.sin((lon2 - lon1) * half) ** 2
+    return np.sin((lat2 - lat1) * half) ** 2 + across
+
+
+def metres_of(haversine: np.ndarray) -> np.ndarray:
     return 2 * EARTH_RADIUS_M * np.arctan2(np.sqrt(haversine), np.sqrt(np.maximum(1 - haversine, 0)))

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.session import shuffle_partitions
@@ -11,10 +12,10 @@ from stopreach.sources.scratch import row_count, stage
 
 # The most rows that are ever broadcast. Lookups are narrow, so this is some tens of megabytes.
 BROADCAST_ROWS = 400_000
-# A key is not worth splitting until it causes this many row comparisons.
-MIN_SPLIT_LOAD = 200_000
-# A split key is cut into pieces of at most this share of a shuffle partition's fair load.
-_PIECE_SHARE = 0.25
+# A key is never cut into pieces of less work than this many rows.
+MIN_PIECE_ROWS = 20_000
+# Hot keys are cut into about this many pieces per shuffle partition, so that the pieces pack evenly.
+_PIECES_PER_PARTITION = 4
 # By default Spark does not cut files into smaller parts than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
@@ -29,16 +30,36 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *by) if small else rows
 
 
+def has_group_over(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Whether any group of the staged ``rows`` has more than ``limit`` rows."""
+    return row_count(rows) > limit and rows.groupBy(*keys).count().agg(F.max("count")).first()[0] > limit
+
+
+def by_size(lookup: DataFrame, at_most: int) -> DataFrame:
+    """The lookup, marked for broadcast if the given bound on its rows allows that and for a shuffle if not."""
+    return F.broadcast(lookup) if at_most <= BROADCAST_ROWS else lookup.hint("merge")
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, at_most: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    at_most: int | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows``, in which some keys may be hot, with ``lookup``.
 
-    Either side may be read twice, so stage one that is costly to compute. ``at_most`` is a known
-    bound on the lookup's rows, which can save counting them.
+    ``at_most`` is a known bound on the lookup's rows, which can save counting them. A lookup too large
+    to broadcast makes the join read both sides twice; ``costly`` rows are staged first in that case.
     """
-    small = at_most is not None and at_most <= BROADCAST_ROWS
-    rows, lookup, keys = align(rows, lookup, keys, at_most if small else row_count(lookup))
+    if at_most is None or at_most > BROADCAST_ROWS:
+        lookup = stage(lookup)
+        at_most = row_count(lookup)
+    if costly and at_most > BROADCAST_ROWS:
+        rows = stage(rows)
+    rows, lookup, keys = align(rows, lookup, keys, at_most)
     return rows.join(lookup, keys, how).drop(SALT)
 
 
@@ -49,48 +70,39 @@ def align(
 
     The lookup is broadcast if it is small enough; otherwise both are shuffled, with hot keys salted.
     """
-    if lookup_rows <= BROADCAST_ROWS:
-        return rows, F.broadcast(lookup), list(keys)
-    rows, lookup = KeyLoads(rows, lookup, keys).salt(rows, lookup)
-    return rows, lookup.hint("merge"), [*keys, SALT]
+    if lookup_rows > BROADCAST_ROWS:
+        rows, lookup, keys = salt_hot_keys(rows, lookup, keys)
+    return rows, by_size(lookup, lookup_rows), list(keys)
 
 
-class KeyLoads:
-    """How much work each key of a join will cause.
+def salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pair_cost: float = 0.1
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys on which they can meet without one task getting an unfair share.
 
-    ``table`` holds the keys that ``rows`` has, with their ``key_rows``, ``key_matches`` in the lookup
-    and ``load``, which by default is their number of row comparisons.
+    A key's load is its number of rows, plus ``pair_cost`` for each pair of a row and a lookup row. The
+    rows of a hot key are dealt to as many values of ``SALT`` as its load calls for, and its lookup rows
+    are repeated for each. No random numbers are used, so a task that is run again deals the same way.
     """
-
-    def __init__(self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], load: Column | None = None):
-        sides = rows.select(*keys, F.lit(False).alias("in_lookup")).union(lookup.select(*keys, F.lit(True)))
-        counts = sides.groupBy(*keys).agg(
-            F.expr("count_if(NOT in_lookup) AS key_rows"), F.expr("count_if(in_lookup) AS key_matches")
-        )
-        load = F.expr("double(key_rows) * (1 + key_matches)") if load is None else load
-        self.keys = list(keys)
-        self.table = stage(counts.where("key_rows > 0").withColumn("load", load))
-        measured = self.table.selectExpr("sum(load)", "max(load)", "max(key_matches)").first()
-        total, self._peak, self.most_matches = (value or 0 for value in measured)
-        self._piece = max(MIN_SPLIT_LOAD, _PIECE_SHARE * total / shuffle_partitions(rows.sparkSession))
-
-    def salt(self, rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Give both sides a ``SALT`` column, to be joined on together with the keys.
-
-        The rows of a hot key are dealt to as many salts as its load calls for, and its lookup rows are
-        repeated for each. All other keys get salt 0. A row's salt is hashed from its content, so a task
-        that is run again deals its rows the same way.
-        """
-        if self._peak <= self._piece:
-            return rows.withColumn(SALT, F.lit(0)), lookup.withColumn(SALT, F.lit(0))
-        # Each hot key holds more than one piece of the total, so there are fewer of them than pieces:
-        # a few per shuffle partition, however large the data.
-        pieces = F.ceil(F.col("load") / self._piece).cast("int")
-        hot = F.broadcast(self.table.select(*self.keys, pieces.alias("n_salts")).where("n_salts > 1"))
-        n_salts = F.coalesce("n_salts", F.lit(1))
-        dealt = F.pmod(F.xxhash64(*rows.columns), n_salts).cast("int")
-        repeated = F.explode(F.sequence(F.lit(0), n_salts - 1))
-        return (
-            rows.join(hot, self.keys, "left").select(*rows.columns, dealt.alias(SALT)),
-            lookup.join(hot, self.keys, "left").select(*lookup.columns, repeated.alias(SALT)),
-        )
+    spark = rows.sparkSession
+    n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
+    sides = rows.select(*keys, F.lit(False).alias("in_lookup")).union(lookup.select(*keys, F.lit(True)))
+    load = F.expr(f"count_if(NOT in_lookup) * (1 + {pair_cost!r}D * count_if(in_lookup)) AS load")
+    loads = sides.groupBy(*keys).agg(load).where(F.col("load") > MIN_PIECE_ROWS)
+    # Every key outside these few holds less than one piece of the total, however large the data.
+    heaviest = loads.orderBy(F.desc("load")).limit(n_pieces).toArrow()
+    if not len(heaviest):
+        return rows, lookup, list(keys)
+    their_loads = heaviest["load"].to_numpy()
+    pieces = np.ceil(their_loads / max(MIN_PIECE_ROWS, their_loads.sum() / n_pieces)).astype(np.int32)
+    hot = F.broadcast(spark.createDataFrame(heaviest.select(list(keys)).append_column("n_salts", [pieces])))
+
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    # The partition's number parts rows that are equal in every column.
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+    repeated = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return (
+        rows.join(hot, list(keys), "left").select(*rows.columns, dealt.alias(SALT)),
+        lookup.join(hot, list(keys), "left").select(*lookup.columns, repeated.alias(SALT)),
+        [*keys, SALT],
+    )

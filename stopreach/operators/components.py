@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from stopreach.functions import geo, grid
 from stopreach.kernels.graph import component_roots, neighbour_table
-from stopreach.operators.balance import join_lookup
+from stopreach.operators.balance import has_group_over, join_lookup
 from stopreach.operators.nearest import nearest
-from stopreach.operators.ordered import has_group_over
 from stopreach.operators.points import PLACE
 from stopreach.operators.proximity import join_within
 from stopreach.sources.scratch import row_count, stage

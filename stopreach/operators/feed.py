@@ -1,10 +1,11 @@
 """Read the stop feed: one JSON object per line, with a list of key/value entries under ``values``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.functions.entries import CODE_KEY, LATITUDE_KEY, LONGITUDE_KEY, coordinates, first_value
 from stopreach.functions.geo import on_globe
+from stopreach.operators.columns import evaluate_once
 from stopreach.sources.schemas import ENTRIES
 
 STOP_COLUMNS = ("record_id", "area_id", "stop_code", "longitude", "latitude")
@@ -23,11 +24,11 @@ def with_entries(feed: DataFrame) -> DataFrame:
     payload = F.col("payload")
     # Spark's parsers stop after the first value. Within a list, anything that follows it shows up.
     single = payload.rlike(_BRACES) & (F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2)
-    parsed = _evaluate_once(feed, line=F.when(single, F.from_json(payload, _LINE_SCHEMA, _STRICT_JSON)))
+    parsed = evaluate_once(feed, line=F.when(single, F.from_json(payload, _LINE_SCHEMA, _STRICT_JSON)))
     # The rare line that does not fit the schema may still be valid JSON with usable entries.
     untyped = F.when(F.col("line").isNotNull(), F.try_parse_json(payload))
     fits = F.col("line").isNotNull() & F.col("line.misfit").isNull()
-    return _evaluate_once(
+    return evaluate_once(
         parsed,
         readable=F.when(fits, True).otherwise(untyped.isNotNull()),
         entries=F.when(fits, F.col("line.values")).otherwise(F.try_variant_get(untyped, "$.values", ENTRIES)),
@@ -36,7 +37,7 @@ def with_entries(feed: DataFrame) -> DataFrame:
 
 def with_position(rows: DataFrame) -> DataFrame:
     """Add the ``longitude`` and ``latitude`` in the rows' ``entries``, each null unless a plain decimal."""
-    return _evaluate_once(rows, **coordinates())
+    return evaluate_once(rows, **coordinates())
 
 
 def parse_stops(feed: DataFrame) -> DataFrame:
@@ -71,8 +72,3 @@ def each_entry(feed: DataFrame) -> DataFrame:
 
 def _read_lines(feed: DataFrame) -> DataFrame:
     return with_position(with_entries(feed)).withColumn("stop_code", first_value(CODE_KEY))
-
-
-def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so that filters on them do not parse the text again."""
-    return rows.select("*", F.inline_outer(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))

@@ -1,7 +1,7 @@
-"""Decode map files into rows of pixels.
+"""Decode map files into tiles of pixels.
 
-Only the decoding of a file runs in Python. It yields one row per line of the image, so that Spark
-can spread even a single large map over many tasks before the lines are opened into pixels.
+Only the decoding of a file runs in Python. It yields one row per tile, so that Spark shuffles and joins
+a few compact rows per map, shares a large map between tasks, and opens the tiles into pixels last.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,41 +14,54 @@ from pyspark.sql import functions as F
 from stopreach.functions.colour import Legend, nearest_density, unpacked_colour
 from stopreach.kernels import png
 from stopreach.operators.balance import spread
-from stopreach.operators.raster import to_points
+from stopreach.operators.columns import evaluate_once
+from stopreach.operators.raster import TILE, TILE_PIXELS, to_points
 from stopreach.sources.scratch import stage
 
 IMAGE = ("image_id", "area_id")
 READABLE = "readable"
+# An image with more pixels than this is decoded a second time rather than held in memory.
+MAX_HELD_PIXELS = 1 << 24
 
 _FILE_COLUMNS = ["image_id", "area_id", "file_name", "published_at"]
-_SCANLINES = (
+_TILES = (
     "image_id bigint, area_id bigint, file_name string, published_at timestamp, n_bytes bigint, status string,"
-    " width int, height int, pixel_row int, colours array<int>"
+    " width int, height int, tile_row int, tile_col int, tile_width int, colours array<int>"
 )
+_DECODED = pa.schema(
+    {
+        "n_bytes": pa.int64(),
+        "status": pa.string(),
+        **dict.fromkeys(("width", "height", *TILE, "tile_width"), pa.int32()),
+        "colours": pa.list_(pa.int32()),
+    }
+)
+# Decoded tiles are handed to Spark this many at a time.
+_BATCH_TILES = 256
 
 
 def decode_images(images: DataFrame) -> DataFrame:
-    """The staged scanlines of all files: one row per ``pixel_row``, with its ``colours`` as 0xRRGGBB.
+    """The staged tiles of all files, each with its ``colours`` as 0xRRGGBB in reading order.
 
     ``status`` is ``READABLE``, ``empty``, ``unsupported`` (not a PNG) or ``corrupt``. A file that cannot
-    be read gives a single row 0 without size or colours, and never fails the job.
+    be read gives a single tile without size or colours, and never fails the job.
     """
     files = spread(images.select(*_FILE_COLUMNS, "image_bytes"), "image_id")
-    return stage(files.mapInArrow(_decode_batches, _SCANLINES))
+    return stage(files.mapInArrow(_decode_batches, _TILES))
 
 
-def image_files(scanlines: DataFrame) -> DataFrame:
+def image_files(tiles: DataFrame) -> DataFrame:
     """One row per file, with its status and size."""
-    return scanlines.where("pixel_row = 0").drop("pixel_row", "colours")
+    return tiles.where("tile_row = 0 AND tile_col = 0").drop(*TILE, "tile_width", "colours")
 
 
-def readable_files(scanlines: DataFrame) -> DataFrame:
-    return image_files(scanlines).where(F.col("status") == READABLE)
+def readable_files(tiles: DataFrame) -> DataFrame:
+    return image_files(tiles).where(F.col("status") == READABLE)
 
 
-def unreadable_files(scanlines: DataFrame) -> DataFrame:
+def unreadable_files(tiles: DataFrame) -> DataFrame:
     """The error report: the files that could not be decoded, and why."""
-    return image_files(scanlines).where(F.col("status") != READABLE).drop("width", "height")
+    return image_files(tiles).where(F.col("status") != READABLE).drop("width", "height")
 
 
 def newest_editions(files: DataFrame) -> DataFrame:
@@ -57,55 +70,71 @@ def newest_editions(files: DataFrame) -> DataFrame:
     return newest.select("area_id", "newest.*")
 
 
-def pixels(scanlines: DataFrame) -> DataFrame:
-    """One row per pixel, with its image, area, position and three channels."""
-    opened = scanlines.select("image_id", "area_id", "pixel_row", F.posexplode("colours").alias("pixel_col", "colour"))
-    return opened.withColumns(unpacked_colour("colour")).drop("colour")
+def pixels(tiles: DataFrame) -> DataFrame:
+    """One row per pixel, with the columns of its tile, its position and its three channels."""
+    opened = tiles.select(*tiles.drop("colours").columns, F.posexplode("colours").alias("place", "colour"))
+    return opened.withColumns(
+        {
+            "pixel_row": F.expr(f"tile_row * {TILE_PIXELS} + int(place div tile_width)"),
+            "pixel_col": F.expr(f"tile_col * {TILE_PIXELS} + place % tile_width"),
+            **unpacked_colour("colour"),
+        }
+    )
 
 
-def classified_pixels(scanlines: DataFrame, legend: Legend) -> DataFrame:
-    """One row per pixel, with its image, area, position and ``density``."""
-    density = nearest_density(legend).alias("density")
-    return pixels(scanlines).select("image_id", "area_id", "pixel_row", "pixel_col", density)
+def classified_pixels(tiles: DataFrame, legend: Legend) -> DataFrame:
+    """The ``pixels`` with their ``density``."""
+    return evaluate_once(pixels(tiles), density=nearest_density(legend))
 
 
-def map_points(scanlines: DataFrame, legend: Legend, areas: DataFrame) -> DataFrame:
+def map_points(tiles: DataFrame, legend: Legend, areas: DataFrame) -> DataFrame:
     """The populated points of each decoded map of a known area."""
-    return to_points(classified_pixels(scanlines, legend), IMAGE, areas)
+    needed = tiles.select(*IMAGE, *TILE, "tile_width", "colours")
+    return to_points(needed, IMAGE, areas, lambda rows: classified_pixels(rows, legend))
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        described, files, tiles = batch.select(_FILE_COLUMNS), [], []
         for index, content in enumerate(batch["image_bytes"]):
-            data = content.as_py() or b""
-            status, height, strips = _open(data)
-            first_row = 0
-            for strip in strips:
-                n_rows, width = (1, None) if strip is None else strip.shape
-                described = batch.select(_FILE_COLUMNS).take(np.full(n_rows, index))
-                yield pa.record_batch(
-                    {
-                        **dict(zip(_FILE_COLUMNS, described.columns)),
-                        "n_bytes": pa.array([len(data)] * n_rows, pa.int64()),
-                        "status": pa.array([status] * n_rows, pa.string()),
-                        "width": pa.array([width] * n_rows, pa.int32()),
-                        "height": pa.array([height] * n_rows, pa.int32()),
-                        "pixel_row": np.arange(first_row, first_row + n_rows, dtype=np.int32),
-                        "colours": pa.array([None] if strip is None else list(strip), pa.list_(pa.int32())),
-                    }
-                )
-                first_row += n_rows
-
-
-def _open(data: bytes) -> tuple[str, int | None, Iterable[np.ndarray | None]]:
-    """Status, height and strips of a file. It is decoded to the end before any strip is handed out."""
+            for tile in _tiles_of(content.as_py() or b""):
+                files.append(index)
+                tiles.append(tile)
+                if len(tiles) == _BATCH_TILES:
+                    yield _side_by_side(described.take(files), tiles)
+                    files, tiles = [], []
+        if tiles:
+            yield _side_by_side(described.take(files), tiles)
+
+
+def _side_by_side(files: pa.RecordBatch, tiles: list[dict]) -> pa.RecordBatch:
+    decoded = pa.RecordBatch.from_pylist(tiles, _DECODED)
+    return pa.record_batch([*files.columns, *decoded.columns], [*files.column_names, *decoded.column_names])
+
+
+def _tiles_of(data: bytes) -> Iterator[dict]:
+    status, width, height, strips = _open(data)
+    file = {"n_bytes": len(data), "status": status, "width": width, "height": height}
+    if status != READABLE:
+        yield {**file, "tile_row": 0, "tile_col": 0}
+    for tile_row, strip in enumerate(strips):
+        for tile_col, left in enumerate(range(0, width, TILE_PIXELS)):
+            tile = strip[:, left : left + TILE_PIXELS]
+            place = {"tile_row": tile_row, "tile_col": tile_col, "tile_width": tile.shape[1]}
+            yield {**file, **place, "colours": tile.ravel()}
+
+
+def _open(data: bytes) -> tuple[str, int | None, int | None, Iterable[np.ndarray]]:
+    """Status, width, height and strips of a file. It is decoded to the end before any strip is handed out."""
     if not data.startswith(png.SIGNATURE):
-        return "unsupported" if data else "empty", None, [None]
-    height = 0
+        return "unsupported" if data else "empty", None, None, []
+    held, height = [], 0
     try:
-        for strip in png.decode(data):
+        for strip in png.decode(data, TILE_PIXELS):
             height += len(strip)
+            if height * strip.shape[1] <= MAX_HELD_PIXELS:
+                held.append(strip)
     except png.CorruptImage:
-        return "corrupt", None, [None]
-    # An image of several strips is decoded again rather than held in memory.
-    return READABLE, height, [strip] if len(strip) == height else png.decode(data)
+        return "corrupt", None, None, []
+    width = strip.shape[1]
+    return READABLE, width, height, held if width * height <= MAX_HELD_PIXELS else png.decode(data, TILE_PIXELS)

@@ -1,122 +1,44 @@
-"""Exact nearest-neighbour join at any distance, which Spark has no operator for.
-
-The work is cut into blocks: some origins, and a shortlist of bounded length that is sure to hold
-their nearest stops. At first each area is one block. A block with too many stops is split into the
-grid cells of its origins, again and again on ever finer grids. If ``k`` stops lie within some reach
-of a cell's centre, then the ``k`` nearest of any origin in the cell lie within that reach plus the
-cell's diameter, and only those stay on its shortlist. Blocks with many origins are salted. Then one
-shuffle places each shortlist before its origins, which stream past it.
-"""
+"""Exact nearest-neighbour joins, at any distance."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from stopreach.functions import geo
-from stopreach.functions.arithmetic import bound_on_least, team
-from stopreach.kernels.closest import SLACK, rank_closest
-from stopreach.operators.balance import SALT, KeyLoads, join_lookup
 from stopreach.operators.ordered import first_in_group
 from stopreach.operators.points import PLACE
-from stopreach.sources.scratch import stage
-
-MAX_SHORTLIST = 16_384
-
-# Cell sizes in degrees on which crowded blocks are split, from a thousand kilometres to a centimetre.
-_CELL_SIZES = tuple(10.24 / 8**level for level in range(10))
-# Origins are sorted by cells of this size, so that neighbours are handled together.
-_SORT_CELL_DEG = 0.01
-# An origin costs about as much as this many row comparisons, whatever the length of its shortlist.
-_ORIGIN_LOAD = 50
+from stopreach.operators.surroundings import Question, look_around
 
 
 def nearest(origins: DataFrame, stops: DataFrame, k: int = 1, scope: Sequence[str] = ("area_id",)) -> DataFrame:
-    """Each origin with its ``k`` nearest stops, however far, among those equal to it in ``scope``.
+    """Each origin with its ``k`` nearest stops among those equal to it in ``scope``, one row per stop.
 
     Adds ``nearest_id`` (the stop's ``record_id``), ``distance_m`` and ``nearest_rank`` from 1. Equal
-    distances go by lowest id. Origins without any stop give no rows. The scope's columns are integers
-    and never null. The origins are read twice.
+    distances go by lowest id. Origins without any stop give no rows.
     """
     place = [*scope, "longitude", "latitude"]
-    first_copies = first_in_group(stops.select(*place, "record_id"), place, ["record_id"], k, "copy")
-    return _search(origins, first_copies.drop("copy"), scope, k, None)
+    if k == 1:
+        first_copies = stops.groupBy(*place).agg(F.min("record_id").alias("record_id"))
+    else:
+        first_copies = first_in_group(stops.select(*place, "record_id"), place, ["record_id"], k, "copy")
+    return _one_row_per_stop(look_around(origins, first_copies, Question(k=k), scope))
 
 
 def nearest_other(stops: DataFrame, label: str) -> DataFrame:
-    """Each stop with the nearest stop of its area whose ``label``, never null, differs; else like ``nearest``."""
+    """Each stop with the ``nearest_id`` and ``distance_m`` of its area's nearest stop with another ``label``.
+
+    Labels are never null. Both columns are null if the area has no other label.
+    """
     labelled = stops.groupBy(*PLACE, label).agg(F.min("record_id").alias("record_id"))
     # Of two labels at one place, one differs from that of any origin, so no third is ever needed.
     two_labels = first_in_group(labelled, PLACE, ["record_id"], 2, "copy")
-    return _search(stops, two_labels.drop("copy"), ["area_id"], 1, label)
-
-
-def _search(origins: DataFrame, stops: DataFrame, scope: Sequence[str], k: int, label: str | None) -> DataFrame:
-    block = [*scope, "_cell"]
-    load = F.col("key_rows") * _ORIGIN_LOAD
-    everywhere = F.lit(0).cast("long")
-    origins = origins.withColumn("_cell", everywhere)
-    shortlists = stage(stops.withColumnRenamed("record_id", "nearest_id").withColumn("_cell", everywhere))
-    loads = KeyLoads(origins, shortlists, block, load)
-    results = []
-    for size in _CELL_SIZES:
-        if loads.most_matches <= MAX_SHORTLIST:
-            break
-        crowded = loads.table.where(F.col("key_matches") > MAX_SHORTLIST).select(*block)
-        settled = [join_lookup(side, crowded, block, "anti") for side in (origins, shortlists)]
-        results.append(_rank_blocks(*settled, loads, k, label))
-        origins, shortlists = _split(join_lookup(origins, crowded, block, "semi"), shortlists, block, size, k, label)
-        loads = KeyLoads(origins, shortlists, block, load)
-    return reduce(lambda a, b: a.unionByName(b), results, _rank_blocks(origins, shortlists, loads, k, label))
-
-
-def _cell_number(size: float) -> Column:
-    return F.expr(f"floor(latitude / {size!r}D) * {int(360 / size) + 2}L + floor((longitude + 180) / {size!r}D)")
-
-
-def _rank_blocks(origins: DataFrame, shortlists: DataFrame, loads: KeyLoads, k: int, label: str | None) -> DataFrame:
-    kept = origins.drop("_cell").schema
-    schema = StructType(list(kept)).add("nearest_id", "long").add("distance_m", "double").add("nearest_rank", "integer")
-    origins, shortlists = loads.salt(origins, shortlists)
-    keys = [*loads.keys, SALT]
-    return (
-        origins.unionByName(shortlists, allowMissingColumns=True)
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, F.isnull("nearest_id"), _cell_number(_SORT_CELL_DEG))
-        .mapInArrow(partial(rank_closest, block_keys=keys, kept=kept.names, k=k, label=label), schema.toNullable())
+    return look_around(stops, two_labels, Question(k=1, label=label)).selectExpr(
+        *stops.columns, "get(nearest, 0).record_id AS nearest_id", "get(nearest, 0).distance_m AS distance_m"
     )
 
 
-def _split(
-    origins: DataFrame, shortlists: DataFrame, block: Sequence[str], size: float, k: int, label: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """Move the origins to cells of ``size`` and give each cell the part of its block's shortlist it needs."""
-    origins = stage(origins.withColumn("_part", _cell_number(size)))
-    cells = stage(_enclosing_balls(origins, [*block, "_part"], label))
-    from_centre = F.sqrt(geo.squared_chord("centre", "to"))
-    if label is None:
-        usable, reach = F.lit(True), bound_on_least(from_centre, team(k, "nearest_id"), k)
-    else:
-        # In a cell with several labels, every stop finds another label within the cell itself.
-        usable = ~F.col(label).eqNullSafe(F.col("only_label"))
-        reach = F.when(F.isnull("only_label"), F.col("radius")).otherwise(F.min(from_centre))
-
-    offered = shortlists.withColumns(geo.unit_vector("to"))
-    cells = stage(join_lookup(offered, cells, block).where(usable).groupBy(*cells.columns).agg(reach.alias("reach")))
-    needed = join_lookup(offered, cells, block).where(usable & (from_centre <= F.expr("reach + 2 * radius") + SLACK))
-    return (
-        origins.withColumn("_cell", F.col("_part")).drop("_part"),
-        stage(needed.withColumn("_cell", F.col("_part")).select(*shortlists.columns)),
+def _one_row_per_stop(answers: DataFrame) -> DataFrame:
+    kept = answers.drop("nearest").columns
+    return answers.select(*kept, F.posexplode("nearest").alias("place", "stop")).selectExpr(
+        *kept, "stop.record_id AS nearest_id", "stop.distance_m AS distance_m", "place + 1 AS nearest_rank"
     )
-
-
-def _enclosing_balls(origins: DataFrame, keys: Sequence[str], label: str | None) -> DataFrame:
-    """Per group, the ``centre`` vector and ``radius`` of a ball around its origins, and their ``only_label``."""
-    diagonal = " + ".join(f"pow(max(from_{axis}) - min(from_{axis}), 2)" for axis in geo.AXES)
-    aggregates = [f"(min(from_{axis}) + max(from_{axis})) / 2 AS centre_{axis}" for axis in geo.AXES]
-    aggregates.append(f"sqrt({diagonal}) / 2 AS radius")
-    if label is not None:
-        aggregates.append(f"IF(min({label}) = max({label}), min({label}), NULL) AS only_label")
-    return origins.withColumns(geo.unit_vector("from")).groupBy(*keys).agg(*map(F.expr, aggregates))

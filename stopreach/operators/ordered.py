@@ -11,8 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stopreach.operators.balance import has_group_over
 from stopreach.session import shuffle_partitions
-from stopreach.sources.scratch import row_count, stage
+from stopreach.sources.scratch import stage
 
 # The largest group that is left to a plain window.
 MAX_WINDOW_ROWS = 250_000
@@ -43,11 +44,6 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ord
     return OrderedRows(rows, tuple(keys), tuple(order), sliced)
 
 
-def has_group_over(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    """Whether any group of the staged ``rows`` has more than ``limit`` rows."""
-    return row_count(rows) > limit and rows.groupBy(*keys).count().agg(F.max("count")).first()[0] > limit
-
-
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows in order within their groups. Chain steps and end with ``frame``."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stopreach.functions.bands import WALK_M
 from stopreach.functions.geo import on_globe
 from stopreach.operators.balance import join_lookup
-from stopreach.operators.proximity import join_within
+from stopreach.operators.surroundings import Question, look_around
 from stopreach.sources.scratch import row_count
 
 BOX = ("west", "east", "south", "north")
@@ -18,22 +18,23 @@ def usable_points(points: DataFrame) -> DataFrame:
     return points.where((F.col("population") > 0) & on_globe())
 
 
-def with_area(rows: DataFrame, areas: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def with_area(rows: DataFrame, areas: DataFrame, *columns: str, how: str = "inner", costly: bool = False) -> DataFrame:
     """Add ``columns`` of each row's study area. By default, rows of unknown areas are dropped."""
-    return join_lookup(rows, areas.select("area_id", *columns), ["area_id"], how, at_most=row_count(areas))
+    lookup = areas.select("area_id", *columns)
+    return join_lookup(rows, lookup, ["area_id"], how, at_most=row_count(areas), costly=costly)
 
 
-def stop_places(stops: DataFrame, *carried: str) -> DataFrame:
+def stop_places(stops: DataFrame) -> DataFrame:
     """One row per position with its ``n_stops``, so that copies of a stop never multiply pairs."""
-    return stops.groupBy(*PLACE, *carried).agg(F.count("*").alias("n_stops"))
-
-
-def uncovered(points: DataFrame, stops: DataFrame) -> DataFrame:
-    """The points that have no stop within walking distance."""
-    return join_within(points, stop_places(stops), WALK_M, "anti")
+    return stops.groupBy(*PLACE).agg(F.count("*").alias("n_stops"))
 
 
 def with_coverage(points: DataFrame, stops: DataFrame) -> DataFrame:
     """Add ``covered``, true if a stop lies within walking distance, to points that are all different."""
-    pairs = join_within(points, stop_places(stops), WALK_M, "left")
-    return pairs.groupBy(*points.columns).agg((F.count("n_stops") > 0).alias("covered"))
+    answers = look_around(points, stop_places(stops), Question((WALK_M,)))
+    return answers.selectExpr(*points.columns, f"n_stops_under_{WALK_M} > 0 AS covered")
+
+
+def uncovered(points: DataFrame, stops: DataFrame) -> DataFrame:
+    """The points that have no stop within walking distance."""
+    return with_coverage(points, stops).where("NOT covered").drop("covered")

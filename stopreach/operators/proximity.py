@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.functions import geo
-from stopreach.operators.balance import align
+from stopreach.operators.balance import align, spread
 from stopreach.sources.scratch import row_count, stage
 
 # A circle touches three belts and at most five cells of each, or a few more right beside a pole.
@@ -51,7 +51,7 @@ def join_within(origins: DataFrame, targets: DataFrame, radius_m: float, how: st
     targets = stage(targets)
     named = as_targets(targets)
     size = math.degrees(radius_m / geo.EARTH_RADIUS_M) * _MARGIN
-    placed = origins.withColumn(_SEARCH_CELL, _own_cell(size))
+    placed = spread(origins, "longitude", "latitude").withColumn(_SEARCH_CELL, _own_cell(size))
     copies = _copy_to_touched_cells(named, size)
     placed, copies, keys = align(placed, copies, ["area_id", _SEARCH_CELL], row_count(targets) * _COPIES_PER_TARGET)
 

@@ -1,72 +1,77 @@
 """From classified pixels to populated points: trim, place on the globe and share out the people.
 
-A raster is the set of pixel rows that agree in some key columns: one map file, or one area's scanned
-sheet. It is never gathered in one place. What a pixel needs to know about its raster comes from
-sums per row and per column, which are joined back.
+A raster is the set of pixels that agree in some key columns: one map file, or one area's scanned sheet.
+It is never gathered in one place. It is cut into square tiles as wide as a bigint has bits, so that one
+number says which of a tile's rows are in use and another which of its columns. All that a pixel needs
+to know about its raster is worked out on those summaries, and joined back once, by tile.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopreach.functions.arithmetic import WIDE_INTEGER, divide_half_even
 from stopreach.functions.colour import Legend, nearest_density
-from stopreach.operators.balance import join_lookup
+from stopreach.operators.balance import by_size, join_lookup
+from stopreach.operators.columns import evaluate_once
 from stopreach.operators.ordered import in_order
 from stopreach.operators.points import BOX, with_area
 from stopreach.sources.scratch import row_count, stage
 
 POSITION = ("area_id", "pixel_row", "pixel_col")
+TILE = ("tile_row", "tile_col")
+TILE_PIXELS = 64
 
 # Boxes, steps and positions have six decimals, so they are computed exactly in millionths of a degree.
 _MICRO = 1e6
+_AXES = ("row", "col")
 
 
 def classify_sheets(readings: DataFrame, legend: Legend, inhabited_only: bool = False) -> DataFrame:
     """The ``density`` of each position of the scanned sheets. One read repeatedly takes its greatest."""
-    classified = readings.select(*POSITION, nearest_density(legend).alias("density"))
+    classified = evaluate_once(readings, density=nearest_density(legend))
     if inhabited_only:
         classified = classified.where("density > 0")
     return classified.groupBy(*POSITION).agg(F.max("density").alias("density"))
 
 
-class KeptLines:
-    """The rows and columns of each raster that hold a density above 0."""
+def in_tiles(pixels: DataFrame) -> DataFrame:
+    """Add the ``TILE`` that each pixel lies in."""
+    shift = TILE_PIXELS.bit_length() - 1
+    return pixels.withColumns({f"tile_{axis}": F.shiftright(f"pixel_{axis}", shift) for axis in _AXES})
 
-    def __init__(self, pixels: DataFrame, raster: Sequence[str]):
-        self._raster = list(raster)
-        on_both_axes = pixels.where("density > 0").selectExpr(
-            *raster, "density", "inline(array(named_struct('is_row', true, 'line', pixel_row),"
-            " named_struct('is_row', false, 'line', pixel_col)))"
-        )
-        self._sums = stage(on_both_axes.groupBy(*raster, "is_row", "line").agg(F.sum("density").alias("density")))
 
-    def extents(self) -> DataFrame:
-        """``height``, ``width`` and ``density_sum`` of each raster that is not blank."""
-        return self._sums.groupBy(*self._raster).agg(
-            F.expr("int(count_if(is_row)) AS height"),
-            F.expr("int(count_if(NOT is_row)) AS width"),
-            F.expr("sum(IF(is_row, density, 0)) AS density_sum"),
-        )
+def summarise_tiles(pixels: DataFrame, raster: Sequence[str]) -> DataFrame:
+    """Per tile, its ``density`` in all and the bit masks ``used_rows`` and ``used_cols`` of densities above 0."""
+    masks = [F.expr(f"bit_or(IF(density > 0, {_bit(axis)}, 0)) AS used_{axis}s") for axis in _AXES]
+    return stage(pixels.groupBy(*raster, *TILE).agg(*masks, F.sum("density").alias("density")))
 
-    def renumber(self, pixels: DataFrame, per_raster: DataFrame) -> DataFrame:
-        """The pixels on kept lines, with ``new_row``, ``new_col`` and their raster's row of ``per_raster``."""
-        n_lines = row_count(self._sums)
-        lines = in_order(self._sums, [*self._raster, "is_row"], ["line"]).with_position("new_line").frame()
-        rows, columns = (
-            lines.where(condition).selectExpr(*self._raster, f"line AS pixel_{axis}", f"int(new_line) AS new_{axis}")
-            for axis, condition in (("row", "is_row"), ("col", "NOT is_row"))
+
+def extents(tiles: DataFrame, raster: Sequence[str]) -> DataFrame:
+    """``height``, ``width`` and ``density_sum`` of each raster once it is trimmed, all 0 for a blank one."""
+    bands = tiles.selectExpr(
+        *raster, "stack(2, true, tile_row, used_rows, false, tile_col, used_cols) AS (is_row, band, used)", "density"
+    )
+    return (
+        bands.groupBy(*raster, "is_row", "band")
+        .agg(F.expr("bit_count(bit_or(used)) AS n_lines"), F.sum("density").alias("density"))
+        .groupBy(*raster)
+        .agg(
+            F.expr("int(sum(IF(is_row, n_lines, 0))) AS height"),
+            F.expr("int(sum(IF(is_row, 0, n_lines))) AS width"),
+            F.expr("sum(IF(is_row, density, 0)) AS density_sum"),
         )
-        rows = join_lookup(rows, per_raster, self._raster, at_most=n_lines)
-        pixels = join_lookup(pixels, columns, [*self._raster, "pixel_col"], at_most=n_lines)
-        return join_lookup(pixels, rows, [*self._raster, "pixel_row"], at_most=n_lines)
+    )
 
 
 def trim(pixels: DataFrame, raster: Sequence[str]) -> DataFrame:
     """Remove all blank rows and columns, interior ones too; add new numbers, ``height`` and ``width``."""
-    lines = KeptLines(pixels, raster)
-    return lines.renumber(pixels, lines.extents().drop("density_sum"))
+    tiled = in_tiles(pixels)
+    tiles = summarise_tiles(tiled, raster)
+    framed = tiled.join(by_size(_kept_lines(tiles, raster), row_count(tiles)), [*raster, *TILE])
+    on_kept_lines = " AND ".join(f"kept_{axis}s & {_bit(axis)} <> 0" for axis in _AXES)
+    return framed.where(on_kept_lines).select(*pixels.columns, *_new_numbers("new"), "height", "width")
 
 
 def people_per_unit() -> Column:
@@ -74,18 +79,25 @@ def people_per_unit() -> Column:
     return divide_half_even(F.col("total_population"), F.col("density_sum"))
 
 
-def to_points(pixels: DataFrame, raster: Sequence[str], areas: DataFrame) -> DataFrame:
-    """Stretch each trimmed raster over its area's box, and give one point per pixel that gets people."""
-    pixels = pixels.where("density > 0")
-    lines = KeptLines(pixels, raster)
-    frames = with_area(lines.extents(), areas, *BOX, "total_population")
-    frames = frames.select(*raster, *_frame(), people_per_unit().alias("unit")).where("unit <> 0")
-    return lines.renumber(pixels, frames).select(
-        *raster,
-        F.col("new_row").alias("grid_row"),
-        F.col("new_col").alias("grid_col"),
-        F.expr("density * unit AS population"),
-        *_position("new_row", "new_col"),
+def to_points(
+    tiled: DataFrame,
+    raster: Sequence[str],
+    areas: DataFrame,
+    to_pixels: Callable[[DataFrame], DataFrame] = lambda pixels: pixels,
+) -> DataFrame:
+    """Stretch each trimmed raster over its area's box, and give one point per pixel that gets people.
+
+    The rows, which are read twice, are pixels ``in_tiles`` or whole tiles that ``to_pixels`` opens.
+    """
+    tiles = summarise_tiles(to_pixels(tiled), raster)
+    frames = (
+        with_area(_kept_lines(tiles, raster), areas, *BOX, "total_population")
+        .select("*", *_frame(), people_per_unit().alias("unit"))
+        .where("unit <> 0")
+    )
+    pixels = to_pixels(tiled.join(by_size(frames, row_count(tiles)), [*raster, *TILE])).where("density > 0")
+    return pixels.select("*", *_new_numbers("grid")).select(
+        *raster, "grid_row", "grid_col", F.expr("density * unit AS population"), *_position("grid_row", "grid_col")
     )
 
 
@@ -130,6 +142,40 @@ def apportion_exactly(pixels: DataFrame, areas: DataFrame) -> DataFrame:
     return placed.select(*POSITION, "density", F.expr("whole + IF(place < n_extra, 1, 0) AS population"))
 
 
+def _bit(axis: str) -> str:
+    """SQL for the bit that stands for the pixel's row or column in its tile's masks."""
+    return f"shiftleft(1L, pixel_{axis} & {TILE_PIXELS - 1})"
+
+
+def _kept_lines(tiles: DataFrame, raster: Sequence[str]) -> DataFrame:
+    """Per tile, the masks of the lines that its raster keeps, how many come before it, and the raster's extent.
+
+    The windows run over a raster's bands of tiles, of which a sheet of a trillion pixels has 16,000.
+    """
+    whole, framed = Window.partitionBy(*raster), tiles.select(*raster, *TILE)
+    for axis, size in zip(_AXES, ("height", "width")):
+        band, n_kept = f"tile_{axis}", F.bit_count(f"kept_{axis}s")
+        sums = tiles.groupBy(*raster, band).agg(
+            F.bit_or(f"used_{axis}s").alias(f"kept_{axis}s"), F.sum("density").alias("density")
+        )
+        bands = sums.select(
+            *raster,
+            band,
+            f"kept_{axis}s",
+            (F.sum(n_kept).over(whole.orderBy(band)) - n_kept).cast("int").alias(f"{axis}s_before"),
+            F.sum(n_kept).over(whole).cast("int").alias(size),
+            *([F.sum("density").over(whole).alias("density_sum")] if axis == "row" else []),
+        )
+        framed = framed.join(by_size(bands, row_count(tiles)), [*raster, band])
+    return framed
+
+
+def _new_numbers(prefix: str) -> list[Column]:
+    """A pixel's row and column among the kept ones: those before its tile, and those before it in the tile."""
+    earlier = {axis: f"kept_{axis}s & ~shiftleft(-1L, pixel_{axis} & {TILE_PIXELS - 1})" for axis in _AXES}
+    return [F.expr(f"{axis}s_before + bit_count({earlier[axis]}) AS {prefix}_{axis}") for axis in _AXES]
+
+
 def _frame() -> list[Column]:
     """A raster's north-west corner and the size of its pixels, in millionths of a degree."""
     west, east, south, north = (F.expr(f"bigint(rint({edge} * {_MICRO}D))") for edge in BOX)

@@ -1,19 +1,15 @@
-"""Score points by the stops around them: counts per distance band, score and mean distance.
+"""Score points by the stops around them: counts per distance band, score and mean distance."""
 
-Pairs of points and stops are aggregated in the task that finds them and are never shuffled.
-"""
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopreach.functions import bands, geo, grid
-from stopreach.functions.arithmetic import bound_on_least, sum_where, team
+from stopreach.functions import bands, grid
 from stopreach.functions.bands import BAND_COLUMNS, BANDS
-from stopreach.operators.balance import align, spread
-from stopreach.operators.nearest import nearest
-from stopreach.operators.points import PLACE, stop_places, with_area
-from stopreach.operators.proximity import GAP, as_targets, closer_than, join_within
-from stopreach.sources.scratch import row_count, stage
+from stopreach.operators.points import stop_places, with_area
+from stopreach.operators.surroundings import Question, look_around
+from stopreach.sources.scratch import stage
 
 # The mean distance is taken over this many stops.
 NEAREST_STOPS = 3
@@ -21,6 +17,8 @@ NEAREST_STOPS = 3
 POOLED_POINT = ("area_id", "population", "longitude", "latitude")
 SCORE_COLUMNS = (*BAND_COLUMNS, "score", "avg_3_distances")
 
+_BAND_LIMITS = tuple(band.upper_m for band in BANDS)
+
 
 def score_points(points: DataFrame, stops: DataFrame) -> DataFrame:
     """Add the band counts, ``weight`` and ``score`` from all stops of each point's area.
@@ -32,26 +30,24 @@ def score_points(points: DataFrame, stops: DataFrame) -> DataFrame:
 
 def score_against_places(points: DataFrame, places: DataFrame) -> DataFrame:
     """Like ``score_points``, given the ``stop_places``."""
-    counted = join_within(points, places, bands.REACH_M, "left").groupBy(*points.columns).agg(*_band_counts())
+    counted = look_around(points, places, Question(_BAND_LIMITS)).select(*points.columns, *_band_counts())
     return counted.withColumns({"weight": bands.stop_weight(), "score": bands.score()})
 
 
 def gridless_scores(points: DataFrame, stops: DataFrame) -> DataFrame:
     """``SCORE_COLUMNS`` of every point from all stops of its area; the mean is null without stops."""
-    stops = stage(stops.select("record_id", *PLACE))
-    scores = score_points(points, stops).select("point_id", "area_id", *BAND_COLUMNS, "score")
-    closest = nearest(points.select("point_id", *PLACE), stops, NEAREST_STOPS)
-    means = closest.groupBy("point_id").agg(F.avg("distance_m").alias("avg_3_distances"))
-    return scores.join(means.hint("merge"), "point_id", "left")
+    answers = look_around(points, stop_places(stops), Question(_BAND_LIMITS, k=NEAREST_STOPS))
+    return _scores(answers, "point_id", "area_id")
 
 
 def cell_scores(
     points: DataFrame, stops: DataFrame, areas: DataFrame, cell_size: float = grid.SCORING_CELL_DEG
 ) -> DataFrame:
     """``n_candidates`` and ``SCORE_COLUMNS`` of every point from the stops in its cell, even if there are none."""
-    singles = points.select("point_id", *POOLED_POINT, F.lit(1).alias("copies"))
-    scores = _score_on_grid(singles, stops, areas, 0, cell_size, "left")
-    return scores.select("point_id", "area_id", "n_candidates", *SCORE_COLUMNS)
+    question = Question((*_BAND_LIMITS, math.inf), k=NEAREST_STOPS)
+    offered = _offered_to_cells(stops, areas, 0, cell_size)
+    answers = look_around(on_scoring_grid(points, areas, cell_size), offered, question, grid.CELL)
+    return _scores(answers.withColumnRenamed("n_stops_under_inf", "n_candidates"), "point_id", "area_id", "n_candidates")
 
 
 def pooled_scores(
@@ -62,8 +58,11 @@ def pooled_scores(
     Points without such a stop give no row. Equal points pool their pairs: their counts multiply and
     each of their distances repeats. They are merged first, so copies cost nothing.
     """
-    pooled = spread(points, *POOLED_POINT).groupBy(*POOLED_POINT).agg(F.count("*").alias("copies"))
-    return _score_on_grid(pooled, stops, areas, ring, cell_size, "inner").select(*POOLED_POINT, *SCORE_COLUMNS)
+    pooled = points.groupBy(*POOLED_POINT).agg(F.count("*").alias("copies"))
+    placed = stage(on_scoring_grid(pooled, areas, cell_size))
+    offered = _offered_to_cells(stops, areas, ring, cell_size)
+    answers = look_around(placed, offered, Question(_BAND_LIMITS, k=NEAREST_STOPS), grid.CELL)
+    return _scores(answers.where("size(nearest) > 0"), *POOLED_POINT, copies="copies")
 
 
 def on_scoring_grid(rows: DataFrame, areas: DataFrame, cell_size: float = grid.SCORING_CELL_DEG) -> DataFrame:
@@ -71,61 +70,25 @@ def on_scoring_grid(rows: DataFrame, areas: DataFrame, cell_size: float = grid.S
     return with_area(rows, areas, "west", "south").withColumns(grid.scoring_cell(cell_size)).drop("west", "south")
 
 
-def _band_counts() -> list[Column]:
-    return [
-        sum_where(closer_than(band.upper_m) & ~closer_than(band.lower_m), "n_stops").alias(band.column)
-        for band in BANDS
-    ]
-
-
-def _score_on_grid(
-    points: DataFrame, stops: DataFrame, areas: DataFrame, ring: int, cell_size: float, how: str
-) -> DataFrame:
-    """Score points, which stand for ``copies`` each, against the stops offered to their cell.
-
-    Sorting the pairs to find the nearest costs far more than finding them, so the points meet their
-    cell's stops once per distance needed, all within one stage, and each time take one minimum. The
-    first meeting also counts the bands and sets a limit that leaves the others a handful of pairs.
-    """
-    places = stage(on_scoring_grid(stop_places(stops), areas, cell_size))
-    offsets = grid.block(ring)
-    offered = (
-        as_targets(places.withColumn("team", team(NEAREST_STOPS, "longitude", "latitude")))
-        .select("*", grid.each_offset(offsets))
+def _offered_to_cells(stops: DataFrame, areas: DataFrame, ring: int, cell_size: float) -> DataFrame:
+    """The stops' places, each once for every cell at most ``ring`` cells from its own."""
+    return (
+        on_scoring_grid(stop_places(stops), areas, cell_size)
+        .select("*", grid.each_offset(grid.block(ring)))
         .withColumns({"cell_x": F.expr("cell_x + dx"), "cell_y": F.expr("cell_y + dy")})
         .drop("dx", "dy")
     )
-    points = on_scoring_grid(points, areas, cell_size)
-    points, offered, keys = align(points, offered, grid.CELL, row_count(places) * len(offsets))
-
-    def meet(rows: DataFrame, wanted: str, *aggregates: Column) -> DataFrame:
-        pairs = rows.withColumns(geo.unit_vector("from")).join(offered, keys, how)
-        pairs = pairs.withColumn(GAP, geo.squared_chord("from", "to")).where(wanted)
-        return pairs.groupBy(*rows.columns).agg(*aggregates)
-
-    scored = meet(
-        points,
-        "true",
-        *_band_counts(),
-        F.expr("coalesce(sum(n_stops), 0) AS n_candidates"),
-        F.min(GAP).alias("gap_1"),
-        bound_on_least(F.col(GAP), F.col("team"), NEAREST_STOPS).alias("gap_limit"),
-    )
-    for rank in range(1, NEAREST_STOPS):
-        scored = meet(
-            scored,
-            f"({GAP} > gap_limit) IS NOT TRUE",
-            F.expr(f"sum(IF({GAP} <= gap_{rank}, n_stops * copies, 0)) AS pairs_{rank}"),
-            F.expr(f"min(IF({GAP} > gap_{rank}, {GAP}, NULL)) AS gap_{rank + 1}"),
-        )
-    pooled = scored.withColumns({name: F.expr(f"{name} * copies") for name in BAND_COLUMNS})
-    return pooled.withColumns({"score": bands.score(), "avg_3_distances": _mean_of_nearest()})
-
-
-def _mean_of_nearest() -> Column:
-    """Mean metres of the nearest pairs, given the least different gaps and the ``pairs`` up to each."""
-    total = F.lit(0.0)
-    for nth in range(1, NEAREST_STOPS + 1):
-        repeats = "".join(f"IF(pairs_{rank} >= {nth}, gap_{rank}, NULL), " for rank in range(1, nth))
-        total += geo.metres_of(F.expr(f"coalesce({repeats}gap_{nth}, 0D)"))
-    return F.try_divide(total, F.expr(f"least(n_candidates * copies, {NEAREST_STOPS})"))
+
+
+def _band_counts(copies: str = "1") -> list[Column]:
+    under = {0: "0", **{limit: f"n_stops_under_{limit}" for limit in _BAND_LIMITS}}
+    return [F.expr(f"({under[b.upper_m]} - {under[b.lower_m]}) * {copies} AS {b.column}") for b in BANDS]
+
+
+def _scores(answers: DataFrame, *kept: str, copies: str = "1") -> DataFrame:
+    """The ``kept`` columns and ``SCORE_COLUMNS`` of points that each stand for ``copies`` equal ones."""
+    distances = [f"get(nearest.distance_m, int({nth} div {copies}))" for nth in range(NEAREST_STOPS)]
+    total = " + ".join(f"coalesce({distance}, 0D)" for distance in distances)
+    mean = F.expr(f"try_divide({total}, least(size(nearest) * {copies}, {NEAREST_STOPS}))")
+    counted = answers.select("*", *_band_counts(copies), mean.alias("avg_3_distances"))
+    return counted.withColumn("score", bands.score()).select(*kept, *SCORE_COLUMNS)

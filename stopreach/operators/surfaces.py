@@ -22,7 +22,7 @@ _BAND_ROWS = 64
 
 def on_map_grid(rows: DataFrame, areas: DataFrame) -> DataFrame:
     """Add the map cell of each row and its map's ``height`` and ``width``; drop rows off the map."""
-    return within_map(with_area(rows, areas, *BOX))
+    return within_map(with_area(rows, areas, *BOX, costly=True))
 
 
 def within_map(boxed: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def pyramid(scored: DataFrame, areas: DataFrame, levels: int) -> DataFrame:
     Cells are counted by rounding down, and go on beyond the area's box.
     """
     sums = [F.sum("population").alias("population"), F.sum("weighted").alias("weighted"), F.max("score").alias("score")]
-    points = with_area(scored, areas, "west", "north").selectExpr(
+    points = with_area(scored, areas, "west", "north", costly=True).selectExpr(
         "area_id",
         f"int(floor((north - latitude) / {grid.MAP_CELL_DEG}D)) AS map_row",
         f"int(floor((longitude - west) / {grid.MAP_CELL_DEG}D)) AS map_col",

@@ -1,0 +1,152 @@
+"""Tell each origin what stops lie around it: totals within given distances, and the nearest however far.
+
+Spark has no nearest-neighbour join, and joining and then grouping would build a row for every pair.
+Instead the work is cut into blocks: some origins, and a shortlist of bounded length with all stops that
+can matter to them. One shuffle places each shortlist before its origins, which stream past it.
+
+* At first each area is one block.
+* A block with many origins is salted, and each part gets the whole shortlist.
+* A block with too many stops is split into the grid cells of its origins, on ever finer grids.
+* Where finer cells cannot shorten a list, it is cut into chunks, and their answers are merged.
+"""
+
+import math
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from stopreach.functions import geo, grid
+from stopreach.functions.arithmetic import bound_on_least, team
+from stopreach.kernels.block import COPIES, SLACK, STOP_ID, WEIGHT, Question, answer
+from stopreach.operators.balance import has_group_over, join_lookup, salt_hot_keys
+from stopreach.sources.scratch import stage
+
+__all__ = ["Question", "look_around"]
+
+MAX_SHORTLIST = 32_768
+
+# Cell sizes in degrees on which crowded blocks are split, from a thousand kilometres to some metres.
+_CELL_SIZES = tuple(10.24 / 8**level for level in range(7))
+# Origins are sorted by cells of this size, so that neighbours are handled together.
+_SORT_CELL_DEG = 0.02
+# Most stops are ruled out for many origins at once, so a pair costs a tiny share of what a row does.
+_PAIR_COST = 0.001
+_NEAREST = ArrayType(StructType().add("distance_m", "double").add("record_id", "long"))
+
+
+def look_around(
+    origins: DataFrame, stops: DataFrame, question: Question, scope: Sequence[str] = ("area_id",)
+) -> DataFrame:
+    """Each origin with the answer to ``question``, from the stops that equal it in ``scope``.
+
+    Adds the question's ``totals`` and, if it has a ``k``, the list ``nearest`` of ``distance_m`` and
+    ``record_id``, in which equal distances go by lowest id. A stop with a column ``n_stops`` is listed
+    that many times. Both sides have a position and the scope's columns, which are integers and never
+    null. No two origins are equal in all columns. They are read twice, so stage costly ones.
+    """
+    stops = stage(stops)
+    shortlists = stops.select(
+        *scope,
+        "longitude",
+        "latitude",
+        *([question.label] if question.label else []),
+        F.expr("record_id" if "record_id" in stops.columns else "0L").alias(STOP_ID),
+        F.expr("n_stops" if "n_stops" in stops.columns else "1L").alias(COPIES),
+        *[F.col(name).alias(WEIGHT.format(name)) for name in question.weights if question.radii_m],
+    )
+    if not has_group_over(stops, scope, MAX_SHORTLIST):
+        return _answer_blocks(origins, shortlists, scope, question)
+    # Cells much smaller than the widest radius would all have the same shortlist.
+    finest = math.degrees(max(question.radii_m, default=0) / geo.EARTH_RADIUS_M)
+    return _answer_crowded(origins, shortlists, scope, question, [size for size in _CELL_SIZES if size >= finest])
+
+
+def _answer_blocks(origins: DataFrame, shortlists: DataFrame, block: Sequence[str], question: Question) -> DataFrame:
+    schema = StructType(list(origins.schema))
+    for name, weight in question.totals.items():
+        schema.add(name, shortlists.schema[WEIGHT.format(weight)].dataType)
+    if question.k:
+        schema.add("nearest", _NEAREST)
+    kept = origins.columns
+    origins, shortlists, keys = salt_hot_keys(origins, shortlists, block, _PAIR_COST)
+    return (
+        origins.unionByName(shortlists, allowMissingColumns=True)
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, F.isnull(STOP_ID), F.coalesce(STOP_ID, _cell_number(_SORT_CELL_DEG)))
+        .mapInArrow(partial(answer, block_keys=keys, kept=kept, question=question), schema.toNullable())
+    )
+
+
+def _answer_crowded(
+    origins: DataFrame, shortlists: DataFrame, block: Sequence[str], question: Question, sizes: Sequence[float]
+) -> DataFrame:
+    """Like ``_answer_blocks`` where some shortlists are too long, given the cell sizes that are left to try."""
+    n_chunks = F.ceil(F.count("*") / MAX_SHORTLIST).cast("int").alias("_n_chunks")
+    crowded = stage(shortlists.groupBy(*block).agg(n_chunks).where("_n_chunks > 1"))
+    roomy = [join_lookup(side, crowded, block, "anti") for side in (origins, shortlists)]
+    answered = _answer_blocks(*roomy, block, question)
+    if not sizes:
+        chunked = [join_lookup(side, crowded, block) for side in (origins, shortlists)]
+        return answered.unionByName(_answer_in_chunks(*chunked, block, question))
+
+    cell = f"_cell_{len(block)}"
+    origins = stage(join_lookup(origins, crowded, block, "semi").withColumn(cell, _cell_number(sizes[0])))
+    shortlists, block = _shortlists_per_cell(origins, shortlists, block, cell, question), [*block, cell]
+    if has_group_over(shortlists, block, MAX_SHORTLIST):
+        return answered.unionByName(_answer_crowded(origins, shortlists, block, question, sizes[1:]).drop(cell))
+    return answered.unionByName(_answer_blocks(origins, shortlists, block, question).drop(cell))
+
+
+def _answer_in_chunks(origins: DataFrame, shortlists: DataFrame, block: Sequence[str], question: Question) -> DataFrame:
+    """Deal each block's stops to its ``_n_chunks``, show every origin each chunk, and merge the answers."""
+    dealt = F.pmod(F.hash("longitude", "latitude", STOP_ID), F.col("_n_chunks"))
+    shortlists = shortlists.withColumn("_chunk", dealt).drop("_n_chunks")
+    origins = origins.withColumn("_chunk", grid.each_index(F.col("_n_chunks"))).drop("_n_chunks")
+    merges = [F.sum(name).alias(name) for name in question.totals]
+    if question.k:
+        merges.append(F.expr(f"slice(sort_array(flatten(collect_list(nearest))), 1, {question.k}) AS nearest"))
+    partial_answers = _answer_blocks(origins, shortlists, [*block, "_chunk"], question)
+    return partial_answers.groupBy(*origins.drop("_chunk").columns).agg(*merges)
+
+
+def _shortlists_per_cell(
+    origins: DataFrame, shortlists: DataFrame, block: Sequence[str], cell: str, question: Question
+) -> DataFrame:
+    """Give each cell of origins the part of its block's shortlist that it needs, staged.
+
+    If ``k`` stops lie within some reach of a cell's centre, then the ``k`` nearest of any origin in the
+    cell lie within that reach plus the cell's diameter.
+    """
+    label, k = question.label, question.k
+    offered = shortlists.withColumns(geo.unit_vector("to"))
+    cells = stage(_enclosing_balls(origins, [*block, cell], label))
+    from_centre = F.sqrt(geo.squared_chord("centre", "to"))
+    usable = ~F.col(label).eqNullSafe(F.col("only_label")) if label else F.lit(True)
+    needed = F.col("radius") + math.sqrt(geo.squared_chord_of(max(question.radii_m, default=0)))
+    if k:
+        reach = bound_on_least(from_centre, team(k, "longitude", "latitude", STOP_ID), k)
+        if label:
+            # Origins with labels are stops themselves, so a cell with several labels holds what each needs.
+            reach = F.when(F.isnull("only_label"), F.col("radius")).otherwise(reach)
+        pairs = join_lookup(offered, cells, block).where(usable)
+        cells = stage(pairs.groupBy(*cells.columns).agg(reach.alias("reach")))
+        needed = F.greatest(needed, F.expr("reach + 2 * radius"))
+    pairs = join_lookup(offered, cells, block).where(usable & (from_centre <= needed + SLACK))
+    return stage(pairs.select(*shortlists.columns, cell))
+
+
+def _enclosing_balls(origins: DataFrame, keys: Sequence[str], label: str | None) -> DataFrame:
+    """Per group, the ``centre`` vector and ``radius`` of a ball around its origins, and their ``only_label``."""
+    diagonal = " + ".join(f"pow(max(from_{axis}) - min(from_{axis}), 2)" for axis in geo.AXES)
+    aggregates = [f"(min(from_{axis}) + max(from_{axis})) / 2 AS centre_{axis}" for axis in geo.AXES]
+    aggregates.append(f"sqrt({diagonal}) / 2 AS radius")
+    if label:
+        aggregates.append(f"IF(min({label}) = max({label}), min({label}), NULL) AS only_label")
+    return origins.withColumns(geo.unit_vector("from")).groupBy(*keys).agg(*map(F.expr, aggregates))
+
+
+def _cell_number(size: float) -> Column:
+    return F.expr(f"floor(latitude / {size!r}D) * {int(360 / size) + 2}L + floor((longitude + 180) / {size!r}D)")

@@ -6,14 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stopreach.functions import bands, geo, grid
+from stopreach.functions import bands, grid
 from stopreach.functions.arithmetic import sum_where
 from stopreach.operators import register
+from stopreach.operators.balance import join_lookup
 from stopreach.operators.components import grid_regions
 from stopreach.operators.nearest import nearest
 from stopreach.operators.ordered import first_in_group
 from stopreach.operators.points import PLACE, stop_places, uncovered, with_coverage
-from stopreach.operators.proximity import GAP, join_within
+from stopreach.operators.surroundings import Question, look_around
 from stopreach.operators.wavefront import steps_to_sources
 from stopreach.plans import inputs
 from stopreach.sources.scratch import stage
@@ -23,53 +24,61 @@ FIRST_HALF_OF_2025 = tuple(date(2025, month, 1) for month in range(1, 8))
 
 def coverage_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and people of each area by the distance band of their nearest stop, or ``unserved``."""
-    pairs = join_within(inputs.points(spark, data_dir), stop_places(inputs.stops(spark, data_dir)), bands.REACH_M, "left")
+    points, places = inputs.points(spark, data_dir), stop_places(inputs.stops(spark, data_dir))
+    band = bands.band_name(F.expr("get(nearest, 0).distance_m"), beyond="unserved")
     return (
-        pairs.groupBy("point_id", "area_id", "population")
-        .agg(geo.metres_of(F.min(GAP)).alias("nearest_m"))
-        .groupBy("area_id", bands.band_name(F.col("nearest_m"), beyond="unserved").alias("band"))
+        look_around(points, places, Question(k=1))
+        .groupBy("area_id", band.alias("band"))
         .agg(F.count("*").alias("n_points"), F.sum("population").alias("population"))
         .withColumn("population_share", F.col("population") / F.sum("population").over(Window.partitionBy("area_id")))
     )
 
 
 def coverage_estimate(spark: SparkSession, data_dir: str, sample_size: int = 1000) -> DataFrame:
-    """The covered share of each area's points, estimated from a repeatable random sample of them."""
+    """The covered share of each area's points, estimated from a repeatable random sample of them.
+
+    Every point draws a lot from its id, and the lowest lots of an area are its sample. Lots far too high
+    to have a chance are dropped where they are read, so only about twice the sample is ever sorted.
+    """
     points = inputs.points(spark, data_dir)
-    drawn = points.select("point_id", *PLACE, F.xxhash64("point_id").alias("lot"))
-    sample = first_in_group(drawn, ["area_id"], ["lot", "point_id"], sample_size, "draw").select("point_id", *PLACE)
-    shares = (
-        with_coverage(sample, inputs.stops(spark, data_dir))
-        .groupBy("area_id")
+    counts = stage(points.groupBy("area_id").agg(F.count("*").alias("n_points")))
+    drawn = join_lookup(points, counts, ["area_id"]).withColumn("lot", F.xxhash64("point_id") / 2.0**64 + 0.5)
+    # The odds that fewer than the sample size remain are below 1 in 10^80, whatever that size.
+    hopeful = drawn.where(F.col("lot") * F.col("n_points") <= 2 * sample_size + 400)
+    sample = stage(first_in_group(hopeful, ["area_id"], ["lot", "point_id"], sample_size, "draw"))
+    return (
+        with_coverage(sample.select("point_id", *PLACE, "n_points"), inputs.stops(spark, data_dir))
+        .groupBy("area_id", "n_points")
         .agg(F.count("*").alias("n_sampled"), F.expr("count_if(covered) / count(*) AS covered_share"))
     )
-    return points.groupBy("area_id").agg(F.count("*").alias("n_points")).join(shares, "area_id")
 
 
 def coverage_monthly(spark: SparkSession, data_dir: str, days: Sequence[date] = FIRST_HALF_OF_2025) -> DataFrame:
     """Each area's stops and covered people at the start of each of ``days``, as the network changes.
 
-    A position carries the days on which a stop stands there as a bit mask, so one spatial join serves them all.
+    A position carries its number of stops on each of the days, so one search serves them all.
     """
-    standing = stage(register.standing_on(inputs.stop_states(spark, data_dir), days).select(*PLACE, "days"))
-
-    def per_day(value: str) -> str:
-        return "array(" + ", ".join(f"coalesce(sum({value} * getbit(days, {n})), 0)" for n in range(len(days))) + ")"
-
-    places = standing.groupBy(*PLACE).agg(F.bit_or("days").alias("days"))
+    on_day = tuple(f"stops_on_{n}" for n in range(len(days)))
+    standing = register.standing_on(inputs.stop_states(spark, data_dir), days)
+    counts = [F.sum(F.getbit("days", F.lit(n))).alias(name) for n, name in enumerate(on_day)]
+    places = stage(standing.groupBy(*PLACE).agg(*counts))
+    question = Question((bands.WALK_M,), on_day)
+    covered = [sum_where(F.col(total) > 0, "population") for total in question.totals]
     people = (
-        join_within(inputs.points(spark, data_dir), places, bands.WALK_M, "left")
-        .groupBy("point_id", "area_id", "population")
-        .agg(F.bit_or("days").alias("days"))
+        look_around(inputs.points(spark, data_dir), places, question)
         .groupBy("area_id")
-        .agg(F.sum("population").alias("people"), F.expr(f"{per_day('population')} AS covered"))
+        .agg(F.sum("population").alias("people"), F.array(*covered).alias("covered"))
     )
-    stops = standing.groupBy("area_id").agg(F.expr(f"{per_day('1L')} AS stops"))
+    stops = places.groupBy("area_id").agg(F.array(*map(F.sum, on_day)).alias("stops"))
     return (
         people.join(stops, "area_id", "left")
         .select("*", F.posexplode(F.lit(list(days))).alias("day", "as_of"))
         .selectExpr(
-            "area_id", "as_of", "coalesce(stops[day], 0) AS n_stops", "people AS population", "covered[day] AS covered_population"
+            "area_id",
+            "as_of",
+            "coalesce(stops[day], 0) AS n_stops",
+            "people AS population",
+            "covered[day] AS covered_population",
         )
     )
 

@@ -15,12 +15,10 @@ from stopreach.sources.tables import read_legend
 
 def apportion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people each readable map gains or loses because its people per unit are a whole number."""
-    scanlines = images.decode_images(inputs.images(spark, data_dir))
-    extents = raster.KeptLines(images.classified_pixels(scanlines, read_legend(spark, data_dir)), images.IMAGE).extents()
-    maps = with_area(images.readable_files(scanlines).select(*images.IMAGE), inputs.areas(spark, data_dir), "total_population")
+    tiles = images.decode_images(inputs.images(spark, data_dir))
+    summaries = raster.summarise_tiles(images.classified_pixels(tiles, read_legend(spark, data_dir)), images.IMAGE)
     return (
-        maps.join(extents, list(images.IMAGE), "left")
-        .fillna(0, ["height", "width", "density_sum"])
+        with_area(raster.extents(summaries, images.IMAGE), inputs.areas(spark, data_dir), "total_population")
         .withColumn("people_per_unit", raster.people_per_unit())
         .withColumn("apportioned", F.expr("coalesce(density_sum * people_per_unit, 0)"))
         .selectExpr(
@@ -38,11 +36,11 @@ def apportion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How pixels move between density classes from each readable map to its area's next one of equal size.
 
-    Editions are joined line by line, and opened into pixels only afterwards.
+    Editions are joined tile by tile, and opened into pixels only afterwards.
     """
     legend = read_legend(spark, data_dir)
-    scanlines = images.decode_images(inputs.images(spark, data_dir))
-    files = stage(images.readable_files(scanlines).select(*images.IMAGE, "published_at", "width", "height"))
+    tiles = images.decode_images(inputs.images(spark, data_dir))
+    files = stage(images.readable_files(tiles).select(*images.IMAGE, "published_at", "width", "height"))
     successions = (
         in_order(files, ["area_id"], ["published_at", "image_id"])
         .with_previous("before", "image_id", "width", "height")
@@ -50,11 +48,11 @@ def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("width = before.width AND height = before.height")
         .selectExpr("image_id", "before.image_id AS previous_image_id")
     )
-    new = scanlines.selectExpr(*images.IMAGE, "pixel_row", "colours AS new")
-    old = scanlines.selectExpr("image_id AS previous_image_id", "pixel_row", "colours AS old")
+    new = tiles.selectExpr(*images.IMAGE, *raster.TILE, "colours AS new")
+    old = tiles.selectExpr("image_id AS previous_image_id", *raster.TILE, "colours AS old")
     pixels = (
         join_lookup(new, successions, ["image_id"], at_most=row_count(files))
-        .join(old.hint("merge"), ["previous_image_id", "pixel_row"])
+        .join(old.hint("merge"), ["previous_image_id", *raster.TILE])
         .selectExpr(*images.IMAGE, "previous_image_id", "inline(arrays_zip(old, new))")
     )
     for edition in ("old", "new"):

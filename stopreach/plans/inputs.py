@@ -21,13 +21,9 @@ def areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "study_areas")
 
 
-def points(spark: SparkSession, data_dir: str, spread_out: bool = True) -> DataFrame:
-    """The delivered points that have people and a position on the globe.
-
-    A small table is spread over all cores, which is worth it only if there is real work per point.
-    """
-    usable = usable_points(read_table(spark, data_dir, "populated_points"))
-    return spread(usable, "point_id") if spread_out else usable
+def points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered points that have people and a position on the globe."""
+    return usable_points(read_table(spark, data_dir, "populated_points"))
 
 
 def scored_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,8 +54,8 @@ def stop_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop's nearest stop with another code, which shows up double listings and isolated stops."""
     stops = stage(inputs.stops(spark, data_dir).where("stop_code IS NOT NULL"))
-    neighbours = nearest_other(stops, "stop_code").selectExpr("record_id", "nearest_id AS neighbour_record_id", "distance_m")
-    return stops.select("record_id", "area_id").join(neighbours, "record_id", "left")
+    neighbours = nearest_other(stops, "stop_code")
+    return neighbours.selectExpr("record_id", "area_id", "nearest_id AS neighbour_record_id", "distance_m")
 
 
 def stop_interchanges(spark: SparkSession, data_dir: str, walk_m: float = INTERCHANGE_WALK_M) -> DataFrame:

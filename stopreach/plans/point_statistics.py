@@ -13,7 +13,7 @@ N_BINS = 10
 
 def point_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The land that one point stands for, in every study area."""
-    counts = inputs.points(spark, data_dir, spread_out=False).groupBy("area_id").count()
+    counts = inputs.points(spark, data_dir).groupBy("area_id").count()
     return (
         inputs.areas(spark, data_dir)
         .join(counts, "area_id", "left")
@@ -26,7 +26,7 @@ def population_bins(spark: SparkSession, data_dir: str, unit: int = 5) -> DataFr
 
     Points with less than one unit count in the first class, and those with eleven or more in none.
     """
-    points = inputs.points(spark, data_dir, spread_out=False)
+    points = inputs.points(spark, data_dir)
     counts = points.groupBy("area_id").agg(F.expr(_bin_counts(f"greatest(population div {unit} - 1, 0)", "1L")))
     return counts.select("area_id", F.posexplode("counts").alias("bin_no", "n_points"))
 
@@ -34,7 +34,7 @@ def population_bins(spark: SparkSession, data_dir: str, unit: int = 5) -> DataFr
 def population_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's histogram of people per point, in ten bins of equal width. The last includes its upper edge."""
     return (
-        equal_width_counts(inputs.points(spark, data_dir, spread_out=False))
+        equal_width_counts(inputs.points(spark, data_dir))
         .select("*", F.posexplode("counts").alias("bin_no", "n_points"))
         .selectExpr(
             "area_id",
@@ -66,7 +66,7 @@ def equal_width_counts(points: DataFrame) -> DataFrame:
 
 def population_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different populations in each area, as multiples of their greatest common divisor, its ``unit``."""
-    values = _value_counts(inputs.points(spark, data_dir, spread_out=False))
+    values = _value_counts(inputs.points(spark, data_dir))
     # Each value is first reduced to a divisor of the area's least one. No bigint has more than 161,280
     # divisors, which bounds the set that is collected.
     units = (

@@ -9,6 +9,7 @@ from stopreach.operators import scoring
 from stopreach.operators.nearest import nearest
 from stopreach.operators.points import PLACE, stop_places
 from stopreach.operators.proximity import join_within, pair_distance_m
+from stopreach.operators.surroundings import Question, look_around
 from stopreach.plans import inputs
 
 
@@ -50,9 +51,7 @@ def floating_catchment_access(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("area_id", F.col("to_longitude").alias("longitude"), F.col("to_latitude").alias("latitude"), "n_stops")
         .agg((1000 * F.col("n_stops") / F.sum("population")).alias("share"))
     )
-    return (
-        join_within(points, shares, bands.WALK_M, "left")
-        .groupBy("point_id", "area_id")
-        .agg(F.sum("n_stops").alias("n_stops"), F.sum("share").alias("stops_per_thousand"))
-        .fillna(0, ["n_stops", "stops_per_thousand"])
-    )
+    question = Question((bands.WALK_M,), ("n_stops", "share"))
+    n_stops, share = map(F.col, question.totals)
+    answers = look_around(points.drop("population"), shares, question)
+    return answers.select("point_id", "area_id", n_stops.alias("n_stops"), share.alias("stops_per_thousand"))

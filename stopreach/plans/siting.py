@@ -44,7 +44,7 @@ def greedy_stop_siting(spark: SparkSession, data_dir: str, n_sites: int = 5) ->
     position only that one takes part.
     """
     sites = inputs.sites(spark, data_dir).groupBy(*PLACE).agg(F.min("site_id").alias("site_id"))
-    points = uncovered(inputs.points(spark, data_dir), inputs.stops(spark, data_dir))
+    points = stage(uncovered(inputs.points(spark, data_dir), inputs.stops(spark, data_dir)))
     offers = stage(join_within(points, sites, WALK_M).select("area_id", "site_id", "point_id", "population"))
 
     chosen = latest = _best_sites(offers, 1)

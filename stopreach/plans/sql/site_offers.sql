@@ -1,10 +1,8 @@
 -- Every proposed site with the points within walking distance of it.
--- uses: point_access
+-- uses: sites, point_access
 SELECT area_id, site_id, point_id, population, covered
-FROM planned_stops s JOIN point_access p USING (area_id)
-WHERE CASE WHEN abs(s.longitude) <= 180 AND abs(s.latitude) <= 90 THEN
-    2 * 6371000 * asin(least(1, sqrt(
-        pow(sin(radians(s.latitude - p.latitude) / 2), 2)
-        + cos(radians(p.latitude)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - p.longitude) / 2), 2)
-    ))) < 1000
-END
+FROM sites s JOIN point_access p USING (area_id)
+WHERE 2 * 6371000 * asin(least(1, sqrt(
+    pow(sin(radians(s.latitude - p.latitude) / 2), 2)
+    + cos(radians(p.latitude)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - p.longitude) / 2), 2)
+))) < 1000

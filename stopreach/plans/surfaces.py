@@ -16,7 +16,7 @@ def occupied_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map cells that hold a same-cell score, computed straight from the input tables."""
     areas = inputs.areas(spark, data_dir)
     scores = pooled_scores(inputs.points(spark, data_dir), inputs.stops(spark, data_dir), areas)
-    return surfaces.bin_scores(stage(scores), areas)
+    return surfaces.bin_scores(scores, areas)
 
 
 def score_map_legends(spark: SparkSession, data_dir: str) -> DataFrame:

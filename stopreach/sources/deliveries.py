@@ -17,13 +17,13 @@ def read_image_files(spark: SparkSession, path: str, area_id: int | None = None)
     path and the area is unknown. ``area_id`` puts all files in that area, whatever their names.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    # The source lists empty files but gives no row for them, and they have to be reported too.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
     location = F.regexp_replace("path", "^([a-z0-9]+):///", "$1:/")
     contents = found.select(F.col("_metadata.file_path").alias("path"), "modificationTime", "content")
-    every_file = listed.withColumn("path", location).join(
-        contents.withColumn("path", location).hint("merge"), "path", "left"
-    )
+    contents = contents.withColumn("path", location)
+    # The source lists empty files but gives no row for them, and they have to be reported too.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
+    empty = listed.withColumn("path", location).join(contents.select("path").hint("merge"), "path", "anti")
+    every_file = contents.unionByName(empty, allowMissingColumns=True)
 
     name = F.substring_index("path", "/", -1)
     named_area, named_image = (F.regexp_extract(name, _NUMBERED_NAME, part).try_cast("long") for part in (1, 2))

@@ -26,14 +26,14 @@ def stream_image_points(
     current_points = StoredTable(spark, f"{output}/current_points", schemas.MAP_POINTS, ["area_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scanlines = images.decode_images(batch)
-        sinks.write_table(images.unreadable_files(scanlines), f"{output}/unreadable/batch={batch_id}")
+        tiles = images.decode_images(batch)
+        sinks.write_table(images.unreadable_files(tiles), f"{output}/unreadable/batch={batch_id}")
         known = current_maps.read_buckets_of(batch)
-        arrived = images.readable_files(scanlines).select(*known.columns)
+        arrived = images.readable_files(tiles).select(*known.columns)
         # A map that is already current wins again, so a batch that was cut short is redone in full.
         winners = stage(images.newest_editions(known.union(arrived)).join(arrived, "image_id", "semi"))
-        new_lines = join_lookup(scanlines, winners, ["image_id"], "semi")
-        current_points.replace(winners.select("area_id"), images.map_points(new_lines, legend, areas))
+        new_tiles = join_lookup(tiles, winners, ["image_id"], "semi")
+        current_points.replace(winners.select("area_id"), images.map_points(new_tiles, legend, areas))
         current_maps.upsert(winners, ["area_id"])
 
     run_stream(stream_table(spark, data_dir, "map_images"), handle, f"{output}/checkpoints/current_points", every)

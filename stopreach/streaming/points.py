@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stopreach.functions import grid
 from stopreach.functions.bands import BAND_COLUMNS
-from stopreach.operators.balance import spread
 from stopreach.operators.points import BOX, stop_places, usable_points
 from stopreach.operators.scoring import score_against_places
 from stopreach.operators.surfaces import within_map
@@ -32,7 +31,7 @@ def stream_point_scores(
     places = stage(stop_places(inputs.stops(spark, data_dir)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scores = score_against_places(spread(batch, "point_id"), places)
+        scores = score_against_places(batch, places)
         sinks.write_table(scores.select(*_SCORE_COLUMNS), f"{path}/batch={batch_id}")
 
     arriving = usable_points(stream_table(spark, data_dir, "populated_points"))

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stopreach.operators import balance, components, nearest, ordered, pictures, wavefront
+from stopreach.operators import balance, components, images, ordered, pictures, surroundings, wavefront
 from tests.support import awkward
 from tests.support.builders import read_rows, write_tables
 
@@ -21,6 +21,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        # The tables are tiny, so the time goes into planning and compiling. These three shorten that.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.memory", "4g")
         # Far from UTC, to show that no result depends on the session's time zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
@@ -49,12 +54,13 @@ def data_dir(request, tmp_path_factory) -> str:
 def as_if_large(monkeypatch):
     """Lower the size limits, so that small tables take the paths that are meant for very large ones."""
     monkeypatch.setattr(balance, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(balance, "MIN_SPLIT_LOAD", 1)
+    monkeypatch.setattr(balance, "MIN_PIECE_ROWS", 1)
     monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 2)
-    monkeypatch.setattr(nearest, "MAX_SHORTLIST", 40)
+    monkeypatch.setattr(surroundings, "MAX_SHORTLIST", 40)
     monkeypatch.setattr(components, "MAX_TASK_EDGES", 10)
     monkeypatch.setattr(components, "TILE_CELLS", 8)
     monkeypatch.setattr(wavefront, "TILE_CELLS", 8)
+    monkeypatch.setattr(images, "MAX_HELD_PIXELS", 10)
     monkeypatch.setattr(pictures, "STRIP_PIXELS", 500)
 
 

@@ -1,6 +1,7 @@
 """Compare results, whatever the order of their rows."""
 
 import math
+from datetime import datetime
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -43,8 +44,13 @@ def _tuples(table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = tuple(repr(value) if isinstance(value, dict) else value for value in row if isinstance(value, (int, str, dict)))
-    return tuple(map(str, exact)), tuple(round(value, 7) for value in row if isinstance(value, float))
+    """Rows are ordered by their exact values first, so that a last digit of a double does not reorder them."""
+    exact = tuple(_exact(value) for value in row if value is not None and not isinstance(value, float))
+    return exact, tuple(round(value, 7) for value in row if isinstance(value, float))
+
+
+def _exact(value) -> str:
+    return str(value.timestamp() if isinstance(value, datetime) else value)
 
 
 def _same(got, wanted) -> bool:

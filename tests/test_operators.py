@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stopreach.functions import geo
 from stopreach.functions.arithmetic import divide_half_even, gcd
-from stopreach.operators.balance import SALT, KeyLoads, join_lookup
+from stopreach.operators.balance import SALT, join_lookup, salt_hot_keys
 from stopreach.operators.nearest import nearest, nearest_other
 from stopreach.operators.ordered import in_order
 from stopreach.operators.proximity import join_within
@@ -64,11 +64,10 @@ def test_nearest_with_another_label_when_one_label_dominates_and_batches_are_sho
     def label(stop: Spot) -> int:
         return stop.number if stop.number % 10 == 0 else -1
 
-    expected = [
-        (stop.number, min(others, key=lambda other: metres(stop, other)).number)
-        for stop in stops
-        if (others := [other for other in stops if other.area_id == stop.area_id and label(other) != label(stop)])
-    ]
+    expected = []
+    for stop in stops:
+        others = [other for other in stops if other.area_id == stop.area_id and label(other) != label(stop)]
+        expected.append((stop.number, min(others, key=lambda other: metres(stop, other)).number if others else None))
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     labelled = _frame(session, stops, "record_id").withColumn("code", F.expr("string(IF(record_id % 10 = 0, record_id, -1))"))
@@ -100,7 +99,7 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
 def test_only_the_hot_key_is_split_and_no_piece_exceeds_a_fair_share(spark, as_if_large):
     rows = spark.range(6000).selectExpr("IF(id % 3 = 0, 7, id % 100) AS key", "id")
     lookup = spark.range(100).toDF("key")
-    salted, repeated = KeyLoads(rows, lookup, ["key"]).salt(rows, lookup)
+    salted, repeated, _ = salt_hot_keys(rows, lookup, ["key"])
     assert salted.groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 6000 / 10
     assert_rows(repeated.where(F.col(SALT) > 0).select("key").distinct(), [(7,)])
 

@@ -21,11 +21,9 @@ def _packed(pixels) -> np.ndarray:
 
 
 @settings(deadline=None)
-@given(_PICTURES, st.sampled_from(["rgb", "rgba", "indexed"]), st.integers(0, 4), st.integers(1, 50))
-def test_every_mode_and_filter_decodes_to_what_was_encoded(pixels, mode, first_filter, strip_pixels):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(png, "STRIP_PIXELS", strip_pixels)
-        strips = list(png.decode(encode_png(pixels, mode, first_filter)))
+@given(_PICTURES, st.sampled_from(["rgb", "rgba", "indexed"]), st.integers(0, 4), st.integers(1, 8))
+def test_every_mode_and_filter_decodes_to_what_was_encoded(pixels, mode, first_filter, strip_rows):
+    strips = list(png.decode(encode_png(pixels, mode, first_filter), strip_rows))
     assert np.array_equal(np.concatenate(strips), _packed(pixels))
 
 
@@ -39,7 +37,7 @@ def test_strips_compressed_apart_join_into_one_valid_file(pixels, strip_rows):
 def test_a_file_cut_off_anywhere_is_corrupt():
     for length in range(len(png.SIGNATURE), len(_GOOD)):
         with pytest.raises(png.CorruptImage):
-            list(png.decode(_GOOD[:length]))
+            list(png.decode(_GOOD[:length], 64))
 
 
 # Damage made up for the test.
@@ -60,4 +58,4 @@ def test_a_file_cut_off_anywhere_is_corrupt():
 )
 def test_damaged_files_are_corrupt(data):
     with pytest.raises(png.CorruptImage):
-        list(png.decode(data))
+        list(png.decode(data, 64))
