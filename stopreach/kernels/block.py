@@ -67,20 +67,20 @@ def answer(
 
 def _totals(rows: pa.RecordBatch, vectors: np.ndarray, blocks: list, question: Question) -> list[pa.Array]:
     columns = [rows[WEIGHT.format(name)] for name in question.weights]
-    weights = np.stack([column.fill_null(0).to_numpy() for column in columns], axis=1).astype(float)
+    weights = np.stack([column.fill_null(0).to_numpy() for column in columns]).astype(float)
     limits = sphere.chord_of(np.array(question.radii_m))[:, None]
-    totals = np.zeros((len(limits), len(rows), len(columns)))
+    totals = np.zeros((len(limits), len(columns), len(rows)))
 
     def undecided(origins: np.ndarray, stops: np.ndarray, from_centre: np.ndarray, radius: float) -> np.ndarray:
         """A stop that is well clear of every limit counts alike for the whole group."""
         clear = (np.abs(from_centre - limits) > radius + SLACK).all(axis=0)
-        totals[:, origins] += ((clear & (from_centre < limits)) @ weights[stops])[:, None]
+        totals[:, :, origins] += ((clear & (from_centre < limits)) @ weights.take(stops, axis=1).T)[:, :, None]
         return stops[~clear]
 
     for origins, stops in _small_groups(vectors, blocks, undecided):
-        squared = sphere.squared_chords(vectors[:, origins], vectors[:, stops])
-        totals[:, origins] += (squared < limits[:, None] ** 2).astype(float) @ weights[stops]
-    return [pa.array(sums[:, n]).cast(column.type) for sums in totals for n, column in enumerate(columns)]
+        squared = sphere.squared_chords(vectors.take(stops, axis=1), vectors.take(origins, axis=1))
+        totals[:, :, origins] += weights.take(stops, axis=1) @ (squared < limits[:, None] ** 2).astype(float)
+    return [pa.array(sums).cast(column.type) for within in totals for sums, column in zip(within, columns)]
 
 
 def _nearest(rows: pa.RecordBatch, vectors: np.ndarray, blocks: list, question: Question) -> pa.Array:
@@ -128,11 +128,12 @@ def _small_groups(vectors: np.ndarray, blocks: list, narrow: Callable) -> Iterat
     while pending:
         origins, stops = pending.pop()
         if len(origins) * len(stops) > _PAIRS_AT_ONCE:
-            group = vectors[:, origins]
+            group = vectors.take(origins, axis=1)
             low, high = group.min(axis=1, keepdims=True), group.max(axis=1, keepdims=True)
             centre = (low + high) / 2
             radius = np.sqrt(sphere.squared_chords(centre, group).max())
-            stops = narrow(origins, stops, np.sqrt(sphere.squared_chords(centre, vectors[:, stops])[0]), radius)
+            from_centre = np.sqrt(sphere.squared_chords(centre, vectors.take(stops, axis=1))[0])
+            stops = narrow(origins, stops, from_centre, radius)
             if len(origins) * len(stops) > _PAIRS_AT_ONCE and len(origins) > 1:
                 half = len(origins) // 2
                 origins = origins[np.argpartition(group[(high - low).argmax()], half)]

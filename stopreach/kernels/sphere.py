@@ -19,8 +19,11 @@ def to_degrees(vector: np.ndarray) -> tuple[float, float]:
 
 def squared_chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The squared straight-line distance from each vector of ``a`` to each vector of ``b``."""
-    gaps = a[:, :, None] - b[:, None, :]
-    return np.einsum("kij,kij->ij", gaps, gaps)
+    total = np.zeros((a.shape[1], b.shape[1]))
+    for one, other in zip(a, b):
+        gaps = one[:, None] - other
+        total += np.square(gaps, out=gaps)
+    return total
 
 
 def chord_of(metres: np.ndarray) -> np.ndarray:
