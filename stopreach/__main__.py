@@ -1,20 +1,24 @@
-"""The command line: ``python -m stopreach <job> ...``."""
+"""The command line: ``python -m stopreach <command> ...``."""
 
+import logging
 from argparse import REMAINDER, ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 
-from stopreach.jobs import end_to_end, maps, points, report, scores, words
+from stopreach.jobs import by_name, end_to_end, maps, points, scores, words
 
-_JOBS = {"points": points, "scores": scores, "maps": maps, "all": end_to_end, "words": words, "report": report}
+_COMMANDS = {"points": points, "scores": scores, "maps": maps, "all": end_to_end, "words": words, "run": by_name}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    overview = "\n".join(f"  {name:8}{job.__doc__}" for name, job in _JOBS.items())
-    parser = ArgumentParser(prog="stopreach", epilog=f"jobs:\n{overview}", formatter_class=RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=_JOBS)
-    parser.add_argument("options", nargs=REMAINDER, help="see stopreach <job> --help")
+    """Hand the arguments to the chosen command."""
+    overview = "\n".join(f"  {name:8}{module.__doc__}" for name, module in _COMMANDS.items())
+    parser = ArgumentParser("stopreach", epilog=f"commands:\n{overview}", formatter_class=RawDescriptionHelpFormatter)
+    parser.add_argument("command", choices=_COMMANDS)
+    parser.add_argument("options", nargs=REMAINDER, help="see stopreach <command> --help")
     arguments = parser.parse_args(argv)
-    _JOBS[arguments.job].main(arguments.options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("stopreach").setLevel(logging.INFO)
+    _COMMANDS[arguments.command].main(arguments.options)
 
 
 if __name__ == "__main__":

@@ -1,6 +1,4 @@
-"""Exact integer arithmetic and weighted means."""
-
-import math
+"""Exact integer arithmetic, and the aggregates that most reports share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,19 +9,14 @@ WIDE_INTEGER = "decimal(30,0)"
 _EUCLID_STEPS = 93
 
 
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division toward zero, without a detour through doubles."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def divide_half_even(dividend: Column, divisor: Column) -> Column:
-    """The integer nearest to ``dividend / divisor``, halves to even; null if the divisor is 0.
+    """The integer nearest to ``dividend / divisor``, halves to even, without a detour through doubles.
 
-    The divisor must not be negative.
+    The divisor must not be negative. If it is 0, the result is null.
     """
     divisor = F.nullif(divisor, F.lit(0))
     remainder = F.pmod(dividend, divisor)
-    below = quotient(dividend - remainder, divisor)
+    below = F.call_function("div", dividend - remainder, divisor)
     return below + (2 * remainder + F.pmod(below, F.lit(2)) > divisor).cast("long")
 
 
@@ -36,28 +29,11 @@ def gcd(a: Column, b: Column) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), _EUCLID_STEPS), F.array(a, b), step)[0]
 
 
-def weighted_mean(value: Column | str, weight: str = "population") -> Column:
+def weighted_mean(value: str, weight: str = "population") -> Column:
     """Aggregate: the mean of ``value`` with each row counting ``weight`` times."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.sum(value * F.col(weight).cast("double")) / F.sum(weight)
+    return F.expr(f"sum({value} * double({weight})) / sum({weight})")
 
 
 def sum_where(condition: Column, value: str) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 if none does."""
     return F.sum(F.when(condition, F.col(value)).otherwise(0))
-
-
-def team(n_teams: int, *columns: str) -> Column:
-    """Deal rows to teams numbered from 0, evenly and repeatably, by a hash of ``columns``."""
-    return F.pmod(F.hash(*columns), F.lit(n_teams))
-
-
-def bound_on_least(value: Column, in_team: Column, k: int) -> Column:
-    """Aggregate: a limit that the ``k`` least values do not exceed, and on average only a few more.
-
-    With the rows dealt to ``k`` teams, the least of each team are ``k`` different rows, so the greatest
-    of them is such a limit; with an empty team it is infinite. Unlike the exact k-th value this takes
-    only minimums, which need no sort.
-    """
-    least = [F.coalesce(F.min(F.when(in_team == number, value)), F.lit(math.inf)) for number in range(k)]
-    return F.greatest(*least) if k > 1 else least[0]

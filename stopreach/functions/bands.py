@@ -16,10 +16,12 @@ class Band:
 
     @property
     def name(self) -> str:
+        """The band as a value in a report, such as ``0_100``."""
         return f"{self.lower_m}_{self.upper_m}"
 
     @property
     def column(self) -> str:
+        """The column that counts a point's stops in this band."""
         return f"stops_{self.name}"
 
 
@@ -29,21 +31,15 @@ BAND_COLUMNS = tuple(band.column for band in BANDS)
 
 # A stop at this distance or beyond adds nothing to a score.
 REACH_M = BANDS[-1].upper_m
-# A point is covered if a stop is closer than this.
+# Walking distance: a point is covered if a stop is closer than this.
 WALK_M = 1000
 
 
-def band_name(distance_m: Column, beyond: str | None = None) -> Column:
-    """Name of the band that holds a distance; ``beyond`` for greater distances and for null."""
-    names = [F.when(distance_m < band.upper_m, band.name) for band in BANDS]
-    return F.coalesce(*names, F.lit(beyond))
-
-
 def stop_weight() -> Column:
     """Weighted number of stops around a row that has the counts in ``BAND_COLUMNS``."""
     return F.expr(" + ".join(f"{band.weight} * {band.column}" for band in BANDS))
 
 
-def score() -> Column:
-    """The stop weight per person, rounded up."""
-    return F.ceil(stop_weight() / F.col("population"))
+def score(weight: Column | str) -> Column:
+    """The accessibility score: a stop weight per person of the row's ``population``, rounded up."""
+    return F.ceil(F.try_divide(weight, "population"))

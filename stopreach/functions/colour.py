@@ -7,9 +7,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHANNELS = ("red", "green", "blue")
+MAX_LEGEND_COLOURS = 256
 
 
 class LegendColour(NamedTuple):
+    """A density class and the colour that stands for it."""
+
     density: int
     red: int
     green: int

@@ -72,17 +72,17 @@ def _escaped(text: Column) -> Column:
 def _document(height: Column, *parts: Column) -> Column:
     width = _LEFT + _PLOT + _RIGHT
     opening = _tag(
-        f'<svg xmlns="http://www.w3.org/2000/svg" width="{width}" height="%1$d" viewBox="-{_LEFT} -{_TOP} {width} %1$d"'
-        f' font-family="sans-serif" font-size="13">\n<rect x="-{_LEFT}" y="-{_TOP}" width="{width}" height="%1$d" fill="white"/>',
+        f'<svg xmlns="http://www.w3.org/2000/svg" width="{width}" height="%1$d"'
+        f' viewBox="-{_LEFT} -{_TOP} {width} %1$d" font-family="sans-serif" font-size="13">\n'
+        f'<rect x="-{_LEFT}" y="-{_TOP}" width="{width}" height="%1$d" fill="white"/>',
         height + _TOP + _BOTTOM,
     )
     return F.concat_ws("\n", opening, *parts, F.lit("</svg>\n"))
 
 
 def _heading(title: Column, subtitle: Column) -> Column:
-    return _tag(
-        '<text y="-38" font-size="18">%s</text>\n<text y="-16" fill="#555">%s</text>', _escaped(title), _escaped(subtitle)
-    )
+    lines = '<text y="-38" font-size="18">%s</text>\n<text y="-16" fill="#555">%s</text>'
+    return _tag(lines, _escaped(title), _escaped(subtitle))
 
 
 def _spaced(low: Column, high: Column) -> Column:
@@ -124,7 +124,10 @@ def _colour_bar(height: Column, name: Column, labels: Column) -> Column:
         f'<rect x="{left}" width="{_BAR_WIDTH}" height="%d" fill="url(#ramp)"/>',
         height,
     )
-    tick = f'<path d="M{right} %1$.1fh6" stroke="#555"/><text class="bar" x="{right + 10}" y="%1$.1f" dy="4">%2$s</text>'
+    tick = (
+        f'<path d="M{right} %1$.1fh6" stroke="#555"/>'
+        f'<text class="bar" x="{right + 10}" y="%1$.1f" dy="4">%2$s</text>'
+    )
     return F.concat_ws("\n", bar, _ticks(tick, labels, height, F.lit(0)), _upright(name, _PLOT + _RIGHT - 16, height))
 
 

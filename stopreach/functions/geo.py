@@ -1,6 +1,6 @@
 """Distances on the globe.
 
-Reported distances use the haversine formula. Searches compare squared chords between unit vectors
+Reported distances use the haversine formula. Joins compare squared chords between unit vectors
 instead: a squared chord is four times the haversine of the angle, so it orders pairs the same way
 (to within nanometres) and costs no trigonometry per pair.
 """
@@ -11,34 +11,43 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
+LON_LAT = ("longitude", "latitude")
 AXES = ("x", "y", "z")
 
 
-def haversine_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
-    """SQL text of the great-circle metres between two positions, given as SQL in degrees."""
-    haversine = (
-        f"(pow(sin(radians({lat2} - {lat1}) / 2), 2)"
-        f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))"
-    )
-    return f"{2 * EARTH_RADIUS_M}D * atan2(sqrt({haversine}), sqrt(greatest(1 - {haversine}, 0D)))"
+def haversine_of_angle(lon1: str, lat1: str, lon2: str, lat2: str) -> Column:
+    """A number from 0 to 1 that rises with the distance between two positions, nearly as its square."""
+    return F.expr(_haversine_sql(lon1, lat1, lon2, lat2))
 
 
 def haversine_m(lon1: str, lat1: str, lon2: str, lat2: str) -> Column:
     """Great-circle metres between two positions, given the names of their columns in degrees."""
-    return F.expr(haversine_sql(lon1, lat1, lon2, lat2))
+    return F.expr(metres_sql(lon1, lat1, lon2, lat2))
+
+
+def metres_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    """``haversine_m`` as SQL text."""
+    haversine = _haversine_sql(lon1, lat1, lon2, lat2)
+    return f"{2 * EARTH_RADIUS_M}D * atan2(sqrt({haversine}), sqrt(greatest(1 - {haversine}, 0D)))"
 
 
 def register_distance_function(spark: SparkSession, name: str = "haversine_m") -> None:
     """Let SQL call ``name(lon1, lat1, lon2, lat2)``. Spark inlines it, so no Python runs per row."""
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(lon1 DOUBLE, lat1 DOUBLE, lon2 DOUBLE, lat2 DOUBLE)"
-        f" RETURNS DOUBLE RETURN {haversine_sql('lon1', 'lat1', 'lon2', 'lat2')}"
+        f" RETURNS DOUBLE RETURN {metres_sql('lon1', 'lat1', 'lon2', 'lat2')}"
     )
 
 
-def on_globe(longitude: Column | str = "longitude", latitude: Column | str = "latitude") -> Column:
-    """True for longitudes within ±180 and latitudes within ±90; false for null and NaN."""
-    return F.coalesce((F.abs(longitude) <= 180) & (F.abs(latitude) <= 90), F.lit(False))
+def on_globe() -> Column:
+    """True if the row's longitude is within ±180 and its latitude within ±90; false for null and NaN.
+
+    These plain comparisons are of the kind that Spark pushes down to a Parquet scan.
+    """
+    return F.expr(
+        "longitude IS NOT NULL AND longitude >= -180 AND longitude <= 180"
+        " AND latitude IS NOT NULL AND latitude >= -90 AND latitude <= 90"
+    )
 
 
 def inside_box() -> Column:
@@ -46,16 +55,16 @@ def inside_box() -> Column:
     return F.expr("longitude BETWEEN west AND east AND latitude BETWEEN south AND north")
 
 
-def vector_columns(prefix: str) -> list[str]:
-    """Names of the three columns that hold the vector called ``prefix``."""
-    return [f"{prefix}_{axis}" for axis in AXES]
+def vector_columns(name: str) -> list[str]:
+    """The three columns that hold the vector called ``name``."""
+    return [f"{name}_{axis}" for axis in AXES]
 
 
-def unit_vector(prefix: str, longitude: str = "longitude", latitude: str = "latitude") -> dict[str, Column]:
-    """The position as a point on the unit sphere, in the columns of ``vector_columns``."""
-    lon, lat = f"radians({longitude})", f"radians({latitude})"
+def unit_vector(name: str) -> dict[str, Column]:
+    """The row's position as a point on the unit sphere, in the ``vector_columns`` of ``name``."""
+    lon, lat = "radians(longitude)", "radians(latitude)"
     parts = (f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})")
-    return {name: F.expr(part) for name, part in zip(vector_columns(prefix), parts)}
+    return {column: F.expr(part) for column, part in zip(vector_columns(name), parts)}
 
 
 def squared_chord(one: str, other: str) -> Column:
@@ -64,11 +73,18 @@ def squared_chord(one: str, other: str) -> Column:
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
-def squared_chord_of(metres: float) -> float:
-    """The squared chord between two positions that lie ``metres`` apart."""
-    return (2 * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)) ** 2
+def chord_of(metres: float) -> float:
+    """The straight line through the unit sphere between two positions that lie ``metres`` apart."""
+    return 2 * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)
+
+
+def degrees_of(metres: float) -> float:
+    """The degrees of latitude that ``metres`` span."""
+    return math.degrees(metres / EARTH_RADIUS_M)
 
 
-def metres_of(chord_squared: Column) -> Column:
-    """The great-circle distance that goes with a squared chord."""
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(chord_squared) / 2)
+def _haversine_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    return (
+        f"(pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+        f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))"
+    )

@@ -7,6 +7,8 @@
 The first two cut toward zero, so a position less than one cell outside the corner is in cell 0.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,29 +21,43 @@ CELL = ("area_id", "cell_x", "cell_y")
 MAP_CELL = ("area_id", "map_row", "map_col")
 
 
-def _whole_cells(start: str, end: str, size: float) -> Column:
-    return F.expr(f"CAST(({end} - {start}) / {size!r}D AS INT)")
+@dataclass(frozen=True)
+class ScoringGrid:
+    """Which stops count for a point: those at most ``ring`` cells of ``cell_size`` degrees from its own.
 
+    With ``floor``, positions west or south of the box are in negative cells instead of sharing cell 0.
+    """
 
-def scoring_cell(size: float = SCORING_CELL_DEG) -> dict[str, Column]:
-    """``cell_x`` and ``cell_y`` of a row that has a position and its area's box."""
-    return {
-        "cell_x": _whole_cells("west", "longitude", size),
-        "cell_y": _whole_cells("south", "latitude", size),
-    }
+    cell_size: float = SCORING_CELL_DEG
+    ring: int = 0
+    floor: bool = False
+
+    def __post_init__(self) -> None:
+        if self.cell_size <= 0 or self.ring < 0:
+            raise ValueError("The cell size must be above 0, and the ring 0 or more.")
+
+    def cell(self) -> dict[str, Column]:
+        """``cell_x`` and ``cell_y`` of a row that has a position and its area's box."""
+        return {
+            "cell_x": _cells_between("west", "longitude", self.cell_size, self.floor),
+            "cell_y": _cells_between("south", "latitude", self.cell_size, self.floor),
+        }
 
 
-def map_cell(size: float = MAP_CELL_DEG) -> dict[str, Column]:
+OWN_CELL = ScoringGrid()
+
+
+def map_cell(size: float = MAP_CELL_DEG, floor: bool = False) -> dict[str, Column]:
     """``map_row`` and ``map_col`` of a row that has a position and its area's box."""
     return {
-        "map_row": _whole_cells("latitude", "north", size),
-        "map_col": _whole_cells("west", "longitude", size),
+        "map_row": _cells_between("latitude", "north", size, floor),
+        "map_col": _cells_between("west", "longitude", size, floor),
     }
 
 
 def map_shape(size: float = MAP_CELL_DEG) -> dict[str, Column]:
     """``height`` and ``width`` of an area's map. A partial cell at the far edges is left out."""
-    return {"height": _whole_cells("south", "north", size), "width": _whole_cells("west", "east", size)}
+    return {"height": _cells_between("south", "north", size), "width": _cells_between("west", "east", size)}
 
 
 def on_map() -> Column:
@@ -52,24 +68,34 @@ def on_map() -> Column:
 def neighbourhood_cell(size: float = NEIGHBOURHOOD_DEG) -> dict[str, Column]:
     """``cell_x`` and ``cell_y`` of the neighbourhood that holds the row's position."""
     return {
-        "cell_x": F.floor(F.col("longitude") / size).cast("int"),
-        "cell_y": F.floor(F.col("latitude") / size).cast("int"),
+        "cell_x": _cells_between("0", "longitude", size, floor=True),
+        "cell_y": _cells_between("0", "latitude", size, floor=True),
     }
 
 
-def each_offset(offsets: list[tuple[int, int]]) -> Column:
-    """Generator that repeats a row once per offset, in the columns ``dx`` and ``dy``."""
-    steps = ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})" for dx, dy in offsets)
-    return F.inline(F.expr(f"array({steps})"))
+def global_cell(size: float) -> Column:
+    """One number for the cell of ``size`` degrees that holds the row's position, unique on the globe."""
+    return F.expr(f"floor(latitude / {size!r}D) * {int(360 / size) + 2}L + floor((longitude + 180) / {size!r}D)")
 
 
-def block(radius: int) -> list[tuple[int, int]]:
-    """Offsets of a cell and of all cells at most ``radius`` rows and columns away."""
+def offsets_within(radius: int) -> list[tuple[int, int]]:
+    """Offsets of a cell itself and of all cells at most ``radius`` rows and columns away."""
     span = range(-radius, radius + 1)
     return [(dx, dy) for dx in span for dy in span]
 
 
+def each_offset(offsets: list[tuple[int, int]]) -> Column:
+    """Generator that repeats a row once per offset, in the columns ``dx`` and ``dy``."""
+    steps = ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})" for dx, dy in offsets)
+    return F.inline(F.expr(f"array({steps})"))
+
+
 def each_index(count: Column | int) -> Column:
     """Generator of 0 to ``count`` - 1, which gives no row if the count is 0."""
     count = F.lit(count)
     return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
+
+
+def _cells_between(start: str, end: str, size: float, floor: bool = False) -> Column:
+    cells = F.expr(f"({end} - {start}) / {size!r}D")
+    return (F.floor(cells) if floor else cells).cast("int")

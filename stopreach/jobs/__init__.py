@@ -1 +1 @@
-"""Batch jobs that publish their results to storage."""
+"""Batch jobs that publish their results under an ``output`` folder, by default a new one in the shared folder."""

@@ -9,17 +9,13 @@ from stopreach.functions import grid
 from stopreach.functions.colour import STANDARD_LEGEND, Legend
 from stopreach.jobs import maps, options, points, scores
 from stopreach.operators import images
-from stopreach.operators.balance import join_lookup
-from stopreach.operators.feed import parse_stops
-from stopreach.operators.points import usable_points
-from stopreach.operators.scoring import pooled_scores
+from stopreach.operators.joins import join_lookup
 from stopreach.operators.surfaces import LAYERS
-from stopreach.plans import inputs
+from stopreach.plans.inputs import Inputs
 from stopreach.session import open_session
-from stopreach.sources import files, schemas, sinks
-from stopreach.sources.deliveries import read_image_files
+from stopreach.sources import deliveries, files, schemas, sinks
 from stopreach.sources.scratch import new_folder
-from stopreach.sources.tables import read_legend
+from stopreach.sources.tables import read_json_lines
 
 _log = logging.getLogger(__name__)
 
@@ -28,48 +24,26 @@ class StageFailed(RuntimeError):
     """A stage raised an error, and the stages after it were not started."""
 
 
-def run_stages(spark: SparkSession, stages: Mapping[str, Callable[[], object]], output: str, resume: bool) -> None:
-    """Run the stages in order, noting each finished one in ``<output>/progress``.
-
-    With ``resume``, the noted stages are kept. One that was cut short is not noted, so it runs again
-    and replaces its output before anything reads it.
-    """
-    progress = f"{output}/progress"
-    finished = files.read_note(spark, progress).split() if resume else []
-    files.write_note(spark, progress, "\n".join(finished))
-    for name, work in stages.items():
-        if name in finished:
-            _log.info("Keeping the finished stage %s.", name)
-            continue
-        try:
-            work()
-        except Exception as error:
-            raise StageFailed(f"Stage {name} failed: {error}") from error
-        finished.append(name)
-        files.write_note(spark, progress, "\n".join(finished))
-
-
 def run(
     map_files: DataFrame,
     feed: DataFrame,
     areas: DataFrame,
     output: str,
     legend: Legend = STANDARD_LEGEND,
+    scoring_grid: grid.ScoringGrid = grid.OWN_CELL,
     resume: bool = False,
-    ring: int = 0,
-    cell_size: float = grid.SCORING_CELL_DEG,
 ) -> DataFrame:
     """Map each area from its newest readable map file. Gives the occupied cells with the ``image_id`` used."""
     spark = areas.sparkSession
 
     def make_points() -> None:
-        tiles = points.decode_and_report(map_files, output)
-        used = sinks.write_table(images.newest_editions(images.readable_files(tiles)), f"{output}/maps_used")
-        points.publish_points(join_lookup(tiles, used, ["image_id"], "semi"), legend, areas, output)
+        tiles = images.decode_images(map_files)
+        points.report_unreadable(tiles, output)
+        newest = sinks.write_table(images.newest_editions(images.readable_files(tiles)), f"{output}/maps_used")
+        points.publish_points(join_lookup(tiles, newest, ["image_id"], "semi"), legend, areas, output)
 
     def make_scores() -> None:
-        stored = usable_points(sinks.read_json_lines(spark, f"{output}/points", schemas.MAP_POINTS))
-        scores.publish_scores(pooled_scores(stored, parse_stops(feed), areas, ring, cell_size), output)
+        scores.run(read_json_lines(spark, f"{output}/points", schemas.MAP_POINTS), feed, areas, output, scoring_grid)
 
     def make_surfaces() -> None:
         maps.run(scores.read_scores(spark, f"{output}/scores"), areas, output)
@@ -80,33 +54,50 @@ def run(
     return join_lookup(cells, used.drop("published_at"), ["area_id"])
 
 
+def run_stages(spark: SparkSession, stages: Mapping[str, Callable[[], None]], output: str, resume: bool) -> None:
+    """Run the stages in order, noting each finished one in ``<output>/progress``.
+
+    With ``resume``, the noted stages are kept. One that was cut short is not noted, so it runs again
+    and replaces its output before anything reads it.
+    """
+    progress = f"{output}/progress"
+    finished = files.read_text(spark, progress).split() if resume else []
+    files.write_text(spark, progress, "\n".join(finished))
+    for name, work in stages.items():
+        if name in finished:
+            _log.info("Keeping the finished stage %s.", name)
+            continue
+        _log.info("Starting the stage %s.", name)
+        try:
+            work()
+        except Exception as error:
+            raise StageFailed(f"Stage {name} failed: {error}") from error
+        finished.append(name)
+        files.write_text(spark, progress, "\n".join(finished))
+
+
 def accessibility_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None, resume: bool = False
 ) -> DataFrame:
-    """The three jobs in order on the input tables, each handing its result to the next through storage."""
-    cells = run(
-        inputs.images(spark, data_dir),
-        inputs.feed(spark, data_dir),
-        inputs.areas(spark, data_dir),
-        output or new_folder(spark, "end-to-end"),
-        read_legend(spark, data_dir),
-        resume,
-    )
+    """Go from map files and the raw stop feed to score and distance surfaces, with each stage's result stored."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "end-to-end")
+    cells = run(inputs.map_files, inputs.feed, inputs.areas, output, inputs.legend, resume=resume)
     return cells.select(*grid.MAP_CELL, "image_id", "population", *LAYERS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The ``all`` command."""
     parser = options.area_parser("all", __doc__, needs_population=True)
-    parser.add_argument("--maps", required=True, help="a PNG file or a folder of them")
+    options.add_map_options(parser)
     options.add_scoring_options(parser)
     parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
     arguments = parser.parse_args(argv)
-    spark, area_id = open_session("all"), options.single_area(arguments)
-    areas = options.read_areas(spark, arguments)
-    map_files, feed = read_image_files(spark, arguments.maps, area_id), options.read_feed(spark, arguments.feed, area_id)
-    cells = run(
-        map_files, feed, areas, arguments.output, resume=arguments.resume, ring=arguments.ring, cell_size=arguments.cell_size
-    )
+    scoring_grid, area_id = options.scoring_grid(arguments), options.single_area(arguments)
+    spark = open_session("all")
+    areas, legend = options.read_areas(spark, arguments), options.read_legend(spark, arguments)
+    map_files = deliveries.read_image_files(spark, arguments.maps, area_id)
+    feed = deliveries.read_feed(spark, arguments.feed, area_id)
+    cells = run(map_files, feed, areas, arguments.output, legend, scoring_grid, arguments.resume)
     maps.publish_figures(maps.publish_pictures(cells, arguments.output), areas, arguments.output)
 
 

@@ -3,74 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopreach.analyses import validation
 from stopreach.functions.colour import CHANNELS
-from stopreach.functions.geo import inside_box, on_globe
-from stopreach.jobs.points import decode_and_report
+from stopreach.jobs.points import report_unreadable
 from stopreach.operators import feed, images
-from stopreach.operators.balance import join_lookup
-from stopreach.operators.points import BOX, with_area
-from stopreach.operators.scoring import POOLED_POINT
-from stopreach.plans import inputs
+from stopreach.operators.joins import join_lookup
+from stopreach.plans.inputs import Inputs
 from stopreach.sources import sinks
 from stopreach.sources.scratch import new_folder, stage
-from stopreach.sources.tables import read_legend, read_table
-
-
-def check_points(points: DataFrame, areas: DataFrame) -> DataFrame:
-    """Add a ``status`` that is ``ok`` or names a point's first fault. Of equal points the lowest id is kept."""
-    status = (
-        F.when(~on_globe(), "bad_position")
-        .when(F.expr("(population > 0) IS NOT TRUE"), "bad_population")
-        .when(F.isnull("west"), "unknown_area")
-        .when(~inside_box(), "outside_box")
-        .otherwise("ok")
-    )
-    checked = with_area(points, areas, *BOX, how="left").select(*points.columns, status.alias("status"))
-    sound = checked.where("status = 'ok'")
-    repeated = sound.groupBy(*POOLED_POINT).agg(F.min("point_id").alias("first_id"), F.count("*").alias("copies"))
-    marked = join_lookup(sound, stage(repeated.where("copies > 1")), POOLED_POINT, "left").selectExpr(
-        *points.columns, "IF(point_id > first_id, 'repeat', 'ok') AS status"
-    )
-    return marked.union(checked.where("status <> 'ok'"))
 
 
 def points_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The status of every delivered point. Writes ``valid_points`` and ``quarantined_points`` to ``output``."""
-    output = output or new_folder(spark, "intake")
-    checked = stage(check_points(read_table(spark, data_dir, "populated_points"), inputs.areas(spark, data_dir)))
+    """Name what is wrong with each delivered point, and sort it into ``valid_points`` or ``quarantined_points``."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "intake")
+    checked = stage(validation.check_points(inputs.delivered_points, inputs.areas))
     sinks.write_table(checked.where("status = 'ok'").drop("status"), f"{output}/valid_points")
     sinks.write_table(checked.where("status <> 'ok'"), f"{output}/quarantined_points")
     return checked.select("point_id", "area_id", "status")
 
 
 def stop_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The status of every feed line. Adds the new ones to ``stops`` or ``quarantined_lines`` in ``output``."""
-    output = output or new_folder(spark, "intake")
-    lines = inputs.feed(spark, data_dir)
-    checked = stage(feed.check_lines(lines).withColumn("payload", F.expr("IF(status = 'ok', NULL, payload)")))
+    """Check every line of the raw feed, and add the new ones to ``stops`` or to ``quarantined_lines``."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "intake")
+    checked = stage(feed.check_lines(inputs.feed).withColumn("payload", F.expr("IF(status = 'ok', NULL, payload)")))
     good, bad = checked.where("status = 'ok'"), checked.where("status <> 'ok'")
     sinks.append_missing(good.select(*feed.STOP_COLUMNS), f"{output}/stops", "record_id")
-    sinks.append_missing(bad.select(*lines.columns, "status"), f"{output}/quarantined_lines", "record_id")
+    sinks.append_missing(bad.select(*inputs.feed.columns, "status"), f"{output}/quarantined_lines", "record_id")
     return checked.select("record_id", "area_id", "status")
 
 
 def image_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The status and size of every map file. Unreadable files go to ``<output>/quarantined_images``, bytes and all."""
-    delivered = inputs.images(spark, data_dir)
-    tiles = images.decode_images(delivered)
-    quarantined = delivered.join(images.unreadable_files(tiles).select("image_id", "status"), "image_id")
-    sinks.write_table(quarantined, f"{output or new_folder(spark, 'intake')}/quarantined_images")
-
-    pixels = images.classified_pixels(tiles, read_legend(spark, data_dir))
-    verdicts = pixels.groupBy("image_id").agg(F.expr("IF(max(density) > 0, 'ok', 'blank') AS verdict"))
-    return (
-        images.image_files(tiles)
-        .join(verdicts, "image_id", "left")
-        .selectExpr(*images.IMAGE, "coalesce(verdict, status) AS status", "n_bytes", "width", "height")
-    )
+    """Say which map files can be used, and put the unreadable ones, bytes and all, in ``quarantined_images``."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "intake")
+    faults = images.unreadable_files(inputs.map_tiles).select("image_id", "status")
+    sinks.write_table(join_lookup(inputs.map_files, faults, ["image_id"]), f"{output}/quarantined_images")
+    return validation.check_images(inputs.map_tiles, inputs.legend)
 
 
 def image_pixels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """All readable map files as one long table of pixels. The others are listed in ``<output>/unreadable``."""
-    tiles = decode_and_report(inputs.images(spark, data_dir), output or new_folder(spark, "intake"))
-    return images.pixels(tiles).select("image_id", "pixel_row", "pixel_col", *CHANNELS)
+    """Decode all map files into the long table ``pixels``, and list the others in ``unreadable``."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "intake")
+    report_unreadable(inputs.map_tiles, output)
+    pixels = images.pixels(inputs.map_tiles).select("image_id", "pixel_row", "pixel_col", *CHANNELS)
+    return sinks.write_table(pixels, f"{output}/pixels")

@@ -7,18 +7,18 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopreach.analyses.point_statistics import equal_width_counts
 from stopreach.functions import figures, grid
-from stopreach.jobs import options
-from stopreach.jobs.scores import publish_scores, read_scores
+from stopreach.jobs import options, scores
 from stopreach.operators import surfaces
-from stopreach.operators.pictures import draw_layers
+from stopreach.operators.pictures import draw_layers, draw_tiles
 from stopreach.operators.points import with_area
-from stopreach.operators.scoring import POOLED_POINT, pooled_scores
-from stopreach.plans import inputs
-from stopreach.plans.point_statistics import equal_width_counts
-from stopreach.plans.surfaces import occupied_cells
+from stopreach.operators.scoring import score_points
+from stopreach.plans.inputs import Inputs
 from stopreach.session import open_session
 from stopreach.sources import files, sinks
+from stopreach.sources.deliveries import in_area
+from stopreach.sources.named_files import write_files
 from stopreach.sources.scratch import new_folder, stage
 
 # For each layer: the name of its files, the title of its figure and the label of its colour bar.
@@ -27,9 +27,9 @@ _TITLES = {"score": "Access to public transport", "avg_3_distances": "Mean dista
 _BAR_LABELS = {"score": "Score", "avg_3_distances": "Metres"}
 
 
-def run(scores: DataFrame, areas: DataFrame, output: str) -> DataFrame:
-    """Write the occupied cells to ``<output>/cells`` and each layer's surface beside them; give the cells."""
-    cells = sinks.write_table(surfaces.bin_scores(scores, areas), f"{output}/cells")
+def run(point_scores: DataFrame, areas: DataFrame, output: str, shared_cell: str = "last") -> DataFrame:
+    """Write the occupied cells to ``<output>/cells`` and each layer's surface beside them, and give the cells."""
+    cells = sinks.write_table(surfaces.bin_scores(point_scores, areas, shared_cell), f"{output}/cells")
     for layer, name in _FILE_NAMES.items():
         sinks.write_table(cells.select(*grid.MAP_CELL, layer), f"{output}/{name}_surface")
     return cells
@@ -37,14 +37,12 @@ def run(scores: DataFrame, areas: DataFrame, output: str) -> DataFrame:
 
 def publish_pictures(cells: DataFrame, output: str) -> DataFrame:
     """Write ``score.png`` and ``avg.png`` to ``<output>/areas/<area_id>``, and give the pictures."""
-    pictures = stage(draw_layers(cells))
-    _write_per_area(pictures, F.concat(_of_layer(_FILE_NAMES), F.lit(".png")), "png", output)
-    return pictures
+    return _publish_per_area(draw_layers(cells), _of_layer(_FILE_NAMES), "png", output)
 
 
 def publish_figures(pictures: DataFrame, areas: DataFrame, output: str) -> DataFrame:
     """Write ``score.svg`` and ``avg.svg``, the pictures with title, axes and colour bar, and give them."""
-    framed = with_area(surfaces.with_ticks(pictures), areas, "area_name", "west", "north").withColumns(
+    framed = with_area(surfaces.with_ticks(pictures), areas, "area_name", "west", "north", costly=True).withColumns(
         {
             "east": F.col("west") + F.col("width") * grid.MAP_CELL_DEG,
             "south": F.col("north") - F.col("height") * grid.MAP_CELL_DEG,
@@ -52,9 +50,8 @@ def publish_figures(pictures: DataFrame, areas: DataFrame, output: str) -> DataF
         }
     )
     svg = figures.map_figure(F.col("title"), _area_label(), _of_layer(_BAR_LABELS))
-    finished = stage(framed.select(*surfaces.LAYER, "title", "low", "high", svg.alias("svg")))
-    _write_per_area(finished, F.concat(_of_layer(_FILE_NAMES), F.lit(".svg")), "svg", output)
-    return finished
+    finished = framed.select(*surfaces.LAYER, "title", "low", "high", svg.alias("svg"))
+    return _publish_per_area(finished, _of_layer(_FILE_NAMES), "svg", output)
 
 
 def publish_snapshot(cells: DataFrame, output: str) -> DataFrame:
@@ -68,46 +65,54 @@ def publish_snapshot(cells: DataFrame, output: str) -> DataFrame:
 
 
 def score_maps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the same-cell scores of the input tables, and bin them into a score and a distance surface per area."""
-    output, areas = output or new_folder(spark, "maps"), inputs.areas(spark, data_dir)
-    scores = publish_scores(pooled_scores(inputs.points(spark, data_dir), inputs.stops(spark, data_dir), areas), output)
-    return run(scores, areas, output).select(*grid.MAP_CELL, *surfaces.LAYERS)
+    """Store each point's score from its own grid cell, and bin those into a score and a distance surface per area."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "maps")
+    stored_scores = scores.run(inputs.delivered_points, inputs.feed, inputs.areas, output)
+    return run(stored_scores, inputs.areas, output).select(*grid.MAP_CELL, *surfaces.LAYERS)
 
 
 def score_map_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Draw each area's two surfaces as blue-to-red picture files."""
-    return publish_pictures(stage(occupied_cells(spark, data_dir)), output or new_folder(spark, "maps"))
+    """Draw each area's score and distance surfaces as blue-to-red picture files."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "maps")
+    return publish_pictures(stage(inputs.score_cells), output)
+
+
+def score_map_tiles(spark: SparkSession, data_dir: str, output: str | None = None, size: int = 256) -> DataFrame:
+    """Draw the same surfaces as small square pictures, for maps that are too large to open as one."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "maps")
+    name = F.format_string("%s_tiles/%d/%d", _of_layer(_FILE_NAMES), "tile_row", "tile_col")
+    return _publish_per_area(draw_tiles(stage(inputs.score_cells), size), name, "png", output)
 
 
 def score_map_figures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish each area's two finished map figures."""
-    pictures = draw_layers(stage(occupied_cells(spark, data_dir)))
-    return publish_figures(pictures, inputs.areas(spark, data_dir), output or new_folder(spark, "maps"))
+    """Publish each area's two finished map figures, with title, axes and a labelled colour bar."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "maps")
+    return publish_figures(draw_layers(stage(inputs.score_cells)), inputs.areas, output)
 
 
 def score_map_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the full score surfaces, with 0 in empty cells, under a time-stamped name."""
-    return publish_snapshot(stage(occupied_cells(spark, data_dir)), output or new_folder(spark, "maps"))
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "maps")
+    return publish_snapshot(stage(inputs.score_cells), output)
 
 
 def surface_pyramid(spark: SparkSession, data_dir: str, output: str | None = None, levels: int = 6) -> DataFrame:
     """Write zoomable maps in which no point hides another to ``<output>/pyramid``, one folder per level."""
-    scored = inputs.scored_points(spark, data_dir).select(*POOLED_POINT, "score")
-    cells = surfaces.pyramid(scored, inputs.areas(spark, data_dir), levels)
-    return sinks.write_table(cells, f"{output or new_folder(spark, 'maps')}/pyramid", "zoom_out")
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "maps")
+    cells = surfaces.pyramid(score_points(inputs.points, inputs.stops), inputs.areas, levels)
+    return sinks.write_table(cells, f"{output}/pyramid", "zoom_out")
 
 
 def population_histogram_figures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each area's histogram of people per point, on a linear and on a logarithmic scale."""
-    histograms = equal_width_counts(inputs.points(spark, data_dir))
-    named = with_area(histograms, inputs.areas(spark, data_dir), "area_name", how="left")
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "maps")
+    histograms = with_area(equal_width_counts(inputs.points), inputs.areas, "area_name", how="left")
+    scales = histograms.withColumn("scale", F.explode(F.lit(["linear", "log"])))
     svg = figures.histogram_figure(
         F.lit("Points by their population"), _area_label(), "People per point", "Points", F.col("scale") == "log"
     )
-    scales = named.withColumn("scale", F.explode(F.lit(["linear", "log"])))
-    finished = stage(scales.select("area_id", "scale", svg.alias("svg")))
-    _write_per_area(finished, F.expr("'histogram_' || scale || '.svg'"), "svg", output or new_folder(spark, "maps"))
-    return finished
+    finished = scales.select("area_id", "scale", svg.alias("svg"))
+    return _publish_per_area(finished, F.expr("'histogram_' || scale"), "svg", output)
 
 
 def _of_layer(texts: dict[str, str]) -> Column:
@@ -118,19 +123,27 @@ def _area_label() -> Column:
     return F.expr("concat_ws(', ', area_name, 'area ' || area_id)")
 
 
-def _write_per_area(rows: DataFrame, file_name: Column, content: str, output: str) -> None:
-    name = F.concat_ws("/", "area_id", file_name)
-    sinks.write_files(rows.select(name.alias("name"), F.col(content).alias("content")), f"{output}/areas")
+def _publish_per_area(rows: DataFrame, name: Column, kind: str, output: str) -> DataFrame:
+    """Write each row's column ``kind`` to the file ``<output>/areas/<area_id>/<name>.<kind>``, and give the rows."""
+    rows = stage(rows)
+    path = F.format_string(f"%d/%s.{kind}", "area_id", name)
+    write_files(rows.select(path.alias("name"), F.col(kind).alias("content")), f"{output}/areas")
+    return rows
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The ``maps`` command."""
     parser = options.area_parser("maps", __doc__)
     parser.add_argument("--scores", required=True, help="JSON lines written by the scores job")
+    parser.add_argument(
+        "--shared-cell", choices=surfaces.SHARED_CELL_RULES, default="last", help="what a cell with several scores shows"
+    )
     parser.add_argument("--snapshot", action="store_true", help="also keep the full score surface, time-stamped")
     arguments = parser.parse_args(argv)
     spark = open_session("maps")
-    areas, scores = options.read_areas(spark, arguments), read_scores(spark, arguments.scores)
-    cells = run(options.in_area(scores, options.single_area(arguments)), areas, arguments.output)
+    areas = options.read_areas(spark, arguments)
+    stored_scores = in_area(scores.read_scores(spark, arguments.scores), options.single_area(arguments))
+    cells = run(stored_scores, areas, arguments.output, arguments.shared_cell)
     publish_figures(publish_pictures(cells, arguments.output), areas, arguments.output)
     if arguments.snapshot:
         publish_snapshot(cells, arguments.output)

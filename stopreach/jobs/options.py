@@ -3,12 +3,13 @@
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stopreach.functions import grid
-from stopreach.sources import schemas
-from stopreach.sources.deliveries import SINGLE_AREA_ID, read_raw_feed
-from stopreach.sources.sinks import read_json_lines
+from stopreach.functions.colour import STANDARD_LEGEND, Legend
+from stopreach.functions.grid import SCORING_CELL_DEG, ScoringGrid
+from stopreach.sources import schemas, tables
+
+# Everything belongs to this area when a job is run for a single box.
+SINGLE_AREA_ID = 1
 
 
 def area_parser(job: str, description: str, needs_population: bool = False) -> ArgumentParser:
@@ -22,10 +23,18 @@ def area_parser(job: str, description: str, needs_population: bool = False) -> A
     return parser
 
 
+def add_map_options(parser: ArgumentParser) -> None:
+    """Add the options of jobs that read density maps."""
+    parser.add_argument("--maps", required=True, help="a PNG file or a folder of them")
+    parser.add_argument("--palette", help="Parquet table of the legend's colours (default: the standard legend)")
+
+
 def add_scoring_options(parser: ArgumentParser) -> None:
+    """Add the options of jobs that score points."""
     parser.add_argument("--feed", required=True, help="JSON lines: rows of the stop feed, or with --box its raw lines")
+    parser.add_argument("--cell-size", type=float, default=SCORING_CELL_DEG, help="in degrees (default: %(default)s)")
     parser.add_argument("--ring", type=int, default=0, help="also use stops up to this many cells away (default: 0)")
-    parser.add_argument("--cell-size", type=float, default=grid.SCORING_CELL_DEG, help="in degrees (default: %(default)s)")
+    parser.add_argument("--floor", action="store_true", help="give positions west or south of the box their own cells")
 
 
 def single_area(arguments: Namespace) -> int | None:
@@ -33,23 +42,26 @@ def single_area(arguments: Namespace) -> int | None:
     return SINGLE_AREA_ID if arguments.box else None
 
 
-def in_area(rows: DataFrame, area_id: int | None) -> DataFrame:
-    """Put all rows in the given area, or leave them in their own if it is None."""
-    return rows if area_id is None else rows.withColumn("area_id", F.lit(area_id).cast("long"))
+def scoring_grid(arguments: Namespace) -> ScoringGrid:
+    """The grid that the scoring options describe."""
+    try:
+        return ScoringGrid(arguments.cell_size, arguments.ring, arguments.floor)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+
+
+def read_legend(spark: SparkSession, arguments: Namespace) -> Legend:
+    """The legend that ``--palette`` names, or the standard one."""
+    return tables.read_legend(spark, arguments.palette) if arguments.palette else STANDARD_LEGEND
 
 
 def read_areas(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """The table that ``--areas`` names, or the one area that ``--box`` describes."""
     schema = schemas.TABLES["study_areas"]
     if not arguments.box:
         return spark.read.schema(schema).parquet(arguments.areas)
     west, east, south, north, *people = arguments.box
     if not (-180 <= west < east <= 180 and -90 <= south < north <= 90):
         raise SystemExit("--box needs WEST < EAST within ±180 and SOUTH < NORTH within ±90.")
-    return spark.createDataFrame([(SINGLE_AREA_ID, None, west, east, south, north, int(sum(people)), None)], schema)
-
-
-def read_feed(spark: SparkSession, path: str, area_id: int | None = None) -> DataFrame:
-    """Rows of the stop feed from JSON lines or, given an ``area_id``, that area's raw lines."""
-    if area_id is None:
-        return read_json_lines(spark, path, schemas.TABLES["stop_feed"])
-    return read_raw_feed(spark, path, area_id)
+    total_population = int(people[0]) if people else 0
+    return spark.createDataFrame([(SINGLE_AREA_ID, None, west, east, south, north, total_population, None)], schema)

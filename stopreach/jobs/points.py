@@ -9,86 +9,82 @@ from stopreach.functions.colour import STANDARD_LEGEND, Legend
 from stopreach.jobs import options
 from stopreach.operators import images, raster
 from stopreach.operators.ordered import in_order
-from stopreach.plans import inputs
-from stopreach.session import open_session
-from stopreach.sources import schemas, sinks
+from stopreach.plans.inputs import Inputs
+from stopreach.session import open_session, shuffle_partitions
+from stopreach.sources import sinks
 from stopreach.sources.deliveries import read_image_files
-from stopreach.sources.scratch import new_folder, stage
-from stopreach.sources.tables import read_legend
+from stopreach.sources.scratch import new_folder
 
 
-def decode_and_report(files: DataFrame, output: str) -> DataFrame:
-    """The tiles of map files. Those that cannot be read are listed in ``<output>/unreadable``."""
-    tiles = images.decode_images(files)
+def run(map_files: DataFrame, areas: DataFrame, output: str, legend: Legend = STANDARD_LEGEND) -> DataFrame:
+    """Write the points of all map files to ``<output>/points``, and list the unreadable files beside them.
+
+    Each map stands alone, copies too.
+    """
+    tiles = images.decode_images(map_files)
+    report_unreadable(tiles, output)
+    return publish_points(tiles, legend, areas, output)
+
+
+def report_unreadable(tiles: DataFrame, output: str) -> None:
+    """List the files that could not be decoded, with the reason, in ``<output>/unreadable``."""
     sinks.write_table(images.unreadable_files(tiles), f"{output}/unreadable")
-    return tiles
 
 
 def publish_points(tiles: DataFrame, legend: Legend, areas: DataFrame, output: str) -> DataFrame:
-    """Write the points of the decoded maps as JSON lines to ``<output>/points``, and give the stored rows."""
-    sinks.write_json_lines(images.map_points(tiles, legend, areas), f"{output}/points")
-    return sinks.read_json_lines(areas.sparkSession, f"{output}/points", schemas.MAP_POINTS)
+    """Write the points of decoded maps to ``<output>/points`` as JSON lines of ``schemas.MAP_POINTS``, and give them."""
+    points = raster.to_points(images.classify_images(tiles, legend), areas)
+    sinks.write_json_lines(points, f"{output}/points")
+    return points
 
 
 def publish_documents(points: DataFrame, output: str) -> DataFrame:
-    """Write one JSON array of nested point records per map to ``<output>/documents``, and give the records.
+    """Write one JSON array of nested point records per map to ``<output>/documents``, and give the numbered records.
 
-    A document is streamed to its file line by line and is never held in memory.
+    Points are gathered into short runs first, which are numbered and turned into text by many tasks. A document
+    is then streamed to its file run by run, and is never held in memory.
     """
-    numbered = in_order(points, ["image_id"], ["grid_row", "grid_col"]).with_position("point_no").frame()
-    records = stage(
-        numbered.selectExpr(
-            "image_id",
-            "point_no",
-            "named_struct('lon', longitude, 'lat', latitude) AS coordinates",
-            "double(population) AS population",
-        )
-    )
-    items = records.selectExpr(
-        "image_id", "point_no", "IF(point_no = 0, '[', ',') || to_json(struct(coordinates, population)) AS line"
+    record = "struct(struct(longitude AS lon, latitude AS lat) AS coordinates, double(population) AS population)"
+    runs = points.groupBy("image_id", "grid_row", F.expr(f"grid_col div {raster.TILE_PIXELS} AS run")).agg(
+        F.expr(f"sort_array(collect_list(struct(grid_col, {record} AS record))).record AS records")
     )
-    ends = records.where("point_no = 0").selectExpr("image_id", "bigint(NULL)", "']'")
-    lines = items.union(ends).repartition("image_id").sortWithinPartitions("image_id", F.asc_nulls_last("point_no"))
-    writer = lines.drop("point_no").write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-    writer.partitionBy("image_id").text(f"{output}/documents")
-    return records
+    numbered = in_order(runs, ["image_id"], ["grid_row", "run"]).with_total_before("first", F.size("records")).frame()
 
+    items = numbered.selectExpr("image_id", "first", "IF(first = 0, '[', ',') || btrim(to_json(records), '[]') AS line")
+    ends = items.where("first = 0").selectExpr("image_id", "bigint(NULL)", "']'")
+    lines = items.union(ends).repartition(shuffle_partitions(points.sparkSession), "image_id")
+    writer = lines.sortWithinPartitions("image_id", F.asc_nulls_last("first")).drop("first").write.mode("overwrite")
+    writer = writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).partitionBy("image_id")
+    writer.text(f"{output}/documents")
 
-def run(
-    spark: SparkSession,
-    maps: str,
-    areas: DataFrame,
-    output: str,
-    legend: Legend = STANDARD_LEGEND,
-    area_id: int | None = None,
-) -> DataFrame:
-    """Publish the points of all image files under ``maps``. Each map stands alone, copies too."""
-    return publish_points(decode_and_report(read_image_files(spark, maps, area_id), output), legend, areas, output)
+    opened = numbered.select("image_id", "first", F.posexplode("records").alias("place", "record"))
+    return opened.selectExpr("image_id", "first + place AS point_no", "record.*")
 
 
 def population_points_nested(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the points of every map in the image table as one JSON document per map."""
-    output = output or new_folder(spark, "point-documents")
-    tiles = decode_and_report(inputs.images(spark, data_dir), output)
-    points = images.map_points(tiles, read_legend(spark, data_dir), inputs.areas(spark, data_dir))
+    """Export the points of every density map as one JSON document of nested records."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "points")
+    report_unreadable(inputs.map_tiles, output)
+    points = raster.to_points(images.classify_images(inputs.map_tiles, inputs.legend), inputs.areas)
     return publish_documents(points, output)
 
 
 def sheet_population_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the points of the scanned sheets, which arrive as pixel rows, to ``<output>/sheet_points``."""
-    pixels = stage(inputs.inhabited_pixels(spark, data_dir))
-    points = raster.to_points(raster.in_tiles(pixels), ["area_id"], inputs.areas(spark, data_dir))
-    return sinks.write_table(points, f"{output or new_folder(spark, 'points')}/sheet_points")
+    """Turn the scanned sheets, of any size, into populated points in ``<output>/sheet_points``."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "points")
+    return sinks.write_table(raster.to_points(inputs.sheets, inputs.areas), f"{output}/sheet_points")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The ``points`` command."""
     parser = options.area_parser("points", __doc__, needs_population=True)
-    parser.add_argument("--maps", required=True, help="a PNG file or a folder of them")
+    options.add_map_options(parser)
     parser.add_argument("--documents", action="store_true", help="also write one nested JSON document per map")
     arguments = parser.parse_args(argv)
     spark = open_session("points")
-    areas = options.read_areas(spark, arguments)
-    points = run(spark, arguments.maps, areas, arguments.output, area_id=options.single_area(arguments))
+    areas, legend = options.read_areas(spark, arguments), options.read_legend(spark, arguments)
+    map_files = read_image_files(spark, arguments.maps, options.single_area(arguments))
+    points = run(map_files, areas, arguments.output, legend)
     if arguments.documents:
         publish_documents(points, arguments.output)
 

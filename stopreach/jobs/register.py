@@ -10,10 +10,54 @@ from stopreach.operators import register
 from stopreach.operators.points import PLACE
 from stopreach.operators.proximity import join_within
 from stopreach.operators.scoring import score_points
-from stopreach.plans import inputs
+from stopreach.operators.stored_table import StoredTable
+from stopreach.plans.inputs import Inputs
 from stopreach.sources import schemas, sinks
 from stopreach.sources.scratch import new_folder, stage
-from stopreach.sources.stored_table import StoredTable
+
+
+def stop_register_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 2
+) -> DataFrame:
+    """Keep the current stops in ``<output>/register``, by merging openings, moves and closures into the feed's list.
+
+    Updates that cannot be applied are added to ``<output>/quarantined_updates`` with their fault.
+    """
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "register")
+    table = open_register(spark, output)
+    merge_states(table, register.feed_states(inputs.stops))
+    for batch in arrival_batches(inputs.updates, n_batches):
+        merge_states(table, register.update_states(batch))
+    sinks.append_missing(register.ignored_updates(inputs.updates), f"{output}/quarantined_updates", "update_id")
+    return table.read().where("NOT removed").select(*register.STOP, "longitude", "latitude", "update_id")
+
+
+def stop_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write where each stop stood and when to ``<output>/stop_history``, so that past scores can be reproduced."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "register")
+    return sinks.write_table(register.versions(inputs.stop_states), f"{output}/stop_history")
+
+
+def score_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring ``<output>/point_scores`` up to date after stops open, move or close, and list the points affected.
+
+    The table is first made from the feed. ``<output>/scored_stops`` holds the stops that its scores are based on.
+    """
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "register")
+    scores = open_scores(spark, output)
+    basis = StoredTable(spark, f"{output}/scored_stops", register.STATE_SCHEMA, register.STOP)
+    from_feed = stage(register.feed_states(inputs.stops))
+    old_stops = basis.read() if basis.exists else None
+    # If this run is cut short, the next one must not take the old stops for the basis of the scores.
+    basis.invalidate()
+    if not scores.exists:
+        scores.overwrite(score_points(inputs.points, from_feed).select(*inputs.points.columns, "score"))
+        old_stops = from_feed
+    latest = register.latest_states(from_feed.union(register.update_states(inputs.updates)))
+    new_stops = stage(latest.where("NOT removed"))
+    changed = refresh_scores(scores, old_stops, new_stops)
+    basis.overwrite(new_stops)
+    return changed
 
 
 def open_register(spark: SparkSession, output: str) -> StoredTable:
@@ -37,55 +81,23 @@ def arrival_batches(updates: DataFrame, n_batches: int) -> Iterator[DataFrame]:
             yield updates.where((F.col("received_at") >= since) & (F.col("received_at") < until))
 
 
-def stop_register_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 2
-) -> DataFrame:
-    """The current stops, from merging the feed and then the updates into ``<output>/register``.
-
-    Updates that cannot be applied are added to ``<output>/quarantined_updates`` with their fault.
-    """
-    output, updates = output or new_folder(spark, "register"), inputs.updates(spark, data_dir)
-    table = open_register(spark, output)
-    merge_states(table, register.feed_states(inputs.stops(spark, data_dir)))
-    for batch in arrival_batches(updates, n_batches):
-        merge_states(table, register.update_states(batch))
-    ignored = register.check_updates(updates).where("fault IS NOT NULL").select(*updates.columns, "fault")
-    sinks.append_missing(ignored.dropDuplicates(["update_id"]), f"{output}/quarantined_updates", "update_id")
-    return table.read().where("NOT removed").select(*register.STOP, "longitude", "latitude", "update_id")
-
-
-def stop_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write where each stop stood and when to ``<output>/stop_history``, so that past scores can be reproduced."""
-    history = register.versions(inputs.stop_states(spark, data_dir))
-    return sinks.write_table(history, f"{output or new_folder(spark, 'register')}/stop_history")
-
-
 def open_scores(spark: SparkSession, output: str) -> StoredTable:
     """Every point with its score."""
     schema = f"{schemas.TABLES['populated_points']}, score bigint"
     return StoredTable(spark, f"{output}/point_scores", schema, ["area_id"])
 
 
-def refresh_scores(table: StoredTable, old_stops: DataFrame, new_stops: DataFrame) -> DataFrame:
-    """Bring scores computed from ``old_stops`` up to ``new_stops``, and give the points that changed.
+def refresh_scores(table: StoredTable, old_stops: DataFrame | None, new_stops: DataFrame) -> DataFrame:
+    """Bring scores that were computed from ``old_stops`` up to ``new_stops``, and give the points that changed.
 
-    Only points within reach of a position that gained or lost stops are scored again. They are scored
-    afresh and not adjusted, so a refresh that is run twice changes nothing the second time.
+    Only points within reach of a position that gained or lost stops are scored again, or all if the old stops are
+    not known. They are scored afresh and not adjusted, so a refresh that is run twice changes nothing more.
     """
-    gains = new_stops.select(*PLACE, F.lit(1).alias("gain")).union(old_stops.select(*PLACE, F.lit(-1)))
-    changed_places = gains.groupBy(*PLACE).agg(F.sum("gain").alias("gain")).where("gain <> 0")
-    affected = join_within(table.read().withColumnRenamed("score", "old_score"), changed_places, REACH_M, "semi")
-    changed = stage(score_points(stage(affected), new_stops).where("score <> old_score").select(*affected.columns, "score"))
+    affected = table.read().withColumnRenamed("score", "old_score")
+    if old_stops is not None:
+        gains = new_stops.select(*PLACE, F.lit(1).alias("gain")).union(old_stops.select(*PLACE, F.lit(-1)))
+        changed_places = gains.groupBy(*PLACE).agg(F.sum("gain").alias("gain")).where("gain <> 0")
+        affected = stage(join_within(affected, changed_places, REACH_M, "semi"))
+    changed = stage(score_points(affected, new_stops).where("score <> old_score").select(*affected.columns, "score"))
     table.upsert(changed.drop("old_score"), ["area_id", "point_id"])
     return changed.selectExpr("point_id", "area_id", "old_score", "score AS new_score")
-
-
-def score_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stop updates to ``<output>/point_scores``, first made from the feed, and list the points affected."""
-    table = open_scores(spark, output or new_folder(spark, "register"))
-    old_stops = stage(register.feed_states(inputs.stops(spark, data_dir)))
-    if not table.exists:
-        points = inputs.points(spark, data_dir)
-        table.overwrite(score_points(points, old_stops).select(*points.columns, "score"))
-    states = old_stops.union(register.update_states(inputs.updates(spark, data_dir)))
-    return refresh_scores(table, old_stops, stage(register.latest_states(states).where("NOT removed")))

@@ -4,17 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopreach.functions import grid
 from stopreach.functions.bands import BANDS
+from stopreach.functions.grid import OWN_CELL, ScoringGrid
 from stopreach.jobs import options
-from stopreach.operators.balance import spread
+from stopreach.operators import raster
 from stopreach.operators.feed import parse_stops
 from stopreach.operators.points import usable_points
 from stopreach.operators.scoring import gridless_scores, pooled_scores
-from stopreach.plans import inputs
+from stopreach.plans.inputs import Inputs
 from stopreach.session import open_session
-from stopreach.sources import schemas, sinks
+from stopreach.sources import deliveries, schemas, sinks
 from stopreach.sources.scratch import new_folder
+from stopreach.sources.tables import read_json_lines
 
 PREVIEW_ROWS = 20
 
@@ -23,34 +24,25 @@ _STORED_NAMES = {band.column: f"{band.name}_stops" for band in BANDS}
 
 
 def run(
-    spark: SparkSession,
-    points: str,
-    feed: str,
+    delivered_points: DataFrame,
+    feed: DataFrame,
     areas: DataFrame,
     output: str,
-    ring: int = 0,
-    cell_size: float = grid.SCORING_CELL_DEG,
-    area_id: int | None = None,
+    scoring_grid: ScoringGrid = OWN_CELL,
+    keep_unserved: bool = False,
 ) -> DataFrame:
-    """Score the points in the JSON lines at ``points`` against the feed at ``feed``, cell by cell.
+    """Write the ``pooled_scores`` as JSON lines to ``<output>/scores``, and give the stored rows.
 
-    Bad points and feed lines are left out. The scores replace ``<output>/scores``, as JSON lines, and
-    are returned. With ``area_id``, all input belongs to that area and the feed's lines are raw.
+    Bad points and feed lines are left out.
     """
-    delivered = options.in_area(sinks.read_json_lines(spark, points, schemas.TABLES["populated_points"]), area_id)
-    stops = parse_stops(spread(options.read_feed(spark, feed, area_id), "payload"))
-    return publish_scores(pooled_scores(usable_points(delivered), stops, areas, ring, cell_size), output)
-
-
-def publish_scores(scores: DataFrame, output: str) -> DataFrame:
-    """Write pooled scores as JSON lines to ``<output>/scores``, and give the stored rows."""
+    scores = pooled_scores(usable_points(delivered_points), parse_stops(feed), areas, scoring_grid, keep_unserved)
     sinks.write_json_lines(scores.withColumnsRenamed(_STORED_NAMES), f"{output}/scores")
-    return read_scores(scores.sparkSession, f"{output}/scores")
+    return read_scores(areas.sparkSession, f"{output}/scores")
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """Scores as ``run`` stores them, with the library's names for the counts."""
-    stored = sinks.read_json_lines(spark, path, schemas.STORED_SCORES)
+    stored = read_json_lines(spark, path, schemas.STORED_SCORES)
     return stored.withColumnsRenamed({stored_name: name for name, stored_name in _STORED_NAMES.items()})
 
 
@@ -59,41 +51,44 @@ def export_single_file(spark: SparkSession, output: str) -> None:
 
     One task writes it, so it is meant for the scores of a city and not of a continent.
     """
-    stored = sinks.read_json_lines(spark, f"{output}/scores", schemas.STORED_SCORES)
-    sinks.write_json_lines(stored.coalesce(1), f"{output}/scores_export")
+    spark.read.text(f"{output}/scores").coalesce(1).write.mode("overwrite").text(f"{output}/scores_export")
 
 
-def access_score_ring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score against the stops of each point's own cell and the eight around it, into ``<output>/ring_scores``."""
-    points, stops = inputs.points(spark, data_dir), inputs.stops(spark, data_dir)
-    scores = pooled_scores(points, stops, inputs.areas(spark, data_dir), ring=1)
-    return sinks.write_table(scores, f"{output or new_folder(spark, 'scores')}/ring_scores")
+def access_score_ring(spark: SparkSession, data_dir: str, output: str | None = None, ring: int = 1) -> DataFrame:
+    """Score each point against the stops of its own and the neighbouring cells, into ``<output>/ring_scores``."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "scores")
+    scores = pooled_scores(inputs.points, inputs.stops, inputs.areas, ScoringGrid(ring=ring))
+    return sinks.write_table(scores, f"{output}/ring_scores")
 
 
 def access_score_gridless(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score against all stops of the area, so that no cell border matters, into ``<output>/gridless_scores``."""
-    scores = gridless_scores(inputs.points(spark, data_dir), inputs.stops(spark, data_dir))
-    return sinks.write_table(scores, f"{output or new_folder(spark, 'scores')}/gridless_scores")
+    """Score each point against all stops of its area, whatever the cell borders, into ``<output>/gridless_scores``."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "scores")
+    return sinks.write_table(gridless_scores(inputs.points, inputs.stops), f"{output}/gridless_scores")
+
+
+def sheet_access_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score the people on the scanned sheets, which some areas have in place of maps, into ``<output>/sheet_scores``."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "scores")
+    points = usable_points(raster.to_points(inputs.sheets, inputs.areas))
+    return sinks.write_table(pooled_scores(points, inputs.stops, inputs.areas), f"{output}/sheet_scores")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The ``scores`` command."""
     parser = options.area_parser("scores", __doc__)
     parser.add_argument("--points", required=True, help="JSON lines of populated points")
     options.add_scoring_options(parser)
+    parser.add_argument("--keep-unserved", action="store_true", help="give points without any stop a score of 0")
     parser.add_argument("--single-file", action="store_true", help="also export the scores as one file")
     parser.add_argument("--preview", action="store_true", help=f"print {PREVIEW_ROWS} of the scores")
     arguments = parser.parse_args(argv)
+    scoring_grid, area_id = options.scoring_grid(arguments), options.single_area(arguments)
     spark = open_session("scores")
-    scores = run(
-        spark,
-        arguments.points,
-        arguments.feed,
-        options.read_areas(spark, arguments),
-        arguments.output,
-        arguments.ring,
-        arguments.cell_size,
-        options.single_area(arguments),
-    )
+    areas = options.read_areas(spark, arguments)
+    points = deliveries.read_points(spark, arguments.points, area_id)
+    feed = deliveries.read_feed(spark, arguments.feed, area_id)
+    scores = run(points, feed, areas, arguments.output, scoring_grid, arguments.keep_unserved)
     if arguments.single_file:
         export_single_file(spark, arguments.output)
     if arguments.preview:

@@ -20,6 +20,7 @@ def run(spark: SparkSession, texts: str, output: str) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The ``words`` command."""
     parser = ArgumentParser(prog="stopreach words", description=__doc__)
     parser.add_argument("--input", required=True, help="folder of text files")
     parser.add_argument("--output", required=True, help="folder for the results")

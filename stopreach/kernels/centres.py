@@ -1,40 +1,35 @@
 """Find centres for the bounded, weighted summary of one area. Spark then checks them on all rows."""
 
+from collections.abc import Callable
+
 import numpy as np
 
+# Turns rows of coordinates into rows of a space in which straight lines measure distance.
+Embedding = Callable[[np.ndarray], np.ndarray]
+
 _MAX_STEPS = 500
 
 
 def group_means(points: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """The weighted mean of each group that has points, which are the rows of ``points``."""
     totals = np.bincount(groups, weights)
-    sums = np.stack([np.bincount(groups, weights * axis) for axis in points.T], axis=1)
+    sums = np.array([np.bincount(groups, weights * axis) for axis in points.T]).T
     return sums[totals > 0] / totals[totals > 0, None]
 
 
-def k_means(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, k: int, min_gain: float) -> np.ndarray:
+def k_means(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, k: int, min_gain: float, embed: Embedding
+) -> np.ndarray:
     """Refine ``centres``, and add more, up to ``k``, while each cuts the error by over ``min_gain`` of it."""
-    centres, errors = _settle(points, weights, centres)
+    centres, errors = _lloyd(points, weights, centres, embed)
     while len(centres) < min(k, len(points)):
-        more, fewer_errors = _settle(points, weights, np.vstack([centres, points[errors.argmax()]]))
+        more, fewer_errors = _lloyd(points, weights, np.vstack([centres, points[errors.argmax()]]), embed)
         if fewer_errors.sum() >= (1 - min_gain) * errors.sum():
             break
         centres, errors = more, fewer_errors
     return centres
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's algorithm: the final centres and each point's weighted squared distance to its own."""
-    groups = None
-    for _ in range(_MAX_STEPS):
-        squared = sum(np.subtract.outer(axis, centre_axis) ** 2 for axis, centre_axis in zip(points.T, centres.T))
-        previous, groups = groups, squared.argmin(axis=1)
-        if np.array_equal(previous, groups):
-            break
-        centres = group_means(points, weights, groups)
-    return centres, weights * squared.min(axis=1)
-
-
 def spherical_median(vectors: np.ndarray, weights: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, float]:
     """The unit vector with the least weighted mean angle to the columns of ``vectors``, and that angle.
 
@@ -43,18 +38,35 @@ def spherical_median(vectors: np.ndarray, weights: np.ndarray, start: np.ndarray
     """
     shares = weights / weights.sum()
 
-    def stand_at(position: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    def measure(position: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         position = position / np.linalg.norm(position)
         angles = 2 * np.arcsin(np.minimum(np.linalg.norm(vectors - position[:, None], axis=0) / 2, 1))
         return position, angles, float((shares * angles).sum())
 
-    centre, angles, cost = stand_at(start)
+    centre, angles, cost = measure(start)
     for _ in range(_MAX_STEPS):
         pulled = (vectors * (shares / np.maximum(np.sin(angles), 1e-9))).sum(axis=1)
         origin, step, cost_before = centre, pulled / np.linalg.norm(pulled) - centre, cost
-        centre, angles, cost = stand_at(origin + step)
-        while (further := stand_at(origin + (step := 2 * step)))[2] < cost:
+        centre, angles, cost = measure(origin + step)
+        while (further := measure(origin + 2 * step))[2] < cost:
             centre, angles, cost = further
+            step = 2 * step
         if cost >= cost_before * (1 - 1e-9):
             break
     return centre, cost
+
+
+def _lloyd(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, embed: Embedding
+) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's algorithm: the final centres and each point's weighted squared distance to its own."""
+    # Measuring from one of the points keeps the products below precise.
+    origin = embed(points[:1])
+    placed, groups = embed(points) - origin, None
+    for _ in range(_MAX_STEPS):
+        targets = embed(centres) - origin
+        previous, groups = groups, (np.square(targets).sum(axis=1) / 2 - placed @ targets.T).argmin(axis=1)
+        if np.array_equal(previous, groups):
+            break
+        centres = group_means(points, weights, groups)
+    return centres, weights * np.square(placed - targets[groups]).sum(axis=1)

@@ -1,14 +1,17 @@
-"""Positions on the unit sphere, for arrays of degrees."""
+"""Positions on the globe, for arrays of degrees."""
 
 import numpy as np
 
 from stopreach.functions.geo import EARTH_RADIUS_M
 
+_HALF_DEGREE = np.pi / 360
+
 
 def to_vectors(longitude: np.ndarray, latitude: np.ndarray) -> np.ndarray:
     """Unit vectors, with x, y and z along the first axis."""
     lon, lat = np.radians(longitude), np.radians(latitude)
-    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    across = np.cos(lat)
+    return np.array([across * np.cos(lon), across * np.sin(lon), np.sin(lat)])
 
 
 def to_degrees(vector: np.ndarray) -> tuple[float, float]:
@@ -17,27 +20,23 @@ def to_degrees(vector: np.ndarray) -> tuple[float, float]:
     return float(np.degrees(np.arctan2(y, x))), float(np.degrees(np.arctan2(z, np.hypot(x, y))))
 
 
-def squared_chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The squared straight-line distance from each vector of ``a`` to each vector of ``b``."""
-    total = np.zeros((a.shape[1], b.shape[1]))
-    for one, other in zip(a, b):
-        gaps = one[:, None] - other
-        total += np.square(gaps, out=gaps)
-    return total
-
+def haversines(lon1: np.ndarray, lat1: np.ndarray, lon2: np.ndarray, lat2: np.ndarray) -> np.ndarray:
+    """The haversine of the angle between positions.
 
-def chord_of(metres: np.ndarray) -> np.ndarray:
-    """The chord between positions ``metres`` apart; infinite beyond the far side of the globe."""
-    angle = metres / EARTH_RADIUS_M
-    return np.where(angle > np.pi, np.inf, 2 * np.sin(np.minimum(angle, np.pi) / 2))
+    It rises with their distance. Its square root is half their chord, and so obeys the triangle inequality.
+    """
+    result = np.sin((lon2 - lon1) * _HALF_DEGREE) ** 2
+    result *= np.cos(np.radians(lat1)) * np.cos(np.radians(lat2))
+    result += np.sin((lat2 - lat1) * _HALF_DEGREE) ** 2
+    return result
 
 
-def haversines(lon1: np.ndarray, lat1: np.ndarray, lon2: np.ndarray, lat2: np.ndarray) -> np.ndarray:
-    """The haversine of the angle between positions, which rises with their distance."""
-    half = np.pi / 360
-    across = np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * np.sin((lon2 - lon1) * half) ** 2
-    return np.sin((lat2 - lat1) * half) ** 2 + across
+def haversine_of(metres: np.ndarray) -> np.ndarray:
+    """The haversine that goes with a distance; infinite beyond the far side of the globe."""
+    angle = metres / EARTH_RADIUS_M
+    return np.where(angle > np.pi, np.inf, np.sin(np.minimum(angle, np.pi) / 2) ** 2)
 
 
 def metres_of(haversine: np.ndarray) -> np.ndarray:
+    """The distance that goes with a haversine."""
     return 2 * EARTH_RADIUS_M * np.arctan2(np.sqrt(haversine), np.sqrt(np.maximum(1 - haversine, 0)))

@@ -13,13 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopreach.functions.colour import CHANNELS, has_colour
+from stopreach.functions.colour import CHANNELS, MAX_LEGEND_COLOURS
 from stopreach.sources import files
-from stopreach.sources.scratch import new_folder
-from stopreach.sources.tables import MAX_LEGEND_COLOURS, read_table
-
-# Samples whose id is divisible by this are held out to measure the model.
-HOLD_OUT_EVERY = 5
 
 # Each class's covariance is blended with the common one, as if it had this many more samples.
 _BORROWED_SAMPLES = 5
@@ -53,28 +48,20 @@ def predicted_density(model: ColourModel) -> Column:
     return F.expr(f"array_max(array({', '.join(likelihoods)})).density" if model else "int(NULL)")
 
 
+def accuracy(classed: DataFrame) -> dict:
+    """How many samples have a ``true_density``, and the share of those whose ``predicted_density`` is right."""
+    is_right = "int(predicted_density = true_density)"
+    return classed.selectExpr("count(true_density) AS n_labelled", f"avg({is_right}) AS accuracy").first().asDict()
+
+
 def save(spark: SparkSession, model: ColourModel, path: str) -> None:
-    files.write_note(spark, path, json.dumps([colour_class._asdict() for colour_class in model]))
+    """Store the model as one small JSON file."""
+    files.write_text(spark, path, json.dumps([colour_class._asdict() for colour_class in model]))
 
 
 def load(spark: SparkSession, path: str) -> ColourModel:
-    return [ColourClass(**fields) for fields in json.loads(files.read_note(spark, path))]
-
-
-def pixel_class_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Classes for the held-out and the unlabelled samples.
-
-    Writes ``colour_model.json``, which ``load`` reads, and its ``accuracy.json`` to ``output``.
-    """
-    output = output or new_folder(spark, "colour-model")
-    samples = read_table(spark, data_dir, "pixel_labels").where(has_colour())
-    held_out = F.expr(f"label_id % {HOLD_OUT_EVERY} = 0 OR true_density IS NULL")
-    model = train(samples.where(~held_out))
-    save(spark, model, f"{output}/colour_model.json")
-    classed = samples.where(held_out).withColumn("predicted_density", predicted_density(model))
-    report = classed.selectExpr("count(true_density) AS n_labelled", "avg(int(predicted_density = true_density)) AS accuracy")
-    files.write_note(spark, f"{output}/accuracy.json", json.dumps(report.first().asDict()))
-    return classed.select("label_id", "predicted_density")
+    """Read a model that ``save`` stored."""
+    return [ColourClass(**fields) for fields in json.loads(files.read_text(spark, path))]
 
 
 def _fit(samples: DataFrame) -> ColourModel:

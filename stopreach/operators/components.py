@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from stopreach.functions import geo, grid
 from stopreach.kernels.graph import component_roots, neighbour_table
-from stopreach.operators.balance import has_group_over, join_lookup
+from stopreach.operators.joins import join_lookup
 from stopreach.operators.nearest import nearest
 from stopreach.operators.points import PLACE
 from stopreach.operators.proximity import join_within
+from stopreach.operators.skew import has_group_over
 from stopreach.sources.scratch import row_count, stage
 
 # An area's graph is finished in one task once it has no more edges than this.
@@ -36,7 +37,7 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, labels: DataFrame, column: str, into: str) -> DataFrame:
     """Put the label of the node in ``column`` into ``into``. A node without a label stands for itself."""
     labels_by_node = labels.selectExpr("area_id", f"node AS {column}", "label AS found")
-    labelled = join_lookup(rows, labels_by_node, ["area_id", column], "left", at_most=row_count(labels))
+    labelled = join_lookup(rows, labels_by_node, ["area_id", column], "left", max_rows=row_count(labels))
     return labelled.withColumn(into, F.coalesce("found", column)).drop("found")
 
 
@@ -117,7 +118,7 @@ def link_stops(stops: DataFrame, radius_m: float) -> DataFrame:
     """
     if radius_m < 20:
         raise ValueError("Cubes for a radius under 20 m cannot be numbered in 64 bits.")
-    side = 0.999 * math.sqrt(geo.squared_chord_of(radius_m) / 3)
+    side = 0.999 * geo.chord_of(radius_m) / math.sqrt(3)
     cube = " + ".join(f"shiftleft(floor(at_{axis} / {side!r}D), {21 * n})" for n, axis in enumerate(geo.AXES))
     stops = stage(stops.withColumns(geo.unit_vector("at")).selectExpr(*stops.columns, f"{cube} AS node"))
 

@@ -23,10 +23,10 @@ def with_entries(feed: DataFrame) -> DataFrame:
     """Add ``readable``, true if the payload is one complete JSON object, and that object's ``entries``."""
     payload = F.col("payload")
     # Spark's parsers stop after the first value. Within a list, anything that follows it shows up.
-    single = payload.rlike(_BRACES) & (F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2)
+    single = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
     parsed = evaluate_once(feed, line=F.when(single, F.from_json(payload, _LINE_SCHEMA, _STRICT_JSON)))
     # The rare line that does not fit the schema may still be valid JSON with usable entries.
-    untyped = F.when(F.col("line").isNotNull(), F.try_parse_json(payload))
+    untyped = F.when(F.col("line").isNotNull() & payload.rlike(_BRACES), F.try_parse_json(payload))
     fits = F.col("line").isNotNull() & F.col("line.misfit").isNull()
     return evaluate_once(
         parsed,
@@ -59,7 +59,7 @@ def check_lines(feed: DataFrame) -> DataFrame:
 
 
 def each_entry(feed: DataFrame) -> DataFrame:
-    """One row per entry that has a key, with its ``place`` in its line and whether it is the ``first_of_key`` there."""
+    """One row per entry that has a key, with its ``place`` in its line and whether it is the ``first_of_key``."""
     return (
         with_entries(feed)
         .selectExpr("record_id", "area_id", "entries.key AS keys", "posexplode_outer(entries) AS (place, entry)")

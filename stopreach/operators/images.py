@@ -5,6 +5,7 @@ a few compact rows per map, shares a large map between tasks, and opens the tile
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from stopreach.functions.colour import Legend, nearest_density, unpacked_colour
 from stopreach.kernels import png
-from stopreach.operators.balance import spread
 from stopreach.operators.columns import evaluate_once
-from stopreach.operators.raster import TILE, TILE_PIXELS, to_points
+from stopreach.operators.raster import TILE, TILE_PIXELS, Rasters
+from stopreach.session import shuffle_partitions
 from stopreach.sources.scratch import stage
 
 IMAGE = ("image_id", "area_id")
@@ -46,8 +47,8 @@ def decode_images(images: DataFrame) -> DataFrame:
     ``status`` is ``READABLE``, ``empty``, ``unsupported`` (not a PNG) or ``corrupt``. A file that cannot
     be read gives a single tile without size or colours, and never fails the job.
     """
-    files = spread(images.select(*_FILE_COLUMNS, "image_bytes"), "image_id")
-    return stage(files.mapInArrow(_decode_batches, _TILES))
+    tiles = images.select(*_FILE_COLUMNS, "image_bytes").mapInArrow(_decode_batches, _TILES)
+    return stage(tiles.repartition(shuffle_partitions(images.sparkSession), "image_id", *TILE))
 
 
 def image_files(tiles: DataFrame) -> DataFrame:
@@ -56,6 +57,7 @@ def image_files(tiles: DataFrame) -> DataFrame:
 
 
 def readable_files(tiles: DataFrame) -> DataFrame:
+    """The files that were decoded."""
     return image_files(tiles).where(F.col("status") == READABLE)
 
 
@@ -82,34 +84,20 @@ def pixels(tiles: DataFrame) -> DataFrame:
     )
 
 
-def classified_pixels(tiles: DataFrame, legend: Legend) -> DataFrame:
-    """The ``pixels`` with their ``density``."""
-    return evaluate_once(pixels(tiles), density=nearest_density(legend))
-
-
-def map_points(tiles: DataFrame, legend: Legend, areas: DataFrame) -> DataFrame:
-    """The populated points of each decoded map of a known area."""
-    needed = tiles.select(*IMAGE, *TILE, "tile_width", "colours")
-    return to_points(needed, IMAGE, areas, lambda rows: classified_pixels(rows, legend))
+def classify_images(tiles: DataFrame, legend: Legend) -> Rasters:
+    """The decoded maps, in which each pixel has the density of its nearest legend colour."""
+    packed = tiles.select(*IMAGE, *TILE, "tile_width", "colours")
+    return Rasters(IMAGE, packed, lambda rows: evaluate_once(pixels(rows), density=nearest_density(legend)))
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        described, files, tiles = batch.select(_FILE_COLUMNS), [], []
-        for index, content in enumerate(batch["image_bytes"]):
-            for tile in _tiles_of(content.as_py() or b""):
-                files.append(index)
-                tiles.append(tile)
-                if len(tiles) == _BATCH_TILES:
-                    yield _side_by_side(described.take(files), tiles)
-                    files, tiles = [], []
-        if tiles:
-            yield _side_by_side(described.take(files), tiles)
-
-
-def _side_by_side(files: pa.RecordBatch, tiles: list[dict]) -> pa.RecordBatch:
-    decoded = pa.RecordBatch.from_pylist(tiles, _DECODED)
-    return pa.record_batch([*files.columns, *decoded.columns], [*files.column_names, *decoded.column_names])
+        contents = enumerate(content.as_py() or b"" for content in batch["image_bytes"])
+        tiles = ((row, tile) for row, content in contents for tile in _tiles_of(content))
+        while some := list(islice(tiles, _BATCH_TILES)):
+            files = batch.select(_FILE_COLUMNS).take([row for row, _ in some])
+            decoded = pa.RecordBatch.from_pylist([tile for _, tile in some], _DECODED)
+            yield pa.record_batch([*files.columns, *decoded.columns], [*_FILE_COLUMNS, *_DECODED.names])
 
 
 def _tiles_of(data: bytes) -> Iterator[dict]:
@@ -128,13 +116,12 @@ def _open(data: bytes) -> tuple[str, int | None, int | None, Iterable[np.ndarray
     """Status, width, height and strips of a file. It is decoded to the end before any strip is handed out."""
     if not data.startswith(png.SIGNATURE):
         return "unsupported" if data else "empty", None, None, []
-    held, height = [], 0
+    held, width, height = [], 0, 0
     try:
         for strip in png.decode(data, TILE_PIXELS):
-            height += len(strip)
-            if height * strip.shape[1] <= MAX_HELD_PIXELS:
+            width, height = strip.shape[1], height + len(strip)
+            if width * height <= MAX_HELD_PIXELS:
                 held.append(strip)
     except png.CorruptImage:
         return "corrupt", None, None, []
-    width = strip.shape[1]
     return READABLE, width, height, held if width * height <= MAX_HELD_PIXELS else png.decode(data, TILE_PIXELS)

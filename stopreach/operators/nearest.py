@@ -1,13 +1,29 @@
-"""Exact nearest-neighbour joins, at any distance."""
+"""Exact nearest-neighbour joins, at any distance.
+
+Spark has no such join, and a join followed by a window would have to list and sort all pairs of an area.
+Instead the search is cut into ``blocks``. One shuffle places each block's shortlist of stops before its
+origins, which then stream past it. A block with many origins is salted, so that many tasks share it.
+"""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from stopreach.functions import geo, grid
+from stopreach.kernels.search import N_STOPS, STOP_ID, Search, search_blocks
+from stopreach.operators.blocks import CHUNK, Blocks, cut_into_blocks
 from stopreach.operators.ordered import first_in_group
 from stopreach.operators.points import PLACE
-from stopreach.operators.surroundings import Question, look_around
+from stopreach.operators.skew import SALT, salt_hot_keys
+
+# Origins are sorted by cells of this size, so that neighbours are handled together.
+_SORT_CELL_DEG = 0.02
+# Most stops are ruled out for many origins at once, so a pair costs a tiny share of what a row does.
+_PAIR_COST = 0.001
+_NEAREST = ArrayType(StructType().add("distance_m", "double").add("record_id", "long").add("n_stops", "long"))
 
 
 def nearest(origins: DataFrame, stops: DataFrame, k: int = 1, scope: Sequence[str] = ("area_id",)) -> DataFrame:
@@ -16,12 +32,13 @@ def nearest(origins: DataFrame, stops: DataFrame, k: int = 1, scope: Sequence[st
     Adds ``nearest_id`` (the stop's ``record_id``), ``distance_m`` and ``nearest_rank`` from 1. Equal
     distances go by lowest id. Origins without any stop give no rows.
     """
-    place = [*scope, "longitude", "latitude"]
-    if k == 1:
-        first_copies = stops.groupBy(*place).agg(F.min("record_id").alias("record_id"))
-    else:
-        first_copies = first_in_group(stops.select(*place, "record_id"), place, ["record_id"], k, "copy")
-    return _one_row_per_stop(look_around(origins, first_copies, Question(k=k), scope))
+    # Of the stops at one position, only the first k can ever be among the nearest.
+    place = [*scope, *geo.LON_LAT]
+    first_copies = first_in_group(stops.select(*place, "record_id"), place, ["record_id"], k, "copy")
+    found = with_nearest(origins, first_copies.withColumn("n_stops", F.lit(1)), Search(k), scope)
+    return found.select(*origins.columns, F.posexplode("nearest").alias("rank", "stop")).selectExpr(
+        *origins.columns, "stop.record_id AS nearest_id", "stop.distance_m AS distance_m", "rank + 1 AS nearest_rank"
+    )
 
 
 def nearest_other(stops: DataFrame, label: str) -> DataFrame:
@@ -29,16 +46,50 @@ def nearest_other(stops: DataFrame, label: str) -> DataFrame:
 
     Labels are never null. Both columns are null if the area has no other label.
     """
-    labelled = stops.groupBy(*PLACE, label).agg(F.min("record_id").alias("record_id"))
-    # Of two labels at one place, one differs from that of any origin, so no third is ever needed.
+    labelled = stops.groupBy(*PLACE, label).agg(F.min("record_id").alias("record_id"), F.count("*").alias("n_stops"))
+    # Of two labels at one position, one differs from that of any origin, so no third is ever needed.
     two_labels = first_in_group(labelled, PLACE, ["record_id"], 2, "copy")
-    return look_around(stops, two_labels, Question(k=1, label=label)).selectExpr(
+    return with_nearest(stops, two_labels, Search(label=label)).selectExpr(
         *stops.columns, "get(nearest, 0).record_id AS nearest_id", "get(nearest, 0).distance_m AS distance_m"
     )
 
 
-def _one_row_per_stop(answers: DataFrame) -> DataFrame:
-    kept = answers.drop("nearest").columns
-    return answers.select(*kept, F.posexplode("nearest").alias("place", "stop")).selectExpr(
-        *kept, "stop.record_id AS nearest_id", "stop.distance_m AS distance_m", "place + 1 AS nearest_rank"
+def with_nearest(
+    origins: DataFrame, stops: DataFrame, search: Search, scope: Sequence[str] = ("area_id",)
+) -> DataFrame:
+    """Add the ``count_columns`` of ``search`` and the list ``nearest``, from the stops that agree in ``scope``.
+
+    Both sides have a position and the scope's columns, which are integers and never null. A row of ``stops``
+    has a ``record_id`` and stands for ``n_stops`` equal stops. The list holds those two and ``distance_m``, with
+    equal distances by lowest id. No two origins are equal in all columns. They are read twice, so stage costly ones.
+    """
+    needed = stops.select(*scope, *geo.LON_LAT, "record_id", "n_stops", *([search.label] if search.label else []))
+    added = [*search.count_columns, "nearest"]
+    parts = (_search(blocks, search) for blocks in cut_into_blocks(origins, needed, scope, search))
+    return reduce(DataFrame.union, (part.select(*origins.columns, *added) for part in parts))
+
+
+def _search(blocks: Blocks, search: Search) -> DataFrame:
+    schema = StructType(list(blocks.origins.schema))
+    for name in search.count_columns:
+        schema.add(name, "long")
+    schema.add("nearest", _NEAREST)
+
+    marked = blocks.stops.withColumns({STOP_ID: F.col("record_id"), N_STOPS: F.col("n_stops").cast("long")})
+    origins, stops = salt_hot_keys(blocks.origins, marked.drop("record_id", "n_stops"), blocks.keys, _PAIR_COST)
+    keys, kept = [*blocks.keys, SALT], blocks.origins.columns
+    found = (
+        origins.unionByName(stops, allowMissingColumns=True)
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, F.isnull(STOP_ID), F.coalesce(STOP_ID, grid.global_cell(_SORT_CELL_DEG)))
+        .mapInArrow(partial(search_blocks, block_keys=keys, kept=kept, search=search), schema.toNullable())
+    )
+    return _merge_chunks(found, search) if CHUNK in keys else found
+
+
+def _merge_chunks(found: DataFrame, search: Search) -> DataFrame:
+    origin = found.drop(CHUNK, *search.count_columns, "nearest").columns
+    return found.groupBy(*origin).agg(
+        *[F.sum(name).alias(name) for name in search.count_columns],
+        F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, search.k).alias("nearest"),
     )

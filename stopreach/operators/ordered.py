@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stopreach.operators.balance import has_group_over
+from stopreach.operators.skew import has_group_over
 from stopreach.session import shuffle_partitions
 from stopreach.sources.scratch import stage
 
@@ -54,6 +54,7 @@ class OrderedRows:
     sliced: bool
 
     def frame(self) -> DataFrame:
+        """The rows with the columns that the steps have added."""
         return self.rows.drop(_SLICE)
 
     def where(self, condition: Column) -> "OrderedRows":

@@ -1,81 +1,93 @@
 """Draw map surfaces as PNG pictures, one pixel per cell.
 
-Spark colours the occupied cells. Tasks paint and compress strips of rows on their own, so only the
-compressed strips of a picture ever come together.
+Spark colours the occupied cells and gathers them into patches of bounded size. Tasks paint and compress
+the patches on their own, so only the compressed parts of a picture ever come together.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.functions import grid
 from stopreach.functions.colour import ramp_colour
 from stopreach.kernels import png
-from stopreach.operators.balance import join_lookup
+from stopreach.operators.joins import join_lookup
 from stopreach.operators.surfaces import LAYER, layer_ranges, layer_values
 from stopreach.sources.scratch import stage
 
 # A strip holds whole rows and, unless a single row is longer, at most this many pixels.
 STRIP_PIXELS = 1 << 16
 
-_PICTURE = [*LAYER, "width", "height", "low", "high"]
-_PICTURE_SCHEMA = "area_id bigint, layer string, width int, height int, low double, high double"
+_PICTURE = (*LAYER, "width", "height", "low", "high")
+_STRIP = pa.struct({"deflated": pa.binary(), "checksum": pa.int64(), "length": pa.int64()})
 
 
 def draw_layers(cells: DataFrame) -> DataFrame:
-    """The ``png`` of each area's layers, with its shape and range. The occupied cells are read twice."""
+    """The ``png`` of each area's layers, with its size and range of values. The occupied cells are read twice."""
     ranges = stage(layer_ranges(cells).withColumn("strip_rows", F.expr(f"int(greatest(1, {STRIP_PIXELS} div width))")))
-    low, high = F.col("low"), F.col("high")
     dots = (
-        join_lookup(layer_values(cells).drop("height", "width"), ranges, LAYER)
-        .withColumns(
-            {
-                "strip": F.expr("int(map_row div strip_rows)"),
-                "place": F.expr("map_row % strip_rows * width + map_col"),
-                "colour": ramp_colour(F.col("value"), low, high),
-            }
-        )
-        .groupBy(*LAYER, "strip")
-        .agg(F.expr("collect_list(struct(place, colour)) AS dots"))
+        _coloured(cells, ranges)
+        .groupBy(*LAYER, F.expr("int(map_row div strip_rows) AS strip_no"))
+        .agg(_dots(F.expr("map_row % strip_rows"), F.col("map_col")))
     )
     strips = (
-        ranges.withColumn("strip", grid.each_index(F.expr("int(ceil(height / strip_rows))")))
-        .join(dots.hint("merge"), [*LAYER, "strip"], "left")
-        .select(
-            *_PICTURE,
-            "strip",
-            F.expr("least(strip_rows, height - strip * strip_rows) AS n_rows"),
-            ramp_colour(F.lit(0.0), low, high).alias("background"),
-            "dots",
-        )
-        .mapInArrow(_paint, f"{_PICTURE_SCHEMA}, strip int, deflated binary, checksum bigint, length bigint")
+        ranges.withColumn("strip_no", grid.each_index(F.expr("int(ceil(height / strip_rows))")))
+        .join(dots.hint("merge"), [*LAYER, "strip_no"], "left")
+        .withColumn("strip", _painted(F.col("width"), F.expr("least(strip_rows, height - strip_no * strip_rows)")))
     )
-    pictures = strips.groupBy(*_PICTURE).agg(
-        F.expr("sort_array(collect_list(struct(strip, deflated, checksum, length))) AS strips")
+    pictures = strips.groupBy(*_PICTURE).agg(F.expr("sort_array(collect_list(struct(strip_no, strip))) AS strips"))
+    return pictures.select(*_PICTURE, _png(F.col("strips.strip")))
+
+
+def draw_tiles(cells: DataFrame, size: int) -> DataFrame:
+    """Like ``draw_layers``, but in tiles of ``size`` cells a side, leaving out those without an occupied cell."""
+    tile = {"tile_row": F.expr(f"int(map_row div {size})"), "tile_col": F.expr(f"int(map_col div {size})")}
+    tiles = (
+        _coloured(cells, layer_ranges(cells))
+        .withColumns(tile)
+        .withColumn("height", F.expr(f"least({size}, height - tile_row * {size})"))
+        .withColumn("width", F.expr(f"least({size}, width - tile_col * {size})"))
+        .groupBy(*_PICTURE, *tile)
+        .agg(_dots(F.col("map_row") % size, F.col("map_col") % size))
     )
-    return pictures.mapInArrow(_assemble, f"{_PICTURE_SCHEMA}, png binary")
-
-
-def _paint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        compressed = []
-        for strip, dots in zip(batch.select(["n_rows", "width", "background"]).to_pylist(), batch["dots"]):
-            colours = np.full((strip["n_rows"], strip["width"]), strip["background"], np.int32)
-            if dots.is_valid:
-                colours.flat[dots.values.field("place").to_numpy()] = dots.values.field("colour").to_numpy()
-            compressed.append(png.compress_strip(colours))
-        kept = batch.select([*_PICTURE, "strip"])
-        parts = [pa.array(part) for part in zip(*compressed)]
-        yield pa.record_batch([*kept.columns, *parts], [*kept.column_names, "deflated", "checksum", "length"])
-
-
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        files = [
-            png.join_strips(row["width"], row["height"], [(s["deflated"], s["checksum"], s["length"]) for s in row["strips"]])
-            for row in batch.to_pylist()
-        ]
-        yield batch.select(_PICTURE).append_column("png", pa.array(files, pa.binary()))
+    only_strip = F.array(_painted(F.col("width"), F.col("height")))
+    return tiles.select(*LAYER, *tile, "width", "height", "low", "high", _png(only_strip))
+
+
+def _coloured(cells: DataFrame, ranges: DataFrame) -> DataFrame:
+    values = join_lookup(layer_values(cells).drop("height", "width"), ranges, LAYER)
+    return values.withColumn("colour", ramp_colour(F.col("value"), F.col("low"), F.col("high")))
+
+
+def _dots(row: Column, column: Column) -> Column:
+    return F.collect_list(F.struct(row.alias("row"), column.alias("column"), "colour")).alias("dots")
+
+
+def _painted(width: Column, height: Column) -> Column:
+    """The compressed pixels of a patch that shows its ``dots`` on the colour of the value 0."""
+    background = ramp_colour(F.lit(0.0), F.col("low"), F.col("high"))
+    return F.arrow_udf(_paint, "deflated binary, checksum bigint, length bigint")(width, height, background, "dots")
+
+
+def _png(strips: Column) -> Column:
+    return F.arrow_udf(_join, "binary")("width", "height", strips).alias("png")
+
+
+def _paint(widths: pa.Array, heights: pa.Array, backgrounds: pa.Array, dots: pa.Array) -> pa.Array:
+    strips = []
+    for width, height, background, occupied in zip(widths, heights, backgrounds, dots):
+        colours = np.full((height.as_py(), width.as_py()), background.as_py(), np.int32)
+        if occupied.is_valid:
+            rows, columns, values = (field.to_numpy() for field in occupied.values.flatten())
+            colours[rows, columns] = values
+        strips.append(png.compress_strip(colours))
+    return pa.array(strips, _STRIP)
+
+
+def _join(widths: pa.Array, heights: pa.Array, strips: pa.Array) -> pa.Array:
+    files = [
+        png.join_strips(width.as_py(), height.as_py(), [tuple(strip.values()) for strip in parts.as_py()])
+        for width, height, parts in zip(widths, heights, strips)
+    ]
+    return pa.array(files, pa.binary())

@@ -1,27 +1,32 @@
 """Populated points and stops as the analyses see them, and their study areas."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.functions.bands import WALK_M
 from stopreach.functions.geo import on_globe
-from stopreach.operators.balance import join_lookup
-from stopreach.operators.surroundings import Question, look_around
+from stopreach.operators.joins import join_lookup
+from stopreach.operators.proximity import flag_within, join_within
 from stopreach.sources.scratch import row_count
 
 BOX = ("west", "east", "south", "north")
 PLACE = ("area_id", "longitude", "latitude")
 
 
-def usable_points(points: DataFrame) -> DataFrame:
-    """The points that have people and a position on the globe."""
-    return points.where((F.col("population") > 0) & on_globe())
+def is_usable() -> Column:
+    """True for a delivered point that has people and a position on the globe; never null."""
+    return F.expr("population IS NOT NULL AND population > 0") & on_globe()
+
+
+def usable_points(delivered: DataFrame) -> DataFrame:
+    """The delivered points that can be scored."""
+    return delivered.where(is_usable())
 
 
 def with_area(rows: DataFrame, areas: DataFrame, *columns: str, how: str = "inner", costly: bool = False) -> DataFrame:
-    """Add ``columns`` of each row's study area. By default, rows of unknown areas are dropped."""
+    """Add ``columns`` of each row's study area, as a ``join_lookup``. By default, rows of unknown areas are dropped."""
     lookup = areas.select("area_id", *columns)
-    return join_lookup(rows, lookup, ["area_id"], how, at_most=row_count(areas), costly=costly)
+    return join_lookup(rows, lookup, ["area_id"], how, max_rows=row_count(areas), costly=costly)
 
 
 def stop_places(stops: DataFrame) -> DataFrame:
@@ -30,11 +35,10 @@ def stop_places(stops: DataFrame) -> DataFrame:
 
 
 def with_coverage(points: DataFrame, stops: DataFrame) -> DataFrame:
-    """Add ``covered``, true if a stop lies within walking distance, to points that are all different."""
-    answers = look_around(points, stop_places(stops), Question((WALK_M,)))
-    return answers.selectExpr(*points.columns, f"n_stops_under_{WALK_M} > 0 AS covered")
+    """Add ``covered``, true if a stop lies within walking distance."""
+    return flag_within(points, stop_places(stops), WALK_M, "covered")
 
 
 def uncovered(points: DataFrame, stops: DataFrame) -> DataFrame:
     """The points that have no stop within walking distance."""
-    return with_coverage(points, stops).where("NOT covered").drop("covered")
+    return join_within(points, stop_places(stops), WALK_M, "anti")

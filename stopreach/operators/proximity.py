@@ -4,85 +4,120 @@ The globe is cut into belts of latitude as high as the search radius, and each b
 about that width. An origin lies in one cell; a target is copied to every cell that its circle
 touches, usually nine. That makes the search an equi-join in which each pair meets exactly once,
 also across the 180th meridian and over the poles.
+
+Origins and targets both have ``area_id``, ``longitude`` and ``latitude``, and no other name in common.
+They meet only within their area.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.functions import geo
-from stopreach.operators.balance import align, spread
+from stopreach.functions.bands import BANDS
+from stopreach.operators.joins import fits_broadcast
+from stopreach.operators.skew import SALT, salt_hot_keys
 from stopreach.sources.scratch import row_count, stage
 
 # A circle touches three belts and at most five cells of each, or a few more right beside a pole.
 _COPIES_PER_TARGET = 15
 # Circles are widened by this factor, so that floating-point error never loses a pair.
 _MARGIN = 1.000001
-
 _SEARCH_CELL = "_search_cell"
-GAP = "squared_chord"
+_JOIN_KEYS = ("area_id", _SEARCH_CELL, SALT)
 
+# How far apart a pair is, as the squared chord. See ``closer_than``.
+GAP = "gap"
+# These columns name a point in ``pairs_per_point``, whose rows are already partitioned by them.
+PER_POINT = ("point_id", *_JOIN_KEYS)
 
-def closer_than(metres: float) -> Column:
-    """True for the pairs of ``join_within`` that are less than ``metres`` apart."""
-    return F.col(GAP) < geo.squared_chord_of(metres)
 
+def join_within(
+    origins: DataFrame, targets: DataFrame, radius_m: float, how: str = "inner", *, costly: bool = False
+) -> DataFrame:
+    """Join each origin with the targets that are less than ``radius_m`` away.
 
-def pair_distance_m() -> Column:
-    """The distance of a pair from ``join_within``."""
-    return geo.haversine_m("longitude", "latitude", "to_longitude", "to_latitude")
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The first two add ``GAP`` and the target's columns, with
+    its position as ``to_longitude`` and ``to_latitude``. ``costly`` origins are staged if they must be read twice.
+    """
+    placed, copies = _into_cells(origins, targets, radius_m, costly=costly)
+    pairs = placed.join(copies, _is_within(radius_m), how)
+    return pairs.select(*origins.columns, *([] if how in ("semi", "anti") else _target_columns(targets)))
 
 
-def as_targets(rows: DataFrame) -> DataFrame:
-    """Name the rows' position ``to_longitude`` and ``to_latitude``, and add it as the vector ``to``."""
-    vectors = rows.withColumns(geo.unit_vector("to"))
-    return vectors.withColumnsRenamed({"longitude": "to_longitude", "latitude": "to_latitude"})
+def flag_within(origins: DataFrame, targets: DataFrame, radius_m: float, flag: str) -> DataFrame:
+    """Add the column ``flag``, true if any target is less than ``radius_m`` away. The search ends at the first."""
+    placed, copies = _into_cells(origins, targets, radius_m)
+    return placed.select(*origins.columns, copies.where(_is_within(radius_m).outer()).exists().alias(flag))
 
 
-def join_within(origins: DataFrame, targets: DataFrame, radius_m: float, how: str = "inner") -> DataFrame:
-    """Join each origin with the targets of its area that are less than ``radius_m`` away.
+def pairs_per_point(points: DataFrame, targets: DataFrame, radius_m: float, how: str = "inner") -> DataFrame:
+    """An inner or left ``join_within`` whose pairs can be grouped by ``PER_POINT`` without being shuffled."""
+    placed, copies = _into_cells(points, targets, radius_m, per_point=True)
+    pairs = placed.join(copies, _is_within(radius_m), how)
+    return pairs.select(*points.columns, _SEARCH_CELL, SALT, *_target_columns(targets))
 
-    Both sides have ``area_id``, ``longitude`` and ``latitude`` and no other name in common.
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The first two add the target's columns, its
-    position as ``to_longitude`` and ``to_latitude``, and ``GAP`` for use with ``closer_than``.
+
+def aggregate_within(points: DataFrame, targets: DataFrame, radius_m: float, **aggregates: Column) -> DataFrame:
+    """Add to each point the named aggregates over its pairs with the targets less than ``radius_m`` away.
+
+    A point without such a target has one pair in which the target's columns are null.
     """
-    targets = stage(targets)
-    named = as_targets(targets)
-    size = math.degrees(radius_m / geo.EARTH_RADIUS_M) * _MARGIN
-    placed = spread(origins, "longitude", "latitude").withColumn(_SEARCH_CELL, _own_cell(size))
-    copies = _copy_to_touched_cells(named, size)
-    placed, copies, keys = align(placed, copies, ["area_id", _SEARCH_CELL], row_count(targets) * _COPIES_PER_TARGET)
+    carried = [F.first(name).alias(name) for name in points.columns if name not in PER_POINT]
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    pairs = pairs_per_point(points, targets, radius_m, "left")
+    return pairs.groupBy(*PER_POINT).agg(*carried, *named).select(*points.columns, *aggregates)
 
-    gap = geo.squared_chord("from", "to")
-    placed = placed.withColumns(geo.unit_vector("from"))
-    pairs = _join_where(placed, copies, keys, gap < geo.squared_chord_of(radius_m), how)
-    if how in ("semi", "anti"):
-        return pairs.select(*origins.columns)
-    return pairs.select(*origins.columns, *named.drop("area_id", *geo.vector_columns("to")).columns, gap.alias(GAP))
 
+def closer_than(metres: float) -> Column:
+    """True where ``GAP`` stands for less than ``metres``."""
+    return F.col(GAP) < geo.chord_of(metres) ** 2
 
-def _join_where(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str) -> DataFrame:
-    right = right.withColumnsRenamed({key: f"right_{key}" for key in keys})
-    return left.join(right, F.expr(" AND ".join(f"{key} = right_{key}" for key in keys)) & condition, how)
 
+def band_of_gap() -> Column:
+    """Name of the distance band that holds ``GAP``; null beyond the last."""
+    return F.coalesce(*[F.when(closer_than(band.upper_m), band.name) for band in BANDS])
 
-def _belt_sql(latitude: str, size: float) -> str:
-    return f"floor(({latitude}) / {size!r}D)"
 
+def pair_distance_m() -> Column:
+    """The metres between the origin and the target of a pair."""
+    return geo.haversine_m("longitude", "latitude", "to_longitude", "to_latitude")
 
-def _belt_cells_sql(belt: str, size: float) -> str:
-    """Cells in a belt. A parabola stands in for the cosine, so that every machine counts alike."""
-    return f"greatest(1L, floor({360 / size!r}D * (1 - pow(({belt} + 0.5D) * {size / 90!r}D, 2))))"
 
+def target_place() -> list[Column]:
+    """The area and position of a pair's target under their usual names, to group pairs by."""
+    return [F.col("area_id"), *[F.col(f"to_{axis}").alias(axis) for axis in geo.LON_LAT]]
 
-def _place_sql(longitude: str, belt_cells: str) -> str:
-    return f"floor(({longitude} + 180) / 360 * {belt_cells})"
 
+def _into_cells(
+    origins: DataFrame, targets: DataFrame, radius_m: float, per_point: bool = False, costly: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their join keys and unit vectors. Those of the targets are named ``to_...``."""
+    size = geo.degrees_of(radius_m) * _MARGIN
+    targets = stage(targets)
+    copies = _copy_to_touched_cells(targets.withColumns(geo.unit_vector("to")), size)
+    if fits_broadcast(row_count(targets) * _COPIES_PER_TARGET):
+        origins = origins.repartition("point_id") if per_point else origins
+        placed = origins.withColumns({_SEARCH_CELL: _own_cell(size), SALT: F.lit(0)})
+        copies, strategy = copies.withColumn(SALT, F.lit(0)), "broadcast"
+    else:
+        placed = (stage(origins) if costly else origins).withColumn(_SEARCH_CELL, _own_cell(size))
+        placed, copies = salt_hot_keys(placed, copies, ["area_id", _SEARCH_CELL])
+        strategy = "merge"
+    renamed = copies.withColumnsRenamed({name: f"to_{name}" for name in (*_JOIN_KEYS, *geo.LON_LAT)})
+    return placed.withColumns(geo.unit_vector("from")).alias("origin"), renamed.hint(strategy)
+
+
+def _is_within(radius_m: float) -> Column:
+    # Within a subquery, a name without its qualifier would be taken for the target's own key before renaming.
+    same_cell = F.expr(" AND ".join(f"origin.{key} = to_{key}" for key in _JOIN_KEYS))
+    return same_cell & (geo.squared_chord("from", "to") < geo.chord_of(radius_m) ** 2)
 
-def _cell_sql(belt: str, place: str, belt_cells: str) -> str:
-    return f"shiftleft({belt}, 32) + pmod({place}, {belt_cells})"
+
+def _target_columns(targets: DataFrame) -> list[Column | str]:
+    others = targets.drop("area_id", *geo.LON_LAT).columns
+    return [*others, "to_longitude", "to_latitude", geo.squared_chord("from", "to").alias(GAP)]
 
 
 def _own_cell(size: float) -> Column:
@@ -92,17 +127,35 @@ def _own_cell(size: float) -> Column:
 
 
 def _copy_to_touched_cells(targets: DataFrame, size: float) -> DataFrame:
-    belts = [_belt_sql(edge, size) for edge in (f"greatest(to_latitude - {size!r}D, -90)", f"least(to_latitude + {size!r}D, 90)")]
+    lowest_belt = _belt_sql(f"greatest(latitude - {size!r}D, -90)", size)
+    highest_belt = _belt_sql(f"least(latitude + {size!r}D, 90)", size)
     # Half the span of longitudes under the circle: all of them if the circle holds a pole.
     half_span = (
-        f"IF(abs(to_latitude) + {size!r}D >= 90, 180D,"
-        f" degrees(asin(least(1D, {math.sin(math.radians(size))!r}D / cos(radians(to_latitude))))))"
+        f"IF(abs(latitude) + {size!r}D >= 90, 180D,"
+        f" degrees(asin(least(1D, {math.sin(math.radians(size))!r}D / cos(radians(latitude))))))"
     )
-    first, last = (_place_sql(f"to_longitude {sign} half_span", "belt_cells") for sign in "-+")
+    first, last = (_place_sql(f"longitude {sign} half_span", "belt_cells") for sign in "-+")
     return (
         targets.selectExpr("*", f"{half_span} AS half_span")
-        .selectExpr("*", f"explode(sequence({', '.join(belts)})) AS belt")
+        .selectExpr("*", f"explode(sequence({lowest_belt}, {highest_belt})) AS belt")
         .selectExpr("*", f"{_belt_cells_sql('belt', size)} AS belt_cells")
         .selectExpr("*", f"explode(sequence({first}, least({last}, {first} + belt_cells - 1))) AS place")
         .selectExpr(*targets.columns, f"{_cell_sql('belt', 'place', 'belt_cells')} AS {_SEARCH_CELL}")
     )
+
+
+def _belt_sql(latitude: str, size: float) -> str:
+    return f"floor(({latitude}) / {size!r}D)"
+
+
+def _belt_cells_sql(belt: str, size: float) -> str:
+    """Cells in a belt. A parabola stands in for the cosine, so that every machine counts alike."""
+    return f"greatest(1L, floor({360 / size!r}D * (1 - pow(({belt} + 0.5D) * {size / 90!r}D, 2))))"
+
+
+def _place_sql(longitude: str, belt_cells: str) -> str:
+    return f"floor(({longitude} + 180) / 360 * {belt_cells})"
+
+
+def _cell_sql(belt: str, place: str, belt_cells: str) -> str:
+    return f"shiftleft({belt}, 32) + pmod({place}, {belt_cells})"

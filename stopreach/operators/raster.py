@@ -1,25 +1,24 @@
 """From classified pixels to populated points: trim, place on the globe and share out the people.
 
-A raster is the set of pixels that agree in some key columns: one map file, or one area's scanned sheet.
-It is never gathered in one place. It is cut into square tiles as wide as a bigint has bits, so that one
-number says which of a tile's rows are in use and another which of its columns. All that a pixel needs
-to know about its raster is worked out on those summaries, and joined back once, by tile.
+A raster is one map file or one area's scanned sheet. It is never gathered in one place. It is cut into
+square tiles as wide as a bigint has bits, so that one number says which of a tile's rows are inhabited and
+another which of its columns. All that a pixel needs to know about its raster is worked out on those
+summaries, and joined back while the pixels are still packed.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopreach.functions.arithmetic import WIDE_INTEGER, divide_half_even
-from stopreach.functions.colour import Legend, nearest_density
-from stopreach.operators.balance import by_size, join_lookup
-from stopreach.operators.columns import evaluate_once
+from stopreach.operators.joins import broadcast_if_small, join_lookup
 from stopreach.operators.ordered import in_order
 from stopreach.operators.points import BOX, with_area
 from stopreach.sources.scratch import row_count, stage
 
-POSITION = ("area_id", "pixel_row", "pixel_col")
+PIXEL = ("pixel_row", "pixel_col")
 TILE = ("tile_row", "tile_col")
 TILE_PIXELS = 64
 
@@ -28,50 +27,42 @@ _MICRO = 1e6
 _AXES = ("row", "col")
 
 
-def classify_sheets(readings: DataFrame, legend: Legend, inhabited_only: bool = False) -> DataFrame:
-    """The ``density`` of each position of the scanned sheets. One read repeatedly takes its greatest."""
-    classified = evaluate_once(readings, density=nearest_density(legend))
-    if inhabited_only:
-        classified = classified.where("density > 0")
-    return classified.groupBy(*POSITION).agg(F.max("density").alias("density"))
+@dataclass(frozen=True)
+class Rasters:
+    """Classified rasters, which the ``key`` columns tell apart. These include ``area_id``.
 
+    A row of ``packed`` holds many pixels of one ``TILE``, and is cheap to read again. ``unpack`` turns such rows
+    into one row per ``PIXEL`` with its ``density``, and keeps any columns that were joined to them.
+    """
 
-def in_tiles(pixels: DataFrame) -> DataFrame:
-    """Add the ``TILE`` that each pixel lies in."""
-    shift = TILE_PIXELS.bit_length() - 1
-    return pixels.withColumns({f"tile_{axis}": F.shiftright(f"pixel_{axis}", shift) for axis in _AXES})
-
+    key: Sequence[str]
+    packed: DataFrame
+    unpack: Callable[[DataFrame], DataFrame]
 
-def summarise_tiles(pixels: DataFrame, raster: Sequence[str]) -> DataFrame:
-    """Per tile, its ``density`` in all and the bit masks ``used_rows`` and ``used_cols`` of densities above 0."""
-    masks = [F.expr(f"bit_or(IF(density > 0, {_bit(axis)}, 0)) AS used_{axis}s") for axis in _AXES]
-    return stage(pixels.groupBy(*raster, *TILE).agg(*masks, F.sum("density").alias("density")))
+    def pixels(self) -> DataFrame:
+        """The ``density`` of every pixel."""
+        return self.unpack(self.packed).select(*self.key, *PIXEL, "density")
 
+    def inhabited_pixels(self) -> DataFrame:
+        """The ``pixels`` with a density above 0."""
+        return self.pixels().where("density > 0")
 
-def extents(tiles: DataFrame, raster: Sequence[str]) -> DataFrame:
-    """``height``, ``width`` and ``density_sum`` of each raster once it is trimmed, all 0 for a blank one."""
-    bands = tiles.selectExpr(
-        *raster, "stack(2, true, tile_row, used_rows, false, tile_col, used_cols) AS (is_row, band, used)", "density"
-    )
-    return (
-        bands.groupBy(*raster, "is_row", "band")
-        .agg(F.expr("bit_count(bit_or(used)) AS n_lines"), F.sum("density").alias("density"))
-        .groupBy(*raster)
-        .agg(
-            F.expr("int(sum(IF(is_row, n_lines, 0))) AS height"),
-            F.expr("int(sum(IF(is_row, 0, n_lines))) AS width"),
-            F.expr("sum(IF(is_row, density, 0)) AS density_sum"),
-        )
-    )
 
+def to_points(rasters: Rasters, areas: DataFrame) -> DataFrame:
+    """Trim each raster, stretch it over its area's box, and give one point for each pixel that gets people.
 
-def trim(pixels: DataFrame, raster: Sequence[str]) -> DataFrame:
-    """Remove all blank rows and columns, interior ones too; add new numbers, ``height`` and ``width``."""
-    tiled = in_tiles(pixels)
-    tiles = summarise_tiles(tiled, raster)
-    framed = tiled.join(by_size(_kept_lines(tiles, raster), row_count(tiles)), [*raster, *TILE])
-    on_kept_lines = " AND ".join(f"kept_{axis}s & {_bit(axis)} <> 0" for axis in _AXES)
-    return framed.where(on_kept_lines).select(*pixels.columns, *_new_numbers("new"), "height", "width")
+    A point has its ``grid_row`` and ``grid_col`` in the trimmed raster, its ``population`` and its position.
+    """
+    tiles = _summarise_tiles(rasters)
+    frames = (
+        with_area(_kept_lines(tiles, rasters.key), areas, *BOX, "total_population", costly=True)
+        .select("*", *_frame(), people_per_unit().alias("unit"))
+        .where("unit <> 0")
+    )
+    framed = rasters.packed.join(broadcast_if_small(frames, row_count(tiles)), [*rasters.key, *TILE])
+    pixels = rasters.unpack(framed).where("density > 0").select("*", *_renumbered("grid"))
+    population = F.expr("density * unit AS population")
+    return pixels.select(*rasters.key, "grid_row", "grid_col", population, *_position("grid_row", "grid_col"))
 
 
 def people_per_unit() -> Column:
@@ -79,98 +70,114 @@ def people_per_unit() -> Column:
     return divide_half_even(F.col("total_population"), F.col("density_sum"))
 
 
-def to_points(
-    tiled: DataFrame,
-    raster: Sequence[str],
-    areas: DataFrame,
-    to_pixels: Callable[[DataFrame], DataFrame] = lambda pixels: pixels,
-) -> DataFrame:
-    """Stretch each trimmed raster over its area's box, and give one point per pixel that gets people.
+def trim(rasters: Rasters) -> DataFrame:
+    """The pixels left when all blank rows and columns are removed, with their new numbers and the new size."""
+    tiles = _summarise_tiles(rasters)
+    lines = broadcast_if_small(_kept_lines(tiles, rasters.key), row_count(tiles))
+    pixels = rasters.unpack(rasters.packed.join(lines, [*rasters.key, *TILE]))
+    kept = pixels.where(" AND ".join(f"kept_{axis}s & {bit_sql(axis)} <> 0" for axis in _AXES))
+    return kept.select(*rasters.key, *PIXEL, *_renumbered("new"), "density", "height", "width")
 
-    The rows, which are read twice, are pixels ``in_tiles`` or whole tiles that ``to_pixels`` opens.
-    """
-    tiles = summarise_tiles(to_pixels(tiled), raster)
-    frames = (
-        with_area(_kept_lines(tiles, raster), areas, *BOX, "total_population")
-        .select("*", *_frame(), people_per_unit().alias("unit"))
-        .where("unit <> 0")
-    )
-    pixels = to_pixels(tiled.join(by_size(frames, row_count(tiles)), [*raster, *TILE])).where("density > 0")
-    return pixels.select("*", *_new_numbers("grid")).select(
-        *raster, "grid_row", "grid_col", F.expr("density * unit AS population"), *_position("grid_row", "grid_col")
+
+def extents(rasters: Rasters) -> DataFrame:
+    """``height``, ``width`` and ``density_sum`` of each raster once it is trimmed, all 0 for a blank one."""
+    both_ways = "stack(2, true, tile_row, used_rows, false, tile_col, used_cols) AS (is_row, band, used)"
+    return (
+        _summarise_tiles(rasters)
+        .selectExpr(*rasters.key, both_ways, "density")
+        .groupBy(*rasters.key, "is_row", "band")
+        .agg(F.expr("bit_count(bit_or(used)) AS n_lines"), F.sum("density").alias("density"))
+        .groupBy(*rasters.key)
+        .agg(
+            F.expr("int(sum(IF(is_row, n_lines, 0))) AS height"),
+            F.expr("int(sum(IF(is_row, 0, n_lines))) AS width"),
+            F.expr("sum(IF(is_row, density, 0)) AS density_sum"),
+        )
     )
 
 
-def georeference_within_margins(pixels: DataFrame, areas: DataFrame) -> DataFrame:
-    """Place a sheet's inhabited pixels in its box, cutting blank margins but keeping blank lines inside."""
-    margins = pixels.groupBy("area_id").agg(
+def georeference_within_margins(rasters: Rasters, areas: DataFrame) -> DataFrame:
+    """The inhabited pixels with their position in the box, cutting blank margins but keeping blank lines inside."""
+    margins = rasters.inhabited_pixels().groupBy(*rasters.key).agg(
         F.expr("bigint(min(pixel_row)) AS first_row"),
         F.expr("bigint(min(pixel_col)) AS first_col"),
         F.expr("1L + max(pixel_row) - min(pixel_row) AS height"),
         F.expr("1L + max(pixel_col) - min(pixel_col) AS width"),
     )
-    frames = with_area(margins, areas, *BOX).select("area_id", "first_row", "first_col", *_frame())
-    framed = join_lookup(pixels, frames, ["area_id"], at_most=row_count(areas))
-    return framed.select(*POSITION, "density", *_position("pixel_row - first_row", "pixel_col - first_col"))
+    frames = with_area(margins, areas, *BOX, costly=True).select(*rasters.key, "first_row", "first_col", *_frame())
+    pixels = rasters.unpack(join_lookup(rasters.packed, frames, rasters.key)).where("density > 0")
+    return pixels.select(*rasters.key, *PIXEL, "density", *_position("pixel_row - first_row", "pixel_col - first_col"))
 
 
-def apportion_exactly(pixels: DataFrame, areas: DataFrame) -> DataFrame:
-    """Add a whole ``population`` to a sheet's inhabited pixels that adds up to its area's total.
+def apportion_exactly(rasters: Rasters, areas: DataFrame) -> DataFrame:
+    """The inhabited pixels with a whole ``population`` that adds up to the area's total in each raster.
 
     This is the method of largest remainders. Pixels of one density share a remainder, so it is settled
     per density class. Only the pixels whose remainder is the last to be served need an order: by row,
     then by column.
     """
-    area = Window.partitionBy("area_id")
-    by_remainder = area.orderBy(F.desc("remainder"))
-    classes = pixels.groupBy("area_id", "density").agg(F.count("*").alias("n_pixels"))
-    quotas = stage(
-        with_area(classes, areas, "total_population")
-        .withColumn("density_sum", F.expr("sum(density * n_pixels)").over(area))
+    pixels, key = rasters.inhabited_pixels(), list(rasters.key)
+    whole_raster = Window.partitionBy(*key)
+    by_remainder = whole_raster.orderBy(F.desc("remainder"))
+    classes = pixels.groupBy(*key, "density").agg(F.count("*").alias("n_pixels"))
+    quotas = (
+        with_area(classes, areas, "total_population", costly=True)
+        .withColumn("density_sum", F.expr("sum(density * n_pixels)").over(whole_raster))
         .withColumn("claim", F.expr(f"CAST(total_population AS {WIDE_INTEGER}) * density"))
         .withColumn("remainder", F.expr("bigint(pmod(claim, density_sum))"))
         .withColumn("whole", F.expr("(claim - remainder) div density_sum"))
-        .withColumn("left_over", F.col("total_population") - F.expr("sum(whole * n_pixels)").over(area))
+        .withColumn("left_over", F.col("total_population") - F.expr("sum(whole * n_pixels)").over(whole_raster))
         .withColumn("n_tied", F.sum("n_pixels").over(by_remainder.rangeBetween(0, 0)))
         .withColumn("n_extra", F.col("left_over") + F.col("n_tied") - F.sum("n_pixels").over(by_remainder))
-        .select("area_id", "density", "whole", "n_tied", "n_extra")
+        .select(*key, "density", "whole", "n_tied", "n_extra")
     )
-    shared = join_lookup(pixels, quotas, ["area_id", "density"])
+    shared = join_lookup(pixels, quotas, [*key, "density"])
     contested = F.expr("n_extra > 0 AND n_extra < n_tied")
-    queued = in_order(shared.where(contested), ["area_id"], ["pixel_row", "pixel_col"]).with_position("place").frame()
+    queued = in_order(shared.where(contested), key, PIXEL).with_position("place").frame()
     placed = queued.unionByName(shared.where(~contested).withColumn("place", F.lit(0)))
-    return placed.select(*POSITION, "density", F.expr("whole + IF(place < n_extra, 1, 0) AS population"))
+    return placed.select(*key, *PIXEL, "density", F.expr("whole + IF(place < n_extra, 1, 0) AS population"))
+
 
+def tile_of(axis: str) -> Column:
+    """The ``tile_row`` or ``tile_col`` of a pixel, for the axis ``row`` or ``col``."""
+    return F.shiftright(f"pixel_{axis}", TILE_PIXELS.bit_length() - 1).alias(f"tile_{axis}")
 
-def _bit(axis: str) -> str:
-    """SQL for the bit that stands for the pixel's row or column in its tile's masks."""
+
+def bit_sql(axis: str) -> str:
+    """SQL for the bit that stands for a pixel's ``row`` or ``col`` within its tile."""
     return f"shiftleft(1L, pixel_{axis} & {TILE_PIXELS - 1})"
 
 
-def _kept_lines(tiles: DataFrame, raster: Sequence[str]) -> DataFrame:
+def _summarise_tiles(rasters: Rasters) -> DataFrame:
+    """Per tile, its ``density`` in all and the bit masks ``used_rows`` and ``used_cols`` of inhabited pixels."""
+    masks = [F.expr(f"bit_or(IF(density > 0, {bit_sql(axis)}, 0)) AS used_{axis}s") for axis in _AXES]
+    tiles = rasters.unpack(rasters.packed).groupBy(*rasters.key, *TILE)
+    return stage(tiles.agg(*masks, F.sum("density").alias("density")))
+
+
+def _kept_lines(tiles: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per tile, the masks of the lines that its raster keeps, how many come before it, and the raster's extent.
 
     The windows run over a raster's bands of tiles, of which a sheet of a trillion pixels has 16,000.
     """
-    whole, framed = Window.partitionBy(*raster), tiles.select(*raster, *TILE)
+    whole_raster, framed = Window.partitionBy(*key), tiles.select(*key, *TILE)
     for axis, size in zip(_AXES, ("height", "width")):
-        band, n_kept = f"tile_{axis}", F.bit_count(f"kept_{axis}s")
-        sums = tiles.groupBy(*raster, band).agg(
-            F.bit_or(f"used_{axis}s").alias(f"kept_{axis}s"), F.sum("density").alias("density")
-        )
+        band, kept = f"tile_{axis}", f"kept_{axis}s"
+        n_kept = F.bit_count(kept)
+        sums = tiles.groupBy(*key, band).agg(F.bit_or(f"used_{axis}s").alias(kept), F.sum("density").alias("density"))
         bands = sums.select(
-            *raster,
+            *key,
             band,
-            f"kept_{axis}s",
-            (F.sum(n_kept).over(whole.orderBy(band)) - n_kept).cast("int").alias(f"{axis}s_before"),
-            F.sum(n_kept).over(whole).cast("int").alias(size),
-            *([F.sum("density").over(whole).alias("density_sum")] if axis == "row" else []),
+            kept,
+            (F.sum(n_kept).over(whole_raster.orderBy(band)) - n_kept).cast("int").alias(f"{axis}s_before"),
+            F.sum(n_kept).over(whole_raster).cast("int").alias(size),
+            *([F.sum("density").over(whole_raster).alias("density_sum")] if axis == "row" else []),
         )
-        framed = framed.join(by_size(bands, row_count(tiles)), [*raster, band])
+        framed = framed.join(broadcast_if_small(bands, row_count(tiles)), [*key, band])
     return framed
 
 
-def _new_numbers(prefix: str) -> list[Column]:
+def _renumbered(prefix: str) -> list[Column]:
     """A pixel's row and column among the kept ones: those before its tile, and those before it in the tile."""
     earlier = {axis: f"kept_{axis}s & ~shiftleft(-1L, pixel_{axis} & {TILE_PIXELS - 1})" for axis in _AXES}
     return [F.expr(f"{axis}s_before + bit_count({earlier[axis]}) AS {prefix}_{axis}") for axis in _AXES]

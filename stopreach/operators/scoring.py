@@ -1,4 +1,8 @@
-"""Score points by the stops around them: counts per distance band, score and mean distance."""
+"""Score points by the stops around them: counts per distance band, score and mean distance.
+
+Counts and scores alone need only the stops within reach, and come from a radius join. The mean distance
+needs the nearest stops however far they are, so scores with that mean come from a nearest-stop search.
+"""
 
 import math
 
@@ -6,9 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.functions import bands, grid
-from stopreach.functions.bands import BAND_COLUMNS, BANDS
-from stopreach.operators.points import stop_places, with_area
-from stopreach.operators.surroundings import Question, look_around
+from stopreach.functions.arithmetic import sum_where
+from stopreach.functions.bands import BAND_COLUMNS, BANDS, REACH_M
+from stopreach.functions.grid import OWN_CELL, ScoringGrid
+from stopreach.kernels.search import Search
+from stopreach.operators.nearest import with_nearest
+from stopreach.operators.points import PLACE, stop_places, with_area
+from stopreach.operators.proximity import aggregate_within, closer_than
 from stopreach.sources.scratch import stage
 
 # The mean distance is taken over this many stops.
@@ -18,77 +26,92 @@ POOLED_POINT = ("area_id", "population", "longitude", "latitude")
 SCORE_COLUMNS = (*BAND_COLUMNS, "score", "avg_3_distances")
 
 _BAND_LIMITS = tuple(band.upper_m for band in BANDS)
+_SEARCH = Search(NEAREST_STOPS, _BAND_LIMITS)
 
 
-def score_points(points: DataFrame, stops: DataFrame) -> DataFrame:
-    """Add the band counts, ``weight`` and ``score`` from all stops of each point's area.
+def pooled_scores(
+    points: DataFrame,
+    stops: DataFrame,
+    areas: DataFrame,
+    scoring_grid: ScoringGrid = OWN_CELL,
+    keep_unserved: bool = False,
+) -> DataFrame:
+    """``SCORE_COLUMNS`` per ``POOLED_POINT``, from the stops that the scoring grid pairs it with.
 
-    No two points may be equal in all their columns.
+    Equal points pool their pairs: their counts multiply and each of their distances repeats. They are merged
+    first, so copies cost nothing. A point without any pair gives no row, unless ``keep_unserved`` is set.
     """
-    return score_against_places(points, stop_places(stops))
+    pooled = points.groupBy(*POOLED_POINT).agg(F.count("*").alias("copies"))
+    placed = on_scoring_grid(stage(pooled), areas, scoring_grid)
+    found = with_nearest(placed, _places_per_cell(stops, areas, scoring_grid), _SEARCH, grid.CELL)
+    if not keep_unserved:
+        found = found.where("size(nearest) > 0")
+    return _with_scores(found, F.col("copies")).select(*POOLED_POINT, *SCORE_COLUMNS)
 
 
-def score_against_places(points: DataFrame, places: DataFrame) -> DataFrame:
-    """Like ``score_points``, given the ``stop_places``."""
-    counted = look_around(points, places, Question(_BAND_LIMITS)).select(*points.columns, *_band_counts())
-    return counted.withColumns({"weight": bands.stop_weight(), "score": bands.score()})
+def cell_scores(
+    points: DataFrame, stops: DataFrame, areas: DataFrame, scoring_grid: ScoringGrid = OWN_CELL
+) -> DataFrame:
+    """``SCORE_COLUMNS`` per ``point_id`` from the ``n_candidates`` stops that the grid pairs it with, even if none."""
+    search = Search(NEAREST_STOPS, (*_BAND_LIMITS, math.inf))
+    placed = on_scoring_grid(points, areas, scoring_grid)
+    found = with_nearest(placed, _places_per_cell(stops, areas, scoring_grid), search, grid.CELL)
+    n_candidates = F.col(search.count_columns[-1]).alias("n_candidates")
+    return _with_scores(found).select("point_id", "area_id", n_candidates, *SCORE_COLUMNS)
 
 
 def gridless_scores(points: DataFrame, stops: DataFrame) -> DataFrame:
-    """``SCORE_COLUMNS`` of every point from all stops of its area; the mean is null without stops."""
-    answers = look_around(points, stop_places(stops), Question(_BAND_LIMITS, k=NEAREST_STOPS))
-    return _scores(answers, "point_id", "area_id")
+    """``SCORE_COLUMNS`` per ``point_id`` from all stops of its area. The mean is null without stops."""
+    return _with_scores(with_nearest(points, _places(stops), _SEARCH)).select("point_id", "area_id", *SCORE_COLUMNS)
 
 
-def cell_scores(
-    points: DataFrame, stops: DataFrame, areas: DataFrame, cell_size: float = grid.SCORING_CELL_DEG
-) -> DataFrame:
-    """``n_candidates`` and ``SCORE_COLUMNS`` of every point from the stops in its cell, even if there are none."""
-    question = Question((*_BAND_LIMITS, math.inf), k=NEAREST_STOPS)
-    offered = _offered_to_cells(stops, areas, 0, cell_size)
-    answers = look_around(on_scoring_grid(points, areas, cell_size), offered, question, grid.CELL)
-    return _scores(answers.withColumnRenamed("n_stops_under_inf", "n_candidates"), "point_id", "area_id", "n_candidates")
+def score_points(points: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add the band counts, ``weight`` and ``score`` from all stops of each point's area."""
+    return score_against_places(points, stop_places(stops))
 
 
-def pooled_scores(
-    points: DataFrame, stops: DataFrame, areas: DataFrame, ring: int = 0, cell_size: float = grid.SCORING_CELL_DEG
-) -> DataFrame:
-    """``SCORE_COLUMNS`` per ``POOLED_POINT`` from the stops at most ``ring`` cells away.
+def score_against_places(points: DataFrame, places: DataFrame) -> DataFrame:
+    """Like ``score_points``, for ``stop_places`` that are prepared once and used many times."""
+    in_band = {band.column: closer_than(band.upper_m) & ~closer_than(band.lower_m) for band in BANDS}
+    counts = {name: sum_where(condition, "n_stops") for name, condition in in_band.items()}
+    weight = bands.stop_weight()
+    counted = aggregate_within(points, places, REACH_M, **counts)
+    return counted.withColumns({"weight": weight, "score": bands.score(weight)})
 
-    Points without such a stop give no row. Equal points pool their pairs: their counts multiply and
-    each of their distances repeats. They are merged first, so copies cost nothing.
-    """
-    pooled = points.groupBy(*POOLED_POINT).agg(F.count("*").alias("copies"))
-    placed = stage(on_scoring_grid(pooled, areas, cell_size))
-    offered = _offered_to_cells(stops, areas, ring, cell_size)
-    answers = look_around(placed, offered, Question(_BAND_LIMITS, k=NEAREST_STOPS), grid.CELL)
-    return _scores(answers.where("size(nearest) > 0"), *POOLED_POINT, copies="copies")
+
+def on_scoring_grid(rows: DataFrame, areas: DataFrame, scoring_grid: ScoringGrid = OWN_CELL) -> DataFrame:
+    """Add ``cell_x`` and ``cell_y``. Rows of unknown areas are dropped."""
+    return with_area(rows, areas, "west", "south").withColumns(scoring_grid.cell()).drop("west", "south")
+
+
+def copy_to_ring(rows: DataFrame, ring: int) -> DataFrame:
+    """Each row once in every cell at most ``ring`` cells from its own, which lies ``dx`` and ``dy`` back."""
+    copies = rows.select("*", grid.each_offset(grid.offsets_within(ring)))
+    return copies.withColumns({"cell_x": F.expr("cell_x + dx"), "cell_y": F.expr("cell_y + dy")})
 
 
-def on_scoring_grid(rows: DataFrame, areas: DataFrame, cell_size: float = grid.SCORING_CELL_DEG) -> DataFrame:
-    """Add ``cell_x`` and ``cell_y``; rows of unknown areas are dropped."""
-    return with_area(rows, areas, "west", "south").withColumns(grid.scoring_cell(cell_size)).drop("west", "south")
+def _places(stops: DataFrame) -> DataFrame:
+    """The ``stop_places`` with the id that a search needs. No score depends on it, so any will do."""
+    return stop_places(stops).withColumn("record_id", F.xxhash64(*PLACE))
 
 
-def _offered_to_cells(stops: DataFrame, areas: DataFrame, ring: int, cell_size: float) -> DataFrame:
-    """The stops' places, each once for every cell at most ``ring`` cells from its own."""
-    return (
-        on_scoring_grid(stop_places(stops), areas, cell_size)
-        .select("*", grid.each_offset(grid.block(ring)))
-        .withColumns({"cell_x": F.expr("cell_x + dx"), "cell_y": F.expr("cell_y + dy")})
-        .drop("dx", "dy")
-    )
+def _places_per_cell(stops: DataFrame, areas: DataFrame, scoring_grid: ScoringGrid) -> DataFrame:
+    return copy_to_ring(on_scoring_grid(_places(stops), areas, scoring_grid), scoring_grid.ring)
 
 
-def _band_counts(copies: str = "1") -> list[Column]:
-    under = {0: "0", **{limit: f"n_stops_under_{limit}" for limit in _BAND_LIMITS}}
-    return [F.expr(f"({under[b.upper_m]} - {under[b.lower_m]}) * {copies} AS {b.column}") for b in BANDS]
+def _with_scores(found: DataFrame, copies: Column | int = 1) -> DataFrame:
+    """Add ``SCORE_COLUMNS`` to searched points that each stand for ``copies`` equal ones."""
+    under = {0: F.lit(0), **dict(zip(_BAND_LIMITS, map(F.col, _SEARCH.count_columns)))}
+    counted = found.withColumns({band.column: (under[band.upper_m] - under[band.lower_m]) * copies for band in BANDS})
+    return counted.withColumns({"score": bands.score(bands.stop_weight()), "avg_3_distances": _mean_distance(copies)})
 
 
-def _scores(answers: DataFrame, *kept: str, copies: str = "1") -> DataFrame:
-    """The ``kept`` columns and ``SCORE_COLUMNS`` of points that each stand for ``copies`` equal ones."""
-    distances = [f"get(nearest.distance_m, int({nth} div {copies}))" for nth in range(NEAREST_STOPS)]
-    total = " + ".join(f"coalesce({distance}, 0D)" for distance in distances)
-    mean = F.expr(f"try_divide({total}, least(size(nearest) * {copies}, {NEAREST_STOPS}))")
-    counted = answers.select("*", *_band_counts(copies), mean.alias("avg_3_distances"))
-    return counted.withColumn("score", bands.score()).select(*kept, *SCORE_COLUMNS)
+def _mean_distance(copies: Column | int) -> Column:
+    """The mean of the smallest distances, where a position gives one for each of its stops and each point copy."""
+    total, n_taken = F.lit(0.0), F.lit(0)
+    for rank in range(NEAREST_STOPS):
+        place = F.get("nearest", rank)
+        n_from_place = F.least(F.coalesce(place["n_stops"], F.lit(0)) * copies, NEAREST_STOPS - n_taken)
+        total += F.coalesce(place["distance_m"], F.lit(0.0)) * n_from_place
+        n_taken += n_from_place
+    return F.try_divide(total, n_taken)

@@ -6,8 +6,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopreach.operators.joins import join_lookup
 from stopreach.session import shuffle_partitions
 from stopreach.sources import files
+from stopreach.sources.tables import no_rows
 
 _BUCKET = "bucket"
 
@@ -22,37 +24,42 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str]):
         self._spark, self._path, self._schema, self._bucket_by = spark, path, schema, list(bucket_by)
-        self._n_buckets = int(files.read_note(spark, f"{path}/buckets") or 0)
+        self._n_buckets = int(files.read_text(spark, f"{path}/buckets") or 0)
         self._finish_merge()
 
     @property
     def exists(self) -> bool:
+        """Whether the table has been written in full at least once."""
         return self._n_buckets > 0
 
     def read(self) -> DataFrame:
-        if not self.exists:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._scan("rows").drop(_BUCKET)
+        """All rows, or none if the table does not exist yet."""
+        return self._scan("rows").drop(_BUCKET) if self.exists else no_rows(self._spark, self._schema)
 
     def read_buckets_of(self, rows: DataFrame) -> DataFrame:
         """The part of the table that holds, among others, all that matches ``rows`` in ``bucket_by``."""
         return self._read_buckets(self._buckets_of(rows)) if self.exists else self.read()
 
+    def invalidate(self) -> None:
+        """Mark the stored rows as out of date. The table does not exist until it is written again."""
+        files.write_text(self._spark, f"{self._path}/buckets", "")
+        self._n_buckets = 0
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. It gets as many buckets as the session has shuffle partitions."""
-        files.write_note(self._spark, f"{self._path}/buckets", "")
+        self.invalidate()
         n_buckets = shuffle_partitions(self._spark)
         self._write_partitions(self._bucketed(rows, n_buckets), "static")
-        files.write_note(self._spark, f"{self._path}/buckets", str(n_buckets))
+        files.write_text(self._spark, f"{self._path}/buckets", str(n_buckets))
         self._n_buckets = n_buckets
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert the changes, which are unique in ``keys``, in place of stored rows with the same keys."""
-        self.replace(changes.select(*keys), changes)
+        self.merge(changes, lambda stored: stored.join(changes, list(keys), "anti").unionByName(changes))
 
-    def replace(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Take out the stored rows that match a row of ``groups`` in all its columns, and put in ``rows``."""
-        self.merge(groups, lambda stored: stored.join(groups, groups.columns, "anti").unionByName(rows))
+    def replace(self, groups: DataFrame, keys: Sequence[str], rows: DataFrame) -> None:
+        """Take out all stored rows that match a row of ``groups`` in ``keys``, however many, and put in ``rows``."""
+        self.merge(groups, lambda stored: join_lookup(stored, groups, keys, "anti").unionByName(rows))
 
     def merge(self, touched: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the buckets that the rows of ``touched`` fall in by what ``merged`` makes of their rows."""
@@ -65,18 +72,18 @@ class StoredTable:
         result = self._bucketed(merged(self._read_buckets(buckets)), self._n_buckets)
         result.write.mode("overwrite").parquet(f"{self._path}/pending")
         emptied = sorted(set(buckets) - set(self._buckets_of(self._scan("pending"))))
-        files.write_note(self._spark, f"{self._path}/merging", json.dumps({"emptied": emptied}))
+        files.write_text(self._spark, f"{self._path}/merging", json.dumps({"emptied": emptied}))
         self._finish_merge()
 
     def _finish_merge(self) -> None:
-        note = files.read_note(self._spark, f"{self._path}/merging")
+        note = files.read_text(self._spark, f"{self._path}/merging")
         if not note.endswith("}"):
             return
         pending = self._scan("pending")
         self._write_partitions(pending, "dynamic")
         for bucket in json.loads(note)["emptied"]:
             pending.drop(_BUCKET).limit(0).write.mode("overwrite").parquet(f"{self._path}/rows/{_BUCKET}={bucket}")
-        files.write_note(self._spark, f"{self._path}/merging", "")
+        files.write_text(self._spark, f"{self._path}/merging", "")
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self._bucket_by), F.lit(n_buckets)).cast("int").alias(_BUCKET)
@@ -86,6 +93,7 @@ class StoredTable:
         return rows.select("*", self._bucket(n_buckets)).hint("rebalance", _BUCKET)
 
     def _buckets_of(self, rows: DataFrame) -> list[int]:
+        """The different buckets that the rows fall in, so at most as many numbers as the table has buckets."""
         return rows.select(self._bucket(self._n_buckets)).agg(F.collect_set(_BUCKET)).first()[0]
 
     def _read_buckets(self, buckets: list[int]) -> DataFrame:

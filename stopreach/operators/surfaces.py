@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.functions import grid
+from stopreach.functions.arithmetic import weighted_mean
 from stopreach.operators.points import BOX, with_area
 from stopreach.session import shuffle_partitions
 
@@ -13,6 +14,8 @@ from stopreach.session import shuffle_partitions
 LAYERS = ("score", "avg_3_distances")
 LAYER = ("area_id", "layer")
 N_TICKS = 10
+# The ways to settle a map cell that holds several scores. See ``bin_scores``.
+SHARED_CELL_RULES = ("last", "mean", "max")
 
 # Full maps are opened from runs of this many cells of a row.
 _RUN_CELLS = 64
@@ -20,27 +23,29 @@ _RUN_CELLS = 64
 _BAND_ROWS = 64
 
 
-def on_map_grid(rows: DataFrame, areas: DataFrame) -> DataFrame:
-    """Add the map cell of each row and its map's ``height`` and ``width``; drop rows off the map."""
-    return within_map(with_area(rows, areas, *BOX, costly=True))
+def bin_scores(scores: DataFrame, areas: DataFrame, shared_cell: str = "last") -> DataFrame:
+    """One row per occupied map cell, with the map's ``height`` and ``width``, a ``population`` and the ``LAYERS``.
+
+    Where scores share a cell, ``last`` takes the row with the greatest longitude, then latitude, then
+    population, so that the map does not depend on the order of the rows. ``mean`` weighs them by their
+    people, and ``max`` takes each layer's greatest value; both add up the populations.
+    """
+    cell = [*grid.MAP_CELL, "height", "width"]
+    cells = within_map(with_area(scores, areas, *BOX, costly=True)).groupBy(*cell)
+    if shared_cell == "last":
+        last = F.max(F.struct("longitude", "latitude", "population", *LAYERS)).alias("last")
+        return cells.agg(last).select(*cell, *[f"last.{name}" for name in ("population", *LAYERS)])
+    if shared_cell not in SHARED_CELL_RULES:
+        raise ValueError(f"shared_cell must be one of {SHARED_CELL_RULES}, not {shared_cell!r}.")
+    combine = weighted_mean if shared_cell == "mean" else F.max
+    return cells.agg(F.sum("population").alias("population"), *[combine(layer).alias(layer) for layer in LAYERS])
 
 
 def within_map(boxed: DataFrame) -> DataFrame:
-    """Like ``on_map_grid``, for rows that already have their area's box."""
+    """Add the map cell and the map's ``height`` and ``width`` to rows with their area's box; drop rows off the map."""
     return boxed.withColumns({**grid.map_cell(), **grid.map_shape()}).where(grid.on_map()).drop(*BOX)
 
 
-def bin_scores(scores: DataFrame, areas: DataFrame) -> DataFrame:
-    """One row per occupied map cell, with the map's shape and the population and ``LAYERS`` of one score.
-
-    Where scores share a cell, the greatest longitude, then latitude, then population wins, so that
-    the map does not depend on the order of the rows.
-    """
-    winner = F.max(F.struct("longitude", "latitude", "population", *LAYERS)).alias("winner")
-    cells = on_map_grid(scores, areas).groupBy(*grid.MAP_CELL, "height", "width").agg(winner)
-    return cells.select(*grid.MAP_CELL, "height", "width", *[f"winner.{name}" for name in ("population", *LAYERS)])
-
-
 def layer_values(cells: DataFrame) -> DataFrame:
     """The occupied cells once per ``layer``, with that layer's ``value``."""
     doubles = cells.withColumns({layer: F.col(layer).cast("double") for layer in LAYERS})
@@ -48,7 +53,7 @@ def layer_values(cells: DataFrame) -> DataFrame:
 
 
 def layer_ranges(cells: DataFrame) -> DataFrame:
-    """Shape, ``low`` and ``high`` of each area's layers over the whole map, where an empty cell is 0."""
+    """Size, ``low`` and ``high`` of each area's layers over the whole map, where an empty cell is 0."""
     empty_cell = "IF(count(*) < bigint(height) * width, 0D, NULL)"
     return (
         layer_values(cells)
@@ -65,6 +70,11 @@ def with_ticks(ranges: DataFrame) -> DataFrame:
     return ranges.selectExpr("*", f"transform({values}, (value, n) -> {tick}) AS ticks")
 
 
+def legends(cells: DataFrame) -> DataFrame:
+    """One row per ``tick`` of the colour bar of each area's layers."""
+    return with_ticks(layer_ranges(cells)).select(*LAYER, F.inline("ticks"))
+
+
 def full_surface(cells: DataFrame, layer: str) -> DataFrame:
     """Every cell of each map that has an occupied one, with the value of ``layer`` or 0.
 
@@ -77,7 +87,7 @@ def full_surface(cells: DataFrame, layer: str) -> DataFrame:
         .agg(F.expr(f"map_from_entries(collect_list(struct(map_col, double({layer})))) AS occupied"))
     )
     maps = cells.select("area_id", "height", "width").distinct()
-    runs = each_map_row(maps).withColumn("run", grid.each_index(F.expr(f"int(ceil(width / {_RUN_CELLS}))")))
+    runs = _each_map_row(maps).withColumn("run", grid.each_index(F.expr(f"int(ceil(width / {_RUN_CELLS}))")))
     columns = f"sequence(run * {_RUN_CELLS}, least((run + 1) * {_RUN_CELLS}, width) - 1)"
     return (
         runs.join(occupied.hint("merge"), run_key, "left")
@@ -86,15 +96,9 @@ def full_surface(cells: DataFrame, layer: str) -> DataFrame:
     )
 
 
-def each_map_row(maps: DataFrame) -> DataFrame:
-    """One row per ``map_row`` of each map, dealt over all tasks so that a large map is not opened by one."""
-    rows = maps.withColumn("map_row", grid.each_index(F.col("height")))
-    return rows.repartition(shuffle_partitions(maps.sparkSession), "area_id", "map_row")
-
-
 def cell_centres(areas: DataFrame, size: float) -> DataFrame:
     """The position of the centre of every cell of each area's map, for cells of ``size`` degrees."""
-    rows = each_map_row(areas.select("area_id", *BOX).withColumns(grid.map_shape(size)))
+    rows = _each_map_row(areas.select("area_id", *BOX).withColumns(grid.map_shape(size)))
     return rows.withColumn("map_col", grid.each_index(F.col("width"))).selectExpr(
         *grid.MAP_CELL,
         f"west + (map_col + 0.5D) * {size!r}D AS longitude",
@@ -107,7 +111,7 @@ def fill_gaps(cells: DataFrame, radius: int = 2) -> DataFrame:
 
     Occupied cells are shuffled once, to the bands of rows that they reach, and fanned out only there.
     """
-    offsets = grid.block(radius)
+    offsets = grid.offsets_within(radius)
     # Whole weights keep the sums exact, so that a mean never leaves the range of its sources.
     scale = math.lcm(*(dx * dx + dy * dy for dx, dy in offsets if dx or dy))
     weight = f"{scale} div nullif(dx * dx + dy * dy, 0)"
@@ -130,19 +134,14 @@ def fill_gaps(cells: DataFrame, radius: int = 2) -> DataFrame:
 def pyramid(scored: DataFrame, areas: DataFrame, levels: int) -> DataFrame:
     """People, mean score and best score per map cell, with cells twice as wide at each ``zoom_out``.
 
-    Cells are counted by rounding down, and go on beyond the area's box.
+    Cells go on beyond the area's box, with negative numbers to its north and west.
     """
     sums = [F.sum("population").alias("population"), F.sum("weighted").alias("weighted"), F.max("score").alias("score")]
-    points = with_area(scored, areas, "west", "north", costly=True).selectExpr(
-        "area_id",
-        f"int(floor((north - latitude) / {grid.MAP_CELL_DEG}D)) AS map_row",
-        f"int(floor((longitude - west) / {grid.MAP_CELL_DEG}D)) AS map_col",
-        "population",
-        "population * score AS weighted",
-        "score",
-    )
+    points = scored.selectExpr("area_id", "longitude", "latitude", "population", "score", "population * score weighted")
     return (
-        points.groupBy(*grid.MAP_CELL)
+        with_area(points, areas, "west", "north", costly=True)
+        .withColumns(grid.map_cell(floor=True))
+        .groupBy(*grid.MAP_CELL)
         .agg(*sums)
         .withColumn("zoom_out", grid.each_index(levels))
         .withColumns({axis: F.expr(f"shiftright({axis}, zoom_out)") for axis in ("map_row", "map_col")})
@@ -150,3 +149,9 @@ def pyramid(scored: DataFrame, areas: DataFrame, levels: int) -> DataFrame:
         .agg(*sums)
         .selectExpr("* EXCEPT (weighted, score)", "weighted / population AS mean_score", "score AS max_score")
     )
+
+
+def _each_map_row(maps: DataFrame) -> DataFrame:
+    """One row per ``map_row`` of each map, dealt over all tasks so that a large map is not opened by one."""
+    rows = maps.withColumn("map_row", grid.each_index(F.col("height")))
+    return rows.repartition(shuffle_partitions(maps.sparkSession), "area_id", "map_row")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stopreach.functions import grid
 from stopreach.kernels.graph import UNREACHED, neighbour_table, spread_labels
-from stopreach.operators.balance import join_lookup
+from stopreach.operators.joins import join_lookup
 from stopreach.sources.scratch import row_count, stage
 
 # Side of a tile in cells. An area with no more cells than a tile can hold is one tile, whatever its shape.
@@ -29,21 +29,21 @@ def steps_to_sources(cells: DataFrame) -> DataFrame:
     """
     cells = stage(cells)
     sizes = cells.groupBy("area_id").agg((F.count("*") > TILE_CELLS**2).alias("tiled"))
-    state = join_lookup(cells, sizes, ["area_id"], at_most=row_count(cells))
-    state, stirred = _advance(state.withColumn("n_steps", F.when(F.isnotnull("source"), 0)), None)
-    if stirred is None:
+    state = join_lookup(cells, sizes, ["area_id"], max_rows=row_count(cells))
+    state, active_tiles = _advance(state.withColumn("n_steps", F.when(F.isnotnull("source"), 0)), None)
+    if active_tiles is None:
         return state.drop("tiled")
     finished, state = state.where("NOT tiled"), state.where("tiled")
-    while stirred is not None:
-        state, stirred = _advance(stage(state), stirred)
+    while active_tiles is not None:
+        state, active_tiles = _advance(stage(state), active_tiles)
     return finished.unionByName(state).drop("tiled")
 
 
-def _advance(state: DataFrame, stirred: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    """Run the wave in the ``stirred`` tiles, or in all. Gives the new state and the tiles to run next."""
+def _advance(state: DataFrame, active_tiles: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """Run the wave in the ``active_tiles``, or in all. Gives the new state and the tiles to run next."""
     tiles = _copy_to_tiles(state.select(*grid.CELL, "tiled", "n_steps", "source"))
-    if stirred is not None:
-        tiles = tiles.join(stirred, _TILE, "semi")
+    if active_tiles is not None:
+        tiles = tiles.join(active_tiles, _TILE, "semi")
     improved = stage(tiles.groupBy(*_TILE).applyInArrow(_cross_tile, _IMPROVED))
     updated = state.join(improved.drop("tiled"), list(grid.CELL), "left").withColumns(
         {"n_steps": F.coalesce("new_steps", "n_steps"), "source": F.coalesce("new_source", "source")}
@@ -72,7 +72,7 @@ def _cross_tile(tile: pa.Table) -> pa.Table:
     step = max(len(sources), 1)
     before = np.full(len(tile), UNREACHED)
     before[reached] = tile["n_steps"].drop_null().to_numpy().astype(np.int64) * step + source_no
-    neighbours = neighbour_table(tile["cell_x"].to_numpy(), tile["cell_y"].to_numpy(), grid.block(1))
+    neighbours = neighbour_table(tile["cell_x"].to_numpy(), tile["cell_y"].to_numpy(), grid.offsets_within(1))
     after = spread_labels(before, neighbours, step)
 
     better = (after < before) & tile["own"].to_numpy()

@@ -35,5 +35,5 @@ def heavy_words(texts: DataFrame, one_in: int = 1000) -> DataFrame:
     merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n_words").alias("total_words")
     )
-    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_words})) AS (word, occurrences)", "total_words")
-    return top.where(f"occurrences * {one_in} >= total_words")
+    top = f"inline(approx_top_k_estimate(sketch, {most_words})) AS (word, occurrences)"
+    return merged.selectExpr(top, "total_words").where(f"occurrences * {one_in} >= total_words")

@@ -1 +1 @@
-"""Analyses. Each takes a session and the folder of the input tables, and returns a DataFrame."""
+"""Named reports on a folder of input tables. Each takes ``(spark, data_dir)`` and publishes nothing."""

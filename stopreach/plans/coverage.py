@@ -1,133 +1,54 @@
-"""Who lives near a stop and who does not. A point is covered if a stop lies under 1 km from it."""
+"""Who lives near a stop and who does not."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from stopreach.functions import bands, grid
-from stopreach.functions.arithmetic import sum_where
-from stopreach.operators import register
-from stopreach.operators.balance import join_lookup
-from stopreach.operators.components import grid_regions
-from stopreach.operators.nearest import nearest
-from stopreach.operators.ordered import first_in_group
-from stopreach.operators.points import PLACE, stop_places, uncovered, with_coverage
-from stopreach.operators.surroundings import Question, look_around
-from stopreach.operators.wavefront import steps_to_sources
-from stopreach.plans import inputs
-from stopreach.sources.scratch import stage
-
-FIRST_HALF_OF_2025 = tuple(date(2025, month, 1) for month in range(1, 8))
+from stopreach.analyses import coverage
+from stopreach.plans.inputs import Inputs
 
 
 def coverage_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points and people of each area by the distance band of their nearest stop, or ``unserved``."""
-    points, places = inputs.points(spark, data_dir), stop_places(inputs.stops(spark, data_dir))
-    band = bands.band_name(F.expr("get(nearest, 0).distance_m"), beyond="unserved")
-    return (
-        look_around(points, places, Question(k=1))
-        .groupBy("area_id", band.alias("band"))
-        .agg(F.count("*").alias("n_points"), F.sum("population").alias("population"))
-        .withColumn("population_share", F.col("population") / F.sum("population").over(Window.partitionBy("area_id")))
-    )
+    """How many people of each area live within 100, 1000 and 2000 metres of their nearest stop."""
+    inputs = Inputs(spark, data_dir)
+    return coverage.coverage_by_band(inputs.points, inputs.stops)
 
 
 def coverage_estimate(spark: SparkSession, data_dir: str, sample_size: int = 1000) -> DataFrame:
-    """The covered share of each area's points, estimated from a repeatable random sample of them.
-
-    Every point draws a lot from its id, and the lowest lots of an area are its sample. Lots far too high
-    to have a chance are dropped where they are read, so only about twice the sample is ever sorted.
-    """
-    points = inputs.points(spark, data_dir)
-    counts = stage(points.groupBy("area_id").agg(F.count("*").alias("n_points")))
-    drawn = join_lookup(points, counts, ["area_id"]).withColumn("lot", F.xxhash64("point_id") / 2.0**64 + 0.5)
-    # The odds that fewer than the sample size remain are below 1 in 10^80, whatever that size.
-    hopeful = drawn.where(F.col("lot") * F.col("n_points") <= 2 * sample_size + 400)
-    sample = stage(first_in_group(hopeful, ["area_id"], ["lot", "point_id"], sample_size, "draw"))
-    return (
-        with_coverage(sample.select("point_id", *PLACE, "n_points"), inputs.stops(spark, data_dir))
-        .groupBy("area_id", "n_points")
-        .agg(F.count("*").alias("n_sampled"), F.expr("count_if(covered) / count(*) AS covered_share"))
-    )
-
-
-def coverage_monthly(spark: SparkSession, data_dir: str, days: Sequence[date] = FIRST_HALF_OF_2025) -> DataFrame:
-    """Each area's stops and covered people at the start of each of ``days``, as the network changes.
-
-    A position carries its number of stops on each of the days, so one search serves them all.
-    """
-    on_day = tuple(f"stops_on_{n}" for n in range(len(days)))
-    standing = register.standing_on(inputs.stop_states(spark, data_dir), days)
-    counts = [F.sum(F.getbit("days", F.lit(n))).alias(name) for n, name in enumerate(on_day)]
-    places = stage(standing.groupBy(*PLACE).agg(*counts))
-    question = Question((bands.WALK_M,), on_day)
-    covered = [sum_where(F.col(total) > 0, "population") for total in question.totals]
-    people = (
-        look_around(inputs.points(spark, data_dir), places, question)
-        .groupBy("area_id")
-        .agg(F.sum("population").alias("people"), F.array(*covered).alias("covered"))
-    )
-    stops = places.groupBy("area_id").agg(F.array(*map(F.sum, on_day)).alias("stops"))
-    return (
-        people.join(stops, "area_id", "left")
-        .select("*", F.posexplode(F.lit(list(days))).alias("day", "as_of"))
-        .selectExpr(
-            "area_id",
-            "as_of",
-            "coalesce(stops[day], 0) AS n_stops",
-            "people AS population",
-            "covered[day] AS covered_population",
-        )
-    )
+    """A quick estimate, from a sample of each area's points, of the share that has a stop within a kilometre."""
+    inputs = Inputs(spark, data_dir)
+    return coverage.coverage_estimate(inputs.points, inputs.stops, sample_size)
+
+
+def coverage_monthly(spark: SparkSession, data_dir: str, first_month: str = "2025-01", n_months: int = 7) -> DataFrame:
+    """How many people live within a kilometre of a stop on the first of each month, as the network changes."""
+    first = date.fromisoformat(f"{first_month}-01")
+    months = range(first.month - 1, first.month - 1 + n_months)
+    days = [date(first.year + month // 12, month % 12 + 1, 1) for month in months]
+    inputs = Inputs(spark, data_dir)
+    return coverage.coverage_over_time(inputs.points, inputs.stop_states, days)
 
 
 def distance_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Quantiles of the distance to the nearest stop in each area, from a sketch that is within 0.1% in rank."""
-    distances = nearest(inputs.points(spark, data_dir).select("point_id", *PLACE), inputs.stops(spark, data_dir))
-    quantiles = F.percentile_approx("distance_m", [percent / 100 for percent in percents], 1000)
-    return (
-        distances.groupBy("area_id")
-        .agg(F.count("*").alias("n_points"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
-        .select("area_id", "n_points", F.explode("quantiles").alias("pct", "distance_m"))
-        .select("area_id", "pct", "n_points", "distance_m")
-    )
+    """The median and the tail of the distance to the nearest stop in each area."""
+    inputs = Inputs(spark, data_dir)
+    return coverage.distance_quantiles(inputs.points, inputs.stops, percents)
 
 
 def worst_served_cells(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The ``top`` neighbourhoods of each area by their people without a stop in walking distance."""
-    cells = (
-        with_coverage(inputs.points(spark, data_dir), inputs.stops(spark, data_dir))
-        .withColumns(grid.neighbourhood_cell())
-        .groupBy(*grid.CELL)
-        .agg(F.sum("population").alias("people"), sum_where(~F.col("covered"), "population").alias("uncovered_population"))
-        .where("uncovered_population > 0")
-    )
-    worst = first_in_group(cells, ["area_id"], [F.desc("uncovered_population"), "cell_x", "cell_y"], top, "cell_rank")
-    return worst.selectExpr("area_id", "cell_rank", "cell_x", "cell_y", "people AS population", "uncovered_population")
+    """The neighbourhoods of each area with the most people who have no stop within a kilometre."""
+    inputs = Inputs(spark, data_dir)
+    return coverage.worst_served_cells(inputs.points, inputs.stops, top)
 
 
 def underserved_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones that a new line could serve: touching neighbourhoods that hold uncovered points."""
-    cells = (
-        uncovered(inputs.points(spark, data_dir), inputs.stops(spark, data_dir))
-        .withColumns(grid.neighbourhood_cell())
-        .groupBy(*grid.CELL)
-        .agg(F.count("*").alias("n_points"), F.sum("population").alias("population"))
-    )
-    return grid_regions(cells, ["n_points", "population"], corners=True)
+    """Neighbouring places without a stop within a kilometre, joined into zones that a new line could serve."""
+    inputs = Inputs(spark, data_dir)
+    return coverage.underserved_zones(inputs.points, inputs.stops)
 
 
 def steps_to_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Steps from each inhabited neighbourhood to a stop through settled land, so that empty land is a barrier."""
-    points = inputs.points(spark, data_dir).select(*PLACE, "population")
-    stops = inputs.stops(spark, data_dir).select(*PLACE, "record_id")
-    cells = (
-        points.unionByName(stops, allowMissingColumns=True)
-        .withColumns(grid.neighbourhood_cell())
-        .groupBy(*grid.CELL)
-        .agg(F.sum("population").alias("population"), F.min("record_id").alias("source"))
-    )
-    inhabited = steps_to_sources(cells).where("population IS NOT NULL")
-    return inhabited.selectExpr(*grid.CELL, "population", "n_steps", "source AS record_id")
+    """The way from each neighbourhood to a stop through settled land only, so that empty land is a barrier."""
+    inputs = Inputs(spark, data_dir)
+    return coverage.steps_to_stop(inputs.points, inputs.stops)

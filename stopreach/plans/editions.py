@@ -1,61 +1,18 @@
 """Checks on the published map files, edition by edition."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stopreach.functions.colour import nearest_density, unpacked_colour
-from stopreach.operators import images, raster
-from stopreach.operators.balance import join_lookup
-from stopreach.operators.ordered import in_order
-from stopreach.operators.points import with_area
-from stopreach.plans import inputs
-from stopreach.sources.scratch import row_count, stage
-from stopreach.sources.tables import read_legend
+from stopreach.analyses import editions
+from stopreach.plans.inputs import Inputs
 
 
 def apportion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many people each readable map gains or loses because its people per unit are a whole number."""
-    tiles = images.decode_images(inputs.images(spark, data_dir))
-    summaries = raster.summarise_tiles(images.classified_pixels(tiles, read_legend(spark, data_dir)), images.IMAGE)
-    return (
-        with_area(raster.extents(summaries, images.IMAGE), inputs.areas(spark, data_dir), "total_population")
-        .withColumn("people_per_unit", raster.people_per_unit())
-        .withColumn("apportioned", F.expr("coalesce(density_sum * people_per_unit, 0)"))
-        .selectExpr(
-            *images.IMAGE,
-            "height AS kept_rows",
-            "width AS kept_cols",
-            "density_sum",
-            "people_per_unit",
-            "apportioned",
-            "apportioned - total_population AS drift",
-        )
-    )
+    """How many people each map gains or loses because its people per unit of density are a whole number."""
+    inputs = Inputs(spark, data_dir)
+    return editions.apportion_drift(inputs.map_tiles, inputs.legend, inputs.areas)
 
 
 def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How pixels move between density classes from each readable map to its area's next one of equal size.
-
-    Editions are joined tile by tile, and opened into pixels only afterwards.
-    """
-    legend = read_legend(spark, data_dir)
-    tiles = images.decode_images(inputs.images(spark, data_dir))
-    files = stage(images.readable_files(tiles).select(*images.IMAGE, "published_at", "width", "height"))
-    successions = (
-        in_order(files, ["area_id"], ["published_at", "image_id"])
-        .with_previous("before", "image_id", "width", "height")
-        .frame()
-        .where("width = before.width AND height = before.height")
-        .selectExpr("image_id", "before.image_id AS previous_image_id")
-    )
-    new = tiles.selectExpr(*images.IMAGE, *raster.TILE, "colours AS new")
-    old = tiles.selectExpr("image_id AS previous_image_id", *raster.TILE, "colours AS old")
-    pixels = (
-        join_lookup(new, successions, ["image_id"], at_most=row_count(files))
-        .join(old.hint("merge"), ["previous_image_id", *raster.TILE])
-        .selectExpr(*images.IMAGE, "previous_image_id", "inline(arrays_zip(old, new))")
-    )
-    for edition in ("old", "new"):
-        pixels = pixels.withColumns(unpacked_colour(edition)).withColumn(f"{edition}_density", nearest_density(legend))
-    changes = pixels.groupBy("area_id", "image_id", "previous_image_id", "old_density", "new_density")
-    return changes.agg(F.count("*").alias("n_pixels"))
+    """How pixels move between density classes from one edition of an area's map to the next."""
+    inputs = Inputs(spark, data_dir)
+    return editions.edition_changes(inputs.map_tiles, inputs.legend)

@@ -1,117 +1,30 @@
-"""How evenly stops are supplied, between areas and within them. All stops within reach count, on no grid."""
+"""How evenly stops are supplied, between areas and within them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from stopreach.functions import grid
-from stopreach.functions.arithmetic import sum_where, weighted_mean
-from stopreach.functions.bands import BANDS, WALK_M
-from stopreach.operators.balance import join_lookup
-from stopreach.operators.ordered import in_order
-from stopreach.operators.points import stop_places
-from stopreach.operators.scoring import score_against_places
-from stopreach.plans import inputs
-from stopreach.sources.scratch import row_count, stage
-
-# With these offsets every pair of touching cells is met once.
-_FORWARD = [(1, -1), (1, 0), (1, 1), (0, 1)]
+from stopreach.analyses import equity
+from stopreach.plans.inputs import Inputs
 
 
 def area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All areas ranked by the share of their people within walking distance of a stop. Ties share a rank."""
-    places = stage(stop_places(inputs.stops(spark, data_dir)))
-    covered = F.expr(" + ".join(band.column for band in BANDS if band.upper_m <= WALK_M)) > 0
-    areas = stage(
-        score_against_places(inputs.points(spark, data_dir), places)
-        .groupBy("area_id")
-        .agg(
-            F.sum("population").alias("people"),
-            weighted_mean("score").alias("mean_score"),
-            (sum_where(covered, "population") / F.sum("population")).alias("covered_share"),
-        )
-        .join(places.groupBy("area_id").agg(F.sum("n_stops").alias("n_stops")), "area_id", "left")
-    )
-    shares = areas.groupBy("covered_share").count().withColumn("falling", -F.col("covered_share"))
-    ranks = in_order(shares, [], ["falling"]).with_total_before("better", F.col("count")).frame()
-    return join_lookup(areas, ranks, ["covered_share"], at_most=row_count(areas)).selectExpr(
-        "area_id",
-        "people AS population",
-        "coalesce(n_stops, 0) AS n_stops",
-        "mean_score",
-        "covered_share",
-        "better + 1 AS area_rank",
-    )
+    """All areas ranked by the share of their people who live within a kilometre of a stop."""
+    inputs = Inputs(spark, data_dir)
+    return equity.area_ranking(inputs.points, inputs.stops)
 
 
 def access_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gini coefficient of the stop weight among each area's people.
-
-    It is defined over all pairs of people, but needs only their number at each weight: the step from one
-    weight to the next separates everyone below it from everyone else.
-    """
-    area = Window.partitionBy("area_id")
-    rising = area.orderBy("weight")
-    return (
-        inputs.scored_points(spark, data_dir)
-        .groupBy("area_id", "weight")
-        .agg(F.sum("population").alias("people"))
-        .withColumns(
-            {
-                "step": F.col("weight") - F.lag("weight", default=0).over(rising),
-                "below": F.sum("people").over(rising) - F.col("people"),
-                "population": F.sum("people").over(area),
-            }
-        )
-        .groupBy("area_id", "population")
-        .agg(
-            weighted_mean("weight", "people").alias("mean_weight"),
-            F.expr("sum(step * (below / population) * ((population - below) / population)) AS half_mean_gap"),
-        )
-        .selectExpr("area_id", "population", "mean_weight", "try_divide(half_mean_gap, mean_weight) AS gini")
-    )
+    """How unequally nearby stops are shared among each area's people, as a Gini coefficient."""
+    inputs = Inputs(spark, data_dir)
+    return equity.access_inequality(inputs.points, inputs.stops)
 
 
 def stop_supply_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's least-squares line of a point's stop weight on its population."""
-    fits = (
-        inputs.scored_points(spark, data_dir)
-        .groupBy("area_id")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.expr("min(population) < max(population) AS has_line"),
-            F.expr("IF(min(weight) = max(weight), min(weight), NULL) AS only_weight"),
-            F.regr_slope("weight", "population").alias("slope"),
-            F.regr_intercept("weight", "population").alias("intercept"),
-            F.regr_r2("weight", "population").alias("r_squared"),
-        )
-    )
-    return fits.selectExpr(
-        "area_id",
-        "n_points",
-        "IF(has_line, nvl2(only_weight, 0D, slope), NULL) AS slope",
-        "IF(has_line, coalesce(double(only_weight), intercept), NULL) AS intercept",
-        "IF(has_line AND only_weight IS NULL, r_squared, NULL) AS r_squared",
-    )
+    """How the supply of nearby stops rises with the people at a point, as a straight line per area."""
+    inputs = Inputs(spark, data_dir)
+    return equity.stop_supply_regression(inputs.points, inputs.stops)
 
 
 def score_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moran's I of the neighbourhoods' mean scores: above 0 where well and badly served ones cluster."""
-    scored = inputs.scored_points(spark, data_dir).withColumns(grid.neighbourhood_cell())
-    cells = stage(scored.groupBy(*grid.CELL).agg(F.avg("score").alias("mean")))
-    areas = cells.groupBy("area_id").agg(
-        F.count("*").alias("n_cells"),
-        F.avg("mean").alias("area_mean"),
-        F.expr("IF(min(mean) < max(mean), var_pop(mean), NULL) AS variance"),
-    )
-    neighbours = cells.select("*", grid.each_offset(_FORWARD)).selectExpr(
-        "area_id", "cell_x + dx AS cell_x", "cell_y + dy AS cell_y", "mean AS other_mean"
-    )
-    links = (
-        join_lookup(cells, areas.select("area_id", "area_mean"), ["area_id"], at_most=row_count(cells))
-        .join(neighbours.hint("merge"), list(grid.CELL))
-        .groupBy("area_id")
-        .agg(F.count("*").alias("n_links"), F.expr("avg((mean - area_mean) * (other_mean - area_mean)) AS covariance"))
-    )
-    return areas.join(links, "area_id", "left").selectExpr(
-        "area_id", "n_cells", "coalesce(n_links, 0) AS n_links", "try_divide(covariance, variance) AS morans_i"
-    )
+    """Whether well and badly served neighbourhoods cluster together in each area, as Moran's I."""
+    inputs = Inputs(spark, data_dir)
+    return equity.score_autocorrelation(inputs.points, inputs.stops)

@@ -1,64 +1,37 @@
 """Views of the raw stop feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from stopreach.functions.entries import CODE_KEY, LATITUDE_KEY, LONGITUDE_KEY, first_value, iso_date
-from stopreach.operators.feed import each_entry, parse_stops, with_entries
-from stopreach.operators.ordered import in_order
-from stopreach.plans import inputs
-
-# The feed's keys whose values are kept as text.
-TEXT_KEYS = (CODE_KEY, "stop_name", "street_id", "direction", LONGITUDE_KEY, LATITUDE_KEY)
+from stopreach.analyses import feed, validation
+from stopreach.plans.inputs import Inputs
 
 
 def stops_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's lines that give a position, as stops with a code and numeric coordinates."""
-    return parse_stops(inputs.feed(spark, data_dir))
+    return Inputs(spark, data_dir).stops
+
+
+def stops_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coordinate entry of the feed as a row with its text unchanged, to look into faulty lines."""
+    return feed.coordinate_entries(Inputs(spark, data_dir).feed)
 
 
 def stops_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key/value lists as one wide table. Each line is reshaped on its own, so nothing is grouped."""
-    lines = with_entries(inputs.feed(spark, data_dir)).where(F.size("entries") > 0)
-    texts = [first_value(key).alias(key) for key in TEXT_KEYS]
-    return lines.select("record_id", "area_id", *texts, iso_date(first_value("valid_from")).alias("valid_from"))
+    """The feed's key/value lists as one wide table of stop attributes."""
+    return feed.wide_table(Inputs(spark, data_dir).feed)
 
 
 def stop_feed_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the feed uses and how well each is filled, to notice changes of format."""
-    return (
-        each_entry(inputs.feed(spark, data_dir))
-        .groupBy(F.col("key").alias("entry_key"))
-        .agg(
-            F.count("*").alias("n_entries"),
-            F.count_if("first_of_key").alias("n_lines"),
-            F.count_distinct("area_id").alias("n_areas"),
-            F.count_if(F.isnull("value")).alias("n_null"),
-            F.count_distinct("value").alias("n_distinct"),
-            F.max(F.length("value")).alias("max_length"),
-        )
-    )
+    return feed.key_profile(Inputs(spark, data_dir).feed)
 
 
 def stops_positional_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's coordinates paired by read order, ignoring line ends, and which pairs then mix two lines.
-
-    One missing coordinate shifts all later pairs of its area. This shows what a consumer that pairs by
-    order gets wrong; ``stops_parse`` pairs within each line instead.
-    """
-    coordinates = each_entry(inputs.feed(spark, data_dir)).where(F.col("key").isin(LONGITUDE_KEY, LATITUDE_KEY))
-    numbered = in_order(coordinates.drop("first_of_key"), ["area_id"], ["record_id", "place"]).with_position("entry_no")
+    """The feed's coordinates paired by read order, to show where a reader that does so mixes two lines."""
+    return feed.positional_pairs(Inputs(spark, data_dir).feed)
 
-    def first_text(key: str) -> Column:
-        return F.min_by("value", F.when(F.col("key") == key, F.col("entry_no")))
 
-    return (
-        numbered.frame()
-        .groupBy("area_id", F.expr("entry_no div 2 AS pair_no"))
-        .agg(
-            F.min("record_id").alias("first_record_id"),
-            first_text(LONGITUDE_KEY).alias("longitude_text"),
-            first_text(LATITUDE_KEY).alias("latitude_text"),
-            F.expr("min(record_id) <> max(record_id) AS mixed"),
-        )
-    )
+def stop_feed_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed positions for lines spoilt by capitals, decimal commas, micro-degrees or swapped coordinates."""
+    inputs = Inputs(spark, data_dir)
+    return validation.stop_feed_repairs(inputs.feed, inputs.areas)

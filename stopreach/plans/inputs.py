@@ -1,72 +1,105 @@
-"""The cleaned inputs that the analyses share.
+"""The cleaned inputs that reports, jobs and streams share."""
 
-Areas stand alone everywhere: rows meet only if they have the same ``area_id``. Repeated points and
-repeated stops count each time.
-"""
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopreach.functions.colour import has_colour
+from stopreach.functions.colour import Legend, has_colour
 from stopreach.functions.geo import on_globe
-from stopreach.operators.balance import spread
 from stopreach.operators.feed import parse_stops
+from stopreach.operators.images import decode_images
 from stopreach.operators.points import usable_points
-from stopreach.operators.raster import classify_sheets
+from stopreach.operators.raster import Rasters
 from stopreach.operators.register import feed_states, update_states
-from stopreach.operators.scoring import score_points
-from stopreach.sources.tables import read_legend, read_table
-
-
-def areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "study_areas")
-
-
-def points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered points that have people and a position on the globe."""
-    return usable_points(read_table(spark, data_dir, "populated_points"))
-
-
-def scored_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points with their band counts, ``weight`` and ``score`` from all stops of their area."""
-    return score_points(points(spark, data_dir), stops(spark, data_dir))
-
-
-def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "stop_feed"), "record_id")
-
-
-def stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the stop feed that give a position."""
-    return parse_stops(feed(spark, data_dir))
-
-
-def sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The proposed stop sites that have a position on the globe."""
-    return read_table(spark, data_dir, "planned_stops").where(on_globe())
-
-
-def images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "map_images")
-
-
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pixel readings of the scanned sheets that have all three channels."""
-    return read_table(spark, data_dir, "map_pixels").where(has_colour())
-
-
-def inhabited_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions of the scanned sheets that have a density above 0."""
-    return classify_sheets(readings(spark, data_dir), read_legend(spark, data_dir), inhabited_only=True)
-
-
-def updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stop_updates")
-
-
-def stop_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All states that stops go through: the first from the feed, the others from the updates."""
-    return feed_states(stops(spark, data_dir)).union(update_states(updates(spark, data_dir)))
-
-
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+from stopreach.operators.scoring import pooled_scores
+from stopreach.operators.sheets import classify_sheets
+from stopreach.operators.surfaces import bin_scores
+from stopreach.sources import tables
+
+
+class Inputs:
+    """The tables of one data folder. Each is prepared when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+        self._read = partial(tables.read_table, spark, data_dir)
+
+    @cached_property
+    def areas(self) -> DataFrame:
+        """The study areas."""
+        return self._read("study_areas")
+
+    @cached_property
+    def legend(self) -> Legend:
+        """The colours of the density classes."""
+        return tables.read_legend(self._spark, tables.table_path(self._data_dir, "map_palette"))
+
+    @cached_property
+    def delivered_points(self) -> DataFrame:
+        """All populated points, faulty ones included."""
+        return self._read("populated_points", spread_by="point_id")
+
+    @cached_property
+    def points(self) -> DataFrame:
+        """The points that have people and a position on the globe."""
+        return usable_points(self.delivered_points)
+
+    @cached_property
+    def feed(self) -> DataFrame:
+        """The raw lines of the stop feed."""
+        return self._read("stop_feed", spread_by="record_id")
+
+    @cached_property
+    def stops(self) -> DataFrame:
+        """The lines of the stop feed that give a position."""
+        return parse_stops(self.feed)
+
+    @cached_property
+    def updates(self) -> DataFrame:
+        """The later changes to stops, as they were delivered."""
+        return self._read("stop_updates")
+
+    @cached_property
+    def stop_states(self) -> DataFrame:
+        """All states that stops go through: the first from the feed, the others from the updates."""
+        return feed_states(self.stops).union(update_states(self.updates))
+
+    @cached_property
+    def sites(self) -> DataFrame:
+        """The proposed stop sites that have a position on the globe."""
+        return self._read("planned_stops").where(on_globe())
+
+    @cached_property
+    def score_cells(self) -> DataFrame:
+        """The map cells that hold a score from the stops of a point's own grid cell."""
+        return bin_scores(pooled_scores(self.points, self.stops, self.areas), self.areas)
+
+    @cached_property
+    def map_files(self) -> DataFrame:
+        """The published files of the density maps, readable or not."""
+        return self._read("map_images", spread_by="image_id")
+
+    @cached_property
+    def map_tiles(self) -> DataFrame:
+        """The map files, decoded."""
+        return decode_images(self.map_files)
+
+    @cached_property
+    def readings(self) -> DataFrame:
+        """The pixel readings of the scanned sheets that have all three channels."""
+        return self._read("map_pixels").where(has_colour())
+
+    @cached_property
+    def sheets(self) -> Rasters:
+        """The scanned sheets, classified by the legend."""
+        return classify_sheets(self.readings, self.legend)
+
+    @cached_property
+    def colour_samples(self) -> DataFrame:
+        """The hand-classed colour samples that have all three channels."""
+        return self._read("pixel_labels").where(has_colour())
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        """The texts whose words are counted."""
+        return self._read("documents", spread_by="doc_id")

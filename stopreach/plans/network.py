@@ -1,66 +1,33 @@
-"""The stop network seen from its stops: load, importance, spacing and interchanges."""
+"""The stop network seen from its stops."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from stopreach.functions.arithmetic import sum_where, weighted_mean
-from stopreach.functions.bands import REACH_M, WALK_M
-from stopreach.operators.balance import join_lookup
-from stopreach.operators.components import link_stops
-from stopreach.operators.nearest import nearest, nearest_other
-from stopreach.operators.points import PLACE
-from stopreach.operators.proximity import join_within
-from stopreach.operators.register import STOP
-from stopreach.plans import inputs
-from stopreach.sources.scratch import stage
-
-INTERCHANGE_WALK_M = 100
+from stopreach.analyses import network
+from stopreach.plans.inputs import Inputs
 
 
 def stop_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stop's load: the points and people for whom it is the nearest stop, if under 2 km."""
-    stops = stage(inputs.stops(spark, data_dir).select("record_id", *PLACE))
-    loads = (
-        nearest(inputs.points(spark, data_dir), stops)
-        .where(F.col("distance_m") < REACH_M)
-        .groupBy(F.col("nearest_id").alias("record_id"))
-        .agg(
-            F.count("*").alias("n_points"),
-            F.sum("population").alias("population"),
-            weighted_mean("distance_m").alias("mean_distance_m"),
-            F.max("distance_m").alias("max_distance_m"),
-        )
-    )
-    return stops.select("record_id", "area_id").join(loads, "record_id", "left").fillna(0, ["n_points", "population"])
+    """Each stop's load: the people within two kilometres for whom it is the nearest stop."""
+    inputs = Inputs(spark, data_dir)
+    return network.stop_catchments(inputs.points, inputs.stops)
 
 
 def stop_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stop code, the people within walking distance, and those of them who have no other code."""
-    places = stage(inputs.stops(spark, data_dir).where("stop_code IS NOT NULL").select(*PLACE, "stop_code").distinct())
-    point = ["point_id", "area_id", "population"]
-    served = join_within(inputs.points(spark, data_dir), places, WALK_M).select(*point, "stop_code").distinct()
-    people = (
-        served.withColumn("n_codes", F.count("*").over(Window.partitionBy("point_id")))
-        .groupBy(*STOP)
-        .agg(
-            F.sum("population").alias("served_population"),
-            sum_where(F.col("n_codes") == 1, "population").alias("stranded_population"),
-        )
-    )
-    codes = places.select(*STOP).distinct()
-    return codes.join(people, list(STOP), "left").fillna(0, ["served_population", "stranded_population"])
+    """For each stop, how many people would be left with none within a kilometre if it alone closed."""
+    inputs = Inputs(spark, data_dir)
+    return network.stop_closure_impact(inputs.points, inputs.stops)
 
 
 def stop_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop's nearest stop with another code, which shows up double listings and isolated stops."""
-    stops = stage(inputs.stops(spark, data_dir).where("stop_code IS NOT NULL"))
-    neighbours = nearest_other(stops, "stop_code")
-    return neighbours.selectExpr("record_id", "area_id", "nearest_id AS neighbour_record_id", "distance_m")
+    return network.stop_spacing(Inputs(spark, data_dir).stops)
+
+
+def stop_interchanges(spark: SparkSession, data_dir: str, walk_m: float = 100) -> DataFrame:
+    """Stops grouped into interchanges by chains of short walks."""
+    return network.stop_interchanges(Inputs(spark, data_dir).stops, walk_m)
 
 
-def stop_interchanges(spark: SparkSession, data_dir: str, walk_m: float = INTERCHANGE_WALK_M) -> DataFrame:
-    """Stops grouped into interchanges by chains of short walks, each named by its lowest ``record_id``."""
-    linked = link_stops(inputs.stops(spark, data_dir).select("record_id", *PLACE), walk_m)
-    group = ["area_id", "component"]
-    interchanges = linked.groupBy(*group).agg(F.min("record_id").alias("interchange_id"), F.count("*").alias("n_stops"))
-    return join_lookup(linked, stage(interchanges), group).select("record_id", "area_id", "interchange_id", "n_stops")
+def stop_listing_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stops that the feed lists at several positions, and so counts several times, and how far those differ."""
+    return network.stop_listing_conflicts(Inputs(spark, data_dir).stops)

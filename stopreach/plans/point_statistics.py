@@ -1,92 +1,33 @@
-"""Plausibility figures for the delivered points."""
+"""Plausibility checks on the delivered points."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stopreach.functions.arithmetic import WIDE_INTEGER, gcd
-from stopreach.operators.balance import join_lookup
-from stopreach.plans import inputs
-from stopreach.sources.scratch import row_count, stage
-
-N_BINS = 10
+from stopreach.analyses import point_statistics, validation
+from stopreach.plans.inputs import Inputs
 
 
 def point_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The land that one point stands for, in every study area."""
-    counts = inputs.points(spark, data_dir).groupBy("area_id").count()
-    return (
-        inputs.areas(spark, data_dir)
-        .join(counts, "area_id", "left")
-        .selectExpr("area_id", "coalesce(count, 0) AS n_points", "land_area_m2 / count AS m2_per_point")
-    )
+    """The land that one populated point stands for, in every study area."""
+    inputs = Inputs(spark, data_dir)
+    return point_statistics.point_area(inputs.points, inputs.areas)
 
 
 def population_bins(spark: SparkSession, data_dir: str, unit: int = 5) -> DataFrame:
-    """Each area's points in ten fixed classes: one per density, where a unit of density is ``unit`` people.
-
-    Points with less than one unit count in the first class, and those with eleven or more in none.
-    """
-    points = inputs.points(spark, data_dir)
-    counts = points.groupBy("area_id").agg(F.expr(_bin_counts(f"greatest(population div {unit} - 1, 0)", "1L")))
-    return counts.select("area_id", F.posexplode("counts").alias("bin_no", "n_points"))
+    """Each area's points counted in ten fixed population classes, one for each density of the maps."""
+    return point_statistics.population_bins(Inputs(spark, data_dir).points, unit)
 
 
 def population_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's histogram of people per point, in ten bins of equal width. The last includes its upper edge."""
-    return (
-        equal_width_counts(inputs.points(spark, data_dir))
-        .select("*", F.posexplode("counts").alias("bin_no", "n_points"))
-        .selectExpr(
-            "area_id",
-            "bin_no",
-            f"low + bin_no * (high - low) / {N_BINS} AS lower_edge",
-            f"low + (bin_no + 1) * (high - low) / {N_BINS} AS upper_edge",
-            "n_points",
-        )
-    )
-
-
-def equal_width_counts(points: DataFrame) -> DataFrame:
-    """Per area, the ``counts`` of points in equal bins of population from ``low`` to ``high``.
-
-    Bins are found in integers, so that a population on an edge never falls on the wrong side. An area
-    with a single population gets a range of 1 around it.
-    """
-    position = f"CAST(population - least AS {WIDE_INTEGER}) * {N_BINS} div nullif(most - least, 0)"
-    bin_no = f"least(coalesce({position}, {N_BINS // 2}), {N_BINS - 1})"
-    margin = "IF(least = most, 0.5D, 0D)"
-    return (
-        _with_area_range(_value_counts(points))
-        .withColumn("bin_no", F.expr(bin_no))
-        .groupBy("area_id", "least", "most")
-        .agg(F.expr(_bin_counts("bin_no", "n_points")))
-        .selectExpr("area_id", f"least - {margin} AS low", f"most + {margin} AS high", "counts")
-    )
+    """Each area's histogram of people per point, in ten bins of equal width."""
+    return point_statistics.population_histogram(Inputs(spark, data_dir).points)
 
 
 def population_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The different populations in each area, as multiples of their greatest common divisor, its ``unit``."""
-    values = _value_counts(inputs.points(spark, data_dir))
-    # Each value is first reduced to a divisor of the area's least one. No bigint has more than 161,280
-    # divisors, which bounds the set that is collected.
-    units = (
-        _with_area_range(values)
-        .groupBy("area_id", "least")
-        .agg(F.collect_set(gcd(F.col("population"), F.col("least"))).alias("divisors"))
-        .select("area_id", F.aggregate("divisors", "least", gcd).alias("unit"))
-    )
-    with_unit = join_lookup(values, units, ["area_id"], at_most=row_count(values))
-    return with_unit.selectExpr("area_id", "population", "n_points", "unit", "population div unit AS multiple")
-
-
-def _value_counts(points: DataFrame) -> DataFrame:
-    return stage(points.groupBy("area_id", "population").agg(F.count("*").alias("n_points")))
-
-
-def _with_area_range(values: DataFrame) -> DataFrame:
-    ranges = values.groupBy("area_id").agg(F.min("population").alias("least"), F.max("population").alias("most"))
-    return join_lookup(values, ranges, ["area_id"], at_most=row_count(values))
+    """The different populations that points have in each area, to check its people per unit of density."""
+    return point_statistics.population_values(Inputs(spark, data_dir).points)
 
 
-def _bin_counts(bin_no: str, weight: str) -> str:
-    return "array(" + ", ".join(f"sum(IF({bin_no} = {n}, {weight}, 0))" for n in range(N_BINS)) + ") AS counts"
+def point_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed positions for points that were delivered in micro-degrees or with their coordinates swapped."""
+    inputs = Inputs(spark, data_dir)
+    return validation.point_repairs(inputs.delivered_points, inputs.areas)

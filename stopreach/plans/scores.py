@@ -1,57 +1,46 @@
 """Per-point measures of access to stops."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stopreach.functions import bands
+from stopreach.analyses import access
+from stopreach.functions.bands import BAND_COLUMNS
 from stopreach.functions.geo import register_distance_function
-from stopreach.operators import scoring
-from stopreach.operators.nearest import nearest
-from stopreach.operators.points import PLACE, stop_places
-from stopreach.operators.proximity import join_within, pair_distance_m
-from stopreach.operators.surroundings import Question, look_around
-from stopreach.plans import inputs
+from stopreach.operators import register, scoring
+from stopreach.plans.inputs import Inputs
 
 
 def point_stop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stop under 2 km from every point, with distance and band, for further analysis.
+    """Every stop within two kilometres of every point, with distance and band, for further analysis.
 
     Also lets the session's SQL call the same distance as ``haversine_m(lon1, lat1, lon2, lat2)``.
     """
     register_distance_function(spark)
-    stops = inputs.stops(spark, data_dir).select("record_id", *PLACE)
-    pairs = join_within(inputs.points(spark, data_dir), stops, bands.REACH_M)
-    pairs = pairs.select("point_id", "record_id", "area_id", pair_distance_m().alias("distance_m"))
-    return pairs.withColumn("band", bands.band_name(F.col("distance_m"), beyond=bands.BANDS[-1].name))
+    inputs = Inputs(spark, data_dir)
+    return access.point_stop_pairs(inputs.points, inputs.stops)
 
 
-def nearest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three nearest stops of every point, however far. Repeated stops take a rank each."""
-    points, stops = inputs.points(spark, data_dir), inputs.stops(spark, data_dir)
-    return nearest(points, stops, scoring.NEAREST_STOPS).selectExpr(
-        "point_id", "nearest_rank AS stop_rank", "area_id", "nearest_id AS record_id", "distance_m"
-    )
+def nearest_stops(spark: SparkSession, data_dir: str, k: int = scoring.NEAREST_STOPS) -> DataFrame:
+    """The three truly nearest stops of every point, however far and whatever their grid cell."""
+    inputs = Inputs(spark, data_dir)
+    return access.nearest_stops(inputs.points, inputs.stops, k)
 
 
 def access_score_unserved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each point's score from the stops in its own grid cell, keeping points whose cell has none."""
-    points, stops = inputs.points(spark, data_dir), inputs.stops(spark, data_dir)
-    return scoring.cell_scores(points, stops, inputs.areas(spark, data_dir))
+    """Each point's score from the stops in its own grid cell, keeping the points whose cell has none."""
+    inputs = Inputs(spark, data_dir)
+    return scoring.cell_scores(inputs.points, inputs.stops, inputs.areas)
 
 
-def floating_catchment_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each point's stops per thousand people, given that neighbours compete for the same stops.
+def access_score_as_of(spark: SparkSession, data_dir: str, day: str = "2025-04-01") -> DataFrame:
+    """Each point's score from the stops as they stood at 00:00 UTC on a past day, to reproduce old results."""
+    inputs = Inputs(spark, data_dir)
+    stops = register.standing_on(inputs.stop_states, [date.fromisoformat(day)])
+    return scoring.score_points(inputs.points, stops).select("point_id", "area_id", *BAND_COLUMNS, "score")
 
-    This is the two-step floating catchment method. First each stop is shared between all people within
-    walking distance of it; then each point adds up its shares of the stops within walking distance.
-    """
-    points = inputs.points(spark, data_dir)
-    shares = (
-        join_within(points, stop_places(inputs.stops(spark, data_dir)), bands.WALK_M)
-        .groupBy("area_id", F.col("to_longitude").alias("longitude"), F.col("to_latitude").alias("latitude"), "n_stops")
-        .agg((1000 * F.col("n_stops") / F.sum("population")).alias("share"))
-    )
-    question = Question((bands.WALK_M,), ("n_stops", "share"))
-    n_stops, share = map(F.col, question.totals)
-    answers = look_around(points.drop("population"), shares, question)
-    return answers.select("point_id", "area_id", n_stops.alias("n_stops"), share.alias("stops_per_thousand"))
+
+def floating_catchment_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's stops per thousand people, counting that neighbours compete for the same stops."""
+    inputs = Inputs(spark, data_dir)
+    return access.floating_catchment_access(inputs.points, inputs.stops)

@@ -3,71 +3,41 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stopreach.functions import grid
-from stopreach.functions.bands import REACH_M
-from stopreach.operators.points import PLACE, stop_places, with_area
-from stopreach.operators.proximity import join_within
-from stopreach.operators.scoring import on_scoring_grid
-from stopreach.plans import inputs
+from stopreach.analyses import scoring_grid
+from stopreach.functions.grid import SCORING_CELL_DEG, ScoringGrid
+from stopreach.plans.inputs import Inputs
 
 
 def grid_cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points, people and stops of every cell that holds a point or a stop."""
-    areas = inputs.areas(spark, data_dir)
-    points = on_scoring_grid(inputs.points(spark, data_dir), areas).select(*grid.CELL, "population")
-    stops = on_scoring_grid(inputs.stops(spark, data_dir), areas).select(*grid.CELL, "record_id")
-    return (
-        points.unionByName(stops, allowMissingColumns=True)
-        .groupBy(*grid.CELL)
-        .agg(
-            F.count("population").alias("n_points"),
-            F.expr("coalesce(sum(population), 0) AS population"),
-            F.count("record_id").alias("n_stops"),
-        )
-        .withColumn("people_per_stop", F.try_divide("population", "n_stops"))
-    )
+    """The points, people and stops of every cell of the scoring grid."""
+    inputs = Inputs(spark, data_dir)
+    return scoring_grid.cell_summary(inputs.points, inputs.stops, inputs.areas)
 
 
 def grid_neighbour_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells in or next to inhabited ones, where a stop could matter, with the people around each."""
-    points = on_scoring_grid(inputs.points(spark, data_dir), inputs.areas(spark, data_dir))
-    return (
-        points.groupBy(*grid.CELL)
-        .agg(F.sum("population").alias("population"))
-        .select("*", grid.each_offset(grid.block(1)))
-        .groupBy("area_id", F.expr("cell_x + dx AS cell_x"), F.expr("cell_y + dy AS cell_y"))
-        .agg(
-            F.expr("bool_or(dx = 0 AND dy = 0) AS inhabited"),
-            F.expr("int(count(*)) AS inhabited_cells"),
-            F.sum("population").alias("block_population"),
-        )
-    )
+    inputs = Inputs(spark, data_dir)
+    return scoring_grid.neighbour_cells(inputs.points, inputs.areas)
+
+
+def grid_nearest_stops(spark: SparkSession, data_dir: str, ring: int = 0) -> DataFrame:
+    """The three nearest stops in each point's grid cell, which explain the mean distance in its score."""
+    inputs = Inputs(spark, data_dir)
+    return scoring_grid.nearest_candidates(inputs.points, inputs.stops, inputs.areas, ScoringGrid(ring=ring))
 
 
 def grid_miss_audit(
     spark: SparkSession, data_dir: str, cell_sizes: Sequence[float] = (0.01, 0.025, 0.05, 0.1)
 ) -> DataFrame:
-    """Of each area's point-stop pairs within reach, how many share a cell or a ring, per cell size."""
-    areas = inputs.areas(spark, data_dir)
+    """How many nearby stops the scoring grid misses at several cell sizes, to choose its size and ring."""
+    inputs = Inputs(spark, data_dir)
+    return scoring_grid.miss_audit(inputs.points, inputs.stops, inputs.areas, cell_sizes)
 
-    def with_cells(rows: DataFrame, side: str) -> DataFrame:
-        cells = {
-            f"{side}_{name}_{n}": cell for n, size in enumerate(cell_sizes) for name, cell in grid.scoring_cell(size).items()
-        }
-        return with_area(rows, areas, "west", "south").withColumns(cells).drop("west", "south")
 
-    def pairs_within(n: int, ring: int) -> str:
-        close = " AND ".join(f"abs(point_cell_{axis}_{n} - stop_cell_{axis}_{n}) <= {ring}" for axis in "xy")
-        return f"sum(IF({close}, n_stops, 0))"
-
-    points = with_cells(inputs.points(spark, data_dir).select("point_id", *PLACE), "point")
-    places = with_cells(stop_places(inputs.stops(spark, data_dir)), "stop")
-    audits = ", ".join(
-        f"named_struct('cell_size', {size!r}D, 'near_pairs', coalesce(sum(n_stops), 0),"
-        f" 'same_cell_pairs', {pairs_within(n, 0)}, 'ring_pairs', {pairs_within(n, 1)})"
-        for n, size in enumerate(cell_sizes)
-    )
-    per_area = join_within(points, places, REACH_M, "left").groupBy("area_id").agg(F.expr(f"array({audits}) AS audits"))
-    return per_area.select("area_id", F.inline("audits"))
+def grid_score_loss(
+    spark: SparkSession, data_dir: str, cell_size: float = SCORING_CELL_DEG, ring: int = 0
+) -> DataFrame:
+    """How many people of each area get too low a score because the grid hides nearby stops from them."""
+    inputs = Inputs(spark, data_dir)
+    return scoring_grid.score_loss(inputs.points, inputs.stops, inputs.areas, ScoringGrid(cell_size, ring))

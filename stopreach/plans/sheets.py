@@ -1,69 +1,52 @@
 """Scanned density sheets, which arrive as one row per pixel reading and may be of any size."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stopreach.functions import colour
+from stopreach.analyses import sheets
+from stopreach.models.palettes import learn_palettes
 from stopreach.operators import raster
-from stopreach.operators.clustering import learn_colours
-from stopreach.operators.components import grid_regions
-from stopreach.plans import inputs
-from stopreach.sources.scratch import stage
-from stopreach.sources.tables import read_legend
+from stopreach.plans.inputs import Inputs
 
 
 def palette_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every position of the sheets with the density class of its nearest legend colour."""
-    return raster.classify_sheets(inputs.readings(spark, data_dir), read_legend(spark, data_dir))
+    """Every pixel of the sheets with the density class of its nearest legend colour."""
+    return Inputs(spark, data_dir).sheets.pixels()
 
 
 def palette_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each sheet's colours lie from the legend, per density class, to find faded or noisy scans."""
-    legend = read_legend(spark, data_dir)
-    return (
-        inputs.readings(spark, data_dir)
-        .select("area_id", colour.nearest_density(legend).alias("density"), colour.legend_error(legend).alias("error"))
-        .groupBy("area_id", "density")
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.expr("count_if(error = 0) AS n_exact"),
-            F.avg("error").alias("mean_error"),
-            F.max("error").alias("max_error"),
-        )
-    )
+    """How far each sheet's colours lie from the legend, to find faded or noisy scans."""
+    inputs = Inputs(spark, data_dir)
+    return sheets.palette_fit(inputs.readings, inputs.legend)
 
 
 def palette_learn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colours that each sheet really uses, for scans that have faded away from the legend."""
-    return learn_colours(inputs.readings(spark, data_dir), read_legend(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return learn_palettes(inputs.readings, inputs.legend)
 
 
 def distinct_colours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of different colours on each sheet to about 2%, a quick sign of lossy scanning."""
-    estimate = F.approx_count_distinct(colour.packed_colour(), rsd=0.02)
-    return inputs.readings(spark, data_dir).groupBy("area_id").agg(F.count("*").alias("n_readings"), estimate.alias("n_colours"))
+    """The rough number of different colours on each sheet, a quick sign of lossy scanning."""
+    return sheets.distinct_colours(Inputs(spark, data_dir).readings)
 
 
 def raster_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet without its blank rows and columns, interior ones too, and renumbered."""
-    trimmed = raster.trim(stage(palette_classify(spark, data_dir)), ["area_id"])
-    return trimmed.select(*raster.POSITION, "new_row", "new_col", "density", "height", "width")
+    return raster.trim(Inputs(spark, data_dir).sheets)
 
 
 def raster_georeference_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inhabited pixels placed on the globe. Only blank margins are cut, so empty land inside keeps its room."""
-    pixels = stage(inputs.inhabited_pixels(spark, data_dir))
-    return raster.georeference_within_margins(pixels, inputs.areas(spark, data_dir))
+    """The inhabited pixels placed on the globe, cutting only blank margins so that empty land inside keeps its room."""
+    inputs = Inputs(spark, data_dir)
+    return raster.georeference_within_margins(inputs.sheets, inputs.areas)
 
 
 def population_apportion_conserving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's people spread over its sheet in whole numbers that add up exactly to its total."""
-    return raster.apportion_exactly(stage(inputs.inhabited_pixels(spark, data_dir)), inputs.areas(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return raster.apportion_exactly(inputs.sheets, inputs.areas)
 
 
 def settlement_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patches of inhabited pixels that share sides, each named by its first pixel in reading order."""
-    cells = inputs.inhabited_pixels(spark, data_dir).withColumnsRenamed({"pixel_row": "cell_x", "pixel_col": "cell_y"})
-    return grid_regions(cells, ["density"], corners=False).selectExpr(
-        "area_id", "cell_x AS first_row", "cell_y AS first_col", "n_cells AS n_pixels", "density AS density_sum"
-    )
+    """The connected patches of inhabited land on each sheet."""
+    return sheets.settlement_patches(Inputs(spark, data_dir).sheets)

@@ -1,85 +1,30 @@
 """Where new stops and hubs would help most."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stopreach.functions.arithmetic import sum_where
-from stopreach.functions.bands import WALK_M
-from stopreach.functions.geo import inside_box
-from stopreach.operators import clustering
-from stopreach.operators.balance import join_lookup
-from stopreach.operators.ordered import in_order
-from stopreach.operators.points import BOX, PLACE, uncovered, with_area, with_coverage
-from stopreach.operators.proximity import join_within
-from stopreach.plans import inputs
-from stopreach.sources.scratch import row_count, stage
+from stopreach.analyses import siting
+from stopreach.plans.inputs import Inputs
 
 
 def planned_stop_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed sites, each judged alone, ranked by the people they would newly bring within walking distance."""
-    sites = inputs.sites(spark, data_dir)
-    points = stage(with_coverage(inputs.points(spark, data_dir), inputs.stops(spark, data_dir)))
-    places = stage(sites.select(*PLACE).distinct())
-    people = (
-        join_within(points, places, WALK_M)
-        .groupBy("area_id", F.col("to_longitude").alias("longitude"), F.col("to_latitude").alias("latitude"))
-        .agg(
-            F.sum("population").alias("reached_population"),
-            sum_where(~F.col("covered"), "population").alias("gained_population"),
-        )
-    )
-    judged = (
-        join_lookup(sites, people, PLACE, "left", at_most=row_count(places))
-        .fillna(0, ["reached_population", "gained_population"])
-        .withColumn("falling", -F.col("gained_population"))
-    )
-    ranked = in_order(judged, ["area_id"], ["falling", "site_id"]).with_position("better").frame()
-    return ranked.selectExpr("site_id", "area_id", "reached_population", "gained_population", "int(better + 1) AS site_rank")
+    """The proposed sites, ranked by the people that each would newly bring within a kilometre of a stop."""
+    inputs = Inputs(spark, data_dir)
+    return siting.planned_stop_gain(inputs.points, inputs.stops, inputs.sites)
 
 
 def greedy_stop_siting(spark: SparkSession, data_dir: str, n_sites: int = 5) -> DataFrame:
-    """Up to ``n_sites`` proposed sites per area, each in turn the one that covers the most uncovered people.
-
-    All areas choose at the same time. Ties go to the lowest ``site_id``, so of several sites at one
-    position only that one takes part.
-    """
-    sites = inputs.sites(spark, data_dir).groupBy(*PLACE).agg(F.min("site_id").alias("site_id"))
-    points = stage(uncovered(inputs.points(spark, data_dir), inputs.stops(spark, data_dir)))
-    offers = stage(join_within(points, sites, WALK_M).select("area_id", "site_id", "point_id", "population"))
-
-    chosen = latest = _best_sites(offers, 1)
-    for turn in range(2, n_sites + 1):
-        if not row_count(latest):
-            break
-        served = join_lookup(offers, latest.select("site_id"), ["site_id"], "semi", at_most=row_count(latest))
-        offers = stage(offers.join(served.select("point_id"), "point_id", "anti"))
-        latest = _best_sites(offers, turn)
-        chosen = chosen.union(latest)
-    return chosen
-
-
-def _best_sites(offers: DataFrame, turn: int) -> DataFrame:
-    gains = offers.groupBy("area_id", "site_id").agg(F.sum("population").alias("gain"))
-    best = gains.groupBy("area_id").agg(
-        F.expr("min_by(site_id, struct(-gain, site_id)) AS site_id"), F.max("gain").alias("gained_population")
-    )
-    return stage(best.select("area_id", F.lit(turn).alias("round_no"), "site_id", "gained_population"))
+    """Up to five of each area's proposed sites, each in turn the one that covers the most people still uncovered."""
+    inputs = Inputs(spark, data_dir)
+    return siting.greedy_stop_siting(inputs.points, inputs.stops, inputs.sites, n_sites)
 
 
 def hub_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people inside each area's box clustered into up to four districts, with a hub for each, west first."""
-    hubs = clustering.place_hubs(_points_in_box(spark, data_dir))
-    return hubs.withColumn("hub_no", F.col("hub_no") + 1)
+    """Each area's people clustered into four service districts, with a proposed hub for each."""
+    inputs = Inputs(spark, data_dir)
+    return siting.hub_sites(inputs.points, inputs.areas)
 
 
 def population_median_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place for each area's main interchange: closest on average to the people inside its box."""
-    middles = inputs.areas(spark, data_dir).selectExpr(
-        "area_id", "(west + east) / 2 AS centre_longitude", "(south + north) / 2 AS centre_latitude"
-    )
-    return clustering.median_centres(_points_in_box(spark, data_dir), middles)
-
-
-def _points_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    boxed = with_area(inputs.points(spark, data_dir), inputs.areas(spark, data_dir), *BOX)
-    return stage(boxed.where(inside_box()).drop(*BOX))
+    """The place for each area's main interchange: the one closest to its people on average."""
+    inputs = Inputs(spark, data_dir)
+    return siting.population_median_centre(inputs.points, inputs.areas)

@@ -1,38 +1,24 @@
-"""Map surfaces that are returned without being published."""
+"""Map surfaces and their legends."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stopreach.functions import grid
+from stopreach.analyses import access
+from stopreach.functions.grid import NEIGHBOURHOOD_DEG
 from stopreach.operators import surfaces
-from stopreach.operators.nearest import nearest
-from stopreach.operators.points import PLACE
-from stopreach.operators.scoring import pooled_scores
-from stopreach.plans import inputs
-from stopreach.sources.scratch import stage
-
-
-def occupied_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map cells that hold a same-cell score, computed straight from the input tables."""
-    areas = inputs.areas(spark, data_dir)
-    scores = pooled_scores(inputs.points(spark, data_dir), inputs.stops(spark, data_dir), areas)
-    return surfaces.bin_scores(scores, areas)
+from stopreach.plans.inputs import Inputs
 
 
 def score_map_legends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten evenly spaced colour-bar ticks, with their labels, of each score map and distance map."""
-    ranges = surfaces.layer_ranges(occupied_cells(spark, data_dir))
-    return surfaces.with_ticks(ranges).select(*surfaces.LAYER, F.inline("ticks"))
+    return surfaces.legends(Inputs(spark, data_dir).score_cells)
 
 
-def surface_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def surface_gap_fill(spark: SparkSession, data_dir: str, radius: int = 2) -> DataFrame:
     """The score maps with small holes filled from nearby cells, so that no data stops looking like a score of 0."""
-    return surfaces.fill_gaps(occupied_cells(spark, data_dir))
+    return surfaces.fill_gaps(Inputs(spark, data_dir).score_cells, radius)
 
 
-def stop_distance_surface(spark: SparkSession, data_dir: str, cell_size: float = grid.NEIGHBOURHOOD_DEG) -> DataFrame:
-    """The nearest stop and its distance for every cell of each area's box, inhabited or not."""
-    stops = stage(inputs.stops(spark, data_dir).select("record_id", *PLACE))
-    served_areas = inputs.areas(spark, data_dir).join(stops.select("area_id").distinct(), "area_id", "semi")
-    centres = surfaces.cell_centres(served_areas, cell_size)
-    return nearest(centres, stops).selectExpr(*grid.MAP_CELL, "nearest_id AS record_id", "distance_m")
+def stop_distance_surface(spark: SparkSession, data_dir: str, cell_size: float = NEIGHBOURHOOD_DEG) -> DataFrame:
+    """The distance to the nearest stop over each area's whole box, inhabited or not."""
+    inputs = Inputs(spark, data_dir)
+    return access.stop_distance_surface(inputs.areas, inputs.stops, cell_size)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stopreach.operators.words import heavy_words
-from stopreach.plans import inputs
+from stopreach.plans.inputs import Inputs
 
 
-def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_words(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
     """The words that make up at least a thousandth of all text, found without counting the whole vocabulary."""
-    return heavy_words(inputs.documents(spark, data_dir))
+    return heavy_words(Inputs(spark, data_dir).documents, one_in)

@@ -9,4 +9,5 @@ def open_session(job: str) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

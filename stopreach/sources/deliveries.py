@@ -4,43 +4,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Everything belongs to this area when a job is run for a single box.
-SINGLE_AREA_ID = 1
+from stopreach.session import shuffle_partitions
+from stopreach.sources import schemas
+from stopreach.sources.tables import read_json_lines, spread_if_small
 
 _NUMBERED_NAME = r"^(-?[0-9]+)_(-?[0-9]+)[_.]"
 
 
 def read_image_files(spark: SparkSession, path: str, area_id: int | None = None) -> DataFrame:
-    """All files at or under ``path`` as map images, published when they were last modified.
+    """All files at or under ``path`` as rows of ``map_images``, published when they were last modified.
 
-    Files are named ``<area_id>_<image_id>_<anything>``. For other names the image id is a hash of the
-    path and the area is unknown. ``area_id`` puts all files in that area, whatever their names.
+    Files are named ``<area_id>_<image_id>.png`` or ``<area_id>_<image_id>_<anything>``. For other names the
+    image id is a hash of the path and the area is unknown. ``area_id`` puts all files in that area, whatever
+    their names.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    location = F.regexp_replace("path", "^([a-z0-9]+):///", "$1:/")
-    contents = found.select(F.col("_metadata.file_path").alias("path"), "modificationTime", "content")
-    contents = contents.withColumn("path", location)
-    # The source lists empty files but gives no row for them, and they have to be reported too.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
-    empty = listed.withColumn("path", location).join(contents.select("path").hint("merge"), "path", "anti")
-    every_file = contents.unionByName(empty, allowMissingColumns=True)
-
     name = F.substring_index("path", "/", -1)
-    named_area, named_image = (F.regexp_extract(name, _NUMBERED_NAME, part).try_cast("long") for part in (1, 2))
-    return every_file.select(
-        (F.coalesce(named_image, F.xxhash64("path")) if area_id is None else F.xxhash64("path")).alias("image_id"),
-        (named_area if area_id is None else F.lit(area_id).cast("long")).alias("area_id"),
+    image, area = F.xxhash64("path"), F.lit(area_id).cast("long")
+    if area_id is None:
+        area, named_image = (F.regexp_extract(name, _NUMBERED_NAME, part).try_cast("long") for part in (1, 2))
+        image = F.coalesce(named_image, image)
+    images = _every_file(spark, path).select(
+        image.alias("image_id"),
+        area.alias("area_id"),
         name.alias("file_name"),
         F.col("modificationTime").alias("published_at"),
         F.col("content").alias("image_bytes"),
     )
+    # Spark packs the largest files into the first tasks and starts a task for every few small ones.
+    return images.repartition(shuffle_partitions(spark), "image_id")
 
 
-def read_raw_feed(spark: SparkSession, path: str, area_id: int) -> DataFrame:
-    """One area's stop list as it is published: text files with one payload per line."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("record_id"),
-        F.lit(area_id).cast("long").alias("area_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("payload"),
-    )
+def read_points(spark: SparkSession, path: str, area_id: int | None = None) -> DataFrame:
+    """Rows of ``populated_points`` from JSON lines. ``area_id`` puts them all in that area."""
+    return in_area(read_json_lines(spark, path, schemas.TABLES["populated_points"]), area_id)
+
+
+def read_feed(spark: SparkSession, path: str, area_id: int | None = None) -> DataFrame:
+    """Rows of ``stop_feed`` from JSON lines or, given an ``area_id``, from that area's list of one payload per line."""
+    if area_id is None:
+        lines = read_json_lines(spark, path, schemas.TABLES["stop_feed"])
+    else:
+        lines = spark.read.text(path).select(
+            F.monotonically_increasing_id().alias("record_id"),
+            F.lit(area_id).cast("long").alias("area_id"),
+            F.col("_metadata.file_modification_time").alias("fetched_at"),
+            F.col("value").alias("payload"),
+        )
+    return spread_if_small(lines, path, "record_id")
+
+
+def in_area(rows: DataFrame, area_id: int | None) -> DataFrame:
+    """Put all rows in the given area, or leave them in their own if it is None."""
+    return rows if area_id is None else rows.withColumn("area_id", F.lit(area_id).cast("long"))
+
+
+def _every_file(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's binary source gives no row for an empty file. Those are added from its listing, to be reported too."""
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    # The listing spells a path without a host as scheme:///..., and the rows spell it as scheme:/...
+    spelt_alike = F.regexp_replace("path", "^([a-z0-9]+):///", "$1:/")
+    read = source.selectExpr("_metadata.file_path AS path", "modificationTime", "content")
+    listed = spark.createDataFrame(pa.table({"path": pa.array(source.inputFiles(), pa.string())}))
+    read, listed = read.withColumn("path", spelt_alike), listed.withColumn("path", spelt_alike)
+    empty = listed.join(read.select("path").hint("merge"), "path", "anti")
+    return read.unionByName(empty, allowMissingColumns=True)

@@ -1,25 +1,31 @@
-"""The few file-system calls that the DataFrame API lacks, for any file system Spark can reach."""
+"""The few file-system calls that the DataFrame API lacks, for any file system that Spark can reach."""
 
-from urllib.parse import unquote
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """Bytes in a file, given its URI as ``DataFrame.inputFiles`` lists it."""
-    file_system, location = locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
+def smaller_than(spark: SparkSession, pattern: str, n_bytes: int) -> bool:
+    """Whether the files at or under a path or pattern hold fewer than ``n_bytes`` in all."""
+    file_system, location = locate(spark, pattern)
+    for match in file_system.globStatus(location) or []:
+        n_bytes -= file_system.getContentSummary(match.getPath()).getLength()
+        if n_bytes <= 0:
+            return False
+    return True
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
@@ -28,23 +34,17 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """The text of a small file written by ``write_note``; empty if there is none."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Record a job's progress in a small text file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, such as a job's progress or a model's quality, in place of an earlier one."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()

@@ -1,19 +1,29 @@
-"""Write named files from tasks, which Spark's own writers cannot do."""
+"""Write files with names of our own choosing from the executors, which Spark's writers cannot do."""
 
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
+from stopreach.sources import files
 
-def put_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    """Store each row's ``content`` under its ``name``, and pass the names on.
+
+def write_files(rows: DataFrame, folder: str) -> None:
+    """Store each row's ``content`` as the file ``name``, a path within ``folder``, in place of an earlier one.
 
     A file takes its name only once it is complete, so a task that is lost or run twice does no harm.
     """
+    put = partial(_put_files, folder_uri=files.full_uri(rows.sparkSession, folder))
+    written = rows.selectExpr("name", "binary(content) AS content").mapInArrow(put, "name string")
+    written.write.format("noop").mode("append").save()
+
+
+def _put_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
     file_system, folder = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
     for batch in batches:
         for name, content in zip(batch["name"], batch["content"]):

@@ -1,10 +1,7 @@
-"""Ways to publish a result."""
+"""Ways to publish a result. Each can be repeated without doubling rows."""
 
-from functools import partial
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from stopreach.kernels.storage import put_files
 from stopreach.sources import files
 
 
@@ -20,21 +17,14 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").json(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read JSON lines. What does not fit the schema becomes null instead of failing the job."""
-    return spark.read.schema(schema).json(path)
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a stream's batch to a table as a partition of its own, which it replaces if it comes again."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
 def append_missing(rows: DataFrame, path: str, key: str) -> None:
-    """Append the rows whose unique ``key`` the table does not hold yet, so that a load can be repeated."""
+    """Append the rows whose unique ``key`` the table does not hold yet."""
     spark = rows.sparkSession
     if files.exists(spark, path):
         rows = rows.join(spark.read.schema(rows.schema).parquet(path), key, "anti").select(*rows.columns)
     rows.write.mode("append").parquet(path)
-
-
-def write_files(rows: DataFrame, folder: str) -> None:
-    """Have the executors store each row's ``content`` as the file ``name``, a path within ``folder``."""
-    put = partial(put_files, folder_uri=files.full_uri(rows.sparkSession, folder))
-    written = rows.selectExpr("name", "binary(content) AS content").mapInArrow(put, "name string")
-    written.write.format("noop").mode("append").save()

@@ -1,32 +1,70 @@
-"""The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder."""
+"""Read tables, always with a declared schema. The inputs are named ``<table>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopreach.functions.colour import Legend, LegendColour
-from stopreach.sources import schemas
+from stopreach.functions.colour import MAX_LEGEND_COLOURS, Legend, LegendColour
+from stopreach.sources import files, schemas
 
-MAX_LEGEND_COLOURS = 256
 # A backlog is worked off in batches of this size, which also bounds any hot key within a batch.
 STREAM_BATCH_BYTES = 8 * 1024**3
 
+# By default Spark does not cut files into smaller parts than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream of its files, including those that are added later."""
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """One of the input tables in ``schemas.TABLES``. See ``spread_if_small`` for ``spread_by``."""
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(path)
+    return spread_if_small(rows, path, spread_by) if spread_by else rows
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """Like ``read_table``, but as a stream of the table's files, including those that are added later."""
     reader = spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
     # Files may be moved in long after they were written, so none is skipped for its age.
     reader = reader.option("maxFileAge", "36500d")
     # The file source takes a plain path only for a folder; a pattern also matches a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return spread_if_small(rows, table_path(data_dir, name), spread_by) if spread_by else rows
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read JSON lines. What does not fit the schema becomes null instead of failing the job."""
+    return spark.read.schema(schema).json(path)
+
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows that ``sinks.append_batch`` has added at ``path``, which may be none."""
+    if not files.exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).drop("batch")
 
-def read_legend(spark: SparkSession, data_dir: str) -> Legend:
-    """The legend as plain values, from which classifying expressions are built."""
-    palette = read_table(spark, data_dir, "map_palette").select(*LegendColour._fields)
-    colours = palette.take(MAX_LEGEND_COLOURS + 1)
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def read_legend(spark: SparkSession, path: str) -> Legend:
+    """The colours of a ``map_palette`` table as plain values, from which classifying expressions are built."""
+    palette = spark.read.schema(schemas.TABLES["map_palette"]).parquet(path)
+    colours = palette.select(*LegendColour._fields).take(MAX_LEGEND_COLOURS + 1)
     if not 0 < len(colours) <= MAX_LEGEND_COLOURS:
         raise ValueError(f"A legend needs 1 to {MAX_LEGEND_COLOURS} colours.")
     return [LegendColour(*colour) for colour in colours]
+
+
+def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal the rows read from ``path`` to all cores if its files are too small for Spark to split that far.
+
+    Larger inputs are not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if files.smaller_than(spark, path, cores * _SMALLEST_SPLIT_BYTES) else rows

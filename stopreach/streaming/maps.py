@@ -2,39 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopreach.operators import images
-from stopreach.operators.balance import join_lookup
-from stopreach.plans import inputs
+from stopreach.operators import images, raster
+from stopreach.operators.joins import join_lookup
+from stopreach.operators.stored_table import StoredTable
+from stopreach.plans.inputs import Inputs
 from stopreach.sources import schemas, sinks
 from stopreach.sources.scratch import new_folder, stage
-from stopreach.sources.stored_table import StoredTable
-from stopreach.sources.tables import read_legend, stream_table
+from stopreach.sources.tables import stream_table
 from stopreach.streaming.runner import run_stream
 
+_POINT_COLUMNS = ("area_id", "grid_row", "grid_col", "image_id", "population", "longitude", "latitude")
+
 
 def stream_image_points(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep in ``<output>/current_points`` the points of each area's newest readable map.
+    """Keep the points of each area's newest readable map in ``<output>/current_points`` as map files arrive.
 
     ``<output>/current_maps`` says which map that is, also where it gives no points, so that an older
     edition arriving late changes nothing. Files that cannot be read are listed in ``<output>/unreadable``.
     """
-    output = output or new_folder(spark, "stream")
-    legend, areas = read_legend(spark, data_dir), inputs.areas(spark, data_dir)
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "stream")
+    legend, areas = inputs.legend, inputs.areas
     current_maps = StoredTable(spark, f"{output}/current_maps", schemas.EDITIONS, ["area_id"])
     current_points = StoredTable(spark, f"{output}/current_points", schemas.MAP_POINTS, ["area_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tiles = images.decode_images(batch)
-        sinks.write_table(images.unreadable_files(tiles), f"{output}/unreadable/batch={batch_id}")
+        sinks.append_batch(images.unreadable_files(tiles), f"{output}/unreadable", batch_id)
         known = current_maps.read_buckets_of(batch)
         arrived = images.readable_files(tiles).select(*known.columns)
         # A map that is already current wins again, so a batch that was cut short is redone in full.
         winners = stage(images.newest_editions(known.union(arrived)).join(arrived, "image_id", "semi"))
-        new_tiles = join_lookup(tiles, winners, ["image_id"], "semi")
-        current_points.replace(winners.select("area_id"), images.map_points(new_tiles, legend, areas))
+        new_maps = images.classify_images(join_lookup(tiles, winners, ["image_id"], "semi"), legend)
+        current_points.replace(winners, ["area_id"], raster.to_points(new_maps, areas))
         current_maps.upsert(winners, ["area_id"])
 
-    run_stream(stream_table(spark, data_dir, "map_images"), handle, f"{output}/checkpoints/current_points", every)
-    return current_points.read().select("area_id", "grid_row", "grid_col", "image_id", "population", "longitude", "latitude")
+    arriving = stream_table(spark, data_dir, "map_images", spread_by="image_id")
+    run_stream(arriving, handle, f"{output}/checkpoints/current_points", every)
+    return current_points.read().select(*_POINT_COLUMNS)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from stopreach.functions import grid
 from stopreach.functions.bands import BAND_COLUMNS
+from stopreach.operators.joins import join_stream_lookup
 from stopreach.operators.points import BOX, stop_places, usable_points
 from stopreach.operators.scoring import score_against_places
+from stopreach.operators.stored_table import StoredTable
 from stopreach.operators.surfaces import within_map
-from stopreach.plans import inputs
-from stopreach.sources import files, sinks
+from stopreach.plans.inputs import Inputs
+from stopreach.sources import sinks
 from stopreach.sources.scratch import new_folder, stage
-from stopreach.sources.stored_table import StoredTable
-from stopreach.sources.tables import stream_table
+from stopreach.sources.tables import read_batches, stream_table
 from stopreach.streaming.runner import run_stream
 
 _SCORE_COLUMNS = ("point_id", "area_id", *BAND_COLUMNS, "score")
@@ -22,35 +23,27 @@ _SURFACE = "area_id bigint, map_row int, map_col int, n_points bigint, populatio
 def stream_point_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Score points against the standing stop list as they arrive, into ``<output>/arrived_scores``.
-
-    Each batch has a partition of its own, which it replaces if it comes again.
-    """
-    output = output or new_folder(spark, "stream")
-    path = f"{output}/arrived_scores"
-    places = stage(stop_places(inputs.stops(spark, data_dir)))
+    """Score points against the standing stop list as they arrive, and add them to ``<output>/arrived_scores``."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "stream")
+    places, path = stage(stop_places(inputs.stops)), f"{output}/arrived_scores"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scores = score_against_places(batch, places)
-        sinks.write_table(scores.select(*_SCORE_COLUMNS), f"{path}/batch={batch_id}")
+        sinks.append_batch(score_against_places(batch, places).select(*_SCORE_COLUMNS), path, batch_id)
 
     arriving = usable_points(stream_table(spark, data_dir, "populated_points"))
     run_stream(arriving, handle, f"{output}/checkpoints/arrived_scores", every)
-    schema = ", ".join(f"{name} bigint" for name in _SCORE_COLUMNS)
-    if not files.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*_SCORE_COLUMNS)
+    return read_batches(spark, path, ", ".join(f"{name} bigint" for name in _SCORE_COLUMNS))
 
 
 def stream_population_surface(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the points and people per map cell up to date in ``<output>/population_surface``."""
-    output = output or new_folder(spark, "stream")
+    """Keep the points and people per map cell up to date in ``<output>/population_surface`` as points arrive."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "stream")
     table = StoredTable(spark, f"{output}/population_surface", _SURFACE, ["area_id"])
     arriving = usable_points(stream_table(spark, data_dir, "populated_points"))
     cells = (
-        within_map(arriving.join(inputs.areas(spark, data_dir).select("area_id", *BOX), "area_id"))
+        within_map(join_stream_lookup(arriving, inputs.areas.select("area_id", *BOX), ["area_id"]))
         .groupBy(*grid.MAP_CELL)
         .agg(F.count("*").alias("n_points"), F.sum("population").alias("population"))
     )

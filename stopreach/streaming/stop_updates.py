@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from stopreach.jobs.register import merge_states, open_register
 from stopreach.operators import register
-from stopreach.operators.balance import join_lookup
-from stopreach.sources.scratch import new_folder, row_count
-from stopreach.sources.stored_table import StoredTable
-from stopreach.sources.tables import stream_table
+from stopreach.operators.joins import join_lookup
+from stopreach.operators.stored_table import StoredTable
+from stopreach.sources import sinks
+from stopreach.sources.scratch import new_folder, stage
+from stopreach.sources.tables import read_batches, stream_table
 from stopreach.streaming.runner import run_stream
 
 LATE_AFTER_SECONDS = 3600
@@ -21,7 +22,7 @@ _JUMPS = "update_id bigint, area_id bigint, stop_code string, previous_update_id
 def stream_stop_register(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Hold each stop's latest state, removed ones included, in ``<output>/register``."""
+    """Hold each stop's latest state, removed ones included, in ``<output>/register`` as updates arrive."""
     output = output or new_folder(spark, "stream")
     table = open_register(spark, output)
     states = register.update_states(stream_table(spark, data_dir, "stop_updates"))
@@ -32,7 +33,7 @@ def stream_stop_register(
 def stream_update_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep updates, closures and late messages per area and UTC day in ``<output>/update_counts``, each once."""
+    """Count updates, closures and late messages per area and UTC day, each once, in ``<output>/update_counts``."""
     output = output or new_folder(spark, "stream")
     table = StoredTable(spark, f"{output}/update_counts", _COUNTS, ["change_date"])
     counts = (
@@ -47,7 +48,11 @@ def stream_update_counts(
         )
         .dropDuplicates(["update_id"])
         .groupBy("area_id", "change_date")
-        .agg(F.count("*").alias("n_updates"), F.count_if("removed").alias("n_removed"), F.count_if("late").alias("n_late"))
+        .agg(
+            F.count("*").alias("n_updates"),
+            F.count_if("removed").alias("n_removed"),
+            F.count_if("late").alias("n_late"),
+        )
     )
     keys = ["area_id", "change_date"]
     run_stream(counts, lambda batch, _: table.upsert(batch, keys), f"{output}/checkpoints/update_counts", every)
@@ -59,19 +64,19 @@ def stream_stop_jumps(
 ) -> DataFrame:
     """Keep the updates that move a stop by a kilometre or more, likely errors, in ``<output>/jumps``.
 
-    A late update can fall between any two earlier ones, so all moves are kept. They lie in the table
-    ``<output>/moves`` and not in the stream's state, where one busy stop would grow without bound in
-    one task. Each batch works out the jumps of the stops that it touches afresh.
+    A late update can fall between any two earlier ones, so all moves are kept. They are appended to
+    ``<output>/moves`` and not held in the stream's state, where one busy stop would grow without bound
+    in one task. Each batch works out the jumps of the stops that it touches afresh.
     """
     output = output or new_folder(spark, "stream")
-    moves = StoredTable(spark, f"{output}/moves", register.STATE_SCHEMA, register.STOP)
     jumps = StoredTable(spark, f"{output}/jumps", _JUMPS, register.STOP)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        moves.merge(batch, lambda stored: stored.unionByName(batch).distinct())
-        stops = batch.select(*register.STOP).distinct()
-        their_moves = join_lookup(moves.read_buckets_of(batch), stops, register.STOP, "semi", at_most=row_count(batch))
-        jumps.replace(stops, register.jumps(their_moves, JUMP_M))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch, f"{output}/moves", batch_id)
+        stops = stage(batch.select(*register.STOP).distinct())
+        all_moves = read_batches(spark, f"{output}/moves", register.STATE_SCHEMA)
+        their_moves = join_lookup(all_moves, stops, register.STOP, "semi").distinct()
+        jumps.replace(stops, register.STOP, register.jumps(their_moves, JUMP_M))
 
     arriving = register.update_states(stream_table(spark, data_dir, "stop_updates")).where("NOT removed")
     run_stream(arriving, handle, f"{output}/checkpoints/jumps", every)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopreach.operators.stored_table import StoredTable
 from stopreach.operators.words import count_words
 from stopreach.sources.scratch import new_folder
-from stopreach.sources.stored_table import StoredTable
 from stopreach.sources.tables import stream_table
 from stopreach.streaming.runner import run_stream
 
@@ -15,6 +15,6 @@ def stream_word_count(
     """Keep the count of every word up to date in ``<output>/running_word_counts`` as texts arrive."""
     output = output or new_folder(spark, "stream")
     table = StoredTable(spark, f"{output}/running_word_counts", "word string, occurrences bigint", ["word"])
-    counts = count_words(stream_table(spark, data_dir, "documents"))
+    counts = count_words(stream_table(spark, data_dir, "documents", spread_by="doc_id"))
     run_stream(counts, lambda batch, _: table.upsert(batch, ["word"]), f"{output}/checkpoints/word_counts", every)
     return table.read()
