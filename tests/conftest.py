@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stopreach.operators import balance, components, images, ordered, pictures, surroundings, wavefront
+from stopreach.models import hubs
+from stopreach.operators import blocks, components, images, joins, ordered, pictures, skew, wavefront
 from tests.support import awkward
 from tests.support.builders import read_rows, write_tables
 
@@ -16,7 +17,8 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[4]")
+        # Four threads, and two attempts for each task.
+        SparkSession.builder.master("local[4, 2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -53,14 +55,15 @@ def data_dir(request, tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Lower the size limits, so that small tables take the paths that are meant for very large ones."""
-    monkeypatch.setattr(balance, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(balance, "MIN_PIECE_ROWS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 1)
     monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 2)
-    monkeypatch.setattr(surroundings, "MAX_SHORTLIST", 40)
+    monkeypatch.setattr(blocks, "MAX_SHORTLIST", 40)
     monkeypatch.setattr(components, "MAX_TASK_EDGES", 10)
     monkeypatch.setattr(components, "TILE_CELLS", 8)
     monkeypatch.setattr(wavefront, "TILE_CELLS", 8)
     monkeypatch.setattr(images, "MAX_HELD_PIXELS", 10)
+    monkeypatch.setattr(hubs, "SUMMARY_CELLS", 32)
     monkeypatch.setattr(pictures, "STRIP_PIXELS", 500)
 
 

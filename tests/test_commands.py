@@ -1,14 +1,16 @@
 """The command-line jobs, from files to files, on cases small enough to check by hand."""
 
 import json
+from pathlib import Path
 
 import pytest
 
+from stopreach import catalogue
 from stopreach.__main__ import main
 from stopreach.jobs import end_to_end, points, scores
 from stopreach.sources.tables import read_table
 from tests.support import brute_force
-from tests.support.builders import density_map, feed_line, read_rows, write_tables
+from tests.support.builders import density_map, encode_png, feed_line, read_rows, write_tables
 from tests.support.compare import assert_as_defined, assert_rows
 
 _BOX = ["--box", "20.852142", "21.257111", "52.100750", "52.366347"]
@@ -40,6 +42,14 @@ def test_points_of_one_map(spark, tmp_path):
     assert len(list(tmp_path.glob("documents/*/part-*"))) == 1
 
 
+def test_points_by_another_legend(spark, tmp_path):
+    (tmp_path / "map.png").write_bytes(encode_png([[(9, 9, 9), (120, 120, 120), (250, 250, 250)]]))
+    legend = write_tables(tmp_path / "tables", map_palette=[(0, 3, 0, 0, 0), (1, 1, 128, 128, 128), (2, 0, 255, 255, 255)])
+    palette = f"{legend}/map_palette.parquet"
+    _run("points", "--maps", tmp_path / "map.png", "--palette", palette, *_BOX, 400, "--output", tmp_path)
+    assert [point["population"] for point in _json_lines(tmp_path / "points")] == [300, 100]
+
+
 def test_points_of_a_folder_of_maps(spark, data_dir, tmp_path):
     files, folder = read_rows(data_dir, "map_images"), tmp_path / "all maps" / "2025"
     folder.mkdir(parents=True)
@@ -70,6 +80,15 @@ def test_scores_and_maps_of_one_point(spark, tmp_path, capsys):
         assert {file.name for file in (tmp_path / "areas" / "1").iterdir()} == {"score.png", "avg.png", "score.svg", "avg.svg"}
 
 
+@pytest.mark.parametrize(("flags", "expected"), [([], [5]), (["--floor"], []), (["--floor", "--keep-unserved"], [0])])
+def test_a_point_just_west_of_the_box_and_a_stop_just_inside(spark, tmp_path, flags, expected):
+    (tmp_path / "points.json").write_text('{"population": 1, "longitude": 20.85, "latitude": 52.2}')
+    (tmp_path / "feed.json").write_text(feed_line(20.855, 52.2))
+    inputs = ["--points", tmp_path / "points.json", "--feed", tmp_path / "feed.json"]
+    _run("scores", *inputs, *_BOX, *flags, "--output", tmp_path)
+    assert [stored["score"] for stored in _json_lines(tmp_path / "scores")] == expected
+
+
 def test_scores_of_many_areas(spark, data_dir, tmp_path):
     for table, folder in (("populated_points", "points"), ("stop_feed", "feed")):
         read_table(spark, data_dir, table).write.json(f"{tmp_path}/{folder}")
@@ -93,14 +112,14 @@ def test_the_whole_chain_stops_at_a_failed_stage_and_resumes_there(spark, data_d
 
     output = tmp_path / "output"
     with pytest.MonkeyPatch.context() as patch, pytest.raises(end_to_end.StageFailed, match="Stage scores failed"):
-        patch.setattr(scores, "publish_scores", fail)
+        patch.setattr(scores, "run", fail)
         end_to_end.accessibility_end_to_end(spark, data_dir, str(output))
     assert not (output / "cells").exists()
     (output / "scores").mkdir()
     (output / "scores" / "part-0.json").write_text('{"area_id": 1, "longitude": 21.0, "latitude": 52.2, "score": 999}')
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(points, "decode_and_report", fail)
+        patch.setattr(points, "publish_points", fail)
         cells = end_to_end.accessibility_end_to_end(spark, data_dir, str(output), resume=True)
         with pytest.raises(end_to_end.StageFailed, match="Stage points failed"):
             end_to_end.accessibility_end_to_end(spark, data_dir, str(output))
@@ -125,15 +144,31 @@ def test_word_count(spark, tmp_path):
 
 
 def test_any_analysis_by_name(spark, data_dir, tmp_path):
-    _run("report", "plans.point_statistics.point_area", "--data", data_dir, "--output", tmp_path)
+    _run("run", "point_area", "--data", data_dir, "--output", tmp_path)
     assert_as_defined(spark.read.parquet(f"{tmp_path}/point_area"), "point_area", data_dir)
 
 
+def test_a_job_by_name_with_a_parameter(spark, data_dir, tmp_path):
+    _run("run", "surface_pyramid", "--data", data_dir, "--output", tmp_path, "--set", "levels=2")
+    assert sorted(level.name for level in tmp_path.glob("pyramid/zoom_out=*")) == ["zoom_out=0", "zoom_out=1"]
+
+
+def test_the_help_and_the_readme_list_every_query(capsys):
+    with pytest.raises(SystemExit):
+        _run("run", "--help")
+    shown, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text()
+    for name, query in catalogue.queries().items():
+        assert name in shown and f"`{name}`" in readme
+        assert catalogue.purpose(query).endswith(".") and catalogue.purpose(query) in shown
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
-        ["report", "plans.nothing", "--data", "in"],
-        ["report", "plans.feed.stops_parse", "--data", "in", "--every", "1 minute"],
+        ["run", "nothing", "--data", "in"],
+        ["run", "stops_parse", "--data", "in", "--set", "every=1 minute"],
+        ["run", "worst_served_cells", "--data", "in", "--set", "top"],
+        ["scores", "--points", "in", "--feed", "in", *_BOX, "--cell-size", 0],
         ["maps", "--scores", "in", "--box", 2, 1, 0, 1],
         ["maps", "--scores", "in"],
     ],

@@ -3,7 +3,7 @@
 import pytest
 
 from stopreach.jobs import intake, maps, points, register
-from stopreach.jobs.scores import access_score_gridless, access_score_ring
+from stopreach.jobs.scores import access_score_gridless, access_score_ring, sheet_access_score
 from stopreach.plans import (
     coverage,
     equity,
@@ -16,6 +16,8 @@ from stopreach.plans import (
     siting,
     surfaces,
 )
+from tests.support.brute_force import defined_rows
+from tests.support.builders import read_rows, write_tables
 from tests.support.compare import assert_as_defined
 
 # These take other paths on large tables: salted joins, sliced windows or split blocks.
@@ -25,6 +27,7 @@ SIZE_DEPENDENT = [
     equity.area_ranking,
     feed.stops_positional_pairs,
     intake.points_validation,
+    network.stop_closure_impact,
     network.stop_interchanges,
     network.stop_spacing,
     point_statistics.population_values,
@@ -43,6 +46,8 @@ OTHERS = [
     equity.score_autocorrelation,
     equity.stop_supply_regression,
     feed.stop_feed_key_profile,
+    feed.stop_feed_repairs,
+    feed.stops_explode,
     feed.stops_parse,
     feed.stops_pivot,
     intake.stop_feed_ingest,
@@ -50,17 +55,21 @@ OTHERS = [
     maps.score_maps,
     maps.surface_pyramid,
     network.stop_catchments,
-    network.stop_closure_impact,
+    network.stop_listing_conflicts,
     point_statistics.point_area,
+    point_statistics.point_repairs,
     point_statistics.population_bins,
     point_statistics.population_histogram,
     register.score_refresh,
     register.stop_register_upsert,
+    scores.access_score_as_of,
     scores.floating_catchment_access,
     scores.point_stop_pairs,
     scoring_grid.grid_cell_summary,
     scoring_grid.grid_miss_audit,
+    scoring_grid.grid_nearest_stops,
     scoring_grid.grid_neighbour_cells,
+    scoring_grid.grid_score_loss,
     sheets.palette_classify,
     sheets.palette_fit,
     sheets.raster_georeference_margins,
@@ -79,3 +88,13 @@ def test_result_is_as_defined(spark, data_dir, analysis):
 @pytest.mark.parametrize("analysis", SIZE_DEPENDENT)
 def test_result_is_the_same_on_the_paths_for_large_tables(spark, data_dir, as_if_large, analysis):
     assert_as_defined(analysis(spark, data_dir), analysis.__name__, data_dir)
+
+
+def test_sheets_are_scored_as_their_points_would_be(spark, data_dir, tmp_path):
+    made = defined_rows("sheet_population_points", data_dir)
+    as_tables = write_tables(
+        tmp_path,
+        populated_points=[(number, point.area_id, *point[3:]) for number, point in enumerate(made)],
+        **{name: read_rows(data_dir, name) for name in ("study_areas", "stop_feed")},
+    )
+    assert_as_defined(sheet_access_score(spark, data_dir), "access_score", as_tables)

@@ -7,9 +7,9 @@ from itertools import chain, pairwise
 
 from stopreach.jobs import intake
 from stopreach.jobs.points import population_points_nested
-from stopreach.operators import images
-from stopreach.plans import editions, inputs
-from stopreach.sources.tables import read_legend
+from stopreach.operators import images, raster
+from stopreach.plans import editions
+from stopreach.plans.inputs import Inputs
 from tests.support import brute_force
 from tests.support.builders import day, density_map, read_rows, write_tables
 from tests.support.compare import assert_rows
@@ -22,8 +22,8 @@ def _fault(data: bytes | None) -> str | None:
 
 
 def test_points(spark, data_dir, at_any_size):
-    scanlines = images.decode_images(inputs.images(spark, data_dir))
-    points = images.map_points(scanlines, read_legend(spark, data_dir), inputs.areas(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    points = raster.to_points(images.classify_images(inputs.map_tiles, inputs.legend), inputs.areas)
     assert_rows(points, brute_force.map_points(data_dir))
 
 

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from stopreach.jobs import colour_model
-from stopreach.jobs.underserved_model import underserved_model
+from stopreach.jobs.training import pixel_class_model, underserved_model
+from stopreach.models import colour_classes
 from stopreach.plans.sheets import palette_learn
 from stopreach.sources.tables import read_table
 from tests.support.brute_force import defined_rows, density_of, grouped, squared_gap
@@ -42,7 +42,7 @@ def test_learned_colours_fit_better_than_the_means_of_the_legend_classes(spark,
 def test_colour_classes_beat_the_nearest_mean_and_the_model_can_be_reused(spark, sample_dir, tmp_path):
     samples = [sample for sample in read_rows(sample_dir, "pixel_labels") if None not in sample[2:5]]
     parts = grouped(samples, lambda sample: sample.label_id % 5 == 0 or sample.true_density is None)
-    predicted = dict(colour_model.pixel_class_model(spark, sample_dir, str(tmp_path)).collect())
+    predicted = dict(pixel_class_model(spark, sample_dir, str(tmp_path)).collect())
     assert predicted.keys() == {sample.label_id for sample in parts[True]}
 
     classes = grouped(parts[False], lambda sample: sample.true_density)
@@ -54,21 +54,21 @@ def test_colour_classes_beat_the_nearest_mean_and_the_model_can_be_reused(spark,
     report = json.loads((tmp_path / "accuracy.json").read_text())
     assert report == {"n_labelled": len(labelled), "accuracy": pytest.approx(right / len(labelled))}
 
-    saved = colour_model.predicted_density(colour_model.load(spark, f"{tmp_path}/colour_model.json"))
+    saved = colour_classes.predicted_density(colour_classes.load(spark, f"{tmp_path}/colour_model.json"))
     assert predicted.items() <= dict(read_table(spark, sample_dir, "pixel_labels").select("label_id", saved).collect()).items()
 
 
 def test_held_out_labels_and_row_order_have_no_effect(spark, data_dir, tmp_path):
     samples = read_rows(data_dir, "pixel_labels")
     altered = [sample._replace(true_density=3) if sample.label_id % 5 == 0 else sample for sample in reversed(samples)]
-    expected = colour_model.pixel_class_model(spark, data_dir).collect()
-    assert_rows(colour_model.pixel_class_model(spark, write_tables(tmp_path, pixel_labels=altered)), expected)
+    expected = pixel_class_model(spark, data_dir).collect()
+    assert_rows(pixel_class_model(spark, write_tables(tmp_path, pixel_labels=altered)), expected)
 
 
 @pytest.mark.parametrize(("training", "predicted"), [([], None), ([(1, 1, 9, 9, 9, 4)], 4)])
 def test_colour_classes_with_next_to_no_training(spark, tmp_path, training, predicted):
     data_dir = write_tables(tmp_path, pixel_labels=[(5, 1, 200, 0, 0, 7), *training])
-    assert_rows(colour_model.pixel_class_model(spark, data_dir), [(5, predicted)])
+    assert_rows(pixel_class_model(spark, data_dir), [(5, predicted)])
 
 
 def test_uncovered_points_are_foretold_better_than_by_population_without_seeing_their_stops(spark, sample_dir, tmp_path):

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from stopreach.functions import geo
 from stopreach.functions.arithmetic import divide_half_even, gcd
-from stopreach.operators.balance import SALT, join_lookup, salt_hot_keys
+from stopreach.functions.bands import BAND_COLUMNS
+from stopreach.operators.joins import join_lookup, join_stream_lookup
 from stopreach.operators.nearest import nearest, nearest_other
 from stopreach.operators.ordered import in_order
-from stopreach.operators.proximity import join_within
-from stopreach.operators.scoring import score_points
+from stopreach.operators.proximity import aggregate_within, flag_within, join_within
+from stopreach.operators.scoring import gridless_scores, score_points
+from stopreach.operators.skew import SALT, salt_hot_keys
 from stopreach.sources import files, scratch
 from tests.support.brute_force import grouped, metres
 from tests.support.compare import assert_rows
@@ -47,6 +49,22 @@ def test_pairs_within_a_radius_are_found_exactly_once(spark, at_any_size, radius
     assert_rows(pairs.select("point_id", "record_id"), expected)
 
 
+def test_flags_and_counts_see_only_the_targets_of_the_same_area(spark, at_any_size):
+    origins, targets = _spots(1, 200), _spots(2, 30)
+    counts = {a.number: sum(a.area_id == b.area_id and metres(a, b) < 2000 for b in targets) for a in origins}
+    points, stops = _frame(spark, origins, "point_id"), _frame(spark, targets, "record_id")
+    counted = aggregate_within(points, stops, 2000, n_stops=F.count("record_id"))
+    assert_rows(counted.select("point_id", "n_stops"), counts.items())
+    flagged = flag_within(points, stops, 2000, "served")
+    assert_rows(flagged.select("point_id", "served"), [(number, count > 0) for number, count in counts.items()])
+
+
+def test_the_radius_join_and_the_nearest_stop_search_count_alike(spark, at_any_size):
+    points = _frame(spark, _spots(6, 1500), "point_id").withColumn("population", F.lit(3))
+    stops, compared = _frame(spark, _spots(7, 600), "record_id"), ["point_id", *BAND_COLUMNS, "score"]
+    assert_rows(gridless_scores(points, stops).select(compared), score_points(points, stops).select(compared).collect())
+
+
 def test_nearest_stops_however_far_or_crowded(spark, at_any_size):
     origins, stops = [*_spots(3, 300), Spot(300, 0, -159.0, -52.0), Spot(301, 7, 0.0, 0.0)], grouped(_spots(4, 500))
     expected = [
@@ -74,12 +92,13 @@ def test_nearest_with_another_label_when_one_label_dominates_and_batches_are_sho
     assert_rows(nearest_other(labelled, "code").select("record_id", "nearest_id"), expected)
 
 
-def test_band_limits_belong_to_the_farther_band(spark):
+@pytest.mark.parametrize("scores_of", [score_points, gridless_scores])
+def test_band_limits_belong_to_the_farther_band(spark, scores_of):
     degrees_per_metre = 1 / metres(Spot(0, 0, 0.0, 0.0), Spot(0, 0, 0.0, 1.0))
     distances = [limit + nudge for limit in (100, 1000, 2000) for nudge in (-1e-6, 1e-6)]
     stops = [Spot(n, n, 21.0, 52 + distance * degrees_per_metre) for n, distance in enumerate(distances)]
     points = _frame(spark, [Spot(n, n, 21.0, 52.0) for n in range(6)], "point_id").withColumn("population", F.lit(1))
-    scored = score_points(points, _frame(spark, stops, "record_id"))
+    scored = scores_of(points, _frame(spark, stops, "record_id"))
     assert_rows(scored.select("point_id", "score"), enumerate([10, 5, 5, 1, 1, 0]))
 
 
@@ -96,10 +115,15 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     assert_rows(join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
 
 
+def test_the_join_for_streams_equals_a_plain_one(spark, at_any_size):
+    rows, lookup = spark.range(600).selectExpr("IF(id % 3 = 0, 7, id % 40) AS key", "id"), spark.range(30).toDF("key")
+    assert_rows(join_stream_lookup(rows, lookup, ["key"]), rows.join(lookup, "key").collect())
+
+
 def test_only_the_hot_key_is_split_and_no_piece_exceeds_a_fair_share(spark, as_if_large):
     rows = spark.range(6000).selectExpr("IF(id % 3 = 0, 7, id % 100) AS key", "id")
     lookup = spark.range(100).toDF("key")
-    salted, repeated, _ = salt_hot_keys(rows, lookup, ["key"])
+    salted, repeated = salt_hot_keys(rows, lookup, ["key"])
     assert salted.groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 6000 / 10
     assert_rows(repeated.where(F.col(SALT) > 0).select("key").distinct(), [(7,)])
 

@@ -33,6 +33,19 @@ def test_every_pixel_has_the_colour_of_its_cell(spark, data_dir, tmp_path, at_an
         assert (tmp_path / "areas" / str(area) / f"{_FILE_NAMES[layer]}.png").read_bytes() == png
 
 
+def test_tiles_are_the_parts_of_the_whole_picture_that_hold_scores(spark, data_dir, tmp_path):
+    size = 100
+    wholes = {row[:2]: np.array(decode_png(bytes(row.png))) for row in maps.score_map_images(spark, data_dir).collect()}
+    cells = defined_rows("score_maps", data_dir)
+    occupied = {(c.area_id, layer, c.map_row // size, c.map_col // size) for c in cells for layer in _FILE_NAMES}
+    tiles = maps.score_map_tiles(spark, data_dir, str(tmp_path), size).collect()
+    assert sorted(tile[:4] for tile in tiles) == sorted(occupied)
+    for area, layer, row, column, *_, png in tiles:
+        part = wholes[area, layer][row * size : (row + 1) * size, column * size : (column + 1) * size]
+        assert np.array_equal(decode_png(bytes(png)), part)
+        assert (tmp_path / f"areas/{area}/{_FILE_NAMES[layer]}_tiles/{row}/{column}.png").read_bytes() == png
+
+
 def test_map_figures_have_a_title_axes_a_labelled_bar_and_the_picture(spark, data_dir, tmp_path):
     legends = grouped(sorted(defined_rows("score_map_legends", data_dir)), lambda tick: tick[:2])
     shapes = {area.area_id: area for area in defined_rows("map_shapes", data_dir)}

@@ -77,7 +77,7 @@ def test_median_centres_are_within_a_thousandth_of_the_best(spark, data_dir):
     _check_centres(spark, data_dir)
 
 
-def test_hubs_sit_in_their_districts_and_beat_plain_quarters(spark, data_dir):
+def test_hubs_sit_in_their_districts_and_beat_plain_quarters(spark, data_dir, at_any_size):
     _check_hubs(spark, data_dir)
 
 

@@ -4,10 +4,10 @@ import pytest
 
 from stopreach.jobs import intake, maps, register
 from stopreach.operators.scoring import score_points
-from stopreach.plans import inputs
-from stopreach.sources.stored_table import StoredTable
+from stopreach.operators.stored_table import StoredTable
+from stopreach.plans.inputs import Inputs
 from tests.support.brute_force import defined_rows
-from tests.support.builders import read_rows
+from tests.support.builders import add_file, day, entries, feed_line, read_rows, write_tables
 from tests.support.compare import assert_as_defined, assert_rows
 
 _SCHEMA = "key bigint, value string"
@@ -32,7 +32,7 @@ def test_an_upsert_rewrites_only_the_bucket_it_touches(spark, tmp_path, table):
 
 
 def test_buckets_can_be_emptied(spark, table):
-    table.replace(spark.range(1, 20).toDF("key"), spark.createDataFrame([], _SCHEMA))
+    table.replace(spark.range(1, 20).toDF("key"), ["key"], spark.createDataFrame([], _SCHEMA))
     assert_rows(table.read(), [(0, "old")])
 
 
@@ -81,10 +81,26 @@ def test_refreshed_scores_equal_a_full_recomputation_and_then_stay(spark, data_d
     assert set(tmp_path.glob("point_scores/rows/*/*.parquet")) == stored_files
 
     stops = spark.createDataFrame(defined_rows("stop_register_upsert", data_dir))
-    expected = score_points(inputs.points(spark, data_dir), stops).select("point_id", "score").collect()
+    expected = score_points(Inputs(spark, data_dir).points, stops).select("point_id", "score").collect()
     assert_rows(register.open_scores(spark, str(tmp_path)).read().select("point_id", "score"), expected)
 
 
+@pytest.mark.parametrize("cut_short", [False, True])
+def test_a_later_refresh_notices_a_stop_that_returns_to_its_first_position(spark, tmp_path, cut_short):
+    output = tmp_path / "output"
+    data_dir = write_tables(
+        tmp_path / "data",
+        populated_points=[(7, 1, 1, 0.0, 0.0)],
+        stop_feed=[(1, 1, day(-1), feed_line(0.0, 0.0, "a"))],
+        stop_updates=[(1, 1, "a", True, day(1), day(1), None)],
+    )
+    assert_rows(register.score_refresh(spark, data_dir, str(output)), [(7, 1, 10, 0)])
+    if cut_short:
+        (output / "scored_stops" / "buckets").unlink()
+    add_file(data_dir, "stop_updates", [(2, 1, "a", False, day(2), day(2), entries(0.0, 0.0))])
+    assert_rows(register.score_refresh(spark, data_dir, str(output)), [(7, 1, 0, 10)])
+
+
 def test_snapshots_are_stamped_and_never_replace_each_other(spark, tmp_path):
     for score in (1, 2):
         cell = f"SELECT 1L AS area_id, 0 AS map_row, 1 AS map_col, 1 AS height, 2 AS width, {score}L AS score"
