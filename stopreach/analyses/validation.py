@@ -73,18 +73,16 @@ def _repaired_into_box(rows: DataFrame, areas: DataFrame, *earlier_repairs: str)
 
     ``earlier_repairs`` are boolean columns that tell what has been repaired already.
     """
-    too_large = {axis: F.abs(axis) >= _MICRO_DEGREES_FROM for axis in LON_LAT}
-    scaled = {axis: _either(too_large[axis], F.col(axis) / 1e6, axis) for axis in LON_LAT}
-    swapped = {axis: _either(~inside_box(), F.col(other), axis) for axis, other in zip(LON_LAT, reversed(LON_LAT))}
+    too_large = [F.abs(axis) >= _MICRO_DEGREES_FROM for axis in LON_LAT]
+    first, second = (F.col(axis) / F.when(micro, 1e6).otherwise(1.0) for axis, micro in zip(LON_LAT, too_large))
+    scaled = evaluate_once(rows, micro_degrees=too_large[0] | too_large[1], first=first, second=second)
     repairs = [F.when(F.col(name), name) for name in (*earlier_repairs, "micro_degrees", "swapped")]
     return (
-        with_area(rows, areas, *BOX)
-        .withColumns({"micro_degrees": too_large["longitude"] | too_large["latitude"], **scaled})
-        .withColumns({"swapped": ~inside_box(), **swapped})
+        with_area(scaled, areas, *BOX)
+        .withColumns({"longitude": F.col("first"), "latitude": F.col("second")})
+        .withColumn("swapped", ~inside_box())
+        .withColumn("longitude", F.expr("IF(swapped, second, first)"))
+        .withColumn("latitude", F.expr("IF(swapped, first, second)"))
         .withColumn("repairs", F.concat_ws(",", *repairs))
         .where(inside_box() & (F.col("repairs") != ""))
     )
-
-
-def _either(condition: Column, repaired: Column, as_delivered: str) -> Column:
-    return F.when(condition, repaired).otherwise(F.col(as_delivered))

@@ -52,7 +52,7 @@ def on_globe() -> Column:
 
 def inside_box() -> Column:
     """True if the row's position lies in its area's box, edges included."""
-    return F.expr("longitude BETWEEN west AND east AND latitude BETWEEN south AND north")
+    return F.expr("west <= longitude AND longitude <= east AND south <= latitude AND latitude <= north")
 
 
 def vector_columns(name: str) -> list[str]:

@@ -136,7 +136,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = options.area_parser("maps", __doc__)
     parser.add_argument("--scores", required=True, help="JSON lines written by the scores job")
     parser.add_argument(
-        "--shared-cell", choices=surfaces.SHARED_CELL_RULES, default="last", help="what a cell with several scores shows"
+        "--shared-cell",
+        choices=surfaces.SHARED_CELL_RULES,
+        default="last",
+        help="what a cell with several scores shows (default: %(default)s)",
     )
     parser.add_argument("--snapshot", action="store_true", help="also keep the full score surface, time-stamped")
     arguments = parser.parse_args(argv)

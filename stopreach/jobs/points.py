@@ -32,7 +32,7 @@ def report_unreadable(tiles: DataFrame, output: str) -> None:
 
 
 def publish_points(tiles: DataFrame, legend: Legend, areas: DataFrame, output: str) -> DataFrame:
-    """Write the points of decoded maps to ``<output>/points`` as JSON lines of ``schemas.MAP_POINTS``, and give them."""
+    """Write the decoded maps' points to ``<output>/points`` as JSON lines of ``schemas.MAP_POINTS``; give them."""
     points = raster.to_points(images.classify_images(tiles, legend), areas)
     sinks.write_json_lines(points, f"{output}/points")
     return points
@@ -61,6 +61,12 @@ def publish_documents(points: DataFrame, output: str) -> DataFrame:
     return opened.selectExpr("image_id", "first + place AS point_no", "record.*")
 
 
+def population_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn every colour-coded density map into populated points, as JSON lines in ``<output>/points``."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "points")
+    return run(inputs.map_files, inputs.areas, output, inputs.legend)
+
+
 def population_points_nested(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the points of every density map as one JSON document of nested records."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "points")

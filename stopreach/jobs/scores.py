@@ -54,6 +54,12 @@ def export_single_file(spark: SparkSession, output: str) -> None:
     spark.read.text(f"{output}/scores").coalesce(1).write.mode("overwrite").text(f"{output}/scores_export")
 
 
+def access_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score how well each point is served by the stops of its own grid cell, as JSON lines in ``<output>/scores``."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "scores")
+    return run(inputs.delivered_points, inputs.feed, inputs.areas, output)
+
+
 def access_score_ring(spark: SparkSession, data_dir: str, output: str | None = None, ring: int = 1) -> DataFrame:
     """Score each point against the stops of its own and the neighbouring cells, into ``<output>/ring_scores``."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "scores")
@@ -68,7 +74,7 @@ def access_score_gridless(spark: SparkSession, data_dir: str, output: str | None
 
 
 def sheet_access_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score the people on the scanned sheets, which some areas have in place of maps, into ``<output>/sheet_scores``."""
+    """Score the people on the scanned sheets, for areas that have no map file, into ``<output>/sheet_scores``."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "scores")
     points = usable_points(raster.to_points(inputs.sheets, inputs.areas))
     return sinks.write_table(pooled_scores(points, inputs.stops, inputs.areas), f"{output}/sheet_scores")

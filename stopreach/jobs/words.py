@@ -7,25 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopreach.operators.words import count_words
+from stopreach.plans.inputs import Inputs
 from stopreach.session import open_session
-from stopreach.sources.scratch import stage
+from stopreach.sources.deliveries import read_texts
+from stopreach.sources.scratch import new_folder, stage
 
 
-def run(spark: SparkSession, texts: str, output: str) -> DataFrame:
-    """Write each word under ``texts`` and its count, separated by a tab, to ``<output>/word_counts``."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(texts)
-    counts = stage(count_words(lines, "value"))
+def run(texts: DataFrame, output: str) -> DataFrame:
+    """Write each word of the column ``text`` and its count, separated by a tab, to ``<output>/word_counts``."""
+    counts = stage(count_words(texts))
     counts.select(F.concat_ws("\t", "word", "occurrences")).write.mode("overwrite").text(f"{output}/word_counts")
     return counts
 
 
+def word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Count the words of all documents, as tab-separated lines in ``<output>/word_counts``."""
+    return run(Inputs(spark, data_dir).documents, output or new_folder(spark, "words"))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """The ``words`` command."""
     parser = ArgumentParser(prog="stopreach words", description=__doc__)
     parser.add_argument("--input", required=True, help="folder of text files")
     parser.add_argument("--output", required=True, help="folder for the results")
     arguments = parser.parse_args(argv)
-    run(open_session("words"), arguments.input, arguments.output)
+    run(read_texts(open_session("words"), arguments.input), arguments.output)
 
 
 if __name__ == "__main__":

@@ -14,9 +14,10 @@ STOP_ID, N_STOPS = "_stop_id", "_n_stops"
 SLACK = 1e-10
 
 # The most distances that are held at a time, which keeps them in the processor's cache.
-_PAIRS_AT_ONCE = 16_000
+_PAIRS_AT_ONCE = 32_000
 # Ruling out some of so few stops costs more than it saves.
 _FEW_STOPS = 48
+_SAME_POSITION_DEG = 1e-9
 
 
 @dataclass(frozen=True)
@@ -83,10 +84,8 @@ class _Findings:
         if len(stops) > _FEW_STOPS and len(origins) * len(stops) > _PAIRS_AT_ONCE:
             stops = self._narrow(origins, stops)
         if len(origins) > 1 and len(origins) * len(stops) > _PAIRS_AT_ONCE:
-            half = len(origins) // 2
-            order = np.argpartition(max(self._lon[origins], self._lat[origins], key=np.ptp), half)
-            self.add(origins[order[:half]], stops)
-            self.add(origins[order[half:]], stops)
+            for half in self._halves(origins):
+                self.add(half, stops)
         elif len(stops):
             self._compare(origins, stops)
 
@@ -99,6 +98,12 @@ class _Findings:
         offsets = pa.array(np.r_[0, found.sum(axis=1).cumsum()], pa.int32())
         return [*map(pa.array, self._counts.astype(np.int64)), pa.ListArray.from_arrays(offsets, entries)]
 
+    def _halves(self, origins: np.ndarray) -> list[np.ndarray]:
+        """Cut across the middle of the longer side, which sets strays apart at once. Copies are just split in two."""
+        along = max(self._lon[origins], self._lat[origins], key=np.ptp)
+        beyond = along > (along.min() + along.max()) / 2 + _SAME_POSITION_DEG
+        return [origins[beyond], origins[~beyond]] if beyond.any() else np.array_split(origins, 2)
+
     def _compare(self, origins: np.ndarray, stops: np.ndarray) -> None:
         gaps = sphere.haversines(self._lon[origins, None], self._lat[origins, None], self._lon[stops], self._lat[stops])
         self._counts[:, origins] += (gaps < self._limits[:, None]) @ self._n_stops[stops]

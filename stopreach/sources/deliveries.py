@@ -53,6 +53,11 @@ def read_feed(spark: SparkSession, path: str, area_id: int | None = None) -> Dat
     return spread_if_small(lines, path, "record_id")
 
 
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files at or under ``path``, in the column ``text``."""
+    return spark.read.option("recursiveFileLookup", "true").text(path).toDF("text")
+
+
 def in_area(rows: DataFrame, area_id: int | None) -> DataFrame:
     """Put all rows in the given area, or leave them in their own if it is None."""
     return rows if area_id is None else rows.withColumn("area_id", F.lit(area_id).cast("long"))

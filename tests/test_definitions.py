@@ -2,8 +2,8 @@
 
 import pytest
 
-from stopreach.jobs import intake, maps, points, register
-from stopreach.jobs.scores import access_score_gridless, access_score_ring, sheet_access_score
+from stopreach.jobs import intake, maps, points, register, words
+from stopreach.jobs.scores import access_score, access_score_gridless, access_score_ring, sheet_access_score
 from stopreach.plans import (
     coverage,
     equity,
@@ -39,6 +39,7 @@ SIZE_DEPENDENT = [
     siting.planned_stop_gain,
 ]
 OTHERS = [
+    access_score,
     access_score_gridless,
     coverage.coverage_by_band,
     coverage.worst_served_cells,
@@ -77,6 +78,7 @@ OTHERS = [
     surfaces.score_map_legends,
     surfaces.stop_distance_surface,
     surfaces.surface_gap_fill,
+    words.word_count,
 ]
 
 

@@ -6,10 +6,8 @@ from fractions import Fraction
 from itertools import chain, pairwise
 
 from stopreach.jobs import intake
-from stopreach.jobs.points import population_points_nested
-from stopreach.operators import images, raster
+from stopreach.jobs.points import population_points, population_points_nested
 from stopreach.plans import editions
-from stopreach.plans.inputs import Inputs
 from tests.support import brute_force
 from tests.support.builders import day, density_map, read_rows, write_tables
 from tests.support.compare import assert_rows
@@ -22,9 +20,7 @@ def _fault(data: bytes | None) -> str | None:
 
 
 def test_points(spark, data_dir, at_any_size):
-    inputs = Inputs(spark, data_dir)
-    points = raster.to_points(images.classify_images(inputs.map_tiles, inputs.legend), inputs.areas)
-    assert_rows(points, brute_force.map_points(data_dir))
+    assert_rows(population_points(spark, data_dir), brute_force.map_points(data_dir))
 
 
 def test_pixels_and_error_report(spark, data_dir, tmp_path):
