@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopreach.functions import entries
 from stopreach.functions.colour import Legend
+from stopreach.functions.entries import LATITUDE_KEY, LONGITUDE_KEY, first_value, plain_decimal
 from stopreach.functions.geo import LON_LAT, inside_box, on_globe
 from stopreach.operators import images
 from stopreach.operators.columns import evaluate_once
@@ -53,21 +53,24 @@ def point_repairs(delivered: DataFrame, areas: DataFrame) -> DataFrame:
 
 def stop_feed_repairs(feed: DataFrame, areas: DataFrame) -> DataFrame:
     """Like ``point_repairs`` for feed lines, which may also have keys in capitals and decimal commas."""
-    keys = dict(zip(LON_LAT, (entries.LONGITUDE_KEY, entries.LATITUDE_KEY)))
     in_lower_case = F.expr("transform(entries, entry -> struct(lower(entry.key) AS key, entry.value AS value))")
-    lines = evaluate_once(with_entries(feed), lenient=in_lower_case)
-    texts = {axis: entries.first_value(key, "lenient") for axis, key in keys.items()}
-    read_otherwise = [~texts[axis].eqNullSafe(entries.first_value(key)) for axis, key in keys.items()]
+    lines = with_entries(feed).select("record_id", "area_id", "entries", in_lower_case.alias("any_case"))
+    texts = evaluate_once(lines, exact=_coordinate_texts("entries"), lenient=_coordinate_texts("any_case"))
     read = evaluate_once(
-        lines,
-        key_case=read_otherwise[0] | read_otherwise[1],
-        decimal_comma=F.concat(*texts.values()).contains(","),
-        **{axis: entries.plain_decimal(F.translate(text, ",", ".")) for axis, text in texts.items()},
+        texts,
+        key_case=F.col("exact") != F.col("lenient"),
+        decimal_comma=F.array_join("lenient", "").contains(","),
+        numbers=F.transform("lenient", lambda text: plain_decimal(F.translate(text, ",", "."))),
     )
-    repaired = _repaired_into_box(read.drop("payload", "entries", "lenient"), areas, "key_case", "decimal_comma")
+    placed = read.withColumns({"longitude": F.col("numbers")[0], "latitude": F.col("numbers")[1]})
+    repaired = _repaired_into_box(placed, areas, "key_case", "decimal_comma")
     return repaired.select("record_id", "area_id", "repairs", *LON_LAT)
 
 
+def _coordinate_texts(entries: str) -> Column:
+    return F.array(first_value(LONGITUDE_KEY, entries), first_value(LATITUDE_KEY, entries))
+
+
 def _repaired_into_box(rows: DataFrame, areas: DataFrame, *earlier_repairs: str) -> DataFrame:
     """Scale down micro-degrees, then swap coordinates that are outside the box, and keep the rows that this helps.
 

@@ -25,5 +25,6 @@ def purpose(query: Callable[..., DataFrame]) -> str:
 
 
 def _is_query(member: object) -> bool:
-    is_public_function = inspect.isfunction(member) and not member.__name__.startswith("_")
-    return is_public_function and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    if not inspect.isfunction(member) or member.__name__.startswith("_") or not member.__module__.startswith(_PACKAGES):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

@@ -11,7 +11,7 @@ from stopreach.sources.sinks import write_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """The ``run`` command. A report's rows go to ``<output>/<name>``; jobs and streams write their own outputs."""
+    """The ``run`` command. A report's rows go to ``<output>/results/<name>``; jobs write their own outputs."""
     queries = catalogue.queries()
     overview = "\n".join(f"  {name}\n      {catalogue.purpose(query)}" for name, query in queries.items())
     parser = ArgumentParser(
@@ -23,6 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument(
         "--set", action="append", type=_setting, default=[], metavar="NAME=VALUE", help="a parameter, such as top=20"
     )
+    parser.add_argument("--keep-result", action="store_true", help="also store the rows that a job or stream returns")
     arguments = parser.parse_args(argv)
     query, settings = queries[arguments.name], dict(arguments.set)
     parameters = set(inspect.signature(query).parameters)
@@ -30,11 +31,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not settings.keys() <= settable:
         parser.error(f"the parameters of {arguments.name} are: {', '.join(sorted(settable)) or 'none'}")
 
-    spark = open_session(arguments.name)
-    if "output" in parameters:
-        query(spark, arguments.data, output=arguments.output, **settings)
-    else:
-        write_table(query(spark, arguments.data, **settings), f"{arguments.output}/{arguments.name}")
+    is_report = "output" not in parameters
+    if not is_report:
+        settings["output"] = arguments.output
+    result = query(open_session(arguments.name), arguments.data, **settings)
+    if is_report or arguments.keep_result:
+        write_table(result, f"{arguments.output}/results/{arguments.name}")
 
 
 def _setting(text: str) -> tuple[str, object]:

@@ -95,7 +95,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     scoring_grid, area_id = options.scoring_grid(arguments), options.single_area(arguments)
     spark = open_session("all")
     areas, legend = options.read_areas(spark, arguments), options.read_legend(spark, arguments)
-    map_files = deliveries.read_image_files(spark, arguments.maps, area_id)
+    map_files = options.read_map_files(spark, arguments)
     feed = deliveries.read_feed(spark, arguments.feed, area_id)
     cells = run(map_files, feed, areas, arguments.output, legend, scoring_grid, arguments.resume)
     maps.publish_figures(maps.publish_pictures(cells, arguments.output), areas, arguments.output)

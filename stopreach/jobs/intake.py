@@ -41,8 +41,7 @@ def image_validation(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def image_pixels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Decode all map files into the long table ``pixels``, and list the others in ``unreadable``."""
+    """Decode all map files into one long table of pixels, and list those that cannot be read in ``unreadable``."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "intake")
     report_unreadable(inputs.map_tiles, output)
-    pixels = images.pixels(inputs.map_tiles).select("image_id", "pixel_row", "pixel_col", *CHANNELS)
-    return sinks.write_table(pixels, f"{output}/pixels")
+    return images.pixels(inputs.map_tiles).select("image_id", "pixel_row", "pixel_col", *CHANNELS)

@@ -10,9 +10,8 @@ from stopreach.jobs import options
 from stopreach.operators import images, raster
 from stopreach.operators.ordered import in_order
 from stopreach.plans.inputs import Inputs
-from stopreach.session import open_session, shuffle_partitions
+from stopreach.session import open_session, task_count
 from stopreach.sources import sinks
-from stopreach.sources.deliveries import read_image_files
 from stopreach.sources.scratch import new_folder
 
 
@@ -51,8 +50,8 @@ def publish_documents(points: DataFrame, output: str) -> DataFrame:
     numbered = in_order(runs, ["image_id"], ["grid_row", "run"]).with_total_before("first", F.size("records")).frame()
 
     items = numbered.selectExpr("image_id", "first", "IF(first = 0, '[', ',') || btrim(to_json(records), '[]') AS line")
-    ends = items.where("first = 0").selectExpr("image_id", "bigint(NULL)", "']'")
-    lines = items.union(ends).repartition(shuffle_partitions(points.sparkSession), "image_id")
+    ends = numbered.selectExpr("image_id", "bigint(NULL)", "']'").distinct()
+    lines = items.union(ends).repartition(task_count(points.sparkSession), "image_id")
     writer = lines.sortWithinPartitions("image_id", F.asc_nulls_last("first")).drop("first").write.mode("overwrite")
     writer = writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).partitionBy("image_id")
     writer.text(f"{output}/documents")
@@ -89,8 +88,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     spark = open_session("points")
     areas, legend = options.read_areas(spark, arguments), options.read_legend(spark, arguments)
-    map_files = read_image_files(spark, arguments.maps, options.single_area(arguments))
-    points = run(map_files, areas, arguments.output, legend)
+    points = run(options.read_map_files(spark, arguments), areas, arguments.output, legend)
     if arguments.documents:
         publish_documents(points, arguments.output)
 

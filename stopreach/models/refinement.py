@@ -1,5 +1,6 @@
 """Improve an answer per area pass by pass, for all areas at once, until each is good enough."""
 
+import logging
 from collections.abc import Callable
 from functools import reduce
 
@@ -9,6 +10,8 @@ from stopreach.sources.scratch import row_count, stage
 
 MAX_PASSES = 200
 
+_log = logging.getLogger(__name__)
+
 
 def until_settled(areas: DataFrame, improve: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``improve`` again to the rows that it does not mark as ``settled``, and give every area's last row."""
@@ -19,4 +22,5 @@ def until_settled(areas: DataFrame, improve: Callable[[DataFrame], DataFrame]) -
         areas = result.where("NOT settled")
         if not row_count(areas):
             return reduce(DataFrame.union, finished)
+        _log.info("%d areas have not settled after pass %d.", row_count(areas), len(finished))
     raise RuntimeError(f"{row_count(areas)} areas have not settled after {MAX_PASSES} passes.")

@@ -27,6 +27,8 @@ FEATURES = {
     "outside_box": "int(NOT inside)",
 }
 _NEARBY_DEG = 0.015
+# Each step of the training is a pass over all examples.
+_MAX_PASSES = 15
 
 
 def with_features(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def with_features(points: DataFrame, areas: DataFrame) -> DataFrame:
 def train(examples: DataFrame) -> PipelineModel:
     """A logistic regression of ``uncovered``, which is 0.0 or 1.0, on the ``FEATURES``."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    regression = LogisticRegression(labelCol="uncovered", probabilityCol="chances", regParam=0.001, tol=1e-4)
+    regression = LogisticRegression(labelCol="uncovered", probabilityCol="chances", regParam=0.001, maxIter=_MAX_PASSES)
     return Pipeline(stages=[assembler, regression]).fit(examples)
 
 

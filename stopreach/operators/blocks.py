@@ -7,6 +7,7 @@ A block is some origins and a shortlist, of bounded length, with all stops that
 * Where finer cells cannot shorten a list, it is cut into chunks, and each origin is shown all of them.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -27,6 +28,8 @@ CHUNK = "_chunk"
 # Cell sizes in degrees on which crowded blocks are split, from a thousand kilometres to some metres.
 _CELL_SIZES = tuple(10.24 / 8**level for level in range(7))
 
+_log = logging.getLogger(__name__)
+
 
 class Blocks(NamedTuple):
     """Origins and stops that belong to one block where they agree in ``keys``."""
@@ -42,6 +45,7 @@ def cut_into_blocks(origins: DataFrame, stops: DataFrame, scope: Sequence[str],
     sizes = [size for size in _CELL_SIZES if size >= geo.degrees_of(max(search.radii_m, default=0))]
     stops, keys = stage(stops), list(scope)
     while has_group_over(stops, keys, MAX_SHORTLIST):
+        _log.info("Splitting the blocks of %s that have over %d stops.", keys, MAX_SHORTLIST)
         n_chunks = F.ceil(F.count("*") / MAX_SHORTLIST).cast("int").alias("n_chunks")
         crowded = stage(stops.groupBy(*keys).agg(n_chunks).where("n_chunks > 1"))
         yield Blocks(join_lookup(origins, crowded, keys, "anti"), join_lookup(stops, crowded, keys, "anti"), keys)

@@ -16,7 +16,7 @@ from stopreach.functions.colour import Legend, nearest_density, unpacked_colour
 from stopreach.kernels import png
 from stopreach.operators.columns import evaluate_once
 from stopreach.operators.raster import TILE, TILE_PIXELS, Rasters
-from stopreach.session import shuffle_partitions
+from stopreach.session import task_count
 from stopreach.sources.scratch import stage
 
 IMAGE = ("image_id", "area_id")
@@ -48,7 +48,7 @@ def decode_images(images: DataFrame) -> DataFrame:
     be read gives a single tile without size or colours, and never fails the job.
     """
     tiles = images.select(*_FILE_COLUMNS, "image_bytes").mapInArrow(_decode_batches, _TILES)
-    return stage(tiles.repartition(shuffle_partitions(images.sparkSession), "image_id", *TILE))
+    return stage(tiles.repartition(task_count(images.sparkSession), "image_id", *TILE))
 
 
 def image_files(tiles: DataFrame) -> DataFrame:

@@ -9,21 +9,21 @@ from stopreach.functions.grid import each_index
 from stopreach.operators.skew import SALT, salt_hot_keys
 from stopreach.sources.scratch import row_count, stage
 
-# The most rows that are ever broadcast. Lookups are narrow, so this is some tens of megabytes.
-BROADCAST_ROWS = 400_000
+# The most values, as rows times columns, that are ever broadcast. That is some tens of megabytes.
+BROADCAST_VALUES = 5_000_000
 
 # The hot keys of a stream are not known beforehand, so each of its keys is cut into this many pieces.
 _STREAM_SALTS = 16
 
 
-def fits_broadcast(max_rows: int) -> bool:
-    """Whether a table with at most this many rows may be broadcast."""
-    return max_rows <= BROADCAST_ROWS
+def fits_broadcast(lookup: DataFrame, max_rows: int) -> bool:
+    """Whether a lookup of numbers and short texts, known to have at most ``max_rows``, may be broadcast."""
+    return max_rows * len(lookup.columns) <= BROADCAST_VALUES
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
     """The lookup of a join without hot keys, marked for a broadcast or a shuffle by a bound on its rows."""
-    return F.broadcast(lookup) if fits_broadcast(max_rows) else lookup.hint("merge")
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup.hint("merge")
 
 
 def join_lookup(
@@ -40,10 +40,10 @@ def join_lookup(
     ``max_rows`` is a known bound on the lookup's rows, which can save staging and counting it. The salted
     join reads ``rows`` twice, so it first stages rows that are marked as ``costly`` to compute.
     """
-    if max_rows is None or not fits_broadcast(max_rows):
+    if max_rows is None or not fits_broadcast(lookup, max_rows):
         lookup = stage(lookup)
         max_rows = row_count(lookup)
-    if fits_broadcast(max_rows):
+    if fits_broadcast(lookup, max_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salted, repeated = salt_hot_keys(stage(rows) if costly else rows, lookup, keys)
     return salted.join(repeated.hint("merge"), [*keys, SALT], how).drop(SALT)
@@ -51,7 +51,7 @@ def join_lookup(
 
 def join_stream_lookup(stream: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of a stream with a stored lookup table."""
-    if fits_broadcast(row_count(lookup)):
+    if fits_broadcast(lookup, row_count(lookup)):
         return stream.join(F.broadcast(lookup), list(keys))
     salted = stream.withColumn(SALT, F.pmod(F.hash(*stream.columns), F.lit(_STREAM_SALTS)))
     repeated = lookup.withColumn(SALT, each_index(_STREAM_SALTS))

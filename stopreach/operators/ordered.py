@@ -5,14 +5,14 @@ the rows are cut into slices by range, the window runs within each slice, and th
 slice needs from the others is passed on through a table of at most one row per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stopreach.operators.skew import has_group_over
-from stopreach.session import shuffle_partitions
+from stopreach.session import task_count
 from stopreach.sources.scratch import stage
 
 # The largest group that is left to a plain window.
@@ -39,7 +39,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ord
     sliced = has_group_over(rows, keys, MAX_WINDOW_ROWS)
     if sliced:
         # Range borders come from a sample, so they are fixed by staging before anything relies on them.
-        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        ranges = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
         rows = stage(ranges.withColumn(_SLICE, F.spark_partition_id()))
     return OrderedRows(rows, tuple(keys), tuple(order), sliced)
 
@@ -83,7 +83,10 @@ class OrderedRows:
         """Add a struct of ``columns`` from the row after; null for a group's last row."""
         return self._with_neighbour(name, columns, F.lead, F.min_by)
 
-    def _with_neighbour(self, name: str, columns: Sequence[str], shift, at_edge) -> "OrderedRows":
+    def _with_neighbour(
+        self, name: str, columns: Sequence[str], shift: Callable[..., Column], at_edge: Callable[..., Column]
+    ) -> "OrderedRows":
+        """``shift`` looks one row or one slice along, and ``at_edge`` picks the row that a slice passes on."""
         value = F.struct(*columns)
         neighbour = shift(value).over(self._within())
         if not self.sliced:

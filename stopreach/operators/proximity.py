@@ -18,6 +18,7 @@ from stopreach.functions import geo
 from stopreach.functions.bands import BANDS
 from stopreach.operators.joins import fits_broadcast
 from stopreach.operators.skew import SALT, salt_hot_keys
+from stopreach.session import task_count
 from stopreach.sources.scratch import row_count, stage
 
 # A circle touches three belts and at most five cells of each, or a few more right beside a pole.
@@ -97,8 +98,9 @@ def _into_cells(
     size = geo.degrees_of(radius_m) * _MARGIN
     targets = stage(targets)
     copies = _copy_to_touched_cells(targets.withColumns(geo.unit_vector("to")), size)
-    if fits_broadcast(row_count(targets) * _COPIES_PER_TARGET):
-        origins = origins.repartition("point_id") if per_point else origins
+    if fits_broadcast(copies, row_count(targets) * _COPIES_PER_TARGET):
+        if per_point:
+            origins = origins.repartition(task_count(origins.sparkSession), "point_id")
         placed = origins.withColumns({_SEARCH_CELL: _own_cell(size), SALT: F.lit(0)})
         copies, strategy = copies.withColumn(SALT, F.lit(0)), "broadcast"
     else:

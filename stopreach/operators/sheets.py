@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopreach.functions.colour import Legend, nearest_density
 from stopreach.operators.raster import TILE_PIXELS, Rasters, bit_sql, tile_of
-from stopreach.session import shuffle_partitions
+from stopreach.session import task_count
 from stopreach.sources.scratch import stage
 
 
@@ -13,26 +13,24 @@ def classify_sheets(readings: DataFrame, legend: Legend) -> Rasters:
     """Each area's sheet with the density of every position. A position read repeatedly takes its greatest.
 
     Readings are not shuffled one by one. Each row of a tile is first reduced to one bit mask per density
-    class, which marks the columns that were read as that class.
+    class, which marks the columns that were read as that class. Its list of ``densities`` is made from those.
     """
-    densities = sorted({colour.density for colour in legend}, reverse=True)
-    masks = {f"read_as_{number}": density for number, density in enumerate(densities)}
+    greatest_first = sorted({colour.density for colour in legend}, reverse=True)
+    masks = {f"read_as_{number}": density for number, density in enumerate(greatest_first)}
+    first_marked = " ".join(f"WHEN {mask} & bit <> 0 THEN {density}" for mask, density in masks.items())
+    each_bit = ", ".join(f"shiftleft(1L, {place})" for place in range(TILE_PIXELS))
+    densities = F.expr(f"transform(array({each_bit}), bit -> CASE {first_marked} END) AS densities")
     packed = (
         readings.withColumn("density", nearest_density(legend))
         .groupBy("area_id", "pixel_row", tile_of("col"))
         .agg(*[F.expr(f"bit_or(IF(density = {masks[mask]}, {bit_sql('col')}, 0)) AS {mask}") for mask in masks])
-        .select("*", tile_of("row"))
+        # These rows are small for the work that they hold, so Spark would otherwise put too many in one task.
+        .repartition(task_count(readings.sparkSession), "area_id", tile_of("row"), "tile_col")
+        .select("area_id", tile_of("row"), "tile_col", "pixel_row", densities)
     )
+    return Rasters(("area_id",), stage(packed), _unpack)
 
-    def unpack(rows: DataFrame) -> DataFrame:
-        greatest = " ".join(f"WHEN {mask} & {bit_sql('col')} <> 0 THEN {density}" for mask, density in masks.items())
-        return (
-            rows.selectExpr("*", f"explode(sequence(0, {TILE_PIXELS - 1})) AS place")
-            .selectExpr("*", f"tile_col * {TILE_PIXELS} + place AS pixel_col")
-            .selectExpr("*", f"CASE {greatest} END AS density")
-            .where("density IS NOT NULL")
-        )
 
-    # Packed rows are small for the work that they hold, so Spark would otherwise put too many in one task.
-    evenly = packed.repartition(shuffle_partitions(readings.sparkSession), "area_id", "tile_row", "tile_col")
-    return Rasters(("area_id",), stage(evenly), unpack)
+def _unpack(packed: DataFrame) -> DataFrame:
+    opened = packed.select(*packed.drop("densities").columns, F.posexplode("densities").alias("place", "density"))
+    return opened.where("density IS NOT NULL").withColumn("pixel_col", F.expr(f"tile_col * {TILE_PIXELS} + place"))

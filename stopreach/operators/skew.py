@@ -1,5 +1,6 @@
 """Find the keys that hold too many rows for one task, and split them."""
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -7,18 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.functions.grid import each_index
-from stopreach.session import shuffle_partitions
+from stopreach.session import task_count
 from stopreach.sources.scratch import row_count
 
 SALT = "_salt"
 # A key is never cut into pieces of less work than this many rows.
 MIN_PIECE_ROWS = 20_000
 
-# Hot keys are cut into about this many pieces per shuffle partition, so that the pieces pack evenly.
-_PIECES_PER_PARTITION = 4
+# Hot keys are cut into about this many pieces per task, so that the pieces pack evenly.
+_PIECES_PER_TASK = 4
 # Loads are estimated from a sample that has about this many rows for the smallest piece.
 _SAMPLED_PER_PIECE = 400
 
+_log = logging.getLogger(__name__)
+
 
 def has_group_over(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
     """Whether any group of the staged ``rows`` has more than ``limit`` rows."""
@@ -47,12 +50,12 @@ def salt_hot_keys(
 
 
 def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pair_cost: float) -> DataFrame | None:
-    """The heaviest keys with their ``n_salts``: at most a few per shuffle partition, however large the data.
+    """The heaviest keys with their ``n_salts``: at most a few per task, however large the data.
 
     Any other key is lighter than all of these, and so holds less than one piece of the total load.
     """
     spark = rows.sparkSession
-    n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
+    n_pieces = _PIECES_PER_TASK * task_count(spark)
     fraction = min(1.0, _SAMPLED_PER_PIECE / MIN_PIECE_ROWS)
     sides = rows.select(*keys, F.lit(False).alias("in_lookup")).union(lookup.select(*keys, F.lit(True)))
     n_rows, n_partners = F.count_if(~F.col("in_lookup")) / fraction, F.count_if("in_lookup") / fraction
@@ -62,4 +65,5 @@ def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pair_cost
         return None
     load = heaviest["load"].to_numpy()
     n_salts = np.ceil(load / max(MIN_PIECE_ROWS, load.sum() / n_pieces)).astype(np.int32)
+    _log.info("Splitting %d hot values of %s into %d pieces.", len(n_salts), keys, n_salts.sum())
     return spark.createDataFrame(heaviest.select(list(keys)).append_column("n_salts", [n_salts]))

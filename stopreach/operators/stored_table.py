@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopreach.operators.joins import join_lookup
-from stopreach.session import shuffle_partitions
+from stopreach.session import task_count
 from stopreach.sources import files
 from stopreach.sources.tables import no_rows
 
@@ -46,9 +46,9 @@ class StoredTable:
         self._n_buckets = 0
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. It gets as many buckets as the session has shuffle partitions."""
+        """Replace the whole table. It gets one bucket for each task that the session is sized for."""
         self.invalidate()
-        n_buckets = shuffle_partitions(self._spark)
+        n_buckets = task_count(self._spark)
         self._write_partitions(self._bucketed(rows, n_buckets), "static")
         files.write_text(self._spark, f"{self._path}/buckets", str(n_buckets))
         self._n_buckets = n_buckets

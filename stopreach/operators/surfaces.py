@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stopreach.functions import grid
 from stopreach.functions.arithmetic import weighted_mean
 from stopreach.operators.points import BOX, with_area
-from stopreach.session import shuffle_partitions
+from stopreach.session import task_count
 
 # The values that are drawn, each as a layer named after its column.
 LAYERS = ("score", "avg_3_distances")
@@ -83,6 +83,8 @@ def full_surface(cells: DataFrame, layer: str) -> DataFrame:
     run_key = ["area_id", "map_row", "run"]
     occupied = (
         cells.withColumn("run", F.expr(f"int(map_col div {_RUN_CELLS})"))
+        # A set number of partitions keeps Spark from merging them by the small size of the unopened runs.
+        .repartition(task_count(cells.sparkSession), *run_key)
         .groupBy(*run_key)
         .agg(F.expr(f"map_from_entries(collect_list(struct(map_col, double({layer})))) AS occupied"))
     )
@@ -118,7 +120,7 @@ def fill_gaps(cells: DataFrame, radius: int = 2) -> DataFrame:
     bands = f"sequence(greatest(map_row - {radius}, 0) div {_BAND_ROWS}, (map_row + {radius}) div {_BAND_ROWS})"
     return (
         cells.selectExpr(*grid.MAP_CELL, "height", "width", "score", f"explode({bands}) AS band")
-        .repartition(shuffle_partitions(cells.sparkSession), "area_id", "band")
+        .repartition(task_count(cells.sparkSession), "area_id", "band")
         .select("*", grid.each_offset(offsets))
         .withColumns({"map_row": F.expr("map_row + dy"), "map_col": F.expr("map_col + dx")})
         .where(grid.on_map() & F.expr(f"map_row div {_BAND_ROWS} = band"))
@@ -154,4 +156,4 @@ def pyramid(scored: DataFrame, areas: DataFrame, levels: int) -> DataFrame:
 def _each_map_row(maps: DataFrame) -> DataFrame:
     """One row per ``map_row`` of each map, dealt over all tasks so that a large map is not opened by one."""
     rows = maps.withColumn("map_row", grid.each_index(F.col("height")))
-    return rows.repartition(shuffle_partitions(maps.sparkSession), "area_id", "map_row")
+    return rows.repartition(task_count(maps.sparkSession), "area_id", "map_row")

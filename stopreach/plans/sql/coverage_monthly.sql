@@ -14,6 +14,9 @@ covered AS (
     ))) < 1000
 )
 SELECT area_id, as_of, coalesce(stops, 0) AS n_stops, people AS population, coalesce(reached, 0) AS covered_population
-FROM (SELECT area_id, sum(population)::BIGINT AS people, make_date(2025, unnest(range(1, 8)), 1) AS as_of FROM points GROUP BY area_id)
+FROM (
+    SELECT area_id, sum(population)::BIGINT AS people, make_date(2025, unnest(range(1, 8)), 1) AS as_of
+    FROM points GROUP BY area_id
+)
 LEFT JOIN (SELECT area_id, as_of, count(*) AS stops FROM standing GROUP BY ALL) USING (area_id, as_of)
 LEFT JOIN (SELECT area_id, as_of, sum(population)::BIGINT AS reached FROM covered GROUP BY ALL) USING (area_id, as_of)

@@ -1,6 +1,7 @@
 -- uses: point_access
 WITH cells AS (
-    SELECT area_id, cell_x, cell_y, sum(score) / count(*) AS mean, mean - avg(mean) OVER (PARTITION BY area_id) AS deviation
+    SELECT area_id, cell_x, cell_y, sum(score) / count(*) AS mean,
+           mean - avg(mean) OVER (PARTITION BY area_id) AS deviation
     FROM point_access
     GROUP BY area_id, cell_x, cell_y
 ),

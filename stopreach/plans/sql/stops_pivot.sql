@@ -6,6 +6,7 @@ SELECT record_id, area_id,
        [e.value FOR e IN entries IF e.key = 'direction'][1] AS direction,
        [e.value FOR e IN entries IF e.key = 'dlug_geo'][1] AS dlug_geo,
        [e.value FOR e IN entries IF e.key = 'szer_geo'][1] AS szer_geo,
-       CASE WHEN regexp_full_match(day, '\d{4}-\d\d-\d\d') AND day >= '0001' THEN try_cast(day AS DATE) END AS valid_from
+       CASE WHEN regexp_full_match(day, '\d{4}-\d\d-\d\d') AND day >= '0001'
+            THEN try_cast(day AS DATE) END AS valid_from
 FROM (SELECT *, [e.value FOR e IN entries IF e.key = 'valid_from'][1] AS day FROM feed_lines)
 WHERE len(entries) > 0

@@ -1,6 +1,8 @@
 -- uses: point_access
 SELECT area_id,
-       (row_number() OVER (PARTITION BY area_id ORDER BY uncovered_population DESC, cell_x, cell_y))::INTEGER AS cell_rank,
+       (row_number() OVER (
+           PARTITION BY area_id ORDER BY uncovered_population DESC, cell_x, cell_y
+       ))::INTEGER AS cell_rank,
        cell_x, cell_y, people AS population, uncovered_population
 FROM (
     SELECT area_id, cell_x, cell_y, sum(population)::BIGINT AS people,

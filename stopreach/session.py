@@ -1,13 +1,26 @@
-"""The session for command-line runs. The library itself only ever uses the session it is given."""
+"""The Spark session. Only the command line opens one; the library uses the session that it is given."""
 
 from pyspark.sql import SparkSession
 
+_LOCAL_TASKS_PER_CORE = 2
+
 
 def open_session(job: str) -> SparkSession:
     """Master, sizes and ``spark.checkpoint.dir`` come from ``spark-submit`` or the cluster's defaults."""
     return SparkSession.builder.appName(f"stopreach {job}").config("spark.ui.enabled", "false").getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to share work between where its size in bytes, which Spark goes by, says too little.
+
+    This is the session's number of shuffle partitions, but on a single machine at most a few per core.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_local(spark):
+        return min(partitions, _LOCAL_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return partitions

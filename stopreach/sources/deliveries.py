@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopreach.session import shuffle_partitions
+from stopreach.session import task_count
 from stopreach.sources import schemas
 from stopreach.sources.tables import read_json_lines, spread_if_small
 
@@ -31,7 +31,7 @@ def read_image_files(spark: SparkSession, path: str, area_id: int | None = None)
         F.col("content").alias("image_bytes"),
     )
     # Spark packs the largest files into the first tasks and starts a task for every few small ones.
-    return images.repartition(shuffle_partitions(spark), "image_id")
+    return images.repartition(task_count(spark), "image_id")
 
 
 def read_points(spark: SparkSession, path: str, area_id: int | None = None) -> DataFrame:

@@ -13,10 +13,13 @@ from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopreach.session import is_local
 from stopreach.sources import files
 
+# What is known about DataFrames that are still in use, so that none is written or counted twice.
 _staged: WeakSet[DataFrame] = WeakSet()
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+# The paths staged within the current ``short_lived_stages`` block, if there is one.
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
@@ -26,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stopreach-"))
     return context.getCheckpointDir()

@@ -14,6 +14,11 @@ def pytest_addoption(parser):
     parser.addoption("--tables", help="run the whole-table tests on this folder instead of the built one")
 
 
+def pytest_itemcollected(item):
+    if "as_if_large" in item.fixturenames:
+        item.add_marker("large")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -56,7 +61,7 @@ def data_dir(request, tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Lower the size limits, so that small tables take the paths that are meant for very large ones."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "BROADCAST_VALUES", -1)
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 1)
     monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 2)
     monkeypatch.setattr(blocks, "MAX_SHORTLIST", 40)
@@ -68,7 +73,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(pictures, "STRIP_PIXELS", 500)
 
 
-@pytest.fixture(params=["small", "large"])
+@pytest.fixture(params=["small", pytest.param("large", marks=pytest.mark.large)])
 def at_any_size(request):
     """Run the test on the paths for small tables and on those for large ones."""
     if request.param == "large":

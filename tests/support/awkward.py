@@ -40,7 +40,8 @@ _BROKEN_LINES = [
     feed_line(0.01, 0.01).replace('"', "'"),
     feed_line(0.01, 0.01).replace("dlug_geo", "DLUG_GEO"),
     feed_line(None, 0.01, "half"),
-    *[feed_line(text, 0.01, "bad") for text in ("", "NaN", "null", "0,01", "1e-2", "+1", ".5", "5.", "1\n", "\t1", "١")],
+    *[feed_line(text, 0.01, "bad") for text in ("", "NaN", "null", "0,01", "1e-2")],
+    *[feed_line(text, 0.01, "bad") for text in ("+1", ".5", "5.", "1\n", "\t1", "١")],
     feed_line("180.000001", 0.0, "far"),
     feed_line(0.0, "52000000", "far"),
     json.dumps({"values": [{"key": "dlug_geo", "value": None}, *entries(0.01, 0.01)]}),
@@ -98,7 +99,8 @@ def _points(chance):
     # On the edges of the box, just beyond them, and exactly between two stops.
     for position in ((0.0, 0.0), (-0.0, 0.0), (-0.06, 0.06), (-0.0605, 0.0605), (0.060001, -0.06), (0.0, 0.03125)):
         yield ORIGIN, 5, *position
-    yield from [(POLE, 6, 0.0, 90.0), (POLE, 6, 0.0, -90.0), (DATE_LINE, 6, 180.0, -16.52), (DATE_LINE, 6, -180.0, -16.52)]
+    yield from [(POLE, 6, 0.0, 90.0), (POLE, 6, 0.0, -90.0)]
+    yield from [(DATE_LINE, 6, 180.0, -16.52), (DATE_LINE, 6, -180.0, -16.52)]
     yield from [(TINY, 4, 5.0002, 5.0002), (ONE_CELL, 2, 6.0005, 6.001), (ONE_CELL, 2, 6.0005, 6.001)]
     yield from [(CROWD, 6, 30.01, 60.01)] * 150
 
@@ -158,6 +160,6 @@ def _images(chance):
     yield from [(ORIGIN, day(3), whole), (ORIGIN, day(1), noisy("rgba")), (ORIGIN, day(3), noisy("indexed"))]
     yield from [(ORIGIN, day(0), noisy("rgb", 12)), (ORIGIN, day(2), whole[:-12]), (ORIGIN, day(9), whole[:70])]
     yield from ((DATE_LINE, day(9), data) for data in (None, b"", b"RIFF\0\0\0\0WEBP", b"<html>", whole[:8]))
-    yield from [(DATE_LINE, day(1), whole), (DATE_LINE, day(1), whole), (UNKNOWN, day(1), whole), (NO_STOPS, day(1), whole)]
+    yield from ((area, day(1), whole) for area in (DATE_LINE, DATE_LINE, UNKNOWN, NO_STOPS))
     yield from [(CROWD, day(1), whole), (CROWD, day(2), density_map([[0, 0]]))]
     yield from [(POLE, day(1), density_map([[10]])), (TINY, day(1), density_map([[10]]))]

@@ -71,7 +71,8 @@ def write_tables(folder, **tables: list[tuple]) -> str:
 def read_rows(folder, name: str) -> list[tuple]:
     """A table's rows as named tuples."""
     row = namedtuple(name, COLUMNS[name])
-    return [row(**record) for record in pq.read_table(f"{folder}/{name}.parquet", columns=list(row._fields)).to_pylist()]
+    table = pq.read_table(f"{folder}/{name}.parquet", columns=list(row._fields))
+    return [row(**record) for record in table.to_pylist()]
 
 
 def entries(longitude, latitude, code=None) -> list[dict]:

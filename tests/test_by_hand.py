@@ -42,7 +42,8 @@ def _sheet(spark, *readings):
 
 
 def test_a_pixel_takes_its_greatest_reading_and_a_tie_the_higher_class(spark):
-    sheet = _sheet(spark, (0, 63, COLOUR_OF[2]), (0, 63, COLOUR_OF[7]), (0, 64, (255, 255, 245)), (-1, -1, COLOUR_OF[0]))
+    halfway = (255, 255, 245)
+    sheet = _sheet(spark, (0, 63, COLOUR_OF[2]), (0, 63, COLOUR_OF[7]), (0, 64, halfway), (-1, -1, COLOUR_OF[0]))
     assert_rows(sheet.pixels(), [(1, 0, 63, 7), (1, 0, 64, 1), (1, -1, -1, 0)])
 
 
@@ -93,7 +94,7 @@ def test_a_population_on_an_edge_falls_in_the_upper_bin(spark):
 
 
 def test_points_are_repaired_only_if_that_puts_them_in_their_box(spark, areas):
-    positions = [(20.5, 50.5), (50.5, 20.5), (20_500_000.0, 50.5), (50_500_000.0, 20_500_000.0), (0.0, 0.0), (None, 9e9)]
+    positions = [(20.5, 50.5), (50.5, 20.5), (20.5e6, 50.5), (50.5e6, 20.5e6), (0.0, 0.0), (None, 9e9)]
     repaired = validation.point_repairs(_points(spark, *[(5, *position) for position in positions]), areas)
     expected = {1: "swapped", 2: "micro_degrees", 3: "micro_degrees,swapped"}
     assert_rows(repaired, [(number, 1, repairs, 20.5, 50.5) for number, repairs in expected.items()])

@@ -1,6 +1,7 @@
 """The command-line jobs, from files to files, on cases small enough to check by hand."""
 
 import json
+import sys
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from stopreach.__main__ import main
 from stopreach.jobs import end_to_end, points, scores
 from stopreach.sources.tables import read_table
 from tests.support import brute_force
-from tests.support.builders import density_map, encode_png, feed_line, read_rows, write_tables
+from tests.support.builders import COLOUR_OF, add_file, density_map, encode_png, feed_line, read_rows, write_tables
 from tests.support.compare import assert_as_defined, assert_rows
 
 _BOX = ["--box", "20.852142", "21.257111", "52.100750", "52.366347"]
@@ -44,19 +45,33 @@ def test_points_of_one_map(spark, tmp_path):
 
 def test_points_by_another_legend(spark, tmp_path):
     (tmp_path / "map.png").write_bytes(encode_png([[(9, 9, 9), (120, 120, 120), (250, 250, 250)]]))
-    legend = write_tables(tmp_path / "tables", map_palette=[(0, 3, 0, 0, 0), (1, 1, 128, 128, 128), (2, 0, 255, 255, 255)])
-    palette = f"{legend}/map_palette.parquet"
+    add_file(tmp_path, "map_palette", [(0, 3, 0, 0, 0), (1, 1, 128, 128, 128), (2, 0, 255, 255, 255)])
+    palette = tmp_path / "map_palette.parquet"
     _run("points", "--maps", tmp_path / "map.png", "--palette", palette, *_BOX, 400, "--output", tmp_path)
     assert [point["population"] for point in _json_lines(tmp_path / "points")] == [300, 100]
 
 
+def test_points_of_a_webp_map(spark, tmp_path):
+    pillow = pytest.importorskip("PIL.Image")
+    pillow.new("RGB", (2, 1), COLOUR_OF[5]).save(tmp_path / "map.webp", lossless=True)
+    _run("points", "--maps", tmp_path / "map.webp", "--convert", *_BOX, 400, "--output", tmp_path)
+    assert [point["population"] for point in _json_lines(tmp_path / "points")] == [200, 200]
+
+
+def test_converting_without_pillow_says_what_to_install(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    with pytest.raises(ImportError, match="needs Pillow"):
+        _run("points", "--maps", tmp_path, "--convert", *_BOX, 400, "--output", tmp_path)
+
+
 def test_points_of_a_folder_of_maps(spark, data_dir, tmp_path):
     files, folder = read_rows(data_dir, "map_images"), tmp_path / "all maps" / "2025"
     folder.mkdir(parents=True)
     for file in files:
         (folder / f"{file.area_id}_{file.image_id}_{file.file_name}").write_bytes(file.image_bytes or b"")
     _run("points", "--maps", folder.parent, "--areas", f"{data_dir}/study_areas.parquet", "--output", tmp_path)
-    assert sorted(tuple(point.values()) for point in _json_lines(tmp_path / "points")) == sorted(brute_force.map_points(data_dir))
+    stored = [tuple(point.values()) for point in _json_lines(tmp_path / "points")]
+    assert sorted(stored) == sorted(brute_force.map_points(data_dir))
     unreadable = [file[:1] for file in files if not brute_force.decode_png(file.image_bytes)]
     assert_rows(spark.read.parquet(f"{tmp_path}/unreadable").select("image_id"), unreadable)
 
@@ -64,20 +79,22 @@ def test_points_of_a_folder_of_maps(spark, data_dir, tmp_path):
 def test_scores_and_maps_of_one_point(spark, tmp_path, capsys):
     # The broken lines are made up for the test.
     (tmp_path / "points.json").write_text('{"population": 5, "longitude": 21.0, "latitude": 52.2}\n{"popul\n')
-    (tmp_path / "feed.json").write_text("\n".join(["<html>", feed_line(None, 52.2), *[feed_line(*at) for at in _STOPS]]))
+    feed = ["<html>", feed_line(None, 52.2), *[feed_line(*position) for position in _STOPS]]
+    (tmp_path / "feed.json").write_text("\n".join(feed))
     command = ["scores", "--points", tmp_path / "points.json", "--feed", tmp_path / "feed.json", *_BOX]
     names = ("0_100_stops", "100_1000_stops", "1000_2000_stops", "score", "avg_3_distances")
     for ring, expected in ((0, [2, 0, 0, 4, 34.076]), (1, [2, 1, 2, 6, 249.891])):
         _run(*command, "--ring", ring, "--output", tmp_path, "--single-file", "--preview")
         (stored,) = _json_lines(tmp_path / "scores")
         assert [stored[name] for name in names] == pytest.approx(expected, abs=0.001)
-        assert _json_lines(tmp_path / "scores_export") == [stored] and len(list(tmp_path.glob("scores_export/part-*"))) == 1
+        assert _json_lines(tmp_path / "scores_export") == [stored]
+        assert len(list(tmp_path.glob("scores_export/part-*"))) == 1
         assert "avg_3_distances" in capsys.readouterr().out
 
         _run("maps", "--scores", tmp_path / "scores", *_BOX, "--output", tmp_path)
         assert_rows(spark.read.parquet(f"{tmp_path}/score_surface"), [(1, 166, 147, stored["score"])])
         assert_rows(spark.read.parquet(f"{tmp_path}/avg_surface"), [(1, 166, 147, stored["avg_3_distances"])])
-        assert {file.name for file in (tmp_path / "areas" / "1").iterdir()} == {"score.png", "avg.png", "score.svg", "avg.svg"}
+        assert {file.name for file in tmp_path.glob("areas/1/*")} == {"score.png", "avg.png", "score.svg", "avg.svg"}
 
 
 @pytest.mark.parametrize(("flags", "expected"), [([], [5]), (["--floor"], []), (["--floor", "--keep-unserved"], [0])])
@@ -132,7 +149,8 @@ def test_the_whole_chain_stops_at_a_failed_stage_and_resumes_there(spark, data_d
         **{name: read_rows(data_dir, name) for name in ("study_areas", "stop_feed")},
     )
     assert_as_defined(cells.drop("image_id", "population"), "score_maps", as_tables)
-    assert set(cells.select("image_id", "area_id", "population").collect()) <= {(*point[:2], point[4]) for point in made}
+    sources = {(image, area, population) for image, area, _, _, population, _, _ in made}
+    assert set(cells.select("image_id", "area_id", "population").collect()) <= sources
 
 
 def test_word_count(spark, tmp_path):
@@ -145,11 +163,12 @@ def test_word_count(spark, tmp_path):
 
 def test_any_analysis_by_name(spark, data_dir, tmp_path):
     _run("run", "point_area", "--data", data_dir, "--output", tmp_path)
-    assert_as_defined(spark.read.parquet(f"{tmp_path}/point_area"), "point_area", data_dir)
+    assert_as_defined(spark.read.parquet(f"{tmp_path}/results/point_area"), "point_area", data_dir)
 
 
 def test_a_job_by_name_with_a_parameter(spark, data_dir, tmp_path):
-    _run("run", "surface_pyramid", "--data", data_dir, "--output", tmp_path, "--set", "levels=2")
+    _run("run", "surface_pyramid", "--data", data_dir, "--output", tmp_path, "--set", "levels=2", "--keep-result")
+    assert_rows(spark.read.parquet(f"{tmp_path}/results/surface_pyramid").select("zoom_out").distinct(), [(0,), (1,)])
     assert sorted(level.name for level in tmp_path.glob("pyramid/zoom_out=*")) == ["zoom_out=0", "zoom_out=1"]
 
 

@@ -18,7 +18,9 @@ def _flood(passable: set, sources: dict) -> dict:
     reached, front, steps = {}, sources, 0
     while front:
         reached.update({cell: (steps, source) for cell, source in front.items()})
-        offers = sorted((source, (a, x + dx, y + dy)) for (a, x, y), source in front.items() for dx, dy in SIDES_AND_CORNERS)
+        offers = sorted(
+            (source, (area, x + dx, y + dy)) for (area, x, y), source in front.items() for dx, dy in SIDES_AND_CORNERS
+        )
         front = {cell: source for source, cell in reversed(offers) if cell in passable and cell not in reached}
         steps += 1
     return reached
@@ -65,7 +67,8 @@ def test_a_wave_follows_a_path_that_returns_to_the_same_tiles(spark, as_if_large
 
 
 def test_cells_that_touch_only_at_the_corner_of_their_tiles(spark, as_if_large):
-    cells = spark.createDataFrame([(1, -1, -1), (1, 0, 0), (2, 7, 8), (2, 8, 7)], "area_id long, cell_x int, cell_y int")
+    diagonals = [(1, -1, -1), (1, 0, 0), (2, 7, 8), (2, 8, 7)]
+    cells = spark.createDataFrame(diagonals, "area_id long, cell_x int, cell_y int")
     assert_rows(grid_regions(cells, [], corners=True), [(1, -1, -1, 2), (2, 7, 8, 2)])
     assert grid_regions(cells, [], corners=False).count() == 4
 
@@ -75,7 +78,8 @@ def test_a_long_chain_and_a_star_too_large_for_a_task(spark, as_if_large):
     edges = [(1, a, b) for a, b in zip(chain, chain[1:])] + [(1, 1000, leaf) for leaf in range(1001, 1100)]
     nodes = [(1, node) for node in (*range(200), *range(1000, 1100), 5000)] + [(2, 0), (2, 1)]
     labelled = with_component(
-        spark.createDataFrame(nodes, "area_id long, node long"), spark.createDataFrame(edges, "area_id long, a long, b long")
+        spark.createDataFrame(nodes, "area_id long, node long"),
+        spark.createDataFrame(edges, "area_id long, a long, b long"),
     )
     sizes = labelled.groupBy("area_id", "component").count().drop("component")
     assert_rows(sizes, [(1, 200), (1, 100), (1, 1), (2, 1), (2, 1)])

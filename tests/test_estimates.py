@@ -13,7 +13,8 @@ from tests.support.compare import assert_rows
 
 
 def test_coverage_from_a_sample(spark, data_dir):
-    estimates, areas = coverage.coverage_estimate(spark, data_dir).collect(), grouped(defined_rows("point_access", data_dir))
+    estimates = coverage.coverage_estimate(spark, data_dir).collect()
+    areas = grouped(defined_rows("point_access", data_dir))
     assert sorted(estimate.area_id for estimate in estimates) == sorted(areas)
     for area, n_points, n_sampled, share in estimates:
         assert (n_points, n_sampled) == (len(areas[area]), min(len(areas[area]), 1000))
@@ -25,7 +26,8 @@ def test_coverage_from_a_sample(spark, data_dir):
 def test_distance_quantiles(spark, data_dir):
     areas = grouped(point for point in defined_rows("point_access", data_dir) if point.nearest_m is not None)
     quantiles = sorted(coverage.distance_quantiles(spark, data_dir).collect())
-    assert [row[:3] for row in quantiles] == [(area, pct, len(areas[area])) for area in sorted(areas) for pct in (50, 90, 99)]
+    expected_rows = [(area, pct, len(areas[area])) for area in sorted(areas) for pct in (50, 90, 99)]
+    assert [row[:3] for row in quantiles] == expected_rows
     for area, pct, n, estimate in quantiles:
         distances = sorted(point.nearest_m for point in areas[area])
         low, high = distances[max(1, (pct - 1) * n // 100) - 1], distances[math.ceil((pct + 1) * n / 100) - 1]

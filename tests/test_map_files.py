@@ -38,7 +38,9 @@ def test_pixels_and_error_report(spark, data_dir, tmp_path):
 
 def test_validation_and_quarantine(spark, data_dir, tmp_path):
     faulty = [(file, fault) for file in read_rows(data_dir, "map_images") if (fault := _fault(file.image_bytes))]
-    expected = [(file.image_id, file.area_id, fault, len(file.image_bytes or b""), None, None) for file, fault in faulty]
+    expected = [
+        (file.image_id, file.area_id, fault, len(file.image_bytes or b""), None, None) for file, fault in faulty
+    ]
     for file, rows in brute_force.readable_maps(data_dir):
         status = "ok" if any(map(any, rows)) else "blank"
         expected.append((file.image_id, file.area_id, status, len(file.image_bytes), len(rows[0]), len(rows)))
@@ -77,10 +79,9 @@ def _documents(output) -> dict:
 
 
 def test_nested_documents_hold_the_points_in_order_and_are_replaced(spark, data_dir, tmp_path):
-    expected = {
-        image: [{"coordinates": {"lon": lon, "lat": lat}, "population": float(people)} for *_, people, lon, lat in points]
-        for image, points in brute_force.grouped(brute_force.map_points(data_dir), lambda point: point[0]).items()
-    }
+    expected = {}
+    for image, *_, people, lon, lat in brute_force.map_points(data_dir):
+        expected.setdefault(image, []).append({"coordinates": {"lon": lon, "lat": lat}, "population": float(people)})
     records = population_points_nested(spark, data_dir, str(tmp_path))
     assert _documents(tmp_path) == expected
     assert_rows(records, [(image, n, *item.values()) for image in expected for n, item in enumerate(expected[image])])

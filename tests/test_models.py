@@ -55,7 +55,8 @@ def test_colour_classes_beat_the_nearest_mean_and_the_model_can_be_reused(spark,
     assert report == {"n_labelled": len(labelled), "accuracy": pytest.approx(right / len(labelled))}
 
     saved = colour_classes.predicted_density(colour_classes.load(spark, f"{tmp_path}/colour_model.json"))
-    assert predicted.items() <= dict(read_table(spark, sample_dir, "pixel_labels").select("label_id", saved).collect()).items()
+    by_saved_model = dict(read_table(spark, sample_dir, "pixel_labels").select("label_id", saved).collect())
+    assert predicted.items() <= by_saved_model.items()
 
 
 def test_held_out_labels_and_row_order_have_no_effect(spark, data_dir, tmp_path):
@@ -71,7 +72,7 @@ def test_colour_classes_with_next_to_no_training(spark, tmp_path, training, pred
     assert_rows(pixel_class_model(spark, data_dir), [(5, predicted)])
 
 
-def test_uncovered_points_are_foretold_better_than_by_population_without_seeing_their_stops(spark, sample_dir, tmp_path):
+def test_uncovered_points_are_foretold_better_than_by_population_without_their_stops(spark, sample_dir, tmp_path):
     known = {area.area_id for area in read_rows(sample_dir, "study_areas")}
     with_stops = {stop.area_id for stop in defined_rows("stops_parse", sample_dir)}
     points = [point for point in defined_rows("point_access", sample_dir) if point.area_id in known]

@@ -33,7 +33,8 @@ def _spots(seed: int, count: int) -> list[Spot]:
         scale = 10 ** chance.uniform(-4, 0)
         longitude += chance.gauss(0, 100 if abs(latitude) == 90 else scale)
         latitude = max(-90.0, min(90.0, latitude + chance.gauss(0, scale)))
-        spots.append(Spot(number, number % 5 // 4, 0.0 if abs(latitude) == 90 else (longitude + 180) % 360 - 180, latitude))
+        longitude = 0.0 if abs(latitude) == 90 else (longitude + 180) % 360 - 180
+        spots.append(Spot(number, number % 5 // 4, longitude, latitude))
     return spots
 
 
@@ -45,7 +46,8 @@ def _frame(spark, spots, key: str):
 def test_pairs_within_a_radius_are_found_exactly_once(spark, at_any_size, radius_m):
     origins, targets = _spots(1, 200), _spots(2, 200)
     pairs = join_within(_frame(spark, origins, "point_id"), _frame(spark, targets, "record_id"), radius_m)
-    expected = [(a.number, b.number) for a in origins for b in targets if a.area_id == b.area_id and metres(a, b) < radius_m]
+    in_one_area = [(a, b) for a in origins for b in targets if a.area_id == b.area_id]
+    expected = [(a.number, b.number) for a, b in in_one_area if metres(a, b) < radius_m]
     assert_rows(pairs.select("point_id", "record_id"), expected)
 
 
@@ -88,7 +90,8 @@ def test_nearest_with_another_label_when_one_label_dominates_and_batches_are_sho
         expected.append((stop.number, min(others, key=lambda other: metres(stop, other)).number if others else None))
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    labelled = _frame(session, stops, "record_id").withColumn("code", F.expr("string(IF(record_id % 10 = 0, record_id, -1))"))
+    code = F.expr("string(IF(record_id % 10 = 0, record_id, -1))")
+    labelled = _frame(session, stops, "record_id").withColumn("code", code)
     assert_rows(nearest_other(labelled, "code").select("record_id", "nearest_id"), expected)
 
 
@@ -104,7 +107,9 @@ def test_band_limits_belong_to_the_farther_band(spark, scores_of):
 
 def test_sql_users_get_the_same_distance(spark):
     geo.register_distance_function(spark)
-    result = spark.sql("SELECT haversine_m(21, 52.2, '21.001', 52.2), haversine_m(0, 0, 180, 0), haversine_m(NULL, 0, 0, 0)")
+    result = spark.sql(
+        "SELECT haversine_m(21, 52.2, '21.001', 52.2), haversine_m(0, 0, 180, 0), haversine_m(NULL, 0, 0, 0)"
+    )
     assert tuple(result.first()) == (pytest.approx(68.152, abs=0.001), pytest.approx(20_015_086.796), None)
 
 
@@ -135,7 +140,8 @@ def test_ordered_steps_across_slices(spark, at_any_size):
     for group in grouped(sorted(rows.collect()), lambda row: row.key).values():
         places, totals = [row.at for row in group], accumulate((row.value for row in group), initial=0)
         expected += zip(places, totals, [None, *places], [*places[1:], None])
-    assert_rows(stepped.with_next("after", "at").frame().selectExpr("at", "total", "before.at AS b", "after.at AS a"), expected)
+    result = stepped.with_next("after", "at").frame()
+    assert_rows(result.selectExpr("at", "total", "before.at AS before", "after.at AS after"), expected)
 
 
 def test_a_large_group_is_really_cut_into_slices(spark, as_if_large):
@@ -145,7 +151,8 @@ def test_a_large_group_is_really_cut_into_slices(spark, as_if_large):
 def test_exact_integer_arithmetic(spark):
     pairs = [(a, b) for a in (-7, -5, 0, 1, 5, 7, 2**62 + 1, 7540113804746346429) for b in (1, 2, 3, 10, 2**61)]
     numbers = spark.createDataFrame(pairs, "a long, b long")
-    assert_rows(numbers.select("*", divide_half_even(numbers.a, numbers.b)), [(a, b, round(Fraction(a, b))) for a, b in pairs])
+    expected = [(a, b, round(Fraction(a, b))) for a, b in pairs]
+    assert_rows(numbers.select("*", divide_half_even(numbers.a, numbers.b)), expected)
     # The two greatest Fibonacci numbers that fit take the most steps.
     slowest = gcd(F.lit(4660046610375530309), F.lit(7540113804746346429))
     assert tuple(spark.range(1).select(slowest, divide_half_even(F.lit(1), F.lit(0))).first()) == (1, None)

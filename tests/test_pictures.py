@@ -1,6 +1,7 @@
 """Drawn maps and figures, read back from their files."""
 
 import base64
+from itertools import product
 from xml.etree import ElementTree
 
 import numpy as np
@@ -21,7 +22,7 @@ def test_every_pixel_has_the_colour_of_its_cell(spark, data_dir, tmp_path, at_an
     stale.write_bytes(b"from an earlier run")
 
     pictures = maps.score_map_images(spark, data_dir, str(tmp_path)).collect()
-    assert sorted(picture[:2] for picture in pictures) == sorted((area, layer) for area in cells for layer in _FILE_NAMES)
+    assert sorted(picture[:2] for picture in pictures) == sorted(product(cells, _FILE_NAMES))
     for area, layer, width, height, low, high, png in pictures:
         values = np.zeros(shapes[area])
         for cell in cells[area]:

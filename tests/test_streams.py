@@ -53,7 +53,8 @@ def test_a_resumed_stream_of_maps_ends_with_the_points_of_the_newest(spark, data
     result = _run_in_pieces(spark, data_dir, tmp_path, maps, "stream_image_points", "map_images")
     expected = brute_force.map_points(data_dir, newest_only=True)
     assert_rows(result, [(area, row, column, image, *rest) for image, area, row, column, *rest in expected])
-    unreadable = [file[:1] for file in read_rows(data_dir, "map_images") if not brute_force.decode_png(file.image_bytes)]
+    files = read_rows(data_dir, "map_images")
+    unreadable = [file[:1] for file in files if not brute_force.decode_png(file.image_bytes)]
     assert_rows(spark.read.parquet(f"{tmp_path}/output/unreadable").select("image_id"), unreadable)
 
 
@@ -68,7 +69,7 @@ def test_a_late_update_between_two_others_takes_their_jump_back(spark, tmp_path)
     data_dir = write_tables(tmp_path / "data")
 
     def jumps_after(*moves):
-        updates = [(number, 1, "a", False, day(when), day(9), entries(0.0, latitude)) for number, when, latitude in moves]
+        updates = [(number, 1, "a", False, day(when), day(9), entries(0.0, north)) for number, when, north in moves]
         add_file(data_dir, "stop_updates", updates)
         return stop_updates.stream_stop_jumps(spark, data_dir, str(tmp_path / "output")).select("update_id")
 
