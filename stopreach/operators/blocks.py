@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from stopreach.functions import geo, grid
 from stopreach.kernels.search import SLACK, Search
 from stopreach.operators.joins import join_lookup
-from stopreach.operators.skew import has_group_over
-from stopreach.sources.scratch import stage
+from stopreach.sources.scratch import row_count, stage
 
 # The most stops that a task holds at a time, which is some megabytes.
 MAX_SHORTLIST = 65_536
+# Grids are skipped as long as a block, each of whose stops is compared with all its cells, gets at most this many.
+MAX_CELLS = 512
 CHUNK = "_chunk"
 
 # Cell sizes in degrees on which crowded blocks are split, from a thousand kilometres to some metres.
@@ -44,20 +45,38 @@ def cut_into_blocks(origins: DataFrame, stops: DataFrame, scope: Sequence[str],
     # Cells much smaller than the widest radius would all have the same shortlist.
     sizes = [size for size in _CELL_SIZES if size >= geo.degrees_of(max(search.radii_m, default=0))]
     stops, keys = stage(stops), list(scope)
-    while has_group_over(stops, keys, MAX_SHORTLIST):
-        _log.info("Splitting the blocks of %s that have over %d stops.", keys, MAX_SHORTLIST)
-        n_chunks = F.ceil(F.count("*") / MAX_SHORTLIST).cast("int").alias("n_chunks")
-        crowded = stage(stops.groupBy(*keys).agg(n_chunks).where("n_chunks > 1"))
-        yield Blocks(join_lookup(origins, crowded, keys, "anti"), join_lookup(stops, crowded, keys, "anti"), keys)
+    while (crowded := _crowded_blocks(stops, keys)) is not None:
+        origins, marked_stops = (join_lookup(side, crowded, keys, "left") for side in (origins, stops))
+        yield Blocks(*(side.where("n_chunks IS NULL").drop("n_chunks") for side in (origins, marked_stops)), keys)
+        origins = stage(origins.where("n_chunks IS NOT NULL"))
         if not sizes:
-            yield _in_chunks(join_lookup(origins, crowded, keys), join_lookup(stops, crowded, keys), keys)
+            yield _in_chunks(origins, marked_stops.where("n_chunks IS NOT NULL"), keys)
             return
-        cell = f"_cell_{len(keys)}"
-        origins = stage(join_lookup(origins, crowded, keys, "semi").withColumn(cell, grid.global_cell(sizes.pop(0))))
-        stops, keys = stage(_shortlists_per_cell(origins, stops, keys, cell, search)), [*keys, cell]
+        size, cell = _next_cell_size(origins, keys, sizes), f"_cell_{len(keys)}"
+        _log.info("Splitting %d crowded blocks into cells of %g degrees.", row_count(crowded), size)
+        origins = origins.drop("n_chunks").withColumn(cell, grid.global_cell(size))
+        stops = stage(_shortlists_per_cell(origins, stops, keys, cell, search))
+        keys, sizes = [*keys, cell], [finer for finer in sizes if finer < size]
     yield Blocks(origins, stops, keys)
 
 
+def _crowded_blocks(stops: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The blocks with too many stops, and the ``n_chunks`` that those would fill; None if there is no such block."""
+    if row_count(stops) <= MAX_SHORTLIST:
+        return None
+    n_chunks = F.ceil(F.count("*") / MAX_SHORTLIST).cast("int").alias("n_chunks")
+    crowded = stage(stops.groupBy(*keys).agg(n_chunks).where("n_chunks > 1"))
+    return crowded if row_count(crowded) else None
+
+
+def _next_cell_size(origins: DataFrame, keys: Sequence[str], sizes: Sequence[float]) -> float:
+    """The finest of the falling ``sizes`` that cuts no block into more than ``MAX_CELLS``, or else the first."""
+    estimates = [F.approx_count_distinct(grid.global_cell(size)) for size in sizes]
+    per_block = origins.groupBy(*keys).agg(F.array(*estimates).alias("n_cells"))
+    most_cells = per_block.agg(*[F.max(F.col("n_cells")[level]) for level in range(len(sizes))]).first()
+    return min((size for size, n_cells in zip(sizes, most_cells) if (n_cells or 0) <= MAX_CELLS), default=sizes[0])
+
+
 def _in_chunks(origins: DataFrame, stops: DataFrame, keys: Sequence[str]) -> Blocks:
     """Deal each block's stops to its ``n_chunks``, and repeat its origins for every chunk."""
     repeated = origins.withColumn(CHUNK, grid.each_index(F.col("n_chunks")))

@@ -65,6 +65,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 1)
     monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 2)
     monkeypatch.setattr(blocks, "MAX_SHORTLIST", 40)
+    monkeypatch.setattr(blocks, "MAX_CELLS", 100)
     monkeypatch.setattr(components, "MAX_TASK_EDGES", 10)
     monkeypatch.setattr(components, "TILE_CELLS", 8)
     monkeypatch.setattr(wavefront, "TILE_CELLS", 8)
