@@ -11,7 +11,7 @@ MAX_LEGEND_COLOURS = 256
 
 
 class LegendColour(NamedTuple):
-    """A density class and the colour that stands for it."""
+    """A density class, 0 or more, and the colour that stands for it."""
 
     density: int
     red: int

@@ -26,9 +26,12 @@ def stop_register_upsert(
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "register")
     table = open_register(spark, output)
     merge_states(table, register.feed_states(inputs.stops))
-    for batch in arrival_batches(inputs.updates, n_batches):
+    # Only the updates that go to quarantine still need their entries.
+    checked = stage(register.check_updates(inputs.updates).withColumn("entries", F.expr("nvl2(fault, entries, NULL)")))
+    for batch in arrival_batches(checked, n_batches):
         merge_states(table, register.update_states(batch))
-    sinks.append_missing(register.ignored_updates(inputs.updates), f"{output}/quarantined_updates", "update_id")
+    ignored = checked.where("fault IS NOT NULL").select(*inputs.updates.columns, "fault").distinct()
+    sinks.append_missing(ignored, f"{output}/quarantined_updates", "update_id")
     return table.read().where("NOT removed").select(*register.STOP, "longitude", "latitude", "update_id")
 
 
@@ -53,8 +56,8 @@ def score_refresh(spark: SparkSession, data_dir: str, output: str | None = None)
     if not scores.exists:
         scores.overwrite(score_points(inputs.points, from_feed).select(*inputs.points.columns, "score"))
         old_stops = from_feed
-    latest = register.latest_states(from_feed.union(register.update_states(inputs.updates)))
-    new_stops = stage(latest.where("NOT removed"))
+    states = from_feed.union(register.update_states(register.check_updates(inputs.updates)))
+    new_stops = stage(register.latest_states(states).where("NOT removed"))
     changed = refresh_scores(scores, old_stops, new_stops)
     basis.overwrite(new_stops)
     return changed

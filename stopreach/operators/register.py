@@ -41,15 +41,9 @@ def check_updates(updates: DataFrame) -> DataFrame:
     return with_position(updates).withColumn("fault", fault)
 
 
-def ignored_updates(updates: DataFrame) -> DataFrame:
-    """The updates that do not count, once each, with their ``fault``."""
-    faulty = check_updates(updates).where("fault IS NOT NULL")
-    return faulty.select(*updates.columns, "fault").dropDuplicates(["update_id"])
-
-
-def update_states(updates: DataFrame) -> DataFrame:
-    """The state after each delivered update that counts. A removed stop has no position."""
-    counted = check_updates(updates).where("fault IS NULL")
+def update_states(checked: DataFrame) -> DataFrame:
+    """The state after each of the ``check_updates`` that counts. A removed stop has no position."""
+    counted = checked.where("fault IS NULL")
     position = {axis: F.when(~F.col("removed"), F.col(axis)) for axis in ("longitude", "latitude")}
     return counted.withColumns(position).select(*STATE_COLUMNS)
 

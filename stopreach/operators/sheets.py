@@ -1,36 +1,53 @@
-"""Classify scanned sheets, which arrive as one row per reading of a pixel and may be of any size."""
+"""Classify scanned sheets, which arrive as one row per reading of a pixel and may be of any size.
+
+Readings are not shuffled one by one. Each row of a tile is first reduced to a few masks that have one bit
+per column: one mask for the columns that were read, and one for each binary digit of their densities.
+"""
+
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.functions.colour import Legend, nearest_density
-from stopreach.operators.raster import TILE_PIXELS, Rasters, bit_sql, tile_of
+from stopreach.operators.raster import TILE, TILE_PIXELS, Rasters, bit_sql, tile_of
 from stopreach.session import task_count
 from stopreach.sources.scratch import stage
 
 
 def classify_sheets(readings: DataFrame, legend: Legend) -> Rasters:
-    """Each area's sheet with the density of every position. A position read repeatedly takes its greatest.
-
-    Readings are not shuffled one by one. Each row of a tile is first reduced to one bit mask per density
-    class, which marks the columns that were read as that class. Its list of ``densities`` is made from those.
-    """
-    greatest_first = sorted({colour.density for colour in legend}, reverse=True)
-    masks = {f"read_as_{number}": density for number, density in enumerate(greatest_first)}
-    first_marked = " ".join(f"WHEN {mask} & bit <> 0 THEN {density}" for mask, density in masks.items())
-    each_bit = ", ".join(f"shiftleft(1L, {place})" for place in range(TILE_PIXELS))
-    densities = F.expr(f"transform(array({each_bit}), bit -> CASE {first_marked} END) AS densities")
+    """Each area's sheet with the density of every position. A position read repeatedly takes its greatest."""
+    densities = sorted({0, *(colour.density for colour in legend)})
+    digits = range(densities[-1].bit_length())
+    masks = [f"{_digit_mask(densities, digit)} AS digit_{digit}" for digit in digits]
     packed = (
         readings.withColumn("density", nearest_density(legend))
         .groupBy("area_id", "pixel_row", tile_of("col"))
-        .agg(*[F.expr(f"bit_or(IF(density = {masks[mask]}, {bit_sql('col')}, 0)) AS {mask}") for mask in masks])
-        # These rows are small for the work that they hold, so Spark would otherwise put too many in one task.
-        .repartition(task_count(readings.sparkSession), "area_id", tile_of("row"), "tile_col")
-        .select("area_id", tile_of("row"), "tile_col", "pixel_row", densities)
+        .agg(F.expr(f"{_at_least(0)} AS was_read"), *map(F.expr, masks))
+        .select("*", tile_of("row"))
+        .repartition(task_count(readings.sparkSession), "area_id", *TILE)
     )
-    return Rasters(("area_id",), stage(packed), _unpack)
 
+    def unpack(rows: DataFrame) -> DataFrame:
+        density = " | ".join(["0", *(f"shiftleft(shiftright(digit_{n}, place) & 1, {n})" for n in digits)])
+        return (
+            rows.selectExpr("*", f"explode(sequence(0, {TILE_PIXELS - 1})) AS place")
+            .where("shiftright(was_read, place) & 1 = 1")
+            .selectExpr("*", f"tile_col * {TILE_PIXELS} + place AS pixel_col", f"int({density}) AS density")
+        )
+
+    return Rasters(("area_id",), stage(packed), unpack)
 
-def _unpack(packed: DataFrame) -> DataFrame:
-    opened = packed.select(*packed.drop("densities").columns, F.posexplode("densities").alias("place", "density"))
-    return opened.where("density IS NOT NULL").withColumn("pixel_col", F.expr(f"tile_col * {TILE_PIXELS} + place"))
+
+def _at_least(density: int) -> str:
+    """SQL for an aggregate: the mask of the columns that were read with this density or a greater one."""
+    return f"bit_or(IF(density >= {density}, {bit_sql('col')}, 0))"
+
+
+def _digit_mask(densities: list[int], digit: int) -> str:
+    """SQL for an aggregate: the mask of the columns whose greatest density has this binary digit set.
+
+    Going up the ``densities`` from 0, the digit flips at certain steps. It is set after an odd number of those.
+    """
+    flips = [_at_least(upper) for lower, upper in pairwise(densities) if (lower ^ upper) >> digit & 1]
+    return " ^ ".join(["0L", *flips])

@@ -10,7 +10,7 @@ from stopreach.operators.feed import parse_stops
 from stopreach.operators.images import decode_images
 from stopreach.operators.points import usable_points
 from stopreach.operators.raster import Rasters
-from stopreach.operators.register import feed_states, update_states
+from stopreach.operators.register import check_updates, feed_states, update_states
 from stopreach.operators.scoring import pooled_scores
 from stopreach.operators.sheets import classify_sheets
 from stopreach.operators.surfaces import bin_scores
@@ -57,12 +57,12 @@ class Inputs:
     @cached_property
     def updates(self) -> DataFrame:
         """The later changes to stops, as they were delivered."""
-        return self._read("stop_updates")
+        return self._read("stop_updates", spread_by="update_id")
 
     @cached_property
     def stop_states(self) -> DataFrame:
         """All states that stops go through: the first from the feed, the others from the updates."""
-        return feed_states(self.stops).union(update_states(self.updates))
+        return feed_states(self.stops).union(update_states(check_updates(self.updates)))
 
     @cached_property
     def sites(self) -> DataFrame:

@@ -54,10 +54,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def read_legend(spark: SparkSession, path: str) -> Legend:
     """The colours of a ``map_palette`` table as plain values, from which classifying expressions are built."""
     palette = spark.read.schema(schemas.TABLES["map_palette"]).parquet(path)
-    colours = palette.select(*LegendColour._fields).take(MAX_LEGEND_COLOURS + 1)
-    if not 0 < len(colours) <= MAX_LEGEND_COLOURS:
-        raise ValueError(f"A legend needs 1 to {MAX_LEGEND_COLOURS} colours.")
-    return [LegendColour(*colour) for colour in colours]
+    colours = [LegendColour(*row) for row in palette.select(*LegendColour._fields).take(MAX_LEGEND_COLOURS + 1)]
+    if not 0 < len(colours) <= MAX_LEGEND_COLOURS or any(None in colour or min(colour) < 0 for colour in colours):
+        raise ValueError(f"A legend needs 1 to {MAX_LEGEND_COLOURS} colours, without null or negative values.")
+    return colours
 
 
 def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:

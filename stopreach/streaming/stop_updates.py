@@ -25,7 +25,7 @@ def stream_stop_register(
     """Hold each stop's latest state, removed ones included, in ``<output>/register`` as updates arrive."""
     output = output or new_folder(spark, "stream")
     table = open_register(spark, output)
-    states = register.update_states(stream_table(spark, data_dir, "stop_updates"))
+    states = _arriving_states(spark, data_dir)
     run_stream(states, lambda batch, _: merge_states(table, batch), f"{output}/checkpoints/register", every)
     return table.read()
 
@@ -78,6 +78,11 @@ def stream_stop_jumps(
         their_moves = join_lookup(all_moves, stops, register.STOP, "semi").distinct()
         jumps.replace(stops, register.STOP, register.jumps(their_moves, JUMP_M))
 
-    arriving = register.update_states(stream_table(spark, data_dir, "stop_updates")).where("NOT removed")
+    arriving = _arriving_states(spark, data_dir).where("NOT removed")
     run_stream(arriving, handle, f"{output}/checkpoints/jumps", every)
     return jumps.read()
+
+
+def _arriving_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    updates = stream_table(spark, data_dir, "stop_updates", spread_by="update_id")
+    return register.update_states(register.check_updates(updates))

@@ -1,17 +1,19 @@
 """The DataFrame functions on cases small enough to work out by hand."""
 
 import json
+from itertools import product
 
 import pytest
 
 from stopreach.analyses import equity, network, point_statistics, validation
-from stopreach.functions.colour import STANDARD_LEGEND
+from stopreach.functions.colour import STANDARD_LEGEND, LegendColour
 from stopreach.operators import raster
 from stopreach.operators.scoring import pooled_scores
 from stopreach.operators.sheets import classify_sheets
 from stopreach.operators.surfaces import bin_scores
 from stopreach.sources.schemas import TABLES
-from tests.support.builders import COLOUR_OF, day, feed_line
+from stopreach.sources.tables import read_legend
+from tests.support.builders import COLOUR_OF, add_file, day, feed_line
 from tests.support.compare import assert_rows
 
 # The metres in a thousandth of a degree of latitude.
@@ -47,6 +49,22 @@ def test_a_pixel_takes_its_greatest_reading_and_a_tie_the_higher_class(spark):
     assert_rows(sheet.pixels(), [(1, 0, 63, 7), (1, 0, 64, 1), (1, -1, -1, 0)])
 
 
+@pytest.mark.parametrize("densities", [[0], [3, 4, 100], [0, 1, 2, 7, 8, 2**31 - 1]], ids=str)
+def test_any_two_readings_under_other_legends(spark, densities):
+    legend = [LegendColour(density, 40 * shade, 0, 0) for shade, density in enumerate(densities)]
+    pairs = list(product(legend, legend))
+    readings = [(1, 0, 3 * number, *colour[1:]) for number, pair in enumerate(pairs) for colour in pair]
+    sheet = classify_sheets(spark.createDataFrame(readings, TABLES["map_pixels"]), legend)
+    assert_rows(sheet.pixels(), [(1, 0, 3 * number, max(pair).density) for number, pair in enumerate(pairs)])
+
+
+@pytest.mark.parametrize("palette", [[], [(0, -1, 0, 0, 0)], [(0, 1, None, 0, 0)]], ids=str)
+def test_an_unusable_legend_is_refused(spark, tmp_path, palette):
+    add_file(tmp_path, "map_palette", palette)
+    with pytest.raises(ValueError, match="A legend needs"):
+        read_legend(spark, f"{tmp_path}/map_palette.parquet")
+
+
 def test_blank_lines_inside_a_sheet_are_closed_up_or_keep_their_room(spark, areas):
     sheet = _sheet(spark, (5, 60, COLOUR_OF[1]), (8, 69, COLOUR_OF[3]), (0, 0, COLOUR_OF[0]))
     # Ten people over four units are 2.5 per unit, which goes to the even 2.
