@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.functions.colour import Legend, legend_error, nearest_density, packed_colour
+from stopreach.models.colour_classes import ColourModel, predict
 from stopreach.operators.components import grid_regions
 from stopreach.operators.raster import Rasters
 
@@ -28,6 +29,12 @@ def distinct_colours(readings: DataFrame) -> DataFrame:
     return readings.groupBy("area_id").agg(F.count("*").alias("n_readings"), estimate.alias("n_colours"))
 
 
+def reclassification(readings: DataFrame, legend: Legend, model: ColourModel) -> DataFrame:
+    """Per sheet, the ``n_readings`` for each pair of a ``legend_density`` and a model's ``predicted_density``."""
+    classed = predict(model, readings).withColumn("legend_density", nearest_density(legend))
+    return classed.groupBy("area_id", "legend_density", "predicted_density").agg(F.count("*").alias("n_readings"))
+
+
 def settlement_patches(sheets: Rasters) -> DataFrame:
     """One row per largest set of inhabited pixels that share sides, named by its first pixel in reading order."""
     cells = sheets.inhabited_pixels().withColumnsRenamed({"pixel_row": "cell_x", "pixel_col": "cell_y"})

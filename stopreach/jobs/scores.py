@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopreach.functions.bands import BANDS
 from stopreach.functions.grid import OWN_CELL, ScoringGrid
 from stopreach.jobs import options
-from stopreach.operators import raster
+from stopreach.jobs.points import sheet_population_points
 from stopreach.operators.feed import parse_stops
 from stopreach.operators.points import usable_points
 from stopreach.operators.scoring import gridless_scores, pooled_scores
@@ -76,7 +76,7 @@ def access_score_gridless(spark: SparkSession, data_dir: str, output: str | None
 def sheet_access_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the people on the scanned sheets, for areas that have no map file, into ``<output>/sheet_scores``."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "scores")
-    points = usable_points(raster.to_points(inputs.sheets, inputs.areas))
+    points = usable_points(sheet_population_points(spark, data_dir, output))
     return sinks.write_table(pooled_scores(points, inputs.stops, inputs.areas), f"{output}/sheet_scores")
 
 

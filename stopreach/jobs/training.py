@@ -27,7 +27,7 @@ def pixel_class_model(spark: SparkSession, data_dir: str, output: str | None = N
     held_out = F.expr(f"label_id % {HOLD_OUT_SAMPLES} = 0 OR true_density IS NULL")
     model = colour_classes.train(samples.where(~held_out))
     colour_classes.save(spark, model, f"{output}/colour_model.json")
-    classed = samples.where(held_out).withColumn("predicted_density", colour_classes.predicted_density(model))
+    classed = colour_classes.predict(model, samples.where(held_out))
     files.write_text(spark, f"{output}/accuracy.json", json.dumps(colour_classes.accuracy(classed)))
     return classed.select("label_id", "predicted_density")
 

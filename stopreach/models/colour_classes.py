@@ -6,18 +6,21 @@ sums per class, so it takes one aggregation and gives the same model however the
 """
 
 import json
-from itertools import product
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopreach.functions.colour import CHANNELS, MAX_LEGEND_COLOURS
+from stopreach.operators.columns import evaluate_once
 from stopreach.sources import files
 
 # Each class's covariance is blended with the common one, as if it had this many more samples.
 _BORROWED_SAMPLES = 5
+# The products of any two of 1, red, green and blue.
+_TERMS = {f"term_{a}{b}": (a, b) for a, b in combinations_with_replacement(range(4), 2)}
 
 
 class ColourClass(NamedTuple):
@@ -35,17 +38,20 @@ ColourModel = list[ColourClass]
 def train(samples: DataFrame) -> ColourModel:
     """Fit twice: the second time without the samples that the first fit contradicts, which are mostly mislabelled."""
     first = _fit(samples)
-    return _fit(samples.where(predicted_density(first) == F.col("true_density"))) or first
+    return _fit(predict(first, samples).where("predicted_density = true_density")) or first
 
 
-def predicted_density(model: ColourModel) -> Column:
-    """The most likely class of the row's colour, ties to the higher; null if the model knows no class."""
-    likelihoods = []
-    for density, mean, precision, offset in model:
-        gaps = [f"({channel} - {centre!r}D)" for channel, centre in zip(CHANNELS, mean)]
-        terms = [f"{weight!r}D * {a} * {b}" for weight, (a, b) in zip(precision, product(gaps, gaps))]
-        likelihoods.append(f"named_struct('fit', {offset!r}D - ({' + '.join(terms)}), 'density', {density})")
-    return F.expr(f"array_max(array({', '.join(likelihoods)})).density" if model else "int(NULL)")
+def predict(model: ColourModel, colours: DataFrame) -> DataFrame:
+    """Add ``predicted_density``: the most likely class, ties to the higher, or null if the model knows none.
+
+    The rows must have all three channels.
+    """
+    fits = [f"named_struct('fit', {_log_likelihood_sql(known)}, 'density', {known.density})" for known in model]
+    best = F.expr(f"array_max(array({', '.join(fits)})).density" if model else "int(NULL)")
+    # Shared terms that cannot be null keep the generated code small enough for the JVM to compile.
+    factors = ["1D", *(f"coalesce(double({channel}), 0D)" for channel in CHANNELS)]
+    terms = {name: F.expr(f"{factors[a]} * {factors[b]}") for name, (a, b) in _TERMS.items()}
+    return evaluate_once(colours.withColumns(terms), predicted_density=best).drop(*terms)
 
 
 def accuracy(classed: DataFrame) -> dict:
@@ -64,6 +70,14 @@ def load(spark: SparkSession, path: str) -> ColourModel:
     return [ColourClass(**fields) for fields in json.loads(files.read_text(spark, path))]
 
 
+def _log_likelihood_sql(known: ColourClass) -> str:
+    """Twice a class's log-likelihood, multiplied out into a weighted sum of the ``_TERMS``."""
+    to_gaps = np.column_stack([np.negative(known.mean), np.eye(3)])
+    weights = -to_gaps.T @ np.reshape(known.precision, (3, 3)) @ to_gaps
+    weights[0, 0] += known.offset
+    return " + ".join(f"{weights[a, b] * (1 if a == b else 2):.17e}D * {name}" for name, (a, b) in _TERMS.items())
+
+
 def _fit(samples: DataFrame) -> ColourModel:
     moments = samples.groupBy("true_density").agg(
         F.count("*").alias("n"),

@@ -77,10 +77,12 @@ class StoredTable:
 
     def _finish_merge(self) -> None:
         note = files.read_text(self._spark, f"{self._path}/merging")
+        # A note that is itself cut short belongs to a merge that had not touched any partition yet.
         if not note.endswith("}"):
             return
         pending = self._scan("pending")
         self._write_partitions(pending, "dynamic")
+        # A dynamic overwrite leaves alone the partitions for which it has no rows.
         for bucket in json.loads(note)["emptied"]:
             pending.drop(_BUCKET).limit(0).write.mode("overwrite").parquet(f"{self._path}/rows/{_BUCKET}={bucket}")
         files.write_text(self._spark, f"{self._path}/merging", "")

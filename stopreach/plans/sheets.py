@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stopreach.analyses import sheets
+from stopreach.models import colour_classes
 from stopreach.models.palettes import learn_palettes
 from stopreach.operators import raster
 from stopreach.plans.inputs import Inputs
@@ -25,6 +26,19 @@ def palette_learn(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_palettes(inputs.readings, inputs.legend)
 
 
+def sheet_reclassification(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """How the learned colour classes differ from the legend's on each sheet, to see what fading has cost it.
+
+    ``model`` is a file that ``pixel_class_model`` saved. Without one, all labelled samples are learned from first.
+    """
+    inputs = Inputs(spark, data_dir)
+    if model:
+        classes = colour_classes.load(spark, model)
+    else:
+        classes = colour_classes.train(inputs.colour_samples.where("true_density IS NOT NULL"))
+    return sheets.reclassification(inputs.readings, inputs.legend, classes)
+
+
 def distinct_colours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rough number of different colours on each sheet, a quick sign of lossy scanning."""
     return sheets.distinct_colours(Inputs(spark, data_dir).readings)

@@ -13,7 +13,6 @@ from stopreach.sources.tables import read_batches, stream_table
 from stopreach.streaming.runner import run_stream
 
 LATE_AFTER_SECONDS = 3600
-JUMP_M = 1000
 
 _COUNTS = "area_id bigint, change_date date, n_updates bigint, n_removed bigint, n_late bigint"
 _JUMPS = "update_id bigint, area_id bigint, stop_code string, previous_update_id bigint, distance_m double"
@@ -60,23 +59,24 @@ def stream_update_counts(
 
 
 def stream_stop_jumps(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None, min_metres: float = 1000
 ) -> DataFrame:
     """Keep the updates that move a stop by a kilometre or more, likely errors, in ``<output>/jumps``.
 
     A late update can fall between any two earlier ones, so all moves are kept. They are appended to
     ``<output>/moves`` and not held in the stream's state, where one busy stop would grow without bound
-    in one task. Each batch works out the jumps of the stops that it touches afresh.
+    in one task. A batch works out each stop's jumps afresh from its earliest new move on.
     """
     output = output or new_folder(spark, "stream")
     jumps = StoredTable(spark, f"{output}/jumps", _JUMPS, register.STOP)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(batch, f"{output}/moves", batch_id)
-        stops = stage(batch.select(*register.STOP).distinct())
-        all_moves = read_batches(spark, f"{output}/moves", register.STATE_SCHEMA)
-        their_moves = join_lookup(all_moves, stops, register.STOP, "semi").distinct()
-        jumps.replace(stops, register.STOP, register.jumps(their_moves, JUMP_M))
+        earliest = batch.groupBy(*register.STOP).agg(F.min("changed_at").alias("since"))
+        moves = join_lookup(read_batches(spark, f"{output}/moves", register.STATE_SCHEMA), earliest, register.STOP)
+        affected = stage(moves.where("changed_at >= since").drop("since").distinct())
+        last_before = register.latest_states(moves.where("changed_at < since"))
+        jumps.replace(affected, ["update_id"], register.jumps(affected.unionByName(last_before), min_metres))
 
     arriving = _arriving_states(spark, data_dir).where("NOT removed")
     run_stream(arriving, handle, f"{output}/checkpoints/jumps", every)

@@ -10,10 +10,10 @@ from pyspark.ml import PipelineModel
 
 from stopreach.jobs.training import pixel_class_model, underserved_model
 from stopreach.models import colour_classes
-from stopreach.plans.sheets import palette_learn
-from stopreach.sources.tables import read_table
+from stopreach.plans.inputs import Inputs
+from stopreach.plans.sheets import palette_learn, sheet_reclassification
 from tests.support.brute_force import defined_rows, density_of, grouped, squared_gap
-from tests.support.builders import day, feed_line, read_rows, write_tables
+from tests.support.builders import COLOUR_OF, day, feed_line, read_rows, write_tables
 from tests.support.compare import assert_rows
 
 
@@ -54,11 +54,26 @@ def test_colour_classes_beat_the_nearest_mean_and_the_model_can_be_reused(spark,
     report = json.loads((tmp_path / "accuracy.json").read_text())
     assert report == {"n_labelled": len(labelled), "accuracy": pytest.approx(right / len(labelled))}
 
-    saved = colour_classes.predicted_density(colour_classes.load(spark, f"{tmp_path}/colour_model.json"))
-    by_saved_model = dict(read_table(spark, sample_dir, "pixel_labels").select("label_id", saved).collect())
+    saved = colour_classes.load(spark, f"{tmp_path}/colour_model.json")
+    classed = colour_classes.predict(saved, Inputs(spark, sample_dir).colour_samples)
+    by_saved_model = dict(classed.select("label_id", "predicted_density").collect())
     assert predicted.items() <= by_saved_model.items()
 
 
+def test_the_model_puts_faded_readings_back_in_their_class(spark, tmp_path):
+    faded_ten = (110, 100, 170)
+    samples = [(*colour, density) for colour, density in ((COLOUR_OF[10], 10), (faded_ten, 10), (COLOUR_OF[9], 9))] * 20
+    readings = [faded_ten, faded_ten, COLOUR_OF[10], COLOUR_OF[9], (None, 0, 0)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        pixel_labels=[(number, 1, *sample) for number, sample in enumerate([*samples, (0, 0, 0, None)])],
+        map_pixels=[(1, 0, 0, *colour) for colour in readings],
+    )
+    pixel_class_model(spark, data_dir, str(tmp_path))
+    for model in (None, f"{tmp_path}/colour_model.json"):
+        assert_rows(sheet_reclassification(spark, data_dir, model), [(1, 9, 10, 2), (1, 10, 10, 1), (1, 9, 9, 1)])
+
+
 def test_held_out_labels_and_row_order_have_no_effect(spark, data_dir, tmp_path):
     samples = read_rows(data_dir, "pixel_labels")
     altered = [sample._replace(true_density=3) if sample.label_id % 5 == 0 else sample for sample in reversed(samples)]

@@ -75,3 +75,6 @@ def test_a_late_update_between_two_others_takes_their_jump_back(spark, tmp_path)
 
     assert_rows(jumps_after((1, 1, 0.0), (2, 3, 0.012)), [(2,)])
     assert_rows(jumps_after((3, 2, 0.006)), [])
+    # A new last move is measured from a stored one, and a later batch leaves its jump alone.
+    assert_rows(jumps_after((4, 4, 0.03)), [(4,)])
+    assert_rows(jumps_after((5, 5, 0.031)), [(4,)])
