@@ -1,5 +1,8 @@
 """The Spark session. Only the command line opens one; the library uses the session that it is given."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _LOCAL_TASKS_PER_CORE = 2
@@ -24,3 +27,17 @@ def task_count(spark: SparkSession) -> int:
     if is_local(spark):
         return min(partitions, _LOCAL_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     return partitions
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

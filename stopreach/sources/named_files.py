@@ -23,14 +23,25 @@ def write_files(rows: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _put_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+def open_folder(folder_uri: str) -> fs.SubTreeFileSystem:
+    """A task's view of a folder, given as by ``files.full_uri``."""
     file_system, folder = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+    return fs.SubTreeFileSystem(folder, file_system)
+
+
+def put_file(folder: fs.SubTreeFileSystem, name: str, *parts: bytes) -> None:
+    """Write one file from within a task. It takes its name only once it is complete."""
+    file_system, path = folder.base_fs, posixpath.join(folder.base_path, name)
+    unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
+    file_system.create_dir(posixpath.dirname(path))
+    with file_system.open_output_stream(unfinished) as stream:
+        stream.writelines(parts)
+    file_system.move(unfinished, path)
+
+
+def _put_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    folder = open_folder(folder_uri)
     for batch in batches:
         for name, content in zip(batch["name"], batch["content"]):
-            path = posixpath.join(folder, name.as_py())
-            unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
-            file_system.create_dir(posixpath.dirname(path))
-            with file_system.open_output_stream(unfinished) as stream:
-                stream.write(content.as_py())
-            file_system.move(unfinished, path)
+            put_file(folder, name.as_py(), content.as_py())
         yield batch.select(["name"])

@@ -9,15 +9,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakKeyDictionary, WeakSet
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopreach.session import is_local
+from stopreach.session import is_local, setting
 from stopreach.sources import files
 
 # What is known about DataFrames that are still in use, so that none is written or counted twice.
-_staged: WeakSet[DataFrame] = WeakSet()
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 # The paths staged within the current ``short_lived_stages`` block, if there is one.
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
@@ -25,14 +26,18 @@ _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=N
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stopreach-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="stopreach-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -41,26 +46,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts as long as the application, and read it back.
+    """Compute ``rows`` once into a table, and read it back.
 
-    The table is read by the session ``reader``, by default that of the rows.
+    The table lasts until it is released or the application ends, and the shuffle files that led to it go
+    at once. It is read by the session ``reader``, by default that of the rows.
     """
-    if rows in _staged:
+    if rows in _paths:
         return rows
     spark = reader or rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    short_lived = _short_lived.get()
-    if short_lived is None:
-        file_system, location = files.locate(spark, path)
-        file_system.deleteOnExit(location)
-    else:
-        short_lived.append(path)
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
+    _remove_later(spark, path)
     staged = spark.read.schema(rows.schema).parquet(path)
-    _staged.add(staged)
+    _paths[staged] = path
     return staged
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``stage`` gave and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _paths.pop(table))
+
+
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged within the block when it ends, so that batch after batch leaves none behind."""
@@ -71,8 +79,21 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived.reset(token)
         for path in made:
-            file_system, location = files.locate(spark, path)
-            file_system.delete(location, True)
+            _remove(spark, path)
+
+
+def _remove_later(spark: SparkSession, path: str) -> None:
+    short_lived = _short_lived.get()
+    if short_lived is None:
+        file_system, location = files.locate(spark, path)
+        file_system.deleteOnExit(location)
+    else:
+        short_lived.append(path)
+
+
+def _remove(spark: SparkSession, staged_path: str) -> None:
+    file_system, location = files.locate(spark, staged_path)
+    file_system.delete(location, True)
 
 
 def row_count(rows: DataFrame) -> int:
