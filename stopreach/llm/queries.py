@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from stopreach.llm.decontamination import find_contamination
 from stopreach.llm.line_dedup import remove_repeated_lines
 from stopreach.llm.mixing import numbered_mix
+from stopreach.llm.near_dedup import find_near_copies
 from stopreach.llm.quality import judge_quality
 from stopreach.llm.sharding import write_shards
+from stopreach.llm.substring_dedup import remove_repeated_passages
+from stopreach.llm.suffix_tree import score_texts, train_suffix_tree
 from stopreach.llm.token_files import read_token_files, write_token_files
 from stopreach.llm.tokenizing import TextEncoder
 from stopreach.sources.scratch import new_folder
@@ -45,6 +48,18 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages that an earlier one has, and a digest of the words left."""
+    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        _digest(kept_words).alias("kept_sha256"),
+        F.size("removed_spans").cast("bigint").alias("n_cuts"),
+    )
+
+
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because they repeat three earlier ones, and a digest of what is left."""
     return remove_repeated_lines(read_documents(spark, data_dir)).select(
@@ -61,6 +76,22 @@ def shard_report(spark: SparkSession, data_dir: str, output: str | None = None)
     return stored.selectExpr("doc_id", "shard", "bigint(coalesce(octet_length(text), 0)) AS n_bytes")
 
 
+def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document by a suffix tree that has learnt from six sevenths of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
+    model = train_suffix_tree(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    scores = score_texts(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, which is named by the least ``doc_id`` in it."""
+    classed = find_near_copies(read_documents(spark, data_dir))
+    return classed.select("doc_id", "class_id", "class_size", F.col("representative").alias("kept"))
+
+
 def token_report(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
