@@ -35,7 +35,7 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in passages of benchmark items, of which items, and where."""
+    """How many words of each document lie in passages of benchmark items, and of which items."""
     found = find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
     return found.select(
         "doc_id",
@@ -44,7 +44,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.get("hit_spans", 0)["start"].alias("first_hit_at"),
+        F.size("hit_spans").cast("bigint").alias("n_passages"),
     )
 
 
