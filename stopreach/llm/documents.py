@@ -51,3 +51,8 @@ def join_staged(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     sides are shuffled afresh, which is what lets adaptive execution split the partitions of hot keys.
     """
     return rows.join(stage(lookup), list(keys), how)
+
+
+def join_findings(texts: DataFrame, findings: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join texts with what was found out about them. That grows with the corpus, so it is never broadcast."""
+    return texts.join(stage(findings).hint("merge"), list(keys), how)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopreach.llm.documents import join_staged, keyed, restored
+from stopreach.llm.documents import join_findings, join_staged, keyed, restored
 from stopreach.llm.probminhash import Shingles, band_keys, similarity_bounds
 from stopreach.llm.tasks import map_chunks
 from stopreach.operators.components import with_component
@@ -62,7 +62,7 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     rows = _keyed_by_text(docs)
     nodes = _labelled_nodes(rows, likeness)
     classes = _summaries(nodes).where("n_rows > 1")
-    rows = join_staged(rows, join_staged(nodes.select(*_TEXT, "label"), classes, ["label"]), _TEXT, "left")
+    rows = join_findings(rows, join_staged(nodes.select(*_TEXT, "label"), classes, ["label"]), _TEXT, "left")
     return restored(
         rows,
         class_id=F.coalesce("first.doc_id", F.col("row.doc_id").cast("bigint")),
@@ -75,7 +75,8 @@ def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     """Exactly one row of each class, unchanged: the representative, and only once if it is listed several times."""
     rows, document = _keyed_by_text(docs), ["id", *_TEXT]
     representatives = _summaries(_labelled_nodes(rows, likeness)).select("first.*")
-    return restored(join_staged(first_in_group(rows, document, ["id"], 1, "listing"), representatives, document, "semi"))
+    listed_once = first_in_group(rows, document, ["id"], 1, "listing")
+    return restored(join_findings(listed_once, representatives, document, "semi"))
 
 
 def _keyed_by_text(docs: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def _distinct_texts(rows: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _texts_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``text`` of each ``node``, once."""
-    found = join_staged(rows.select("id", *_TEXT, "row.text"), nodes.select("id", *_TEXT, "node"), ["id", *_TEXT])
+    found = join_findings(rows.select("id", *_TEXT, "row.text"), nodes.select("id", *_TEXT, "node"), ["id", *_TEXT])
     return first_in_group(found, ["node"], ["id"], 1, "listing").select("node", "text")
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopreach.llm.documents import KEY, join_staged, keyed, restored
+from stopreach.llm.documents import KEY, join_findings, join_staged, keyed, restored
 from stopreach.llm.tasks import map_chunks
 from stopreach.llm.words import LOWER_CASE, Words, changes, covered, hash_pairs, hash_slices, hash_windows, ranges
 from stopreach.sources.scratch import stage
@@ -58,7 +58,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
     """The documents that ``judge_quality`` keeps, with their own columns and without their boilerplate lines."""
     rows = _with_host(docs, host)
     touched = _verdicts(rows, rules).where("NOT kept OR n_boilerplate_words > 0")
-    rows = join_staged(rows, touched.select(*_DOCUMENT, "kept", "boilerplate_lines").distinct(), _DOCUMENT, "left")
+    rows = join_findings(rows, touched.select(*_DOCUMENT, "kept", "boilerplate_lines").distinct(), _DOCUMENT, "left")
     rows = rows.where("kept IS NOT FALSE").withColumn("lines", F.when(F.col("kept"), F.split("row.text", "\n")))
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "boilerplate_lines")
     stripped = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopreach.llm.documents import KEY, join_staged, keyed, restored
+from stopreach.llm.documents import KEY, join_findings, keyed, restored
 from stopreach.llm.recompression import window_anchors
 from stopreach.llm.tasks import map_chunks, per_row
 from stopreach.llm.words import SPANS, Words, changes, covered, hash_pairs, hash_windows, offsets_of, scramble
@@ -39,12 +39,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         raise ValueError(f"A window has 2 to {MAX_WINDOW_WORDS} words.")
     rows = keyed(docs)
     suspects = stage(_windows_with_shared_anchors(rows, window))
-    repeats = stage(_verified_repeats(rows.select(*KEY, "row.text").join(suspects, "id"), window))
+    repeats = stage(_verified_repeats(join_findings(rows.select(*KEY, "row.text"), suspects, ["id"]), window))
     release(suspects)
 
     schema = f"text: binary, n_words: bigint, n_removed: bigint, removed_spans: {SPANS}"
     cut = per_row(partial(_cut, size=window), schema, "row.text", "repeats")
-    rows = join_staged(rows, repeats, KEY, "left").select("row", cut.alias("cut"))
+    rows = join_findings(rows, repeats, KEY, "left").select("row", cut.alias("cut"))
     results = {name: F.col("cut")[name] for name in ("n_words", "n_removed", "removed_spans")}
     return restored(rows, text=F.coalesce(F.col("cut.text").cast("string"), "row.text"), **results)
 
