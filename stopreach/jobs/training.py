@@ -42,12 +42,12 @@ def underserved_model(spark: SparkSession, data_dir: str, output: str | None = N
     examples = _examples(inputs.points, stage(inputs.stops.select(*PLACE)), inputs.areas)
     training, unseen = examples.where("role = 'train'"), examples.where("role IS DISTINCT FROM 'train'")
     if training.isEmpty():
-        predictions = unseen.withColumn("probability", F.lit(0.5))
+        predictions, n_passes = unseen.withColumn("probability", F.lit(0.5)), 0
     else:
         model = underserved.train(training)
         model.write().overwrite().save(f"{output}/underserved_model")
-        predictions = underserved.predict(model, unseen)
-    quality = underserved.quality(predictions.where("role = 'test'"))
+        predictions, n_passes = underserved.predict(model, unseen), underserved.training_passes(model)
+    quality = {**underserved.quality(predictions.where("role = 'test'")), "training_passes": n_passes}
     files.write_text(spark, f"{output}/quality.json", json.dumps(quality))
     return predictions.select("point_id", "area_id", "probability")
 

@@ -7,7 +7,12 @@ import numpy as np
 # Turns rows of coordinates into rows of a space in which straight lines measure distance.
 Embedding = Callable[[np.ndarray], np.ndarray]
 
-_MAX_STEPS = 500
+# Both solvers improve with every step and stop when they no longer do. They fail rather than stopping any earlier.
+MAX_STEPS = 100_000
+
+
+class NotConverged(RuntimeError):
+    """A solver was still improving after ``MAX_STEPS`` steps."""
 
 
 def group_means(points: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -44,7 +49,7 @@ def spherical_median(vectors: np.ndarray, weights: np.ndarray, start: np.ndarray
         return position, angles, float((shares * angles).sum())
 
     centre, angles, cost = measure(start)
-    for _ in range(_MAX_STEPS):
+    for _ in range(MAX_STEPS):
         pulled = (vectors * (shares / np.maximum(np.sin(angles), 1e-9))).sum(axis=1)
         origin, step, cost_before = centre, pulled / np.linalg.norm(pulled) - centre, cost
         centre, angles, cost = measure(origin + step)
@@ -52,8 +57,8 @@ def spherical_median(vectors: np.ndarray, weights: np.ndarray, start: np.ndarray
             centre, angles, cost = further
             step = 2 * step
         if cost >= cost_before * (1 - 1e-9):
-            break
-    return centre, cost
+            return centre, cost
+    raise NotConverged(f"The median still moves after {MAX_STEPS} steps.")
 
 
 def _lloyd(
@@ -62,11 +67,13 @@ def _lloyd(
     """Lloyd's algorithm: the final centres and each point's weighted squared distance to its own."""
     # Measuring from one of the points keeps the products below precise.
     origin = embed(points[:1])
-    placed, groups = embed(points) - origin, None
-    for _ in range(_MAX_STEPS):
+    placed, error_before = embed(points) - origin, np.inf
+    for _ in range(MAX_STEPS):
         targets = embed(centres) - origin
-        previous, groups = groups, (np.square(targets).sum(axis=1) / 2 - placed @ targets.T).argmin(axis=1)
-        if np.array_equal(previous, groups):
-            break
+        groups = (np.square(targets).sum(axis=1) / 2 - placed @ targets.T).argmin(axis=1)
+        errors = weights * np.square(placed - targets[groups]).sum(axis=1)
         centres = group_means(points, weights, groups)
-    return centres, weights * np.square(placed - targets[groups]).sum(axis=1)
+        if errors.sum() >= error_before:
+            return centres, errors
+        error_before = errors.sum()
+    raise NotConverged(f"The centres still move after {MAX_STEPS} steps.")

@@ -16,7 +16,7 @@ from stopreach.operators.joins import join_lookup
 
 # A hub has settled once it lies this close to the mean position of its points.
 HUB_TOLERANCE_M = 20.0
-# An area is summarised on a grid of this many cells a side, unless it has fewer points than that has cells.
+# An area is summarised on a grid of this many cells a side, however many points it has.
 SUMMARY_CELLS = 256
 
 _N_HUBS = 4
@@ -51,8 +51,8 @@ def _frames(points: DataFrame) -> DataFrame:
     """Per area, the mean position and the size of the summary's cells."""
     aggregates = []
     for axis in LON_LAT:
-        coarse = F.when(F.count("*") > SUMMARY_CELLS**2, (F.max(axis) - F.min(axis)) / SUMMARY_CELLS)
-        aggregates.append(F.greatest(coarse, F.lit(_FINEST_CELL_DEG)).alias(f"{axis}_cell"))
+        size = (F.max(axis) - F.min(axis)) / SUMMARY_CELLS
+        aggregates.append(F.greatest(size, F.lit(_FINEST_CELL_DEG)).alias(f"{axis}_cell"))
         aggregates.append(weighted_mean(axis).alias(f"mean_{axis}"))
     return points.groupBy("area_id").agg(*aggregates)
 

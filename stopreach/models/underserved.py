@@ -27,8 +27,10 @@ FEATURES = {
     "outside_box": "int(NOT inside)",
 }
 _NEARBY_DEG = 0.015
-# Each step of the training is a pass over all examples.
-_MAX_PASSES = 15
+# Training ends when a pass over all examples changes the loss by less than this share. It fails rather than
+# ending any earlier.
+_TOLERANCE = 1e-6
+MAX_PASSES = 1000
 
 
 def with_features(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -52,10 +54,20 @@ def with_features(points: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    """A logistic regression of ``uncovered``, which is 0.0 or 1.0, on the ``FEATURES``."""
+    """A logistic regression of ``uncovered``, which is 0.0 or 1.0, on the ``FEATURES``, run until it converges."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    regression = LogisticRegression(labelCol="uncovered", probabilityCol="chances", regParam=0.001, maxIter=_MAX_PASSES)
-    return Pipeline(stages=[assembler, regression]).fit(examples)
+    regression = LogisticRegression(
+        labelCol="uncovered", probabilityCol="chances", regParam=0.001, tol=_TOLERANCE, maxIter=MAX_PASSES
+    )
+    model = Pipeline(stages=[assembler, regression]).fit(examples)
+    if training_passes(model) >= MAX_PASSES:
+        raise RuntimeError(f"The regression has not converged after {MAX_PASSES} passes.")
+    return model
+
+
+def training_passes(model: PipelineModel) -> int:
+    """How many passes ``train`` took."""
+    return model.stages[-1].summary.totalIterations
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

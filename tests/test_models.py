@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from stopreach.jobs.training import pixel_class_model, underserved_model
-from stopreach.models import colour_classes
+from stopreach.models import colour_classes, underserved
 from stopreach.plans.inputs import Inputs
 from stopreach.plans.sheets import palette_learn, sheet_reclassification
 from tests.support.brute_force import defined_rows, density_of, grouped, squared_gap
@@ -99,7 +99,9 @@ def test_uncovered_points_are_foretold_better_than_by_population_without_their_s
     outcomes = [not point.covered for point in tested]
     quality = _area_under_roc([chances[point.point_id] for point in tested], outcomes)
     assert quality > _area_under_roc([-point.population for point in tested], outcomes)
-    assert json.loads((tmp_path / "quality.json").read_text())["area_under_roc"] == pytest.approx(quality, abs=0.002)
+    report = json.loads((tmp_path / "quality.json").read_text())
+    assert report["area_under_roc"] == pytest.approx(quality, abs=0.002)
+    assert 0 < report["training_passes"] < underserved.MAX_PASSES
     assert len(PipelineModel.load(f"{tmp_path}/underserved_model").stages) == 2
 
     moved = [
@@ -120,3 +122,9 @@ def test_uncovered_points_with_no_or_one_sided_training(spark, tmp_path, feed, c
         stop_feed=feed,
     )
     assert_rows(underserved_model(spark, data_dir).where("area_id = 2"), [(2, 2, chance)])
+
+
+def test_a_regression_that_has_not_converged_is_refused(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(underserved, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        underserved_model(spark, data_dir)
