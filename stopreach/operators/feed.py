@@ -1,6 +1,6 @@
 """Read the stop feed: one JSON object per line, with a list of key/value entries under ``values``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.functions.entries import CODE_KEY, LATITUDE_KEY, LONGITUDE_KEY, coordinates, first_value
@@ -11,30 +11,40 @@ from stopreach.sources.schemas import ENTRIES
 STOP_COLUMNS = ("record_id", "area_id", "stop_code", "longitude", "latitude")
 
 _LINE_SCHEMA = f"values {ENTRIES}, misfit string"
-_STRICT_JSON = {
-    "columnNameOfCorruptRecord": "misfit",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
-_BRACES = r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 
 
 def with_entries(feed: DataFrame) -> DataFrame:
     """Add ``readable``, true if the payload is one complete JSON object, and that object's ``entries``."""
-    payload = F.col("payload")
-    # Spark's parsers stop after the first value. Within a list, anything that follows it shows up.
-    single = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
-    parsed = evaluate_once(feed, line=F.when(single, F.from_json(payload, _LINE_SCHEMA, _STRICT_JSON)))
-    # The rare line that does not fit the schema may still be valid JSON with usable entries.
-    untyped = F.when(F.col("line").isNotNull() & payload.rlike(_BRACES), F.try_parse_json(payload))
-    fits = F.col("line").isNotNull() & F.col("line.misfit").isNull()
+    line = F.from_json("payload", _LINE_SCHEMA, {**_STRICT_JSON, "columnNameOfCorruptRecord": "misfit"})
+    parsed = evaluate_once(feed, line=F.when(_is_one_object(F.col("payload")), line))
     return evaluate_once(
         parsed,
-        readable=F.when(fits, True).otherwise(untyped.isNotNull()),
-        entries=F.when(fits, F.col("line.values")).otherwise(F.try_variant_get(untyped, "$.values", ENTRIES)),
+        readable=F.col("line").isNotNull(),
+        entries=F.when(F.col("line.misfit").isNull(), F.col("line.values")).otherwise(_entries_one_by_one()),
     ).drop("line")
 
 
+def _is_one_object(payload: Column) -> Column:
+    """Spark's parsers stop after the first value, so the payload is parsed within a list.
+
+    The list ends with the payload's own hash, which no payload can supply. That comes back as the second item
+    only if exactly one valid value stands before it.
+    """
+    mark = F.md5(payload)
+    wrapped = F.concat(F.lit("["), payload, F.lit(',{"mark":"'), mark, F.lit('"}]'))
+    items = F.from_json(wrapped, "array<struct<mark: string>>", _STRICT_JSON)
+    return payload.rlike(_OPENS_OBJECT) & (F.get(items, 1)["mark"] == mark)
+
+
+def _entries_one_by_one() -> Column:
+    """The entries of the rare line that does not fit the schema, in which any item but an object is empty."""
+    field = "get_json_object(payload, '$.values[' || place || '].{0}') AS {0}"
+    entry = f"struct({field.format('key')}, {field.format('value')})"
+    return F.expr(f"transform(from_json(payload, 'values array<string>').values, (item, place) -> {entry})")
+
+
 def with_position(rows: DataFrame) -> DataFrame:
     """Add the ``longitude`` and ``latitude`` in the rows' ``entries``, each null unless a plain decimal."""
     return evaluate_once(rows, **coordinates())
