@@ -4,21 +4,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from stopreach.functions.grid import each_index
 from stopreach.operators.skew import SALT, salt_hot_keys
+from stopreach.session import task_count
 from stopreach.sources.scratch import row_count, stage
+from stopreach.sources.tables import STREAM_BATCH_BYTES
 
-# The most values, as rows times columns, that are ever broadcast. That is some tens of megabytes.
-BROADCAST_VALUES = 5_000_000
+# The most that is ever broadcast, counting eight bytes for each value and, on top, the length of each text or list.
+BROADCAST_BYTES = 40_000_000
 
-# The hot keys of a stream are not known beforehand, so each of its keys is cut into this many pieces.
-_STREAM_SALTS = 16
+# A stream's hot key is not cut into more pieces than it takes to bring a whole batch down to this size.
+_STREAM_PIECE_BYTES = 32 * 1024**2
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
 def fits_broadcast(lookup: DataFrame, max_rows: int) -> bool:
-    """Whether a lookup of numbers and short texts, known to have at most ``max_rows``, may be broadcast."""
-    return max_rows * len(lookup.columns) <= BROADCAST_VALUES
+    """Whether a lookup known to have at most ``max_rows`` may be broadcast. If it has texts or lists, it is read."""
+    spare_bytes = BROADCAST_BYTES - 8 * max_rows * len(lookup.columns)
+    lengths = [F.sum(F.octet_length(F.col(name).cast("string"))) for name in _of_varying_width(lookup)]
+    if lengths and spare_bytes >= 0:
+        spare_bytes -= sum(length or 0 for length in lookup.agg(*lengths).first())
+    return spare_bytes >= 0
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
@@ -40,7 +48,7 @@ def join_lookup(
     ``max_rows`` is a known bound on the lookup's rows, which can save staging and counting it. The salted
     join reads ``rows`` twice, so it first stages rows that are marked as ``costly`` to compute.
     """
-    if max_rows is None or not fits_broadcast(lookup, max_rows):
+    if max_rows is None or _of_varying_width(lookup) or not fits_broadcast(lookup, max_rows):
         lookup = stage(lookup)
         max_rows = row_count(lookup)
     if fits_broadcast(lookup, max_rows):
@@ -50,9 +58,17 @@ def join_lookup(
 
 
 def join_stream_lookup(stream: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join of a stream with a stored lookup table."""
+    """Inner join of a stream with a stored lookup table.
+
+    A stream's hot keys are not known beforehand, so without a broadcast every key is spread over the tasks.
+    """
     if fits_broadcast(lookup, row_count(lookup)):
         return stream.join(F.broadcast(lookup), list(keys))
-    salted = stream.withColumn(SALT, F.pmod(F.hash(*stream.columns), F.lit(_STREAM_SALTS)))
-    repeated = lookup.withColumn(SALT, each_index(_STREAM_SALTS))
+    n_salts = min(task_count(lookup.sparkSession), STREAM_BATCH_BYTES // _STREAM_PIECE_BYTES)
+    salted = stream.withColumn(SALT, F.pmod(F.hash(*stream.columns), F.lit(n_salts)))
+    repeated = lookup.withColumn(SALT, each_index(n_salts))
     return salted.join(repeated.hint("merge"), [*keys, SALT]).drop(SALT)
+
+
+def _of_varying_width(lookup: DataFrame) -> list[str]:
+    return [field.name for field in lookup.schema if not isinstance(field.dataType, _FIXED_WIDTH)]

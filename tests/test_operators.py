@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stopreach.functions import geo
 from stopreach.functions.arithmetic import divide_half_even, gcd
 from stopreach.functions.bands import BAND_COLUMNS
-from stopreach.operators.joins import join_lookup, join_stream_lookup
+from stopreach.operators.joins import fits_broadcast, join_lookup, join_stream_lookup
 from stopreach.operators.nearest import nearest, nearest_other
 from stopreach.operators.ordered import in_order
 from stopreach.operators.proximity import aggregate_within, flag_within, join_within
@@ -172,3 +172,13 @@ def test_only_short_lived_stages_are_removed(spark):
         passing = scratch.stage(spark.range(3))
         assert scratch.stage(lasting) is lasting
     assert files.exists(spark, lasting.inputFiles()[0]) and not files.exists(spark, passing.inputFiles()[0])
+
+
+def test_a_local_session_gets_a_scratch_folder_without_being_changed(spark):
+    assert files.exists(spark, scratch.shared_folder(spark)) and spark.sparkContext.getCheckpointDir() is None
+
+
+@pytest.mark.parametrize("value", ["repeat('x', {})", "array(repeat('x', {}))"])
+def test_a_lookup_of_few_but_very_long_texts_is_not_broadcast(spark, value):
+    short, long = (spark.range(5).selectExpr("id", f"{value.format(length)} AS name") for length in (100, 10**7))
+    assert fits_broadcast(short, 5) and not fits_broadcast(long, 5)
