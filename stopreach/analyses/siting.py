@@ -1,7 +1,5 @@
 """Where new stops and hubs would help most. ``sites`` are proposed stops with a position on the globe."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +10,9 @@ from stopreach.models.hubs import place_hubs
 from stopreach.models.median_centre import median_centres
 from stopreach.operators.joins import join_lookup
 from stopreach.operators.ordered import in_order
-from stopreach.operators.points import BOX, PLACE, uncovered, with_area, with_coverage
+from stopreach.operators.points import BOX, PLACE, people_by_reach, uncovered, with_area, with_coverage
 from stopreach.operators.proximity import join_within, target_place
-from stopreach.sources.scratch import row_count, stage
+from stopreach.sources.scratch import release, row_count, stage
 
 
 def planned_stop_gain(points: DataFrame, stops: DataFrame, sites: DataFrame) -> DataFrame:
@@ -43,17 +41,21 @@ def greedy_stop_siting(points: DataFrame, stops: DataFrame, sites: DataFrame, n_
     """Up to ``n_sites`` sites per area, each in turn the one that covers the most people still uncovered.
 
     All areas choose at the same time. Ties go to the lowest ``site_id``, so of several sites at one
-    position only that one takes part.
+    position only that one takes part. The people are summed once per set of sites that can reach them, and
+    the rounds read only those sums.
     """
     places = sites.groupBy(*PLACE).agg(F.min("site_id").alias("site_id"))
-    pairs = join_within(uncovered(points, stops), places, WALK_M, costly=True)
-    offers = stage(pairs.select("area_id", "site_id", "point_id", "population"))
-    choices = [_best_sites(offers, 1)]
-    while len(choices) < n_sites and (n_chosen := row_count(choices[-1])):
-        served = join_lookup(offers, choices[-1].select("site_id"), ["site_id"], "semi", max_rows=n_chosen)
-        offers = stage(offers.join(served.select("point_id"), "point_id", "anti"))
-        choices.append(_best_sites(offers, len(choices) + 1))
-    return reduce(DataFrame.union, choices)
+    groups = stage(people_by_reach(stage(uncovered(points, stops)), places, "site_id"))
+    chosen = stage(_best_sites(groups, 1))
+    for turn in range(2, n_sites + 1):
+        so_far = chosen.groupBy("area_id").agg(F.collect_list("site_id").alias("chosen"))
+        left = join_lookup(groups, so_far, ["area_id"]).where("NOT arrays_overlap(reach, chosen)")
+        before, chosen = chosen, stage(chosen.union(_best_sites(left, turn)))
+        all_ended = row_count(chosen) == row_count(before)
+        release(before)
+        if all_ended:
+            break
+    return chosen
 
 
 def hub_sites(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -66,12 +68,13 @@ def population_median_centre(points: DataFrame, areas: DataFrame) -> DataFrame:
     return median_centres(_inside_their_box(points, areas), areas)
 
 
-def _best_sites(offers: DataFrame, turn: int) -> DataFrame:
+def _best_sites(groups: DataFrame, turn: int) -> DataFrame:
+    offers = groups.select("area_id", F.explode("reach").alias("site_id"), "population")
     gains = offers.groupBy("area_id", "site_id").agg(F.sum("population").alias("gain"))
     best = gains.groupBy("area_id").agg(
         F.expr("min_by(site_id, struct(-gain, site_id)) AS site_id"), F.max("gain").alias("gained_population")
     )
-    return stage(best.select("area_id", F.lit(turn).alias("round_no"), "site_id", "gained_population"))
+    return best.select("area_id", F.lit(turn).alias("round_no"), "site_id", "gained_population")
 
 
 def _inside_their_box(points: DataFrame, areas: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from stopreach.operators.nearest import nearest
 from stopreach.operators.points import PLACE
 from stopreach.operators.proximity import join_within
 from stopreach.operators.skew import has_group_over
-from stopreach.sources.scratch import row_count, stage
+from stopreach.sources.scratch import release, row_count, stage
 
 # An area's graph is finished in one task once it has no more edges than this.
 MAX_TASK_EDGES = 500_000
@@ -54,7 +54,12 @@ def _component_of_nodes(edges: DataFrame, depth: int) -> DataFrame:
     leaders = stage(ends.groupBy("area_id", "node").agg(F.expr(f"min_by(other, xxhash64({depth}, other)) AS label")))
     merged = _relabel(_relabel(edges, leaders, "a", "a"), leaders, "b", "b").where("a <> b")
     smaller = stage(merged.selectExpr("area_id", "least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    return stage(_relabel(leaders, _component_of_nodes(smaller, depth + 1), "label", "label"))
+    if depth:
+        release(edges)
+    of_leaders = _component_of_nodes(smaller, depth + 1)
+    labels = stage(_relabel(leaders, of_leaders, "label", "label"))
+    release(leaders, of_leaders)
+    return labels
 
 
 def _label_graph(edges: pa.Table) -> pa.Table:

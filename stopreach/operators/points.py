@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stopreach.functions.bands import WALK_M
 from stopreach.functions.geo import on_globe
 from stopreach.operators.joins import join_lookup
-from stopreach.operators.proximity import flag_within, join_within
+from stopreach.operators.proximity import PER_POINT, flag_within, join_within, pairs_per_point
 from stopreach.sources.scratch import row_count
 
 BOX = ("west", "east", "south", "north")
@@ -42,3 +42,10 @@ def with_coverage(points: DataFrame, stops: DataFrame) -> DataFrame:
 def uncovered(points: DataFrame, stops: DataFrame) -> DataFrame:
     """The points that have no stop within walking distance."""
     return join_within(points, stop_places(stops), WALK_M, "anti")
+
+
+def people_by_reach(points: DataFrame, places: DataFrame, name: str) -> DataFrame:
+    """The ``population`` per area and ``reach``, the sorted ``name``s of all the places within walking distance."""
+    reach = F.sort_array(F.collect_list(name)).alias("reach")
+    reached = pairs_per_point(points, places, WALK_M).groupBy(*PER_POINT, "population").agg(reach)
+    return reached.groupBy("area_id", "reach").agg(F.sum("population").alias("population"))

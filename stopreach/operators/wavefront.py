@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from stopreach.functions import grid
 from stopreach.kernels.graph import UNREACHED, neighbour_table, spread_labels
-from stopreach.operators.joins import join_lookup
-from stopreach.sources.scratch import row_count, stage
+from stopreach.operators.joins import broadcast_if_small, join_lookup
+from stopreach.session import task_count
+from stopreach.sources.scratch import extend, release, row_count, stage
 
 # Side of a tile in cells. An area with no more cells than a tile can hold is one tile, whatever its shape.
 TILE_CELLS = 256
 
 _TILE = ["area_id", "tile_x", "tile_y"]
-_IMPROVED = "area_id bigint, cell_x int, cell_y int, tiled boolean, new_steps int, new_source bigint"
+_STATE = [*grid.CELL, "tiled", "n_steps", "source"]
+_STATE_SCHEMA = "area_id bigint, cell_x int, cell_y int, tiled boolean, n_steps int, source bigint"
 
 
 def steps_to_sources(cells: DataFrame) -> DataFrame:
@@ -29,27 +31,44 @@ def steps_to_sources(cells: DataFrame) -> DataFrame:
     """
     cells = stage(cells)
     sizes = cells.groupBy("area_id").agg((F.count("*") > TILE_CELLS**2).alias("tiled"))
-    state = join_lookup(cells, sizes, ["area_id"], max_rows=row_count(cells))
-    state, active_tiles = _advance(state.withColumn("n_steps", F.when(F.isnotnull("source"), 0)), None)
-    if active_tiles is None:
-        return state.drop("tiled")
-    finished, state = state.where("NOT tiled"), state.where("tiled")
-    while active_tiles is not None:
-        state, active_tiles = _advance(stage(state), active_tiles)
-    return finished.unionByName(state).drop("tiled")
-
-
-def _advance(state: DataFrame, active_tiles: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    """Run the wave in the ``active_tiles``, or in all. Gives the new state and the tiles to run next."""
-    tiles = _copy_to_tiles(state.select(*grid.CELL, "tiled", "n_steps", "source"))
-    if active_tiles is not None:
-        tiles = tiles.join(active_tiles, _TILE, "semi")
-    improved = stage(tiles.groupBy(*_TILE).applyInArrow(_cross_tile, _IMPROVED))
-    updated = state.join(improved.drop("tiled"), list(grid.CELL), "left").withColumns(
-        {"n_steps": F.coalesce("new_steps", "n_steps"), "source": F.coalesce("new_source", "source")}
-    )
-    next_tiles = _copy_to_tiles(improved.where("tiled")).where("NOT own").select(*_TILE)
-    return updated.select(*state.columns), next_tiles.distinct() if row_count(next_tiles) else None
+    start = join_lookup(cells, sizes, ["area_id"], max_rows=row_count(cells))
+    start = start.withColumn("n_steps", F.when(F.isnotnull("source"), 0)).select(*_STATE)
+    improved = _cross_tiles(_copy_to_tiles(start))
+    found = start.union(improved)
+    reached = found.where("NOT tiled AND n_steps IS NOT NULL").drop("tiled")
+    if row_count(cells) > TILE_CELLS**2:
+        offers = _carry_over_borders(found.where("tiled"), improved.where("tiled")).where("own AND n_steps IS NOT NULL")
+        best = offers.groupBy(*grid.CELL).agg(F.min(F.struct("n_steps", "source")).alias("best"))
+        reached = reached.union(best.select(*grid.CELL, "best.*"))
+    return cells.drop("source").join(reached, list(grid.CELL), "left").select(*cells.columns, "n_steps")
+
+
+def _carry_over_borders(found: DataFrame, improved: DataFrame) -> DataFrame:
+    """Run the wave again wherever a neighbouring tile has improved a cell, and give all states that cells have had.
+
+    The states lie in one table that is partitioned by a hash of the tile. A pass reads only the partitions of its
+    tiles, and appends only the cells that it improves.
+    """
+    n_buckets = task_count(found.sparkSession)
+
+    def in_tiles(cells: DataFrame) -> DataFrame:
+        return _copy_to_tiles(cells).withColumn("bucket", F.pmod(F.hash(*_TILE), F.lit(n_buckets)))
+
+    known, superseded = extend(None, in_tiles(found), "bucket"), []
+    while True:
+        active = in_tiles(improved).where("NOT own")
+        buckets, n_active = active.agg(F.collect_set("bucket"), F.count("*")).first()
+        if not n_active:
+            return known
+        tiles = broadcast_if_small(active.select(*_TILE), n_active)
+        improved = _cross_tiles(known.where(F.col("bucket").isin(buckets)).join(tiles, _TILE, "semi"))
+        known = extend(known, in_tiles(improved), "bucket")
+        release(*superseded)
+        superseded = [improved]
+
+
+def _cross_tiles(tiles: DataFrame) -> DataFrame:
+    return stage(tiles.groupBy(*_TILE).applyInArrow(_cross_tile, _STATE_SCHEMA))
 
 
 def _copy_to_tiles(cells: DataFrame) -> DataFrame:
@@ -66,6 +85,9 @@ def _copy_to_tiles(cells: DataFrame) -> DataFrame:
 
 def _cross_tile(tile: pa.Table) -> pa.Table:
     """The tile's own cells that the wave brings closer to a source, or as close to a lower one."""
+    tile = tile.sort_by([(name, "ascending") for name in ("cell_x", "cell_y", "n_steps", "source")])
+    best_of_cell = np.append(True, np.diff([tile["cell_x"].to_numpy(), tile["cell_y"].to_numpy()]).any(axis=0))
+    tile = tile.filter(best_of_cell)
     reached = tile["source"].is_valid().to_numpy()
     sources, source_no = np.unique(tile["source"].drop_null().to_numpy(), return_inverse=True)
     # One number orders the cells by steps first and by source second.
@@ -78,6 +100,6 @@ def _cross_tile(tile: pa.Table) -> pa.Table:
     better = (after < before) & tile["own"].to_numpy()
     n_steps, source_no = np.divmod(after[better], step)
     cells = tile.select([*grid.CELL, "tiled"]).filter(better)
-    return cells.append_column("new_steps", pa.array(n_steps, pa.int32())).append_column(
-        "new_source", pa.array(sources[source_no], pa.int64())
+    return cells.append_column("n_steps", pa.array(n_steps, pa.int32())).append_column(
+        "source", pa.array(sources[source_no], pa.int64())
     )

@@ -63,8 +63,20 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return staged
 
 
+def extend(table: DataFrame | None, rows: DataFrame, partition_by: str) -> DataFrame:
+    """Append rows to a partitioned table that this function gave, or start one, and read all of it back."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage") if table is None else _paths.pop(table)
+    rows.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    if table is None:
+        _remove_later(spark, path)
+    extended = spark.read.schema(rows.schema).parquet(path)
+    _paths[extended] = path
+    return extended
+
+
 def release(*tables: DataFrame) -> None:
-    """Remove tables that ``stage`` gave and that nothing will read again."""
+    """Remove tables that ``stage`` or ``extend`` gave and that nothing will read again."""
     for table in tables:
         _remove(table.sparkSession, _paths.pop(table))
 

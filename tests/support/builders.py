@@ -75,6 +75,11 @@ def read_rows(folder, name: str) -> list[tuple]:
     return [row(**record) for record in table.to_pylist()]
 
 
+def latest_release(folder: Path) -> Path:
+    """Where the files that were last published in a folder lie."""
+    return folder / (folder / "LATEST").read_text()
+
+
 def entries(longitude, latitude, code=None) -> list[dict]:
     pairs = {"stop_code": code, "szer_geo": latitude, "dlug_geo": longitude}
     return [

@@ -2,8 +2,10 @@
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from stopreach.definitions import definition
@@ -39,6 +41,16 @@ def run_sql(sql: str, data_dir: str):
         return connection.sql(sql).to_arrow_table()
 
 
+def stored_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with their numbers of rows."""
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
+
+
+def rows_added(folder: Path, before: dict[Path, int]) -> int:
+    """How many rows have been written under the folder since ``stored_files`` gave ``before``."""
+    return sum(n_rows for file, n_rows in stored_files(folder).items() if file not in before)
+
+
 def _tuples(table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -1,12 +1,14 @@
 """Patches, zones and step counts, against flood fills."""
 
 import random
+from pathlib import Path
 
 from stopreach.operators.components import grid_regions, with_component
 from stopreach.operators.wavefront import steps_to_sources
 from stopreach.plans import coverage, sheets
+from stopreach.sources.scratch import shared_folder
 from tests.support.brute_force import SIDES, SIDES_AND_CORNERS, defined_rows, grouped, regions
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_added, stored_files
 
 
 def _cell(point) -> tuple:
@@ -62,8 +64,11 @@ def test_a_wave_follows_a_path_that_returns_to_the_same_tiles(spark, as_if_large
     rows = spark.createDataFrame(
         [(*cell, sources.get(cell)) for cell in cells], "area_id long, cell_x int, cell_y int, source long"
     )
-    reached = _flood(set(cells), sources)
+    reached, scratch = _flood(set(cells), sources), Path(shared_folder(spark))
+    before = stored_files(scratch)
     assert_rows(steps_to_sources(rows), [(*cell, *reached.get(cell, (None, None))[::-1]) for cell in cells])
+    # The cells, their first states and their improvements, with the copies at tile borders, however many passes.
+    assert rows_added(scratch, before) < 5 * len(cells)
 
 
 def test_cells_that_touch_only_at_the_corner_of_their_tiles(spark, as_if_large):

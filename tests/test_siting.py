@@ -1,14 +1,20 @@
 """Sites, hubs and centres, against plain searches and the guarantees that they give."""
 
 from collections import namedtuple
+from pathlib import Path
 from statistics import fmean
 
+import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
+from stopreach.kernels import centres
+from stopreach.models.hubs import place_hubs
 from stopreach.plans import siting
+from stopreach.sources.scratch import shared_folder
 from tests.support.brute_force import SIDES_AND_CORNERS, defined_rows, grouped, metres
 from tests.support.builders import read_rows, write_tables
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_added, stored_files
 
 Position = namedtuple("Position", "longitude latitude")
 
@@ -109,3 +115,27 @@ def test_greedy_choice_of_sites(spark, data_dir):
                 served = {offer.point_id for offer in sites[best]}
                 offers = [offer for offer in offers if offer.point_id not in served]
     assert_rows(siting.greedy_stop_siting(spark, data_dir), expected)
+
+
+def test_further_rounds_of_siting_store_next_to_nothing(spark, data_dir):
+    scratch, stored, chosen = Path(shared_folder(spark)), [], []
+    for n_sites in (1, 5):
+        before = stored_files(scratch)
+        chosen.append(siting.greedy_stop_siting(spark, data_dir, n_sites).count())
+        stored.append(rows_added(scratch, before))
+    assert chosen[1] > 2 * chosen[0] and stored[1] - stored[0] <= chosen[1] + 4 * chosen[0]
+
+
+def test_hubs_stay_in_place_when_every_point_is_listed_twice(spark):
+    spread = ["1L AS area_id", "1 + id % 7 AS population", "sqrt(id) / 900 AS longitude", "sin(id) / 9 AS latitude"]
+    points = spark.range(40_000).selectExpr(*spread)
+    twice = place_hubs(points.union(points)).selectExpr("* EXCEPT (population)", "population div 2")
+    assert_rows(twice, place_hubs(points).collect())
+
+
+def test_a_solve_that_is_not_finished_fails_instead_of_counting_as_settled(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(centres, "MAX_STEPS", 1)
+    with pytest.raises(centres.NotConverged):
+        centres.k_means(np.arange(9.0)[:, None], np.ones(9), np.zeros((1, 1)), 1, 0, np.asarray)
+    with pytest.raises(PythonException, match="The median still moves"):
+        siting.population_median_centre(spark, data_dir)
