@@ -10,6 +10,9 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 _RGB, _INDEXED, _RGBA = 2, 3, 6
 _BYTES_PER_PIXEL = {_RGB: 3, _INDEXED: 1, _RGBA: 4}
+_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+# Filters are undone for about this many pixels at a time.
+_BLOCK_PIXELS = 1 << 22
 _HEADER = ">IIBBBBB"
 _ADLER_BASE = 65521
 
@@ -30,13 +33,14 @@ def decode(data: bytes, strip_rows: int) -> Iterator[np.ndarray]:
     if not (0 < width < 2**31 and 0 < height < 2**31) or depth != 8 or kind not in _BYTES_PER_PIXEL or any(methods):
         raise CorruptImage("not an 8-bit, non-interlaced colour image")
 
-    step, above = _BYTES_PER_PIXEL[kind], None
-    for filtered in _inflate(chunks.get(b"IDAT", b""), height, 1 + width * step, strip_rows):
-        rows = filtered[:, 1:].copy()
-        for row_filter, row in zip(filtered[:, 0].tolist(), rows):
-            _unfilter(row_filter, row, np.zeros_like(row) if above is None else above, step)
-            above = row
-        yield _look_up(rows, chunks.get(b"PLTE", b"")) if kind == _INDEXED else _pack(rows.reshape(-1, width, step))
+    step, above = _BYTES_PER_PIXEL[kind], 0
+    block_rows = strip_rows * max(1, _BLOCK_PIXELS // (strip_rows * width))
+    for filtered in _inflate(chunks.get(b"IDAT", b""), height, 1 + width * step, block_rows):
+        block = _unfilter(filtered[:, 0], filtered[:, 1:].reshape(-1, width, step), above)
+        above = block[-1]
+        for first in range(0, len(block), strip_rows):
+            strip = block[first : first + strip_rows]
+            yield _look_up(strip[..., 0], chunks.get(b"PLTE", b"")) if kind == _INDEXED else _pack(strip)
 
 
 def compress_strip(colours: np.ndarray) -> tuple[bytes, int, int]:
@@ -90,35 +94,38 @@ def _inflate(stream: bytes, height: int, row_bytes: int, strip_rows: int) -> Ite
         raise CorruptImage(str(error)) from error
 
 
-def _unfilter(row_filter: int, row: np.ndarray, above: np.ndarray, step: int) -> None:
-    """Undo one of the five row filters in place: none, sub, up, average or Paeth."""
-    if row_filter == 1:
-        row[:] = row.reshape(-1, step).cumsum(axis=0, dtype=np.uint8).ravel()
-    elif row_filter == 2:
-        row += above
-    elif row_filter in (3, 4):
-        undo = _undo_average if row_filter == 3 else _undo_paeth
-        for channel in range(step):
-            row[channel::step] = list(undo(row[channel::step].tolist(), above[channel::step].tolist()))
-    elif row_filter != 0:
+def _unfilter(filters: np.ndarray, deltas: np.ndarray, above: np.ndarray | int) -> np.ndarray:
+    """Undo each row's filter in a block of pixels, given the row above the block."""
+    if filters.max() > _PAETH:
         raise CorruptImage("unknown row filter")
-
-
-def _undo_average(deltas: list[int], above: list[int]) -> Iterator[int]:
-    left = 0
-    for delta, up in zip(deltas, above):
-        left = (delta + (left + up) // 2) & 255
-        yield left
-
-
-def _undo_paeth(deltas: list[int], above: list[int]) -> Iterator[int]:
-    left = corner = 0
-    for delta, up in zip(deltas, above):
-        off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        if off_left > off_up or off_left > off_corner:
-            left = up if off_up <= off_corner else corner
-        left, corner = (delta + left) & 255, up
-        yield left
+    if filters.max() >= _AVERAGE:
+        return _unfilter_by_diagonals(filters, deltas, above)
+    block = deltas.copy()
+    block[filters == _SUB] = block[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
+    for row in np.flatnonzero(filters == _UP):
+        block[row] += block[row - 1] if row else above
+    return block
+
+
+def _unfilter_by_diagonals(filters: np.ndarray, deltas: np.ndarray, above: np.ndarray | int) -> np.ndarray:
+    """A pixel depends only on those to its left and above it, so each rising diagonal is undone at once."""
+    height, width, step = deltas.shape
+    framed = np.zeros((height + 1, width + 1, step), np.int16)
+    framed[0, 1:], framed[1:, 1:] = above, deltas
+    flat, filters = framed.reshape(-1, step), np.repeat(filters[:, None], step, axis=1)
+    # How many halves of the pixel to the left, and of the one above, each of the first four filters adds.
+    of_left, of_up = np.array([[0, 2, 0, 1, 0], [0, 0, 2, 1, 0]], np.int16)[:, filters]
+    for diagonal in range(height + width - 1):
+        rows = slice(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        start, stop = rows.start * width + diagonal, (rows.stop - 1) * width + diagonal + 1
+        corner, up, left, own = (flat[start + shift : stop + shift : width] for shift in (0, 1, width + 1, width + 2))
+        corner, up, left = corner.copy(), up.copy(), left.copy()
+        rise, run = up - corner, left - corner
+        off_left, off_up, off_corner = abs(rise), abs(run), abs(rise + run)
+        nearest = np.where(off_left <= np.minimum(off_up, off_corner), left, np.where(off_up <= off_corner, up, corner))
+        weighed = (of_left[rows] * left + of_up[rows] * up) >> 1
+        own[:] = (own + np.where(filters[rows] == _PAETH, nearest, weighed)) & 255
+    return framed[1:, 1:].astype(np.uint8)
 
 
 def _pack(channels: np.ndarray) -> np.ndarray:
