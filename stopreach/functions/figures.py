@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stopreach.functions.colour import RAMP
+from stopreach.functions.colour import RAMP, ramp_colour
 
 # Lengths in SVG units. The plot's top left corner is the origin.
 _PLOT = 640
@@ -13,15 +13,23 @@ _AXIS_TICKS = 5
 
 
 def map_figure(title: Column, subtitle: Column, bar_label: Column) -> Column:
-    """A map with axes and a colour bar, for a row with ``png``, ``ticks`` and the edges of its picture."""
+    """A map with axes and a colour bar, for a row with the map's edges, size and range, ``ticks`` and ``tiles``.
+
+    A tile has its place and size in cells, and the ``name`` of its PNG file as seen from the figure.
+    """
     ground_width = F.expr("(east - west) * greatest(cos(radians((north + south) / 2)), 0.05)")
     shape = F.greatest(F.least(F.expr("north - south") / ground_width, F.lit(3.0)), F.lit(0.3))
     height = (_PLOT * shape).cast("int")
+    link = '<image x="%d" y="%d" width="%d" height="%d" preserveAspectRatio="none" href="%s.png"/>'
+    tiles = F.transform("tiles", lambda tile: _tag(link, *[tile[key] for key in ("x", "y", "width", "height", "name")]))
     picture = _tag(
-        f'<image width="{_PLOT}" height="%d" preserveAspectRatio="none" style="image-rendering:pixelated"'
-        ' href="data:image/png;base64,%s"/>',
+        f'<svg width="{_PLOT}" height="%1$d" viewBox="0 0 %2$d %3$d" preserveAspectRatio="none"'
+        ' style="image-rendering:pixelated">\n<rect width="%2$d" height="%3$d" fill="#%4$06x"/>\n%5$s\n</svg>',
         height,
-        F.translate(F.base64("png"), "\r\n", ""),
+        F.col("width"),
+        F.col("height"),
+        ramp_colour(F.lit(0.0), F.col("low"), F.col("high")),
+        F.concat_ws("\n", tiles),
     )
     return _document(
         height,

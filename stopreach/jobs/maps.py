@@ -1,8 +1,6 @@
 """Bin stored scores into map surfaces, and draw them."""
 
-import time
 from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +10,16 @@ from stopreach.functions import figures, grid
 from stopreach.jobs import options, scores
 from stopreach.operators import surfaces
 from stopreach.operators.pictures import draw_layers, draw_tiles
-from stopreach.operators.points import with_area
+from stopreach.operators.points import BOX, with_area
 from stopreach.operators.scoring import score_points
 from stopreach.plans.inputs import Inputs
 from stopreach.session import open_session
-from stopreach.sources import files, sinks
+from stopreach.sources import releases, sinks
 from stopreach.sources.deliveries import in_area
-from stopreach.sources.named_files import write_files
 from stopreach.sources.scratch import new_folder, stage
 
+TILE_CELLS = 256
+
 # For each layer: the name of its files, the title of its figure and the label of its colour bar.
 _FILE_NAMES = {"score": "score", "avg_3_distances": "avg"}
 _TITLES = {"score": "Access to public transport", "avg_3_distances": "Mean distance to the three nearest stops"}
@@ -36,13 +35,25 @@ def run(point_scores: DataFrame, areas: DataFrame, output: str, shared_cell: str
 
 
 def publish_pictures(cells: DataFrame, output: str) -> DataFrame:
-    """Write ``score.png`` and ``avg.png`` to ``<output>/areas/<area_id>``, and give the pictures."""
-    return _publish_per_area(draw_layers(cells), _of_layer(_FILE_NAMES), "png", output)
-
-
-def publish_figures(pictures: DataFrame, areas: DataFrame, output: str) -> DataFrame:
-    """Write ``score.svg`` and ``avg.svg``, the pictures with title, axes and colour bar, and give them."""
-    framed = with_area(surfaces.with_ticks(pictures), areas, "area_name", "west", "north", costly=True).withColumns(
+    """Release ``<area_id>/score.png`` and ``<area_id>/avg.png`` in ``<output>/pictures``, and give the pictures."""
+    pictures = stage(draw_layers(cells))
+    releases.publish(_files_of_areas(pictures, _of_layer(_FILE_NAMES), "png"), f"{output}/pictures")
+    return pictures
+
+
+def publish_figures(
+    cells: DataFrame, areas: DataFrame, folder: str, layers: Sequence[str] = surfaces.LAYERS
+) -> DataFrame:
+    """Release ``<area_id>/score.svg`` and ``<area_id>/avg.svg``, with title, axes and colour bar, and give them.
+
+    A figure holds no pixels. It refers to the tiles of its map, which are released with it.
+    """
+    tiles = stage(draw_tiles(cells, TILE_CELLS).where(F.col("layer").isin(*layers)))
+    left, top = (F.col(tile) * TILE_CELLS for tile in ("tile_col", "tile_row"))
+    link = F.struct(top.alias("y"), left.alias("x"), "width", "height", _tile_name().alias("name"))
+    links = tiles.groupBy(*surfaces.LAYER, "low", "high").agg(F.sort_array(F.collect_list(link)).alias("tiles"))
+    sized = with_area(surfaces.with_ticks(links), areas, "area_name", *BOX, costly=True).withColumns(grid.map_shape())
+    framed = sized.withColumns(
         {
             "east": F.col("west") + F.col("width") * grid.MAP_CELL_DEG,
             "south": F.col("north") - F.col("height") * grid.MAP_CELL_DEG,
@@ -50,15 +61,16 @@ def publish_figures(pictures: DataFrame, areas: DataFrame, output: str) -> DataF
         }
     )
     svg = figures.map_figure(F.col("title"), _area_label(), _of_layer(_BAR_LABELS))
-    finished = framed.select(*surfaces.LAYER, "title", "low", "high", svg.alias("svg"))
-    return _publish_per_area(finished, _of_layer(_FILE_NAMES), "svg", output)
+    finished = stage(framed.select(*surfaces.LAYER, "title", "low", "high", svg.alias("svg")))
+    tile_files = _files_of_areas(tiles, _tile_name(), "png")
+    releases.publish(tile_files.union(_files_of_areas(finished, _of_layer(_FILE_NAMES), "svg")), folder)
+    return finished
 
 
 def publish_snapshot(cells: DataFrame, output: str) -> DataFrame:
     """Write the full score surfaces to ``<output>/snapshots/score-<UTC time>``, leaving earlier ones as they are."""
     spark = cells.sparkSession
-    while files.exists(spark, path := f"{output}/snapshots/score-{datetime.now(timezone.utc):%Y-%m-%d-%H-%M-%S}"):
-        time.sleep(0.2)
+    path = releases.stamped_path(spark, f"{output}/snapshots/score-")
     surface = surfaces.full_surface(cells, "score")
     surface.write.mode("errorifexists").parquet(path)
     return spark.read.schema(surface.schema).parquet(path)
@@ -77,17 +89,26 @@ def score_map_images(spark: SparkSession, data_dir: str, output: str | None = No
     return publish_pictures(stage(inputs.score_cells), output)
 
 
-def score_map_tiles(spark: SparkSession, data_dir: str, output: str | None = None, size: int = 256) -> DataFrame:
+def score_map_tiles(spark: SparkSession, data_dir: str, output: str | None = None, size: int = TILE_CELLS) -> DataFrame:
     """Draw the same surfaces as small square pictures, for maps that are too large to open as one."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "maps")
-    name = F.format_string("%s_tiles/%d/%d", _of_layer(_FILE_NAMES), "tile_row", "tile_col")
-    return _publish_per_area(draw_tiles(stage(inputs.score_cells), size), name, "png", output)
+    tiles = stage(draw_tiles(stage(inputs.score_cells), size))
+    releases.publish(_files_of_areas(tiles, _tile_name(), "png"), f"{output}/tiles")
+    return tiles
 
 
 def score_map_figures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each area's two finished map figures, with title, axes and a labelled colour bar."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "maps")
-    return publish_figures(draw_layers(stage(inputs.score_cells)), inputs.areas, output)
+    return publish_figures(stage(inputs.score_cells), inputs.areas, f"{output}/figures")
+
+
+def score_figure_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add each area's finished score figure to ``<output>/score_archive``, in a folder stamped with the time."""
+    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "maps")
+    saved = publish_figures(stage(inputs.score_cells), inputs.areas, f"{output}/score_archive", ["score"])
+    stamp = releases.latest(spark, f"{output}/score_archive").rpartition("/")[2]
+    return saved.drop("layer").withColumn("file_name", F.format_string(f"{stamp}/%d/score.svg", "area_id"))
 
 
 def score_map_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -111,8 +132,9 @@ def population_histogram_figures(spark: SparkSession, data_dir: str, output: str
     svg = figures.histogram_figure(
         F.lit("Points by their population"), _area_label(), "People per point", "Points", F.col("scale") == "log"
     )
-    finished = scales.select("area_id", "scale", svg.alias("svg"))
-    return _publish_per_area(finished, F.expr("'histogram_' || scale"), "svg", output)
+    finished = stage(scales.select("area_id", "scale", svg.alias("svg")))
+    releases.publish(_files_of_areas(finished, F.expr("'histogram_' || scale"), "svg"), f"{output}/histograms")
+    return finished
 
 
 def _of_layer(texts: dict[str, str]) -> Column:
@@ -123,12 +145,14 @@ def _area_label() -> Column:
     return F.expr("concat_ws(', ', area_name, 'area ' || area_id)")
 
 
-def _publish_per_area(rows: DataFrame, name: Column, kind: str, output: str) -> DataFrame:
-    """Write each row's column ``kind`` to the file ``<output>/areas/<area_id>/<name>.<kind>``, and give the rows."""
-    rows = stage(rows)
+def _tile_name() -> Column:
+    return F.format_string("%s_tiles/%d/%d", _of_layer(_FILE_NAMES), "tile_row", "tile_col")
+
+
+def _files_of_areas(rows: DataFrame, name: Column, kind: str) -> DataFrame:
+    """Each row's column ``kind`` as the file ``<area_id>/<name>.<kind>``."""
     path = F.format_string(f"%d/%s.{kind}", "area_id", name)
-    write_files(rows.select(path.alias("name"), F.col(kind).alias("content")), f"{output}/areas")
-    return rows
+    return rows.select(path.alias("name"), F.col(kind).cast("binary").alias("content"))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -147,7 +171,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     areas = options.read_areas(spark, arguments)
     stored_scores = in_area(scores.read_scores(spark, arguments.scores), options.single_area(arguments))
     cells = run(stored_scores, areas, arguments.output, arguments.shared_cell)
-    publish_figures(publish_pictures(cells, arguments.output), areas, arguments.output)
+    publish_pictures(cells, arguments.output)
+    publish_figures(cells, areas, f"{arguments.output}/figures")
     if arguments.snapshot:
         publish_snapshot(cells, arguments.output)
 

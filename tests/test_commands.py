@@ -11,7 +11,16 @@ from stopreach.__main__ import main
 from stopreach.jobs import end_to_end, points, scores
 from stopreach.sources.tables import read_table
 from tests.support import brute_force
-from tests.support.builders import COLOUR_OF, add_file, density_map, encode_png, feed_line, read_rows, write_tables
+from tests.support.builders import (
+    COLOUR_OF,
+    add_file,
+    density_map,
+    encode_png,
+    feed_line,
+    latest_release,
+    read_rows,
+    write_tables,
+)
 from tests.support.compare import assert_as_defined, assert_rows
 
 _BOX = ["--box", "20.852142", "21.257111", "52.100750", "52.366347"]
@@ -94,7 +103,8 @@ def test_scores_and_maps_of_one_point(spark, tmp_path, capsys):
         _run("maps", "--scores", tmp_path / "scores", *_BOX, "--output", tmp_path)
         assert_rows(spark.read.parquet(f"{tmp_path}/score_surface"), [(1, 166, 147, stored["score"])])
         assert_rows(spark.read.parquet(f"{tmp_path}/avg_surface"), [(1, 166, 147, stored["avg_3_distances"])])
-        assert {file.name for file in tmp_path.glob("areas/1/*")} == {"score.png", "avg.png", "score.svg", "avg.svg"}
+        published = [file for kind in ("pictures", "figures") for file in latest_release(tmp_path / kind).glob("1/*.*")]
+        assert {file.name for file in published} == {"score.png", "avg.png", "score.svg", "avg.svg"}
 
 
 @pytest.mark.parametrize(("flags", "expected"), [([], [5]), (["--floor"], []), (["--floor", "--keep-unserved"], [0])])
@@ -120,7 +130,7 @@ def test_all_jobs_for_one_box(spark, tmp_path):
     box = ["--box", -1, -0.99, 2.99, 3, 4]
     _run("all", "--maps", tmp_path / "map.png", "--feed", tmp_path / "feed.json", *box, "--output", tmp_path / "out")
     assert_rows(spark.read.parquet(f"{tmp_path}/out/score_surface").select("score"), [(5,), (3,)])
-    assert (tmp_path / "out" / "areas" / "1" / "score.svg").exists()
+    assert (latest_release(tmp_path / "out" / "figures") / "1" / "score.svg").exists()
 
 
 def test_the_whole_chain_stops_at_a_failed_stage_and_resumes_there(spark, data_dir, tmp_path):

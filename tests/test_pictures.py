@@ -1,6 +1,5 @@
 """Drawn maps and figures, read back from their files."""
 
-import base64
 from itertools import product
 from xml.etree import ElementTree
 
@@ -9,6 +8,7 @@ import pytest
 
 from stopreach.jobs import maps
 from tests.support.brute_force import decode_png, defined_rows, grouped
+from tests.support.builders import day, feed_line, latest_release, write_tables
 
 _SVG = "{http://www.w3.org/2000/svg}"
 _FILE_NAMES = {"score": "score", "avg_3_distances": "avg"}
@@ -17,10 +17,6 @@ _FILE_NAMES = {"score": "score", "avg_3_distances": "avg"}
 def test_every_pixel_has_the_colour_of_its_cell(spark, data_dir, tmp_path, at_any_size):
     cells = grouped(defined_rows("score_maps", data_dir))
     shapes = {area.area_id: (area.height, area.width) for area in defined_rows("map_shapes", data_dir)}
-    stale = tmp_path / "areas" / str(min(cells)) / "score.png"
-    stale.parent.mkdir(parents=True)
-    stale.write_bytes(b"from an earlier run")
-
     pictures = maps.score_map_images(spark, data_dir, str(tmp_path)).collect()
     assert sorted(picture[:2] for picture in pictures) == sorted(product(cells, _FILE_NAMES))
     for area, layer, width, height, low, high, png in pictures:
@@ -31,7 +27,7 @@ def test_every_pixel_has_the_colour_of_its_cell(spark, data_dir, tmp_path, at_an
         along = (values - low) / (high - low) if high > low else values * 0
         channels = [np.interp(along, [0, 0.5, 1], stops) for stops in ((59, 221, 180), (76, 221, 4), (192, 221, 38))]
         assert np.abs(np.array(decode_png(bytes(png))) - np.stack(channels, axis=-1)).max() <= 0.501
-        assert (tmp_path / "areas" / str(area) / f"{_FILE_NAMES[layer]}.png").read_bytes() == png
+        assert (latest_release(tmp_path / "pictures") / f"{area}/{_FILE_NAMES[layer]}.png").read_bytes() == png
 
 
 def test_tiles_are_the_parts_of_the_whole_picture_that_hold_scores(spark, data_dir, tmp_path):
@@ -44,24 +40,52 @@ def test_tiles_are_the_parts_of_the_whole_picture_that_hold_scores(spark, data_d
     for area, layer, row, column, *_, png in tiles:
         part = wholes[area, layer][row * size : (row + 1) * size, column * size : (column + 1) * size]
         assert np.array_equal(decode_png(bytes(png)), part)
-        assert (tmp_path / f"areas/{area}/{_FILE_NAMES[layer]}_tiles/{row}/{column}.png").read_bytes() == png
+        file = latest_release(tmp_path / "tiles") / f"{area}/{_FILE_NAMES[layer]}_tiles/{row}/{column}.png"
+        assert file.read_bytes() == png
+
 
+@pytest.mark.parametrize(
+    ("job", "folder", "published"),
+    [
+        (maps.score_map_images, "pictures", {"2/score.png", "2/avg.png"}),
+        (maps.score_map_tiles, "tiles", {"2/score_tiles/3/3.png", "2/avg_tiles/3/3.png"}),
+        (maps.score_figure_archive, "score_archive", {"2/score.svg", "2/score_tiles/3/3.png"}),
+    ],
+)
+def test_a_rerun_publishes_only_its_own_files_and_keeps_the_earlier_release(spark, tmp_path, job, folder, published):
+    areas, releases = [(area, None, 0.0, 1.0, 0.0, 1.0, 5, None) for area in (1, 2)], []
+    for run, places in enumerate(([(1, 0.1, 0.9), (2, 0.1, 0.9)], [(2, 0.9, 0.1)])):
+        points = [(area, area, 5, *position) for area, *position in places]
+        feed = [(area, area, day(0), feed_line(*position)) for area, *position in places]
+        data_dir = write_tables(tmp_path / str(run), study_areas=areas, populated_points=points, stop_feed=feed)
+        job(spark, data_dir, str(tmp_path))
+        releases.append(latest_release(tmp_path / folder))
+    earlier, later = ({str(file.relative_to(release)) for file in release.rglob("*.*")} for release in releases)
+    assert later == published and len(earlier) == 4 and all(path.match("????-??-??-??-??-??") for path in releases)
 
-def test_map_figures_have_a_title_axes_a_labelled_bar_and_the_picture(spark, data_dir, tmp_path):
+
+def test_map_figures_have_a_title_axes_a_labelled_bar_and_links_to_their_tiles(spark, data_dir, tmp_path):
     legends = grouped(sorted(defined_rows("score_map_legends", data_dir)), lambda tick: tick[:2])
     shapes = {area.area_id: area for area in defined_rows("map_shapes", data_dir)}
+    cells = grouped(defined_rows("score_maps", data_dir))
     figures = maps.score_map_figures(spark, data_dir, str(tmp_path)).collect()
     assert sorted(figure[:2] for figure in figures) == sorted(legends)
     for figure in figures:
         area = shapes[figure.area_id]
-        document = ElementTree.parse(tmp_path / "areas" / str(area.area_id) / f"{_FILE_NAMES[figure.layer]}.svg")
+        folder = latest_release(tmp_path / "figures") / str(area.area_id)
+        document = ElementTree.parse(folder / f"{_FILE_NAMES[figure.layer]}.svg")
         texts = {text.text for text in document.iter(f"{_SVG}text")}
         assert {figure.title, "Longitude", "Latitude"} <= texts
         assert any((area.area_name or "") in text and str(area.area_id) in text for text in texts)
         labels = [int(text.text) for text in document.iterfind(f"{_SVG}text[@class='bar']")]
         assert labels == [tick.tick_label for tick in legends[figure[:2]]]
-        pixels = decode_png(base64.b64decode(document.find(f"{_SVG}image").get("href").split(",")[1], validate=True))
-        assert (len(pixels), len(pixels[0])) == (area.height, area.width)
+        assert document.find(f"{_SVG}svg").get("viewBox") == f"0 0 {area.width} {area.height}"
+        links = {(int(link.get("y")), int(link.get("x"))): link.attrib for link in document.iter(f"{_SVG}image")}
+        assert links.keys() == {(cell.map_row // 256 * 256, cell.map_col // 256 * 256) for cell in cells[area.area_id]}
+        for link in links.values():
+            size = np.frombuffer((folder / link["href"]).read_bytes(), ">u4", 2, 16)
+            assert size.tolist() == [int(link["width"]), int(link["height"])]
+        assert "base64" not in figure.svg
 
 
 def test_histogram_bars_follow_the_counts(spark, data_dir, tmp_path):
@@ -70,6 +94,6 @@ def test_histogram_bars_follow_the_counts(spark, data_dir, tmp_path):
     for area, bins in histograms.items():
         counts = np.array([row.n_points for row in bins])
         for scale, lengths in (("linear", counts), ("log", np.log1p(counts))):
-            document = ElementTree.parse(tmp_path / "areas" / str(area) / f"histogram_{scale}.svg")
+            document = ElementTree.parse(latest_release(tmp_path / "histograms") / f"{area}/histogram_{scale}.svg")
             heights = np.array([float(bar.get("height")) for bar in document.iterfind(f"{_SVG}rect[{_SVG}title]")])
             assert heights / heights.max() == pytest.approx(lengths / lengths.max(), abs=0.001)
