@@ -1,19 +1,20 @@
-"""Checks on the published map files, edition by edition. ``tiles`` come from ``decode_images``."""
+"""Checks on the published map files, edition by edition. ``tiles`` come from ``decode_images`` with a legend."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopreach.functions.colour import Legend, nearest_density, unpacked_colour
+from stopreach.functions import grid
+from stopreach.functions.geo import inside_box
 from stopreach.operators import images, raster
 from stopreach.operators.joins import join_lookup
 from stopreach.operators.ordered import in_order
-from stopreach.operators.points import with_area
+from stopreach.operators.points import BOX, PLACE, with_area
 from stopreach.sources.scratch import row_count, stage
 
 
-def apportion_drift(tiles: DataFrame, legend: Legend, areas: DataFrame) -> DataFrame:
+def apportion_drift(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     """Per readable map, its trimmed size, the people that it gives out and their ``drift`` from the area's total."""
-    extents = raster.extents(images.classify_images(tiles, legend))
+    extents = raster.extents(images.as_rasters(tiles))
     return (
         with_area(extents, areas, "total_population", costly=True)
         .withColumn("people_per_unit", raster.people_per_unit())
@@ -30,7 +31,7 @@ def apportion_drift(tiles: DataFrame, legend: Legend, areas: DataFrame) -> DataF
     )
 
 
-def edition_changes(tiles: DataFrame, legend: Legend) -> DataFrame:
+def edition_changes(tiles: DataFrame) -> DataFrame:
     """The ``n_pixels`` per old and new density between each readable map and its area's next one, if of equal size.
 
     Editions are joined tile by tile, and opened into pixels only afterwards.
@@ -43,14 +44,35 @@ def edition_changes(tiles: DataFrame, legend: Legend) -> DataFrame:
         .where("width = before.width AND height = before.height")
         .selectExpr("image_id", "before.image_id AS previous_image_id")
     )
-    new = tiles.selectExpr(*images.IMAGE, *raster.TILE, "colours AS new")
-    old = tiles.selectExpr("image_id AS previous_image_id", *raster.TILE, "colours AS old")
+    new = tiles.selectExpr(*images.IMAGE, *raster.TILE, "pixels AS new_density")
+    old = tiles.selectExpr("image_id AS previous_image_id", *raster.TILE, "pixels AS old_density")
     pixels = (
         join_lookup(new, successions, ["image_id"], max_rows=row_count(files))
         .join(old.hint("merge"), ["previous_image_id", *raster.TILE])
-        .selectExpr(*images.IMAGE, "previous_image_id", "inline(arrays_zip(old, new))")
+        .selectExpr(*images.IMAGE, "previous_image_id", "inline(arrays_zip(old_density, new_density))")
     )
-    for edition in ("old", "new"):
-        pixels = pixels.withColumns(unpacked_colour(edition)).withColumn(f"{edition}_density", nearest_density(legend))
     changes = pixels.groupBy("area_id", "image_id", "previous_image_id", "old_density", "new_density")
     return changes.agg(F.count("*").alias("n_pixels"))
+
+
+def map_survey_comparison(map_points: DataFrame, surveyed: DataFrame, areas: DataFrame) -> DataFrame:
+    """The people that one map per area, and the survey inside the area's box, put into each neighbourhood.
+
+    Shares are of the area's total by the same source. ``dissimilarity`` is the share of an area's people who would
+    have to move for the two to agree. Areas that lack either kind of point give no rows.
+    """
+    inside = with_area(surveyed, areas, *BOX).where(inside_box()).selectExpr(*PLACE, "population AS survey")
+    both = map_points.selectExpr(*PLACE, "image_id", "population AS map").unionByName(inside, allowMissingColumns=True)
+    sums = [F.max("image_id").alias("image_id"), F.sum("map").alias("map"), F.sum("survey").alias("survey")]
+    cells = stage(both.withColumns(grid.neighbourhood_cell()).groupBy(*grid.CELL).agg(*sums))
+    totals = cells.groupBy("area_id").agg(*sums).dropna().toDF("area_id", "image_id", "map_total", "survey_total")
+    shares = join_lookup(cells.drop("image_id").fillna(0), totals, ["area_id"]).selectExpr(
+        *grid.CELL,
+        "image_id",
+        "map AS map_population",
+        "survey AS survey_population",
+        "map / map_total AS map_share",
+        "survey / survey_total AS survey_share",
+    )
+    gaps = shares.groupBy("area_id").agg(F.expr("least(sum(abs(map_share - survey_share)) / 2, 1) AS dissimilarity"))
+    return join_lookup(shares, gaps, ["area_id"])

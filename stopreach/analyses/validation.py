@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopreach.functions.colour import Legend
 from stopreach.functions.entries import LATITUDE_KEY, LONGITUDE_KEY, first_value, plain_decimal
 from stopreach.functions.geo import LON_LAT, inside_box, on_globe
 from stopreach.operators import images
@@ -35,10 +34,10 @@ def check_points(delivered: DataFrame, areas: DataFrame) -> DataFrame:
     return boxed.select(*delivered.columns, status.alias("status"))
 
 
-def check_images(tiles: DataFrame, legend: Legend) -> DataFrame:
-    """Per decoded file, its size and a ``status`` that is ``ok``, ``blank`` or the reason why it cannot be read."""
-    pixels = images.classify_images(tiles, legend).pixels()
-    verdicts = pixels.groupBy("image_id").agg(F.expr("IF(max(density) > 0, 'ok', 'blank') AS verdict"))
+def check_images(tiles: DataFrame) -> DataFrame:
+    """Per classed file, its size and a ``status`` that is ``ok``, ``blank`` or the reason why it cannot be read."""
+    readable = tiles.where("pixels IS NOT NULL").groupBy("image_id")
+    verdicts = readable.agg(F.expr("IF(max(array_max(pixels)) > 0, 'ok', 'blank') AS verdict"))
     return (
         images.image_files(tiles)
         .join(verdicts, "image_id", "left")

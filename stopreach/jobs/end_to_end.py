@@ -37,10 +37,10 @@ def run(
     spark = areas.sparkSession
 
     def make_points() -> None:
-        tiles = images.decode_images(map_files)
-        points.report_unreadable(tiles, output)
-        newest = sinks.write_table(images.newest_editions(images.readable_files(tiles)), f"{output}/maps_used")
-        points.publish_points(join_lookup(tiles, newest, ["image_id"], "semi"), legend, areas, output)
+        checked = images.check_files(map_files)
+        points.report_unreadable(checked, output)
+        newest = sinks.write_table(images.newest_editions(images.readable_files(checked)), f"{output}/maps_used")
+        points.publish_points(images.decode_chosen(map_files, newest, legend), areas, output)
 
     def make_scores() -> None:
         scores.run(read_json_lines(spark, f"{output}/points", schemas.MAP_POINTS), feed, areas, output, scoring_grid)
@@ -98,7 +98,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     map_files = options.read_map_files(spark, arguments)
     feed = deliveries.read_feed(spark, arguments.feed, area_id)
     cells = run(map_files, feed, areas, arguments.output, legend, scoring_grid, arguments.resume)
-    maps.publish_figures(maps.publish_pictures(cells, arguments.output), areas, arguments.output)
+    maps.publish_pictures(cells, arguments.output)
+    maps.publish_figures(cells, areas, f"{arguments.output}/figures")
 
 
 if __name__ == "__main__":

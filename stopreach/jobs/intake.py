@@ -37,11 +37,12 @@ def image_validation(spark: SparkSession, data_dir: str, output: str | None = No
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "intake")
     faults = images.unreadable_files(inputs.map_tiles).select("image_id", "status")
     sinks.write_table(join_lookup(inputs.map_files, faults, ["image_id"]), f"{output}/quarantined_images")
-    return validation.check_images(inputs.map_tiles, inputs.legend)
+    return validation.check_images(inputs.map_tiles)
 
 
 def image_pixels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode all map files into one long table of pixels, and list those that cannot be read in ``unreadable``."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "intake")
-    report_unreadable(inputs.map_tiles, output)
-    return images.pixels(inputs.map_tiles).select("image_id", "pixel_row", "pixel_col", *CHANNELS)
+    tiles = images.decode_images(inputs.map_files)
+    report_unreadable(tiles, output)
+    return images.pixels(tiles).select("image_id", "pixel_row", "pixel_col", *CHANNELS)

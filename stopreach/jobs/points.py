@@ -11,8 +11,9 @@ from stopreach.operators import images, raster
 from stopreach.operators.ordered import in_order
 from stopreach.plans.inputs import Inputs
 from stopreach.session import open_session, task_count
-from stopreach.sources import sinks
+from stopreach.sources import schemas, sinks
 from stopreach.sources.scratch import new_folder
+from stopreach.sources.tables import read_json_lines
 
 
 def run(map_files: DataFrame, areas: DataFrame, output: str, legend: Legend = STANDARD_LEGEND) -> DataFrame:
@@ -20,9 +21,9 @@ def run(map_files: DataFrame, areas: DataFrame, output: str, legend: Legend = ST
 
     Each map stands alone, copies too.
     """
-    tiles = images.decode_images(map_files)
+    tiles = images.decode_images(map_files, legend)
     report_unreadable(tiles, output)
-    return publish_points(tiles, legend, areas, output)
+    return publish_points(tiles, areas, output)
 
 
 def report_unreadable(tiles: DataFrame, output: str) -> None:
@@ -30,11 +31,10 @@ def report_unreadable(tiles: DataFrame, output: str) -> None:
     sinks.write_table(images.unreadable_files(tiles), f"{output}/unreadable")
 
 
-def publish_points(tiles: DataFrame, legend: Legend, areas: DataFrame, output: str) -> DataFrame:
-    """Write the decoded maps' points to ``<output>/points`` as JSON lines of ``schemas.MAP_POINTS``; give them."""
-    points = raster.to_points(images.classify_images(tiles, legend), areas)
-    sinks.write_json_lines(points, f"{output}/points")
-    return points
+def publish_points(tiles: DataFrame, areas: DataFrame, output: str) -> DataFrame:
+    """Write the points of classed maps to ``<output>/points`` as JSON lines, and give the stored rows."""
+    sinks.write_json_lines(raster.to_points(images.as_rasters(tiles), areas), f"{output}/points")
+    return read_json_lines(tiles.sparkSession, f"{output}/points", schemas.MAP_POINTS)
 
 
 def publish_documents(points: DataFrame, output: str) -> DataFrame:
@@ -70,7 +70,7 @@ def population_points_nested(spark: SparkSession, data_dir: str, output: str | N
     """Export the points of every density map as one JSON document of nested records."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "points")
     report_unreadable(inputs.map_tiles, output)
-    points = raster.to_points(images.classify_images(inputs.map_tiles, inputs.legend), inputs.areas)
+    points = raster.to_points(images.as_rasters(inputs.map_tiles), inputs.areas)
     return publish_documents(points, output)
 
 

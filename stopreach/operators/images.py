@@ -1,10 +1,11 @@
 """Decode map files into tiles of pixels.
 
-Only the decoding of a file runs in Python. It yields one row per tile, so that Spark shuffles and joins
-a few compact rows per map, shares a large map between tasks, and opens the tiles into pixels last.
+Only the decoding and classing of a file run in Python. They yield one row per tile, so that Spark shuffles and
+joins a few compact rows per map, shares a large map between tasks, and opens the tiles into pixels last.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -12,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopreach.functions.colour import Legend, nearest_density, unpacked_colour
+from stopreach.functions.colour import Legend, unpacked_colour
 from stopreach.kernels import png
-from stopreach.operators.columns import evaluate_once
+from stopreach.operators.joins import join_lookup
 from stopreach.operators.raster import TILE, TILE_PIXELS, Rasters
 from stopreach.session import task_count
 from stopreach.sources.scratch import stage
@@ -27,33 +28,44 @@ MAX_HELD_PIXELS = 1 << 24
 _FILE_COLUMNS = ["image_id", "area_id", "file_name", "published_at"]
 _TILES = (
     "image_id bigint, area_id bigint, file_name string, published_at timestamp, n_bytes bigint, status string,"
-    " width int, height int, tile_row int, tile_col int, tile_width int, colours array<int>"
+    " width int, height int, tile_row int, tile_col int, tile_width int, pixels array<int>"
 )
 _DECODED = pa.schema(
     {
         "n_bytes": pa.int64(),
         "status": pa.string(),
         **dict.fromkeys(("width", "height", *TILE, "tile_width"), pa.int32()),
-        "colours": pa.list_(pa.int32()),
+        "pixels": pa.list_(pa.int32()),
     }
 )
 # Decoded tiles are handed to Spark this many at a time.
 _BATCH_TILES = 256
 
 
-def decode_images(images: DataFrame) -> DataFrame:
-    """The staged tiles of all files, each with its ``colours`` as 0xRRGGBB in reading order.
+def decode_images(images: DataFrame, legend: Legend | None = None) -> DataFrame:
+    """The staged tiles of all files, each with its ``pixels`` in reading order.
 
-    ``status`` is ``READABLE``, ``empty``, ``unsupported`` (not a PNG) or ``corrupt``. A file that cannot
-    be read gives a single tile without size or colours, and never fails the job.
+    A pixel is its colour as 0xRRGGBB or, given a legend, the density of the nearest legend colour. ``status`` is
+    ``READABLE``, ``empty``, ``unsupported`` (not a PNG) or ``corrupt``. A file that cannot be read gives a single
+    tile without size or pixels, and never fails the job.
     """
-    tiles = images.select(*_FILE_COLUMNS, "image_bytes").mapInArrow(_decode_batches, _TILES)
+    tiles = _decoded(images, partial(_tiles_of, legend=legend))
     return stage(tiles.repartition(task_count(images.sparkSession), "image_id", *TILE))
 
 
+def decode_chosen(images: DataFrame, chosen: DataFrame, legend: Legend) -> DataFrame:
+    """``decode_images`` for only the files whose ``image_id`` is among the chosen."""
+    return decode_images(join_lookup(images, chosen, ["image_id"], "semi"), legend)
+
+
+def check_files(images: DataFrame) -> DataFrame:
+    """Like ``decode_images``, but every file gives a single tile without pixels, so that no pixel leaves its task."""
+    return stage(_decoded(images, lambda data: [_open(data)[0]]))
+
+
 def image_files(tiles: DataFrame) -> DataFrame:
     """One row per file, with its status and size."""
-    return tiles.where("tile_row = 0 AND tile_col = 0").drop(*TILE, "tile_width", "colours")
+    return tiles.where("tile_row = 0 AND tile_col = 0").drop(*TILE, "tile_width", "pixels")
 
 
 def readable_files(tiles: DataFrame) -> DataFrame:
@@ -73,49 +85,62 @@ def newest_editions(files: DataFrame) -> DataFrame:
 
 
 def pixels(tiles: DataFrame) -> DataFrame:
-    """One row per pixel, with the columns of its tile, its position and its three channels."""
-    opened = tiles.select(*tiles.drop("colours").columns, F.posexplode("colours").alias("place", "colour"))
-    return opened.withColumns(
-        {
-            "pixel_row": F.expr(f"tile_row * {TILE_PIXELS} + int(place div tile_width)"),
-            "pixel_col": F.expr(f"tile_col * {TILE_PIXELS} + place % tile_width"),
-            **unpacked_colour("colour"),
-        }
-    )
+    """One row per pixel of tiles that were decoded without a legend, with its position and its three channels."""
+    return _opened(tiles, "colour").withColumns(unpacked_colour("colour"))
 
 
-def classify_images(tiles: DataFrame, legend: Legend) -> Rasters:
-    """The decoded maps, in which each pixel has the density of its nearest legend colour."""
-    packed = tiles.select(*IMAGE, *TILE, "tile_width", "colours")
-    return Rasters(IMAGE, packed, lambda rows: evaluate_once(pixels(rows), density=nearest_density(legend)))
+def as_rasters(tiles: DataFrame) -> Rasters:
+    """The maps in tiles that were decoded with a legend."""
+    return Rasters(IMAGE, tiles.select(*IMAGE, *TILE, "tile_width", "pixels"), partial(_opened, name="density"))
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        contents = enumerate(content.as_py() or b"" for content in batch["image_bytes"])
-        tiles = ((row, tile) for row, content in contents for tile in _tiles_of(content))
-        while some := list(islice(tiles, _BATCH_TILES)):
-            files = batch.select(_FILE_COLUMNS).take([row for row, _ in some])
-            decoded = pa.RecordBatch.from_pylist([tile for _, tile in some], _DECODED)
-            yield pa.record_batch([*files.columns, *decoded.columns], [*_FILE_COLUMNS, *_DECODED.names])
+def _opened(tiles: DataFrame, name: str) -> DataFrame:
+    """One row per pixel, with the columns of its tile, its position, and its value under ``name``."""
+    return tiles.select(*tiles.drop("pixels").columns, F.posexplode("pixels").alias("place", name)).selectExpr(
+        "*",
+        f"tile_row * {TILE_PIXELS} + int(place div tile_width) AS pixel_row",
+        f"tile_col * {TILE_PIXELS} + place % tile_width AS pixel_col",
+    )
 
 
-def _tiles_of(data: bytes) -> Iterator[dict]:
-    status, width, height, strips = _open(data)
-    file = {"n_bytes": len(data), "status": status, "width": width, "height": height}
-    if status != READABLE:
-        yield {**file, "tile_row": 0, "tile_col": 0}
+def _decoded(images: DataFrame, tiles_of: Callable[[bytes], Iterable[dict]]) -> DataFrame:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = enumerate(content.as_py() or b"" for content in batch["image_bytes"])
+            tiles = ((row, tile) for row, content in contents for tile in tiles_of(content))
+            while some := list(islice(tiles, _BATCH_TILES)):
+                files = batch.select(_FILE_COLUMNS).take([row for row, _ in some])
+                decoded = pa.RecordBatch.from_pylist([tile for _, tile in some], _DECODED)
+                yield pa.record_batch([*files.columns, *decoded.columns], [*_FILE_COLUMNS, *_DECODED.names])
+
+    return images.select(*_FILE_COLUMNS, "image_bytes").mapInArrow(decode, _TILES)
+
+
+def _tiles_of(data: bytes, legend: Legend | None) -> Iterator[dict]:
+    file, strips = _open(data)
+    if file["status"] != READABLE:
+        yield file
     for tile_row, strip in enumerate(strips):
-        for tile_col, left in enumerate(range(0, width, TILE_PIXELS)):
+        for tile_col, left in enumerate(range(0, file["width"], TILE_PIXELS)):
             tile = strip[:, left : left + TILE_PIXELS]
             place = {"tile_row": tile_row, "tile_col": tile_col, "tile_width": tile.shape[1]}
-            yield {**file, **place, "colours": tile.ravel()}
+            yield {**file, **place, "pixels": _densities(tile.ravel(), legend) if legend else tile.ravel()}
+
+
+def _densities(colours: np.ndarray, legend: Legend) -> np.ndarray:
+    """What ``nearest_density`` gives, worked out once for each different colour."""
+    classes = np.array(sorted(legend, reverse=True))
+    different, which = np.unique(colours, return_inverse=True)
+    channels = different[:, None] >> np.array([16, 8, 0]) & 255
+    nearest = (np.square(classes[:, 1:]).sum(axis=1) - 2 * channels @ classes[:, 1:].T).argmin(axis=1)
+    return classes[nearest, 0].astype(np.int32)[which]
 
 
-def _open(data: bytes) -> tuple[str, int | None, int | None, Iterable[np.ndarray]]:
-    """Status, width, height and strips of a file. It is decoded to the end before any strip is handed out."""
+def _open(data: bytes) -> tuple[dict, Iterable[np.ndarray]]:
+    """A file's tile without pixels, and its strips. It is decoded to the end before any strip is handed out."""
+    file = {"n_bytes": len(data), "tile_row": 0, "tile_col": 0}
     if not data.startswith(png.SIGNATURE):
-        return "unsupported" if data else "empty", None, None, []
+        return {**file, "status": "unsupported" if data else "empty"}, []
     held, width, height = [], 0, 0
     try:
         for strip in png.decode(data, TILE_PIXELS):
@@ -123,5 +148,6 @@ def _open(data: bytes) -> tuple[str, int | None, int | None, Iterable[np.ndarray
             if width * height <= MAX_HELD_PIXELS:
                 held.append(strip)
     except png.CorruptImage:
-        return "corrupt", None, None, []
-    return READABLE, width, height, held if width * height <= MAX_HELD_PIXELS else png.decode(data, TILE_PIXELS)
+        return {**file, "status": "corrupt"}, []
+    strips = held if width * height <= MAX_HELD_PIXELS else png.decode(data, TILE_PIXELS)
+    return {**file, "status": READABLE, "width": width, "height": height}, strips

@@ -3,16 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stopreach.analyses import editions
+from stopreach.operators import images, raster
 from stopreach.plans.inputs import Inputs
 
 
 def apportion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people each map gains or loses because its people per unit of density are a whole number."""
     inputs = Inputs(spark, data_dir)
-    return editions.apportion_drift(inputs.map_tiles, inputs.legend, inputs.areas)
+    return editions.apportion_drift(inputs.map_tiles, inputs.areas)
 
 
 def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How pixels move between density classes from one edition of an area's map to the next."""
     inputs = Inputs(spark, data_dir)
-    return editions.edition_changes(inputs.map_tiles, inputs.legend)
+    return editions.edition_changes(inputs.map_tiles)
+
+
+def map_survey_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each area's newest map and its surveyed points place the people differently."""
+    inputs = Inputs(spark, data_dir)
+    newest = images.newest_editions(images.readable_files(images.check_files(inputs.map_files)))
+    tiles = images.decode_chosen(inputs.map_files, newest, inputs.legend)
+    map_points = raster.to_points(images.as_rasters(tiles), inputs.areas)
+    return editions.map_survey_comparison(map_points, inputs.points, inputs.areas)

@@ -81,8 +81,8 @@ class Inputs:
 
     @cached_property
     def map_tiles(self) -> DataFrame:
-        """The map files, decoded."""
-        return decode_images(self.map_files)
+        """The map files, decoded and classed by the legend."""
+        return decode_images(self.map_files, self.legend)
 
     @cached_property
     def readings(self) -> DataFrame:

@@ -1,11 +1,11 @@
 """Inputs that arrive as loose files instead of tables."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopreach.session import task_count
 from stopreach.sources import schemas
+from stopreach.sources.named_files import empty_files
 from stopreach.sources.tables import read_json_lines, spread_if_small
 
 _NUMBERED_NAME = r"^(-?[0-9]+)_(-?[0-9]+)[_.]"
@@ -64,12 +64,7 @@ def in_area(rows: DataFrame, area_id: int | None) -> DataFrame:
 
 
 def _every_file(spark: SparkSession, path: str) -> DataFrame:
-    """Spark's binary source gives no row for an empty file. Those are added from its listing, to be reported too."""
+    """Spark's binary source gives no row for an empty file. Those are added, to be reported too."""
     source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    # The listing spells a path without a host as scheme:///..., and the rows spell it as scheme:/...
-    spelt_alike = F.regexp_replace("path", "^([a-z0-9]+):///", "$1:/")
-    read = source.selectExpr("_metadata.file_path AS path", "modificationTime", "content")
-    listed = spark.createDataFrame(pa.table({"path": pa.array(source.inputFiles(), pa.string())}))
-    read, listed = read.withColumn("path", spelt_alike), listed.withColumn("path", spelt_alike)
-    empty = listed.join(read.select("path").hint("merge"), "path", "anti")
-    return read.unionByName(empty, allowMissingColumns=True)
+    read = source.select("path", "modificationTime", "content")
+    return read.unionByName(empty_files(spark, path).toDF("path", "modificationTime"), allowMissingColumns=True)

@@ -28,6 +28,12 @@ def smaller_than(spark: SparkSession, pattern: str, n_bytes: int) -> bool:
     return True
 
 
+def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
+    """The ``full_uri`` of a path, or of each match of a pattern. Folders are not opened."""
+    file_system, location = locate(spark, pattern)
+    return [match.getPath().toUri().toASCIIString() for match in file_system.globStatus(location) or []]
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and with its scheme, so that it means the same on every machine."""
     file_system, location = locate(spark, path)

@@ -1,4 +1,4 @@
-"""Write files with names of our own choosing from the executors, which Spark's writers cannot do."""
+"""What Spark's own sources cannot do, done on the executors: write files with chosen names, and find empty ones."""
 
 import posixpath
 import re
@@ -8,10 +8,13 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from stopreach.session import task_count
 from stopreach.sources import files
 
+_ENTRIES = pa.schema({"root": pa.string(), "path": pa.string(), "modified": pa.timestamp("us", "UTC")})
+
 
 def write_files(rows: DataFrame, folder: str) -> None:
     """Store each row's ``content`` as the file ``name``, a path within ``folder``, in place of an earlier one.
@@ -23,6 +26,18 @@ def write_files(rows: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def empty_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``path`` and the time ``modified`` of each file without bytes at or under a path or pattern.
+
+    One task lists each matching folder, and its subfolders are then dealt out to be walked.
+    """
+    schema = "root string, path string, modified timestamp"
+    roots = pa.Table.from_pylist([{"root": uri} for uri in files.matching_uris(spark, pattern)], _ENTRIES)
+    tops = spark.createDataFrame(roots).mapInArrow(partial(_list_entries, to_the_end=False), schema)
+    walked = tops.repartition(task_count(spark), "path").mapInArrow(partial(_list_entries, to_the_end=True), schema)
+    return walked.drop("root")
+
+
 def open_folder(folder_uri: str) -> fs.SubTreeFileSystem:
     """A task's view of a folder, given as by ``files.full_uri``."""
     file_system, folder = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
@@ -45,3 +60,19 @@ def _put_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[p
         for name, content in zip(batch["name"], batch["content"]):
             put_file(folder, name.as_py(), content.as_py())
         yield batch.select(["name"])
+
+
+def _list_entries(batches: Iterator[pa.RecordBatch], to_the_end: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by the empty files and the subfolders in it. Like Spark, this skips hidden names."""
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        root = open_folder(entry["root"])
+        waiting = [root.base_fs.get_file_info(entry["path"] or root.base_path.rstrip("/"))]
+        while waiting:
+            top = waiting.pop()
+            inside = [top] if top.is_file else root.base_fs.get_file_info(fs.FileSelector(top.path))
+            found = [info for info in inside if not info.size and not info.base_name.startswith(("_", "."))]
+            if to_the_end:
+                waiting += [info for info in found if not info.is_file]
+                found = [info for info in found if info.is_file]
+            listed = [{**entry, "path": info.path, "modified": info.mtime} for info in found]
+            yield pa.RecordBatch.from_pylist(listed, _ENTRIES)

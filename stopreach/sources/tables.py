@@ -40,10 +40,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows that ``sinks.append_batch`` has added at ``path``, which may be none."""
-    if not files.exists(spark, path):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).drop("batch")
+    """All rows that ``sinks.append_batch`` has added at ``path``, which may be none. ``batch`` can be read too."""
+    none = no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(none.columns) if files.exists(spark, path) else none
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
