@@ -13,7 +13,7 @@ from stopreach.operators.scoring import score_points
 from stopreach.operators.stored_table import StoredTable
 from stopreach.plans.inputs import Inputs
 from stopreach.sources import schemas, sinks
-from stopreach.sources.scratch import new_folder, stage
+from stopreach.sources.scratch import new_folder, release, stage
 
 
 def stop_register_upsert(
@@ -45,6 +45,7 @@ def score_refresh(spark: SparkSession, data_dir: str, output: str | None = None)
     """Bring ``<output>/point_scores`` up to date after stops open, move or close, and list the points affected.
 
     The table is first made from the feed. ``<output>/scored_stops`` holds the stops that its scores are based on.
+    Points that have been added, changed or withdrawn since the last run are brought up to date too.
     """
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "register")
     scores = open_scores(spark, output)
@@ -58,19 +59,19 @@ def score_refresh(spark: SparkSession, data_dir: str, output: str | None = None)
         old_stops = from_feed
     states = from_feed.union(register.update_states(register.check_updates(inputs.updates)))
     new_stops = stage(register.latest_states(states).where("NOT removed"))
-    changed = refresh_scores(scores, old_stops, new_stops)
+    changed = refresh_scores(scores, inputs.points, old_stops, new_stops)
     basis.overwrite(new_stops)
     return changed
 
 
 def open_register(spark: SparkSession, output: str) -> StoredTable:
     """The latest state of every stop. Removed stops keep their row, so that no late update revives them."""
-    return StoredTable(spark, f"{output}/register", register.STATE_SCHEMA, register.STOP)
+    return StoredTable(spark, f"{output}/register", register.STATE_SCHEMA, register.STOP, register.STATE_ORDER)
 
 
 def merge_states(table: StoredTable, states: DataFrame) -> None:
     """Keep the later of the stored and the given state of each stop. Order and repetition do not matter."""
-    table.merge(states, lambda stored: register.latest_states(stored.unionByName(states)))
+    table.upsert(register.latest_states(states))
 
 
 def arrival_batches(updates: DataFrame, n_batches: int) -> Iterator[DataFrame]:
@@ -87,20 +88,30 @@ def arrival_batches(updates: DataFrame, n_batches: int) -> Iterator[DataFrame]:
 def open_scores(spark: SparkSession, output: str) -> StoredTable:
     """Every point with its score."""
     schema = f"{schemas.TABLES['populated_points']}, score bigint"
-    return StoredTable(spark, f"{output}/point_scores", schema, ["area_id"])
+    return StoredTable(spark, f"{output}/point_scores", schema, ["point_id"])
 
 
-def refresh_scores(table: StoredTable, old_stops: DataFrame | None, new_stops: DataFrame) -> DataFrame:
-    """Bring scores that were computed from ``old_stops`` up to ``new_stops``, and give the points that changed.
+def refresh_scores(
+    table: StoredTable, points: DataFrame, old_stops: DataFrame | None, new_stops: DataFrame
+) -> DataFrame:
+    """Make a table that was scored from ``old_stops`` hold ``points`` as scored from ``new_stops``.
 
-    Only points within reach of a position that gained or lost stops are scored again, or all if the old stops are
-    not known. They are scored afresh and not adjusted, so a refresh that is run twice changes nothing more.
+    Gives the points that had another score before. Only new and changed points are scored, and those within reach
+    of a position that gained or lost stops, or all if the old stops are not known. They are scored afresh and not
+    adjusted, so a refresh that is run twice changes nothing more.
     """
-    affected = table.read().withColumnRenamed("score", "old_score")
+    details = F.struct(*PLACE, "population")
+    stored = table.read().select("point_id", details.alias("stored"), F.col("score").alias("old_score"))
+    compared = points.join(stored, "point_id", "full").withColumn("same", details.eqNullSafe(F.col("stored")))
+    compared = stage(compared.drop("stored"))
+    affected = compared.where("area_id IS NOT NULL")
     if old_stops is not None:
         gains = new_stops.select(*PLACE, F.lit(1).alias("gain")).union(old_stops.select(*PLACE, F.lit(-1)))
         changed_places = gains.groupBy(*PLACE).agg(F.sum("gain").alias("gain")).where("gain <> 0")
-        affected = stage(join_within(affected, changed_places, REACH_M, "semi"))
-    changed = stage(score_points(affected, new_stops).where("score <> old_score").select(*affected.columns, "score"))
-    table.upsert(changed.drop("old_score"), ["area_id", "point_id"])
-    return changed.selectExpr("point_id", "area_id", "old_score", "score AS new_score")
+        near_a_change = join_within(affected.where("same"), changed_places, REACH_M, "semi")
+        affected = stage(near_a_change.unionByName(affected.where("NOT same")))
+    scored = score_points(affected, new_stops).select(*affected.columns, "score")
+    changed = stage(scored.where("NOT same OR score <> old_score"))
+    table.upsert(changed, gone=compared.where("area_id IS NULL"))
+    release(compared)
+    return changed.where("score <> old_score").selectExpr("point_id", "area_id", "old_score", "score AS new_score")

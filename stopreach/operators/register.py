@@ -75,13 +75,21 @@ def versions(states: DataFrame) -> DataFrame:
     )
 
 
-def jumps(moves: DataFrame, min_metres: float) -> DataFrame:
-    """Of different states with a position, those at least ``min_metres`` from their stop's previous one."""
-    steps = in_order(moves, STOP, STATE_ORDER).with_previous("before", "update_id", "longitude", "latitude").frame()
+def changed_steps(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Put new moves in order among known ones, and give each move that ``is_new`` or follows a new one.
+
+    The struct ``before`` is the stop's previous move. Moves may be listed any number of times.
+    """
+    marked = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    moves = marked.groupBy(*STATE_COLUMNS).agg(F.max("is_new").alias("is_new"))
+    steps = in_order(moves, STOP, STATE_ORDER).with_previous("before", *STATE_COLUMNS, "is_new").frame()
+    return steps.where("is_new OR before.is_new").withColumn("before", F.col("before").dropFields("is_new"))
+
+
+def with_step_length(steps: DataFrame) -> DataFrame:
+    """Add the ``previous_update_id`` and the ``distance_m`` from it. Both are null for a stop's first move."""
     distance = geo.haversine_m("before.longitude", "before.latitude", "longitude", "latitude")
-    return steps.select(
-        "update_id", *STOP, F.col("before.update_id").alias("previous_update_id"), distance.alias("distance_m")
-    ).where(F.col("distance_m") >= min_metres)
+    return steps.withColumns({"previous_update_id": F.col("before.update_id"), "distance_m": distance})
 
 
 def standing_on(states: DataFrame, days: Sequence[date]) -> DataFrame:

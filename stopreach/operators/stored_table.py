@@ -1,109 +1,97 @@
-"""A Parquet table that takes merges, by rewriting only the partitions that a change touches."""
+"""A Parquet table that takes upserts at the cost of the rows that they change."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopreach.operators.joins import join_lookup
-from stopreach.session import task_count
 from stopreach.sources import files
+from stopreach.sources.scratch import row_count, stage
 from stopreach.sources.tables import no_rows
 
-_BUCKET = "bucket"
+_GONE = "_gone"
 
 
 class StoredTable:
-    """Rows under ``<path>/rows``, partitioned by a hash of the ``bucket_by`` columns. One writer at a time.
+    """One row per value of ``keys``, kept as a few runs of plain Parquet under ``<path>/runs``. One writer at a time.
 
-    A merge first writes its result to ``<path>/pending`` and notes that, and only then overwrites
-    partitions. If it is stopped halfway, the next use of the table finishes it from there. Changes
-    are read more than once, so stage any that are costly to compute.
+    An upsert appends its rows as a new run, and reading takes each key's latest row: the one that is greatest in
+    ``order``, and among those the last to be stored. A new run takes in the runs before it that are at most twice
+    its size, so there are few runs, and a row is rewritten only when what it is stored with has grown by half.
+
+    A run counts once a note names it. Notes go to two files in turn, so a write that is cut short changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str]):
-        self._spark, self._path, self._schema, self._bucket_by = spark, path, schema, list(bucket_by)
-        self._n_buckets = int(files.read_text(spark, f"{path}/buckets") or 0)
-        self._finish_merge()
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()):
+        self._spark, self._path, self._schema, self._keys, self._order = spark, path, schema, list(keys), list(order)
+        self._columns = no_rows(spark, schema).columns
+        notes = [json.loads(text) for n in (0, 1) if (text := files.read_text(spark, self._note(n))).endswith("}")]
+        # Each run is the number of its folder and its count of rows, the oldest first.
+        self._version, self._runs = max(((note["version"], note["runs"]) for note in notes), default=(0, []))
 
     @property
     def exists(self) -> bool:
-        """Whether the table has been written in full at least once."""
-        return self._n_buckets > 0
-
-    def read(self) -> DataFrame:
-        """All rows, or none if the table does not exist yet."""
-        return self._scan("rows").drop(_BUCKET) if self.exists else no_rows(self._spark, self._schema)
+        """Whether anything has been written, even no rows."""
+        return bool(self._runs)
 
-    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
-        """The part of the table that holds, among others, all that matches ``rows`` in ``bucket_by``."""
-        return self._read_buckets(self._buckets_of(rows)) if self.exists else self.read()
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those whose keys occur in ``matching``. They can be read until the table next changes."""
+        if not self.exists:
+            return no_rows(self._spark, self._schema)
+        rows = self._scan(self._runs)
+        if matching is not None:
+            rows = join_lookup(rows, matching.select(self._keys).distinct(), self._keys, "semi")
+        return (self._latest(rows) if len(self._runs) > 1 else rows).where(~F.col(_GONE)).select(self._columns)
 
     def invalidate(self) -> None:
         """Mark the stored rows as out of date. The table does not exist until it is written again."""
-        files.write_text(self._spark, f"{self._path}/buckets", "")
-        self._n_buckets = 0
+        self._commit([])
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. It gets one bucket for each task that the session is sized for."""
-        self.invalidate()
-        n_buckets = task_count(self._spark)
-        self._write_partitions(self._bucketed(rows, n_buckets), "static")
-        files.write_text(self._spark, f"{self._path}/buckets", str(n_buckets))
-        self._n_buckets = n_buckets
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the changes, which are unique in ``keys``, in place of stored rows with the same keys."""
-        self.merge(changes, lambda stored: stored.join(changes, list(keys), "anti").unionByName(changes))
-
-    def replace(self, groups: DataFrame, keys: Sequence[str], rows: DataFrame) -> None:
-        """Take out all stored rows that match a row of ``groups`` in ``keys``, however many, and put in ``rows``."""
-        self.merge(groups, lambda stored: join_lookup(stored, groups, keys, "anti").unionByName(rows))
-
-    def merge(self, touched: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the buckets that the rows of ``touched`` fall in by what ``merged`` makes of their rows."""
-        if not self.exists:
-            self.overwrite(merged(self.read()))
-            return
-        buckets = self._buckets_of(touched)
-        if not buckets:
-            return
-        result = self._bucketed(merged(self._read_buckets(buckets)), self._n_buckets)
-        result.write.mode("overwrite").parquet(f"{self._path}/pending")
-        emptied = sorted(set(buckets) - set(self._buckets_of(self._scan("pending"))))
-        files.write_text(self._spark, f"{self._path}/merging", json.dumps({"emptied": emptied}))
-        self._finish_merge()
-
-    def _finish_merge(self) -> None:
-        note = files.read_text(self._spark, f"{self._path}/merging")
-        # A note that is itself cut short belongs to a merge that had not touched any partition yet.
-        if not note.endswith("}"):
+        """Replace the whole table by rows that are unique in the keys."""
+        self._commit([self._write_run(rows.select(*self._columns, F.lit(False).alias(_GONE)))])
+
+    def upsert(self, changes: DataFrame, gone: DataFrame | None = None) -> None:
+        """Store the changes, and take out the keys in ``gone``. No key occurs twice among both."""
+        new = changes.select(*self._columns, F.lit(False).alias(_GONE))
+        if gone is not None:
+            new = new.unionByName(gone.select(*self._keys, F.lit(True).alias(_GONE)), allowMissingColumns=True)
+        new, kept = stage(new), list(self._runs)
+        n_rows = row_count(new)
+        if not n_rows:
             return
-        pending = self._scan("pending")
-        self._write_partitions(pending, "dynamic")
-        # A dynamic overwrite leaves alone the partitions for which it has no rows.
-        for bucket in json.loads(note)["emptied"]:
-            pending.drop(_BUCKET).limit(0).write.mode("overwrite").parquet(f"{self._path}/rows/{_BUCKET}={bucket}")
-        files.write_text(self._spark, f"{self._path}/merging", "")
-
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(n_buckets)).cast("int").alias(_BUCKET)
-
-    def _bucketed(self, rows: DataFrame, n_buckets: int) -> DataFrame:
-        """Rebalancing gathers each bucket in few files, yet splits a hot bucket over many tasks."""
-        return rows.select("*", self._bucket(n_buckets)).hint("rebalance", _BUCKET)
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        """The different buckets that the rows fall in, so at most as many numbers as the table has buckets."""
-        return rows.select(self._bucket(self._n_buckets)).agg(F.collect_set(_BUCKET)).first()[0]
-
-    def _read_buckets(self, buckets: list[int]) -> DataFrame:
-        return self._scan("rows").where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, {_BUCKET} int").parquet(f"{self._path}/{folder}")
-
-    def _write_partitions(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(_BUCKET).parquet(f"{self._path}/rows")
+        while kept and kept[-1][1] <= 2 * n_rows:
+            n_rows += kept.pop()[1]
+        if taken_in := self._runs[len(kept) :]:
+            new = self._latest(self._scan(taken_in).unionByName(new.withColumn("_run", F.lit(len(taken_in)))))
+        self._commit([*kept, self._write_run(new if kept else new.where(~F.col(_GONE)))])
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in self._columns if name not in self._keys + self._order]
+        latest = rows.groupBy(self._keys).agg(F.max(F.struct(*self._order, "_run", _GONE, *others)).alias("_latest"))
+        return latest.select(*self._keys, "_latest.*").select(*self._columns, _GONE)
+
+    def _scan(self, runs: list) -> DataFrame:
+        scans = (self._read_run(folder).withColumn("_run", F.lit(place)) for place, (folder, _) in enumerate(runs))
+        return reduce(DataFrame.union, scans)
+
+    def _read_run(self, folder: int) -> DataFrame:
+        return self._spark.read.schema(f"{self._schema}, {_GONE} boolean").parquet(f"{self._path}/runs/{folder}")
+
+    def _write_run(self, rows: DataFrame) -> tuple[int, int]:
+        """Write to the first folder that holds no current run."""
+        folder = next(number for number in count() if number not in dict(self._runs))
+        rows.write.mode("overwrite").parquet(f"{self._path}/runs/{folder}")
+        return folder, self._read_run(folder).count()
+
+    def _commit(self, runs: list) -> None:
+        version = self._version + 1
+        files.write_text(self._spark, self._note(version), json.dumps({"version": version, "runs": runs}))
+        self._version, self._runs = version, runs
+
+    def _note(self, version: int) -> str:
+        return f"{self._path}/note-{version % 2}.json"

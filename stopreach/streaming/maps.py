@@ -1,6 +1,7 @@
 """Follow the stream of published map files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopreach.operators import images, raster
 from stopreach.operators.joins import join_lookup
@@ -8,7 +9,7 @@ from stopreach.operators.stored_table import StoredTable
 from stopreach.plans.inputs import Inputs
 from stopreach.sources import schemas, sinks
 from stopreach.sources.scratch import new_folder, stage
-from stopreach.sources.tables import stream_table
+from stopreach.sources.tables import read_batches, stream_table
 from stopreach.streaming.runner import run_stream
 
 _POINT_COLUMNS = ("area_id", "grid_row", "grid_col", "image_id", "population", "longitude", "latitude")
@@ -17,27 +18,38 @@ _POINT_COLUMNS = ("area_id", "grid_row", "grid_col", "image_id", "population", "
 def stream_image_points(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the points of each area's newest readable map in ``<output>/current_points`` as map files arrive.
+    """Keep the points of each area's newest readable map as map files arrive.
 
-    ``<output>/current_maps`` says which map that is, also where it gives no points, so that an older
-    edition arriving late changes nothing. Files that cannot be read are listed in ``<output>/unreadable``.
+    A map that is the newest so far has its points appended to ``<output>/map_points``. Its area's row in
+    ``<output>/current_maps`` is then switched to it, also where it gives no points, so no area ever mixes editions
+    and an older one arriving late changes nothing. Files that cannot be read are listed in ``<output>/unreadable``.
     """
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "stream")
-    legend, areas = inputs.legend, inputs.areas
-    current_maps = StoredTable(spark, f"{output}/current_maps", schemas.EDITIONS, ["area_id"])
-    current_points = StoredTable(spark, f"{output}/current_points", schemas.MAP_POINTS, ["area_id"])
+    legend, areas, current_maps = inputs.legend, inputs.areas, _open_current_maps(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tiles = images.decode_images(batch)
-        sinks.append_batch(images.unreadable_files(tiles), f"{output}/unreadable", batch_id)
-        known = current_maps.read_buckets_of(batch)
-        arrived = images.readable_files(tiles).select(*known.columns)
+        checked = images.check_files(batch)
+        sinks.append_batch(images.unreadable_files(checked), f"{output}/unreadable", batch_id)
+        known = current_maps.read(matching=checked).drop("batch")
+        arrived = images.readable_files(checked).select(*known.columns)
         # A map that is already current wins again, so a batch that was cut short is redone in full.
         winners = stage(images.newest_editions(known.union(arrived)).join(arrived, "image_id", "semi"))
-        new_maps = images.classify_images(join_lookup(tiles, winners, ["image_id"], "semi"), legend)
-        current_points.replace(winners, ["area_id"], raster.to_points(new_maps, areas))
-        current_maps.upsert(winners, ["area_id"])
+        new_maps = images.as_rasters(images.decode_chosen(batch, winners, legend))
+        sinks.append_batch(raster.to_points(new_maps, areas), f"{output}/map_points", batch_id)
+        current_maps.upsert(winners.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
     arriving = stream_table(spark, data_dir, "map_images", spread_by="image_id")
-    run_stream(arriving, handle, f"{output}/checkpoints/current_points", every)
-    return current_points.read().select(*_POINT_COLUMNS)
+    run_stream(arriving, handle, f"{output}/checkpoints/map_points", every)
+    return current_points(spark, output)
+
+
+def current_points(spark: SparkSession, output: str) -> DataFrame:
+    """The points of the current maps, as ``stream_image_points`` has stored them in ``output``."""
+    points = read_batches(spark, f"{output}/map_points", f"{schemas.MAP_POINTS}, batch bigint")
+    stored_as = ["image_id", "batch"]
+    current = _open_current_maps(spark, output).read().select(stored_as)
+    return join_lookup(points, current, stored_as, "semi").select(*_POINT_COLUMNS)
+
+
+def _open_current_maps(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/current_maps", f"{schemas.EDITIONS}, batch bigint", ["area_id"])

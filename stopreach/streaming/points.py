@@ -40,12 +40,12 @@ def stream_population_surface(
 ) -> DataFrame:
     """Keep the points and people per map cell up to date in ``<output>/population_surface`` as points arrive."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "stream")
-    table = StoredTable(spark, f"{output}/population_surface", _SURFACE, ["area_id"])
+    table = StoredTable(spark, f"{output}/population_surface", _SURFACE, grid.MAP_CELL)
     arriving = usable_points(stream_table(spark, data_dir, "populated_points"))
     cells = (
         within_map(join_stream_lookup(arriving, inputs.areas.select("area_id", *BOX), ["area_id"]))
         .groupBy(*grid.MAP_CELL)
         .agg(F.count("*").alias("n_points"), F.sum("population").alias("population"))
     )
-    run_stream(cells, lambda batch, _: table.upsert(batch, grid.MAP_CELL), f"{output}/checkpoints/surface", every)
+    run_stream(cells, lambda batch, _: table.upsert(batch), f"{output}/checkpoints/surface", every)
     return table.read()

@@ -1,21 +1,23 @@
 """Follow the stream of stop updates. No update is ever dropped for being late, so there is no watermark."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopreach.jobs.register import merge_states, open_register
 from stopreach.operators import register
 from stopreach.operators.joins import join_lookup
 from stopreach.operators.stored_table import StoredTable
-from stopreach.sources import sinks
 from stopreach.sources.scratch import new_folder, stage
-from stopreach.sources.tables import read_batches, stream_table
+from stopreach.sources.tables import stream_table
 from stopreach.streaming.runner import run_stream
 
 LATE_AFTER_SECONDS = 3600
 
 _COUNTS = "area_id bigint, change_date date, n_updates bigint, n_removed bigint, n_late bigint"
 _JUMPS = "update_id bigint, area_id bigint, stop_code string, previous_update_id bigint, distance_m double"
+_STEPS = f"{register.STATE_SCHEMA}, before struct<{register.STATE_SCHEMA}>, period int"
+# Stored moves are partitioned by the period of this many seconds, thirty days, in which they took effect.
+_PERIOD_SECONDS = 30 * 86400
 
 
 def stream_stop_register(
@@ -34,7 +36,7 @@ def stream_update_counts(
 ) -> DataFrame:
     """Count updates, closures and late messages per area and UTC day, each once, in ``<output>/update_counts``."""
     output = output or new_folder(spark, "stream")
-    table = StoredTable(spark, f"{output}/update_counts", _COUNTS, ["change_date"])
+    table = StoredTable(spark, f"{output}/update_counts", _COUNTS, ["area_id", "change_date"])
     counts = (
         stream_table(spark, data_dir, "stop_updates")
         .where("changed_at IS NOT NULL")
@@ -53,8 +55,7 @@ def stream_update_counts(
             F.count_if("late").alias("n_late"),
         )
     )
-    keys = ["area_id", "change_date"]
-    run_stream(counts, lambda batch, _: table.upsert(batch, keys), f"{output}/checkpoints/update_counts", every)
+    run_stream(counts, lambda batch, _: table.upsert(batch), f"{output}/checkpoints/update_counts", every)
     return table.read()
 
 
@@ -63,26 +64,47 @@ def stream_stop_jumps(
 ) -> DataFrame:
     """Keep the updates that move a stop by a kilometre or more, likely errors, in ``<output>/jumps``.
 
-    A late update can fall between any two earlier ones, so all moves are kept. They are appended to
-    ``<output>/moves`` and not held in the stream's state, where one busy stop would grow without bound
-    in one task. A batch works out each stop's jumps afresh from its earliest new move on.
+    A late update can fall between any two earlier ones, so all moves are appended to ``<output>/moves``, each with
+    the one before it. In the stream's state, one busy stop would grow without bound in one task. An update that
+    comes in order needs only its stop's row in ``<output>/last_moves``. Only late ones read any history, and then
+    from their own time on.
     """
     output = output or new_folder(spark, "stream")
-    jumps = StoredTable(spark, f"{output}/jumps", _JUMPS, register.STOP)
+    jumps = StoredTable(spark, f"{output}/jumps", _JUMPS, ["update_id"])
+    last_moves = StoredTable(spark, f"{output}/last_moves", register.STATE_SCHEMA, register.STOP, register.STATE_ORDER)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, f"{output}/moves", batch_id)
-        earliest = batch.groupBy(*register.STOP).agg(F.min("changed_at").alias("since"))
-        moves = join_lookup(read_batches(spark, f"{output}/moves", register.STATE_SCHEMA), earliest, register.STOP)
-        affected = stage(moves.where("changed_at >= since").drop("since").distinct())
-        last_before = register.latest_states(moves.where("changed_at < since"))
-        jumps.replace(affected, ["update_id"], register.jumps(affected.unionByName(last_before), min_metres))
+    def handle(batch: DataFrame, _: int) -> None:
+        last = stage(last_moves.read(matching=batch))
+        known = last.unionByName(_moves_around_late_ones(batch, last, f"{output}/moves"))
+        steps = stage(register.changed_steps(known, batch))
+        # A step that is appended twice, or that a later move has split, does no harm: only its two moves are used.
+        stored = steps.withColumn("period", _period("changed_at")).hint("rebalance", "period")
+        stored.drop("is_new").write.mode("append").partitionBy("period").parquet(f"{output}/moves")
+        measured, far = register.with_step_length(steps), F.col("distance_m") >= min_metres
+        jumps.upsert(measured.where(far), gone=measured.where(~far & ~F.col("is_new")))
+        last_moves.upsert(register.latest_states(batch))
 
     arriving = _arriving_states(spark, data_dir).where("NOT removed")
     run_stream(arriving, handle, f"{output}/checkpoints/jumps", every)
     return jumps.read()
 
 
+def _moves_around_late_ones(batch: DataFrame, last_moves: DataFrame, history: str) -> DataFrame:
+    """For each stop with a new move that is not after its last one, the stored moves from just before that on."""
+    earliest = batch.groupBy(*register.STOP).agg(F.min("changed_at").alias("since"))
+    late = earliest.join(last_moves, list(register.STOP)).where("since <= changed_at").select(*register.STOP, "since")
+    first_period = late.agg(F.min(_period("since"))).first()[0]
+    if first_period is None:
+        return last_moves.limit(0)
+    recent = batch.sparkSession.read.schema(_STEPS).parquet(history).where(F.col("period") >= first_period)
+    steps = join_lookup(recent, late, register.STOP).where("changed_at >= since")
+    return steps.select(F.inline(F.array_compact(F.array(F.struct(*register.STATE_COLUMNS), "before"))))
+
+
+def _period(moment: str) -> Column:
+    return F.floor(F.unix_seconds(moment) / _PERIOD_SECONDS).cast("int")
+
+
 def _arriving_states(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = stream_table(spark, data_dir, "stop_updates", spread_by="update_id")
     return register.update_states(register.check_updates(updates))

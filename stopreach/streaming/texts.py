@@ -16,5 +16,5 @@ def stream_word_count(
     output = output or new_folder(spark, "stream")
     table = StoredTable(spark, f"{output}/running_word_counts", "word string, occurrences bigint", ["word"])
     counts = count_words(stream_table(spark, data_dir, "documents", spread_by="doc_id"))
-    run_stream(counts, lambda batch, _: table.upsert(batch, ["word"]), f"{output}/checkpoints/word_counts", every)
+    run_stream(counts, lambda batch, _: table.upsert(batch), f"{output}/checkpoints/word_counts", every)
     return table.read()

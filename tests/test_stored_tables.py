@@ -1,14 +1,18 @@
 """Tables that jobs keep between runs: merges, repeats and recovery."""
 
+import random
+from pathlib import Path
+
 import pytest
 
 from stopreach.jobs import intake, maps, register
 from stopreach.operators.scoring import score_points
 from stopreach.operators.stored_table import StoredTable
 from stopreach.plans.inputs import Inputs
+from stopreach.sources import files
 from tests.support.brute_force import defined_rows
 from tests.support.builders import add_file, day, entries, feed_line, read_rows, write_tables
-from tests.support.compare import assert_as_defined, assert_rows
+from tests.support.compare import assert_as_defined, assert_rows, rows_added, stored_files
 
 _SCHEMA = "key bigint, value string"
 
@@ -24,27 +28,38 @@ def table(spark, tmp_path) -> StoredTable:
     return stored
 
 
-def test_an_upsert_rewrites_only_the_bucket_it_touches(spark, tmp_path, table):
-    before = set(tmp_path.glob("rows/*/*.parquet"))
-    table.upsert(spark.sql("SELECT 3L AS key, 'new' AS value"), ["key"])
+def _new(spark, *bounds: int):
+    return spark.range(*bounds).selectExpr("id AS key", "'new' AS value")
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path, table):
+    before = stored_files(tmp_path)
+    table.upsert(_new(spark, 3, 4))
     assert_rows(table.read(), [(key, "new" if key == 3 else "old") for key in range(20)])
-    assert len(before) > 1 == len(before - set(tmp_path.glob("rows/*/*.parquet")))
+    assert_rows(table.read(matching=_new(spark, 3, 5)), [(3, "new"), (4, "old")])
+    assert rows_added(tmp_path, before) == 1
 
 
-def test_buckets_can_be_emptied(spark, table):
-    table.replace(spark.range(1, 20).toDF("key"), ["key"], spark.createDataFrame([], _SCHEMA))
-    assert_rows(table.read(), [(0, "old")])
+def test_runs_stay_few_and_keys_stay_gone(spark, tmp_path, table):
+    expected, chance = dict.fromkeys(range(20), "old"), random.Random(4)
+    for turn in range(12):
+        changed, gone = chance.sample(range(25), 2)
+        table.upsert(spark.sql(f"SELECT {changed}L AS key, '{turn}' AS value"), gone=_new(spark, gone, gone + 1))
+        expected = {key: value for key, value in {**expected, changed: str(turn)}.items() if key != gone}
+        assert_rows(_open(spark, tmp_path).read(), expected.items())
+    assert len(list(tmp_path.glob("runs/*"))) <= 4
 
 
-def test_a_merge_that_is_stopped_while_it_overwrites_is_finished_later(spark, tmp_path, table, monkeypatch):
-    def damage_and_stop(*_):
-        for file in tmp_path.glob("rows/*/*.parquet"):
-            file.write_bytes(b"")
+def test_an_upsert_that_is_stopped_while_it_writes_its_note_changes_nothing(spark, tmp_path, table, monkeypatch):
+    def write_half_and_stop(_, path, text):
+        Path(path).write_text(text[: len(text) // 2])
         raise OSError("stopped for the test")
 
-    monkeypatch.setattr(table, "_write_partitions", damage_and_stop)
-    with pytest.raises(OSError, match="stopped for the test"):
-        table.upsert(spark.range(10, 60).selectExpr("id AS key", "'new' AS value"), ["key"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
+        patch.setattr(files, "write_text", write_half_and_stop)
+        table.upsert(_new(spark, 10, 60))
+    assert_rows(_open(spark, tmp_path).read(), [(key, "old") for key in range(20)])
+    _open(spark, tmp_path).upsert(_new(spark, 10, 60))
     assert_rows(_open(spark, tmp_path).read(), [(key, "old" if key < 10 else "new") for key in range(60)])
 
 
@@ -76,9 +91,9 @@ def test_the_register_is_the_same_after_other_batches_and_a_repeat(spark, data_d
 
 def test_refreshed_scores_equal_a_full_recomputation_and_then_stay(spark, data_dir, tmp_path):
     assert register.score_refresh(spark, data_dir, str(tmp_path)).count() > 0
-    stored_files = set(tmp_path.glob("point_scores/rows/*/*.parquet"))
+    before = stored_files(tmp_path / "point_scores")
     assert register.score_refresh(spark, data_dir, str(tmp_path)).count() == 0
-    assert set(tmp_path.glob("point_scores/rows/*/*.parquet")) == stored_files
+    assert stored_files(tmp_path / "point_scores") == before != {}
 
     stops = spark.createDataFrame(defined_rows("stop_register_upsert", data_dir))
     expected = score_points(Inputs(spark, data_dir).points, stops).select("point_id", "score").collect()
@@ -96,11 +111,25 @@ def test_a_later_refresh_notices_a_stop_that_returns_to_its_first_position(spark
     )
     assert_rows(register.score_refresh(spark, data_dir, str(output)), [(7, 1, 10, 0)])
     if cut_short:
-        (output / "scored_stops" / "buckets").unlink()
+        _open(spark, output / "scored_stops").invalidate()
     add_file(data_dir, "stop_updates", [(2, 1, "a", False, day(2), day(2), entries(0.0, 0.0))])
     assert_rows(register.score_refresh(spark, data_dir, str(output)), [(7, 1, 0, 10)])
 
 
+def test_a_later_refresh_follows_points_that_are_added_changed_or_withdrawn(spark, tmp_path):
+    feed, output = [(1, 1, day(-1), feed_line(0.0, 0.0, "a"))], tmp_path / "output"
+    steady = [(100 + n, 1, 10, 0.0, 0.0) for n in range(50)]
+    first = [(1, 1, 1, 0.0, 0.0), (2, 1, 1, 0.0, 0.0), (3, 1, 1, 0.0, 0.0), (4, 1, 1, 0.0, 0.0)]
+    later = [(1, 1, 2, 0.0, 0.0), (2, 1, 1, 0.0, 0.0001), (3, 1, None, 0.0, 0.0), (5, 1, 1, 0.0, 0.005)]
+    register.score_refresh(spark, write_tables(tmp_path / "a", populated_points=steady + first, stop_feed=feed), output)
+    before = stored_files(output / "point_scores")
+    data_dir = write_tables(tmp_path / "b", populated_points=steady + later, stop_feed=feed)
+    assert_rows(register.score_refresh(spark, data_dir, output), [(1, 1, 10, 5)])
+    expected = [(*later[0], 5), (*later[1], 10), (*later[3], 5), *[(*point, 1) for point in steady]]
+    assert_rows(register.open_scores(spark, output).read(), expected)
+    assert rows_added(output / "point_scores", before) == 5
+
+
 def test_snapshots_are_stamped_and_never_replace_each_other(spark, tmp_path):
     for score in (1, 2):
         cell = f"SELECT 1L AS area_id, 0 AS map_row, 1 AS map_col, 1 AS height, 2 AS width, {score}L AS score"

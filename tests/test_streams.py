@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from stopreach.streaming import maps, points, runner, stop_updates, texts
 from tests.support import brute_force
 from tests.support.builders import COLUMNS, add_file, day, density_map, entries, read_rows, write_tables
-from tests.support.compare import assert_as_defined, assert_rows
+from tests.support.compare import assert_as_defined, assert_rows, rows_added, stored_files
 
 
 def _run_in_pieces(spark, data_dir, tmp_path, module, name, table):
@@ -78,3 +78,50 @@ def test_a_late_update_between_two_others_takes_their_jump_back(spark, tmp_path)
     # A new last move is measured from a stored one, and a later batch leaves its jump alone.
     assert_rows(jumps_after((4, 4, 0.03)), [(4,)])
     assert_rows(jumps_after((5, 5, 0.031)), [(4,)])
+
+
+def _move(number: int, code: str, when: float, north: float) -> tuple:
+    return number, 1, code, False, day(when), day(when), entries(0.0, north)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row", "n_written"),
+    [
+        (points.stream_population_surface, "populated_points", lambda n: (n, 1, 5, 1 + n / 200, 3.5), 1),
+        (texts.stream_word_count, "documents", lambda n: (n, f"the word{n}"), 2),
+        (stop_updates.stream_stop_register, "stop_updates", lambda n: _move(n, f"stop {n}", 1, 0.0), 1),
+        (stop_updates.stream_stop_jumps, "stop_updates", lambda n: _move(n, f"stop {n % 9}", n, n / 10), 3),
+    ],
+)
+def test_one_more_row_writes_only_what_it_changes(spark, tmp_path, job, table, row, n_written):
+    area, output = (1, None, 1.0, 2.0, 3.0, 4.0, 10, None), tmp_path / "output"
+    data_dir = write_tables(tmp_path / "data", study_areas=[area], **{table: list(map(row, range(100)))})
+    n_before, before = job(spark, data_dir, str(output)).count(), stored_files(output)
+    add_file(data_dir, table, [row(100)])
+    assert job(spark, data_dir, str(output)).count() == n_before + 1
+    assert rows_added(output, before) == n_written
+
+
+def test_a_new_map_leaves_the_stored_points_of_others_alone(spark, tmp_path):
+    areas, output = [(area, None, 1.0, 2.0, 3.0, 4.0, 100, None) for area in range(9)], tmp_path / "output"
+    first = [(area, area, "map.png", day(1), density_map([[5] * 10])) for area in range(9)]
+    data_dir = write_tables(tmp_path / "data", study_areas=areas, map_images=first)
+    assert maps.stream_image_points(spark, data_dir, str(output)).count() == 90
+    before = stored_files(output)
+    add_file(data_dir, "map_images", [(99, 1, "map.png", day(2), density_map([[5, 5]]))])
+    assert maps.stream_image_points(spark, data_dir, str(output)).count() == 82
+    assert rows_added(output, before) == 3
+
+
+def test_only_late_updates_read_history_and_only_back_to_their_own_time(spark, tmp_path):
+    output = tmp_path / "output"
+    history = [_move(1, "a", 1, 0.0), _move(2, "a", 2, 0.1), _move(3, "a", 150, 0.1)]
+    data_dir = write_tables(tmp_path / "data", stop_updates=history)
+    stop_updates.stream_stop_jumps(spark, data_dir, str(output))
+    # Damage made up for the test, which fails any read of the oldest moves.
+    for file in min(output.glob("moves/period=*")).glob("*.parquet"):
+        file.write_bytes(b"not Parquet")
+    for move in (_move(4, "a", 151, 0.2), _move(5, "a", 140, 0.3)):
+        add_file(data_dir, "stop_updates", [move])
+        jumps = stop_updates.stream_stop_jumps(spark, data_dir, str(output))
+    assert_rows(jumps.select("previous_update_id", "update_id"), [(1, 2), (2, 5), (5, 3), (3, 4)])
