@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stopreach.functions.bands import BANDS
 from stopreach.functions.grid import OWN_CELL, ScoringGrid
 from stopreach.jobs import options
-from stopreach.jobs.points import sheet_population_points
+from stopreach.operators import images, raster
 from stopreach.operators.feed import parse_stops
+from stopreach.operators.joins import join_lookup
 from stopreach.operators.points import usable_points
 from stopreach.operators.scoring import gridless_scores, pooled_scores
+from stopreach.operators.sheets import classify_sheets
 from stopreach.plans.inputs import Inputs
 from stopreach.session import open_session
 from stopreach.sources import deliveries, schemas, sinks
@@ -74,10 +76,16 @@ def access_score_gridless(spark: SparkSession, data_dir: str, output: str | None
 
 
 def sheet_access_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score the people on the scanned sheets, for areas that have no map file, into ``<output>/sheet_scores``."""
+    """Score the people on the scanned sheets, for areas that have no readable map, into ``<output>/sheet_scores``.
+
+    A point without a stop in its cell scores 0.
+    """
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "scores")
-    points = usable_points(sheet_population_points(spark, data_dir, output))
-    return sinks.write_table(pooled_scores(points, inputs.stops, inputs.areas), f"{output}/sheet_scores")
+    mapped = images.readable_files(images.check_files(inputs.map_files)).select("area_id").distinct()
+    sheets = classify_sheets(join_lookup(inputs.readings, mapped, ["area_id"], "anti"), inputs.legend)
+    points = usable_points(raster.to_points(sheets, inputs.areas))
+    scores = pooled_scores(points, inputs.stops, inputs.areas, keep_unserved=True)
+    return sinks.write_table(scores, f"{output}/sheet_scores")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
