@@ -7,9 +7,10 @@ from stopreach.functions import geo
 from stopreach.functions.arithmetic import sum_where, weighted_mean
 from stopreach.functions.bands import REACH_M, WALK_M
 from stopreach.operators.components import link_stops
+from stopreach.operators.cover import lean_cover
 from stopreach.operators.joins import join_lookup
 from stopreach.operators.nearest import nearest, nearest_other
-from stopreach.operators.points import PLACE
+from stopreach.operators.points import PLACE, people_by_reach
 from stopreach.operators.proximity import PER_POINT, pairs_per_point
 from stopreach.operators.register import STOP
 from stopreach.sources.scratch import stage
@@ -50,6 +51,19 @@ def stop_closure_impact(points: DataFrame, stops: DataFrame) -> DataFrame:
     return codes.join(people, list(STOP), "left").fillna(0, ["served_population", "stranded_population"])
 
 
+def stop_consolidation(points: DataFrame, stops: DataFrame) -> DataFrame:
+    """Whether each stop is ``kept`` in a ``lean_cover`` of the people, and its ``sole_population``.
+
+    Of several stops at one position, only the one with the lowest id can be kept.
+    """
+    stops = stage(stops.select("record_id", *PLACE))
+    places = stops.groupBy(*PLACE).agg(F.min("record_id").alias("record_id"))
+    kept = lean_cover(people_by_reach(points, places, "record_id")).withColumnRenamed("member", "record_id")
+    return stops.join(kept, "record_id", "left").selectExpr(
+        "record_id", "area_id", "sole_population IS NOT NULL AS kept", "coalesce(sole_population, 0) AS sole_population"
+    )
+
+
 def stop_spacing(stops: DataFrame) -> DataFrame:
     """Each stop that has a code, with the nearest stop of another code and its distance."""
     neighbours = nearest_other(stage(_with_code(stops)), "stop_code")

@@ -18,6 +18,12 @@ def stop_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.stop_closure_impact(inputs.points, inputs.stops)
 
 
+def stop_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A few stops to keep, so that all others can close together and nobody loses a stop within a kilometre."""
+    inputs = Inputs(spark, data_dir)
+    return network.stop_consolidation(inputs.points, inputs.stops)
+
+
 def stop_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop's nearest stop with another code, which shows up double listings and isolated stops."""
     return network.stop_spacing(Inputs(spark, data_dir).stops)

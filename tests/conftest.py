@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stopreach.models import hubs
-from stopreach.operators import blocks, components, images, joins, ordered, pictures, skew, wavefront
+from stopreach.operators import blocks, components, cover, images, joins, ordered, pictures, skew, wavefront
 from tests.support import awkward
 from tests.support.builders import read_rows, write_tables
 
@@ -61,13 +61,14 @@ def data_dir(request, tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Lower the size limits, so that small tables take the paths that are meant for very large ones."""
-    monkeypatch.setattr(joins, "BROADCAST_VALUES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 1)
     monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 2)
     monkeypatch.setattr(blocks, "MAX_SHORTLIST", 40)
     monkeypatch.setattr(blocks, "MAX_CELLS", 100)
     monkeypatch.setattr(components, "MAX_TASK_EDGES", 10)
     monkeypatch.setattr(components, "TILE_CELLS", 8)
+    monkeypatch.setattr(cover, "MAX_TASK_OFFERS", 500)
     monkeypatch.setattr(wavefront, "TILE_CELLS", 8)
     monkeypatch.setattr(images, "MAX_HELD_PIXELS", 10)
     monkeypatch.setattr(hubs, "SUMMARY_CELLS", 32)
