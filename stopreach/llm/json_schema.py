@@ -65,7 +65,7 @@ def check_schema(schema: Mapping | bool) -> None:
 
 
 def violations(value: object, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
-    """Each place and keyword at which a parsed value breaks the schema. ``...`` stands for a value that is not known."""
+    """Each place and keyword at which a parsed value breaks the schema. ``...`` stands for an unknown value."""
     if schema is False:
         yield f"{path}: not allowed"
     if isinstance(schema, bool) or value is ...:

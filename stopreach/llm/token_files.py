@@ -1,7 +1,7 @@
 """Write documents as one stream of token ids, cut into files with Elias-Fano coded document boundaries.
 
-A folder holds ``files/*.tokens`` and the Parquet table ``manifest``, which lists each ``file`` with its ``n_documents``,
-its ``n_tokens`` and its ``first_token`` in the stream. The manifest is written last, and only the files in it count.
+A folder holds ``files/*.tokens`` and the Parquet table ``manifest``, which lists each ``file`` with its
+``n_documents``, ``n_tokens`` and ``first_token`` in the stream. It is written last, and only the files in it count.
 
 A file is little-endian, and consists of:
 

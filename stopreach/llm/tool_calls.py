@@ -99,7 +99,8 @@ def _linked(events: DataFrame) -> DataFrame:
         F.count(_if_kind("call", place)).alias("n_calls"),
     )
     results = events.where("kind = 'result'").groupBy(call_id)
-    results = results.agg(F.min(F.struct(place.alias("place"), "body")).alias("result"), F.count("*").alias("n_results"))
+    first_result = F.min(F.struct(place.alias("place"), "body")).alias("result")
+    results = results.agg(first_result, F.count("*").alias("n_results"))
     linked = calls.join(results.hint("shuffle_hash"), call_id, "full")
 
     problems = {

@@ -39,7 +39,7 @@ def test_neighbouring_windows_mostly_share_their_anchor():
     assert changes(window_anchors(Words.of(pa.array([prose(1, 5000)])).hashes(), 13)).mean() < 1 / 3
 
 
-@pytest.mark.parametrize(("window", "letters"), [(2, "abcdefghijklmnopqrstuvwxyzäöü"), (13, "ab"), (50, "a" * 30 + "b")])
+@pytest.mark.parametrize(("window", "letters"), [(2, "abcdefghijklmnopqrstuvwxyzäö"), (13, "ab"), (50, "a" * 30 + "b")])
 def test_cuts_equal_brute_force_on_texts_full_of_runs_and_chance_repeats(spark, small_chunks, window, letters):
     chance = random.Random(window)
     texts = [chance.choices(letters, k=chance.randrange(150)) for _ in range(120)]

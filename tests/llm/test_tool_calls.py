@@ -52,7 +52,7 @@ def test_each_fault_is_named_and_stays_in_its_conversation(spark):
         ([called, _result("a"), _result("a", "again")], ["repeated_result a"]),
         ([called, _result("a"), called], ["repeated_call_id a"]),
         ([("assistant", _call("a", "fly")), _result("a")], ["unknown_tool a"]),
-        ([("assistant", _call("a", "weather", days=9, city="x")), _result("a")], ["invalid_arguments a $.days: maximum"]),
+        ([("assistant", _call("a", name=7)), _result("a")], ["invalid_arguments a $.name: type"]),
         ([("assistant", uses_b), ("assistant", _call("b")), _result("a"), _result("b")], ["use_before_call b"]),
         (
             [("assistant", uses_b + _call("b", name={"$result": "a"})), _result("a"), _result("b")],
