@@ -1,17 +1,21 @@
 """Turn texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import os
 from array import array
 from functools import cached_property
-from itertools import chain
+from itertools import accumulate, pairwise
 from pathlib import Path
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # The most words whose ids a Python worker remembers, which takes about 150 MB, and the longest such word.
 CACHED_WORDS = 1_000_000
 _CACHED_WORD_BYTES = 32
 
-_WORDS_PER_CALL = 2000
+# New words are encoded this many to a text, with a rare character between them whose id shows where each ends.
+_WORDS_PER_TEXT = 200
+_DIVIDER = b" \x01 "
 
 
 class TextEncoder:
@@ -30,6 +34,8 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and further threads would only spin.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -38,25 +44,44 @@ class TextEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text and the end id after them, as unsigned integers of ``id_bytes``."""
         end = self._packed([self.end_id])
-        return [ids + end for ids in (self._encode_words(texts) if self.by_word else self._encode_whole(texts))]
+        return [ids + end for ids in (self._encode_by_word(texts) if self.by_word else map(self._encode_whole, texts))]
 
-    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        return [self._packed(each.ids) for each in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+    def _encode_whole(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return self._packed(encoding.ids)
 
-    def _encode_words(self, texts: list[bytes]) -> list[bytes]:
+    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
         """The words that come first stay in the cache. They include all common ones."""
-        ids_of, has_room = self._ids_of, len(self._ids_of) < CACHED_WORDS
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(ids_of))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            ids_of.update(zip(some, self._encode_whole(some)))
-        encoded = [b"".join(map(ids_of.__getitem__, words)) for words in split]
-        for word in new:
-            if not has_room or len(word) > _CACHED_WORD_BYTES:
-                del ids_of[word]
-        return encoded
+        found, lengths, missing = [], [], []
+        for text in texts:
+            words = text.split()
+            known = list(map(self._ids_of.get, words))
+            missing += [(len(found) + place, words[place]) for place, ids in enumerate(known) if ids is None]
+            found += known
+            lengths.append(len(words))
+        new = self._encode_words(list({word for _, word in missing}))
+        for place, word in missing:
+            found[place] = new[word]
+        if len(self._ids_of) < CACHED_WORDS:
+            self._ids_of.update(entry for entry in new.items() if len(entry[0]) <= _CACHED_WORD_BYTES)
+        return [b"".join(found[first:stop]) for first, stop in pairwise(accumulate(lengths, initial=0))]
+
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """One call for many words is much cheaper than one for each, which is left for words that hold the divider."""
+        divider, ids_of = self._encode_whole(_DIVIDER), {}
+        for first in range(0, len(words), _WORDS_PER_TEXT):
+            some = words[first : first + _WORDS_PER_TEXT]
+            ids = self._encode_whole(_DIVIDER.join([*some, b""]))
+            stops = self._places_of(divider, ids)
+            pieces = [ids[start + self.id_bytes : stop] for start, stop in pairwise([-self.id_bytes, *stops])]
+            ids_of.update(zip(some, pieces if len(pieces) == len(some) else map(self._encode_whole, some)))
+        return ids_of
+
+    def _places_of(self, one_id: bytes, ids: bytes) -> list[int]:
+        if len(one_id) != self.id_bytes:
+            return []
+        one_id, ids = (np.frombuffer(packed, f"u{self.id_bytes}") for packed in (one_id, ids))
+        return (self.id_bytes * np.flatnonzero(ids == one_id)).tolist()
 
     def _packed(self, ids: list[int]) -> bytes:
         return array("H" if self.id_bytes == 2 else "I", ids).tobytes()
