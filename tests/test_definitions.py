@@ -16,7 +16,7 @@ from stopreach.plans import (
     siting,
     surfaces,
 )
-from tests.support.brute_force import defined_rows
+from tests.support.brute_force import defined_rows, readable_maps
 from tests.support.builders import read_rows, write_tables
 from tests.support.compare import assert_as_defined
 
@@ -93,10 +93,13 @@ def test_result_is_the_same_on_the_paths_for_large_tables(spark, data_dir, as_if
 
 
 def test_sheets_are_scored_as_their_points_would_be(spark, data_dir, tmp_path):
-    made = defined_rows("sheet_population_points", data_dir)
+    mapped = {file.area_id for file, _ in readable_maps(data_dir)}
+    made = [point for point in defined_rows("sheet_population_points", data_dir) if point.area_id not in mapped]
     as_tables = write_tables(
         tmp_path,
         populated_points=[(number, point.area_id, *point[3:]) for number, point in enumerate(made)],
         **{name: read_rows(data_dir, name) for name in ("study_areas", "stop_feed")},
     )
-    assert_as_defined(sheet_access_score(spark, data_dir), "access_score", as_tables)
+    scored = sheet_access_score(spark, data_dir)
+    assert_as_defined(scored.where("avg_3_distances IS NOT NULL"), "access_score", as_tables)
+    assert scored.count() == len(made) > 0

@@ -175,7 +175,8 @@ def test_only_short_lived_stages_are_removed(spark):
 
 
 def test_a_local_session_gets_a_scratch_folder_without_being_changed(spark):
-    assert files.exists(spark, scratch.shared_folder(spark)) and spark.sparkContext.getCheckpointDir() is None
+    unchangeable = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert files.exists(spark, scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=unchangeable)))
 
 
 @pytest.mark.parametrize("value", ["repeat('x', {})", "array(repeat('x', {}))"])

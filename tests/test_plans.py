@@ -57,7 +57,9 @@ def test_a_nearest_stop_search_shuffles_once(inputs, plan_of):
 
 def test_the_feed_is_parsed_once_and_not_shuffled(inputs, plan_of):
     plan = plan_of(parse_stops(inputs.feed))
-    assert plan.count("from_json(") == 1 and "Exchange" not in plan
+    parsers = re.findall(r"from_json\((.*?), (?:payload|concat)", plan)
+    # One checks the syntax, one reads the entries, and one is for lines that do not fit. No filter repeats any.
+    assert len(parsers) == len(set(parsers)) == 3 and "Exchange" not in plan
 
 
 def test_filters_and_column_choices_reach_the_scan(inputs, plan_of):
