@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopreach.llm.chat_turns import Event, read_turn
@@ -32,7 +32,7 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], record_
 
     ``tools`` has the JSON Schema of each tool's arguments. ``json`` is the canonical form of ``{"messages": [...]}``.
     The other results are ``n_messages``, ``n_calls``, the sorted ``problems``, and ``valid`` if there are none. A
-    conversation goes on in a further row, whose ``part`` is one higher, after every ``record_bytes``.
+    conversation of over ``record_bytes`` goes on in rows with a higher ``part``, never between a call and its result.
 
     Besides those of a single turn, the problems are ``unanswered_call``, ``repeated_call_id``, ``repeated_result``
     (the first one counts), ``result_without_call`` (it is left out) and ``use_before_call``.
@@ -50,7 +50,8 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], record_
 
     size = F.coalesce(F.octet_length("body"), F.lit(0)) + 1
     entries = placed.with_total_before("bytes_before", size).frame()
-    records = entries.groupBy(*_CONVERSATION, F.expr(f"bytes_before div {record_bytes} AS part")).agg(
+    entries = entries.withColumn("turn_start", F.min("bytes_before").over(Window.partitionBy(_TURN)))
+    records = entries.groupBy(*_CONVERSATION, F.expr(f"turn_start div {record_bytes} AS part")).agg(
         F.sort_array(F.collect_list(_if_kind("message", F.struct("bytes_before", "body")))).alias("messages"),
         F.count(_if_kind("call", F.lit(1))).alias("n_calls"),
         F.sort_array(F.collect_set(_if_kind("problem", F.col("body")))).alias("problems"),

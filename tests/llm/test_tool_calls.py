@@ -82,7 +82,7 @@ def test_a_long_conversation_goes_on_in_further_parts(spark, at_any_size):
     (whole,) = format_conversations(_turns(spark, {1: log}), _TOOLS).collect()
     parts = sorted(format_conversations(_turns(spark, {1: log}), _TOOLS, record_bytes=1000).collect())
     assert [message for part in parts for message in parse(part.json)["messages"]] == parse(whole.json)["messages"]
-    assert sum(part.n_calls for part in parts) == 100 and max(len(part.json) for part in parts) < 1200
+    assert all(part.n_messages == 2 * part.n_calls and len(part.json) < 1200 for part in parts)
 
 
 @pytest.mark.parametrize(
