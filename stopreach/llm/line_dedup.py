@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopreach.llm.documents import KEY, join_staged, keyed, restored
+from stopreach.llm.documents import KEY, join_findings, join_staged, keyed, restored
 from stopreach.sources.scratch import release, stage
 
 WINDOW_LINES = 3
@@ -33,7 +33,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     removals = stage(covered.groupBy(KEY).agg(F.sort_array(F.collect_set("line")).alias("removed")))
     release(windows, repeats)
 
-    rows = join_staged(rows, removals, KEY, "left").select("row", "removed", _lines().alias("lines"))
+    rows = join_findings(rows, removals, KEY, "left").select("row", "removed", _lines().alias("lines"))
     kept = F.transform(F.array_except(_numbers_of("lines"), "removed"), lambda line: F.col("lines")[line])
     text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     rows = rows.select("row", "removed", text.alias("text"), F.array_size("lines").alias("n_lines"))
