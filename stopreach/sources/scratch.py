@@ -6,7 +6,7 @@ That cuts their lineage, survives the loss of any executor and makes their size
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -94,6 +94,18 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
+def stage_result(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``work`` gives, and remove the tables that it staged on the way."""
+    with short_lived_stages(spark):
+        result = stage(work())
+        on_the_way = _short_lived.get()
+        if _paths[result] not in on_the_way:
+            return result
+        on_the_way.remove(_paths[result])
+    _remove_later(spark, _paths[result])
+    return result
+
+
 def _remove_later(spark: SparkSession, path: str) -> None:
     short_lived = _short_lived.get()
     if short_lived is None:

@@ -174,6 +174,13 @@ def test_only_short_lived_stages_are_removed(spark):
     assert files.exists(spark, lasting.inputFiles()[0]) and not files.exists(spark, passing.inputFiles()[0])
 
 
+def test_only_the_result_of_some_work_is_kept(spark):
+    earlier, on_the_way = scratch.stage(spark.range(3)), []
+    result = scratch.stage_result(spark, lambda: on_the_way.append(scratch.stage(spark.range(2))) or earlier.limit(1))
+    assert scratch.stage_result(spark, lambda: earlier) is earlier
+    assert [files.exists(spark, table.inputFiles()[0]) for table in (earlier, result, *on_the_way)] == [1, 1, 0]
+
+
 def test_a_local_session_gets_a_scratch_folder_without_being_changed(spark):
     unchangeable = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     assert files.exists(spark, scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=unchangeable)))
