@@ -5,6 +5,10 @@ the columns of their input. For nulls, repeated rows, clashing column names and
 rules in ``stopreach.llm.documents``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stopreach.llm.decontamination import drop_contaminated
@@ -12,7 +16,8 @@ from stopreach.llm.mixing import mix_sources, with_shuffle_key
 from stopreach.llm.near_dedup import drop_near_copies
 from stopreach.llm.quality import apply_quality_rules
 from stopreach.llm.queries import read_benchmark, read_documents, tokenise_and_list
-from stopreach.sources.scratch import release, stage
+from stopreach.session import open_session
+from stopreach.sources.scratch import release, stage_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,12 +64,25 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None, tokenizer_d
 
     The token files go into the new folder ``output``, by default one in the session's shared folder.
     """
-    *preparing, (_, writing) = STAGES
-    docs, superseded = read_documents(spark, sf_dir), []
-    for _, step in preparing:
-        docs = stage(step(spark, docs, sf_dir))
+    *steps, last = (step for _, step in STAGES)
+    rows, superseded = read_documents(spark, sf_dir), []
+    for step in [*steps, partial(last, output=output, tokenizer_dir=tokenizer_dir)]:
+        rows = stage_result(spark, partial(step, spark, rows, sf_dir))
         release(*superseded)
-        superseded = [docs]
-    listing = stage(writing(spark, docs, sf_dir, output, tokenizer_dir))
-    release(*superseded)
-    return listing
+        superseded = [rows]
+    return rows
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and store where each document lies in ``<output>/documents``."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    parser.add_argument("--tokenizer-dir", help="folder of the vocabulary file (default: $TOKENIZER_DIR)")
+    arguments = parser.parse_args(argv)
+    listing = run(open_session("corpus"), arguments.data, arguments.output, arguments.tokenizer_dir)
+    listing.write.parquet(f"{arguments.output}/documents")
+
+
+if __name__ == "__main__":
+    main()
