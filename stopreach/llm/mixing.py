@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopreach.llm.documents import KEY, join_staged, keyed, restored
+from stopreach.session import task_count
 from stopreach.sources.scratch import stage
 
 # Without given weights, a source's weight is its size to this power, which lifts small sources.
 SIZE_EXPONENT = 0.5
 
+# No task multiplies its input by much more than this. Higher rates are reached in steps, with a shuffle after each.
+MAX_FAN_OUT = 64
+
 _UNIFORM_BITS = 53
 # The Poisson distribution is tabulated this many deviations, and as many counts more, to each side of its mean.
 # What lies beyond is less likely than the smallest step of the uniform numbers.
@@ -71,17 +75,27 @@ def _shuffled_copies(
         raise ValueError("Weights and epochs must be finite and not negative.")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     rows = keyed(docs, source=_source_key(F.col(source)), size=size)
-    tables = _poisson_tables(_rates(rows, weights, exponent, epochs))
+    tables = stage(_poisson_tables(_rates(rows, weights, exponent, epochs)))
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY), 64 - _UNIFORM_BITS) / 2.0**_UNIFORM_BITS
     drawn = join_staged(rows.withColumn("uniform", uniform), tables, ["source"])
     n_copies = F.col("fewest") + F.size(F.filter("cumulative", lambda probability: probability <= F.col("uniform")))
     counted = drawn.select("row", *KEY, "rate", n_copies.alias("n_copies")).where("n_copies > 0")
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
+    copies = _each_copy(counted, tables.agg(F.max("rate")).first()[0] or 0)
     # The partition that they come from parts the listings of one document, which share their keys.
     order = {"shuffle_key": _shuffle_key(seed), "origin": F.spark_partition_id()}
     return copies.withColumns(order).orderBy(*order)
 
 
+def _each_copy(counted: DataFrame, highest_rate: float) -> DataFrame:
+    """Repeat each row for every ``copy`` from 1 to ``n_copies``."""
+    rows = counted.withColumns({"copy": F.lit(1), "last": F.col("n_copies")})
+    for power in range(int(math.log(max(highest_rate, 1), MAX_FAN_OUT)), 0, -1):
+        rows = rows.withColumn("copy", F.explode(F.sequence("copy", "last", F.lit(MAX_FAN_OUT**power))))
+        rows = rows.withColumn("last", F.least("last", F.col("copy") + MAX_FAN_OUT**power - 1))
+        rows = rows.repartition(task_count(rows.sparkSession), *KEY, "copy")
+    return rows.withColumn("copy", F.explode(F.sequence("copy", "last")))
+
+
 def _rates(rows: DataFrame, weights: Mapping[str | None, float] | None, exponent: float, epochs: float) -> DataFrame:
     """Each ``source`` that is in the mix, with its ``rate``."""
     if weights is None:

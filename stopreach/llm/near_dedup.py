@@ -25,7 +25,7 @@ from stopreach.llm.tasks import map_chunks
 from stopreach.operators.components import with_component
 from stopreach.operators.ordered import first_in_group
 from stopreach.session import task_count
-from stopreach.sources.scratch import release, row_count, stage
+from stopreach.sources.scratch import row_count, stage, stage_result
 
 # A block has about this many bytes of text, where each text counts as at least a thousandth of that.
 BLOCK_BYTES = 1 << 20
@@ -50,6 +50,10 @@ class Likeness:
     n_bands: int = 32
     band_size: int = 5
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.n_bands, self.band_size) < 1:
+            raise ValueError("The threshold must be above 0 and at most 1, and the sizes 1 or more.")
+
 
 def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Add each document's ``class_id``, the ``class_size`` in rows, and whether it is its class's ``representative``.
@@ -60,7 +64,7 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     the rules in ``documents``.
     """
     rows = _keyed_by_text(docs)
-    nodes = _labelled_nodes(rows, likeness)
+    nodes = stage_result(docs.sparkSession, lambda: _labelled_nodes(rows, likeness))
     classes = _summaries(nodes).where("n_rows > 1")
     rows = join_findings(rows, join_staged(nodes.select(*_TEXT, "label"), classes, ["label"]), _TEXT, "left")
     return restored(
@@ -74,9 +78,9 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of each class, unchanged: the representative, and only once if it is listed several times."""
     rows, document = _keyed_by_text(docs), ["id", *_TEXT]
-    representatives = _summaries(_labelled_nodes(rows, likeness)).select("first.*")
+    nodes = stage_result(docs.sparkSession, lambda: _labelled_nodes(rows, likeness))
     listed_once = first_in_group(rows, document, ["id"], 1, "listing")
-    return restored(join_findings(listed_once, representatives, document, "semi"))
+    return restored(join_findings(listed_once, _summaries(nodes).select("first.*"), document, "semi"))
 
 
 def _keyed_by_text(docs: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def _summaries(nodes: DataFrame) -> DataFrame:
 
 
 def _labelled_nodes(rows: DataFrame, likeness: Likeness) -> DataFrame:
-    """A stored table of the different texts, with a ``label`` that is equal within each class."""
+    """The different texts, with a ``label`` that is equal within each class."""
     nodes = stage(_distinct_texts(rows, likeness))
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
@@ -101,12 +105,7 @@ def _labelled_nodes(rows: DataFrame, likeness: Likeness) -> DataFrame:
     contenders = stage(_contenders(members, classes, texts, likeness))
     if row_count(contenders):
         classes = stage(_merged(classes, _links_between_classes(contenders, texts, likeness)))
-    release(members, texts, contenders)
-
-    labelled = nodes.drop("buckets").join(classes, "node", "left")
-    labelled = stage(labelled.withColumn("label", F.coalesce("label", "node")))
-    release(nodes, classes)
-    return labelled
+    return nodes.drop("buckets").join(classes, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
 def _distinct_texts(rows: DataFrame, likeness: Likeness) -> DataFrame:
@@ -159,7 +158,6 @@ def _contenders(members: DataFrame, classes: DataFrame, texts: DataFrame, likene
     """
     labelled = stage(members.where("node <> pivot").join(classes, "node").select("bucket", "node", "label"))
     unsettled = stage(_in_mixed_buckets(labelled).drop("arena"))
-    release(labelled)
     if not row_count(unsettled):
         return unsettled.selectExpr("label AS arena", "node", "label")
     hopeful = _mostly_shared(unsettled.select("node", "label").distinct().join(texts, "node"), likeness)

@@ -1,7 +1,6 @@
 """Shares, counts and order of a mix."""
 
 import math
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -35,12 +34,13 @@ def test_without_weights_small_sources_are_lifted(spark):
     assert rates == pytest.approx({"small": 250 / 100, "large": 750 / 900})
 
 
-@pytest.mark.parametrize(("rate", "n_docs"), [(0.25, 2000), (3, 2000), (1500, 30)])
+@pytest.mark.parametrize(("rate", "n_docs"), [(0.25, 2000), (3, 2000), (5000, 12)])
 def test_counts_are_the_inverse_poisson_distribution_of_a_hash(spark, rate, n_docs):
     docs = _sources(spark, n_docs)
     uniforms = docs.selectExpr("doc_id", "shiftrightunsigned(xxhash64(9, doc_id, xxhash64(text)), 11) / pow(2, 53)")
-    expected = Counter({doc_id: _inverse_poisson(uniform, rate) for doc_id, uniform in uniforms.collect()})
-    assert Counter(row.doc_id for row in mix_sources(docs, exponent=1, epochs=rate, seed=9).collect()) == expected
+    expected = {doc_id: _inverse_poisson(uniform, rate) for doc_id, uniform in uniforms.collect()}
+    copies = numbered_mix(docs, exponent=1, epochs=rate, seed=9).select("doc_id", "copy").collect()
+    assert sorted(copies) == [(doc_id, 1 + copy) for doc_id in range(n_docs) for copy in range(expected[doc_id])]
 
 
 def test_the_order_is_shuffled_repeatable_and_can_be_restored(spark):

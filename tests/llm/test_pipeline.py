@@ -30,7 +30,8 @@ def test_the_token_stream_is_the_shuffled_mix_of_exactly_the_clean_documents(spa
     ]
     rows = [(n, f"{text}\n{footer}" if n % 4 else text, *rest) for n, text, *rest in clean]
     rows += [(100 + n, text, "en", "web", None) for n, text in enumerate(planted)]
-    listing = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, [(1, question)]), str(tmp_path / "tokens"))
+    corpus_pipeline.main(["--data", write_corpus(tmp_path, rows, [(1, question)]), "--output", f"{tmp_path}/tokens"])
+    listing = spark.read.parquet(f"{tmp_path}/tokens/documents")
 
     mixed = mix_sources(spark.createDataFrame(table_of(clean, DOCUMENTS))).collect()
     assert [row.doc_id for row in listing.orderBy("start").collect()] == [row.doc_id for row in mixed]
