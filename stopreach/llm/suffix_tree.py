@@ -5,232 +5,215 @@ hashes. A state of the tree is a context, the tokens just read, and its parent i
 token. The root, the empty context, gives a token ``(count + 1) / (N + V + 1)``, for ``N`` training tokens of ``V``
 kinds. Any other state ``s`` is smoothed towards its parent by absolute discounting::
 
-    P(w | s) = (count(s w) - discount) / count(s)  [if s w is frequent]  +  escape(s) * P(w | parent of s)
+    P(w | s) = (count(s w) - discount) / count(s)  [if w is a follower of s]  +  escape(s) * P(w | parent of s)
 
 where ``escape(s)`` is the probability that is left. A frequent context stays in the tree if its distribution diverges
 enough from its parent's, or if that of a longer context does. Each token is scored in the longest state that is a
 suffix of the text before it.
 
-The vocabulary grows with the corpus, so it stays a table that texts are joined with. The tree is bounded by its test
-of frequency, which at most ``1 / min_share`` sequences of each length can pass, and is sent to the executors.
+As a logarithm, that probability is a sum along the way from the root: each state adds its escape, and a ``gain`` if
+the token is one of its followers. So the parts of the model can be looked up in different places. The followers grow
+with the corpus, and stay a table that is joined. The frequent sequences, of which each length has at most
+``1 / min_share``, are sent to the executors. They are the states, and the followers that would be hot keys.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopreach.llm.documents import join_staged
+from stopreach.functions.arithmetic import sum_where
+from stopreach.llm.documents import KEY, join_findings, join_staged, keyed
 from stopreach.llm.tasks import Shipped, chunks, map_chunks
-from stopreach.llm.words import LOWER_CASE, Words
+from stopreach.llm.tree_walk import INDEX_BITS, FrequentSequences
 from stopreach.sources.scratch import release, stage
 
-# The least share that a sequence may be asked to have, which keeps a tree within a few hundred megabytes per level.
+# The least share that a context may be asked to have, which keeps the frequent sequences within an executor's memory.
 LEAST_SHARE = 1e-7
 
-_END = 0
-# A sequence goes by its ``code``: the index of all but its last token in their level, and then this many bits for that.
-_TOKEN_BITS = 24
-# A task counts this many sequences among themselves before it passes the counts on.
-_COUNTED_AT_ONCE = 4_000_000
+# A task counts about this many tokens among themselves before it passes the counts on.
+_COUNTED_AT_ONCE = 2_000_000
+# Gains are added up in whole multiples of this, so that a sum does not depend on the order of the rows.
+_GAIN_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """What decides the shape of the tree."""
 
-    # The most tokens in a context.
+    # A context has at most this many tokens, and is tested if it makes up this share of the training tokens.
     max_depth: int = 3
-    # A sequence of tokens is frequent if it makes up this share of the training tokens and occurs this often.
     min_share: float = 1e-6
-    min_count: int = 5
-    # A context must diverge from its parent by this many nats per token, and by this many over all its occurrences.
+    # It must diverge from its parent by this many nats per token, and by this many over all its occurrences.
     min_divergence: float = 0.002
     min_evidence: float = 10.0
+    # A token is a follower of a context if it has come after it this often. At the root, once is enough.
+    min_count: int = 5
     discount: float = 2.0
 
-    def __post_init__(self):
+    def __post_init__(self) -> None:
         if self.min_share < LEAST_SHARE or not 0 < self.discount < self.min_count or self.max_depth < 0:
             raise ValueError(f"Needed: min_share >= {LEAST_SHARE}, 0 < discount < min_count and max_depth >= 0.")
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model. ``vocabulary`` has each ``token`` with its count ``n``, and lasts as long as the application.
+    """A trained model of ``n_tokens`` tokens of ``n_kinds`` kinds.
 
-    ``levels[d]`` lists the frequent sequences of ``d + 1`` tokens by ``code``, with the ``probability`` of the last
-    token after the others. Those that are states of the tree also have an ``escape``.
+    ``levels`` are the frequent sequences, as ``FrequentSequences`` takes them. ``followers`` is a stored table of all
+    other followers, each with its ``key``, its ``gain`` and whether it is ``at_root``.
     """
 
-    vocabulary: DataFrame
     n_tokens: int
     n_kinds: int
-    levels: list[pa.Table]
+    levels: list[pd.DataFrame]
+    followers: DataFrame
 
     @property
     def n_states(self) -> list[int]:
         """How many contexts of each length, from one token on, are in the tree."""
-        return [len(level) - level["escape"].null_count for level in self.levels[:-1]]
+        return [level.escape.count() for level in self.levels[:-1]]
 
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
-    """Learn from the ``text`` of every row, repeated ones too. A null text is empty, and so just the end token.
+    """Learn from the ``text`` of every row, repeated ones too, with one pass over the texts for each depth.
 
-    Each level takes one pass over the texts, which counts only the sequences whose two shorter ones are frequent.
-    Without any rows, the model gives every token the probability 1.
+    A null text is empty, and so just the end token. Without any rows, the model gives every token the probability 1.
     """
     texts = docs.select("text")
-    vocabulary = stage(_count_sequences(texts, []).withColumnRenamed("code", "token"))
+    vocabulary = stage(_count_followers(texts, []))
     n_tokens, n_kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = F.col("n") >= max(settings.min_count, settings.min_share * n_tokens)
-
-    counts = [vocabulary.where(frequent).selectExpr("token AS code", "n").toArrow().sort_by("code")]
-    while len(counts) <= settings.max_depth and len(counts[-1]):
-        longer = stage(_count_sequences(texts, counts).where(frequent))
-        counts.append(longer.toArrow().sort_by("code"))
-        release(longer)
-    return SuffixTreeModel(vocabulary, n_tokens, n_kinds, _grow_tree(counts, n_tokens + n_kinds + 1, settings))
+    is_follower = F.col("n") >= settings.min_count
+    # A context that is too rare to have any follower need not be tested.
+    is_frequent = (F.col("n") >= settings.min_share * n_tokens) & is_follower
+
+    by_depth = [vocabulary.selectExpr("*", f"(n + 1) / {n_tokens + n_kinds + 1} probability", "log10(n + 1) gain")]
+    levels = [_next_level(by_depth[0].where(is_frequent), [])]
+    while len(levels) <= settings.max_depth and len(levels[-1]):
+        counts = stage(_count_followers(texts, levels).where(is_follower))
+        by_depth.append(stage(_smoothed(counts, levels[-1], by_depth[-1], settings.discount)))
+        release(counts)
+        levels[-1] = levels[-1].join(_divergence_tests(by_depth[-1], settings))
+        levels.append(_next_level(by_depth[-1].where(is_frequent), levels))
+    _prune(levels)
+
+    infrequent = [_keyed_followers(table.where(~is_frequent), depth) for depth, table in enumerate(by_depth)]
+    followers = stage(reduce(DataFrame.union, infrequent))
+    release(vocabulary, *by_depth[1:])
+    return SuffixTreeModel(n_tokens, n_kinds, levels, followers)
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
-    """One row for each row of ``docs``, whatever its ``doc_id``, with the log10 probability of its whole text.
+    """One row for each row of ``docs``, with its ``doc_id`` and the log10 probability of its whole text.
 
     ``score`` is by the tree and ``base_score`` by its root alone. ``n_tokens`` includes the end token, and
-    ``n_known`` counts the tokens that were seen in training. A null text is empty.
-
-    A rare token has no probability of its own in any state but the root. So texts are walked once and not shuffled,
-    and only their rare tokens are joined with the vocabulary afterwards.
+    ``n_known`` counts the tokens that were seen in training. Texts are read twice and never shuffled. Odd rows
+    follow the rules in ``documents``.
     """
-    tree = Shipped(docs.sparkSession, _Tree(model.levels))
-    schema = "doc_id bigint, n_tokens bigint, base_score double, score double, rare array<bigint>"
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    walked = map_chunks(texts, lambda chunk: {"doc_id": chunk["doc_id"], **tree.value.walk(chunk["text"])}, schema)
-    walked = stage(walked.withColumn("row", F.monotonically_increasing_id()))
-    tree.destroy()
-
-    known = walked.select("row", F.explode("rare").alias("token")).join(model.vocabulary, "token")
-    totals = known.groupBy("row").agg(F.count("*").alias("n_found"), _exact_sum(F.log10(F.col("n") + 1)).alias("gain"))
-    at_root = F.coalesce("gain", F.lit(0.0)) - F.col("n_rare") * math.log10(model.n_tokens + model.n_kinds + 1)
-    return join_staged(walked.withColumn("n_rare", F.size("rare")), totals, ["row"], "left").select(
+    frequent = Shipped(docs.sparkSession, FrequentSequences(model.levels))
+    texts = keyed(docs).selectExpr(*KEY, "bigint(row.doc_id) AS doc_id", "row.text")
+
+    def walk(chunk: pa.RecordBatch) -> dict:
+        return {**{name: chunk[name] for name in (*KEY, "doc_id")}, **frequent.value.partial_scores(chunk["text"])}
+
+    def ask(chunk: pa.RecordBatch) -> dict:
+        text, keys = frequent.value.open_questions(chunk["text"])
+        return {**{name: chunk[name].take(text) for name in KEY}, "key": keys}
+
+    schema = "id bigint, variant bigint, doc_id bigint, n_tokens bigint, n_frequent bigint, base double, score double"
+    walked = stage(map_chunks(texts, walk, schema))
+    answers = join_findings(map_chunks(texts, ask, "id bigint, variant bigint, key bigint"), model.followers, ["key"])
+    sums = {"n_rare": F.count_if("at_root"), "base_gain": sum_where(F.col("at_root"), "gain"), "gain": F.sum("gain")}
+    totals = answers.groupBy(KEY).agg(*[total.alias(name) for name, total in sums.items()])
+    # Each listing of a document has asked the same questions.
+    totals = totals.join(walked.groupBy(KEY).count(), KEY).selectExpr(*KEY, *[f"{s} div count AS {s}" for s in sums])
+    scored = join_findings(walked, totals, KEY, "left").fillna(0, list(sums))
+    frequent.destroy()
+
+    unseen = -F.col("n_tokens") * math.log10(model.n_tokens + model.n_kinds + 1)
+    return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("n_rare") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + at_root).alias("base_score"),
-        (F.col("score") + at_root).alias("score"),
+        (F.col("n_frequent") + F.col("n_rare")).alias("n_known"),
+        (unseen + F.col("base") + F.col("base_gain") * _GAIN_UNIT).alias("base_score"),
+        (unseen + F.col("score") + F.col("gain") * _GAIN_UNIT).alias("score"),
     )
 
 
-def _exact_sum(value: Column) -> Column:
-    """A sum in fixed point, which unlike that of doubles does not depend on the order of the rows."""
-    return F.sum(F.round(value * 2.0**32).cast("bigint")) / 2.0**32
+def _count_followers(texts: DataFrame, levels: list[pd.DataFrame]) -> DataFrame:
+    """How often, ``n``, each ``token`` comes after each ``context`` of the last level, or else of the root."""
+    frequent = Shipped(texts.sparkSession, FrequentSequences(levels))
+    counts = texts.mapInArrow(partial(_count_in_task, frequent=frequent), "context int, token bigint, n bigint")
+    return counts.groupBy("context", "token").agg(F.sum("n").alias("n"))
 
 
-def _count_sequences(texts: DataFrame, shorter: list[pa.Table]) -> DataFrame:
-    """The count ``n`` of each ``code`` one token longer than the levels so far."""
-    tree = Shipped(texts.sparkSession, _Tree(shorter))
-    partial_counts = texts.mapInArrow(partial(_count_in_task, tree=tree), "code bigint, n bigint")
-    return partial_counts.groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def _count_in_task(batches: Iterable[pa.RecordBatch], tree: Shipped["_Tree"]) -> Iterator[pa.RecordBatch]:
+def _count_in_task(batches: Iterable[pa.RecordBatch], frequent: Shipped[FrequentSequences]) -> Iterator[pa.RecordBatch]:
     held = []
     for chunk in chunks(batches):
-        held.append(tree.value.candidates(chunk["text"]))
+        held.append(pa.record_batch([*frequent.value.continuations(chunk["text"])], ["context", "token"]))
         if sum(map(len, held)) >= _COUNTED_AT_ONCE:
-            yield _counted(held)
+            yield from _counted(held)
             held = []
-    if held:
-        yield _counted(held)
-
-
-def _counted(codes: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch(list(np.unique(np.concatenate(codes), return_counts=True)), ["code", "n"])
-
-
-def _grow_tree(counts: list[pa.Table], root_total: int, settings: TreeSettings) -> list[pa.Table]:
-    """Smooth the frequent sequences from the root down, and then prune the contexts from the leaves up."""
-    codes, ns = ([level[name].to_numpy() for level in counts] for name in ("code", "n"))
-    probabilities, parents, escapes, kept = [(ns[0] + 1) / root_total], [None], [], []
-    for depth in range(1, len(counts)):
-        context, token = np.divmod(codes[depth], 2**_TOKEN_BITS)
-        # The same sequence without its oldest token, which is frequent too.
-        parent = token if depth == 1 else np.searchsorted(codes[depth - 1], parents[-1][context] << _TOKEN_BITS | token)
-        per_context = partial(np.bincount, context, minlength=len(ns[depth - 1]))
-        own, inherited = (ns[depth] - settings.discount) / ns[depth - 1][context], probabilities[-1][parent]
-        escape = 1.0 - per_context(own)
-        probability = own + escape[context] * inherited
-        # Every token that is not listed has its parent's probability times the escape.
-        divergence = per_context(probability * np.log(probability / inherited))
-        divergence = divergence + escape * (1 - per_context(inherited)) * np.log(escape)
-        kept.append((divergence >= settings.min_divergence) & (ns[depth - 1] * divergence >= settings.min_evidence))
-        probabilities.append(probability)
-        parents.append(parent)
-        escapes.append(escape)
-    for depth in range(len(kept) - 1, 0, -1):
-        kept[depth - 1][parents[depth][kept[depth]]] = True
-    states = [pa.array(escape, mask=~keep) for escape, keep in zip(escapes, kept)] + [pa.nulls(len(ns[-1]), "double")]
-    return [pa.table([*level], ["code", "probability", "escape"]) for level in zip(codes, probabilities, states)]
-
-
-class _Tree:
-    """Looks up all positions of a chunk in the levels at once."""
-
-    def __init__(self, levels: list[pa.Table]):
-        self.levels = levels
-        self.indexes = [pd.Index(level["code"].to_numpy()) for level in levels]
-
-    def candidates(self, texts: pa.Array) -> np.ndarray:
-        """The code of every occurrence of a sequence that may be frequent and is one token longer than the levels."""
-        tokens, _ = _tokens(texts)
-        return _extensions(tokens, self._look_up(tokens))[1] if self.levels else tokens
-
-    def walk(self, texts: pa.Array) -> dict:
-        """Each text's log10 probabilities, but for what the root gives its ``rare`` tokens."""
-        tokens, firsts = _tokens(texts)
-        found = self._look_up(tokens)
-        base = self._column(0, "probability", found[0], missing=1.0)
-        probability = base.copy()
-        for depth in range(1, len(self.levels)):
-            escape = self._column(depth - 1, "escape", found[depth - 1][:-1], missing=np.nan)
-            at = np.flatnonzero(~np.isnan(escape)) + 1
-            probability[at] = self._column(depth, "probability", found[depth][at], escape[at - 1] * probability[at])
-        rare = np.flatnonzero(found[0] < 0)
-        return {
-            "n_tokens": np.diff(firsts),
-            "base_score": np.add.reduceat(np.log10(base), firsts[:-1]),
-            "score": np.add.reduceat(np.log10(probability), firsts[:-1]),
-            "rare": pa.ListArray.from_arrays(np.searchsorted(rare, firsts).astype(np.int32), tokens[rare]),
-        }
-
-    def _look_up(self, tokens: np.ndarray) -> list[np.ndarray]:
-        """For each level and position, the index of the sequence that ends there, or -1 if it is not frequent."""
-        found = [self.indexes[0].get_indexer(tokens)]
-        for index in self.indexes[1:]:
-            at, codes = _extensions(tokens, found)
-            found.append(np.full(len(tokens), -1))
-            found[-1][at] = index.get_indexer(codes)
-        return found
-
-    def _column(self, depth: int, name: str, index: np.ndarray, missing: np.ndarray | float) -> np.ndarray:
-        values, listed = np.full(len(index), missing), np.flatnonzero(index >= 0)
-        values[listed] = self.levels[depth][name].take(index[listed]).to_numpy()
-        return values
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts end to end, and where each text starts among them."""
-    words = Words.of(texts)
-    tokens = np.insert(words.hashes(LOWER_CASE).view(np.int64), words.firsts[1:], _END)
-    return tokens, words.firsts + np.arange(len(words.firsts))
-
-
-def _extensions(tokens: np.ndarray, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Where two frequent sequences of the last level overlap within a text, and the code of what they make up."""
-    at = np.flatnonzero((found[-1][:-1] >= 0) & (found[-1][1:] >= 0) & (tokens[:-1] != _END)) + 1
-    return at, found[-1][at - 1] << _TOKEN_BITS | found[0][at]
+    yield from _counted(held) if held else []
+
+
+def _counted(occurrences: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    groups = pa.Table.from_batches(occurrences).group_by(["context", "token"], use_threads=False)
+    return groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"}).to_batches(100_000)
+
+
+def _smoothed(counts: DataFrame, level: pd.DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
+    """The followers of the contexts in ``level``, with their ``probability``, their parent's, and their ``gain``."""
+    contexts = pa.table({"context": level.index, "parent": level.parent, "n_context": level.n})
+    claimed = counts.groupBy("context").agg((F.sum("n") - discount * F.count("*")).alias("claimed"))
+    states = claimed.join(counts.sparkSession.createDataFrame(contexts), "context")
+    return (
+        join_staged(counts, states.withColumn("escape", F.expr("1 - claimed / n_context")), ["context"])
+        .join(shorter.selectExpr("context AS parent", "token", "probability AS inherited"), ["parent", "token"])
+        .withColumn("probability", (F.col("n") - discount) / F.col("n_context") + F.expr("escape * inherited"))
+        .withColumn("gain", F.expr("log10(probability / (escape * inherited))"))
+        .drop("parent", "claimed")
+    )
+
+
+def _divergence_tests(followers: DataFrame, settings: TreeSettings) -> pd.DataFrame:
+    """For each frequent context with followers, its ``escape`` and whether it ``diverges`` from its parent."""
+    # Every token that is not a follower has its parent's probability times the escape.
+    nats = F.expr("sum(probability * ln(probability / inherited)) + escape * (1 - sum(inherited)) * ln(escape)")
+    diverges = (nats >= settings.min_divergence) & (F.col("n_context") * nats >= settings.min_evidence)
+    verdicts = followers.groupBy("context", "n_context", "escape").agg(diverges.alias("diverges"))
+    return verdicts.drop("n_context").toArrow().to_pandas().set_index("context")
+
+
+def _next_level(frequent: DataFrame, levels: list[pd.DataFrame]) -> pd.DataFrame:
+    """Number the frequent followers as sequences. Their ``parent``, without the oldest token, is frequent too."""
+    level = frequent.selectExpr("bigint(context) AS context", "token", "n", "gain").toArrow().to_pandas()
+    level["code"], level["parent"] = level.token, 0
+    if levels:
+        token = np.searchsorted(levels[0].code, level.token)
+        shortened = levels[-1].parent.to_numpy()[level.context] << INDEX_BITS | token
+        level["code"] = level.context.to_numpy() << INDEX_BITS | token
+        level["parent"] = np.searchsorted(levels[-1].code, shortened) if len(levels) > 1 else token
+    return level.drop(columns=["context", "token"]).sort_values("code", ignore_index=True)
+
+
+def _prune(levels: list[pd.DataFrame]) -> None:
+    """Take the ``escape`` from every context that neither diverges nor leads to one that does."""
+    levels[-1]["escape"], needed = np.nan, []
+    for level in reversed(levels[:-1]):
+        is_state = level.pop("diverges").eq(True) | level.index.isin(needed)
+        level["escape"], needed = level.escape.where(is_state), level.parent[is_state]
+
+
+def _keyed_followers(followers: DataFrame, depth: int) -> DataFrame:
+    return followers.selectExpr(
+        f"token ^ (context + {depth << INDEX_BITS}L) AS key",
+        f"bigint(rint(gain / {_GAIN_UNIT!r}D)) AS gain",
+        f"{depth} = 0 AS at_root",
+    )

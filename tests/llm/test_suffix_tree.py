@@ -28,16 +28,16 @@ class _PlainTree:
                 self.counts.update(tokens[start : start + size] for start in range(len(tokens) - size + 1))
         self.alphabet = [sequence[0] for sequence in self.counts if len(sequence) == 1] + [_UNSEEN]
         self.n_tokens = sum(self.counts[token,] for token in self.alphabet)
-        self.least = max(settings.min_count, settings.min_share * self.n_tokens)
+        least = max(settings.min_count, settings.min_share * self.n_tokens)
         self.distribution = cache(self._distribution)
-        frequent = [s for s, n in self.counts.items() if len(s) <= settings.max_depth and n >= self.least]
+        frequent = [s for s, n in self.counts.items() if len(s) <= settings.max_depth and n >= least]
         self.states = {s[start:] for s in filter(self._diverges, frequent) for start in range(len(s) + 1)} | {()}
 
     def _distribution(self, context: tuple) -> dict[bytes, float]:
         if not context:
             return {w: (self.counts[w,] + 1) / (self.n_tokens + len(self.alphabet)) for w in self.alphabet}
-        after = {w: self.counts[(*context, w)] for w in self.alphabet}
-        own = {w: (n - self.settings.discount) / self.counts[context] for w, n in after.items() if n >= self.least}
+        followers = {w: n for w in self.alphabet if (n := self.counts[(*context, w)]) >= self.settings.min_count}
+        own = {w: (n - self.settings.discount) / self.counts[context] for w, n in followers.items()}
         escape = 1 - sum(own.values())
         return {w: own.get(w, 0) + escape * p for w, p in self.distribution(context[1:]).items()}
 
