@@ -49,7 +49,7 @@ def put_file(folder: fs.SubTreeFileSystem, name: str, *parts: bytes) -> None:
     file_system, path = folder.base_fs, posixpath.join(folder.base_path, name)
     unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
     file_system.create_dir(posixpath.dirname(path))
-    with file_system.open_output_stream(unfinished) as stream:
+    with file_system.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
         stream.writelines(parts)
     file_system.move(unfinished, path)
 
