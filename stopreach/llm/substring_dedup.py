@@ -99,15 +99,18 @@ def _fingerprints(chunk: pa.RecordBatch, size: int) -> dict:
 
     order = np.lexsort((variants, ids, high))
     order = order[changes(high[order], low[order], ids[order], variants[order])]
-    high, low, ids, starts = high[order], low[order], ids[order], starts[order]
-    place = _places_in_runs(changes(high, low))
+    place = _places_in_runs(changes(high[order], low[order]))
+    salt = np.zeros(len(starts), np.int32)
+    salt[order] = np.where(ids[order] > ids[order[np.arange(len(order)) - place]], place, 0)
+    # In the order of the text, neighbouring rows share their document, which then compresses well in the shuffle.
+    kept = np.sort(order)
     return {
-        "high": high.view(np.int64),
-        "low": low.view(np.int32),
-        "salt": np.where(ids > ids[np.arange(len(ids)) - place], place, 0).astype(np.int32),
-        "id": ids,
-        "variant": variants[order],
-        "start": (starts - words.firsts[words.text_of[starts]]).astype(np.int32),
+        "high": high[kept].view(np.int64),
+        "low": low[kept].view(np.int32),
+        "salt": salt[kept],
+        "id": ids[kept],
+        "variant": variants[kept],
+        "start": (starts - words.firsts[words.text_of[starts]])[kept].astype(np.int32),
     }
 
 
