@@ -19,6 +19,9 @@ from stopreach.sources.scratch import release, row_count, stage
 SHARD_BYTES = 64 << 20
 
 _HASH_BITS = 63
+# SQL for the range of hashes in a bucket.
+_FIRST_HASH = f"shiftleft(prefix, {_HASH_BITS} - depth)"
+_LAST_HASH = f"({_FIRST_HASH} | shiftright({2**_HASH_BITS - 1}, depth))"
 # One pass over the sizes splits a bucket on this many more bits than its size calls for on average.
 _SPARE_BITS = 2
 
@@ -30,6 +33,24 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, seed: int = 0)
     so where those alone are too large they fill overflow pages, as in ``h0110-2``. Only a single text of over
     ``max_bytes`` breaks the limit, in a shard of its own. Odd rows follow the rules in ``documents``.
     """
+    rows, _ = _sharded(docs, max_bytes, seed)
+    return restored(rows, shard=F.col("shard"))
+
+
+def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES, seed: int = 0) -> DataFrame:
+    """Write each shard as one Parquet file under ``<folder>/shard=<name>``, and give the stored rows.
+
+    The folder must not exist yet. Each slot of the directory has a task, which writes the shard that begins there.
+    """
+    rows, global_depth = _sharded(docs, max_bytes, seed)
+    task = (_prefix(_FIRST_HASH, global_depth) + F.col("page")).cast("int")
+    sharded = restored(rows.repartitionById(2**global_depth, task), shard=F.col("shard"))
+    sharded.write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
+
+
+def _sharded(docs: DataFrame, max_bytes: int, seed: int) -> tuple[DataFrame, int]:
+    """The keyed documents with their bucket, ``page`` and ``shard``, and how many bits index the directory."""
     if max_bytes < 1:
         raise ValueError("A shard must be allowed at least one byte.")
     rows = keyed(docs).select(
@@ -38,21 +59,12 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, seed: int = 0)
         F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("bigint").alias("n_bytes"),
     )
     buckets = _split_until_fitting(stage(rows.select("hash", "n_bytes")), max_bytes)
-    rows = _with_bucket(rows, buckets).withColumn("shard", F.expr("'h' || lpad(bin(prefix), depth, '0')"))
+    global_depth = row_count(buckets).bit_length()
+    name = F.expr("'h' || lpad(bin(prefix), depth, '0')")
+    rows = _with_bucket(rows, buckets, global_depth).withColumns({"shard": name, "page": F.lit(0)})
     if not buckets.where("overflows").isEmpty():
-        paged = _on_pages(rows.where("overflows"), max_bytes)
-        rows = rows.where("NOT overflows").select("row", "shard").union(paged.select("row", "shard"))
-    return restored(rows, shard=F.col("shard"))
-
-
-def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES, seed: int = 0) -> DataFrame:
-    """Write each shard as one Parquet file under ``<folder>/shard=<name>``, and give the stored rows.
-
-    The folder must not exist yet.
-    """
-    sharded = assign_shards(docs, max_bytes, seed)
-    sharded.repartition("shard").write.partitionBy("shard").parquet(folder)
-    return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
+        rows = rows.where("NOT overflows").union(_on_pages(rows.where("overflows"), max_bytes).select(rows.columns))
+    return rows, global_depth
 
 
 def _split_until_fitting(sizes: DataFrame, max_bytes: int) -> DataFrame:
@@ -90,16 +102,13 @@ def _totals(sizes: DataFrame, shallowest: int, deepest: int) -> DataFrame:
     return ancestors.groupBy("depth", _prefix("least", "depth").alias("prefix")).agg(*totals)
 
 
-def _with_bucket(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Look each hash up in the directory, which is indexed by as many of its first bits as tell the buckets apart.
+def _with_bucket(rows: DataFrame, buckets: DataFrame, global_depth: int) -> DataFrame:
+    """Look each hash up in the directory, which is indexed by its first ``global_depth`` bits.
 
     A shallower bucket is entered in several slots. The few deeper ones share a slot instead of doubling the
     directory, which thus never has over three entries per bucket.
     """
-    global_depth = row_count(buckets).bit_length()
-    first_hash = f"shiftleft(prefix, {_HASH_BITS} - depth)"
-    last_hash = f"({first_hash} | shiftright({2**_HASH_BITS - 1}, depth))"
-    slots = F.sequence(_prefix(first_hash, global_depth), _prefix(last_hash, global_depth))
+    slots = F.sequence(_prefix(_FIRST_HASH, global_depth), _prefix(_LAST_HASH, global_depth))
     directory = buckets.withColumn("slot", F.explode(slots))
     directory = broadcast_if_small(directory, max_rows=3 * row_count(buckets))
     looked_up = rows.withColumn("slot", _prefix("hash", global_depth)).join(directory, "slot")
@@ -110,7 +119,8 @@ def _on_pages(listings: DataFrame, max_bytes: int) -> DataFrame:
     """Add the page to the ``shard`` of listings that overflow. Those of one document are all of one size."""
     ordered = in_order(listings.withColumn("listing", F.monotonically_increasing_id()), ["hash"], ["listing"])
     page = F.expr(f"position div greatest({max_bytes} div greatest(n_bytes, 1), 1)")
-    return ordered.with_position("position").frame().withColumn("shard", F.concat_ws("-", "shard", page))
+    numbered = ordered.with_position("position").frame()
+    return numbered.withColumns({"page": page, "shard": F.concat_ws("-", "shard", page)})
 
 
 def _prefix(hash_sql: str, depth: int | str) -> Column:
