@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from stopreach.functions.arithmetic import sum_where
 from stopreach.llm.documents import KEY, join_findings, join_staged, keyed
+from stopreach.llm.key_filter import build_filter, passes_filter
 from stopreach.llm.tasks import Shipped, chunks, map_chunks
 from stopreach.llm.tree_walk import INDEX_BITS, FrequentSequences
 from stopreach.sources.scratch import release, stage
@@ -117,6 +118,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     follow the rules in ``documents``.
     """
     frequent = Shipped(docs.sparkSession, FrequentSequences(model.levels))
+    answerable = Shipped(docs.sparkSession, build_filter(model.followers))
     texts = keyed(docs).selectExpr(*KEY, "bigint(row.doc_id) AS doc_id", "row.text")
 
     def walk(chunk: pa.RecordBatch) -> dict:
@@ -124,7 +126,8 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     def ask(chunk: pa.RecordBatch) -> dict:
         text, keys = frequent.value.open_questions(chunk["text"])
-        return {**{name: chunk[name].take(text) for name in KEY}, "key": keys}
+        worth_asking = passes_filter(answerable.value, keys)
+        return {**{name: chunk[name].take(text[worth_asking]) for name in KEY}, "key": keys[worth_asking]}
 
     schema = "id bigint, variant bigint, doc_id bigint, n_tokens bigint, n_frequent bigint, base double, score double"
     walked = stage(map_chunks(texts, walk, schema))
@@ -135,6 +138,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     totals = totals.join(walked.groupBy(KEY).count(), KEY).selectExpr(*KEY, *[f"{s} div count AS {s}" for s in sums])
     scored = join_findings(walked, totals, KEY, "left").fillna(0, list(sums))
     frequent.destroy()
+    answerable.destroy()
 
     unseen = -F.col("n_tokens") * math.log10(model.n_tokens + model.n_kinds + 1)
     return scored.select(

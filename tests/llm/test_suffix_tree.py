@@ -8,8 +8,10 @@ from functools import cache
 
 import pytest
 
+from stopreach.llm import key_filter
 from stopreach.llm.queries import language_model_report
 from stopreach.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
+from stopreach.sources.scratch import stage
 from tests.llm.corpora import by_id, documents, read_texts
 from tests.support.compare import assert_rows
 
@@ -95,3 +97,12 @@ def test_the_tree_foretells_held_out_documents_better_than_its_root(spark, sampl
 def test_a_tree_that_could_outgrow_an_executor_is_refused():
     with pytest.raises(ValueError, match="min_share"):
         TreeSettings(min_share=0)
+
+
+@pytest.mark.parametrize(("max_words", "others_passed"), [(key_filter.MAX_WORDS, 0.06), (1, 1.0)])
+def test_a_key_filter_passes_all_of_its_keys_however_full_it_is(spark, monkeypatch, max_words, others_passed):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", max_words)
+    keys = spark.range(20_000).selectExpr("id", "xxhash64(id) AS key")
+    words = key_filter.build_filter(stage(keys.where("id < 10000")))
+    passed = key_filter.passes_filter(words, keys.toArrow()["key"].to_numpy())
+    assert passed[:10_000].all() and passed[10_000:].mean() == pytest.approx(others_passed, abs=0.02)
