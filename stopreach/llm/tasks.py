@@ -17,12 +17,12 @@ CHUNK_BYTES = 1 << 20
 Value = TypeVar("Value")
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``CHUNK_BYTES`` in their string columns."""
+def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``n_bytes``, or ``CHUNK_BYTES``, in their string columns."""
     for batch in batches:
         texts = [column for column in batch.columns if column.type in (pa.string(), pa.large_string())]
         lengths = sum(pc.binary_length(text).fill_null(0).to_numpy().astype(np.int64) for text in texts)
-        firsts = np.flatnonzero(np.diff(np.cumsum(lengths + 1) // CHUNK_BYTES, prepend=-1))
+        firsts = np.flatnonzero(np.diff(np.cumsum(lengths + 1) // (n_bytes or CHUNK_BYTES), prepend=-1))
         for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, stop - first)
 

@@ -39,6 +39,8 @@ _MAGIC = b"EFTOKEN1"
 # Magic, bytes per id, widths of the low bits and the doc_ids, documents, least doc_id, and the sections' lengths.
 _HEADER = "<8sBBBxIq6Q"
 _MANIFEST = "file string, n_documents bigint, n_tokens bigint"
+# A task encodes about this many bytes of text, or hands on this many tokens, at a time.
+_ENCODED_AT_ONCE = 3 << 20
 _READ_TOKENS = 1 << 20
 
 
@@ -116,13 +118,12 @@ class TokenFile:
 
 
 def file_parts(doc_ids: pa.Array, documents: list[bytes], id_bytes: int) -> list[bytes]:
-    """The header and the sections of the file that holds these encoded documents."""
+    """The bytes, in pieces, of the file that holds these encoded documents."""
     boundaries = EliasFano.encode(offsets_of(np.array([len(ids) // id_bytes for ids in documents])))
     least_id = pc.min(doc_ids).as_py() or 0
     above_least = (doc_ids.fill_null(least_id).to_numpy() - least_id).view(np.uint64)
     id_width = int(above_least.max()).bit_length()
     sections = [
-        b"".join(documents),
         boundaries.low,
         boundaries.high,
         boundaries.samples,
@@ -130,7 +131,8 @@ def file_parts(doc_ids: pa.Array, documents: list[bytes], id_bytes: int) -> list
         pack_bits(doc_ids.is_null().to_numpy(zero_copy_only=False), 1),
     ]
     widths = id_bytes, boundaries.low_width, id_width
-    return [struct.pack(_HEADER, _MAGIC, *widths, len(documents), least_id, *map(len, sections)), *sections]
+    lengths = sum(map(len, documents)), *map(len, sections)
+    return [struct.pack(_HEADER, _MAGIC, *widths, len(documents), least_id, *lengths), *documents, *sections]
 
 
 def _write_partition(
@@ -149,9 +151,8 @@ def _fill_files(
 ) -> Iterator[tuple[list[int | None], list[bytes]]]:
     """The ``doc_id``s and the encoded documents of one file after the other."""
     doc_ids, documents, n_bytes = [], [], 0
-    for chunk in chunks(batches):
-        texts = chunk["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
-        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(texts)):
+    for chunk in chunks(batches, _ENCODED_AT_ONCE):
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
             doc_ids.append(doc_id)
             documents.append(ids)
             n_bytes += len(ids)

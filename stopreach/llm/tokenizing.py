@@ -1,19 +1,20 @@
 """Turn texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from array import array
 from functools import cached_property
-from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# The most words whose ids a Python worker remembers, which takes about 150 MB, and the longest such word.
-CACHED_WORDS = 1_000_000
-_CACHED_WORD_BYTES = 32
+from stopreach.llm.words import offsets_of
 
-# New words are encoded this many to a text, with a rare character between them whose id shows where each ends.
+# A Python worker remembers words and their ids until they take this many bytes, which is over a million words.
+CACHE_BYTES = 32 << 20
+
+# New words are encoded this many to a text, each followed by a rare character whose id shows where the word ends.
 _WORDS_PER_TEXT = 200
 _DIVIDER = b" \x01 "
 
@@ -30,7 +31,14 @@ class TextEncoder:
         self.end_id, self.by_word = end_id, by_word
         largest_id = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
         self.id_bytes = 2 if largest_id < 2**16 else 4
-        self._ids_of: dict[bytes, bytes] = {}
+        self._known = pa.record_batch(dict.fromkeys(("word", "ids"), pa.array([], pa.binary())))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text and the end id after them, as unsigned integers of ``id_bytes``. Null is empty."""
+        texts, end = texts.cast(pa.string()).fill_null(""), self.end_id.to_bytes(self.id_bytes, "little")
+        if self.by_word:
+            return [ids + end for ids in self._encode_by_word(texts)]
+        return [self._ids_of(text).tobytes() + end for text in _as_bytes(texts)]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -41,47 +49,36 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text and the end id after them, as unsigned integers of ``id_bytes``."""
-        end = self._packed([self.end_id])
-        return [ids + end for ids in (self._encode_by_word(texts) if self.by_word else map(self._encode_whole, texts))]
-
-    def _encode_whole(self, text: bytes) -> bytes:
+    def _ids_of(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return self._packed(encoding.ids)
-
-    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
-        """The words that come first stay in the cache. They include all common ones."""
-        found, lengths, missing = [], [], []
-        for text in texts:
-            words = text.split()
-            known = list(map(self._ids_of.get, words))
-            missing += [(len(found) + place, words[place]) for place, ids in enumerate(known) if ids is None]
-            found += known
-            lengths.append(len(words))
-        new = self._encode_words(list({word for _, word in missing}))
-        for place, word in missing:
-            found[place] = new[word]
-        if len(self._ids_of) < CACHED_WORDS:
-            self._ids_of.update(entry for entry in new.items() if len(entry[0]) <= _CACHED_WORD_BYTES)
-        return [b"".join(found[first:stop]) for first, stop in pairwise(accumulate(lengths, initial=0))]
-
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        return np.array(encoding.ids, f"<u{self.id_bytes}")
+
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.flatten().cast(pa.binary()).dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        return _as_bytes(pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b""))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of different words. Those that come first stay known, and they include all common ones."""
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        groups = (unknown[first : first + _WORDS_PER_TEXT] for first in range(0, len(unknown), _WORDS_PER_TEXT))
+        new = [pa.record_batch({"word": group, "ids": self._encode_together(_as_bytes(group))}) for group in groups]
+        if self._known.nbytes < CACHE_BYTES:
+            self._known = pa.concat_batches([self._known, *new])
+        found = pa.concat_batches([known, *new])
+        return found["ids"].take(pc.index_in(words, found["word"]))
+
+    def _encode_together(self, words: list[bytes]) -> pa.Array:
         """One call for many words is much cheaper than one for each, which is left for words that hold the divider."""
-        divider, ids_of = self._encode_whole(_DIVIDER), {}
-        for first in range(0, len(words), _WORDS_PER_TEXT):
-            some = words[first : first + _WORDS_PER_TEXT]
-            ids = self._encode_whole(_DIVIDER.join([*some, b""]))
-            stops = self._places_of(divider, ids)
-            pieces = [ids[start + self.id_bytes : stop] for start, stop in pairwise([-self.id_bytes, *stops])]
-            ids_of.update(zip(some, pieces if len(pieces) == len(some) else map(self._encode_whole, some)))
-        return ids_of
-
-    def _places_of(self, one_id: bytes, ids: bytes) -> list[int]:
-        if len(one_id) != self.id_bytes:
-            return []
-        one_id, ids = (np.frombuffer(packed, f"u{self.id_bytes}") for packed in (one_id, ids))
-        return (self.id_bytes * np.flatnonzero(ids == one_id)).tolist()
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return array("H" if self.id_bytes == 2 else "I", ids).tobytes()
+        ids, divider = self._ids_of(_DIVIDER.join([*words, b""])), self._ids_of(_DIVIDER)
+        if len(divider) != 1 or len(ends := np.flatnonzero(ids == divider)) != len(words):
+            return pa.array([self._ids_of(word).tobytes() for word in words], pa.binary())
+        offsets = offsets_of(self.id_bytes * (np.diff(ends, prepend=-1) - 1)).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[ids != divider])]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+
+def _as_bytes(values: pa.Array) -> list[bytes]:
+    return values.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()

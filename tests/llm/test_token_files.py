@@ -52,13 +52,13 @@ def test_a_file_gives_any_document_and_any_id_back():
 
 
 def test_encoding_word_by_word_gives_the_same_ids_even_with_a_full_cache(monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 1000)
     whole, by_word = (TextEncoder(_vocabulary(), 1, by_word) for by_word in (False, True))
 
     @settings(deadline=None)
-    @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\t's1Σ́")).map(str.encode)))
+    @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\t's1Σ́"))))
     def check(texts):
-        assert by_word.encode(texts) == whole.encode(texts)
+        assert by_word.encode(pa.array(texts, pa.string())) == whole.encode(pa.array(texts, pa.string()))
 
     check()
 
