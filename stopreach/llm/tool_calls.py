@@ -8,14 +8,15 @@ from collections.abc import Mapping
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.llm.chat_turns import Event, read_turn
+from stopreach.llm.documents import join_staged
 from stopreach.llm.json_schema import check_schema
 from stopreach.llm.tasks import map_chunks
 from stopreach.operators.ordered import in_order
-from stopreach.sources.scratch import release, stage
+from stopreach.sources.scratch import stage
 
 RECORD_BYTES = 1 << 20
 
@@ -45,15 +46,11 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], record_
         check_schema(schema)
     events = stage(_events(turns, dict(tools)))
     own = events.where("kind IN ('message', 'call', 'problem')").select(*_CONVERSATION, *_PLACE, "kind", "body")
-    placed = in_order(own.unionByName(_linked(events)), _CONVERSATION, [*_PLACE, "kind", "body"])
-    release(events)
-
-    size = F.coalesce(F.octet_length("body"), F.lit(0)) + 1
-    entries = placed.with_total_before("bytes_before", size).frame()
-    entries = entries.withColumn("turn_start", F.min("bytes_before").over(Window.partitionBy(_TURN)))
-    records = entries.groupBy(*_CONVERSATION, F.expr(f"turn_start div {record_bytes} AS part")).agg(
-        F.sort_array(F.collect_list(_if_kind("message", F.struct("bytes_before", "body")))).alias("messages"),
-        F.count(_if_kind("call", F.lit(1))).alias("n_calls"),
+    entries = own.unionByName(stage(_linked(events)))
+    entries = join_staged(entries, _later_parts(entries, record_bytes), _TURN, "left").fillna(0, ["part"])
+    records = entries.groupBy(*_CONVERSATION, "part").agg(
+        F.sort_array(F.collect_set(_if_kind("message", F.struct(*_PLACE, "body")))).alias("messages"),
+        F.size(F.collect_set(_if_kind("call", F.struct(*_PLACE)))).cast("bigint").alias("n_calls"),
         F.sort_array(F.collect_set(_if_kind("problem", F.col("body")))).alias("problems"),
     )
     return records.select(
@@ -68,16 +65,16 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], record_
 
 
 def _events(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    distinct = turns.selectExpr(
+    named = turns.selectExpr(
         "conv_id IS NULL AS unnamed",
         "coalesce(bigint(conv_id), 0) AS conversation",
         f"coalesce(bigint(turn), {_LAST_TURN}) AS turn",
         "role",
-        "coalesce(text, '') AS text",
-    ).distinct()
+        "make_valid_utf8(coalesce(text, '')) AS text",
+    )
     schema = "unnamed boolean, conversation bigint, turn bigint, tie bigint,"
     schema += " kind string, body string, call_id string, wave bigint, slot bigint"
-    return map_chunks(distinct.withColumn("tie", F.xxhash64("role", "text")), partial(_read, tools=tools), schema)
+    return map_chunks(named.withColumn("tie", F.xxhash64("role", "text")), partial(_read, tools=tools), schema)
 
 
 def _read(chunk: pa.RecordBatch, tools: Mapping[str, Mapping]) -> dict:
@@ -97,17 +94,17 @@ def _linked(events: DataFrame) -> DataFrame:
     calls = calls.agg(
         F.min(_if_kind("call", place)).alias("called"),
         F.min(_if_kind("use", place)).alias("used"),
-        F.count(_if_kind("call", place)).alias("n_calls"),
+        F.max(_if_kind("call", place)).alias("last_called"),
     )
     results = events.where("kind = 'result'").groupBy(call_id)
     first_result = F.min(F.struct(place.alias("place"), "body")).alias("result")
-    results = results.agg(first_result, F.count("*").alias("n_results"))
+    results = results.agg(first_result, F.max(place).alias("last_result"))
     linked = calls.join(results.hint("shuffle_hash"), call_id, "full")
 
     problems = {
         "unanswered_call": "called IS NOT NULL AND result IS NULL",
-        "repeated_call_id": "n_calls > 1",
-        "repeated_result": "n_results > 1",
+        "repeated_call_id": "last_called > called",
+        "repeated_result": "last_result > result.place",
         "result_without_call": "called IS NULL AND result IS NOT NULL",
         "use_before_call": "used IS NOT NULL AND (called IS NULL OR (used.turn, used.tie) < (called.turn, called.tie))",
     }
@@ -121,5 +118,14 @@ def _linked(events: DataFrame) -> DataFrame:
     return listed.where("body IS NOT NULL").select(*_CONVERSATION, "place.*", "kind", "body")
 
 
+def _later_parts(entries: DataFrame, record_bytes: int) -> DataFrame:
+    """The ``part`` of each turn that does not go into its conversation's first record. Only sizes are sorted."""
+    size = (F.coalesce(F.octet_length("body"), F.lit(0)) + 1).alias("size")
+    listed_once = entries.select(*_CONVERSATION, *_PLACE, size).distinct()
+    turns = in_order(listed_once.groupBy(_TURN).agg(F.sum("size").alias("size")), _CONVERSATION, ["turn", "tie"])
+    placed = turns.with_total_before("bytes_before", F.col("size")).frame()
+    return placed.selectExpr(*_TURN, f"bytes_before div {record_bytes} AS part").where("part > 0")
+
+
 def _if_kind(kind: str, value: Column) -> Column:
     return F.when(F.col("kind") == kind, value)
