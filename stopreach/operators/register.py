@@ -76,14 +76,16 @@ def versions(states: DataFrame) -> DataFrame:
 
 
 def changed_steps(known: DataFrame, new: DataFrame) -> DataFrame:
-    """Put new moves in order among known ones, and give each move that ``is_new`` or follows a new one.
+    """Put new moves in order among known ones, and give each move that is new or follows a new one.
 
-    The struct ``before`` is the stop's previous move. Moves may be listed any number of times.
+    The struct ``before`` is the stop's previous move. Moves may be listed any number of times, so even a new one
+    may be one that ``was_known``.
     """
     marked = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    moves = marked.groupBy(*STATE_COLUMNS).agg(F.max("is_new").alias("is_new"))
+    moves = marked.groupBy(*STATE_COLUMNS).agg(F.max("is_new").alias("is_new"), (~F.min("is_new")).alias("was_known"))
     steps = in_order(moves, STOP, STATE_ORDER).with_previous("before", *STATE_COLUMNS, "is_new").frame()
-    return steps.where("is_new OR before.is_new").withColumn("before", F.col("before").dropFields("is_new"))
+    changed = steps.where("is_new OR before.is_new").drop("is_new")
+    return changed.withColumn("before", F.col("before").dropFields("is_new"))
 
 
 def with_step_length(steps: DataFrame) -> DataFrame:

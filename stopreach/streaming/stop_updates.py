@@ -79,9 +79,9 @@ def stream_stop_jumps(
         steps = stage(register.changed_steps(known, batch))
         # A step that is appended twice, or that a later move has split, does no harm: only its two moves are used.
         stored = steps.withColumn("period", _period("changed_at")).hint("rebalance", "period")
-        stored.drop("is_new").write.mode("append").partitionBy("period").parquet(f"{output}/moves")
+        stored.write.mode("append").partitionBy("period").parquet(f"{output}/moves")
         measured, far = register.with_step_length(steps), F.col("distance_m") >= min_metres
-        jumps.upsert(measured.where(far), gone=measured.where(~far & ~F.col("is_new")))
+        jumps.upsert(measured.where(far), gone=measured.where(~far & F.col("was_known")))
         last_moves.upsert(register.latest_states(batch))
 
     arriving = _arriving_states(spark, data_dir).where("NOT removed")

@@ -78,6 +78,8 @@ def test_a_late_update_between_two_others_takes_their_jump_back(spark, tmp_path)
     # A new last move is measured from a stored one, and a later batch leaves its jump alone.
     assert_rows(jumps_after((4, 4, 0.03)), [(4,)])
     assert_rows(jumps_after((5, 5, 0.031)), [(4,)])
+    # A jump is taken back even if its update is delivered again along with the late one.
+    assert_rows(jumps_after((4, 4, 0.03), (6, 3.5, 0.029)), [(6,)])
 
 
 def _move(number: int, code: str, when: float, north: float) -> tuple:
@@ -125,3 +127,12 @@ def test_only_late_updates_read_history_and_only_back_to_their_own_time(spark, t
         add_file(data_dir, "stop_updates", [move])
         jumps = stop_updates.stream_stop_jumps(spark, data_dir, str(output))
     assert_rows(jumps.select("previous_update_id", "update_id"), [(1, 2), (2, 5), (5, 3), (3, 4)])
+
+
+def test_jumps_after_many_batches_of_late_tied_and_repeated_updates(spark, tmp_path):
+    chance, data_dir = random.Random(9), write_tables(tmp_path / "data")
+    moves = [_move(n, chance.choice("abc"), 20 * chance.randrange(9), chance.randrange(4) / 200) for n in range(60)]
+    for _ in range(6):
+        add_file(data_dir, "stop_updates", chance.choices(moves, k=15))
+        jumps = stop_updates.stream_stop_jumps(spark, data_dir, str(tmp_path / "output"))
+        assert_as_defined(jumps, "stream_stop_jumps", data_dir)
