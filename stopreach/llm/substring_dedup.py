@@ -6,10 +6,11 @@
    first document that has each.
 3. The windows that an earlier document has are merged into spans and cut out.
 
-However common a passage is, each chunk of text settles its own occurrences and lets only one or two of them meet
-those of other chunks. The rest are salted.
+However common a passage is, each task settles its own occurrences and lets only the first few meet those of other
+tasks. The rest are salted by their row, and so spread evenly.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopreach.llm.documents import KEY, join_findings, keyed, restored
+from stopreach.llm.documents import KEY, LAST_ID, join_findings, keyed, restored
+from stopreach.llm.recent_keys import RecentKeys
 from stopreach.llm.recompression import window_anchors
-from stopreach.llm.tasks import map_chunks, per_row
+from stopreach.llm.tasks import chunks, per_row
 from stopreach.llm.words import SPANS, Words, changes, covered, hash_pairs, hash_windows, offsets_of, scramble
 from stopreach.sources.scratch import release, stage
 
@@ -51,10 +53,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
 def _windows_with_shared_anchors(rows: DataFrame, size: int) -> DataFrame:
     """Each ``id`` with its ``suspects``: ranges of windows, each as its first window times ``size`` plus its length."""
-    anchors = map_chunks(
-        rows.select("id", "row.text"), partial(_anchors, size=size), "name bigint, salt int, id bigint, windows bigint"
-    )
-    shared = (F.col("salt") > 0) | (F.count("*").over(Window.partitionBy("name", "salt")) > 1)
+    texts = _salted(rows.select(*KEY, "row.text"))
+    anchors = texts.mapInArrow(partial(_list_anchors, size=size), "name bigint, salt int, id bigint, windows bigint")
+    shared = (F.col("salt") != 0) | (F.count("*").over(Window.partitionBy("name", "salt")) > 1)
     suspects = anchors.withColumn("shared", shared).where("shared")
     return suspects.groupBy("id").agg(F.collect_set("windows").alias("suspects"))
 
@@ -62,33 +63,55 @@ def _windows_with_shared_anchors(rows: DataFrame, size: int) -> DataFrame:
 def _verified_repeats(suspected: DataFrame, size: int) -> DataFrame:
     """Each ``KEY`` with its ``repeats``: one start for each different window that an earlier document has."""
     schema = "high bigint, low int, salt int, id bigint, variant bigint, start int"
-    windows = map_chunks(suspected, partial(_fingerprints, size=size), schema)
-    later = (F.col("salt") > 0) | (F.col("id") > F.min("id").over(Window.partitionBy("high", "low", "salt")))
+    windows = _salted(suspected).mapInArrow(partial(_list_fingerprints, size=size), schema)
+    later = (F.col("salt") != 0) | (F.col("id") > F.min("id").over(Window.partitionBy("high", "low", "salt")))
     return windows.withColumn("later", later).where("later").groupBy(KEY).agg(F.collect_set("start").alias("repeats"))
 
 
-def _anchors(chunk: pa.RecordBatch, size: int) -> dict:
-    """One row per anchor and range of fewer than ``size`` windows. A salt says that the chunk shares it already."""
+def _salted(texts: DataFrame) -> DataFrame:
+    """Give each row a ``salt`` other than 0.
+
+    Which rows a task salts depends on their order. That is fixed by a sort, so that a task that is run again after
+    the loss of an executor sends every row where it did before.
+    """
+    return texts.sortWithinPartitions(KEY).withColumn("salt", F.hash(F.monotonically_increasing_id()).bitwiseOR(1))
+
+
+def _list_anchors(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    times_met = RecentKeys(1, missing=0)
+    return (pa.record_batch(_anchors(chunk, size, times_met)) for chunk in chunks(batches))
+
+
+def _list_fingerprints(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    least_ids = RecentKeys(2, missing=LAST_ID)
+    return (pa.record_batch(_fingerprints(chunk, size, least_ids)) for chunk in chunks(batches))
+
+
+def _anchors(chunk: pa.RecordBatch, size: int, times_met: RecentKeys) -> dict:
+    """One row per anchor and range of fewer than ``size`` windows. A salt says that the task has met it twice."""
     words = Words.of(chunk["text"])
     starts = words.window_starts(size)
     names = window_anchors(words.hashes(), size)[starts] if len(starts) else np.zeros(0, np.uint64)
     text = words.text_of[starts]
     first = np.flatnonzero(_places_in_runs(changes(names, text)) % (size - 1) == 0)
     lengths = np.diff(first, append=len(starts))
-    names, text = names[first], text[first]
+    names, text = names[first].view(np.int64), text[first]
 
-    order, salt = np.argsort(names), np.zeros(len(names), np.int32)
-    salt[order] = np.maximum(_places_in_runs(changes(names[order])) - 1, 0)
+    order, n_before = np.argsort(names), np.zeros(len(names), np.int64)
+    keys, opens = names[order, None], changes(names[order])
+    n_before[order] = times_met.get(keys) + _places_in_runs(opens)
+    closes = np.roll(opens, -1)
+    times_met.put(keys[closes], n_before[order[closes]] + 1)
     return {
-        "name": names.view(np.int64),
-        "salt": salt,
+        "name": names,
+        "salt": chunk["salt"].to_numpy()[text] * (n_before >= 2),
         "id": chunk["id"].take(text),
         "windows": (starts[first] - words.firsts[text]) * size + lengths,
     }
 
 
-def _fingerprints(chunk: pa.RecordBatch, size: int) -> dict:
-    """One row per document and different suspect window. A salt says that the chunk has it in an earlier document."""
+def _fingerprints(chunk: pa.RecordBatch, size: int, least_ids: RecentKeys) -> dict:
+    """One row per document and different suspect window. A salt says that the task has it in an earlier document."""
     words = Words.of(chunk["text"])
     text, packed = _listed(chunk["suspects"])
     # Documents that share an id also share their suspects, which may then lie beyond a text's last window.
@@ -97,11 +120,15 @@ def _fingerprints(chunk: pa.RecordBatch, size: int) -> dict:
     high, low = _fingerprint(words, starts, size)
     ids, variants = (chunk[name].to_numpy()[words.text_of[starts]] for name in KEY)
 
-    order = np.lexsort((variants, ids, high))
+    order = np.argsort(high, kind="stable")
     order = order[changes(high[order], low[order], ids[order], variants[order])]
-    place = _places_in_runs(changes(high[order], low[order]))
-    salt = np.zeros(len(starts), np.int32)
-    salt[order] = np.where(ids[order] > ids[order[np.arange(len(order)) - place]], place, 0)
+    opens = changes(high[order], low[order])
+    first = order[opens]
+    keys = np.column_stack([high[first].view(np.int64), low[first]])
+    least = np.minimum(ids[first], least_ids.get(keys))
+    least_ids.put(keys, least)
+    salt = chunk["salt"].to_numpy()[words.text_of[starts]]
+    salt[order] *= ids[order] > least[np.cumsum(opens) - 1]
     # In the order of the text, neighbouring rows share their document, which then compresses well in the shuffle.
     kept = np.sort(order)
     return {

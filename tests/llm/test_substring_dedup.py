@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stopreach.llm import recent_keys, substring_dedup
 from stopreach.llm.recompression import Symbols, name_pairs, name_runs, window_anchors
 from stopreach.llm.substring_dedup import remove_repeated_passages
 from stopreach.llm.words import Words, changes, scramble
@@ -39,8 +40,12 @@ def test_neighbouring_windows_mostly_share_their_anchor():
     assert changes(window_anchors(Words.of(pa.array([prose(1, 5000)])).hashes(), 13)).mean() < 1 / 3
 
 
+@pytest.mark.parametrize("n_slots", [61, recent_keys.N_SLOTS])
 @pytest.mark.parametrize(("window", "letters"), [(2, "abcdefghijklmnopqrstuvwxyzäö"), (13, "ab"), (50, "a" * 30 + "b")])
-def test_cuts_equal_brute_force_on_texts_full_of_runs_and_chance_repeats(spark, small_chunks, window, letters):
+def test_cuts_equal_brute_force_on_texts_full_of_runs_and_chance_repeats(
+    spark, small_chunks, monkeypatch, window, letters, n_slots
+):
+    monkeypatch.setattr(recent_keys, "N_SLOTS", n_slots)
     chance = random.Random(window)
     texts = [chance.choices(letters, k=chance.randrange(150)) for _ in range(120)]
     result = by_id(remove_repeated_passages(documents(spark, [" ".join(words) for words in texts]), window))
@@ -54,6 +59,21 @@ def test_cuts_equal_brute_force_on_texts_full_of_runs_and_chance_repeats(spark,
     assert sum(0 < row.n_removed < row.n_words for row in result) > 10
 
 
+def test_a_task_lets_a_common_passage_meet_other_tasks_only_in_its_first_documents(small_chunks):
+    ids = np.arange(500)
+    columns = {"id": ids, "variant": ids, "salt": ids + 1, "text": [prose("common", 13)] * 500, "suspects": [[1]] * 500}
+    for listing, n_unsalted in ((substring_dedup._list_anchors, 2), (substring_dedup._list_fingerprints, 1)):
+        batches = list(listing([pa.record_batch(columns)], 13))
+        rows_per_salt = np.bincount(pa.Table.from_batches(batches)["salt"])
+        assert len(batches) > 50 and rows_per_salt.sum() == 500
+        assert (rows_per_salt[0], rows_per_salt[1:].max()) == (n_unsalted, 1)
+
+
+def test_salts_do_not_depend_on_the_order_in_which_rows_reach_a_task(spark):
+    rising, falling = (spark.range(*ends, 1).selectExpr("id", "0 AS variant") for ends in ((0, 9, 1), (8, -1, -1)))
+    assert substring_dedup._salted(rising).collect() == substring_dedup._salted(falling).collect()
+
+
 def test_only_the_passage_goes_and_its_span_points_into_the_original(spark):
     passage = prose("shared", 60)
     respaced = passage.replace(" ", "\n", 5)
