@@ -63,9 +63,13 @@ def numbered_mix(
 
 
 def with_shuffle_key(mixed: DataFrame, seed: int = 0) -> DataFrame:
-    """Give a mix that was stored, and so may be read in any order, its ``shuffle_key`` back."""
-    rows = keyed(mixed).withColumn("copy", F.row_number().over(Window.partitionBy(KEY).orderBy(KEY)))
-    return restored(rows, shuffle_key=_shuffle_key(seed))
+    """Give a mix that was stored, and so may be read in any order, its ``shuffle_key`` back.
+
+    Equal rows are counted before they are shuffled and then repeated in steps, so no task gets all copies of one.
+    """
+    most_copies = mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
+    counted = keyed(mixed).groupBy(*KEY, "row").agg(F.count("*").cast("int").alias("n_copies"))
+    return restored(_each_copy(counted, most_copies), shuffle_key=_shuffle_key(seed))
 
 
 def _shuffled_copies(

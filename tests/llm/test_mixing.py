@@ -1,11 +1,14 @@
 """Shares, counts and order of a mix."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stopreach.llm.mixing import mix_sources, numbered_mix, with_shuffle_key
+from tests.llm.corpora import documents
 
 
 def _sources(spark, n_docs: int = 9000):
@@ -57,3 +60,13 @@ def test_sources_without_weight_are_left_out(spark):
     assert mix_sources(_sources(spark), {}).isEmpty()
     with pytest.raises(ValueError, match="negative"):
         mix_sources(_sources(spark), {"web": -1})
+
+
+def test_a_stored_mix_gets_its_keys_back_without_one_task_holding_all_copies_of_a_document(spark):
+    docs = documents(spark, [f"text {n}" for n in range(1000)], ["rare"] + ["web"] * 999)
+    mix = numbered_mix(docs, {"rare": 9, "web": 1}, epochs=5)
+    keyed_again = with_shuffle_key(mix.select(docs.columns)).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(row.shuffle_key, row.doc_id) for row in mix.collect()]
+    assert sorted((row.shuffle_key, row.doc_id) for row in keyed_again) == expected
+    copies_per_task = Counter(row.task for row in keyed_again if row.doc_id == 0)
+    assert max(copies_per_task.values()) < copies_per_task.total() / 2
