@@ -8,8 +8,9 @@ bucket are never listed, however large it is:
 2. Each node of a bucket is verified against the bucket's first. That settles almost all buckets, crowded ones too.
 3. In buckets that still hold several classes, a node is passed over if too little of it occurs in any other class.
    That settles the crowds that merely share a passage.
-4. The other nodes are compared block by block, as matrices, leaving out the pairs within the largest class. A pair of
-   blocks gives only links that join classes.
+4. The other nodes are compared block by block, as matrices. Left out are the pairs within the largest class, and those
+   in which both nodes have too much of their own, such as pages filled in from one template. A pair of blocks gives
+   only links that join classes.
 """
 
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ from stopreach.sources.scratch import row_count, stage, stage_result
 BLOCK_BYTES = 1 << 20
 
 _BLOCK_TEXTS = 1000
+# Blocks hold one kind of node. A kind has these two bits, and a link needs each of them on one side at least.
+_GUEST, _CENTRAL, _N_KINDS = 1, 2, 4
 # Texts are told apart by two 64-bit hashes.
 _TEXT = ["variant", "check"]
 # Allowances for rounding, in exact similarities and in the single-precision bounds on them.
@@ -152,16 +155,17 @@ def _links_to_pivots(members: DataFrame, texts: DataFrame, likeness: Likeness) -
 
 
 def _contenders(members: DataFrame, classes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes that may still link with another class: ``node``, ``label``, and each ``arena`` to compare them in.
+    """The nodes that may still link with another class, with their ``label``, ``central``, and each ``arena``.
 
-    A bucket's arena is named after its largest class, so that the many buckets of one crowd are worked through once.
+    Nodes are compared within arenas. A bucket's arena is named after its largest class, so that the many buckets of
+    one crowd are worked through once.
     """
     labelled = stage(members.where("node <> pivot").join(classes, "node").select("bucket", "node", "label"))
     unsettled = stage(_in_mixed_buckets(labelled).drop("arena"))
     if not row_count(unsettled):
-        return unsettled.selectExpr("label AS arena", "node", "label")
+        return unsettled.selectExpr("label AS arena", "node", "label", "true AS central")
     hopeful = _mostly_shared(unsettled.select("node", "label").distinct().join(texts, "node"), likeness)
-    return _in_mixed_buckets(stage(unsettled.join(hopeful, "node"))).select("arena", "node", "label").distinct()
+    return _in_mixed_buckets(stage(unsettled.join(hopeful, "node"))).drop("bucket").distinct()
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -173,7 +177,11 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _mostly_shared(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes with enough of their weight in shingles that another class has too. No similarity exceeds that."""
+    """The nodes with enough of their weight in shingles that another class has too. No similarity exceeds that.
+
+    Two nodes with the shares ``a`` and ``b`` are at most ``1 / (1 / a + 1 / b - 1)`` alike. To reach the threshold
+    ``t``, one of them must thus be ``central``, with a share of at least ``2 t / (1 + t)``.
+    """
 
     def list_shingles(chunk: pa.RecordBatch) -> dict:
         shingles = Shingles.of(chunk["text"], likeness.shingle_words)
@@ -185,24 +193,28 @@ def _mostly_shared(texts: DataFrame, likeness: Likeness) -> DataFrame:
     classes = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("several"))
     shared = join_staged(shingles, classes.where("several").select("shingle"), ["shingle"], "semi")
     shares = shared.groupBy("node").agg(F.sum("share").alias("share"))
-    return shares.where(F.col("share") >= likeness.threshold - _BOUND_SLACK).select("node")
+    central = F.col("share") >= 2 * likeness.threshold / (1 + likeness.threshold) - _BOUND_SLACK
+    return shares.where(F.col("share") >= likeness.threshold - _BOUND_SLACK).select("node", central.alias("central"))
 
 
 def _links_between_classes(contenders: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Compare the guests of each arena, the nodes outside its own class, with one another and with that class.
 
-    The guests are dealt to the first blocks and the others to the rest. A task gets two blocks, of which at least
-    one holds guests.
+    Each kind of node is dealt to blocks of its own. A task gets two blocks, of which at least one holds guests and
+    at least one central nodes.
     """
     load = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / _BLOCK_TEXTS))
-    loaded = stage(contenders.join(texts, "node").withColumns({"guest": F.expr("label <> arena"), "load": load}))
-    arenas = loaded.groupBy("arena").agg(
-        F.expr("ceil(sum(if(guest, least(load, 1), 0))) AS n_guest_blocks"),
-        F.expr("ceil(sum(if(guest, 0, least(load, 1)))) AS n_home_blocks"),
+    kind = F.expr(f"if(label <> arena, {_GUEST}, 0) | if(central, {_CENTRAL}, 0)")
+    loaded = stage(contenders.join(texts, "node").withColumns({"kind": kind, "load": load}))
+    kinds = loaded.groupBy("arena", "kind").agg(F.expr("ceil(sum(least(load, 1))) AS n"))
+    arenas = kinds.groupBy("arena").agg(F.map_from_entries(F.collect_list(F.struct("kind", "n"))).alias("n_blocks"))
+    dealt = (
+        join_staged(loaded, arenas, ["arena"])
+        .selectExpr("*", f"kind + {_N_KINDS} * pmod(xxhash64(node), n_blocks[kind]) AS block")
+        .selectExpr("*", "explode(n_blocks) AS (partner_kind, n_partners)")
+        .where(f"(kind | partner_kind) = {_GUEST | _CENTRAL}")
+        .selectExpr("*", f"explode(sequence(partner_kind, {_N_KINDS} * n_partners - 1, {_N_KINDS})) AS partner")
     )
-    block = "if(guest, pmod(xxhash64(node), n_guest_blocks), n_guest_blocks + pmod(xxhash64(node), n_home_blocks))"
-    partner = "explode(sequence(0L, n_guest_blocks + if(guest, n_home_blocks, 0) - 1))"
-    dealt = join_staged(loaded, arenas, ["arena"]).selectExpr("*", f"{block} AS block", f"{partner} AS partner")
     tiles = dealt.selectExpr(
         "arena", "least(block, partner) AS left", "greatest(block, partner) AS right", "block", "label", "text"
     )

@@ -92,6 +92,23 @@ def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch, at_any_size):
     assert 50 < len(set(expected.values())) < 200
 
 
+def test_pages_of_one_template_are_not_all_compared_with_one_another(spark, monkeypatch):
+    """The pages are 0.77 alike. The last text, with less of its own, is a near copy of the shorter pages only."""
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 10_000)
+    template = prose("template", 104)
+    texts = [f"{template} {prose(n, 14 if n % 50 == 7 else 15)}" for n in range(300)] + [f"{template} {prose('', 11)}"]
+    tiles_of_pages_alone, link_blocks = spark.sparkContext.accumulator(0), near_dedup._link_blocks
+
+    def counting(tile, likeness):
+        tiles_of_pages_alone.add(texts[-1] not in tile["text"].to_pylist())
+        return link_blocks(tile, likeness)
+
+    monkeypatch.setattr(near_dedup, "_link_blocks", counting)
+    expected = _classes(dict(enumerate(texts)))
+    assert [row.class_id for row in by_id(find_near_copies(documents(spark, texts)))] == list(expected.values())
+    assert (len(set(expected.values())), tiles_of_pages_alone.value) == (295, 0)
+
+
 def test_the_threshold_itself_counts_and_repeats_carry_weight(spark):
     words = prose("edge", 104).split()
     refrain = prose("verse", 80) + " la la la la la"
