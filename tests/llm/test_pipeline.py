@@ -70,7 +70,20 @@ def _failing_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(pass_on, rows.schema)
 
 
-@pytest.mark.parametrize("report", [queries.near_copy_report, queries.token_report, queries.mixing_report])
+@pytest.mark.parametrize(
+    "report",
+    [
+        queries.contamination_report,
+        queries.substring_dedup_report,
+        queries.line_dedup_report,
+        queries.shard_report,
+        queries.language_model_report,
+        queries.near_copy_report,
+        queries.token_report,
+        queries.quality_report,
+        queries.mixing_report,
+    ],
+)
 def test_a_result_is_the_same_if_tasks_die_and_run_again(spark, corpus_dir, monkeypatch, report):
     expected, read = report(spark, corpus_dir).collect(), queries.read_documents
     monkeypatch.setattr(queries, "read_documents", lambda *place: _failing_once(read(*place)))
