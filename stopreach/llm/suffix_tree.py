@@ -7,14 +7,15 @@ kinds. Any other state ``s`` is smoothed towards its parent by absolute discount
 
     P(w | s) = (count(s w) - discount) / count(s)  [if w is a follower of s]  +  escape(s) * P(w | parent of s)
 
-where ``escape(s)`` is the probability that is left. A frequent context stays in the tree if its distribution diverges
-enough from its parent's, or if that of a longer context does. Each token is scored in the longest state that is a
-suffix of the text before it.
+where ``escape(s)`` is the probability that is left. Every context with a follower is tested, and stays in the tree if
+its distribution diverges enough from its parent's, or if that of a longer context does. Each token is scored in the
+longest state that is a suffix of the text before it.
 
 As a logarithm, that probability is a sum along the way from the root: each state adds its escape, and a ``gain`` if
-the token is one of its followers. So the parts of the model can be looked up in different places. The followers grow
-with the corpus, and stay a table that is joined. The frequent sequences, of which each length has at most
-``1 / min_share``, are sent to the executors. They are the states, and the followers that would be hot keys.
+the token is one of its followers. So a text's score is a sum over the sequences in it, whose ``weight`` is their gain
+as a follower plus their escape as a state. States and followers grow with the corpus, and stay a table that is joined.
+The frequent sequences, of which each length has at most ``1 / min_share``, would be hot keys in that join, and are
+sent to the executors instead. Where a sequence is looked up changes no score.
 """
 
 import math
@@ -28,30 +29,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopreach.functions.arithmetic import sum_where
 from stopreach.llm.documents import KEY, join_findings, join_staged, keyed
 from stopreach.llm.key_filter import build_filter, passes_filter
 from stopreach.llm.tasks import Shipped, chunks, map_chunks
-from stopreach.llm.tree_walk import INDEX_BITS, FrequentSequences
-from stopreach.sources.scratch import release, stage
+from stopreach.llm.tree_walk import ROOT, SEQUENCE_KEY, FrequentSequences, continuations
+from stopreach.sources.scratch import release, row_count, stage
 
-# The least share that a context may be asked to have, which keeps the frequent sequences within an executor's memory.
+# The least share from which sequences may be sent to the executors, which keeps them within an executor's memory.
 LEAST_SHARE = 1e-7
 
 # A task counts about this many tokens among themselves before it passes the counts on.
 _COUNTED_AT_ONCE = 2_000_000
-# Gains are added up in whole multiples of this, so that a sum does not depend on the order of the rows.
-_GAIN_UNIT = 2.0**-32
+# Weights are added up in whole multiples of this, so that a sum does not depend on the order of the rows.
+_WEIGHT_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """What decides the shape of the tree."""
+    """What decides the shape of the tree, and where its parts are kept."""
 
-    # A context has at most this many tokens, and is tested if it makes up this share of the training tokens.
+    # A context has at most this many tokens.
     max_depth: int = 3
+    # A sequence is sent to the executors, not joined, if it makes up this share of the tokens. No score depends on it.
     min_share: float = 1e-6
-    # It must diverge from its parent by this many nats per token, and by this many over all its occurrences.
+    # A context must diverge from its parent by this many nats per token, and by this many over all its occurrences.
     min_divergence: float = 0.002
     min_evidence: float = 10.0
     # A token is a follower of a context if it has come after it this often. At the root, once is enough.
@@ -67,19 +68,16 @@ class TreeSettings:
 class SuffixTreeModel:
     """A trained model of ``n_tokens`` tokens of ``n_kinds`` kinds.
 
-    ``levels`` are the frequent sequences, as ``FrequentSequences`` takes them. ``followers`` is a stored table of all
-    other followers, each with its ``key``, its ``gain`` and whether it is ``at_root``.
+    ``n_states`` says how many contexts of each length, from one token on, are in the tree. ``frequent`` lists the
+    frequent sequences, and ``infrequent`` is a stored table of all other states and followers. Each has its ``key``,
+    its ``weight``, whether it is a single token, ``at_root``, and if so its gain there, ``base``.
     """
 
     n_tokens: int
     n_kinds: int
-    levels: list[pd.DataFrame]
-    followers: DataFrame
-
-    @property
-    def n_states(self) -> list[int]:
-        """How many contexts of each length, from one token on, are in the tree."""
-        return [level.escape.count() for level in self.levels[:-1]]
+    n_states: list[int]
+    frequent: pd.DataFrame
+    infrequent: DataFrame
 
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
@@ -88,26 +86,31 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     A null text is empty, and so just the end token. Without any rows, the model gives every token the probability 1.
     """
     texts = docs.select("text")
-    vocabulary = stage(_count_followers(texts, []))
+    vocabulary = _count_followers(texts, depth=0, counted=None, min_count=1)
     n_tokens, n_kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_follower = F.col("n") >= settings.min_count
-    # A context that is too rare to have any follower need not be tested.
-    is_frequent = (F.col("n") >= settings.min_share * n_tokens) & is_follower
-
-    by_depth = [vocabulary.selectExpr("*", f"(n + 1) / {n_tokens + n_kinds + 1} probability", "log10(n + 1) gain")]
-    levels = [_next_level(by_depth[0].where(is_frequent), [])]
-    while len(levels) <= settings.max_depth and len(levels[-1]):
-        counts = stage(_count_followers(texts, levels).where(is_follower))
-        by_depth.append(stage(_smoothed(counts, levels[-1], by_depth[-1], settings.discount)))
+
+    at_root = [f"{ROOT}L AS suffix", f"(n + 1) / {n_tokens + n_kinds + 1} AS probability", "log10(n + 1) AS gain"]
+    by_depth = [vocabulary.selectExpr("*", f"{SEQUENCE_KEY} AS key", *at_root)]
+    for depth in range(1, settings.max_depth + 1):
+        # A context that is too rare to have any follower need not be tested.
+        contexts = by_depth[-1].where(F.col("n") >= settings.min_count)
+        if not row_count(contexts):
+            break
+        counts = _count_followers(texts, depth, build_filter(contexts), settings.min_count)
+        by_depth.append(_smoothed(counts, contexts, settings.discount))
         release(counts)
-        levels[-1] = levels[-1].join(_divergence_tests(by_depth[-1], settings))
-        levels.append(_next_level(by_depth[-1].where(is_frequent), levels))
-    _prune(levels)
+    states = _states(by_depth[1:], settings)
+    n_states = [row_count(level) for level in states]
 
-    infrequent = [_keyed_followers(table.where(~is_frequent), depth) for depth, table in enumerate(by_depth)]
-    followers = stage(reduce(DataFrame.union, infrequent))
-    release(vocabulary, *by_depth[1:])
-    return SuffixTreeModel(n_tokens, n_kinds, levels, followers)
+    # Frequent sequences are kept even without a weight, so that none is ever asked for in a join.
+    is_frequent = F.col("n") >= max(settings.min_count, settings.min_share * n_tokens)
+    weighed = _weighed(by_depth, states).withColumn("frequent", is_frequent).where("frequent OR in_tree")
+    sequences = stage(weighed.drop("n", "in_tree"))
+    release(vocabulary, *by_depth[1:], *states)
+    frequent = sequences.where("frequent").drop("frequent").toArrow().to_pandas()
+    infrequent = stage(sequences.where("NOT frequent").drop("frequent"))
+    release(sequences)
+    return SuffixTreeModel(n_tokens, n_kinds, n_states, frequent, infrequent)
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -117,22 +120,21 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     ``n_known`` counts the tokens that were seen in training. Texts are read twice and never shuffled. Odd rows
     follow the rules in ``documents``.
     """
-    frequent = Shipped(docs.sparkSession, FrequentSequences(model.levels))
-    answerable = Shipped(docs.sparkSession, build_filter(model.followers))
+    frequent = Shipped(docs.sparkSession, FrequentSequences(model.frequent, len(model.n_states) + 1))
+    answerable = Shipped(docs.sparkSession, build_filter(model.infrequent))
     texts = keyed(docs).selectExpr(*KEY, "bigint(row.doc_id) AS doc_id", "row.text")
 
     def walk(chunk: pa.RecordBatch) -> dict:
         return {**{name: chunk[name] for name in (*KEY, "doc_id")}, **frequent.value.partial_scores(chunk["text"])}
 
     def ask(chunk: pa.RecordBatch) -> dict:
-        text, keys = frequent.value.open_questions(chunk["text"])
-        worth_asking = passes_filter(answerable.value, keys)
-        return {**{name: chunk[name].take(text[worth_asking]) for name in KEY}, "key": keys[worth_asking]}
-
-    schema = "id bigint, variant bigint, doc_id bigint, n_tokens bigint, n_frequent bigint, base double, score double"
-    walked = stage(map_chunks(texts, walk, schema))
-    answers = join_findings(map_chunks(texts, ask, "id bigint, variant bigint, key bigint"), model.followers, ["key"])
-    sums = {"n_rare": F.count_if("at_root"), "base_gain": sum_where(F.col("at_root"), "gain"), "gain": F.sum("gain")}
+        text, keys = frequent.value.open_questions(chunk["text"], answerable.value)
+        return {**{name: chunk[name].take(text) for name in KEY}, "key": keys}
+
+    columns = [*KEY, "doc_id", "n_tokens", "n_frequent", "frequent_base", "frequent_weight"]
+    walked = stage(map_chunks(texts, walk, ", ".join(f"{name} bigint" for name in columns)))
+    answers = join_findings(map_chunks(texts, ask, "id bigint, variant bigint, key bigint"), model.infrequent, ["key"])
+    sums = {"n_rare": F.count_if("at_root"), "base": F.sum("base"), "weight": F.sum("weight")}
     totals = answers.groupBy(KEY).agg(*[total.alias(name) for name, total in sums.items()])
     # Each listing of a document has asked the same questions.
     totals = totals.join(walked.groupBy(KEY).count(), KEY).selectExpr(*KEY, *[f"{s} div count AS {s}" for s in sums])
@@ -145,22 +147,25 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.col("n_rare")).alias("n_known"),
-        (unseen + F.col("base") + F.col("base_gain") * _GAIN_UNIT).alias("base_score"),
-        (unseen + F.col("score") + F.col("gain") * _GAIN_UNIT).alias("score"),
+        (unseen + (F.col("frequent_base") + F.col("base")) * _WEIGHT_UNIT).alias("base_score"),
+        (unseen + (F.col("frequent_weight") + F.col("weight")) * _WEIGHT_UNIT).alias("score"),
     )
 
 
-def _count_followers(texts: DataFrame, levels: list[pd.DataFrame]) -> DataFrame:
-    """How often, ``n``, each ``token`` comes after each ``context`` of the last level, or else of the root."""
-    frequent = Shipped(texts.sparkSession, FrequentSequences(levels))
-    counts = texts.mapInArrow(partial(_count_in_task, frequent=frequent), "context int, token bigint, n bigint")
-    return counts.groupBy("context", "token").agg(F.sum("n").alias("n"))
+def _count_followers(texts: DataFrame, depth: int, counted: np.ndarray | None, min_count: int) -> DataFrame:
+    """Store how often, ``n``, each ``token`` comes after each ``context`` of ``depth`` tokens, from ``min_count``."""
+    shipped = Shipped(texts.sparkSession, counted)
+    count = partial(_count_in_task, depth=depth, counted=shipped)
+    counts = texts.mapInArrow(count, "context bigint, token bigint, n bigint")
+    followers = stage(counts.groupBy("context", "token").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    shipped.destroy()
+    return followers
 
 
-def _count_in_task(batches: Iterable[pa.RecordBatch], frequent: Shipped[FrequentSequences]) -> Iterator[pa.RecordBatch]:
+def _count_in_task(batches: Iterable[pa.RecordBatch], depth: int, counted: Shipped) -> Iterator[pa.RecordBatch]:
     held = []
     for chunk in chunks(batches):
-        held.append(pa.record_batch([*frequent.value.continuations(chunk["text"])], ["context", "token"]))
+        held.append(pa.record_batch([*continuations(chunk["text"], depth, counted.value)], ["context", "token"]))
         if sum(map(len, held)) >= _COUNTED_AT_ONCE:
             yield from _counted(held)
             held = []
@@ -172,52 +177,65 @@ def _counted(occurrences: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"}).to_batches(100_000)
 
 
-def _smoothed(counts: DataFrame, level: pd.DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
-    """The followers of the contexts in ``level``, with their ``probability``, their parent's, and their ``gain``."""
-    contexts = pa.table({"context": level.index, "parent": level.parent, "n_context": level.n})
+def _smoothed(counts: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
+    """Store the followers of the sequences in ``shorter``, with their ``probability``, their parent's and ``gain``.
+
+    ``key`` names the context with its follower, and ``suffix`` the same without the oldest token.
+    """
     claimed = counts.groupBy("context").agg((F.sum("n") - discount * F.count("*")).alias("claimed"))
-    states = claimed.join(counts.sparkSession.createDataFrame(contexts), "context")
-    return (
-        join_staged(counts, states.withColumn("escape", F.expr("1 - claimed / n_context")), ["context"])
-        .join(shorter.selectExpr("context AS parent", "token", "probability AS inherited"), ["parent", "token"])
+    shorter = shorter.hint("merge")
+    contexts = claimed.join(shorter.selectExpr("key AS context", "suffix AS parent", "n AS n_context"), "context")
+    contexts = stage(contexts.withColumn("escape", F.expr("1 - claimed / n_context")).drop("claimed"))
+    of_parents = shorter.selectExpr("context AS parent", "token", "key AS suffix", "probability AS inherited")
+    followers = stage(
+        join_staged(counts, contexts, ["context"])
+        .join(of_parents, ["parent", "token"])
         .withColumn("probability", (F.col("n") - discount) / F.col("n_context") + F.expr("escape * inherited"))
         .withColumn("gain", F.expr("log10(probability / (escape * inherited))"))
-        .drop("parent", "claimed")
+        .withColumn("key", F.expr(SEQUENCE_KEY))
     )
+    release(contexts)
+    return followers
 
 
-def _divergence_tests(followers: DataFrame, settings: TreeSettings) -> pd.DataFrame:
-    """For each frequent context with followers, its ``escape`` and whether it ``diverges`` from its parent."""
+def _divergence_tests(followers: DataFrame, settings: TreeSettings) -> DataFrame:
+    """For each context with followers, its ``parent``, its ``escape`` and whether it ``diverges`` from the parent."""
     # Every token that is not a follower has its parent's probability times the escape.
     nats = F.expr("sum(probability * ln(probability / inherited)) + escape * (1 - sum(inherited)) * ln(escape)")
     diverges = (nats >= settings.min_divergence) & (F.col("n_context") * nats >= settings.min_evidence)
-    verdicts = followers.groupBy("context", "n_context", "escape").agg(diverges.alias("diverges"))
-    return verdicts.drop("n_context").toArrow().to_pandas().set_index("context")
-
-
-def _next_level(frequent: DataFrame, levels: list[pd.DataFrame]) -> pd.DataFrame:
-    """Number the frequent followers as sequences. Their ``parent``, without the oldest token, is frequent too."""
-    level = frequent.selectExpr("bigint(context) AS context", "token", "n", "gain").toArrow().to_pandas()
-    level["code"], level["parent"] = level.token, 0
-    if levels:
-        token = np.searchsorted(levels[0].code, level.token)
-        shortened = levels[-1].parent.to_numpy()[level.context] << INDEX_BITS | token
-        level["code"] = level.context.to_numpy() << INDEX_BITS | token
-        level["parent"] = np.searchsorted(levels[-1].code, shortened) if len(levels) > 1 else token
-    return level.drop(columns=["context", "token"]).sort_values("code", ignore_index=True)
-
-
-def _prune(levels: list[pd.DataFrame]) -> None:
-    """Take the ``escape`` from every context that neither diverges nor leads to one that does."""
-    levels[-1]["escape"], needed = np.nan, []
-    for level in reversed(levels[:-1]):
-        is_state = level.pop("diverges").eq(True) | level.index.isin(needed)
-        level["escape"], needed = level.escape.where(is_state), level.parent[is_state]
-
-
-def _keyed_followers(followers: DataFrame, depth: int) -> DataFrame:
-    return followers.selectExpr(
-        f"token ^ (context + {depth << INDEX_BITS}L) AS key",
-        f"bigint(rint(gain / {_GAIN_UNIT!r}D)) AS gain",
-        f"{depth} = 0 AS at_root",
+    return followers.groupBy("context", "parent", "n_context", "escape").agg(diverges.alias("diverges"))
+
+
+def _states(followers_by_depth: list[DataFrame], settings: TreeSettings) -> list[DataFrame]:
+    """Store, for each length from one token on, the contexts that diverge or lead to one that does."""
+    states = []
+    for followers in reversed(followers_by_depth):
+        tested, is_state = _divergence_tests(followers, settings), F.col("diverges")
+        if states:
+            parents = states[0].selectExpr("parent AS context", "true AS needed").distinct()
+            tested, is_state = tested.join(parents.hint("merge"), "context", "left"), is_state | F.col("needed")
+        states.insert(0, stage(tested.where(is_state).select("context", "parent", "escape")))
+    return states
+
+
+def _weighed(by_depth: list[DataFrame], states: list[DataFrame]) -> DataFrame:
+    """Every counted sequence with its weights, and whether it is ``in_tree``, as a state or the follower of one."""
+    columns = "key", "context", "n", "gain"
+    levels = [table.selectExpr(*columns, f"{depth} = 0 AS at_root") for depth, table in enumerate(by_depth)]
+    marked = [levels[0].withColumn("follows", F.lit(True))]
+    for level, contexts in zip(levels[1:], states):
+        marked.append(level.join(contexts.selectExpr("context", "true AS follows").hint("merge"), "context", "left"))
+    sequences = reduce(DataFrame.unionByName, marked)
+    if states:
+        escapes = reduce(DataFrame.union, states).selectExpr("context AS key", "escape")
+        sequences = sequences.join(escapes.hint("merge"), "key", "left")
+    else:
+        sequences = sequences.withColumn("escape", F.lit(None).cast("double"))
+    return sequences.selectExpr(
+        "key",
+        "n",
+        "at_root",
+        "follows IS NOT NULL OR escape IS NOT NULL AS in_tree",
+        f"bigint(rint(if(at_root, gain, 0) / {_WEIGHT_UNIT!r}D)) AS base",
+        f"bigint(rint((if(follows, gain, 0) + coalesce(log10(escape), 0)) / {_WEIGHT_UNIT!r}D)) AS weight",
     )

@@ -1,4 +1,7 @@
-"""Find, for all positions of a chunk of texts at once, the states of a suffix tree that they are in."""
+"""Name, for all positions of a chunk of texts at once, the sequences of tokens that end there.
+
+A sequence goes by a 64-bit key, made of the key of its ``context``, all but its last token, and of that ``token``.
+"""
 
 from collections.abc import Iterator
 
@@ -6,77 +9,103 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from stopreach.llm.key_filter import passes_filter
 from stopreach.llm.words import LOWER_CASE, Words
 
-# The index of a sequence within its level takes at most this many bits.
-INDEX_BITS = 24
+# The key of the empty sequence, and that of any other in SQL.
+ROOT = 0
+SEQUENCE_KEY = "xxhash64(context) ^ token"
 
 _END = 0
+# The primes of XXH64, and the seed that Spark gives it.
+_PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+_SEED = 42
 
 
 class FrequentSequences:
-    """The part of a suffix tree that tasks hold. ``levels[d]`` lists the frequent sequences of ``d + 1`` tokens.
+    """The part of a suffix tree that tasks hold: the ``key``, ``base`` and ``weight`` of its frequent sequences.
 
-    A single token's ``code`` is its hash. That of a longer sequence is the index of all but its last token, followed
-    by the index of that token. ``gain`` is that of the last token after the others. The sequences that are states of
-    the tree have an ``escape``.
+    No sequence of the tree, frequent or not, has more than ``max_length`` tokens.
     """
 
-    def __init__(self, levels: list[pd.DataFrame]):
-        self._levels = levels
-        self._indexes = [pd.Index(level.code) for level in levels]
-
-    def continuations(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The index of each occurrence of a sequence of the last level, or of the root, and the token after it."""
-        tokens, _ = _tokens(texts)
-        if not self._levels:
-            return np.zeros(len(tokens), np.int32), tokens
-        context = self._look_up(tokens)[-1]
-        at = np.flatnonzero((context >= 0) & (tokens != _END))
-        return context[at].astype(np.int32), tokens[at + 1]
+    def __init__(self, sequences: pd.DataFrame, max_length: int):
+        self._index, self._max_length = pd.Index(sequences.key), max_length
+        # A sequence that is not found has the index -1, and so gets the zero at the end.
+        self._base, self._weight = np.append(sequences.base, 0), np.append(sequences.weight, 0)
 
     def partial_scores(self, texts: pa.Array) -> dict:
-        """For each text, the sum of the escapes and of the frequent gains, at the root alone and in all states."""
+        """For each text, its number of tokens and of frequent ones, and the sums over its frequent sequences."""
         tokens, firsts = _tokens(texts)
-        found, by_depth = self._look_up(tokens), []
-        for depth, at, _, escape in self._states(found):
-            terms, frequent = np.zeros(len(tokens)), at[found[depth][at] >= 0]
-            terms[at] = np.log10(escape)
-            terms[frequent] += self._levels[depth].gain.to_numpy()[found[depth][frequent]]
-            by_depth.append(np.add.reduceat(terms, firsts[:-1]))
-        n_frequent = np.add.reduceat(found[0] >= 0, firsts[:-1], dtype=np.int64)
-        return {"n_tokens": np.diff(firsts), "n_frequent": n_frequent, "base": by_depth[0], "score": sum(by_depth)}
-
-    def open_questions(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the key of each state and token that are not frequent together, but may have a gain."""
+        found = [index for _, index in self._look_up(tokens)]
+        terms = {
+            "n_frequent": found[0] >= 0,
+            "frequent_base": self._base[found[0]],
+            "frequent_weight": sum(self._weight[index] for index in found),
+        }
+        sums = {name: np.add.reduceat(term, firsts[:-1], dtype=np.int64) for name, term in terms.items()}
+        return {"n_tokens": np.diff(firsts), **sums}
+
+    def open_questions(self, texts: pa.Array, answerable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the key of each occurrence of a sequence that is not frequent, but passes the filter."""
         tokens, firsts = _tokens(texts)
-        found = self._look_up(tokens)
-        keys, is_open = np.zeros((len(tokens), len(found)), np.int64), np.zeros((len(tokens), len(found)), bool)
-        for depth, at, context, _ in self._states(found):
-            keys[at, depth] = tokens[at] ^ (context + (depth << INDEX_BITS))
-            is_open[at, depth] = found[depth][at] < 0
+        shape = len(tokens), self._max_length
+        questions, is_open, at = np.zeros(shape, np.int64), np.zeros(shape, bool), np.arange(len(tokens))
+        for depth, (keys, index) in enumerate(self._look_up(tokens)):
+            rare = at[index[at] < 0]
+            rare = rare[passes_filter(answerable, keys[rare])]
+            questions[rare, depth], is_open[rare, depth] = keys[rare], True
+            # A sequence has a weight only if it has one without its oldest token too.
+            at = at[(index[at] >= 0) | is_open[at, depth]]
+            at = at[tokens[at - depth - 1] != _END]
         asked = np.flatnonzero(is_open)
-        n_asked = np.diff(np.searchsorted(asked, firsts * len(found)))
-        return np.repeat(np.arange(len(texts)), n_asked), keys.ravel()[asked]
-
-    def _states(self, found: list[np.ndarray]) -> Iterator[tuple]:
-        """For each depth, the positions that come after a state of that length, with its index and its escape."""
-        yield 0, np.arange(len(found[0])), 0, 1.0
-        for depth, (level, context) in enumerate(zip(self._levels[:-1], found), 1):
-            before = np.flatnonzero(context >= 0)
-            escape = level.escape.to_numpy()[context[before]]
-            before, escape = before[~np.isnan(escape)], escape[~np.isnan(escape)]
-            yield depth, before + 1, context[before], escape
-
-    def _look_up(self, tokens: np.ndarray) -> list[np.ndarray]:
-        """For each level and position, the index of the sequence that ends there, or -1 if it is not frequent."""
-        found = [self._indexes[0].get_indexer(tokens)]
-        for index in self._indexes[1:]:
-            shorter, longer = found[-1], np.full(len(tokens), -1)
-            at = np.flatnonzero((shorter[:-1] >= 0) & (shorter[1:] >= 0)) + 1
-            longer[at] = index.get_indexer(shorter[at - 1] << INDEX_BITS | found[0][at])
-            found.append(longer)
-        return found
+        n_asked = np.diff(np.searchsorted(asked, firsts * self._max_length))
+        return np.repeat(np.arange(len(texts)), n_asked), questions.ravel()[asked]
+
+    def _look_up(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length and position, the key of the sequence that ends there, and its index if it is frequent."""
+        at = np.arange(len(tokens))
+        for keys in _sequence_keys(tokens, self._max_length):
+            index = np.full(len(tokens), -1)
+            index[at] = self._index.get_indexer(keys[at])
+            yield keys, index
+            at = np.flatnonzero((index[:-1] >= 0) & (index[1:] >= 0)) + 1
+
+
+def continuations(texts: pa.Array, depth: int, counted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each occurrence of a context of ``depth`` tokens, and the token after it, if that may be a follower.
+
+    ``counted`` is a filter of the sequences of that length that occur often enough. A longer sequence occurs no more
+    often than it does without its last token or without its first, so both of those must pass.
+    """
+    tokens, _ = _tokens(texts)
+    if not depth:
+        return np.full(len(tokens), ROOT, np.int64), tokens
+    *_, keys = _sequence_keys(tokens, depth)
+    passed = passes_filter(counted, keys)
+    at = np.flatnonzero(passed[:-1] & passed[1:])
+    for back in range(depth):
+        at = at[tokens[at - back] != _END]
+    return keys[at], tokens[at + 1]
+
+
+def _sequence_keys(tokens: np.ndarray, max_length: int) -> Iterator[np.ndarray]:
+    """For each length, the key of the sequence that ends at each position. One that spans two texts is in no tree."""
+    contexts = np.array([ROOT], np.int64)
+    for _ in range(max_length):
+        keys = _xxhash64(contexts) ^ tokens
+        yield keys
+        contexts = np.roll(keys, 1)
+
+
+def _xxhash64(values: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64`` makes of each bigint."""
+    first, second, third, fourth, fifth = map(np.uint64, _PRIMES)
+    mixed = values.view(np.uint64) * second
+    mixed = (mixed << 31 | mixed >> 33) * first ^ (fifth + _SEED + values.itemsize)
+    mixed = (mixed << 27 | mixed >> 37) * first + fourth
+    mixed = (mixed ^ mixed >> 33) * second
+    mixed = (mixed ^ mixed >> 29) * third
+    return (mixed ^ mixed >> 32).view(np.int64)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

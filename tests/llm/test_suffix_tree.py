@@ -30,10 +30,9 @@ class _PlainTree:
                 self.counts.update(tokens[start : start + size] for start in range(len(tokens) - size + 1))
         self.alphabet = [sequence[0] for sequence in self.counts if len(sequence) == 1] + [_UNSEEN]
         self.n_tokens = sum(self.counts[token,] for token in self.alphabet)
-        least = max(settings.min_count, settings.min_share * self.n_tokens)
         self.distribution = cache(self._distribution)
-        frequent = [s for s, n in self.counts.items() if len(s) <= settings.max_depth and n >= least]
-        self.states = {s[start:] for s in filter(self._diverges, frequent) for start in range(len(s) + 1)} | {()}
+        tested = [s for s, n in self.counts.items() if len(s) <= settings.max_depth and n >= settings.min_count]
+        self.states = {s[start:] for s in filter(self._diverges, tested) for start in range(len(s) + 1)} | {()}
 
     def _distribution(self, context: tuple) -> dict[bytes, float]:
         if not context:
@@ -76,6 +75,19 @@ def test_scores_equal_those_of_a_plain_tree(spark, small_chunks, settings):
     assert sum(row.score for row in scores) > 0.7 * sum(row.base_score for row in scores)
 
 
+def test_a_rare_context_is_a_state_whatever_is_sent_to_the_executors(spark):
+    training = ["x y z " * 20] * 30 + ["a b c d"] * 40 + ["e b c f"] * 40 + ["seldom seen"] * 5
+    unseen = ["seldom seen", "seldom x", "a b c d", "a b c f", "e b", "c f", "", "new seldom"]
+    plain, scores = _PlainTree(training, TreeSettings()), []
+    assert {(b"seldom",), (b"a", b"b", b"c")} <= plain.states
+    for min_share in (1.0, 0.03, 1e-6):
+        model = train_suffix_tree(documents(spark, training), TreeSettings(min_share=min_share))
+        scores.append([row.score for row in by_id(score_texts(documents(spark, unseen), model))])
+        assert scores[-1] == pytest.approx([plain.score(text) for text in unseen])
+        assert len(model.frequent) <= 4 / min_share
+    assert scores[0] == scores[1] == scores[2]
+
+
 def test_the_report_counts_exactly_and_learns_only_from_the_training_part(spark, corpus_dir):
     texts = {doc_id: _tokens(text) for doc_id, text in read_texts(corpus_dir).items()}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
