@@ -32,9 +32,10 @@ class QualityRules:
     # A document fails outright with fewer words, or with a larger percentage of them in repeated windows.
     min_words: int = 50
     max_repeat_percent: int = 50
-    # A line is boilerplate on a host if it is in more documents than both of these allow.
+    # A line is boilerplate on a host if it is in more documents than this, whatever the size of the host.
     max_line_documents: int = 10
-    max_line_share: float = 0.001
+    # If this is set, the line must also be in a larger share of the host's documents.
+    max_line_share: float | None = None
     # A document is depleted if boilerplate makes up a larger percentage of its words and leaves under ``min_words``.
     max_boilerplate_percent: int = 50
 
@@ -93,10 +94,12 @@ def _verdicts(rows: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _frequent_lines(profiles: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
     """The boilerplate of each host. Distinct counts are first spread by document, so no host or line is hot."""
-    hosts = profiles.groupBy("host").agg(F.count_distinct("variant").alias("n_on_host"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("variant").alias("n_documents"))
-    common = join_staged(counts.where(F.col("n_documents") > rules.max_line_documents), hosts, ["host"])
-    return common.where(F.col("n_documents") > rules.max_line_share * F.col("n_on_host")).select("host", "line")
+    common = counts.where(F.col("n_documents") > rules.max_line_documents)
+    if rules.max_line_share:
+        hosts = profiles.groupBy("host").agg((rules.max_line_share * F.count_distinct("variant")).alias("allowed"))
+        common = join_staged(common, hosts, ["host"]).where("n_documents > allowed")
+    return common.select("host", "line")
 
 
 def _profile(chunk: pa.RecordBatch) -> dict:

@@ -12,16 +12,14 @@ WITH windows AS (
         count(*) FILTER (repeated) AS n_repeat_words
     FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 ), hosted AS (
-    SELECT doc_id, source, md5(coalesce(text, '')) AS content,
-        count(DISTINCT md5(coalesce(text, ''))) OVER (PARTITION BY source) AS n_on_host
-    FROM documents
+    SELECT doc_id, source, md5(coalesce(text, '')) AS content FROM documents
 ), folded AS (
     SELECT *, regexp_extract_all(
         translate(line, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789', 'abcdefghijklmnopqrstuvwxyz000000000'),
         '[^\x20\x09-\x0D]+') AS words
     FROM document_lines JOIN hosted USING (doc_id)
 ), counted AS (
-    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, words) > greatest(10, n_on_host / 1000) AS boilerplate
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, words) > 10 AS boilerplate
     FROM folded WHERE len(words) > 0
 ), of_lines AS (
     SELECT doc_id, count(line) - count(DISTINCT line) AS n_dup_lines,

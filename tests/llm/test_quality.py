@@ -31,3 +31,14 @@ def test_the_limit_rises_with_the_size_of_the_host(spark):
     rules = QualityRules(min_words=5, max_line_documents=2, max_line_share=0.1)
     touched = judge_quality(documents(spark, texts), rules).where("n_boilerplate_words > 0")
     assert [row.doc_id for row in by_id(touched)] == list(range(6))
+
+
+def test_by_default_a_large_host_has_the_same_limit_as_a_small_one(spark):
+    pages = [f"{prose(n, 9)}\n{prose('footer', 45)}\nmenu" for n in range(11)]
+    at_the_limit = [f"{prose(n, 9)}\n{prose('quoted', 45)}" for n in range(11, 21)]
+    for n_others in (0, 12_000):
+        docs = documents(spark, pages + at_the_limit + [prose(n, 2) for n in range(n_others)])
+        touched = by_id(judge_quality(docs).where("n_boilerplate_words > 0"))
+        verdicts = [(row.doc_id, row.boilerplate_lines, row.depleted) for row in touched]
+        assert verdicts == [(n, [1, 2], True) for n in range(11)]
+        assert [row.text for row in by_id(apply_quality_rules(docs))] == at_the_limit
