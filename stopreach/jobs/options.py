@@ -8,7 +8,6 @@ from stopreach.functions.colour import STANDARD_LEGEND, Legend
 from stopreach.functions.grid import SCORING_CELL_DEG, ScoringGrid
 from stopreach.sources import schemas, tables
 from stopreach.sources.deliveries import read_image_files
-from stopreach.sources.other_formats import convert_to_png
 
 # Everything belongs to this area when a job is run for a single box.
 SINGLE_AREA_ID = 1
@@ -28,7 +27,7 @@ def area_parser(job: str, description: str, needs_population: bool = False) -> A
 def add_map_options(parser: ArgumentParser) -> None:
     """Add the options of jobs that read density maps."""
     parser.add_argument("--maps", required=True, help="a PNG file or a folder of them")
-    parser.add_argument("--convert", action="store_true", help="also accept WebP and other formats (needs Pillow)")
+    parser.add_argument("--convert", action="store_true", help="also accept JPEG and other formats that Spark decodes")
     parser.add_argument("--palette", help="Parquet table of the legend's colours (default: the standard legend)")
 
 
@@ -55,8 +54,7 @@ def scoring_grid(arguments: Namespace) -> ScoringGrid:
 
 def read_map_files(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """The files that ``--maps`` names."""
-    map_files = read_image_files(spark, arguments.maps, single_area(arguments))
-    return convert_to_png(map_files) if arguments.convert else map_files
+    return read_image_files(spark, arguments.maps, single_area(arguments), arguments.convert)
 
 
 def read_legend(spark: SparkSession, arguments: Namespace) -> Legend:

@@ -6,24 +6,25 @@ from pyspark.sql import functions as F
 from stopreach.session import task_count
 from stopreach.sources import schemas
 from stopreach.sources.named_files import empty_files
+from stopreach.sources.other_formats import read_as_png
 from stopreach.sources.tables import read_json_lines, spread_if_small
 
 _NUMBERED_NAME = r"^(-?[0-9]+)_(-?[0-9]+)[_.]"
 
 
-def read_image_files(spark: SparkSession, path: str, area_id: int | None = None) -> DataFrame:
+def read_image_files(spark: SparkSession, path: str, area_id: int | None = None, convert: bool = False) -> DataFrame:
     """All files at or under ``path`` as rows of ``map_images``, published when they were last modified.
 
     Files are named ``<area_id>_<image_id>.png`` or ``<area_id>_<image_id>_<anything>``. For other names the
     image id is a hash of the path and the area is unknown. ``area_id`` puts all files in that area, whatever
-    their names.
+    their names. With ``convert``, files that Spark can decode become plain PNGs, and the others stay as they are.
     """
     name = F.substring_index("path", "/", -1)
     image, area = F.xxhash64("path"), F.lit(area_id).cast("long")
     if area_id is None:
         area, named_image = (F.regexp_extract(name, _NUMBERED_NAME, part).try_cast("long") for part in (1, 2))
         image = F.coalesce(named_image, image)
-    images = _every_file(spark, path).select(
+    images = _every_file(spark, path, convert).select(
         image.alias("image_id"),
         area.alias("area_id"),
         name.alias("file_name"),
@@ -63,8 +64,12 @@ def in_area(rows: DataFrame, area_id: int | None) -> DataFrame:
     return rows if area_id is None else rows.withColumn("area_id", F.lit(area_id).cast("long"))
 
 
-def _every_file(spark: SparkSession, path: str) -> DataFrame:
+def _every_file(spark: SparkSession, path: str, convert: bool) -> DataFrame:
     """Spark's binary source gives no row for an empty file. Those are added, to be reported too."""
     source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    if convert:
+        source = source.select("*", "_metadata.file_path")
+        source = source.join(read_as_png(spark, path).hint("merge"), "file_path", "left")
+        source = source.withColumn("content", F.coalesce("png", "content"))
     read = source.select("path", "modificationTime", "content")
     return read.unionByName(empty_files(spark, path).toDF("path", "modificationTime"), allowMissingColumns=True)

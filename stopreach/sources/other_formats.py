@@ -1,30 +1,26 @@
-"""Accept density maps in formats other than plain PNG, such as WebP or JPEG. This needs the optional Pillow."""
-
-from importlib.util import find_spec
-from io import BytesIO
+"""Accept density maps in formats other than plain PNG, such as JPEG, by way of Spark's image source."""
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopreach.kernels import png
 
-def convert_to_png(map_files: DataFrame) -> DataFrame:
-    """Turn every file that Pillow can open into an RGB PNG. Others stay as they are, to be reported as unreadable."""
-    if find_spec("PIL") is None:
-        raise ImportError("Converting map files needs Pillow, here and on the executors: install stopreach[convert].")
-    return map_files.withColumn("image_bytes", F.arrow_udf(_convert_all, "binary")("image_bytes"))
 
+def read_as_png(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` of each file at or under ``path`` that Spark can decode, and its pixels as an RGB ``png``."""
+    images = spark.read.format("image").option("recursiveFileLookup", "true").option("dropInvalid", "true").load(path)
+    encoded = F.arrow_udf(_encode_all, "binary")("image.width", "image.height", "image.data")
+    return images.select("_metadata.file_path", encoded.alias("png"))
 
-def _convert_all(files: pa.Array) -> pa.Array:
-    return pa.array([content and _convert(content) for content in files.to_pylist()], pa.binary())
 
+def _encode_all(widths: pa.Array, heights: pa.Array, pixels: pa.Array) -> pa.Array:
+    return pa.array(map(_encode, widths.to_pylist(), heights.to_pylist(), pixels.to_pylist()), pa.binary())
 
-def _convert(content: bytes) -> bytes:
-    from PIL import Image
 
-    converted = BytesIO()
-    try:
-        Image.open(BytesIO(content)).convert("RGB").save(converted, "PNG")
-    except (OSError, SyntaxError, ValueError, Image.DecompressionBombError):
-        return content
-    return converted.getvalue()
+def _encode(width: int, height: int, pixels: bytes) -> bytes:
+    """A pixel is one byte of grey, or else blue, green, red and perhaps alpha."""
+    channels = np.frombuffer(pixels, np.uint8).reshape(height, width, -1)
+    blue, green, red = np.broadcast_to(channels[..., :3], (height, width, 3)).astype(np.int32).transpose(2, 0, 1)
+    return png.join_strips(width, height, [png.compress_strip(red << 16 | green << 8 | blue)])

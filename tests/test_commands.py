@@ -1,7 +1,6 @@
 """The command-line jobs, from files to files, on cases small enough to check by hand."""
 
 import json
-import sys
 from pathlib import Path
 
 import pytest
@@ -60,17 +59,25 @@ def test_points_by_another_legend(spark, tmp_path):
     assert [point["population"] for point in _json_lines(tmp_path / "points")] == [300, 100]
 
 
-def test_points_of_a_webp_map(spark, tmp_path):
-    pillow = pytest.importorskip("PIL.Image")
-    pillow.new("RGB", (2, 1), COLOUR_OF[5]).save(tmp_path / "map.webp", lossless=True)
-    _run("points", "--maps", tmp_path / "map.webp", "--convert", *_BOX, 400, "--output", tmp_path)
-    assert [point["population"] for point in _json_lines(tmp_path / "points")] == [200, 200]
-
-
-def test_converting_without_pillow_says_what_to_install(spark, tmp_path, monkeypatch):
-    monkeypatch.setitem(sys.modules, "PIL", None)
-    with pytest.raises(ImportError, match="needs Pillow"):
-        _run("points", "--maps", tmp_path, "--convert", *_BOX, 400, "--output", tmp_path)
+def test_points_of_a_jpeg_map_among_unreadable_files(spark, tmp_path):
+    folder, java = tmp_path / "all maps" / "2025", spark.sparkContext._jvm
+    folder.mkdir(parents=True)
+    (tmp_path / "map.png").write_bytes(encode_png([[COLOUR_OF[9]] * 16 + [COLOUR_OF[3]] * 16]))
+    # JPEG blurs the edge between the colours, so the points to expect are those of a lossless copy of the JPEG.
+    for old, new in ((tmp_path / "map.png", folder / "map.jpg"), (folder / "map.jpg", tmp_path / "copy.png")):
+        picture = java.javax.imageio.ImageIO.read(java.java.io.File(str(old)))
+        assert java.javax.imageio.ImageIO.write(picture, new.suffix[1:], java.java.io.File(str(new)))
+    # Made up for the test: a file that is cut off after its header, and an empty one.
+    (folder / "cut.webp").write_bytes(b"RIFF\0\0\0\0WEBP")
+    (folder / "empty.jpg").touch()
+    _run("points", "--maps", folder.parent, "--convert", *_BOX, 19200, "--output", tmp_path)
+    _run("points", "--maps", tmp_path / "copy.png", *_BOX, 19200, "--output", tmp_path / "of copy")
+    found, expected = (
+        sorted((p["longitude"], p["latitude"], p["population"]) for p in _json_lines(output / "points"))
+        for output in (tmp_path, tmp_path / "of copy")
+    )
+    assert found == expected and len(found) == 32
+    assert spark.read.parquet(f"{tmp_path}/unreadable").count() == 2
 
 
 def test_points_of_a_folder_of_maps(spark, data_dir, tmp_path):
