@@ -36,15 +36,17 @@ def stop_catchments(points: DataFrame, stops: DataFrame) -> DataFrame:
 def stop_closure_impact(points: DataFrame, stops: DataFrame) -> DataFrame:
     """Per stop code, the people within walking distance, and those of them who have no other code that near."""
     places = stage(_with_code(stops).select(*PLACE, "stop_code").distinct())
+    by_code = Window.partitionBy(*PER_POINT).orderBy("stop_code")
+    all_codes = by_code.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     people = (
         pairs_per_point(points, places, WALK_M)
-        .select(*PER_POINT, "population", "stop_code")
-        .distinct()
-        .withColumn("n_codes", F.count("*").over(Window.partitionBy(*PER_POINT)))
+        .withColumns({"previous": F.lag("stop_code").over(by_code), "last": F.last("stop_code").over(all_codes)})
+        # A code serves a point once, from however many places.
+        .where("previous IS DISTINCT FROM stop_code")
         .groupBy(*STOP)
         .agg(
             F.sum("population").alias("served_population"),
-            sum_where(F.col("n_codes") == 1, "population").alias("stranded_population"),
+            sum_where(F.expr("previous IS NULL AND last = stop_code"), "population").alias("stranded_population"),
         )
     )
     codes = places.select(*STOP).distinct()

@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 from stopreach.functions import geo
 from stopreach.functions.bands import BANDS
 from stopreach.operators.joins import fits_broadcast
-from stopreach.operators.skew import SALT, salt_hot_keys
-from stopreach.session import task_count
+from stopreach.operators.skew import SALT, salt_hot_keys, total_load
+from stopreach.session import tasks_for
 from stopreach.sources.scratch import row_count, stage
 
 # A circle touches three belts and at most five cells of each, or a few more right beside a pole.
 _COPIES_PER_TARGET = 15
 # Circles are widened by this factor, so that floating-point error never loses a pair.
 _MARGIN = 1.000001
+# A circle covers about this share of the cells that it touches.
+_SHARE_WITHIN = math.pi / 9
 _SEARCH_CELL = "_search_cell"
-_JOIN_KEYS = ("area_id", _SEARCH_CELL, SALT)
+_CELL_KEYS = ("area_id", _SEARCH_CELL)
+_JOIN_KEYS = (*_CELL_KEYS, SALT)
 
 # How far apart a pair is, as the squared chord. See ``closer_than``.
 GAP = "gap"
@@ -53,9 +56,15 @@ def flag_within(origins: DataFrame, targets: DataFrame, radius_m: float, flag: s
     return placed.select(*origins.columns, copies.where(_is_within(radius_m).outer()).exists().alias(flag))
 
 
-def pairs_per_point(points: DataFrame, targets: DataFrame, radius_m: float, how: str = "inner") -> DataFrame:
-    """An inner or left ``join_within`` whose pairs can be grouped by ``PER_POINT`` without being shuffled."""
-    placed, copies = _into_cells(points, targets, radius_m, per_point=True)
+def pairs_per_point(
+    points: DataFrame, targets: DataFrame, radius_m: float, how: str = "inner", *, held: str = "pairs"
+) -> DataFrame:
+    """An inner or left ``join_within`` whose pairs can be grouped by ``PER_POINT`` without being shuffled.
+
+    ``held`` is what the grouping keeps in memory: all ``pairs``, or only a row for each of the ``points``. Their number
+    sets that of the tasks, so that a task's share does not grow with the input. The points are read more than once.
+    """
+    placed, copies = _into_cells(points, targets, radius_m, held)
     pairs = placed.join(copies, _is_within(radius_m), how)
     return pairs.select(*points.columns, _SEARCH_CELL, SALT, *_target_columns(targets))
 
@@ -67,7 +76,7 @@ def aggregate_within(points: DataFrame, targets: DataFrame, radius_m: float, **a
     """
     carried = [F.first(name).alias(name) for name in points.columns if name not in PER_POINT]
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    pairs = pairs_per_point(points, targets, radius_m, "left")
+    pairs = pairs_per_point(points, targets, radius_m, "left", held="points")
     return pairs.groupBy(*PER_POINT).agg(*carried, *named).select(*points.columns, *aggregates)
 
 
@@ -92,25 +101,41 @@ def target_place() -> list[Column]:
 
 
 def _into_cells(
-    origins: DataFrame, targets: DataFrame, radius_m: float, per_point: bool = False, costly: bool = False
+    origins: DataFrame, targets: DataFrame, radius_m: float, held: str | None = None, costly: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with their join keys and unit vectors. Those of the targets are named ``to_...``."""
     size = geo.degrees_of(radius_m) * _MARGIN
     targets = stage(targets)
     copies = _copy_to_touched_cells(targets.withColumns(geo.unit_vector("to")), size)
+    n_tasks = _tasks_to_hold(held, origins, copies, size) if held else None
     if fits_broadcast(copies, row_count(targets) * _COPIES_PER_TARGET):
-        if per_point:
-            origins = origins.repartition(task_count(origins.sparkSession), "point_id")
+        if n_tasks:
+            origins = origins.repartition(n_tasks, "point_id")
         placed = origins.withColumns({_SEARCH_CELL: _own_cell(size), SALT: F.lit(0)})
         copies, strategy = copies.withColumn(SALT, F.lit(0)), "broadcast"
     else:
         placed = (stage(origins) if costly else origins).withColumn(_SEARCH_CELL, _own_cell(size))
-        placed, copies = salt_hot_keys(placed, copies, ["area_id", _SEARCH_CELL])
+        placed, copies = salt_hot_keys(placed, copies, _CELL_KEYS, n_tasks=n_tasks)
+        if n_tasks:
+            placed, copies = _dealt_by_cell(placed, n_tasks), _dealt_by_cell(copies, n_tasks)
         strategy = "merge"
     renamed = copies.withColumnsRenamed({name: f"to_{name}" for name in (*_JOIN_KEYS, *geo.LON_LAT)})
     return placed.withColumns(geo.unit_vector("from")).alias("origin"), renamed.hint(strategy)
 
 
+def _tasks_to_hold(held: str, points: DataFrame, copies: DataFrame, size: float) -> int:
+    if held == "points":
+        return tasks_for(points.sparkSession, row_count(points))
+    placed = points.withColumn(_SEARCH_CELL, _own_cell(size))
+    return tasks_for(points.sparkSession, total_load(placed, copies, _CELL_KEYS, _SHARE_WITHIN))
+
+
+def _dealt_by_cell(side: DataFrame, n_tasks: int) -> DataFrame:
+    # Spark drops a join key that it sees to be constant, such as a salt of 0, and would then deal both sides anew.
+    veiled = {key: F.coalesce(F.when(F.isnull(_SEARCH_CELL), F.col(key)), key) for key in ("area_id", SALT)}
+    return side.withColumns(veiled).repartition(n_tasks, *_JOIN_KEYS)
+
+
 def _is_within(radius_m: float) -> Column:
     # Within a subquery, a name without its qualifier would be taken for the target's own key before renaming.
     same_cell = F.expr(" AND ".join(f"origin.{key} = to_{key}" for key in _JOIN_KEYS))

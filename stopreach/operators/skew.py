@@ -29,15 +29,16 @@ def has_group_over(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
 
 
 def salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pair_cost: float = 0.1
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pair_cost: float = 0.1, n_tasks: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``SALT`` to both sides, so that they can meet on it and ``keys`` without overloading any task.
 
     The rows of a hot key are dealt to as many salts as its load calls for, and its lookup rows are repeated
     for each. Other keys get salt 0. A key's load is its number of rows, plus ``pair_cost`` for each pair of a
     row and a lookup row. Salts are hashes and not random, so a task that is run again deals the same way.
+    ``n_tasks`` is the number of tasks in which the sides will meet, by default the ``task_count``.
     """
-    hot = _hot_keys(rows, lookup, keys, pair_cost)
+    hot = _hot_keys(rows, lookup, keys, pair_cost, n_tasks or task_count(rows.sparkSession))
     if hot is None:
         return rows.withColumn(SALT, F.lit(0)), lookup.withColumn(SALT, F.lit(0))
     n_salts = F.coalesce("n_salts", F.lit(1))
@@ -49,15 +50,35 @@ def salt_hot_keys(
     )
 
 
-def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pair_cost: float) -> DataFrame | None:
+def total_load(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pair_cost: float) -> float:
+    """An estimate of the load of all keys together. See ``salt_hot_keys``.
+
+    Only the rows are sampled, since a sample of the lookup could miss the few partners of a hot key.
+    """
+    fraction = _sampled_share()
+    load = F.count_if(~F.col("in_lookup")) / fraction * (1 + pair_cost * F.count_if("in_lookup"))
+    loads = _sides(rows.sample(fraction, seed=0), lookup, keys).groupBy(*keys).agg(load.alias("load"))
+    return loads.agg(F.sum("load")).first()[0] or 0.0
+
+
+def _sampled_share() -> float:
+    return min(1.0, _SAMPLED_PER_PIECE / MIN_PIECE_ROWS)
+
+
+def _sides(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys, F.lit(False).alias("in_lookup")).union(lookup.select(*keys, F.lit(True)))
+
+
+def _hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pair_cost: float, n_tasks: int
+) -> DataFrame | None:
     """The heaviest keys with their ``n_salts``: at most a few per task, however large the data.
 
     Any other key is lighter than all of these, and so holds less than one piece of the total load.
     """
     spark = rows.sparkSession
-    n_pieces = _PIECES_PER_TASK * task_count(spark)
-    fraction = min(1.0, _SAMPLED_PER_PIECE / MIN_PIECE_ROWS)
-    sides = rows.select(*keys, F.lit(False).alias("in_lookup")).union(lookup.select(*keys, F.lit(True)))
+    n_pieces = _PIECES_PER_TASK * n_tasks
+    fraction, sides = _sampled_share(), _sides(rows, lookup, keys)
     n_rows, n_partners = F.count_if(~F.col("in_lookup")) / fraction, F.count_if("in_lookup") / fraction
     loads = sides.sample(fraction, seed=0).groupBy(*keys).agg((n_rows * (1 + pair_cost * n_partners)).alias("load"))
     heaviest = loads.where(F.col("load") > MIN_PIECE_ROWS).orderBy(F.desc("load")).limit(n_pieces).toArrow()

@@ -1,10 +1,14 @@
 """The Spark session. Only the command line opens one; the library uses the session that it is given."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# About the most rows that one task is given to sort or group in memory.
+ROWS_PER_TASK = 500_000
+
 _LOCAL_TASKS_PER_CORE = 2
 
 
@@ -29,6 +33,11 @@ def task_count(spark: SparkSession) -> int:
     return partitions
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """The ``task_count``, or more if that is what it takes to keep each task's share within ``ROWS_PER_TASK``."""
+    return max(task_count(spark), math.ceil(n_rows / ROWS_PER_TASK))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting of the session another value for the length of the block."""
