@@ -32,6 +32,7 @@ def run(
     legend: Legend = STANDARD_LEGEND,
     scoring_grid: grid.ScoringGrid = grid.OWN_CELL,
     resume: bool = False,
+    compress: bool = True,
 ) -> DataFrame:
     """Map each area from its newest readable map file. Gives the occupied cells with the ``image_id`` used."""
     spark = areas.sparkSession
@@ -40,10 +41,11 @@ def run(
         checked = images.check_files(map_files)
         points.report_unreadable(checked, output)
         newest = sinks.write_table(images.newest_editions(images.readable_files(checked)), f"{output}/maps_used")
-        points.publish_points(images.decode_chosen(map_files, newest, legend), areas, output)
+        points.publish_points(images.decode_chosen(map_files, newest, legend), areas, output, compress)
 
     def make_scores() -> None:
-        scores.run(read_json_lines(spark, f"{output}/points", schemas.MAP_POINTS), feed, areas, output, scoring_grid)
+        stored_points = read_json_lines(spark, f"{output}/points", schemas.MAP_POINTS)
+        scores.run(stored_points, feed, areas, output, scoring_grid, compress=compress)
 
     def make_surfaces() -> None:
         maps.run(scores.read_scores(spark, f"{output}/scores"), areas, output)
@@ -90,6 +92,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = options.area_parser("all", __doc__, needs_population=True)
     options.add_map_options(parser)
     options.add_scoring_options(parser)
+    options.add_compress_option(parser)
     parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
     arguments = parser.parse_args(argv)
     scoring_grid, area_id = options.scoring_grid(arguments), options.single_area(arguments)
@@ -97,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     areas, legend = options.read_areas(spark, arguments), options.read_legend(spark, arguments)
     map_files = options.read_map_files(spark, arguments)
     feed = deliveries.read_feed(spark, arguments.feed, area_id)
-    cells = run(map_files, feed, areas, arguments.output, legend, scoring_grid, arguments.resume)
+    cells = run(map_files, feed, areas, arguments.output, legend, scoring_grid, arguments.resume, arguments.compress)
     maps.publish_pictures(cells, arguments.output)
     maps.publish_figures(cells, areas, f"{arguments.output}/figures")
 

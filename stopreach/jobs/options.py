@@ -31,6 +31,11 @@ def add_map_options(parser: ArgumentParser) -> None:
     parser.add_argument("--palette", help="Parquet table of the legend's colours (default: the standard legend)")
 
 
+def add_compress_option(parser: ArgumentParser) -> None:
+    """The choice between plain and compressed JSON lines."""
+    parser.add_argument("--compress", action="store_true", help="write the JSON lines with gzip, for large inputs")
+
+
 def add_scoring_options(parser: ArgumentParser) -> None:
     """Add the options of jobs that score points."""
     parser.add_argument("--feed", required=True, help="JSON lines: rows of the stop feed, or with --box its raw lines")

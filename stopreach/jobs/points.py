@@ -16,14 +16,16 @@ from stopreach.sources.scratch import new_folder
 from stopreach.sources.tables import read_json_lines
 
 
-def run(map_files: DataFrame, areas: DataFrame, output: str, legend: Legend = STANDARD_LEGEND) -> DataFrame:
+def run(
+    map_files: DataFrame, areas: DataFrame, output: str, legend: Legend = STANDARD_LEGEND, compress: bool = True
+) -> DataFrame:
     """Write the points of all map files to ``<output>/points``, and list the unreadable files beside them.
 
     Each map stands alone, copies too.
     """
     tiles = images.decode_images(map_files, legend)
     report_unreadable(tiles, output)
-    return publish_points(tiles, areas, output)
+    return publish_points(tiles, areas, output, compress)
 
 
 def report_unreadable(tiles: DataFrame, output: str) -> None:
@@ -31,9 +33,9 @@ def report_unreadable(tiles: DataFrame, output: str) -> None:
     sinks.write_table(images.unreadable_files(tiles), f"{output}/unreadable")
 
 
-def publish_points(tiles: DataFrame, areas: DataFrame, output: str) -> DataFrame:
+def publish_points(tiles: DataFrame, areas: DataFrame, output: str, compress: bool = True) -> DataFrame:
     """Write the points of classed maps to ``<output>/points`` as JSON lines, and give the stored rows."""
-    sinks.write_json_lines(raster.to_points(images.as_rasters(tiles), areas), f"{output}/points")
+    sinks.write_json_lines(raster.to_points(images.as_rasters(tiles), areas), f"{output}/points", compress)
     return read_json_lines(tiles.sparkSession, f"{output}/points", schemas.MAP_POINTS)
 
 
@@ -84,11 +86,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     """The ``points`` command."""
     parser = options.area_parser("points", __doc__, needs_population=True)
     options.add_map_options(parser)
+    options.add_compress_option(parser)
     parser.add_argument("--documents", action="store_true", help="also write one nested JSON document per map")
     arguments = parser.parse_args(argv)
     spark = open_session("points")
     areas, legend = options.read_areas(spark, arguments), options.read_legend(spark, arguments)
-    points = run(options.read_map_files(spark, arguments), areas, arguments.output, legend)
+    points = run(options.read_map_files(spark, arguments), areas, arguments.output, legend, arguments.compress)
     if arguments.documents:
         publish_documents(points, arguments.output)
 

@@ -32,13 +32,14 @@ def run(
     output: str,
     scoring_grid: ScoringGrid = OWN_CELL,
     keep_unserved: bool = False,
+    compress: bool = True,
 ) -> DataFrame:
     """Write the ``pooled_scores`` as JSON lines to ``<output>/scores``, and give the stored rows.
 
     Bad points and feed lines are left out.
     """
     scores = pooled_scores(usable_points(delivered_points), parse_stops(feed), areas, scoring_grid, keep_unserved)
-    sinks.write_json_lines(scores.withColumnsRenamed(_STORED_NAMES), f"{output}/scores")
+    sinks.write_json_lines(scores.withColumnsRenamed(_STORED_NAMES), f"{output}/scores", compress)
     return read_scores(areas.sparkSession, f"{output}/scores")
 
 
@@ -93,6 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = options.area_parser("scores", __doc__)
     parser.add_argument("--points", required=True, help="JSON lines of populated points")
     options.add_scoring_options(parser)
+    options.add_compress_option(parser)
     parser.add_argument("--keep-unserved", action="store_true", help="give points without any stop a score of 0")
     parser.add_argument("--single-file", action="store_true", help="also export the scores as one file")
     parser.add_argument("--preview", action="store_true", help=f"print {PREVIEW_ROWS} of the scores")
@@ -102,7 +104,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     areas = options.read_areas(spark, arguments)
     points = deliveries.read_points(spark, arguments.points, area_id)
     feed = deliveries.read_feed(spark, arguments.feed, area_id)
-    scores = run(points, feed, areas, arguments.output, scoring_grid, arguments.keep_unserved)
+    scores = run(points, feed, areas, arguments.output, scoring_grid, arguments.keep_unserved, arguments.compress)
     if arguments.single_file:
         export_single_file(spark, arguments.output)
     if arguments.preview:

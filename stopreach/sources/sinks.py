@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 from stopreach.sources import files
 
+# A gzip file is read by a single task, so none gets more lines than this.
+LINES_PER_GZIP_FILE = 250_000
+
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write Parquet in place of any earlier output, and give the stored rows."""
@@ -12,9 +15,10 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_json_lines(rows: DataFrame, path: str) -> None:
-    """Write one JSON object per row in place of any earlier output."""
-    rows.write.mode("overwrite").json(path)
+def write_json_lines(rows: DataFrame, path: str, compress: bool = True) -> None:
+    """Write one JSON object per row in place of any earlier output, with gzip unless ``compress`` is off."""
+    packing = {"compression": "gzip", "maxRecordsPerFile": LINES_PER_GZIP_FILE} if compress else {}
+    rows.write.mode("overwrite").options(**packing).option("zlib.compress.level", "THREE").json(path)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
