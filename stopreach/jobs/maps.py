@@ -36,7 +36,7 @@ def run(point_scores: DataFrame, areas: DataFrame, output: str, shared_cell: str
 
 def publish_pictures(cells: DataFrame, output: str) -> DataFrame:
     """Release ``<area_id>/score.png`` and ``<area_id>/avg.png`` in ``<output>/pictures``, and give the pictures."""
-    pictures = stage(draw_layers(cells))
+    pictures = draw_layers(cells)
     releases.publish(_files_of_areas(pictures, _of_layer(_FILE_NAMES), "png"), f"{output}/pictures")
     return pictures
 
@@ -48,7 +48,7 @@ def publish_figures(
 
     A figure holds no pixels. It refers to the tiles of its map, which are released with it.
     """
-    tiles = stage(draw_tiles(cells, TILE_CELLS).where(F.col("layer").isin(*layers)))
+    tiles = draw_tiles(cells, TILE_CELLS, layers)
     left, top = (F.col(tile) * TILE_CELLS for tile in ("tile_col", "tile_row"))
     link = F.struct(top.alias("y"), left.alias("x"), "width", "height", _tile_name().alias("name"))
     links = tiles.groupBy(*surfaces.LAYER, "low", "high").agg(F.sort_array(F.collect_list(link)).alias("tiles"))
@@ -92,7 +92,7 @@ def score_map_images(spark: SparkSession, data_dir: str, output: str | None = No
 def score_map_tiles(spark: SparkSession, data_dir: str, output: str | None = None, size: int = TILE_CELLS) -> DataFrame:
     """Draw the same surfaces as small square pictures, for maps that are too large to open as one."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "maps")
-    tiles = stage(draw_tiles(stage(inputs.score_cells), size))
+    tiles = draw_tiles(stage(inputs.score_cells), size)
     releases.publish(_files_of_areas(tiles, _tile_name(), "png"), f"{output}/tiles")
     return tiles
 

@@ -1,9 +1,11 @@
 """Draw map surfaces as PNG pictures, one pixel per cell.
 
 Spark colours the occupied cells and gathers them into patches of bounded size. Tasks paint and compress
-the patches on their own, so only the compressed parts of a picture ever come together.
+the patches a few at a time, so only the compressed parts of a picture ever come together.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,8 @@ from stopreach.functions import grid
 from stopreach.functions.colour import ramp_colour
 from stopreach.kernels import png
 from stopreach.operators.joins import join_lookup
-from stopreach.operators.surfaces import LAYER, layer_ranges, layer_values
+from stopreach.operators.surfaces import LAYER, LAYERS, layer_ranges, layer_values
+from stopreach.sources.arrow_batches import small_batches
 from stopreach.sources.scratch import stage
 
 # A strip holds whole rows and, unless a single row is longer, at most this many pixels.
@@ -24,7 +27,7 @@ _STRIP = pa.struct({"deflated": pa.binary(), "checksum": pa.int64(), "length": p
 
 
 def draw_layers(cells: DataFrame) -> DataFrame:
-    """The ``png`` of each area's layers, with its size and range of values. The occupied cells are read twice."""
+    """Stage the ``png`` of each area's layers, with its size and range of values. The occupied cells are read twice."""
     ranges = stage(layer_ranges(cells).withColumn("strip_rows", F.expr(f"int(greatest(1, {STRIP_PIXELS} div width))")))
     dots = (
         _coloured(cells, ranges)
@@ -37,22 +40,25 @@ def draw_layers(cells: DataFrame) -> DataFrame:
         .withColumn("strip", _painted(F.col("width"), F.expr("least(strip_rows, height - strip_no * strip_rows)")))
     )
     pictures = strips.groupBy(*_PICTURE).agg(F.expr("sort_array(collect_list(struct(strip_no, strip))) AS strips"))
-    return pictures.select(*_PICTURE, _png(F.col("strips.strip")))
+    with small_batches(cells.sparkSession):
+        return stage(pictures.select(*_PICTURE, _png(F.col("strips.strip"))))
 
 
-def draw_tiles(cells: DataFrame, size: int) -> DataFrame:
+def draw_tiles(cells: DataFrame, size: int, layers: Sequence[str] = LAYERS) -> DataFrame:
     """Like ``draw_layers``, but in tiles of ``size`` cells a side, leaving out those without an occupied cell."""
     tile = {"tile_row": F.expr(f"int(map_row div {size})"), "tile_col": F.expr(f"int(map_col div {size})")}
     tiles = (
         _coloured(cells, layer_ranges(cells))
+        .where(F.col("layer").isin(*layers))
         .withColumns(tile)
         .withColumn("height", F.expr(f"least({size}, height - tile_row * {size})"))
         .withColumn("width", F.expr(f"least({size}, width - tile_col * {size})"))
         .groupBy(*_PICTURE, *tile)
         .agg(_dots(F.col("map_row") % size, F.col("map_col") % size))
     )
-    only_strip = F.array(_painted(F.col("width"), F.col("height")))
-    return tiles.select(*LAYER, *tile, "width", "height", "low", "high", _png(only_strip))
+    drawn = F.arrow_udf(_draw, "binary")("width", "height", _background(), "dots").alias("png")
+    with small_batches(cells.sparkSession):
+        return stage(tiles.select(*LAYER, *tile, "width", "height", "low", "high", drawn))
 
 
 def _coloured(cells: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -64,16 +70,25 @@ def _dots(row: Column, column: Column) -> Column:
     return F.collect_list(F.struct(row.alias("row"), column.alias("column"), "colour")).alias("dots")
 
 
+def _background() -> Column:
+    return ramp_colour(F.lit(0.0), F.col("low"), F.col("high"))
+
+
 def _painted(width: Column, height: Column) -> Column:
     """The compressed pixels of a patch that shows its ``dots`` on the colour of the value 0."""
-    background = ramp_colour(F.lit(0.0), F.col("low"), F.col("high"))
-    return F.arrow_udf(_paint, "deflated binary, checksum bigint, length bigint")(width, height, background, "dots")
+    return F.arrow_udf(_paint, "deflated binary, checksum bigint, length bigint")(width, height, _background(), "dots")
 
 
 def _png(strips: Column) -> Column:
     return F.arrow_udf(_join, "binary")("width", "height", strips).alias("png")
 
 
+def _draw(widths: pa.Array, heights: pa.Array, backgrounds: pa.Array, dots: pa.Array) -> pa.Array:
+    """Pictures of one strip each. As a single function, this takes one Python worker per task and not two."""
+    strips = _paint(widths, heights, backgrounds, dots)
+    return _join(widths, heights, pa.FixedSizeListArray.from_arrays(strips, 1))
+
+
 def _paint(widths: pa.Array, heights: pa.Array, backgrounds: pa.Array, dots: pa.Array) -> pa.Array:
     strips = []
     for width, height, background, occupied in zip(widths, heights, backgrounds, dots):

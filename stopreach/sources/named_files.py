@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopreach.session import task_count
 from stopreach.sources import files
+from stopreach.sources.arrow_batches import small_batches
 
 _ENTRIES = pa.schema({"root": pa.string(), "path": pa.string(), "modified": pa.timestamp("us", "UTC")})
 
@@ -23,7 +24,8 @@ def write_files(rows: DataFrame, folder: str) -> None:
     """
     put = partial(_put_files, folder_uri=files.full_uri(rows.sparkSession, folder))
     written = rows.selectExpr("name", "binary(content) AS content").mapInArrow(put, "name string")
-    written.write.format("noop").mode("append").save()
+    with small_batches(rows.sparkSession):
+        written.write.format("noop").mode("append").save()
 
 
 def empty_files(spark: SparkSession, pattern: str) -> DataFrame:
