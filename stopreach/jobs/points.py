@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopreach.functions.colour import STANDARD_LEGEND, Legend
 from stopreach.jobs import options
 from stopreach.operators import images, raster
+from stopreach.operators.joins import join_lookup
 from stopreach.operators.ordered import in_order
 from stopreach.plans.inputs import Inputs
-from stopreach.session import open_session, task_count
+from stopreach.session import open_session, tasks_for
 from stopreach.sources import schemas, sinks
-from stopreach.sources.scratch import new_folder
+from stopreach.sources.scratch import new_folder, row_count, stage
 from stopreach.sources.tables import read_json_lines
 
 
@@ -42,24 +43,49 @@ def publish_points(tiles: DataFrame, areas: DataFrame, output: str, compress: bo
 def publish_documents(points: DataFrame, output: str) -> DataFrame:
     """Write one JSON array of nested point records per map to ``<output>/documents``, and give the numbered records.
 
-    Points are gathered into short runs first, which are numbered and turned into text by many tasks. A document
-    is then streamed to its file run by run, and is never held in memory.
+    Points are gathered into short runs first, which are numbered by many tasks. A run travels as plain arrays of
+    numbers, and becomes text only as it is streamed to its document's file, so no document is ever held in memory.
     """
-    record = "struct(struct(longitude AS lon, latitude AS lat) AS coordinates, double(population) AS population)"
-    runs = points.groupBy("image_id", "grid_row", F.expr(f"grid_col div {raster.TILE_PIXELS} AS run")).agg(
-        F.expr(f"sort_array(collect_list(struct(grid_col, {record} AS record))).record AS records")
+    n_tasks = tasks_for(points.sparkSession, row_count(points))
+    runs = _numbered_runs(points, n_tasks)
+
+    ends = runs.select("image_id").distinct()
+    parts = runs.unionByName(ends, allowMissingColumns=True).repartition(n_tasks, "image_id")
+    items = "IF(first = 0, '[', ',') || btrim(to_json(arrays_zip(coordinates, population)), '[]')"
+    lines = (
+        parts.sortWithinPartitions("image_id", F.asc_nulls_last("first"))
+        .withColumn("coordinates", F.arrays_zip("lon", "lat"))
+        .selectExpr("image_id", f"IF(first IS NULL, ']', {items}) AS line")
     )
-    numbered = in_order(runs, ["image_id"], ["grid_row", "run"]).with_total_before("first", F.size("records")).frame()
+    writer = lines.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+    writer.partitionBy("image_id").text(f"{output}/documents")
 
-    items = numbered.selectExpr("image_id", "first", "IF(first = 0, '[', ',') || btrim(to_json(records), '[]') AS line")
-    ends = numbered.selectExpr("image_id", "bigint(NULL)", "']'").distinct()
-    lines = items.union(ends).repartition(task_count(points.sparkSession), "image_id")
-    writer = lines.sortWithinPartitions("image_id", F.asc_nulls_last("first")).drop("first").write.mode("overwrite")
-    writer = writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).partitionBy("image_id")
-    writer.text(f"{output}/documents")
+    opened = runs.selectExpr("image_id", "first", "posexplode(arrays_zip(lon, lat, population)) AS (place, point)")
+    coordinates = "struct(point.lon, point.lat) AS coordinates"
+    return opened.selectExpr("image_id", "first + place AS point_no", coordinates, "point.population")
 
-    opened = numbered.select("image_id", "first", F.posexplode("records").alias("place", "record"))
-    return opened.selectExpr("image_id", "first + place AS point_no", "record.*")
+
+def _numbered_runs(points: DataFrame, n_tasks: int) -> DataFrame:
+    """The arrays ``lon``, ``lat`` and ``population`` of each run, and the number of its ``first`` point in the map.
+
+    One shuffle brings a band of rows together, both to gather its runs and to number them within the band. Only
+    the sizes of the bands are then put in order.
+    """
+    band, values, n_points = ["image_id", "band"], ("lon", "lat", "population"), F.size("population")
+    so_far = Window.partitionBy(*band).orderBy("grid_row", "run").rowsBetween(Window.unboundedPreceding, 0)
+    point = "struct(grid_col, longitude AS lon, latitude AS lat, double(population) AS population)"
+    runs = stage(
+        points.withColumn("band", F.expr(f"grid_row div {raster.TILE_PIXELS}"))
+        .repartition(n_tasks, *band)
+        .groupBy(*band, "grid_row", F.expr(f"grid_col div {raster.TILE_PIXELS} AS run"))
+        .agg(F.expr(f"sort_array(collect_list({point})) AS points"))
+        .withColumns({name: F.col(f"points.{name}") for name in values})
+        .select(*band, *values, (F.sum(n_points).over(so_far) - n_points).alias("within_band"))
+    )
+    sizes = runs.groupBy(*band).agg(F.sum(n_points).alias("n_points"))
+    starts = in_order(sizes, ["image_id"], ["band"]).with_total_before("before_band", F.col("n_points")).frame()
+    numbered = join_lookup(runs, starts.drop("n_points"), band)
+    return numbered.selectExpr("image_id", "before_band + within_band AS first", *values)
 
 
 def population_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
