@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stopreach.functions import grid
 from stopreach.functions.arithmetic import weighted_mean
-from stopreach.operators.points import BOX, with_area
-from stopreach.session import task_count
+from stopreach.operators.points import BOX, PLACE, with_area
+from stopreach.session import setting, task_count, tasks_for
+from stopreach.sources.scratch import release, row_count, stage
 
 # The values that are drawn, each as a layer named after its column.
 LAYERS = ("score", "avg_3_distances")
@@ -136,19 +137,29 @@ def fill_gaps(cells: DataFrame, radius: int = 2) -> DataFrame:
 def pyramid(scored: DataFrame, areas: DataFrame, levels: int) -> DataFrame:
     """People, mean score and best score per map cell, with cells twice as wide at each ``zoom_out``.
 
-    Cells go on beyond the area's box, with negative numbers to its north and west.
+    Cells go on beyond the area's box, with negative numbers to its north and west. The finest cells are summed first.
+    All cells under one of the widest then go to the same task, which sums every level of them without a shuffle.
     """
+    spark, axes = scored.sparkSession, ("map_row", "map_col")
     sums = [F.sum("population").alias("population"), F.sum("weighted").alias("weighted"), F.max("score").alias("score")]
-    points = scored.selectExpr("area_id", "longitude", "latitude", "population", "score", "population * score weighted")
+    boxed = with_area(scored.select(*PLACE, "population", "score"), areas, "west", "north", costly=True)
+    points = stage(boxed.withColumns(grid.map_cell(floor=True)).select(*grid.MAP_CELL, "population", "score"))
+    # Unlike a repartition, these settings let tasks sum the points of a crowded cell before they are shuffled.
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(tasks_for(spark, row_count(points)))),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        finest = stage(points.selectExpr("*", "population * score AS weighted").groupBy(*grid.MAP_CELL).agg(*sums))
+    release(points)
+    widest = {f"widest_{axis}": F.shiftright(axis, levels - 1) for axis in axes}
     return (
-        with_area(points, areas, "west", "north", costly=True)
-        .withColumns(grid.map_cell(floor=True))
-        .groupBy(*grid.MAP_CELL)
-        .agg(*sums)
+        finest.withColumns(widest)
+        .repartition(tasks_for(spark, row_count(finest) * levels), "area_id", *widest)
         .withColumn("zoom_out", grid.each_index(levels))
-        .withColumns({axis: F.expr(f"shiftright({axis}, zoom_out)") for axis in ("map_row", "map_col")})
-        .groupBy("area_id", "zoom_out", "map_row", "map_col")
+        .withColumns({axis: F.expr(f"shiftright({axis}, zoom_out)") for axis in axes})
+        .groupBy("area_id", "zoom_out", *axes, *widest)
         .agg(*sums)
+        .drop(*widest)
         .selectExpr("* EXCEPT (weighted, score)", "weighted / population AS mean_score", "score AS max_score")
     )
 
