@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from stopreach.jobs import end_to_end
+from stopreach.jobs import end_to_end, points
 from stopreach.sources import sinks
 from tests.support.builders import day, density_map, feed_line, write_tables
 
@@ -37,3 +37,10 @@ def test_the_stages_hand_on_compressed_lines(spark, town, tmp_path):
     end_to_end.accessibility_end_to_end(spark, town, str(tmp_path))
     assert sorted(point["population"] for point in _unpacked(tmp_path / "points")) == [10, 20]
     assert sorted((row["population"], row["score"]) for row in _unpacked(tmp_path / "scores")) == [(10, 1), (20, 1)]
+
+
+def test_points_are_compressed_and_replace_plain_ones(spark, town, tmp_path):
+    sinks.write_json_lines(spark.range(3), f"{tmp_path}/points", compress=False)
+    stored = points.population_points(spark, town, str(tmp_path)).orderBy("grid_col").collect()
+    lines = sorted(_unpacked(tmp_path / "points"), key=lambda point: point["grid_col"])
+    assert lines == [point.asDict() for point in stored] and [point.population for point in stored] == [10, 20]
