@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from stopreach.jobs import end_to_end, points
+from stopreach.jobs import end_to_end, points, scores
 from stopreach.sources import sinks
 from tests.support.builders import day, density_map, feed_line, write_tables
 
@@ -44,3 +44,10 @@ def test_points_are_compressed_and_replace_plain_ones(spark, town, tmp_path):
     stored = points.population_points(spark, town, str(tmp_path)).orderBy("grid_col").collect()
     lines = sorted(_unpacked(tmp_path / "points"), key=lambda point: point["grid_col"])
     assert lines == [point.asDict() for point in stored] and [point.population for point in stored] == [10, 20]
+
+
+def test_scores_are_compressed_and_their_export_is_plain(spark, town, tmp_path):
+    scores.access_score(spark, town, str(tmp_path))
+    scores.export_single_file(spark, str(tmp_path))
+    (stored,), (export,) = _unpacked(tmp_path / "scores"), tmp_path.glob("scores_export/part-*")
+    assert (stored["0_100_stops"], stored["score"]) == (1, 2) and json.loads(export.read_text()) == stored
