@@ -26,13 +26,15 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopreach.llm.documents import KEY, join_findings, join_staged, keyed
 from stopreach.llm.key_filter import build_filter, passes_filter
 from stopreach.llm.tasks import Shipped, chunks, map_chunks
-from stopreach.llm.tree_walk import ROOT, SEQUENCE_KEY, FrequentSequences, continuations
+from stopreach.llm.tree_walk import ROOT, SEQUENCE_KEY, FrequentSequences, continuations, sequence_key
+from stopreach.session import setting, tasks_for
 from stopreach.sources.scratch import release, row_count, stage
 
 # The least share from which sequences may be sent to the executors, which keeps them within an executor's memory.
@@ -40,6 +42,8 @@ LEAST_SHARE = 1e-7
 
 # A task counts about this many tokens among themselves before it passes the counts on.
 _COUNTED_AT_ONCE = 2_000_000
+# A task that answers questions holds about this many sequences in a hash table.
+_SEQUENCES_PER_TASK = 500_000
 # Weights are added up in whole multiples of this, so that a sum does not depend on the order of the rows.
 _WEIGHT_UNIT = 2.0**-32
 
@@ -86,7 +90,7 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     A null text is empty, and so just the end token. Without any rows, the model gives every token the probability 1.
     """
     texts = docs.select("text")
-    vocabulary = _count_followers(texts, depth=0, counted=None, min_count=1)
+    vocabulary = _count_tokens(texts)
     n_tokens, n_kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     at_root = [f"{ROOT}L AS suffix", f"(n + 1) / {n_tokens + n_kinds + 1} AS probability", "log10(n + 1) AS gain"]
@@ -96,7 +100,7 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
         contexts = by_depth[-1].where(F.col("n") >= settings.min_count)
         if not row_count(contexts):
             break
-        counts = _count_followers(texts, depth, build_filter(contexts), settings.min_count)
+        counts = _count_followers(texts, depth, build_filter(contexts), settings.min_count, n_tokens)
         by_depth.append(_smoothed(counts, contexts, settings.discount))
         release(counts)
     states = _states(by_depth[1:], settings)
@@ -133,12 +137,11 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     columns = [*KEY, "doc_id", "n_tokens", "n_frequent", "frequent_base", "frequent_weight"]
     walked = stage(map_chunks(texts, walk, ", ".join(f"{name} bigint" for name in columns)))
-    answers = join_findings(map_chunks(texts, ask, "id bigint, variant bigint, key bigint"), model.infrequent, ["key"])
-    sums = {"n_rare": F.count_if("at_root"), "base": F.sum("base"), "weight": F.sum("weight")}
-    totals = answers.groupBy(KEY).agg(*[total.alias(name) for name, total in sums.items()])
+    totals = _sum_answers(map_chunks(texts, ask, "id bigint, variant bigint, key bigint"), model.infrequent)
+    sums = totals.drop(*KEY).columns
     # Each listing of a document has asked the same questions.
     totals = totals.join(walked.groupBy(KEY).count(), KEY).selectExpr(*KEY, *[f"{s} div count AS {s}" for s in sums])
-    scored = join_findings(walked, totals, KEY, "left").fillna(0, list(sums))
+    scored = join_findings(walked, totals, KEY, "left").fillna(0, sums)
     frequent.destroy()
     answerable.destroy()
 
@@ -152,29 +155,78 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     )
 
 
-def _count_followers(texts: DataFrame, depth: int, counted: np.ndarray | None, min_count: int) -> DataFrame:
-    """Store how often, ``n``, each ``token`` comes after each ``context`` of ``depth`` tokens, from ``min_count``."""
-    shipped = Shipped(texts.sparkSession, counted)
-    count = partial(_count_in_task, depth=depth, counted=shipped)
+def _sum_answers(questions: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Store, per document, the sums over the stored sequences that it asks for.
+
+    The questions stream past a hash table and are never sorted or held, so only the sequences decide how many tasks
+    are needed. More would cost disk, since each task passes on a partial sum for every document that it has met.
+    """
+    spark = questions.sparkSession
+    n_tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(row_count(sequences) / _SEQUENCES_PER_TASK))
+    answers = questions.join(sequences.hint("shuffle_hash"), "key")
+    sums = F.count_if("at_root").alias("n_rare"), F.sum("base").alias("base"), F.sum("weight").alias("weight")
+    with setting(spark, "spark.sql.shuffle.partitions", str(n_tasks)):
+        return stage(answers.groupBy(KEY).agg(*sums))
+
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """Store how often, ``n``, each ``token`` occurs, with the root as its ``context``."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in _count_in_task(batches, depth=0, counted=None):
+            yield from counts.to_batches(100_000)
+
     counts = texts.mapInArrow(count, "context bigint, token bigint, n bigint")
-    followers = stage(counts.groupBy("context", "token").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    return stage(counts.groupBy("context", "token").agg(F.sum("n").alias("n")))
+
+
+def _count_followers(texts: DataFrame, depth: int, counted: np.ndarray, min_count: int, n_tokens: int) -> DataFrame:
+    """Store how often, ``n``, each ``token`` comes after each ``context`` of ``depth`` tokens, from ``min_count``.
+
+    Most sequences occur only once in a task, so there are almost as many partial counts as the texts have tokens. They
+    are shuffled as arrays, by a hash of the sequence, into so many groups that a group does not grow with ``n_tokens``.
+    """
+    shipped, n_groups = Shipped(texts.sparkSession, counted), tasks_for(texts.sparkSession, n_tokens)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in _count_in_task(batches, depth, shipped.value):
+            yield from (_by_group(part, n_groups) for part in counts.to_batches(_COUNTED_AT_ONCE // 4))
+
+    def add_up(group: pa.Table) -> pa.Table:
+        counts = pa.table({name: pc.list_flatten(group[name]) for name in ("context", "token", "n")})
+        totals = counts.group_by(["context", "token"], use_threads=False).aggregate([("n", "sum")])
+        return totals.filter(pc.greater_equal(totals["n_sum"], min_count)).rename_columns({"n_sum": "n"})
+
+    counts = texts.mapInArrow(count, "group bigint, context array<bigint>, token array<bigint>, n array<bigint>")
+    followers = stage(counts.groupBy("group").applyInArrow(add_up, "context bigint, token bigint, n bigint"))
     shipped.destroy()
     return followers
 
 
-def _count_in_task(batches: Iterable[pa.RecordBatch], depth: int, counted: Shipped) -> Iterator[pa.RecordBatch]:
+def _count_in_task(batches: Iterable[pa.RecordBatch], depth: int, counted: np.ndarray | None) -> Iterator[pa.Table]:
     held = []
     for chunk in chunks(batches):
-        held.append(pa.record_batch([*continuations(chunk["text"], depth, counted.value)], ["context", "token"]))
+        held.append(pa.record_batch([*continuations(chunk["text"], depth, counted)], ["context", "token"]))
         if sum(map(len, held)) >= _COUNTED_AT_ONCE:
-            yield from _counted(held)
-            held = []
-    yield from _counted(held) if held else []
+            counts, held = _counted(held), []
+            yield counts
+    if held:
+        yield _counted(held)
 
 
-def _counted(occurrences: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+def _counted(occurrences: list[pa.RecordBatch]) -> pa.Table:
     groups = pa.Table.from_batches(occurrences).group_by(["context", "token"], use_threads=False)
-    return groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"}).to_batches(100_000)
+    return groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
+
+
+def _by_group(counts: pa.RecordBatch, n_groups: int) -> pa.RecordBatch:
+    """One row per ``group`` of sequences, with each column of its counts as an array."""
+    groups = sequence_key(counts["context"].to_numpy(), counts["token"].to_numpy()) % n_groups
+    ordered = counts.take(np.argsort(groups.astype(np.min_scalar_type(n_groups)), kind="stable"))
+    sizes = np.bincount(groups)
+    offsets = pa.array(np.r_[0, sizes[sizes > 0].cumsum()], pa.int32())
+    arrays = {name: pa.ListArray.from_arrays(offsets, ordered[name]) for name in counts.column_names}
+    return pa.record_batch({"group": np.flatnonzero(sizes), **arrays})
 
 
 def _smoothed(counts: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:

@@ -88,11 +88,16 @@ def continuations(texts: pa.Array, depth: int, counted: np.ndarray | None) -> tu
     return keys[at], tokens[at + 1]
 
 
+def sequence_key(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """What ``SEQUENCE_KEY`` makes of each context and token."""
+    return _xxhash64(contexts) ^ tokens
+
+
 def _sequence_keys(tokens: np.ndarray, max_length: int) -> Iterator[np.ndarray]:
     """For each length, the key of the sequence that ends at each position. One that spans two texts is in no tree."""
     contexts = np.array([ROOT], np.int64)
     for _ in range(max_length):
-        keys = _xxhash64(contexts) ^ tokens
+        keys = sequence_key(contexts, tokens)
         yield keys
         contexts = np.roll(keys, 1)
 

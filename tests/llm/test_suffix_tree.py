@@ -8,7 +8,8 @@ from functools import cache
 
 import pytest
 
-from stopreach.llm import key_filter
+from stopreach import session
+from stopreach.llm import key_filter, suffix_tree
 from stopreach.llm.queries import language_model_report
 from stopreach.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
 from stopreach.sources.scratch import stage
@@ -88,6 +89,21 @@ def test_a_rare_context_is_a_state_whatever_is_sent_to_the_executors(spark):
     assert scores[0] == scores[1] == scores[2]
 
 
+def test_counts_travel_as_arrays_and_questions_are_not_sorted(spark, small_chunks, monkeypatch, capsys):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(suffix_tree, "_COUNTED_AT_ONCE", 400)
+    monkeypatch.setattr(suffix_tree, "stage", lambda rows: rows.explain() or stage(rows))
+    chance = random.Random(6)
+    training, unseen = ([_markov_text(chance) for _ in range(n)] for n in (200, 20))
+    plain, model = _PlainTree(training, TreeSettings()), train_suffix_tree(documents(spark, training))
+    assert capsys.readouterr().out.count("FlatMapGroupsInArrow") == TreeSettings().max_depth
+
+    scores = by_id(score_texts(documents(spark, unseen), model))
+    plans = capsys.readouterr().out
+    assert "ShuffledHashJoin [key" in plans and "Sort [key" not in plans
+    assert [row.score for row in scores] == pytest.approx([plain.score(text) for text in unseen])
+
+
 def test_the_report_counts_exactly_and_learns_only_from_the_training_part(spark, corpus_dir):
     texts = {doc_id: _tokens(text) for doc_id, text in read_texts(corpus_dir).items()}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
