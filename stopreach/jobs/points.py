@@ -1,7 +1,8 @@
 """Turn colour-coded density maps into populated points."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,13 @@ from stopreach.sources import schemas, sinks
 from stopreach.sources.scratch import new_folder, row_count, stage
 from stopreach.sources.tables import read_json_lines
 
+_RUN = ("image_id", "grid_row", "run")
+_LISTED = ("place", "lon", "population")
+_PIECES = (
+    "image_id bigint, grid_row int, run int, lat double,"
+    " place array<tinyint>, lon array<double>, population array<double>"
+)
+
 
 def run(
     map_files: DataFrame, areas: DataFrame, output: str, legend: Legend = STANDARD_LEGEND, compress: bool = True
@@ -68,17 +76,17 @@ def publish_documents(points: DataFrame, output: str) -> DataFrame:
 def _numbered_runs(points: DataFrame, n_tasks: int) -> DataFrame:
     """The arrays ``lon``, ``lat`` and ``population`` of each run, and the number of its ``first`` point in the map.
 
-    One shuffle brings a band of rows together, both to gather its runs and to number them within the band. Only
-    the sizes of the bands are then put in order.
+    One shuffle brings a band of rows together, both to join the pieces of its runs and to number them within the
+    band. Only the sizes of the bands are then put in order.
     """
     band, values, n_points = ["image_id", "band"], ("lon", "lat", "population"), F.size("population")
     so_far = Window.partitionBy(*band).orderBy("grid_row", "run").rowsBetween(Window.unboundedPreceding, 0)
-    point = "struct(grid_col, longitude AS lon, latitude AS lat, double(population) AS population)"
     runs = stage(
-        points.withColumn("band", F.expr(f"grid_row div {raster.TILE_PIXELS}"))
+        _pieces_of_runs(points)
         .repartition(n_tasks, *band)
-        .groupBy(*band, "grid_row", F.expr(f"grid_col div {raster.TILE_PIXELS} AS run"))
-        .agg(F.expr(f"sort_array(collect_list({point})) AS points"))
+        .withColumn("lat", F.array_repeat("lat", n_points))
+        .groupBy(*band, "grid_row", "run")
+        .agg(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("place", *values)))).alias("points"))
         .withColumns({name: F.col(f"points.{name}") for name in values})
         .select(*band, *values, (F.sum(n_points).over(so_far) - n_points).alias("within_band"))
     )
@@ -88,6 +96,24 @@ def _numbered_runs(points: DataFrame, n_tasks: int) -> DataFrame:
     return numbered.selectExpr("image_id", "before_band + within_band AS first", *values)
 
 
+def _pieces_of_runs(points: DataFrame) -> DataFrame:
+    """The points of a run that arrive together as one row, with their ``place`` in the run. Nothing is shuffled.
+
+    Spark's own partial ``collect_list`` would sort, and at size spill, all points of a task.
+    """
+    run, place = f"int(grid_col div {raster.TILE_PIXELS}) AS run", f"tinyint(grid_col % {raster.TILE_PIXELS}) AS place"
+    values = "double(longitude) AS lon", "double(latitude) AS lat", "double(population) AS population"
+    placed = points.selectExpr("bigint(image_id) AS image_id", "int(grid_row) AS grid_row", run, place, *values)
+    return placed.mapInArrow(_gather, _PIECES).withColumn("band", F.expr(f"grid_row div {raster.TILE_PIXELS}"))
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys, lists = [*_RUN, "lat"], [(name, "list") for name in _LISTED]
+    for batch in batches:
+        pieces = pa.table(batch).group_by(keys, use_threads=False).aggregate(lists)
+        yield from pieces.rename_columns([*keys, *_LISTED]).to_batches()
+
+
 def population_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn every colour-coded density map into populated points, as JSON lines in ``<output>/points``."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "points")

@@ -27,3 +27,32 @@ def test_points_are_numbered_and_written_in_order_across_bands(spark, tmp_path,
 def test_stored_runs_are_not_shuffled_again_to_be_numbered(spark, tmp_path, capsys):
     publish_documents(_points(spark), str(tmp_path)).explain()
     assert "Exchange" not in capsys.readouterr().out.split("FileScan")[0]
+
+
+def _one_map(spark):
+    place = f"int(id div {_WIDTH}) AS grid_row", f"int(id % {_WIDTH}) AS grid_col"
+    values = "id + 1 AS population", f"id % {_WIDTH} / 128 AS longitude", f"id div {_WIDTH} / 256 AS latitude"
+    return spark.range(0, _HEIGHT * _WIDTH, 1, 1).selectExpr("5L AS image_id", *place, *values)
+
+
+def test_points_are_shuffled_as_runs_and_not_one_by_one(spark, tmp_path, monkeypatch):
+    points, shuffled = _one_map(spark), []
+    repartition = type(points).repartition
+
+    def counted(rows, *by):
+        shuffled.append(rows.count())
+        return repartition(rows, *by)
+
+    monkeypatch.setattr(type(points), "repartition", counted)
+    assert publish_documents(points, str(tmp_path)).count() == _HEIGHT * _WIDTH
+    # Two runs for each row, and the end of the document.
+    assert max(shuffled) == 2 * _HEIGHT + 1
+
+
+def test_runs_whose_points_arrive_scattered_are_put_together(spark, tmp_path):
+    points = _one_map(spark)
+    expected = [{"coordinates": {"lon": lon, "lat": lat}, "population": n} for *_, n, lon, lat in points.collect()]
+    records = publish_documents(points.repartition(3, "population"), str(tmp_path)).orderBy("point_no")
+    (file,) = tmp_path.glob("documents/image_id=5/part-*")
+    assert json.loads(file.read_text()) == expected
+    assert records.toArrow().to_pylist() == [{"image_id": 5, "point_no": n, **item} for n, item in enumerate(expected)]
