@@ -2,7 +2,8 @@
 
 Spark has no such join, and a join followed by a window would have to list and sort all pairs of an area.
 Instead the search is cut into ``blocks``. One shuffle places each block's shortlist of stops before its
-origins, which then stream past it. A block with many origins is salted, so that many tasks share it.
+origins, which then stream past it. A block with many origins is salted, so that many tasks share it. The number
+of tasks follows that of the rows, so that a task's share can be sorted in memory.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,8 @@ from stopreach.operators.blocks import CHUNK, Blocks, cut_into_blocks
 from stopreach.operators.ordered import first_in_group
 from stopreach.operators.points import PLACE
 from stopreach.operators.skew import SALT, salt_hot_keys
+from stopreach.session import tasks_for
+from stopreach.sources.scratch import row_count
 
 # Origins are sorted by cells of this size, so that neighbours are handled together.
 _SORT_CELL_DEG = 0.02
@@ -55,38 +58,50 @@ def nearest_other(stops: DataFrame, label: str) -> DataFrame:
 
 
 def with_nearest(
-    origins: DataFrame, stops: DataFrame, search: Search, scope: Sequence[str] = ("area_id",)
+    origins: DataFrame, stops: DataFrame, search: Search, scope: Sequence[str] = ("area_id",), summed: str | None = None
 ) -> DataFrame:
     """Add the ``count_columns`` of ``search`` and the list ``nearest``, from the stops that agree in ``scope``.
 
     Both sides have a position and the scope's columns, which are integers and never null. A row of ``stops``
     has a ``record_id`` and stands for ``n_stops`` equal stops. The list holds those two and ``distance_m``, with
-    equal distances by lowest id. No two origins are equal in all columns. They are read twice, so stage costly ones.
+    equal distances by lowest id. Origins are read several times, so stage costly ones.
+
+    No two origins are equal in all columns, unless ``summed`` names a count. Those that agree in all other columns
+    then become one origin with the sum of their counts, which takes no further shuffle.
     """
     needed = stops.select(*scope, *geo.LON_LAT, "record_id", "n_stops", *([search.label] if search.label else []))
     added = [*search.count_columns, "nearest"]
-    parts = (_search(blocks, search) for blocks in cut_into_blocks(origins, needed, scope, search))
+    parts = (_search(blocks, search, summed) for blocks in cut_into_blocks(origins, needed, scope, search))
     return reduce(DataFrame.union, (part.select(*origins.columns, *added) for part in parts))
 
 
-def _search(blocks: Blocks, search: Search) -> DataFrame:
+def _search(blocks: Blocks, search: Search, summed: str | None) -> DataFrame:
     schema = StructType(list(blocks.origins.schema))
     for name in search.count_columns:
         schema.add(name, "long")
     schema.add("nearest", _NEAREST)
 
-    marked = blocks.stops.withColumns({STOP_ID: F.col("record_id"), N_STOPS: F.col("n_stops").cast("long")})
-    origins, stops = salt_hot_keys(blocks.origins, marked.drop("record_id", "n_stops"), blocks.keys, _PAIR_COST)
     keys, kept = [*blocks.keys, SALT], blocks.origins.columns
     found = (
-        origins.unionByName(stops, allowMissingColumns=True)
-        .repartition(*keys)
+        _dealt(blocks, summed)
         .sortWithinPartitions(*keys, F.isnull(STOP_ID), F.coalesce(STOP_ID, grid.global_cell(_SORT_CELL_DEG)))
         .mapInArrow(partial(search_blocks, block_keys=keys, kept=kept, search=search), schema.toNullable())
     )
     return _merge_chunks(found, search) if CHUNK in keys else found
 
 
+def _dealt(blocks: Blocks, summed: str | None) -> DataFrame:
+    """The origins and stops in one table, with those of a block and ``SALT`` in the same task."""
+    n_tasks = tasks_for(blocks.origins.sparkSession, row_count(blocks.origins) + row_count(blocks.stops))
+    marked = blocks.stops.withColumns({STOP_ID: F.col("record_id"), N_STOPS: F.col("n_stops").cast("long")})
+    together = blocks.origins.drop(summed).columns if summed else ()
+    origins, stops = salt_hot_keys(
+        blocks.origins, marked.drop("record_id", "n_stops"), blocks.keys, _PAIR_COST, n_tasks, together
+    )
+    rows = origins.unionByName(stops, allowMissingColumns=True).repartition(n_tasks, *blocks.keys, SALT)
+    return rows.groupBy(*rows.drop(summed).columns).agg(F.sum(summed).alias(summed)) if summed else rows
+
+
 def _merge_chunks(found: DataFrame, search: Search) -> DataFrame:
     origin = found.drop(CHUNK, *search.count_columns, "nearest").columns
     return found.groupBy(*origin).agg(

@@ -5,7 +5,9 @@ needs the nearest stops however far they are, so scores with that mean come from
 """
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +41,11 @@ def pooled_scores(
     """``SCORE_COLUMNS`` per ``POOLED_POINT``, from the stops that the scoring grid pairs it with.
 
     Equal points pool their pairs: their counts multiply and each of their distances repeats. They are merged
-    first, so copies cost nothing. A point without any pair gives no row, unless ``keep_unserved`` is set.
+    before the search, in the shuffle that takes them to their stops. A point without any pair gives no row, unless
+    ``keep_unserved`` is set.
     """
-    pooled = points.groupBy(*POOLED_POINT).agg(F.count("*").alias("copies"))
-    placed = on_scoring_grid(stage(pooled), areas, scoring_grid)
-    found = with_nearest(placed, _places_per_cell(stops, areas, scoring_grid), _SEARCH, grid.CELL)
+    placed = on_scoring_grid(stage(_pooled_per_batch(points)), areas, scoring_grid)
+    found = with_nearest(placed, _places_per_cell(stops, areas, scoring_grid), _SEARCH, grid.CELL, summed="copies")
     if not keep_unserved:
         found = found.where("size(nearest) > 0")
     return _with_scores(found, F.col("copies")).select(*POOLED_POINT, *SCORE_COLUMNS)
@@ -90,6 +92,18 @@ def copy_to_ring(rows: DataFrame, ring: int) -> DataFrame:
     return copies.withColumns({"cell_x": F.expr("cell_x + dx"), "cell_y": F.expr("cell_y + dy")})
 
 
+def _pooled_per_batch(points: DataFrame) -> DataFrame:
+    """Each ``POOLED_POINT`` with its ``copies`` in one batch of rows, so that a much repeated one floods no task."""
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pooled = pa.table(batch).group_by(list(POOLED_POINT), use_threads=False).aggregate([([], "count_all")])
+            yield from pooled.rename_columns([*POOLED_POINT, "copies"]).to_batches()
+
+    values = points.select(*POOLED_POINT)
+    return values.mapInArrow(pool, values.schema.toNullable().add("copies", "long"))
+
+
 def _places(stops: DataFrame) -> DataFrame:
     """The ``stop_places`` with the id that a search needs. No score depends on it, so any will do."""
     return stop_places(stops).withColumn("record_id", F.xxhash64(*PLACE))

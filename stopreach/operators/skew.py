@@ -29,21 +29,27 @@ def has_group_over(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
 
 
 def salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pair_cost: float = 0.1, n_tasks: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    pair_cost: float = 0.1,
+    n_tasks: int | None = None,
+    together: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``SALT`` to both sides, so that they can meet on it and ``keys`` without overloading any task.
 
     The rows of a hot key are dealt to as many salts as its load calls for, and its lookup rows are repeated
     for each. Other keys get salt 0. A key's load is its number of rows, plus ``pair_cost`` for each pair of a
     row and a lookup row. Salts are hashes and not random, so a task that is run again deals the same way.
-    ``n_tasks`` is the number of tasks in which the sides will meet, by default the ``task_count``.
+    ``n_tasks`` is the number of tasks in which the sides will meet, by default the ``task_count``. Rows that agree
+    in the columns ``together`` get the same salt.
     """
     hot = _hot_keys(rows, lookup, keys, pair_cost, n_tasks or task_count(rows.sparkSession))
     if hot is None:
         return rows.withColumn(SALT, F.lit(0)), lookup.withColumn(SALT, F.lit(0))
     n_salts = F.coalesce("n_salts", F.lit(1))
     # The partition's number parts rows that are equal in every column.
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+    dealt = F.pmod(F.hash(*(together or (F.spark_partition_id(), *rows.columns))), n_salts)
     return (
         rows.join(F.broadcast(hot), list(keys), "left").select(*rows.columns, dealt.alias(SALT)),
         lookup.join(F.broadcast(hot), list(keys), "left").select(*lookup.columns, each_index(n_salts).alias(SALT)),
